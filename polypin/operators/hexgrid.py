@@ -75,6 +75,8 @@ def hex_grid(
             "offset = array(0, 0, 0) AS is_centre",
             f"{weighted('i + offset[0]', 'j + offset[1]', 'k + offset[2]')} AS w",
         )
+        # A corner beyond the face's edge comes from the neighbouring face, which shares the centre.
+        .where("w[2].weight >= 0")
     )
     cells = _on_sphere(lattice, steps).groupBy("cell").agg(
         F.expr("min(at) FILTER (WHERE is_centre) AS centre"),

@@ -72,11 +72,13 @@ def to_wgs84(layer: DataFrame) -> DataFrame:
     there. Shapes in an unsupported system give no row.
     """
     keys = [name for name in layer.columns if name not in ("shape", "crs")]
+    system = layer.schema["crs"].dataType.names
     positions = (
         layer.where("crs.conversion != 'unsupported'")
-        .selectExpr(*keys, "crs", "posexplode(shape) AS (_polygon, _rings)")
-        .selectExpr(*keys, "crs", "_polygon", "posexplode(_rings) AS (_ring, _positions)")
-        .selectExpr(*keys, "crs.*", "_polygon", "_ring", "posexplode(_positions) AS (_nth, _at)")
+        .select(*keys, "crs.*", "shape")
+        .selectExpr(*keys, *system, "posexplode(shape) AS (_polygon, _rings)")
+        .selectExpr(*keys, *system, "_polygon", "posexplode(_rings) AS (_ring, _positions)")
+        .selectExpr(*keys, *system, "_polygon", "_ring", "posexplode(_positions) AS (_nth, _at)")
     )
     in_degrees = _shift_datum(_unproject(positions)).selectExpr(
         *keys,
