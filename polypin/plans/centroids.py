@@ -7,6 +7,7 @@ found there are suspect.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polypin.registry import job
 from polypin.sources.gazetteer import flatten_features
 from polypin.sources.tables import read_table, spread
 from polypin.workspace import output_folder, save_table
@@ -78,11 +79,13 @@ def centroid_table(
     )
 
 
+@job
 def flatten_gazetteer_features(spark: SparkSession, database: str) -> DataFrame:
     """One row per candidate place in the gazetteer's responses; empty and failed ones stay visible."""
     return flatten_features(spread(read_table(spark, database, "gazetteer_responses")))
 
 
+@job
 def country_name_variants(spark: SparkSession, database: str) -> DataFrame:
     """Every spelling of every country's name, and how often the gazetteer was asked for it."""
     asked = read_table(spark, database, "gazetteer_responses").groupBy("asked_name").count()
@@ -93,6 +96,7 @@ def country_name_variants(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def build_gazetteer_centroids(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -101,6 +105,7 @@ def build_gazetteer_centroids(
     return save_table(gazetteer_centroids(spark, database), path)
 
 
+@job
 def build_centroid_table(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
     """Unite the centroids of both sources and add each country's name and land area.
 
@@ -111,6 +116,7 @@ def build_centroid_table(spark: SparkSession, database: str, output: str | None
     return save_table(centroid_table(spark, database, saved), f"{folder}/centroids")
 
 
+@job
 def land_area_of_centroid_countries(spark: SparkSession, database: str) -> DataFrame:
     """The yearly land area of the countries that have a centroid, and whether it is large enough."""
     return (

@@ -11,6 +11,7 @@ from polypin.operators.nearest import nearest_sites
 from polypin.operators.proximity import outlines_in_reach
 from polypin.plans import inputs
 from polypin.plans.centroids import centroid_table
+from polypin.registry import job
 from polypin.sources.tables import read_table
 from polypin.workspace import checkpoint, output_folder, save_table, stage
 
@@ -24,6 +25,7 @@ COORDINATE_FIXES = (
 )
 
 
+@job
 def geocode_admin_areas(spark: SparkSession, database: str) -> DataFrame:
     """The country and county of every distinct coordinate, and how many of each cover it."""
     index = PolygonIndex(inputs.admin_layer(spark, database, None, "admin_id", "admin_level", "iso3"))
@@ -45,6 +47,7 @@ def geocode_admin_areas(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def approx_country_lookup(spark: SparkSession, database: str) -> DataFrame:
     """A country for every located record, in one pass and without a shuffle.
 
@@ -56,6 +59,7 @@ def approx_country_lookup(spark: SparkSession, database: str) -> DataFrame:
     return labelled.selectExpr("occurrence_id", "get(countries, 0) AS iso3")
 
 
+@job
 def export_occurrences_by_country(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -77,6 +81,7 @@ def export_occurrences_by_country(
     )
 
 
+@job
 def country_mismatch_counts(spark: SparkSession, database: str) -> DataFrame:
     """Cross the country that publishers state with the one that the coordinates fall in."""
     records = inputs.records(spark, database, "datasetkey", inputs.stated_country()).where(usable())
@@ -90,6 +95,7 @@ def country_mismatch_counts(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def suggest_coordinate_fixes(spark: SparkSession, database: str) -> DataFrame:
     """For records outside their stated country, the first common slip whose undoing puts them in it."""
     countries = inputs.country_index(spark, database)
@@ -108,6 +114,7 @@ def suggest_coordinate_fixes(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def nearest_country_offshore(
     spark: SparkSession, database: str, reach_m: float = 50_000.0, tie_m: float = 0.001
 ) -> DataFrame:
@@ -128,6 +135,7 @@ def nearest_country_offshore(
     )
 
 
+@job
 def border_ambiguous_occurrences(spark: SparkSession, database: str) -> DataFrame:
     """The records whose stated uncertainty reaches more than one country, with those countries."""
     circle = ["lat", "lon", "reach_m"]
@@ -149,6 +157,7 @@ def border_ambiguous_occurrences(spark: SparkSession, database: str) -> DataFram
     return lookup_join(records, ambiguous, circle).drop(*circle)
 
 
+@job
 def admin_count_rollup(spark: SparkSession, database: str) -> DataFrame:
     """Records and species per county, per country and for all land.
 
@@ -175,6 +184,7 @@ def admin_count_rollup(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def country_species_checklist(spark: SparkSession, database: str) -> DataFrame:
     """Each country's species by coordinates, marking those found in no other country."""
     records = inputs.records(spark, database, "specieskey", "eventdate").where("specieskey IS NOT NULL")
@@ -193,6 +203,7 @@ def country_species_checklist(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def check_centroids_against_borders(spark: SparkSession, database: str) -> DataFrame:
     """Whether each centroid lies in its own country, and how far the other source's nearest one is."""
     key = ["iso3", "source", "lon", "lat"]

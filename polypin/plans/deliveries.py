@@ -9,6 +9,7 @@ from polypin.functions.wkt import shape_wkt
 from polypin.operators.joins import lookup_join
 from polypin.operators.reprojection import coordinate_system, to_wgs84
 from polypin.plans import inputs
+from polypin.registry import job
 from polypin.sources import shapefiles
 from polypin.sources.layers import save_layer
 from polypin.sources.quarantine import save_with_quarantine, set_aside
@@ -20,6 +21,7 @@ def _delivered(spark: SparkSession, database: str) -> DataFrame:
     return read_table(spark, database, "shapefiles")
 
 
+@job
 def audit_shapefiles(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
     """Check each delivered shapefile for missing files, a wrong coordinate system, damage and type.
 
@@ -32,6 +34,7 @@ def audit_shapefiles(spark: SparkSession, database: str, output: str | None = No
     return save_with_quarantine(files, F.col("status") == "sound", path)
 
 
+@job
 def read_shapefile_shapes(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -57,6 +60,7 @@ def read_shapefile_shapes(
     )
 
 
+@job
 def read_shapefile_attributes(spark: SparkSession, database: str) -> DataFrame:
     """One row per field of every record of the sound shapefiles, with its name in snake case."""
     records = shapefiles.ShapefileTable(spread(_delivered(spark, database))).records()
@@ -75,6 +79,7 @@ def read_shapefile_attributes(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def export_layer_shapefiles(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -92,6 +97,7 @@ def export_layer_shapefiles(
     )
 
 
+@job
 def reproject_shapefile_layer(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -123,6 +129,7 @@ def reproject_shapefile_layer(
     )
 
 
+@job
 def layer_extents(spark: SparkSession, database: str) -> DataFrame:
     """The size and bounding box of the point set and of each polygon layer.
 

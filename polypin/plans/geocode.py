@@ -15,6 +15,7 @@ from polypin.operators.geocoding import geocode, recover_records
 from polypin.functions.coordinates import plain_zero, usable
 from polypin.plans import inputs
 from polypin.plans.layers import buffer_layer, centroid_rings, institution_rings
+from polypin.registry import job
 from polypin.sources import shapefiles
 from polypin.sources.layers import load_layer, parse_outlines, save_layer
 from polypin.sources.quarantine import set_aside
@@ -66,6 +67,7 @@ def geocode_shapefiles(spark: SparkSession, layer: str, output: str, database: s
     return saved
 
 
+@job
 def geocode_shapefile_layer(
     spark: SparkSession, database: str, output: str | None = None, layer: str = "survey_plots"
 ) -> DataFrame:
@@ -93,6 +95,7 @@ def _geocode_and_save(
     return saved.drop("polygon_wkt", "point_wkt")
 
 
+@job
 def geocode_country_centroids(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -100,17 +103,20 @@ def geocode_country_centroids(
     return _geocode_and_save(database, buffer_layer(centroid_rings(spark, database)), output)
 
 
+@job
 def geocode_institutions(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
     """Find the coordinates within about 2 km of an institution, and save the pairs as TSV."""
     return _geocode_and_save(database, buffer_layer(institution_rings(spark, database)), output)
 
 
+@job
 def geocode_hex_grid(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
     """Assign every coordinate to its grid cells, and save one TSV folder ``res=N`` per resolution."""
     layer = inputs.grid_layer(spark, database, *GRID_RESOLUTIONS)
     return _geocode_and_save(database, layer, output, folder_by=["res"])
 
 
+@job
 def recover_occurrence_ids(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -121,6 +127,7 @@ def recover_occurrence_ids(
     return recover_records(saved, inputs.records(spark, database, "occurrence_id"))
 
 
+@job
 def count_by_centroid_source(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -129,6 +136,7 @@ def count_by_centroid_source(
     return recovered.groupBy("source").agg(F.count("*").alias("matches"))
 
 
+@job
 def geocode_protected_areas(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -148,6 +156,7 @@ def geocode_protected_areas(
     return save_table(pairs.select("area_id", "occurrence_id", "designation", "iso3"), f"{folder}/pairs")
 
 
+@job
 def geocode_tsv_round_trip(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -157,6 +166,7 @@ def geocode_tsv_round_trip(
     return save_tsv(pairs, output_folder(spark, output, "geocoded"))
 
 
+@job
 def geocode_all_layers_resumable(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:

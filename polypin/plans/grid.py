@@ -17,6 +17,7 @@ from polypin.operators.proximity import METRES_PER_DEGREE
 from polypin.operators.regions import common_areas, planar_areas, trapezoids
 from polypin.plans import inputs
 from polypin.plans.layers import centroid_index, land_cells
+from polypin.registry import job
 from polypin.sources.tables import read_table
 from polypin.workspace import checkpoint, output_folder, save_table, stage
 
@@ -26,6 +27,7 @@ SLIVER_DEG2 = 1e-6
 SKETCH_BITS = 14
 
 
+@job
 def construct_hex_grid(spark: SparkSession, database: str, spacing_km: float = 200.0) -> DataFrame:
     """Vertex rows of an equal-area hexagon grid whose cells are at most ``spacing_km`` apart.
 
@@ -49,6 +51,7 @@ def construct_hex_grid(spark: SparkSession, database: str, spacing_km: float = 2
     return hexgrid.hex_grid(spark, resolution, pentagons)
 
 
+@job
 def country_hex_overlap(spark: SparkSession, database: str, resolution: int = 6) -> DataFrame:
     """How much of each country lies in each cell, to carry figures from one layer to the other."""
     countries, cells = concurrently(
@@ -70,6 +73,7 @@ def country_hex_overlap(spark: SparkSession, database: str, resolution: int = 6)
     )
 
 
+@job
 def hex_cell_summary(spark: SparkSession, database: str) -> DataFrame:
     """Records, coordinates, datasets and dates per cell at every resolution, empty cells included."""
     cell = ["res", "cell_id"]
@@ -92,6 +96,7 @@ def hex_cell_summary(spark: SparkSession, database: str) -> DataFrame:
     return inputs.grid_cells(spark, database).select(*cell).join(summary, cell, "left").fillna(0)
 
 
+@job
 def land_grid_richness(spark: SparkSession, database: str, resolution: int = 5) -> DataFrame:
     """Species and genera per land cell, and how completely the cell is sampled.
 
@@ -116,6 +121,7 @@ def land_grid_richness(spark: SparkSession, database: str, resolution: int = 5)
     return filled.withColumn("completeness", 1 - F.try_divide("singletons", "identified")).drop("identified")
 
 
+@job
 def top_species_per_cell(
     spark: SparkSession, database: str, resolution: int = 5, count: int = 5
 ) -> DataFrame:
@@ -152,6 +158,7 @@ def _sightings(index: PolygonIndex, records: DataFrame) -> DataFrame:
     return checkpoint(counted).where("size(cells) > 0")
 
 
+@job
 def hex_neighbourhood_richness(spark: SparkSession, database: str, resolution: int = 6) -> DataFrame:
     """A smoothed richness map: species and records of each cell pooled with its neighbours'."""
     index, neighbours = _index_and_neighbours(spark, database, resolution)
@@ -178,6 +185,7 @@ def hex_neighbourhood_richness(spark: SparkSession, database: str, resolution: i
     )
 
 
+@job
 def species_range_patches(spark: SparkSession, database: str, resolution: int = 6) -> DataFrame:
     """Each species' occupied cells as connected patches, to show split ranges and stray records."""
     index, neighbours = _index_and_neighbours(spark, database, resolution)
@@ -210,6 +218,7 @@ def species_range_patches(spark: SparkSession, database: str, resolution: int =
     return patches.drop("patch").selectExpr("*", f"row_number() OVER ({by_size}) = 1 AS is_main")
 
 
+@job
 def hops_to_sampled_cell(
     spark: SparkSession, database: str, resolution: int = 6, times_mean: int = 10
 ) -> DataFrame:
@@ -229,6 +238,7 @@ def hops_to_sampled_cell(
     )
 
 
+@job
 def approx_cell_richness(
     spark: SparkSession, database: str, output: str | None = None, resolution: int = 5
 ) -> DataFrame:
@@ -253,6 +263,7 @@ def richness_from_sketches(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("cell_id").agg(F.sum("occurrences").alias("occurrences"), *estimates)
 
 
+@job
 def thin_occurrences_by_cell(
     spark: SparkSession, database: str, resolution: int = 6, count: int = 5, seed: int = 0
 ) -> DataFrame:

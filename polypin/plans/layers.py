@@ -14,6 +14,7 @@ from polypin.operators.containment import PolygonIndex
 from polypin.operators.numbering import number_rows
 from polypin.plans import inputs
 from polypin.plans.centroids import LEAST_COUNTRY_KM2, centroid_table
+from polypin.registry import job
 from polypin.sources.layers import check_layer, layer_from_wkt, save_layer, split_polygons
 from polypin.sources.quarantine import set_aside
 from polypin.sources.tables import read_table
@@ -92,6 +93,7 @@ def _save_buffers(rings: DataFrame, path: str) -> DataFrame:
     return ring_corners(rings).select("id", "corner", *rings.columns[1:-1], "lon", "lat")
 
 
+@job
 def build_country_centroid_layer(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -99,6 +101,7 @@ def build_country_centroid_layer(
     return _save_buffers(centroid_rings(spark, database), output_folder(spark, output, "centroid-layer"))
 
 
+@job
 def build_institution_layer(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -107,6 +110,7 @@ def build_institution_layer(
     return _save_buffers(institution_rings(spark, database), path)
 
 
+@job
 def build_hex_layer(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
     """Assemble the grid cells and cut them at the antimeridian into single polygons.
 
@@ -127,6 +131,7 @@ def build_hex_layer(spark: SparkSession, database: str, output: str | None = Non
     )
 
 
+@job
 def build_land_grid_layer(
     spark: SparkSession, database: str, output: str | None = None, resolution: int = 5
 ) -> DataFrame:
@@ -137,6 +142,7 @@ def build_land_grid_layer(
     return saved.withColumn("wkt", shape_wkt()).drop("shape")
 
 
+@job
 def build_county_sample_layer(
     spark: SparkSession,
     database: str,
@@ -159,6 +165,7 @@ def build_county_sample_layer(
     )
 
 
+@job
 def build_uncertainty_layer(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:

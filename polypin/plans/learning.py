@@ -18,6 +18,7 @@ from polypin.operators.joins import Measured, lookup_join, measure
 from polypin.operators.proximity import within_distance
 from polypin.plans import inputs
 from polypin.plans.layers import SITE_RADIUS_M
+from polypin.registry import job
 from polypin.sources.tables import read_table
 from polypin.workspace import checkpoint, output_folder, save_table, stage
 
@@ -48,6 +49,7 @@ SPECIES_SLOTS = 1 << 16
 _KMEANS_STARTS = 4
 
 
+@job
 def learn_bad_georeferences(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -123,6 +125,7 @@ def _notable_points(spark: SparkSession, database: str) -> Measured:
     return measure(notable.groupBy("lat", "lon").agg(F.bool_or(crowded).alias("crowded"), *distances))
 
 
+@job
 def learn_bioregions(
     spark: SparkSession,
     database: str,

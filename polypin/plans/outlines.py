@@ -11,6 +11,7 @@ from polypin.operators.regions import region_measures
 from polypin.operators.repair import untangle
 from polypin.operators.simplify import simplified
 from polypin.plans import inputs
+from polypin.registry import job
 from polypin.sources.layers import parse_outlines, save_layer, split_polygons
 from polypin.sources.quarantine import save_with_quarantine, set_aside
 from polypin.workspace import checkpoint, output_folder
@@ -21,6 +22,7 @@ def _text_fault() -> Column:
     return F.when(is_blank_wkt("wkt"), "missing").when(F.isnull("shape"), "not_polygon")
 
 
+@job
 def split_multipolygons(spark: SparkSession, database: str) -> DataFrame:
     """The single polygons of the protected areas, each with its area's attributes."""
     return split_polygons(inputs.protected_layer(spark, database, "designation", "iso3")).select(
@@ -32,6 +34,7 @@ def split_multipolygons(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def validate_polygons(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
     """Give each protected area a status, and quarantine those that aren't 'ok'.
 
@@ -51,6 +54,7 @@ def validate_polygons(spark: SparkSession, database: str, output: str | None = N
     return save_with_quarantine(judged, F.col("status") == "ok", path).select("area_id", "status")
 
 
+@job
 def repair_polygons(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
     """Close open rings and redraw crossing ones, so that fewer areas are lost to geocoding.
 
@@ -75,6 +79,7 @@ def repair_polygons(spark: SparkSession, database: str, output: str | None = Non
     )
 
 
+@job
 def measure_polygons(spark: SparkSession, database: str) -> DataFrame:
     """The surface, perimeter and centroid of all admin areas and of the sound protected areas."""
     admin = inputs.admin_layer(spark, database, None, "admin_id")
@@ -91,6 +96,7 @@ def measure_polygons(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def simplify_polygons(spark: SparkSession, database: str, tolerance: float = 0.001) -> DataFrame:
     """The protected areas with fewer positions, each dropped one within ``tolerance`` degrees."""
     layer = inputs.protected_layer(spark, database).withColumn("thinned", simplified("shape", tolerance))

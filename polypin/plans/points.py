@@ -16,10 +16,12 @@ from polypin.operators.frequent import frequent_values
 from polypin.operators.numbering import number_rows
 from polypin.plans import inputs
 from polypin.plans.layers import centroid_index
+from polypin.registry import job
 from polypin.sources.quarantine import save_with_quarantine
 from polypin.workspace import output_folder, save_table
 
 
+@job
 def number_distinct_points(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -37,6 +39,7 @@ def number_distinct_points(
     return save_table(numbered, output_folder(spark, output, "points"))
 
 
+@job
 def validate_coordinates(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
     """Split the records into those fit for geocoding and a quarantine; count verdicts per dataset."""
     verdict = coordinate_verdict("decimallatitude", "decimallongitude")
@@ -50,6 +53,7 @@ def validate_coordinates(spark: SparkSession, database: str, output: str | None
     )
 
 
+@job
 def occurrences_in_window(
     spark: SparkSession,
     database: str,
@@ -63,6 +67,7 @@ def occurrences_in_window(
     return records.where(in_window("lat", "lon", west=west, east=east, south=south, north=north))
 
 
+@job
 def approx_heavy_points(spark: SparkSession, database: str, one_in: int = 1000) -> DataFrame:
     """The coordinates that hold at least one in so many records, and whether a centroid is near."""
     located = inputs.records(spark, database).where(usable())
@@ -73,6 +78,7 @@ def approx_heavy_points(spark: SparkSession, database: str, one_in: int = 1000)
     return centroids.flag(heavy, "near_centroid")
 
 
+@job
 def point_density_clusters(
     spark: SparkSession, database: str, radius_m: float = 500.0, min_points: int = 5
 ) -> DataFrame:

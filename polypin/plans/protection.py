@@ -16,6 +16,7 @@ from polypin.operators.graph import connected_components
 from polypin.operators.joins import lookup_join, measure
 from polypin.operators.regions import planar_areas, trapezoids
 from polypin.plans import inputs
+from polypin.registry import job
 from polypin.sources.layers import layer_from_wkt
 from polypin.sources.tables import read_table
 from polypin.workspace import checkpoint, output_folder, save_table
@@ -49,6 +50,7 @@ class Outlines:
         return lookup_join(areas, self.table.select("digest", "outline"), ["digest"], "left").drop("digest")
 
 
+@job
 def overlapping_area_pairs(spark: SparkSession, database: str) -> DataFrame:
     """The pairs of areas that overlap or touch, and so would count a record twice."""
     outlines = Outlines(spark, database)
@@ -69,6 +71,7 @@ def overlapping_area_pairs(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def protected_area_counts(spark: SparkSession, database: str) -> DataFrame:
     """Records, species and records shared with no other area, for every area.
 
@@ -92,6 +95,7 @@ def protected_area_counts(spark: SparkSession, database: str) -> DataFrame:
     return lookup_join(outlines.listings(), counts, ["outline"], "left").selectExpr("area_id", *filled)
 
 
+@job
 def species_protected_share(spark: SparkSession, database: str) -> DataFrame:
     """For each species, how many of its dated records lie in an area, and in one in force that day."""
     outlines = Outlines(spark, database)
@@ -129,6 +133,7 @@ def _turning_days(listings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def smallest_covering_area(spark: SparkSession, database: str) -> DataFrame:
     """For each covered coordinate, the sound area with the least extent; the smaller id wins a tie."""
     outlines = Outlines(spark, database)
@@ -148,6 +153,7 @@ def smallest_covering_area(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def protected_area_complexes(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -179,6 +185,7 @@ def protected_area_complexes(
     return sizes.join(counts, "complex_id", "left").fillna(0)
 
 
+@job
 def approx_protected_coverage(
     spark: SparkSession, database: str, relative_error: float = 0.02, absolute_km2: float = 0.01
 ) -> DataFrame:

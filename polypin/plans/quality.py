@@ -13,10 +13,12 @@ from polypin.operators.numbering import rank_descending
 from polypin.plans import inputs
 from polypin.plans.layers import centroid_index, institution_index
 from polypin.plans.protection import Outlines
+from polypin.registry import job
 from polypin.sources.quarantine import save_with_quarantine
 from polypin.workspace import output_folder, save_table
 
 
+@job
 def tag_occurrences(
     spark: SparkSession, database: str, output: str | None = None, resolution: int = 6
 ) -> DataFrame:
@@ -51,6 +53,7 @@ def _areas_per_point(spark: SparkSession, database: str) -> Measured:
     return measure(covered.groupBy("lat", "lon").agg(F.sum("copies").alias("areas")))
 
 
+@job
 def clean_occurrences(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
     """Save an analysis-ready copy of the records, and quarantine the others with their verdict.
 
@@ -75,6 +78,7 @@ def clean_occurrences(spark: SparkSession, database: str, output: str | None = N
     return save_with_quarantine(judged, F.col("verdict") == "kept", path).select("occurrence_id", "verdict")
 
 
+@job
 def dataset_suspect_shares(spark: SparkSession, database: str) -> DataFrame:
     """Rank the datasets by how many of their records sit on country centroids or at institutions."""
     builders = (centroid_index, institution_index)

@@ -12,6 +12,7 @@ from polypin.operators.proximity import within_distance
 from polypin.plans import inputs
 from polypin.plans.centroids import centroid_table
 from polypin.plans.layers import SITE_RADIUS_M, institution_sites, site_index
+from polypin.registry import job
 from polypin.sources.tables import read_table
 from polypin.workspace import checkpoint, stage
 
@@ -21,6 +22,7 @@ SWEEP_RADII_M = (100, 500, 1000, 2000, 5000, 10000)
 QUANTILE_ACCURACY = 2000
 
 
+@job
 def occurrences_within_distance(
     spark: SparkSession, database: str, radius_m: float = SITE_RADIUS_M
 ) -> DataFrame:
@@ -30,6 +32,7 @@ def occurrences_within_distance(
     return pairs.select("occurrence_id", "institution_id", "distance_m")
 
 
+@job
 def nearest_institutions(spark: SparkSession, database: str, count: int = 3) -> DataFrame:
     """The nearest institutions of every distinct coordinate, however far away."""
     sites = inputs.as_sites(inputs.institutions(spark, database, F.expr("institution_id AS site_id")))
@@ -37,6 +40,7 @@ def nearest_institutions(spark: SparkSession, database: str, count: int = 3) ->
     return nearest.withColumnRenamed("site_id", "institution_id")
 
 
+@job
 def institution_clusters(
     spark: SparkSession, database: str, link_m: float = 2 * SITE_RADIUS_M
 ) -> DataFrame:
@@ -50,6 +54,7 @@ def institution_clusters(
     return lookup_join(members, clusters, ["cluster"]).drop("cluster")
 
 
+@job
 def institution_hits_by_type(spark: SparkSession, database: str) -> DataFrame:
     """Which kinds of records pile up at which kinds of institutions.
 
@@ -75,6 +80,7 @@ def institution_hits_by_type(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def centroid_radius_sweep(spark: SparkSession, database: str) -> DataFrame:
     """Records, coordinates and datasets near each centroid at several radii, to choose a buffer size."""
     centroid = ["place_type", "site_lon", "site_lat"]
@@ -102,6 +108,7 @@ def centroid_radius_sweep(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
+@job
 def approx_centroid_distance_quantiles(spark: SparkSession, database: str) -> DataFrame:
     """Per stated country, how far its records lie from the nearest of its centroids."""
     records = inputs.records(spark, database, "occurrence_id", inputs.stated_country().alias("iso2"))

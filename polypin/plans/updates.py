@@ -9,6 +9,7 @@ from polypin.operators.geocoding import distinct_points
 from polypin.operators.joins import lookup_join, measure
 from polypin.operators.numbering import first_per_group
 from polypin.plans import inputs
+from polypin.registry import job
 from polypin.sources.layers import layer_from_wkt
 from polypin.sources.stored import DerivedTable, KeyedTable
 from polypin.sources.tables import read_table
@@ -48,6 +49,7 @@ def merged_records(spark: SparkSession, database: str) -> DataFrame:
     return current.select("occurrence_id", "lat", "lon")
 
 
+@job
 def merge_occurrence_updates(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -67,6 +69,7 @@ def merge_occurrence_updates(
     )
 
 
+@job
 def refresh_geocode_new_points(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
@@ -96,6 +99,7 @@ def in_force_on(day: str) -> Column:
     return listed & (F.isnull("delisted_on") | (F.col("delisted_on") > date))
 
 
+@job
 def refresh_geocode_layer_edition(
     spark: SparkSession,
     database: str,
@@ -130,6 +134,7 @@ def refresh_geocode_layer_edition(
     )
 
 
+@job
 def compare_geocode_runs(
     spark: SparkSession, database: str, other: str | None = None, resolution: int = 5
 ) -> DataFrame:

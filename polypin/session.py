@@ -1,22 +1,40 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""Spark sessions with the settings that suit the library's jobs."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No result depends on these settings, and every job also runs in a session without them.
+JOB_SETTINGS = {
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles more than the 100 classes that Spark keeps, and streams reuse them per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Let Spark drop a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def submitted_session(name: str) -> SparkSession:
+    """The session of an application whose master, memory and catalog ``spark-submit`` has set."""
+    return SparkSession.builder.appName(f"polypin {name}").config(map=JOB_SETTINGS).getOrCreate()
+
+
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine alone. On a cluster, ``spark-submit`` configures the session."""
-    chosen = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+    """A session on this machine alone, in which ``settings`` override the library's own."""
+    chosen = {
+        **JOB_SETTINGS,
+        **LOCAL_SETTINGS,
+        "spark.sql.shuffle.partitions": str(cores),
+        **(settings or {}),
+    }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("polypin")
     return builder.config(map=chosen).getOrCreate()

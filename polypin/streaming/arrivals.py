@@ -7,6 +7,7 @@ from polypin.concurrency import concurrently
 from polypin.functions import shapes
 from polypin.operators.containment import PolygonIndex
 from polypin.plans import inputs
+from polypin.registry import job
 from polypin.sources import shapefiles
 from polypin.sources.stored import AppendTable
 from polypin.sources.tables import read_table
@@ -14,6 +15,7 @@ from polypin.streaming.feed import drain, replay
 from polypin.workspace import checkpoint, output_folder
 
 
+@job
 def stream_shapefile_arrivals(
     spark: SparkSession, database: str, output: str | None = None, feed: DataFrame | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from polypin.operators.joins import measure
 from polypin.plans import inputs
 from polypin.plans.layers import centroid_index
 from polypin.plans.updates import RECORD_KEY, as_versions, latest_messages, newer_than
+from polypin.registry import job
 from polypin.sources.stored import AppendTable, KeyedTable
 from polypin.sources.tables import read_table
 from polypin.streaming.feed import drain, first_deliveries, update_feed
@@ -40,6 +41,7 @@ def _added_to(table: KeyedTable, additions: DataFrame, version: int, **combine:
     return both.groupBy(*table.keys).agg(*totals)
 
 
+@job
 def stream_geocode_updates(
     spark: SparkSession, database: str, output: str | None = None, feed: DataFrame | None = None
 ) -> DataFrame:
@@ -57,6 +59,7 @@ def stream_geocode_updates(
     return matches.read()
 
 
+@job
 def stream_new_points(
     spark: SparkSession, database: str, output: str | None = None, feed: DataFrame | None = None
 ) -> DataFrame:
@@ -84,6 +87,7 @@ def stream_new_points(
     return register.read()
 
 
+@job
 def stream_hex_daily_counts(
     spark: SparkSession,
     database: str,
@@ -113,6 +117,7 @@ def stream_hex_daily_counts(
     return counts.read()
 
 
+@job
 def stream_current_country_counts(
     spark: SparkSession, database: str, output: str | None = None, feed: DataFrame | None = None
 ) -> DataFrame:
@@ -159,6 +164,7 @@ def stream_current_country_counts(
     return totals.read()
 
 
+@job
 def stream_centroid_alerts(
     spark: SparkSession, database: str, output: str | None = None, feed: DataFrame | None = None
 ) -> DataFrame:
