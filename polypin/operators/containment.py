@@ -9,106 +9,69 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polypin.functions.columns import computed_once
 from polypin.functions.coordinates import usable
 from polypin.operators import tiles
-from polypin.operators.joins import Measured, lookup_join, measure
+from polypin.operators.joins import lookup_join
+from polypin.operators.rays import with_covering_bits
+from polypin.operators.sizing import Measured, measure
 
-# Rows are labelled where they lie only while no tile holds more shapes than this.
-MOST_SHAPES_IN_PLACE = 64
+# All but a few percent of a shape's tiles have no more edges than this.
+_USUAL_EDGES = 4
 
 # Points bound for a shuffle are first checked against the blocks that hold any tile. Blocks are a
 # quarter of a degree wide, so the globe has about a million of them, whatever the layer's size.
-_BLOCK_LEVEL = 1
+_BLOCK_LEVEL = 2
 
 
-class PolygonIndex:
-    """A polygon layer cut into tiles, built once and joined to any number of point tables.
+class TileIndex:
+    """Stored ``covering_tiles`` that can be joined to any number of point tables."""
 
-    ``layer`` has a ``shape`` with closed rings, and attributes that together identify the row.
-    The attributes are repeated in every tile, so bulky ones are better joined on afterwards.
-    """
-
-    def __init__(self, layer: DataFrame):
-        self.layer, self.attributes = layer, tiles.attributes_of(layer)
+    def __init__(self, covering: DataFrame, attributes: list[str]):
         key = F.expr(tiles.tile_key(*tiles.TILE_COLUMNS))
-        level_bits = F.expr(f"bit_or(shiftleft(1, _level - {tiles.COARSEST_LEVEL}))")
-        self.tiles = measure(tiles.covering_tiles(layer).withColumn("_tile", key), used=level_bits)
-        used = self.tiles.figures["used"] or 1
-        self.levels = [
-            tiles.COARSEST_LEVEL + bit for bit in range(used.bit_length()) if used >> bit & 1
-        ]
+        self.attributes = attributes
+        self.tiles = measure(covering.withColumn("_tile", key), levels=F.collect_set("_level"))
+        self.levels = sorted(self.tiles.figures["levels"]) or [0]
 
     def pairs(self, points: DataFrame) -> DataFrame:
         """One row per point and shape that covers it, with the columns of both.
 
         A point lies in one tile per level and a shape has one level, so no pair comes up twice.
+        A small index is broadcast. A large one is shuffled with only the points that come near it.
         """
-        keys = ", ".join(tiles.point_tile_key(level) for level in self.levels)
-        located = points.where(usable())
-        if self.tiles.is_small:
-            probes = located.selectExpr("*", f"explode(array({keys})) AS _tile")
-        else:
-            probes = (
-                located.withColumn("_block", F.expr(tiles.point_tile_key(_BLOCK_LEVEL)))
-                .join(self._levels_by_block.hinted, "_block")
-                .selectExpr("*", f"posexplode(array({keys})) AS (_nth, _tile)")
-                .where("getbit(_levels, _nth) = 1")
-                .select(*points.columns, "_tile")
-            )
         lookup = self.tiles.narrowed(self.tiles.frame.drop(*tiles.TILE_COLUMNS))
-        covered = computed_once(F.expr(tiles.tile_covers())).alias("_covered")
-        return (
-            lookup_join(probes, lookup, ["_tile"])
-            .select(*points.columns, *self.attributes, covered)
-            .where("_covered")
-            .drop("_covered")
-        )
+        probed = lookup_join(self._probes(points.where(usable())), lookup, ["_tile"])
+        tested = with_covering_bits(probed, "_covered", _USUAL_EDGES)
+        return tested.where("_covered <=> 1").select(*points.columns, *self.attributes)
 
-    def label(self, rows: DataFrame, attribute: str, name: str) -> DataFrame:
-        """Add ``name``: the sorted distinct values of ``attribute`` among the covering shapes.
+    def dissolved(self) -> "TileIndex":
+        """An index without attributes that covers the same points, with far fewer pairs in a crowd.
 
-        Every row comes back exactly once, with an empty array if nothing covers it. A small layer
-        labels the rows without moving them. A large or crowded one is joined to the distinct
-        coordinates, so that a hot coordinate is tested once, and the labels are joined back.
+        A tile that lies wholly inside one shape is kept once, whatever other shapes are in it.
         """
-        if self.tiles.is_small and self._most_shapes_in_a_tile <= MOST_SHAPES_IN_PLACE:
-            return self._label_in_place(rows, attribute, name)
-        labels = (
-            self.pairs(rows.select("lat", "lon").distinct())
-            .groupBy("lat", "lon")
-            .agg(F.expr(f"sort_array(collect_set({attribute})) AS _labels"))
+        plain = self.tiles.frame.drop(*self.attributes)
+        inside = plain.where("_edges IS NULL").distinct()
+        exposed = lookup_join(plain, inside.select("_tile"), ["_tile"], "left_anti")
+        return TileIndex(inside.unionByName(exposed), attributes=[])
+
+    def _probes(self, points: DataFrame) -> DataFrame:
+        """Each point with the key of every ``_tile`` in which it should be looked up."""
+        keys = f"array({', '.join(map(tiles.point_tile_key, self.levels))})"
+        if self.tiles.is_small:
+            return points.selectExpr("*", f"explode({keys}) AS _tile")
+        return (
+            points.withColumn("_block", F.expr(tiles.point_tile_key(_BLOCK_LEVEL)))
+            .join(self._levels_by_block.hinted, "_block")
+            .selectExpr("*", f"posexplode({keys}) AS (_nth, _tile)")
+            .where("getbit(_levels, _nth) = 1")
+            .select(*points.columns, "_tile")
         )
-        labelled = lookup_join(rows, labels, ["lat", "lon"], "left")
-        return labelled.select(*rows.columns, F.coalesce("_labels", F.array()).alias(name))
-
-    def flag(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add ``name``: whether any shape covers the row. It is never null."""
-        return self.label(rows, "true", name).withColumn(name, F.size(name) > 0)
-
-    def _label_in_place(self, rows: DataFrame, attribute: str, name: str) -> DataFrame:
-        entries = F.expr(f"collect_list(struct({attribute} AS label, _backdrop, _edges))")
-        by_tile = self.tiles.frame.groupBy("_tile").agg(entries)
-        probed, found = rows.withColumn("_usable", usable()), []
-        for nth, level in enumerate(self.levels):
-            in_tile = F.expr(f"if(_usable, {tiles.point_tile_key(level)}, NULL) = _tile{nth}")
-            lookup = self.tiles.narrowed(by_tile.toDF(f"_tile{nth}", f"_shapes{nth}"))
-            probed = probed.join(lookup.hinted, in_tile, "left")
-            covering = f"filter(_shapes{nth}, s -> {tiles.tile_covers('s._backdrop', 's._edges')})"
-            found.append(f"coalesce({covering}.label, array())")
-        labels = F.expr(f"sort_array(array_distinct(concat({', '.join(found)})))")
-        return probed.select(*rows.columns, labels.alias(name))
-
-    @cached_property
-    def _most_shapes_in_a_tile(self) -> int:
-        return self.tiles.frame.groupBy("_tile").count().agg(F.max("count")).first()[0] or 0
 
     @cached_property
     def _levels_by_block(self) -> Measured:
         """For each block that holds a tile, one bit for each of ``levels`` that occurs in it."""
 
         def blocks(index: str) -> str:
-            ratio = f"pow(4, {_BLOCK_LEVEL} - _level)"
+            ratio = f"pow(2, {_BLOCK_LEVEL} - _level)"
             return f"explode(sequence(floor({index} * {ratio}), ceil(({index} + 1) * {ratio}) - 1))"
 
         nth = f"array_position(array({', '.join(map(str, self.levels))}), _level) - 1"
@@ -116,5 +79,20 @@ class PolygonIndex:
             self.tiles.frame.selectExpr("_level", "_col", f"{blocks('_row')} AS _y")
             .selectExpr("_level", "_y", f"{blocks('_col')} AS _x")
             .groupBy(F.expr(tiles.tile_key(str(_BLOCK_LEVEL), "_y", "_x")).alias("_block"))
-            .agg(F.expr(f"bit_or(shiftleft(1, CAST({nth} AS INT))) AS _levels"))
+            .agg(F.expr(f"bit_or(shiftleft(1, int({nth}))) AS _levels"))
         )
+
+
+class PolygonIndex(TileIndex):
+    """A polygon layer cut into tiles.
+
+    ``layer`` has a ``shape`` with closed rings, and attributes that together identify the row. The
+    attributes are repeated in every tile, so bulky ones are better joined on afterwards. If all
+    shapes are about equally large, ``tile_degrees`` (a third of their width suits) gives them one
+    tile size, so that each point is looked up only once.
+    """
+
+    def __init__(self, layer: DataFrame, tile_degrees: float | None = None):
+        level = None if tile_degrees is None else tiles.level_for(tile_degrees)
+        super().__init__(tiles.covering_tiles(layer, level), tiles.attributes_of(layer))
+        self.layer = layer

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polypin.functions.sphere import KM2_PER_SQUARE_DEGREE
-from polypin.operators.joins import Measured, lookup_join, measure
+from polypin.operators.joins import lookup_join
+from polypin.operators.sizing import Measured, measure
 from polypin.operators.tiles import edge_rows, x_at
 from polypin.workspace import stage
 

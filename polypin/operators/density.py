@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from polypin.functions.sphere import AXES, chord, unit_vector
 from polypin.operators import cubes
 from polypin.operators.graph import connected_components
-from polypin.operators.joins import lookup_join, measure
+from polypin.operators.joins import lookup_join
+from polypin.operators.sizing import measure
 from polypin.workspace import stage
 
 # Two boxes are compared point by point once one of them holds no more points than this.

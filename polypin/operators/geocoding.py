@@ -10,7 +10,8 @@ from polypin.functions import shapes
 from polypin.functions.coordinates import missing, plain_zero, usable
 from polypin.functions.wkt import point_wkt, shape_wkt
 from polypin.operators.containment import PolygonIndex
-from polypin.operators.joins import lookup_join, measure
+from polypin.operators.joins import lookup_join
+from polypin.operators.sizing import measure
 from polypin.operators.tiles import attributes_of
 from polypin.workspace import stage
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from polypin import settings
 from polypin.kernels.graphs import UNREACHED, relax, smallest_connected
-from polypin.operators.joins import Measured, lookup_join, measure
+from polypin.operators.joins import lookup_join
+from polypin.operators.sizing import Measured, measure
 
 
 def _block_count(links: Measured) -> int:

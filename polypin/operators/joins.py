@@ -1,82 +1,20 @@
 """Equi-joins that broadcast only what has been measured, and split hot keys otherwise."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from polypin import settings
-from polypin.workspace import checkpoint
+from polypin.operators.sizing import Measured, measure
 
 # Hot keys are found in a sample. It only steers how rows are spread; every row is still joined.
 HOT_KEY_SAMPLE = 0.01
 
+# Salts land on partitions at random, so a hot key is cut finer than one salt per partition.
+_SALTS_PER_SHARE = 4
 
-@dataclass(frozen=True)
-class Measured:
-    """A checkpointed table with its size, and any further figures taken while it was written."""
-
-    frame: DataFrame
-    rows: int
-    size_bytes: int
-    figures: dict[str, Any]
-
-    @property
-    def is_small(self) -> bool:
-        """Whether the table may be broadcast."""
-        return self.size_bytes <= settings.broadcast_bytes(self.frame.sparkSession)
-
-    @property
-    def hinted(self) -> DataFrame:
-        """The table with the join strategy that its size allows."""
-        return self.frame.hint("broadcast" if self.is_small else "merge")
-
-    def narrowed(self, frame: DataFrame) -> "Measured":
-        """``frame``, a selection or regrouping of this table, under the same size bound."""
-        return replace(self, frame=frame)
-
-
-def measure(frame: DataFrame, **figures: Column) -> Measured:
-    """Checkpoint ``frame``, taking its size and the aggregates ``figures`` in the same pass."""
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    observation = Observation()
-    stored = checkpoint(
-        frame.observe(
-            observation,
-            F.expr("count(1) AS _rows"),
-            F.expr(f"coalesce(sum(16L + {row_bytes}), 0) AS _bytes"),
-            *(figure.alias(name) for name, figure in figures.items()),
-        )
-    )
-    seen = dict(observation.get)
-    return Measured(stored, seen.pop("_rows"), seen.pop("_bytes"), seen)
-
-
-def _fixed_bytes(kind: T.DataType) -> int | None:
-    if isinstance(kind, T.StructType):
-        widths = [_fixed_bytes(field.dataType) for field in kind]
-        return None if None in widths else 16 + sum(widths)
-    return None if isinstance(kind, T.StringType | T.BinaryType | T.ArrayType | T.MapType) else 8
-
-
-def _bytes_sql(value: str, kind: T.DataType) -> str:
-    """SQL for about the number of bytes that ``value`` takes in memory."""
-    if width := _fixed_bytes(kind):
-        return f"{width}L"
-    if isinstance(kind, T.StructType):
-        return " + ".join(["16L", *(_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in kind)])
-    if isinstance(kind, T.MapType):
-        keys = _bytes_sql(f"map_keys({value})", T.ArrayType(kind.keyType))
-        return f"{keys} + {_bytes_sql(f'map_values({value})', T.ArrayType(kind.valueType))}"
-    if not isinstance(kind, T.ArrayType):
-        return f"16L + coalesce(octet_length({value}), 0)"
-    if width := _fixed_bytes(kind.elementType):
-        return f"24L + {width}L * coalesce(array_size({value}), 0)"
-    item = _bytes_sql("item", kind.elementType)
-    return f"24L + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup_join(
@@ -85,11 +23,10 @@ def lookup_join(
     """Join a large, possibly skewed table to a lookup table of any size.
 
     A lookup that measures small is broadcast, and ``rows`` is not shuffled at all. A larger one is
-    joined by shuffle, with each hot key of ``rows`` spread over several tasks. Rows are spread by
-    a hash of their content, which a retried task repeats exactly, so they should carry an id or be
-    aggregated already. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    joined by shuffle, with each hot key of ``rows`` spread over several tasks; finding those keys
+    takes one more pass over ``rows``. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup join can't be a {how!r} join.")
     on = list(on)
     if isinstance(lookup, DataFrame):
@@ -97,16 +34,7 @@ def lookup_join(
     hot = None if lookup.is_small else _hot_keys(rows, on)
     if hot is None:
         return rows.join(lookup.hinted, on, how)
-
-    def with_salts(frame: DataFrame) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
-        return frame.join(F.broadcast(hot), same_key, "left")
-
-    salt = F.when(F.col("_salts") > 1, F.pmod(F.xxhash64(*rows.columns), "_salts")).otherwise(0)
-    every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    spread_rows = with_salts(rows).select(*rows.columns, salt.alias("_salt"))
-    copies = with_salts(lookup.frame).select(*lookup.frame.columns, every_salt.alias("_salt"))
-    return spread_rows.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return _salted_join(rows, lookup.frame, hot, on, how)
 
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
@@ -118,10 +46,29 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     sample = measure(counts, total=F.sum("count"), largest=F.max("count"))
     if sample.rows == 0:
         return None
-    share = max(sample.figures["total"] / (2 * settings.shuffle_partitions(rows.sparkSession)), 2)
+    partitions = settings.shuffle_partitions(rows.sparkSession)
+    share = max(sample.figures["total"] / (2 * partitions), 2)
     if sample.figures["largest"] <= share:
         return None
     return sample.frame.where(F.col("count") > share).select(
         *(F.col(key).alias(f"_hot_{key}") for key in on),
-        F.ceil(4 * F.col("count") / share).alias("_salts"),
+        F.ceil(_SALTS_PER_SHARE * F.col("count") / share).alias("_salts"),
     )
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, hot: DataFrame, on: list[str], how: str
+) -> DataFrame:
+    """Give each row of a hot key one of its salts, and the lookup's rows all of them."""
+
+    def with_salts(frame: DataFrame) -> DataFrame:
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in on]
+        return frame.join(F.broadcast(hot), same_key, "left")
+
+    # Unlike a random number, this comes out the same when a lost task is run again.
+    fingerprint = F.xxhash64(*rows.columns, F.spark_partition_id())
+    one_salt = F.when(F.col("_salts") > 1, F.pmod(fingerprint, "_salts")).otherwise(0)
+    every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    spread_rows = with_salts(rows).select(*rows.columns, one_salt.alias("_salt"))
+    copies = with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+    return spread_rows.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

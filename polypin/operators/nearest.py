@@ -21,8 +21,9 @@ from polypin.functions.coordinates import usable
 from polypin.functions.sphere import unit_vector
 from polypin.kernels.ranking import nearest_in_block
 from polypin.operators import cubes
-from polypin.operators.joins import lookup_join, measure
+from polypin.operators.joins import lookup_join
 from polypin.operators.numbering import first_per_group
+from polypin.operators.sizing import measure
 from polypin.workspace import stage
 
 # A cube is settled when ranking it costs no more comparisons than this per point and site.

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polypin.functions.columns import ColumnOrName
-from polypin.operators.joins import lookup_join, measure
+from polypin.operators.joins import lookup_join
+from polypin.operators.sizing import measure
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33

@@ -1,8 +1,8 @@
 """Cutting shapes into square tiles, which turns spatial joins into equi-joins.
 
 Each shape picks its own tile size from its perimeter and edge count, so that a garden and a
-continent both give a number of tiles in proportion to their edges. Sizes are powers of four,
-which keeps tile arithmetic exact and the number of sizes in a layer small.
+continent both give a number of tiles in proportion to their edges. Sizes are powers of two, which
+keeps tile arithmetic exact.
 
 A tile keeps only the edges that touch it, yet decides coverage exactly. A ray from a point to the
 east crosses the tile's own edges and edges farther east. Whether it crosses one of the latter
@@ -15,13 +15,16 @@ All functions take a *layer*: a ``shape`` column with closed rings, and other co
 identify the shape and are carried along. Only the pieces of one cut shape may share them.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polypin.functions import shapes
 
-# At level n there are 4 ** n tiles to a degree: from 64 degrees down to about 100 m.
-COARSEST_LEVEL, FINEST_LEVEL = -3, 5
+# At level n there are 2 ** n tiles to a degree: from 64 degrees down to about 100 m.
+COARSEST_LEVEL = -6
+FINEST_LEVEL = 10
 TILE_COLUMNS = ("_level", "_row", "_col")
 
 # An outline should cross about one tile per edge, so that a tile holds few edges, but no more than
@@ -29,17 +32,24 @@ TILE_COLUMNS = ("_level", "_row", "_col")
 _TILES_ALONG_OUTLINE = "least(16 + size(_edges), 16 * sqrt(size(_edges)))"
 _OUTLINE_LENGTH = """aggregate(
     _edges, 1e-9, (length, e) -> length + abs(e.head.x - e.tail.x) + abs(e.head.y - e.tail.y))"""
-_LEVEL = f"""CAST(least(greatest(
-    floor(log(4, {_TILES_ALONG_OUTLINE} / {_OUTLINE_LENGTH})), {COARSEST_LEVEL}), {FINEST_LEVEL}
-) AS INT)"""
+
+# Shapes choose among the even levels only, because a point is looked up once per level in use.
+_EVEN_LEVEL = f"2 * floor(log(4, {_TILES_ALONG_OUTLINE} / {_OUTLINE_LENGTH}))"
+_OWN_LEVEL = f"int(least(greatest({_EVEN_LEVEL}, {COARSEST_LEVEL}), {FINEST_LEVEL}))"
 
 # Edges point upwards, so two shapes that share one compute the very same numbers from it.
-_RISES = "_edge.tail.y < _edge.head.y OR _edge.tail.y = _edge.head.y AND _edge.tail.x < _edge.head.x"
-_UPWARD_ENDS = [
-    f"if({_RISES}, _edge.{first}.{axis}, _edge.{second}.{axis}) AS {axis}{end}"
-    for end, first, second in ((1, "tail", "head"), (2, "head", "tail"))
-    for axis in "xy"
-]
+_RISES = "tail.y < head.y OR tail.y = head.y AND tail.x < head.x"
+_UPWARD_ENDS = (
+    f"if({_RISES}, tail.x, head.x) AS x1",
+    f"if({_RISES}, tail.y, head.y) AS y1",
+    f"if({_RISES}, head.x, tail.x) AS x2",
+    f"if({_RISES}, head.y, tail.y) AS y2",
+)
+
+_EXIT_Y = """
+    CASE WHEN y1 >= _floor AND floor(x1 * _scale) > _col THEN y1
+         WHEN y2 < _ceiling AND floor(x2 * _scale) > _col THEN y2
+         ELSE double('inf') END"""
 
 # Rounding must never keep an edge out of a tile that it touches; one tile too many is harmless.
 _SLACK = 1e-9
@@ -50,6 +60,11 @@ def attributes_of(layer: DataFrame) -> list[str]:
     return [name for name in layer.columns if name != "shape"]
 
 
+def level_for(tile_degrees: float) -> int:
+    """The level whose tiles are closest to that width."""
+    return min(max(round(-math.log2(tile_degrees)), COARSEST_LEVEL), FINEST_LEVEL)
+
+
 def x_at(height: str) -> str:
     """SQL for the x of the edge ``x1, y1, x2, y2`` at a height, or at its end nearest to that."""
     return (
@@ -58,74 +73,74 @@ def x_at(height: str) -> str:
     )
 
 
-def edge_rows(layer: DataFrame) -> DataFrame:
-    """One row ``x1, y1, x2, y2`` per edge, with ``y1 <= y2``, and the shape's tile ``_level``."""
+def edge_rows(layer: DataFrame, level: int | None = None) -> DataFrame:
+    """One row ``x1, y1, x2, y2`` per edge, with ``y1 <= y2``, and the shape's tile ``_level``.
+
+    Unless a ``level`` is given for all of them, each shape gets the one that suits it.
+    """
     keys = attributes_of(layer)
     return (
         layer.select(*keys, shapes.edges().alias("_edges"))
-        .selectExpr(*keys, "_edges", f"{_LEVEL} AS _level")
-        .selectExpr(*keys, "_level", "explode_outer(_edges) AS _edge")
-        .where("_edge IS NOT NULL")
+        .selectExpr(*keys, "_edges", f"{_OWN_LEVEL if level is None else level} AS _level")
+        .selectExpr(*keys, "_level", "inline_outer(_edges)")
+        .where("tail IS NOT NULL")
         .selectExpr(*keys, "_level", *_UPWARD_ENDS)
     )
 
 
-def edges_by_row(layer: DataFrame) -> DataFrame:
+def edges_by_row(layer: DataFrame, level: int | None = None) -> DataFrame:
     """``edge_rows`` repeated for each tile ``_row`` that they touch, with the row's heights."""
     return (
-        edge_rows(layer)
-        .selectExpr("*", "pow(4, _level) AS _scale")
+        edge_rows(layer, level)
+        .selectExpr("*", "pow(2, _level) AS _scale")
         .selectExpr("*", "explode(sequence(floor(y1 * _scale), floor(y2 * _scale))) AS _row")
         .selectExpr("*", "_row / _scale AS _floor", "(_row + 1) / _scale AS _ceiling")
     )
 
 
-def boundary_tiles(layer: DataFrame) -> DataFrame:
+def boundary_tiles(layer: DataFrame, level: int | None = None) -> DataFrame:
     """One row per shape and tile that its outline touches, with those ``_edges``.
 
-    ``_risers`` counts the edges that come up through the row's floor and start in this tile.
-    The result is partitioned by shape and row, so a detailed shape is spread over many tasks.
+    ``_risers`` counts the edges that come up through the row's floor and start in this tile. The
+    result is partitioned by ``_band``, a hash of shape and row, so a detailed shape is spread over
+    many tasks.
     """
     keys = attributes_of(layer)
-    ends = f"{x_at('_floor')}, {x_at('_ceiling')}"
-    exit_y = """
-        CASE WHEN y1 >= _floor AND floor(x1 * _scale) > _col THEN y1
-             WHEN y2 < _ceiling AND floor(x2 * _scale) > _col THEN y2
-             ELSE double('inf') END"""
+    ends_in_row = f"{x_at('_floor')}, {x_at('_ceiling')}"
+    west = f"greatest(least({ends_in_row}) - {_SLACK}, least(x1, x2))"
+    east = f"least(greatest({ends_in_row}) + {_SLACK}, greatest(x1, x2))"
     return (
-        edges_by_row(layer)
-        .selectExpr(
-            "*",
-            f"floor(greatest(least({ends}) - {_SLACK}, least(x1, x2)) * _scale) AS _first",
-            f"floor(least(greatest({ends}) + {_SLACK}, greatest(x1, x2)) * _scale) AS _last",
-        )
+        edges_by_row(layer, level)
+        .selectExpr("*", f"floor({west} * _scale) AS _first", f"floor({east} * _scale) AS _last")
         .selectExpr("*", "explode(sequence(_first, _last)) AS _col")
         .selectExpr(
             *keys,
             *TILE_COLUMNS,
-            f"struct(x1, y1, x2, y2, {exit_y} AS exit_y) AS _edge",
+            f"xxhash64({', '.join([*keys, '_row'])}) AS _band",
+            f"struct(x1, y1, x2, y2, {_EXIT_Y} AS exit_y) AS _edge",
             "y1 < _floor AND _col = _first AS _riser",
         )
-        .repartition(*keys, "_row")
-        .groupBy(*keys, *TILE_COLUMNS)
+        .repartition("_band")
+        .groupBy("_band", *TILE_COLUMNS, *keys)
         .agg(F.expr("collect_list(_edge) AS _edges"), F.expr("count_if(_riser) AS _risers"))
     )
 
 
-def covering_tiles(layer: DataFrame) -> DataFrame:
+def covering_tiles(layer: DataFrame, level: int | None = None) -> DataFrame:
     """The boundary tiles with their ``_backdrop``, and the tiles inside, which have no edges."""
     keys = attributes_of(layer)
-    along_row = f"OVER (PARTITION BY {', '.join([*keys, '_level', '_row'])} ORDER BY _col)"
+    band = ", ".join(["_band", "_level", "_row", *keys])
+    eastwards = f"OVER (PARTITION BY {band} ORDER BY _col)"
     return (
-        boundary_tiles(layer)
+        boundary_tiles(layer, level)
         .selectExpr(
             *keys,
             "_level",
             "_row",
             "_edges",
             "_col AS _start",
-            f"CAST(sum(_risers) {along_row} % 2 AS INT) AS _backdrop",
-            f"lead(_col) {along_row} AS _next",
+            f"sum(_risers) {eastwards} % 2 AS _backdrop",
+            f"lead(_col) {eastwards} AS _next",
         )
         .selectExpr("*", "explode(sequence(_start, if(_backdrop = 1, _next - 1, _start))) AS _col")
         .selectExpr(*keys, *TILE_COLUMNS, "_backdrop", "if(_col = _start, _edges, NULL) AS _edges")
@@ -134,30 +149,16 @@ def covering_tiles(layer: DataFrame) -> DataFrame:
 
 def tile_key(level: str, row: str, col: str) -> str:
     """SQL that packs a tile's level, row and column into one number to join on."""
-    return f"shiftleft(CAST({level} AS BIGINT), 56) + shiftleft({row}, 28) + {col}"
+    return f"shiftleft(bigint({level}), 56) + shiftleft({row}, 28) + {col}"
 
 
 def point_tile_key(level: int) -> str:
     """SQL for the key of the tile of that level that holds ``lat, lon``."""
-    scale = f"{4.0**level}D"
+    scale = f"{2.0**level}D"
     return tile_key(str(level), f"floor(lat * {scale})", f"floor(lon * {scale})")
 
 
-def tile_covers(backdrop: str = "_backdrop", edges: str = "_edges") -> str:
-    """SQL for whether a tile's shape covers ``lat, lon``, a point in that tile.
-
-    It counts the crossings of a ray to the east. A point on an edge makes the count null.
-    """
-    side = "(e.x2 - e.x1) * (lat - e.y1) - (lon - e.x1) * (e.y2 - e.y1)"
-    crossings = f"""
-        aggregate({edges}, {backdrop}, (count, e) -> count + if(e.exit_y <= lat, 1, 0) +
-            CASE WHEN lat < e.y1 OR lat > e.y2 OR {side} < 0 THEN 0
-                 WHEN {side} > 0 THEN if(lat < e.y2, 1, 0)
-                 WHEN lon < least(e.x1, e.x2) OR lon > greatest(e.x1, e.x2) THEN 0 END)"""
-    return f"({edges} IS NULL OR coalesce({crossings} % 2 = 1, true))"
-
-
 def ancestor_key(level: str) -> Column:
     """The key of the tile of a coarser (or the same) ``level`` that holds a row's tile."""
-    shift = f"2 * (_level - {level})"
+    shift = f"_level - {level}"
     return F.expr(tile_key(level, f"shiftright(_row, {shift})", f"shiftright(_col, {shift})"))

@@ -11,10 +11,11 @@ from polypin.functions.coordinates import plain_zero, usable
 from polypin.operators import hexgrid
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.graph import connected_components, hops_from
-from polypin.operators.joins import Measured, lookup_join, measure
+from polypin.operators.joins import lookup_join
 from polypin.operators.numbering import first_per_group
 from polypin.operators.proximity import METRES_PER_DEGREE
 from polypin.operators.regions import common_areas, planar_areas, trapezoids
+from polypin.operators.sizing import Measured, measure
 from polypin.plans import inputs
 from polypin.plans.layers import centroid_index, land_cells
 from polypin.registry import job

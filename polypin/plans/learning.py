@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
 from polypin.functions.coordinates import usable
-from polypin.operators.joins import Measured, lookup_join, measure
+from polypin.operators.joins import lookup_join
 from polypin.operators.proximity import within_distance
+from polypin.operators.sizing import Measured, measure
 from polypin.plans import inputs
 from polypin.plans.layers import SITE_RADIUS_M
 from polypin.registry import job

@@ -13,8 +13,9 @@ from polypin.operators.contacts import meeting_pairs, self_crossing
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.coverage import covered_surface
 from polypin.operators.graph import connected_components
-from polypin.operators.joins import lookup_join, measure
+from polypin.operators.joins import lookup_join
 from polypin.operators.regions import planar_areas, trapezoids
+from polypin.operators.sizing import measure
 from polypin.plans import inputs
 from polypin.registry import job
 from polypin.sources.layers import layer_from_wkt

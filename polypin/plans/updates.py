@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from polypin.concurrency import concurrently
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.geocoding import distinct_points
-from polypin.operators.joins import lookup_join, measure
+from polypin.operators.joins import lookup_join
 from polypin.operators.numbering import first_per_group
+from polypin.operators.sizing import measure
 from polypin.plans import inputs
 from polypin.registry import job
 from polypin.sources.layers import layer_from_wkt

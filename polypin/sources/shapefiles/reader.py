@@ -16,7 +16,7 @@ from polypin.functions.shapes import SHAPE_TYPE
 from polypin.kernels.arrays import write_shapes
 from polypin.kernels.files import Files
 from polypin.kernels.shapefile_format import HEADER_BYTES, ReadRange, read_records
-from polypin.operators.joins import measure
+from polypin.operators.sizing import measure
 from polypin.sources.shapefiles.audit import BINARY_PARTS, PARTS, judge
 
 SLICE_BYTES = 16 * 1024 * 1024

@@ -17,12 +17,7 @@ from polypin import workspace
 from polypin.functions import shapes
 from polypin.kernels.arrays import read_shapes
 from polypin.kernels.files import Files
-from polypin.kernels.shapefile_format import (
-    LONGEST_TEXT_BYTES,
-    Field,
-    write_geometry,
-    write_table,
-)
+from polypin.kernels.shapefile_format import LONGEST_TEXT_BYTES, Field, write_geometry, write_table
 from polypin.operators.joins import lookup_join
 from polypin.sources.shapefiles.audit import PARTS
 

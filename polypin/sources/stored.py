@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from polypin import workspace
-from polypin.operators.joins import Measured, lookup_join, measure
+from polypin.operators.joins import lookup_join
 from polypin.operators.numbering import first_per_group
+from polypin.operators.sizing import Measured, measure
 
 # After this many versions of changes, a keyed table is written out whole again.
 CHANGES_BEFORE_REWRITE = 32

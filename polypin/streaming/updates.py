@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from polypin.concurrency import concurrently
 from polypin.functions.coordinates import plain_zero, usable
 from polypin.operators.containment import PolygonIndex
-from polypin.operators.joins import measure
+from polypin.operators.sizing import measure
 from polypin.plans import inputs
 from polypin.plans.layers import centroid_index
 from polypin.plans.updates import RECORD_KEY, as_versions, latest_messages, newer_than
