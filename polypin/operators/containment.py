@@ -43,6 +43,16 @@ class TileIndex:
         tested = with_covering_bits(probed, "_covered", _USUAL_EDGES)
         return tested.where("_covered <=> 1").select(*points.columns, *self.attributes)
 
+    def label(self, rows, attribute, name):
+        from polypin.operators.labelling import Labeller
+
+        return Labeller(self, attribute).label(rows, name)
+
+    def flag(self, rows, name):
+        from polypin.operators.labelling import Zone
+
+        return Zone(self).flag(rows, name)
+
     def dissolved(self) -> "TileIndex":
         """An index without attributes that covers the same points, with far fewer pairs in a crowd.
 
