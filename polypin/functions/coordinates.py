@@ -46,6 +46,11 @@ def plain_zero(value: ColumnOrName) -> Column:
     return as_column(value) + 0.0
 
 
+def plain_point() -> list[Column]:
+    """The columns ``lat`` and ``lon``, with -0.0 as 0.0."""
+    return [plain_zero(name).alias(name) for name in ("lat", "lon")]
+
+
 def in_window(
     lat: ColumnOrName, lon: ColumnOrName, *, west: float, east: float, south: float, north: float
 ) -> Column:

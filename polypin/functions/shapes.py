@@ -56,6 +56,12 @@ def extent(shape: ColumnOrName = "shape") -> list[Column]:
     return [limit.alias(name) for limit, name in zip(limits, EXTENT_COLUMNS)]
 
 
+def joint_extent() -> list[Column]:
+    """The aggregates that give the extent around the ``extent`` columns of many rows."""
+    extremes = (F.min, F.max, F.min, F.max)
+    return [extreme(name).alias(name) for extreme, name in zip(extremes, EXTENT_COLUMNS)]
+
+
 def signed_area(ring: ColumnOrName) -> Column:
     """The planar area of a closed ring in square degrees, positive if it runs anticlockwise."""
     base = F.get(ring, 0)["y"]

@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from polypin.functions.coordinates import usable
 from polypin.operators import tiles
 from polypin.operators.joins import lookup_join
-from polypin.operators.rays import with_covering_bits
+from polypin.operators.rays import where_covered
 from polypin.operators.sizing import Measured, measure
 
-# All but a few percent of a shape's tiles have no more edges than this.
-_USUAL_EDGES = 4
-
 # Points bound for a shuffle are first checked against the blocks that hold any tile. Blocks are a
 # quarter of a degree wide, so the globe has about a million of them, whatever the layer's size.
 _BLOCK_LEVEL = 2
@@ -37,31 +34,22 @@ class TileIndex:
 
         A point lies in one tile per level and a shape has one level, so no pair comes up twice.
         A small index is broadcast. A large one is shuffled with only the points that come near it.
+        ``points`` may be a stream.
         """
         lookup = self.tiles.narrowed(self.tiles.frame.drop(*tiles.TILE_COLUMNS))
         probed = lookup_join(self._probes(points.where(usable())), lookup, ["_tile"])
-        tested = with_covering_bits(probed, "_covered", _USUAL_EDGES)
-        return tested.where("_covered <=> 1").select(*points.columns, *self.attributes)
-
-    def label(self, rows, attribute, name):
-        from polypin.operators.labelling import Labeller
-
-        return Labeller(self, attribute).label(rows, name)
-
-    def flag(self, rows, name):
-        from polypin.operators.labelling import Zone
-
-        return Zone(self).flag(rows, name)
+        return where_covered(probed).select(*points.columns, *self.attributes)
 
     def dissolved(self) -> "TileIndex":
-        """An index without attributes that covers the same points, with far fewer pairs in a crowd.
+        """An index without attributes that covers the same points, with few pairs even in a crowd.
 
         A tile that lies wholly inside one shape is kept once, whatever other shapes are in it.
         """
         plain = self.tiles.frame.drop(*self.attributes)
-        inside = plain.where("_edges IS NULL").distinct()
-        exposed = lookup_join(plain, inside.select("_tile"), ["_tile"], "left_anti")
-        return TileIndex(inside.unionByName(exposed), attributes=[])
+        inside = measure(plain.where("_edges IS NULL").distinct())
+        hidden = inside.narrowed(inside.frame.select("_tile"))
+        exposed = lookup_join(plain, hidden, ["_tile"], "left_anti")
+        return TileIndex(inside.frame.unionByName(exposed), attributes=[])
 
     def _probes(self, points: DataFrame) -> DataFrame:
         """Each point with the key of every ``_tile`` in which it should be looked up."""
@@ -97,12 +85,15 @@ class PolygonIndex(TileIndex):
     """A polygon layer cut into tiles.
 
     ``layer`` has a ``shape`` with closed rings, and attributes that together identify the row. The
-    attributes are repeated in every tile, so bulky ones are better joined on afterwards. If all
-    shapes are about equally large, ``tile_degrees`` (a third of their width suits) gives them one
-    tile size, so that each point is looked up only once.
+    attributes are repeated in every tile, so bulky ones are better joined on afterwards.
+
+    Each shape picks its own tile size. If all are about equally large, ``tile_degrees`` gives them
+    one size, so that each point is looked up only once. Halving the tiles ``finer`` times makes
+    the index larger and each lookup cheaper. No result depends on either.
     """
 
-    def __init__(self, layer: DataFrame, tile_degrees: float | None = None):
-        level = None if tile_degrees is None else tiles.level_for(tile_degrees)
-        super().__init__(tiles.covering_tiles(layer, level), tiles.attributes_of(layer))
+    def __init__(self, layer: DataFrame, tile_degrees: float | None = None, finer: int = 0):
+        level = tiles.OWN_LEVEL if tile_degrees is None else tiles.level_for(tile_degrees)
+        covering = tiles.covering_tiles(layer, f"{level} + {finer}")
+        super().__init__(covering, tiles.attributes_of(layer))
         self.layer = layer

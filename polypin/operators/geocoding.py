@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polypin.functions import shapes
-from polypin.functions.coordinates import missing, plain_zero, usable
+from polypin.functions.coordinates import missing, plain_point, usable
 from polypin.functions.wkt import point_wkt, shape_wkt
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.joins import lookup_join
@@ -18,18 +18,18 @@ from polypin.workspace import stage
 
 def distinct_points(records: DataFrame) -> DataFrame:
     """The distinct usable ``lat, lon`` of the records, with -0.0 as 0.0."""
-    located = records.where(usable())
-    return located.select(plain_zero("lat").alias("lat"), plain_zero("lon").alias("lon")).distinct()
+    return records.where(usable()).select(*plain_point()).distinct()
 
 
-def geocode(points: DataFrame, layer: DataFrame) -> DataFrame:
+def geocode(points: DataFrame, layer: DataFrame, tile_degrees: float | None = None) -> DataFrame:
     """One row per shape and point that it covers, for any layer; its rows may even repeat.
 
     The columns are ``polygon_wkt``, the layer's attributes, ``point_wkt``, ``lat`` and ``lon``.
+    ``tile_degrees`` is passed on to the ``PolygonIndex``.
     """
     added = {"_polygon": F.monotonically_increasing_id(), "polygon_wkt": shape_wkt()}
     described = measure(layer.where(shapes.encloses()).withColumns(added))
-    pairs = PolygonIndex(described.frame.select("_polygon", "shape")).pairs(points)
+    pairs = PolygonIndex(described.frame.select("_polygon", "shape"), tile_degrees).pairs(points)
     if not described.is_small:
         pairs = stage(pairs)
     matched = lookup_join(pairs, described.narrowed(described.frame.drop("shape")), ["_polygon"])

@@ -37,6 +37,11 @@ def cell_spacing_km(resolution: int) -> float:
     return math.sqrt(2 * area / math.sqrt(3))
 
 
+def cell_spacing_degrees(resolution: int) -> float:
+    """``cell_spacing_km`` in degrees of latitude."""
+    return math.degrees(cell_spacing_km(resolution) / EARTH_RADIUS_KM)
+
+
 def resolution_for(spacing_km: float) -> int:
     """The coarsest resolution whose cells are at most ``spacing_km`` apart."""
     if not spacing_km > 0:

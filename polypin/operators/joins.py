@@ -24,14 +24,15 @@ def lookup_join(
 
     A lookup that measures small is broadcast, and ``rows`` is not shuffled at all. A larger one is
     joined by shuffle, with each hot key of ``rows`` spread over several tasks; finding those keys
-    takes one more pass over ``rows``. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    takes one more pass over ``rows``, which a stream doesn't allow. ``how`` is 'inner', 'left',
+    'left_semi' or 'left_anti'.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup join can't be a {how!r} join.")
     on = list(on)
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
-    hot = None if lookup.is_small else _hot_keys(rows, on)
+    hot = None if lookup.is_small or rows.isStreaming else _hot_keys(rows, on)
     if hot is None:
         return rows.join(lookup.hinted, on, how)
     return _salted_join(rows, lookup.frame, hot, on, how)

@@ -8,24 +8,23 @@ back to the rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polypin.functions.columns import computed_once
 from polypin.functions.coordinates import usable
-from polypin.operators import tiles
+from polypin.operators import rays, tiles
 from polypin.operators.containment import TileIndex
 from polypin.operators.joins import lookup_join
-from polypin.operators.rays import SHAPES_AT_ONCE, with_covering_bits
 from polypin.operators.sizing import Measured, measure
 
-_POINT = ["lat", "lon"]
+# A layer is crowded if one of its tiles holds more shapes than this.
+MOST_SHAPES_IN_A_TILE = 64
 
-# Where three shapes meet in a corner, each has two edges in the tile.
-_USUAL_EDGES = 6
+_POINT = ["lat", "lon"]
 
-# The nth shape of a tile gets the nth bit.
-_BACKDROP_BITS = """aggregate(
-    reverse(_shapes._backdrop), 0L, (bits, backdrop) -> shiftleft(bits, 1) | backdrop)"""
-_EDGES_WITH_BITS = """flatten(transform(_shapes._edges, (edges, nth) -> transform(
-    coalesce(edges, array()),
-    e -> struct(e.x1, e.y1, e.x2, e.y2, e.exit_y, shiftleft(1L, nth) AS bit))))"""
+# Where one shape of a zone covers a whole tile, the others in that tile don't matter.
+_DECIDING_SHAPES = """
+    if(any(_edges IS NULL),
+       array(struct(1L AS _backdrop, NULL AS _edges)),
+       collect_list(struct(_backdrop, _edges)))"""
 
 
 class Labeller:
@@ -34,75 +33,71 @@ class Labeller:
     def __init__(self, index: TileIndex, attribute: str):
         self.index = index
         self._attribute = attribute
-        self._by_tile = _shapes_by_tile(index, attribute)
-
-    @property
-    def works_in_place(self) -> bool:
-        """Whether rows are labelled where they lie."""
-        return self._by_tile is not None
+        shapes = f"collect_list(struct({attribute} AS label, _backdrop, _edges))"
+        self._by_tile = _shapes_by_tile(index, shapes)
 
     def label(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``name``: the sorted distinct labels of the covering shapes; empty if none covers."""
-        if self.works_in_place:
-            return self._label_in_place(rows, name)
-        labels = (
-            self.index.pairs(rows.select(*_POINT).distinct())
-            .groupBy(*_POINT)
-            .agg(F.expr(f"sort_array(collect_set({self._attribute})) AS _labels"))
+        if self._by_tile is None:
+            labels = (
+                self.index.pairs(rows.select(*_POINT).distinct())
+                .groupBy(*_POINT)
+                .agg(F.expr(f"sort_array(collect_set({self._attribute})) AS _labels"))
+            )
+            labelled = lookup_join(rows, labels, _POINT, "left")
+            return labelled.select(*rows.columns, F.coalesce("_labels", F.array()).alias(name))
+
+        probed, candidates = _with_candidates(rows, self._by_tile, self.index.levels)
+        found = ", ".join(
+            f"coalesce(filter({shapes}, shape -> {rays.covers('shape')}).label, array())"
+            for shapes in candidates
         )
-        labelled = lookup_join(rows, labels, _POINT, "left")
-        return labelled.select(*rows.columns, F.coalesce("_labels", F.array()).alias(name))
-
-    def _label_in_place(self, rows: DataFrame, name: str) -> DataFrame:
-        probed, found = rows.withColumn("_usable", usable()), []
-        for nth, level in enumerate(self.index.levels):
-            bits, labels = f"_bits{nth}", f"_labels{nth}"
-            lookup = self._by_tile.hinted.toDF("_tile", "_backdrop", "_edges", labels)
-            in_tile = F.expr(f"if(_usable, {tiles.point_tile_key(level)}, NULL) = _tile")
-            probed = probed.join(lookup, in_tile, "left").drop("_tile")
-            probed = with_covering_bits(probed, bits, _USUAL_EDGES)
-            found.append(_chosen(labels, bits))
-        tidy = "if(size(_found) > 1, sort_array(array_distinct(_found)), _found)"
-        probed = probed.withColumn("_found", F.concat(*map(F.expr, found)))
-        return probed.select(*rows.columns, F.expr(tidy).alias(name))
+        labels = computed_once(F.expr(f"sort_array(array_distinct(concat({found})))"))
+        return probed.select(*rows.columns, labels.alias(name))
 
 
 class Zone:
     """Everything that the shapes of an index cover together."""
 
     def __init__(self, index: TileIndex):
-        self._labeller = Labeller(index, "true")
-        if not self._labeller.works_in_place:
-            self._labeller = Labeller(index.dissolved(), "true")
+        self.index = index
+        self._by_tile = _shapes_by_tile(index, _DECIDING_SHAPES)
+        if self._by_tile is None:
+            self.index = index.dissolved()
+            self._by_tile = _shapes_by_tile(self.index, _DECIDING_SHAPES)
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``name``: whether the row lies in the zone. It is never null."""
-        return self._labeller.label(rows, name).withColumn(name, F.size(name) > 0)
+        if self._by_tile is None:
+            inside = self.index.pairs(rows.select(*_POINT).distinct()).distinct()
+            flagged = lookup_join(rows, inside.withColumn(name, F.lit(True)), _POINT, "left")
+            return flagged.select(*rows.columns, F.isnotnull(name).alias(name))
+
+        probed, candidates = _with_candidates(rows, self._by_tile, self.index.levels)
+        tests = [f"exists({shapes}, shape -> {rays.covers('shape')})" for shapes in candidates]
+        inside = computed_once(F.expr(f"({' OR '.join(tests)}) IS TRUE"))
+        return probed.select(*rows.columns, inside.alias(name))
 
 
-def _shapes_by_tile(index: TileIndex, attribute: str) -> Measured | None:
-    """One row per tile for all its shapes; None if the index is too large or too crowded."""
+def _shapes_by_tile(index: TileIndex, shapes: str) -> Measured | None:
+    """One row per tile with the aggregate ``shapes``; None if the index is large or crowded."""
     if not index.tiles.is_small:
         return None
-    shapes = F.expr(f"collect_list(struct({attribute} AS label, _backdrop, _edges)) AS _shapes")
+    grouped = index.tiles.frame.repartition("_tile").groupBy("_tile")
     by_tile = measure(
-        index.tiles.frame.repartition("_tile")
-        .groupBy("_tile")
-        .agg(shapes)
-        .selectExpr(
-            "_tile",
-            f"{_BACKDROP_BITS} AS _backdrop",
-            f"{_EDGES_WITH_BITS} AS _edges",
-            "_shapes.label AS _labels",
-        ),
-        crowded_tiles=F.count_if(F.size("_labels") > SHAPES_AT_ONCE),
+        grouped.agg(F.expr(shapes).alias("_shapes")),
+        crowded_tiles=F.count_if(F.size("_shapes") > MOST_SHAPES_IN_A_TILE),
     )
     return by_tile if by_tile.is_small and not by_tile.figures["crowded_tiles"] else None
 
 
-def _chosen(labels: str, bits: str) -> str:
-    """SQL for the labels whose bits are set. Only a row in several shapes needs a loop."""
-    return f"""
-        CASE WHEN coalesce({bits}, 0) = 0 THEN array()
-             WHEN bit_count({bits}) = 1 THEN array({labels}[bit_count({bits} - 1)])
-             ELSE filter({labels}, (label, nth) -> getbit({bits}, nth) = 1) END"""
+def _with_candidates(
+    rows: DataFrame, by_tile: Measured, levels: list[int]
+) -> tuple[DataFrame, list[str]]:
+    """The rows with one array per level of the shapes in their tile, and the arrays' names."""
+    probed = rows.withColumn("_usable", usable())
+    names = [f"_shapes{nth}" for nth in range(len(levels))]
+    for level, name in zip(levels, names):
+        in_tile = F.expr(f"if(_usable, {tiles.point_tile_key(level)}, NULL) = _tile")
+        probed = probed.join(by_tile.hinted.toDF("_tile", name), in_tile, "left").drop("_tile")
+    return probed, names

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from polypin import settings
 from polypin.functions.coordinates import usable
-from polypin.functions.sphere import unit_vector
+from polypin.functions.sphere import great_circle_m, unit_vector
 from polypin.kernels.ranking import nearest_in_block
 from polypin.operators import cubes
 from polypin.operators.joins import lookup_join
@@ -29,6 +29,9 @@ from polypin.workspace import stage
 # A cube is settled when ranking it costs no more comparisons than this per point and site.
 COMPARISONS_PER_ROW = 200
 
+# With no more sites than this to choose from, a point is simply compared with each.
+FEW_SITES = 32
+
 _SITE_COLUMNS = ("site_id", "site_lat", "site_lon")
 _FINEST_DEPTH = 19
 _MANY_SITES = 20_000
@@ -79,6 +82,27 @@ def nearest_sites(
     return point_blocks.cogroup(site_blocks).applyInArrow(rank_block, schema)
 
 
+def nearest_distance(points: DataFrame, sites: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each usable point with the ``distance_m`` to the nearest site that equals it in ``within``.
+
+    Points without such a site give no row. Where every point has few sites to choose from, those
+    are broadcast and the points aren't shuffled.
+    """
+    place = ["site_lat", "site_lon"]
+    places = measure(sites.where(usable(*place)).select(*within, *place).distinct())
+    if places.is_small:
+        listed = places.frame.groupBy(*within).agg(F.collect_list(F.struct(*place)).alias("_sites"))
+        choices = measure(listed, long_lists=F.count_if(F.size("_sites") > FEW_SITES))
+        if not choices.figures["long_lists"]:
+            distances = F.transform(
+                "_sites", lambda site: great_circle_m("lat", "lon", site.site_lat, site.site_lon)
+            )
+            joined = lookup_join(points.where(usable()), choices, within)
+            return joined.select(*points.columns, F.array_min(distances).alias("distance_m"))
+    nearest = nearest_sites(points, places.frame.withColumn("site_id", F.lit(0)), 1, within)
+    return nearest.drop("rank", "site_id")
+
+
 def _cube_at(depth: int) -> Column:
     """The key of a point's cube; at depth 0 there is one for all."""
     return cubes.cube_of("_at", 2.0**-depth) if depth else F.lit(0).cast("bigint")

@@ -1,11 +1,7 @@
-"""Whether the shapes in a tile cover a point, from the edges that a ray to the east crosses.
+"""Whether a shape covers the point ``lat, lon`` in one of its tiles.
 
-Up to 32 shapes are tested at once, one bit each. The lower half of a 64-bit state tells for which
-shapes the ray has crossed an odd number of edges, and the upper half on whose outline the point is.
-
-Spark interprets a loop over an array, but compiles plain expressions. Nearly all tiles have only a
-few edges, so the test is written out for those, which makes it about four times faster, and the
-loop takes whatever edges remain.
+The test counts the edges that a ray to the east crosses, starting from the tile's backdrop. The
+count is null where none is needed: the point lies on an edge, or the tile is inside the shape.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +9,9 @@ from pyspark.sql import functions as F
 
 from polypin.functions.columns import computed_once
 
-SHAPES_AT_ONCE = 32
+# Spark interprets a loop over an array but compiles plain expressions, which is about three times
+# faster. With more edges than this written out, the JVM finds the method too long to compile.
+_COMPILED_EDGES = 3
 
 _EDGE_FIELDS = ("x1", "y1", "x2", "y2", "exit_y")
 
@@ -21,45 +19,49 @@ _EDGE_FIELDS = ("x1", "y1", "x2", "y2", "exit_y")
 _NOWHERE = "1e300D"
 
 
-def with_covering_bits(probed: DataFrame, name: str, compiled_edges: int) -> DataFrame:
-    """Replace a tile's ``_backdrop`` and ``_edges`` by the bits of the shapes that cover the row.
+def covers(tile: str) -> str:
+    """SQL for the test against a struct that has the fields ``_backdrop`` and ``_edges``."""
+    return _is_covered(_count_over(f"{tile}._edges", f"{tile}._backdrop"))
+
+
+def where_covered(probed: DataFrame) -> DataFrame:
+    """The rows that pass the test against their columns ``_backdrop`` and ``_edges``.
 
-    ``probed`` has the ``lat`` and ``lon`` of a point in that tile. Edges that have a field ``bit``
-    belong to that shape; without the field all belong to one shape, whose bit is 1.
+    Most tiles have few edges, so the first ones are written out and a loop takes any others.
     """
-    carried = [column for column in probed.columns if column not in ("_backdrop", "_edges")]
-    has_bits = "bit" in probed.schema["_edges"].dataType.elementType.names
-
-    unpacked, state = [], "_backdrop"
-    for nth in range(compiled_edges):
-        edge = f"get(_edges, {nth})"
-        unpacked += [f"coalesce({edge}.{f}, {_NOWHERE}) AS _{nth}_{f}" for f in _EDGE_FIELDS]
-        state = _past_edge(state, f"_{nth}_", f"{edge}.bit" if has_bits else "1L")
-    remaining = f"slice(_edges, {compiled_edges + 1}, size(_edges))"
-    step = _past_edge("state", "edge.", "edge.bit" if has_bits else "1L")
-    looped = f"aggregate(_remaining, _state, (state, edge) -> {step}, last -> {_covering('last')})"
+    unpacked, terms = [], ["nvl2(_edges, _backdrop, NULL)"]
+    for nth in range(_COMPILED_EDGES):
+        for field in _EDGE_FIELDS:
+            unpacked.append(f"coalesce(get(_edges, {nth}).{field}, {_NOWHERE}) AS _{nth}_{field}")
+        terms.append(_crossings(f"_{nth}_"))
+    others = f"slice(_edges, {_COMPILED_EDGES + 1}, size(_edges))"
     return (
         probed.selectExpr("*", *unpacked)
         .select(
-            *carried,
-            F.expr(f"if(size(_edges) > {compiled_edges}, {remaining}, NULL) AS _remaining"),
-            computed_once(F.expr(state)).alias("_state"),
+            *(name for name in probed.columns if name not in ("_backdrop", "_edges")),
+            F.expr(f"if(size(_edges) > {_COMPILED_EDGES}, {others}, NULL) AS _others"),
+            computed_once(F.expr(" + ".join(terms))).alias("_count"),
         )
-        .selectExpr(*carried, f"nvl2(_remaining, {looped}, {_covering('_state')}) AS {name}")
+        .where(_is_covered(f"nvl2(_others, {_count_over('_others', '_count')}, _count)"))
+        .drop("_others", "_count")
     )
 
 
-def _past_edge(state: str, prefix: str, bit: str) -> str:
-    """SQL for the state after one more edge, whose fields are named with that prefix."""
+def _crossings(prefix: str) -> str:
+    """SQL for what one edge, whose fields are named with that prefix, adds to the count."""
     x1, y1, x2, y2, exit_y = (prefix + field for field in _EDGE_FIELDS)
     west_of_edge = f"({x2} - {x1}) * (lat - {y1}) - (lon - {x1}) * ({y2} - {y1})"
-    crosses = f"{y1} <= lat AND lat < {y2} AND {west_of_edge} > 0"
-    touches = f"""{y1} <= lat AND lat <= {y2} AND {west_of_edge} = 0
-        AND least({x1}, {x2}) <= lon AND lon <= greatest({x1}, {x2})"""
-    flipped = f"{state} ^ if(({crosses}) != ({exit_y} <= lat), {bit}, 0L)"
-    return f"(({flipped}) | if({touches}, shiftleft({bit}, {SHAPES_AT_ONCE}), 0L))"
+    beyond_tile = f"int({exit_y} <= lat)"
+    return f"""
+        CASE WHEN lat < {y1} THEN 0
+             WHEN lat > {y2} OR lon > greatest({x1}, {x2}) THEN {beyond_tile}
+             WHEN lon < least({x1}, {x2}) OR {west_of_edge} > 0 THEN {beyond_tile} + int(lat < {y2})
+             WHEN {west_of_edge} < 0 THEN {beyond_tile} END"""
+
+
+def _count_over(edges: str, start: str) -> str:
+    return f"aggregate({edges}, {start}, (crossed, edge) -> crossed + {_crossings('edge.')})"
 
 
-def _covering(state: str) -> str:
-    """SQL for the bits that are set in either half of the state."""
-    return f"({state} | shiftright({state}, {SHAPES_AT_ONCE})) & {2**SHAPES_AT_ONCE - 1}"
+def _is_covered(count: str) -> str:
+    return f"coalesce({count} % 2, 1) = 1"

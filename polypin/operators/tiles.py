@@ -34,8 +34,7 @@ _OUTLINE_LENGTH = """aggregate(
     _edges, 1e-9, (length, e) -> length + abs(e.head.x - e.tail.x) + abs(e.head.y - e.tail.y))"""
 
 # Shapes choose among the even levels only, because a point is looked up once per level in use.
-_EVEN_LEVEL = f"2 * floor(log(4, {_TILES_ALONG_OUTLINE} / {_OUTLINE_LENGTH}))"
-_OWN_LEVEL = f"int(least(greatest({_EVEN_LEVEL}, {COARSEST_LEVEL}), {FINEST_LEVEL}))"
+OWN_LEVEL = f"2 * floor(log(4, {_TILES_ALONG_OUTLINE} / {_OUTLINE_LENGTH}))"
 
 # Edges point upwards, so two shapes that share one compute the very same numbers from it.
 _RISES = "tail.y < head.y OR tail.y = head.y AND tail.x < head.x"
@@ -62,7 +61,7 @@ def attributes_of(layer: DataFrame) -> list[str]:
 
 def level_for(tile_degrees: float) -> int:
     """The level whose tiles are closest to that width."""
-    return min(max(round(-math.log2(tile_degrees)), COARSEST_LEVEL), FINEST_LEVEL)
+    return round(-math.log2(tile_degrees))
 
 
 def x_at(height: str) -> str:
@@ -73,22 +72,23 @@ def x_at(height: str) -> str:
     )
 
 
-def edge_rows(layer: DataFrame, level: int | None = None) -> DataFrame:
+def edge_rows(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
     """One row ``x1, y1, x2, y2`` per edge, with ``y1 <= y2``, and the shape's tile ``_level``.
 
-    Unless a ``level`` is given for all of them, each shape gets the one that suits it.
+    ``level`` is SQL; by default each shape gets the level that suits it.
     """
     keys = attributes_of(layer)
+    bounded_level = f"int(least(greatest({level}, {COARSEST_LEVEL}), {FINEST_LEVEL}))"
     return (
         layer.select(*keys, shapes.edges().alias("_edges"))
-        .selectExpr(*keys, "_edges", f"{_OWN_LEVEL if level is None else level} AS _level")
+        .selectExpr(*keys, "_edges", f"{bounded_level} AS _level")
         .selectExpr(*keys, "_level", "inline_outer(_edges)")
         .where("tail IS NOT NULL")
         .selectExpr(*keys, "_level", *_UPWARD_ENDS)
     )
 
 
-def edges_by_row(layer: DataFrame, level: int | None = None) -> DataFrame:
+def edges_by_row(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
     """``edge_rows`` repeated for each tile ``_row`` that they touch, with the row's heights."""
     return (
         edge_rows(layer, level)
@@ -98,7 +98,7 @@ def edges_by_row(layer: DataFrame, level: int | None = None) -> DataFrame:
     )
 
 
-def boundary_tiles(layer: DataFrame, level: int | None = None) -> DataFrame:
+def boundary_tiles(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
     """One row per shape and tile that its outline touches, with those ``_edges``.
 
     ``_risers`` counts the edges that come up through the row's floor and start in this tile. The
@@ -126,7 +126,7 @@ def boundary_tiles(layer: DataFrame, level: int | None = None) -> DataFrame:
     )
 
 
-def covering_tiles(layer: DataFrame, level: int | None = None) -> DataFrame:
+def covering_tiles(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
     """The boundary tiles with their ``_backdrop``, and the tiles inside, which have no edges."""
     keys = attributes_of(layer)
     band = ", ".join(["_band", "_level", "_row", *keys])

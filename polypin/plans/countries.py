@@ -1,4 +1,8 @@
-"""Analyses against the borders of countries and counties."""
+"""Analyses against the borders of countries and counties.
+
+A record on a border lies in the areas on both sides. The country that a publisher states counts
+only where a job says so.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +11,8 @@ from polypin.concurrency import concurrently
 from polypin.functions.coordinates import usable
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.joins import lookup_join
-from polypin.operators.nearest import nearest_sites
+from polypin.operators.labelling import Labeller
+from polypin.operators.nearest import nearest_distance
 from polypin.operators.proximity import outlines_in_reach
 from polypin.plans import inputs
 from polypin.plans.centroids import centroid_table
@@ -24,26 +29,42 @@ COORDINATE_FIXES = (
     ("wrap_lon", "lat", "lon - 360"),
 )
 
+# The rows of the rollup to which a record in the array ``counties`` belongs, each once.
+_ROLLUP_SCOPES = """array_distinct(concat(
+    transform(counties, county -> struct('county' AS scope, county.iso3, county.admin_id)),
+    transform(counties, county -> struct('country' AS scope, county.iso3, NULL AS admin_id)),
+    transform(counties, county -> struct('world' AS scope, NULL AS iso3, NULL AS admin_id))))"""
+
+
+def _area_labeller(spark: SparkSession, database: str, level: str) -> Labeller:
+    return Labeller(inputs.admin_index(spark, database, level, "iso3"), "struct(iso3, admin_id)")
+
+
+def _stored_countries(spark: SparkSession, database: str) -> PolygonIndex:
+    """The countries with their parsed layer kept, for jobs that also measure to its edges."""
+    layer = inputs.admin_layer(spark, database, "country", "admin_id", "iso3")
+    return PolygonIndex(checkpoint(layer))
+
 
 @job
 def geocode_admin_areas(spark: SparkSession, database: str) -> DataFrame:
-    """The country and county of every distinct coordinate, and how many of each cover it."""
-    index = PolygonIndex(inputs.admin_layer(spark, database, None, "admin_id", "admin_level", "iso3"))
-    return (
-        index.label(inputs.points(spark, database), "struct(admin_id, admin_level, iso3)", "areas")
-        .selectExpr(
-            "*",
-            "filter(areas, area -> area.admin_level = 'country').iso3 AS countries",
-            "filter(areas, area -> area.admin_level = 'county').admin_id AS counties",
-        )
-        .selectExpr(
-            "lat",
-            "lon",
-            "array_min(countries) AS iso3",
-            "array_min(counties) AS county_id",
-            "bigint(size(countries)) AS countries",
-            "bigint(size(counties)) AS counties",
-        )
+    """The country and county of every distinct coordinate, and how many of each cover it.
+
+    On a border the smallest ``iso3`` and ``county_id`` stand for all; at sea both are null.
+    """
+    countries, counties = concurrently(
+        spark,
+        lambda: _area_labeller(spark, database, "country"),
+        lambda: _area_labeller(spark, database, "county"),
+    )
+    points = countries.label(inputs.points(spark, database), "countries")
+    return counties.label(points, "counties").selectExpr(
+        "lat",
+        "lon",
+        "array_min(countries.iso3) AS iso3",
+        "array_min(counties.admin_id) AS county_id",
+        "bigint(size(countries)) AS countries",
+        "bigint(size(counties)) AS counties",
     )
 
 
@@ -55,7 +76,7 @@ def approx_country_lookup(spark: SparkSession, database: str) -> DataFrame:
     little that the answer is exact there too.
     """
     records = inputs.records(spark, database, "occurrence_id").where(usable())
-    labelled = inputs.country_index(spark, database).label(records, "iso3", "countries")
+    labelled = inputs.country_labeller(spark, database, "iso3").label(records, "countries")
     return labelled.selectExpr("occurrence_id", "get(countries, 0) AS iso3")
 
 
@@ -65,30 +86,44 @@ def export_occurrences_by_country(
 ) -> DataFrame:
     """Write the whole records to a ``folder=<iso3>`` per covering country, and list the folders.
 
-    Records that no country covers go to ``folder=unmatched``.
+    Records that no country covers go to ``folder=unmatched``. The list is taken from the written
+    files and saved beside them as ``_manifest``.
     """
     records = inputs.located(inputs.whole_records(spark, database), F.struct("*").alias("record"))
-    filed = inputs.country_index(spark, database).label(records, "iso3", "countries")
-    filed = filed.selectExpr("record", "explode_outer(countries) AS iso3")
-    filed = filed.selectExpr("record.*", "coalesce(iso3, 'unmatched') AS folder")
-    # Rebalancing gathers small countries into few files and splits a huge one over many tasks.
+    filed = (
+        inputs.country_labeller(spark, database, "iso3")
+        .label(records, "countries")
+        .selectExpr("record", "explode_outer(countries) AS iso3")
+        .selectExpr("record.*", "coalesce(iso3, 'unmatched') AS folder")
+        # Rebalancing gathers small countries into few files and splits a huge one over many tasks.
+        .hint("rebalance", "folder")
+    )
     path = output_folder(spark, output, "records-by-country")
-    return save_table(filed.hint("rebalance", "folder"), path, folder_by=["folder"]).groupBy("folder").agg(
-        F.count("*").alias("records"),
-        F.count_distinct("datasetkey").alias("datasets"),
-        F.min("occurrence_id").alias("first_id"),
-        F.max("occurrence_id").alias("last_id"),
+    manifest = checkpoint(
+        save_table(filed, path, folder_by=["folder"])
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("datasetkey").alias("datasets"),
+            F.min("occurrence_id").alias("first_id"),
+            F.max("occurrence_id").alias("last_id"),
+        )
     )
+    manifest.write.parquet(f"{path}/_manifest")
+    return manifest
 
 
 @job
 def country_mismatch_counts(spark: SparkSession, database: str) -> DataFrame:
-    """Cross the country that publishers state with the one that the coordinates fall in."""
+    """Cross the country that publishers state with the one that the coordinates fall in.
+
+    A record on a border is given the stated country if that is one of those that cover it.
+    """
     records = inputs.records(spark, database, "datasetkey", inputs.stated_country()).where(usable())
     found = "if(array_contains(covering, stated_iso2), stated_iso2, get(covering, 0)) AS found_iso2"
     return (
-        inputs.country_index(spark, database)
-        .label(records, "iso2", "covering")
+        inputs.country_labeller(spark, database, "iso2")
+        .label(records, "covering")
         .selectExpr("stated_iso2", found, "datasetkey")
         .groupBy("stated_iso2", "found_iso2")
         .agg(F.count("*").alias("records"), F.count_distinct("datasetkey").alias("datasets"))
@@ -97,16 +132,23 @@ def country_mismatch_counts(spark: SparkSession, database: str) -> DataFrame:
 
 @job
 def suggest_coordinate_fixes(spark: SparkSession, database: str) -> DataFrame:
-    """For records outside their stated country, the first common slip whose undoing puts them in it."""
-    countries = inputs.country_index(spark, database)
+    """For records outside their stated country, the first common slip that explains why.
+
+    Returns the name of the ``fix`` and the corrected coordinates, which lie in that country.
+    """
+    countries = inputs.country_labeller(spark, database, "iso2")
     records = inputs.records(spark, database, "occurrence_id", inputs.stated_country()).dropna()
-    astray = countries.label(records, "iso2", "covering").where("NOT array_contains(covering, stated_iso2)")
     fixes = ", ".join(
         f"struct({nth} AS nth, '{name}' AS fix, {lat} + 0D AS lat, {lon} + 0D AS lon)"
         for nth, (name, lat, lon) in enumerate(COORDINATE_FIXES)
     )
+    candidates = (
+        countries.label(records, "covering")
+        .where("NOT array_contains(covering, stated_iso2)")
+        .selectExpr("occurrence_id", "stated_iso2", f"inline(array({fixes}))")
+    )
     return (
-        countries.pairs(astray.selectExpr("occurrence_id", "stated_iso2", f"inline(array({fixes}))"))
+        countries.index.pairs(candidates)
         .where("iso2 = stated_iso2")
         .groupBy("occurrence_id")
         .agg(F.expr("min_by(struct(fix, lat, lon), nth) AS best"))
@@ -118,10 +160,21 @@ def suggest_coordinate_fixes(spark: SparkSession, database: str) -> DataFrame:
 def nearest_country_offshore(
     spark: SparkSession, database: str, reach_m: float = 50_000.0, tie_m: float = 0.001
 ) -> DataFrame:
-    """The nearest country of each coordinate that lies just off the coast; the smaller id wins ties."""
-    countries = PolygonIndex(checkpoint(inputs.admin_layer(spark, database, "country", "admin_id", "iso3")))
-    at_sea = countries.flag(inputs.points(spark, database), "on_land").where("NOT on_land")
-    at_sea = at_sea.select("lat", "lon", F.lit(reach_m).alias("reach_m"))
+    """The nearest country of each coordinate just off the coast, so that it isn't lost at sea.
+
+    Countries within ``tie_m`` of the least distance tie, and the smallest ``admin_id`` wins.
+    """
+    countries, points = concurrently(
+        spark,
+        lambda: _stored_countries(spark, database),
+        lambda: stage(inputs.points(spark, database)),
+    )
+    at_sea = (
+        Labeller(countries, "admin_id")
+        .label(points, "covering")
+        .where("size(covering) = 0")
+        .select("lat", "lon", F.lit(reach_m).alias("reach_m"))
+    )
     return (
         outlines_in_reach(at_sea, countries.layer)
         .selectExpr("*", "min(distance_m) OVER (PARTITION BY lat, lon) AS least_m")
@@ -139,22 +192,28 @@ def nearest_country_offshore(
 def border_ambiguous_occurrences(spark: SparkSession, database: str) -> DataFrame:
     """The records whose stated uncertainty reaches more than one country, with those countries."""
     circle = ["lat", "lon", "reach_m"]
-    records = inputs.records(spark, database, "occurrence_id", F.expr("coordinateuncertaintyinmeters AS reach_m"))
-    records = records.where(usable()).where("reach_m > 0 AND reach_m < double('inf')")
-    circles, countries = concurrently(
+    reach = F.col("coordinateuncertaintyinmeters").alias("reach_m")
+    records = (
+        inputs.records(spark, database, "occurrence_id", reach)
+        .where(usable())
+        .where("reach_m > 0 AND reach_m < double('inf')")
+    )
+    countries, circles = concurrently(
         spark,
+        lambda: _stored_countries(spark, database),
         lambda: stage(records.select(*circle).distinct()),
-        lambda: PolygonIndex(checkpoint(inputs.admin_layer(spark, database, "country", "admin_id", "iso3"))),
     )
-    reached = outlines_in_reach(circles, countries.layer).drop("distance_m")
     ambiguous = (
-        reached.unionByName(countries.pairs(circles))
+        outlines_in_reach(circles, countries.layer)
+        .drop("distance_m")
+        .unionByName(countries.pairs(circles))
         .groupBy(*circle)
         .agg(F.expr("sort_array(collect_set(iso3)) AS codes"))
         .where("size(codes) > 1")
-        .selectExpr(*circle, "bigint(size(codes)) AS countries", "array_join(codes, ',') AS iso3_list")
     )
-    return lookup_join(records, ambiguous, circle).drop(*circle)
+    return lookup_join(records, ambiguous, circle).selectExpr(
+        "occurrence_id", "bigint(size(codes)) AS countries", "array_join(codes, ',') AS iso3_list"
+    )
 
 
 @job
@@ -163,22 +222,20 @@ def admin_count_rollup(spark: SparkSession, database: str) -> DataFrame:
 
     A record on a border counts in each county that it touches, but once in any total above them.
     """
-    index = PolygonIndex(inputs.admin_layer(spark, database, "county", "iso3", "admin_id"))
     sightings = (
-        index.label(inputs.records(spark, database, "specieskey"), "struct(iso3, admin_id)", "counties")
+        _area_labeller(spark, database, "county")
+        .label(inputs.records(spark, database, "specieskey"), "counties")
         .groupBy("counties", "specieskey")
         .count()
     )
+    # Every county, and the world, has a row even without a record.
     counties = read_table(spark, database, "admin_areas").where("admin_level = 'county'")
-    unvisited = counties.selectExpr("array(struct(iso3, admin_id))", "NULL", "0")
-    scopes = """concat(
-        transform(counties, county -> struct('county' AS scope, county.iso3, county.admin_id)),
-        transform(counties.iso3, code -> struct('country' AS scope, code AS iso3, NULL AS admin_id)),
-        transform(counties, county -> struct('world' AS scope, NULL AS iso3, NULL AS admin_id)))"""
+    unvisited = counties.selectExpr("array(struct(iso3, admin_id)) AS counties", "0 AS count")
+    world = spark.range(1, numPartitions=1).selectExpr("'world' AS scope", "0 AS count")
     return (
-        sightings.union(unvisited)
-        .selectExpr(f"inline(array_distinct({scopes}))", "specieskey", "count")
-        .union(spark.range(1).selectExpr("'world'", "NULL", "NULL", "NULL", "0"))
+        sightings.unionByName(unvisited, allowMissingColumns=True)
+        .selectExpr(f"inline({_ROLLUP_SCOPES})", "specieskey", "count")
+        .unionByName(world, allowMissingColumns=True)
         .groupBy("scope", "iso3", "admin_id")
         .agg(F.sum("count").alias("occurrences"), F.count_distinct("specieskey").alias("species"))
     )
@@ -187,12 +244,11 @@ def admin_count_rollup(spark: SparkSession, database: str) -> DataFrame:
 @job
 def country_species_checklist(spark: SparkSession, database: str) -> DataFrame:
     """Each country's species by coordinates, marking those found in no other country."""
-    records = inputs.records(spark, database, "specieskey", "eventdate").where("specieskey IS NOT NULL")
+    records = inputs.identified_records(spark, database, "eventdate")
     return (
-        inputs.country_index(spark, database)
-        .label(records, "iso3", "countries")
-        .selectExpr("explode_outer(countries) AS iso3", "specieskey", "eventdate")
-        .where("iso3 IS NOT NULL")
+        inputs.country_labeller(spark, database, "iso3")
+        .label(records, "countries")
+        .selectExpr("explode(countries) AS iso3", "specieskey", "eventdate")
         .groupBy("iso3", "specieskey")
         .agg(
             F.count("*").alias("records"),
@@ -205,21 +261,22 @@ def country_species_checklist(spark: SparkSession, database: str) -> DataFrame:
 
 @job
 def check_centroids_against_borders(spark: SparkSession, database: str) -> DataFrame:
-    """Whether each centroid lies in its own country, and how far the other source's nearest one is."""
+    """Whether each centroid lies in its own country, and how far the other source's nearest is.
+
+    ``inside`` is null for a country without borders, and ``found_iso3`` for a centroid at sea.
+    """
     key = ["iso3", "source", "lon", "lat"]
-    centroids = checkpoint(centroid_table(spark, database).where(usable()).select(*key).distinct())
-    rivals = inputs.as_sites(centroids).withColumns(
-        {"source": F.expr("if(source = 'gazetteer', 'countryref', 'gazetteer')"), "site_id": F.lit(0)}
-    )
-    countries, nearest = concurrently(
+    countries, centroids = concurrently(
         spark,
-        lambda: inputs.country_index(spark, database),
-        lambda: nearest_sites(centroids, rivals, 1, within=["iso3", "source"]),
+        lambda: inputs.country_labeller(spark, database, "iso3"),
+        lambda: checkpoint(centroid_table(spark, database).where(usable()).select(*key).distinct()),
     )
+    other_source = F.expr("if(source = 'gazetteer', 'countryref', 'gazetteer')")
+    rivals = inputs.as_sites(centroids).withColumn("source", other_source)
     mapped = read_table(spark, database, "admin_areas").where("admin_level = 'country'")
     return (
-        countries.label(centroids, "iso3", "covering")
-        .join(nearest, key, "left")
+        countries.label(centroids, "covering")
+        .join(nearest_distance(centroids, rivals, within=["iso3", "source"]), key, "left")
         .join(mapped.selectExpr("iso3", "true AS mapped").distinct(), "iso3", "left")
         .selectExpr(
             *key,

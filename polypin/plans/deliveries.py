@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polypin.functions import shapes
-from polypin.functions.coordinates import plain_zero, representable
+from polypin.functions.coordinates import plain_point, representable
 from polypin.functions.wkt import shape_wkt
 from polypin.operators.joins import lookup_join
 from polypin.operators.reprojection import coordinate_system, to_wgs84
@@ -139,14 +139,15 @@ def layer_extents(spark: SparkSession, database: str) -> DataFrame:
     def boxes(origin: str, name: Column, layer: DataFrame) -> DataFrame:
         return layer.select(F.lit(origin).alias("origin"), name.alias("layer"), *shapes.extent())
 
-    points = inputs.records(spark, database).where(representable())
-    points = points.select(plain_zero("lat").alias("lat"), plain_zero("lon").alias("lon")).distinct()
-    delivered = shapefiles.polygons(shapefiles.ShapefileTable(_delivered(spark, database)).records())
+    storable = inputs.records(spark, database).where(representable())
+    points = storable.select(*plain_point()).distinct()
+    admin_areas = inputs.admin_layer(spark, database, None, "admin_level")
+    delivered = shapefiles.ShapefileTable(_delivered(spark, database)).records()
     return (
         boxes("protected_areas", F.lit("all"), inputs.protected_layer(spark, database))
-        .union(boxes("admin_areas", F.col("admin_level"), inputs.admin_layer(spark, database, None, "admin_level")))
-        .union(boxes("shapefiles", F.col("layer"), delivered))
+        .union(boxes("admin_areas", F.col("admin_level"), admin_areas))
+        .union(boxes("shapefiles", F.col("layer"), shapefiles.polygons(delivered)))
         .union(points.selectExpr("'occurrences'", "'points'", "lon", "lon", "lat", "lat"))
         .groupBy("origin", "layer")
-        .agg(F.count("*").alias("items"), *(F.expr(f"{name[:3]}({name}) AS {name}") for name in shapes.EXTENT_COLUMNS))
+        .agg(F.count("*").alias("items"), *shapes.joint_extent())
     )

@@ -1,51 +1,31 @@
-"""The geocoding jobs: which polygons cover which coordinates, and which records lie there."""
+"""The geocoding jobs: which polygons cover which coordinates, and which records lie there.
 
-import logging
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+A coordinate in several polygons gives a row for each, and unmatched ones give none.
+"""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polypin import workspace
 from polypin.concurrency import concurrently
 from polypin.functions import shapes
-from polypin.functions.coordinates import plain_zero, usable
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.geocoding import geocode, recover_records
-from polypin.plans import inputs
-from polypin.plans.layers import buffer_layer, centroid_rings, institution_rings
+from polypin.plans import inputs, layers
 from polypin.registry import job
 from polypin.sources import shapefiles
-from polypin.sources.layers import load_layer, parse_outlines, save_layer
+from polypin.sources.layers import load_layer, parse_outlines
 from polypin.sources.quarantine import set_aside
+from polypin.sources.results import read_result, save_result
 from polypin.sources.tables import read_table
-from polypin.sources.tsv import read_tsv, save_tsv
-from polypin.workspace import output_folder, save_table
-
-log = logging.getLogger(__name__)
+from polypin.sources.tsv import save_tsv
+from polypin.workspace import checkpoint, output_folder, save_table
 
-PREVIEW_ROWS = 20
 GRID_RESOLUTIONS = (5, 6)
 
-# The attributes that stand between the two shapes in the result of each standard layer.
+# The attributes of the country centroid layer, which survey plots have too.
 CENTROID_ATTRIBUTES = "id bigint, iso2 string, iso3 string, source string"
-INSTITUTION_ATTRIBUTES = "id bigint, type string, iso3 string, source string"
-GRID_ATTRIBUTES = "cell_id bigint"
-
-
-def save_result(result: DataFrame, path: str, folder_by: Sequence[str] = ()) -> DataFrame:
-    """Save a geocode result as header-less TSV, log its size and first rows, and read it back."""
-    written = Observation()
-    saved = save_tsv(result.observe(written, F.count("*").alias("rows")), path, folder_by)
-    preview = ["\t".join(f"{value!r:.40}" for value in row) for row in saved.take(PREVIEW_ROWS)]
-    log.info("Saved %d rows in %s:\n%s", written.get["rows"], path, "\n".join(preview))
-    return saved
-
-
-def read_result(spark: SparkSession, path: str, attributes: str) -> DataFrame:
-    """Read a saved geocode result whose layer has the given attributes, such as ``"id bigint"``."""
-    return read_tsv(spark, path, f"polygon_wkt string, {attributes}, point_wkt string, lat double, lon double")
 
 
 def geocode_shapefiles(spark: SparkSession, layer: str, output: str, database: str) -> DataFrame:
@@ -55,7 +35,7 @@ def geocode_shapefiles(spark: SparkSession, layer: str, output: str, database: s
     WKT, lat and lon. Unsound shapefiles are left out and listed in ``output/_unsound``.
     """
     folder = shapefiles.ShapefileFolder(spark, layer)
-    records = workspace.checkpoint(shapefiles.polygons(folder.records()).select("fields", "shape"))
+    records = checkpoint(shapefiles.polygons(folder.records()).select("fields", "shape"))
     pairs = geocode(inputs.points(spark, database), shapefiles.as_layer(records))
     fields = [
         F.col("attributes")[name].alias(f"layer_{name}" if name in pairs.columns else name)
@@ -67,13 +47,19 @@ def geocode_shapefiles(spark: SparkSession, layer: str, output: str, database: s
     return saved
 
 
+def geocode_saved_layer(spark: SparkSession, layer: str, output: str, database: str) -> DataFrame:
+    """Like ``geocode_shapefiles``, for a layer that a job has saved as a Parquet table."""
+    return save_result(geocode(inputs.points(spark, database), load_layer(spark, layer)), output)
+
+
 @job
 def geocode_shapefile_layer(
     spark: SparkSession, database: str, output: str | None = None, layer: str = "survey_plots"
 ) -> DataFrame:
     """Geocode against one layer of the delivered shapefiles, and save the pairs as TSV.
 
-    The saved rows have all the layer's fields; the returned ones ``id, iso2, iso3, source``.
+    The deliveries are unpacked into a folder for ``geocode_shapefiles``. The saved rows have all
+    the layer's fields; the returned ones ``id``, ``iso2``, ``iso3`` and ``source``.
     """
     unpacked = output_folder(spark, None, "shapefiles")
     deliveries = read_table(spark, database, "shapefiles").where(F.col("layer") == layer)
@@ -86,34 +72,61 @@ def geocode_shapefile_layer(
     return saved.select("polygon_wkt", *fields, "point_wkt", "lat", "lon")
 
 
-def _geocode_and_save(
-    database: str, layer: DataFrame, output: str | None, folder_by: Sequence[str] = ()
-) -> DataFrame:
-    spark = layer.sparkSession
-    pairs = geocode(inputs.points(spark, database), layer)
-    saved = save_result(pairs, output_folder(spark, output, "geocoded"), folder_by)
-    return saved.drop("polygon_wkt", "point_wkt")
-
-
 @job
 def geocode_country_centroids(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
-    """Find the coordinates within about 2 km of a country centroid, and save the pairs as TSV."""
-    return _geocode_and_save(database, buffer_layer(centroid_rings(spark, database)), output)
+    """Find the coordinates within about 2 km of a country centroid, and save the pairs as TSV.
+
+    Such records were often placed there for want of a better location.
+    """
+    return _geocode_and_save(database, layers.centroid_layer(spark, database), output)
 
 
 @job
-def geocode_institutions(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
-    """Find the coordinates within about 2 km of an institution, and save the pairs as TSV."""
-    return _geocode_and_save(database, buffer_layer(institution_rings(spark, database)), output)
+def geocode_institutions(
+    spark: SparkSession, database: str, output: str | None = None
+) -> DataFrame:
+    """Find the coordinates within about 2 km of an institution, and save the pairs as TSV.
+
+    Such records often tell where a specimen is kept, not where it lived.
+    """
+    return _geocode_and_save(database, layers.institution_layer(spark, database), output)
 
 
 @job
 def geocode_hex_grid(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
-    """Assign every coordinate to its grid cells, and save one TSV folder ``res=N`` per resolution."""
+    """Assign every coordinate to its grid cells, and save a TSV folder ``res=N`` per resolution."""
     layer = inputs.grid_layer(spark, database, *GRID_RESOLUTIONS)
-    return _geocode_and_save(database, layer, output, folder_by=["res"])
+    tile_degrees = inputs.grid_tile_degrees(spark, database, max(GRID_RESOLUTIONS))
+    return _geocode_and_save(database, layer, output, ["res"], tile_degrees)
+
+
+@job
+def geocode_county_sample(
+    spark: SparkSession,
+    database: str,
+    output: str | None = None,
+    county: str = layers.SAMPLE_COUNTY,
+) -> DataFrame:
+    """Try a database out on the sample layer of one county, and save the pairs as TSV.
+
+    The layer holds each polygon three times, so every match must come three times too.
+    """
+    return _geocode_and_save(database, layers.county_sample(spark, database, county), output)
+
+
+def _geocode_and_save(
+    database: str,
+    layer: DataFrame,
+    output: str | None,
+    folder_by: Sequence[str] = (),
+    tile_degrees: float | None = None,
+) -> DataFrame:
+    spark = layer.sparkSession
+    pairs = geocode(inputs.points(spark, database), layer, tile_degrees)
+    saved = save_result(pairs, output_folder(spark, output, "geocoded"), folder_by)
+    return saved.drop("polygon_wkt", "point_wkt")
 
 
 @job
@@ -123,15 +136,16 @@ def recover_occurrence_ids(
     """Save the centroid matches, read them back, and join them to the records at those places."""
     path = output_folder(spark, output, "geocoded")
     geocode_country_centroids(spark, database, path)
-    saved = read_result(spark, path, CENTROID_ATTRIBUTES).select("iso2", "iso3", "source", "lat", "lon")
-    return recover_records(saved, inputs.records(spark, database, "occurrence_id"))
+    saved = read_result(spark, path, CENTROID_ATTRIBUTES)
+    matches = saved.select("iso2", "iso3", "source", "lat", "lon")
+    return recover_records(matches, inputs.records(spark, database, "occurrence_id"))
 
 
 @job
 def count_by_centroid_source(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
-    """Count the pairs of a record and a centroid buffer that covers it, by the centroid's source."""
+    """Count the pairs of a record and a centroid buffer that covers it, by centroid source."""
     recovered = recover_occurrence_ids(spark, database, output)
     return recovered.groupBy("source").agg(F.count("*").alias("matches"))
 
@@ -142,73 +156,31 @@ def geocode_protected_areas(
 ) -> DataFrame:
     """Save the table ``pairs`` of protected areas and the records inside them.
 
-    Areas whose outline can't be read are listed in ``unreadable``.
+    The layer may be as large as the records. Areas whose outline can't be read are listed in
+    ``unreadable``.
     """
     folder = output_folder(spark, output, "protected-records")
     areas = parse_outlines(inputs.protected_areas(spark, database))
+    layer = areas.where(shapes.readable()).select("area_id", "designation", "iso3", "shape")
     unreadable = areas.where(~shapes.readable()).drop("shape")
     index, _ = concurrently(
         spark,
-        lambda: PolygonIndex(areas.where(shapes.readable()).select("area_id", "designation", "iso3", "shape")),
+        lambda: PolygonIndex(layer),
         lambda: set_aside(unreadable, f"{folder}/unreadable", "areas with unreadable outlines"),
     )
     pairs = index.pairs(inputs.records(spark, database, "occurrence_id"))
-    return save_table(pairs.select("area_id", "occurrence_id", "designation", "iso3"), f"{folder}/pairs")
+    columns = ("area_id", "occurrence_id", "designation", "iso3")
+    return save_table(pairs.select(*columns), f"{folder}/pairs")
 
 
 @job
 def geocode_tsv_round_trip(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
-    """Save protected areas, names and all, with their coordinates as TSV, and read them back."""
+    """Save protected areas with their coordinates as TSV, and read them back with nothing lost.
+
+    Area names hold tabs, quotes and line breaks, which plain TSV would turn into extra cells.
+    """
     index = PolygonIndex(inputs.protected_layer(spark, database, "area_name", "listed_on"))
     pairs = index.pairs(inputs.points(spark, database)).select(*index.attributes, "lat", "lon")
     return save_tsv(pairs, output_folder(spark, output, "geocoded"))
-
-
-@job
-def geocode_all_layers_resumable(
-    spark: SparkSession, database: str, output: str | None = None
-) -> DataFrame:
-    """Build and geocode the four standard layers, and count what was saved for each.
-
-    Each layer gets a folder with its ``layer`` and its ``pairs``, which is marked when both are
-    whole. A run with the same ``output`` skips marked folders and writes the others anew.
-    """
-    folder = output_folder(spark, output, "all-layers")
-    standard_layers = {
-        "country_centroids": (CENTROID_ATTRIBUTES, lambda: buffer_layer(centroid_rings(spark, database))),
-        "institutions": (INSTITUTION_ATTRIBUTES, lambda: buffer_layer(institution_rings(spark, database))),
-        "hex_res5": (GRID_ATTRIBUTES, lambda: inputs.grid_layer(spark, database, 5).drop("res")),
-        "hex_res6": (GRID_ATTRIBUTES, lambda: inputs.grid_layer(spark, database, 6).drop("res")),
-    }
-    if not workspace.is_finished(spark, f"{folder}/points"):
-        point = [plain_zero("lat").alias("lat"), plain_zero("lon").alias("lon")]
-        save_table(inputs.records(spark, database).where(usable()).groupBy(*point).count(), f"{folder}/points")
-        workspace.mark_finished(spark, f"{folder}/points")
-    points = spark.read.parquet(f"{folder}/points")
-    steps = [partial(_finish_layer, points, folder, name, *how) for name, how in standard_layers.items()]
-    return reduce(DataFrame.union, concurrently(spark, *steps))
-
-
-def _finish_layer(
-    points: DataFrame, folder: str, name: str, attributes: str, build: Callable[[], DataFrame]
-) -> DataFrame:
-    """Geocode one layer unless that is done, and return one row of counts from its saved outputs."""
-    spark, path = points.sparkSession, f"{folder}/{name}"
-    if workspace.is_finished(spark, path):
-        log.info("Skipping the finished layer %s.", name)
-    else:
-        layer = save_layer(build(), f"{path}/layer")
-        save_result(geocode(points.drop("count"), layer), f"{path}/pairs")
-        workspace.mark_finished(spark, path)
-
-    layer = load_layer(spark, f"{path}/layer")
-    polygons = layer.select(layer.columns[0]).distinct().selectExpr("1L AS polygons")
-    pairs = read_result(spark, f"{path}/pairs", attributes).groupBy("lat", "lon")
-    matched = pairs.agg(F.count("*").alias("pair_rows")).join(points, ["lat", "lon"])
-    tallies = polygons.unionByName(
-        matched.selectExpr("pair_rows", "1L AS points", "count AS occurrences"), allowMissingColumns=True
-    )
-    totals = [f"coalesce(sum({column}), 0) AS {column}" for column in tallies.columns]
-    return tallies.selectExpr(f"'{name}' AS layer", *totals)

@@ -13,11 +13,10 @@ from polypin.operators.containment import PolygonIndex
 from polypin.operators.graph import connected_components, hops_from
 from polypin.operators.joins import lookup_join
 from polypin.operators.numbering import first_per_group
-from polypin.operators.proximity import METRES_PER_DEGREE
 from polypin.operators.regions import common_areas, planar_areas, trapezoids
 from polypin.operators.sizing import Measured, measure
 from polypin.plans import inputs
-from polypin.plans.layers import centroid_index, land_cells
+from polypin.plans.layers import centroid_zone, land_cells
 from polypin.registry import job
 from polypin.sources.tables import read_table
 from polypin.workspace import checkpoint, output_folder, save_table, stage
@@ -60,9 +59,8 @@ def country_hex_overlap(spark: SparkSession, database: str, resolution: int = 6)
         lambda: checkpoint(trapezoids(inputs.admin_layer(spark, database, "country", "admin_id", "iso3"))),
         lambda: checkpoint(trapezoids(inputs.grid_layer(spark, database, resolution).drop("res"))),
     )
-    cell_degrees = hexgrid.cell_spacing_km(resolution) * 1000 / METRES_PER_DEGREE
     return (
-        common_areas(countries, cells, block_degrees=2 * cell_degrees)
+        common_areas(countries, cells, block_degrees=2 * hexgrid.cell_spacing_degrees(resolution))
         .where(F.col("area_deg2") > SLIVER_DEG2)
         .join(planar_areas(cells, "cell_area"), "cell_id")
         .join(planar_areas(countries, "country_area"), ["admin_id", "iso3"])
@@ -78,7 +76,8 @@ def country_hex_overlap(spark: SparkSession, database: str, resolution: int = 6)
 def hex_cell_summary(spark: SparkSession, database: str) -> DataFrame:
     """Records, coordinates, datasets and dates per cell at every resolution, empty cells included."""
     cell = ["res", "cell_id"]
-    index = PolygonIndex(inputs.grid_layer(spark, database))
+    tile_degrees = inputs.grid_tile_degrees(spark, database, resolution=5)
+    index = PolygonIndex(inputs.grid_layer(spark, database), tile_degrees)
     visits = (
         inputs.records(spark, database, "datasetkey", "eventdate")
         .where(usable())
@@ -128,9 +127,9 @@ def top_species_per_cell(
 ) -> DataFrame:
     """The most recorded species of each cell, leaving out records on country centroids."""
     cells, centroids = concurrently(
-        spark, lambda: inputs.grid_index(spark, database, resolution), lambda: centroid_index(spark, database)
+        spark, lambda: inputs.grid_index(spark, database, resolution), lambda: centroid_zone(spark, database)
     )
-    records = inputs.records(spark, database, "specieskey").where("specieskey IS NOT NULL")
+    records = inputs.identified_records(spark, database)
     trusted = centroids.flag(records, "suspect").where("NOT suspect")
     counts = checkpoint(cells.pairs(trusted).groupBy("cell_id", "specieskey").agg(F.count("*").alias("records")))
     return (
@@ -140,46 +139,53 @@ def top_species_per_cell(
     )
 
 
-def _index_and_neighbours(
-    spark: SparkSession, database: str, resolution: int
-) -> tuple[PolygonIndex, Measured]:
-    return concurrently(
-        spark,
-        lambda: inputs.grid_index(spark, database, resolution),
-        lambda: measure(hexgrid.neighbours(inputs.grid_cells(spark, database, resolution))),
-    )
+def _neighbours(spark: SparkSession, database: str, resolution: int) -> Measured:
+    return measure(hexgrid.neighbours(inputs.grid_cells(spark, database, resolution)))
 
 
-def _sightings(index: PolygonIndex, records: DataFrame) -> DataFrame:
-    """The ``count`` of records per ``specieskey`` and set of covering ``cells``.
+def _sightings(spark: SparkSession, database: str, resolution: int) -> DataFrame:
+    """The ``count`` of records per ``specieskey``, null too, and set of covering ``cells``.
 
     Keeping the set together lets later sums count a record on a shared edge once.
     """
-    counted = index.label(records, "cell_id", "cells").groupBy("cells", "specieskey").count()
-    return checkpoint(counted).where("size(cells) > 0")
+    return checkpoint(
+        inputs.grid_labeller(spark, database, resolution)
+        .label(inputs.records(spark, database, "specieskey"), "cells")
+        .where("size(cells) > 0")
+        .groupBy("cells", "specieskey")
+        .count()
+    )
 
 
 @job
-def hex_neighbourhood_richness(spark: SparkSession, database: str, resolution: int = 6) -> DataFrame:
-    """A smoothed richness map: species and records of each cell pooled with its neighbours'."""
-    index, neighbours = _index_and_neighbours(spark, database, resolution)
-    cells = inputs.grid_cells(spark, database, resolution).select("cell_id")
-    pools = measure(neighbours.frame.union(cells.select("cell_id", "cell_id")))
-    sightings = _sightings(index, inputs.records(spark, database, "specieskey"))
-
+def hex_neighbourhood_richness(
+    spark: SparkSession, database: str, resolution: int = 6
+) -> DataFrame:
+    """A smoothed richness map: the species and records of each cell pooled with its neighbours'."""
+    cells = inputs.grid_cells(spark, database, resolution)
+    sightings, pools = concurrently(
+        spark,
+        lambda: _sightings(spark, database, resolution),
+        lambda: measure(hexgrid.neighbours(cells).union(cells.select("cell_id", "cell_id"))),
+    )
     present = sightings.selectExpr("explode(cells) AS neighbour", "specieskey").dropna()
     species = (
         lookup_join(present, pools, ["neighbour"])
         .groupBy("cell_id", "specieskey")
-        .agg(F.expr("max(int(neighbour = cell_id)) AS own_species"), F.lit(1).alias("pooled_species"))
+        .agg(F.expr("max(int(neighbour = cell_id)) AS own_species"))
+        .withColumn("pooled_species", F.lit(1))
+    )
+    totals = (
+        sightings.groupBy("cells")
+        .agg(F.sum("count").alias("pooled_occurrences"))
+        .withColumn("neighbour", F.explode("cells"))
     )
-    totals = sightings.groupBy("cells").agg(F.sum("count").alias("pooled_occurrences"))
-    occurrences = lookup_join(totals.withColumn("neighbour", F.explode("cells")), pools, ["neighbour"])
+    occurrences = lookup_join(totals, pools, ["neighbour"]).drop("neighbour").distinct()
     figures = ("neighbours", "own_species", "pooled_species", "pooled_occurrences")
     return (
         pools.frame.selectExpr("cell_id", "int(neighbour != cell_id) AS neighbours")
         .unionByName(species, allowMissingColumns=True)
-        .unionByName(occurrences.drop("neighbour").distinct(), allowMissingColumns=True)
+        .unionByName(occurrences, allowMissingColumns=True)
         .groupBy("cell_id")
         .agg(*(F.sum(name).alias(name) for name in figures))
         .fillna(0)
@@ -189,9 +195,14 @@ def hex_neighbourhood_richness(spark: SparkSession, database: str, resolution: i
 @job
 def species_range_patches(spark: SparkSession, database: str, resolution: int = 6) -> DataFrame:
     """Each species' occupied cells as connected patches, to show split ranges and stray records."""
-    index, neighbours = _index_and_neighbours(spark, database, resolution)
-    sightings = _sightings(index, inputs.records(spark, database, "specieskey").where("specieskey IS NOT NULL"))
+    sightings, neighbours = concurrently(
+        spark,
+        lambda: _sightings(spark, database, resolution).where("specieskey IS NOT NULL"),
+        lambda: _neighbours(spark, database, resolution),
+    )
     place = ["specieskey", "cell_id"]
+    # A species has at most one row per cell of the grid. Numbering its cells in one run keeps its
+    # links in one block of the graph, so that most patches are settled in the first pass.
     occupied = checkpoint(
         sightings.withColumn("cell_id", F.explode("cells"))
         .groupBy(*place)
@@ -224,7 +235,11 @@ def hops_to_sampled_cell(
     spark: SparkSession, database: str, resolution: int = 6, times_mean: int = 10
 ) -> DataFrame:
     """How many cells away each cell lies from one with at least ``times_mean`` the mean count."""
-    index, neighbours = _index_and_neighbours(spark, database, resolution)
+    index, neighbours = concurrently(
+        spark,
+        lambda: inputs.grid_index(spark, database, resolution),
+        lambda: _neighbours(spark, database, resolution),
+    )
     counts = index.pairs(inputs.records(spark, database)).groupBy("cell_id").count()
     cells = inputs.grid_cells(spark, database, resolution).selectExpr("cell_id", "ring[0].y AS place")
     cells = measure(cells.join(counts, "cell_id", "left"), total=F.sum("count"))
@@ -273,8 +288,8 @@ def thin_occurrences_by_cell(
     Records are drawn by a hash of their id, so all are equally likely and the draw can be repeated.
     """
     group = ["specieskey", "cell_id"]
-    records = inputs.records(spark, database, "occurrence_id", "specieskey").where("specieskey IS NOT NULL")
-    labelled = inputs.grid_index(spark, database, resolution).label(records, "cell_id", "cells")
+    records = inputs.identified_records(spark, database, "occurrence_id")
+    labelled = inputs.grid_labeller(spark, database, resolution).label(records, "cells")
     placed = stage(labelled.selectExpr("specieskey", "get(cells, 0) AS cell_id", "occurrence_id")).dropna()
     lottery = [F.xxhash64("occurrence_id", F.lit(seed)), "occurrence_id"]
     return (

@@ -8,8 +8,13 @@ from polypin.functions.names import snake_case
 from polypin.operators.antimeridian import assemble_rings, cut_at_antimeridian, surrounds_pole
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.geocoding import distinct_points
+from polypin.operators.hexgrid import cell_spacing_degrees
+from polypin.operators.labelling import Labeller
 from polypin.sources.layers import layer_from_wkt
-from polypin.sources.tables import read_table, spread
+from polypin.sources.tables import estimated_bytes, read_table, spread
+
+# From this size of the occurrence table on, finer tiles save more time than they take to build.
+_MANY_RECORDS_BYTES = 64 * 1024 * 1024
 
 
 def located(table: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -27,6 +32,11 @@ def records(spark: SparkSession, database: str, *columns: ColumnOrName) -> DataF
     return located(read_table(spark, database, "occurrences"), *columns)
 
 
+def identified_records(spark: SparkSession, database: str, *columns: ColumnOrName) -> DataFrame:
+    """The ``records`` that have a ``specieskey``, with that column too."""
+    return records(spark, database, "specieskey", *columns).where("specieskey IS NOT NULL")
+
+
 def whole_records(spark: SparkSession, database: str) -> DataFrame:
     """The occurrences with every column that the table has."""
     return read_table(spark, database, "occurrences", all_columns=True)
@@ -61,9 +71,20 @@ def admin_layer(spark: SparkSession, database: str, level: str | None, *columns:
     return layer_from_wkt(areas.select(*columns, "wkt"))
 
 
-def country_index(spark: SparkSession, database: str) -> PolygonIndex:
-    """The countries, with ``admin_id``, ``iso2`` and ``iso3``."""
-    return PolygonIndex(admin_layer(spark, database, "country", "admin_id", "iso2", "iso3"))
+def _finer(spark: SparkSession, database: str) -> int:
+    """How often to halve the tiles of a layer that doesn't grow with the records."""
+    return int(estimated_bytes(read_table(spark, database, "occurrences")) > _MANY_RECORDS_BYTES)
+
+
+def admin_index(spark: SparkSession, database: str, level: str, *columns: str) -> PolygonIndex:
+    """The areas of one level, 'country' or 'county', with ``admin_id`` and the given columns."""
+    layer = admin_layer(spark, database, level, "admin_id", *columns)
+    return PolygonIndex(layer, finer=_finer(spark, database))
+
+
+def country_labeller(spark: SparkSession, database: str, code: str) -> Labeller:
+    """Labels rows with the 'iso2' or the 'iso3' codes of the countries that cover them."""
+    return Labeller(admin_index(spark, database, "country", code), code)
 
 
 def protected_areas(spark: SparkSession, database: str) -> DataFrame:
@@ -94,6 +115,17 @@ def grid_layer(spark: SparkSession, database: str, *resolutions: int) -> DataFra
     return cut_at_antimeridian(grid_rings(spark, database, *resolutions)).drop("piece")
 
 
+def grid_tile_degrees(spark: SparkSession, database: str, resolution: int) -> float:
+    """The tile width that suits the cells of one resolution."""
+    return cell_spacing_degrees(resolution) / (6 if _finer(spark, database) else 1.5)
+
+
 def grid_index(spark: SparkSession, database: str, resolution: int) -> PolygonIndex:
     """The cells of one resolution, with ``cell_id``."""
-    return PolygonIndex(grid_layer(spark, database, resolution).drop("res"))
+    layer = grid_layer(spark, database, resolution).drop("res")
+    return PolygonIndex(layer, grid_tile_degrees(spark, database, resolution))
+
+
+def grid_labeller(spark: SparkSession, database: str, resolution: int) -> Labeller:
+    """Labels rows with the ids of the cells of one resolution that cover them."""
+    return Labeller(grid_index(spark, database, resolution), "cell_id")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
 from polypin.functions import shapes
-from polypin.functions.coordinates import plain_zero
+from polypin.functions.coordinates import plain_point
 from polypin.functions.wkt import shape_wkt
 from polypin.operators.antimeridian import cut_at_antimeridian, surrounds_pole
 from polypin.operators.buffers import ring_corners, with_buffer_ring
 from polypin.operators.contacts import meeting_pairs
 from polypin.operators.containment import PolygonIndex
+from polypin.operators.labelling import Zone
 from polypin.operators.numbering import number_rows
 from polypin.plans import inputs
 from polypin.plans.centroids import LEAST_COUNTRY_KM2, centroid_table
@@ -21,6 +22,8 @@ from polypin.sources.tables import read_table
 from polypin.workspace import checkpoint, output_folder
 
 SITE_RADIUS_M = 2000.0
+SAMPLE_COUNTY = "Orvessa"
+SAMPLE_COPIES = 3
 
 
 def _can_be_buffered() -> Column:
@@ -57,6 +60,16 @@ def buffer_layer(rings: DataFrame) -> DataFrame:
     return cut_at_antimeridian(rings).drop("piece", "institution_id")
 
 
+def centroid_layer(spark: SparkSession, database: str) -> DataFrame:
+    """The buffers around the centroids of large countries: ``id, iso2, iso3, source, shape``."""
+    return buffer_layer(centroid_rings(spark, database))
+
+
+def institution_layer(spark: SparkSession, database: str) -> DataFrame:
+    """The buffers around institutions: ``id, type, iso3, source, shape``."""
+    return buffer_layer(institution_rings(spark, database))
+
+
 def site_index(sites: DataFrame) -> PolygonIndex:
     """The buffers around the sites' places, with ``site_lat`` and ``site_lon``.
 
@@ -66,26 +79,41 @@ def site_index(sites: DataFrame) -> PolygonIndex:
     return PolygonIndex(buffer_layer(inputs.as_sites(rings)))
 
 
-def centroid_index(spark: SparkSession, database: str) -> PolygonIndex:
-    """The buffers around the centroids of large countries."""
-    return site_index(centroid_sites(spark, database))
+def centroid_zone(spark: SparkSession, database: str) -> Zone:
+    """Everything in a buffer around the centroid of a large country."""
+    return Zone(site_index(centroid_sites(spark, database)))
 
 
-def institution_index(spark: SparkSession, database: str) -> PolygonIndex:
-    """The buffers around institutions."""
-    return site_index(institution_sites(spark, database))
+def institution_zone(spark: SparkSession, database: str) -> Zone:
+    """Everything in a buffer around an institution."""
+    return Zone(site_index(institution_sites(spark, database)))
 
 
-def land_cells(spark: SparkSession, database: str, resolution: int) -> tuple[DataFrame, PolygonIndex]:
-    """``cell_id, countries, first_iso3`` of the cells that meet a country, and the index of all cells."""
+def land_cells(
+    spark: SparkSession, database: str, resolution: int
+) -> tuple[DataFrame, PolygonIndex]:
+    """``cell_id, countries, first_iso3`` of the cells that meet a country, and an index of all."""
     cells, countries = concurrently(
         spark,
         lambda: inputs.grid_index(spark, database, resolution),
-        lambda: inputs.country_index(spark, database),
+        lambda: PolygonIndex(inputs.admin_layer(spark, database, "country", "admin_id", "iso3")),
+    )
+    on_land = (
+        meeting_pairs(cells, countries)
+        .groupBy(F.col("left.cell_id"))
+        .agg(F.collect_set("right.iso3").alias("codes"))
+        .selectExpr("cell_id", "bigint(size(codes)) AS countries", "array_min(codes) AS first_iso3")
+    )
+    return on_land, cells
+
+
+def county_sample(spark: SparkSession, database: str, county: str) -> DataFrame:
+    """``admin_id, piece, copy_no, shape``: each polygon of the counties of that name, thrice."""
+    areas = read_table(spark, database, "admin_areas")
+    chosen = areas.where((F.col("admin_level") == "county") & (F.col("admin_name") == county))
+    return split_polygons(layer_from_wkt(chosen.select("admin_id", "wkt"))).selectExpr(
+        "admin_id", "piece", f"explode(sequence(1, {SAMPLE_COPIES})) AS copy_no", "shape"
     )
-    met = meeting_pairs(cells, countries).groupBy(F.col("left.cell_id"))
-    codes = met.agg(F.collect_set("right.iso3").alias("codes"))
-    return codes.selectExpr("cell_id", "bigint(size(codes)) AS countries", "array_min(codes) AS first_iso3"), cells
 
 
 def _save_buffers(rings: DataFrame, path: str) -> DataFrame:
@@ -144,18 +172,11 @@ def build_land_grid_layer(
 
 @job
 def build_county_sample_layer(
-    spark: SparkSession,
-    database: str,
-    output: str | None = None,
-    county: str = "Orvessa",
-    copies: int = 3,
+    spark: SparkSession, database: str, output: str | None = None, county: str = SAMPLE_COUNTY
 ) -> DataFrame:
-    """Save a small trial layer: the single polygons of one county, several times over."""
-    areas = read_table(spark, database, "admin_areas")
-    chosen = areas.where((F.col("admin_level") == "county") & (F.col("admin_name") == county))
-    pieces = split_polygons(layer_from_wkt(chosen.select("admin_id", "wkt")))
-    layer = pieces.select("admin_id", "piece", F.explode(F.lit(list(range(1, copies + 1)))).alias("copy_no"), "shape")
-    return save_layer(layer, output_folder(spark, output, "county-sample-layer")).select(
+    """Save a small trial layer: the single polygons of one county, three times over."""
+    path = output_folder(spark, output, "county-sample-layer")
+    return save_layer(county_sample(spark, database, county), path).select(
         "admin_id",
         "piece",
         "copy_no",
@@ -175,8 +196,9 @@ def build_uncertainty_layer(
     """
     circles = (
         inputs.records(spark, database, F.expr("coordinateuncertaintyinmeters AS radius_m"))
-        .where("lat BETWEEN -85 AND 85 AND lon BETWEEN -180 AND 180 AND radius_m BETWEEN 1 AND 500000")
-        .select(plain_zero("lat").alias("lat"), plain_zero("lon").alias("lon"), "radius_m")
+        .where("lat BETWEEN -85 AND 85 AND lon BETWEEN -180 AND 180")
+        .where("radius_m BETWEEN 1 AND 500000")
+        .select(*plain_point(), "radius_m")
         .distinct()
     )
     layer = cut_at_antimeridian(with_buffer_ring(circles, F.col("radius_m")))

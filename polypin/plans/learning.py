@@ -46,7 +46,9 @@ WARNING_SIGNS = {
 CROWDED_ONE_IN = 1000
 TEST_ONE_IN = 5
 
-SPECIES_SLOTS = 1 << 16
+# A cell's vector has this many slots for each species of the richest cell, within these limits.
+_SLOTS_PER_SPECIES = 16
+_FEWEST_SLOTS, _MOST_SLOTS = 1 << 14, 1 << 19
 _KMEANS_STARTS = 4
 
 
@@ -93,11 +95,13 @@ def _report_quality(held_out: DataFrame, path: str) -> None:
 def _warning_patterns(spark: SparkSession, database: str) -> DataFrame:
     """``occurrence_id``, ``split``, ``label`` and ``pattern`` of the located records."""
     countries, surroundings = concurrently(
-        spark, partial(inputs.country_index, spark, database), partial(_notable_points, spark, database)
+        spark,
+        lambda: inputs.country_labeller(spark, database, "iso2"),
+        lambda: _notable_points(spark, database),
     )
     own = ("occurrence_id", "georeference_ok", "basisofrecord", "coordinateuncertaintyinmeters")
     records = inputs.records(spark, database, *own, inputs.stated_country()).where(usable())
-    records = lookup_join(countries.label(records, "iso2", "covering"), surroundings, ["lat", "lon"], "left")
+    records = countries.label(lookup_join(records, surroundings, ["lat", "lon"], "left"), "covering")
     bits = [f"if({sign}, {1 << bit}, 0)" for bit, sign in enumerate(WARNING_SIGNS.values())]
     return records.selectExpr(
         "occurrence_id",
@@ -136,23 +140,38 @@ def learn_bioregions(
 ) -> DataFrame:
     """Group grid cells with similar species into regions, numbered by their first cell.
 
-    A cell is the unit vector of the species present in it. Species are hashed into a fixed number
-    of slots, which bounds the vectors. The best of several k-means runs is kept.
+    A cell is the unit vector of the species present in it. The best of several k-means runs is
+    kept. Cells with fewer than ``fewest_species`` say too little and are left out.
     """
-    records = inputs.records(spark, database, "specieskey").where("specieskey IS NOT NULL")
-    present = inputs.grid_index(spark, database, resolution).pairs(records).select("cell_id", "specieskey")
-    slots = F.sort_array(F.collect_set(F.pmod(F.xxhash64("specieskey"), F.lit(SPECIES_SLOTS << 4))))
-    cells = present.distinct().groupBy("cell_id").agg(F.count("*").alias("species"), slots.alias("slots"))
-    cells = cells.where(F.col("species") >= fewest_species).sortWithinPartitions("cell_id")
-    presence = HashingTF(numFeatures=SPECIES_SLOTS, binary=True, inputCol="slots", outputCol="presence")
-    vectors = Normalizer(inputCol="presence", outputCol="features").transform(presence.transform(cells))
-    vectors = measure(vectors.select("cell_id", "species", "features"))
-    if vectors.rows < 2:
-        return vectors.frame.selectExpr("cell_id", "species", "1 AS region")
-
-    runs = [partial(KMeans(k=regions, seed=seed).fit, vectors.frame) for seed in range(_KMEANS_STARTS)]
+    # Hashing bounds what is gathered per cell, however many species there are.
+    hashed = F.pmod(F.xxhash64("specieskey"), F.lit(4 * _MOST_SLOTS))
+    cells = measure(
+        inputs.grid_index(spark, database, resolution)
+        .pairs(inputs.identified_records(spark, database))
+        .select("cell_id", "specieskey")
+        .distinct()
+        .groupBy("cell_id")
+        .agg(F.count("*").alias("species"), F.collect_set(hashed).alias("hashes"))
+        .where(F.col("species") >= fewest_species)
+        .sortWithinPartitions("cell_id"),
+        richest=F.max("species"),
+    )
+    if cells.rows < 2:
+        return cells.frame.selectExpr("cell_id", "species", "1 AS region")
+
+    vectors = _presence_vectors(cells.frame, cells.figures["richest"])
+    runs = [partial(KMeans(k=regions, seed=seed).fit, vectors) for seed in range(_KMEANS_STARTS)]
     best = min(concurrently(spark, *runs), key=lambda model: model.summary.trainingCost)
-    assigned = checkpoint(best.transform(vectors.frame).drop("features"))
-    firsts = sorted(assigned.groupBy("prediction").min("cell_id").collect(), key=lambda row: row[1])
-    region = F.array_position(F.lit([row.prediction for row in firsts]), F.col("prediction"))
+    assigned = checkpoint(best.transform(vectors).select("cell_id", "species", "prediction"))
+    firsts = assigned.groupBy("prediction").agg(F.min("cell_id").alias("cell_id")).collect()
+    in_order = [row.prediction for row in sorted(firsts, key=lambda row: row.cell_id)]
+    region = F.array_position(F.lit(in_order), F.col("prediction"))
     return assigned.select("cell_id", "species", region.cast("int").alias("region"))
+
+
+def _presence_vectors(cells: DataFrame, most_species: int) -> DataFrame:
+    """Add ``features``: the sparse unit vector of each cell's species ``hashes``."""
+    slots = min(max(_SLOTS_PER_SPECIES * most_species, _FEWEST_SLOTS), _MOST_SLOTS)
+    presence = HashingTF(numFeatures=slots, binary=True, inputCol="hashes", outputCol="presence")
+    unit_length = Normalizer(inputCol="presence", outputCol="features")
+    return unit_length.transform(presence.transform(cells))

@@ -7,7 +7,7 @@ from polypin.concurrency import concurrently
 from polypin.functions.coordinates import (
     coordinate_verdict,
     in_window,
-    plain_zero,
+    plain_point,
     representable,
     usable,
 )
@@ -15,7 +15,7 @@ from polypin.operators.density import density_clusters
 from polypin.operators.frequent import frequent_values
 from polypin.operators.numbering import number_rows
 from polypin.plans import inputs
-from polypin.plans.layers import centroid_index
+from polypin.plans.layers import centroid_zone
 from polypin.registry import job
 from polypin.sources.quarantine import save_with_quarantine
 from polypin.workspace import output_folder, save_table
@@ -32,7 +32,7 @@ def number_distinct_points(
     counted = (
         inputs.records(spark, database, "occurrence_id")
         .where(representable())
-        .groupBy(plain_zero("lat").alias("lat"), plain_zero("lon").alias("lon"))
+        .groupBy(*plain_point())
         .agg(F.count("*").alias("occurrences"), F.min("occurrence_id").alias("first_id"))
     )
     numbered = number_rows(counted, ["lat", "lon"], "point_id")
@@ -71,9 +71,9 @@ def occurrences_in_window(
 def approx_heavy_points(spark: SparkSession, database: str, one_in: int = 1000) -> DataFrame:
     """The coordinates that hold at least one in so many records, and whether a centroid is near."""
     located = inputs.records(spark, database).where(usable())
-    places = located.select(plain_zero("lat").alias("lat"), plain_zero("lon").alias("lon"))
+    places = located.select(*plain_point())
     heavy, centroids = concurrently(
-        spark, lambda: frequent_values(places, one_in, "records"), lambda: centroid_index(spark, database)
+        spark, lambda: frequent_values(places, one_in, "records"), lambda: centroid_zone(spark, database)
     )
     return centroids.flag(heavy, "near_centroid")
 

@@ -1,7 +1,5 @@
 """Tagging and cleaning records against several layers at once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,34 +7,57 @@ from polypin.concurrency import concurrently
 from polypin.functions.coordinates import usable
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.joins import lookup_join
+from polypin.operators.labelling import Labeller
 from polypin.operators.numbering import rank_descending
 from polypin.operators.sizing import Measured, measure
 from polypin.plans import inputs
-from polypin.plans.layers import centroid_index, institution_index
+from polypin.plans.layers import centroid_zone, institution_zone
 from polypin.plans.protection import Outlines
 from polypin.registry import job
 from polypin.sources.quarantine import save_with_quarantine
 from polypin.workspace import output_folder, save_table
 
 
+class SuspectSites:
+    """The surroundings of country centroids and of institutions, where misplaced records gather."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self._centroids, self._institutions = concurrently(
+            spark,
+            lambda: centroid_zone(spark, database),
+            lambda: institution_zone(spark, database),
+        )
+
+    def flag(self, rows: DataFrame) -> DataFrame:
+        """Add ``near_centroid`` and ``near_institution``, which are never null."""
+        return self._centroids.flag(
+            self._institutions.flag(rows, "near_institution"), "near_centroid"
+        )
+
+
 @job
 def tag_occurrences(
     spark: SparkSession, database: str, output: str | None = None, resolution: int = 6
 ) -> DataFrame:
-    """Save every record's country, county, grid cell, number of protected areas and proximity flags."""
-    countries, counties, cells, centroids, institutions, protected = concurrently(
+    """Save every record's country, county, grid cell, protected areas and proximity flags.
+
+    Each record has exactly one row. Where several polygons of a layer cover it, the smallest code
+    or id stands for them, except for protected ``areas``, which are counted.
+    """
+    countries, counties, cells, suspect_sites, protected = concurrently(
         spark,
-        partial(inputs.country_index, spark, database),
-        lambda: PolygonIndex(inputs.admin_layer(spark, database, "county", "admin_id")),
-        partial(inputs.grid_index, spark, database, resolution),
-        partial(centroid_index, spark, database),
-        partial(institution_index, spark, database),
-        partial(_areas_per_point, spark, database),
+        lambda: inputs.country_labeller(spark, database, "iso3"),
+        lambda: Labeller(inputs.admin_index(spark, database, "county"), "admin_id"),
+        lambda: inputs.grid_labeller(spark, database, resolution),
+        lambda: SuspectSites(spark, database),
+        lambda: _areas_per_point(spark, database),
     )
-    records = countries.label(inputs.records(spark, database, "occurrence_id"), "iso3", "countries")
-    records = cells.label(counties.label(records, "admin_id", "counties"), "cell_id", "cells")
-    records = institutions.flag(centroids.flag(records, "near_centroid"), "near_institution")
-    tagged = lookup_join(records, protected, ["lat", "lon"], "left").selectExpr(
+    # The layers that may need a shuffle come first, while the rows are still narrow.
+    records = suspect_sites.flag(inputs.records(spark, database, "occurrence_id"))
+    records = lookup_join(records, protected, ["lat", "lon"], "left")
+    records = countries.label(records, "countries")
+    records = counties.label(records, "counties")
+    tagged = cells.label(records, "cells").selectExpr(
         "occurrence_id",
         "get(countries, 0) AS iso3",
         "get(counties, 0) AS county_id",
@@ -61,39 +82,45 @@ def clean_occurrences(spark: SparkSession, database: str, output: str | None = N
     The verdict is the first of 'unusable', 'zero' (both coordinates), 'centroid', 'institution',
     'wrong_country' (on land, but not in the stated country) and 'kept'.
     """
-    builders = (inputs.country_index, centroid_index, institution_index)
-    countries, centroids, institutions = concurrently(spark, *(partial(b, spark, database) for b in builders))
+    countries, suspect_sites = concurrently(
+        spark,
+        lambda: inputs.country_labeller(spark, database, "iso2"),
+        lambda: SuspectSites(spark, database),
+    )
     whole = inputs.whole_records(spark, database)
     records = inputs.located(whole, F.struct("*").alias("record"), inputs.stated_country())
-    records = institutions.flag(centroids.flag(records, "near_centroid"), "near_institution")
+    elsewhere = F.expr("size(covering) > 0 AND NOT array_contains(covering, stated_iso2)")
     verdict = (
         F.when(~usable().eqNullSafe(True), "unusable")
         .when(F.expr("lat = 0 AND lon = 0"), "zero")
         .when(F.col("near_centroid"), "centroid")
         .when(F.col("near_institution"), "institution")
-        .when(F.expr("size(covering) > 0 AND NOT array_contains(covering, stated_iso2)"), "wrong_country")
+        .when(elsewhere, "wrong_country")
         .otherwise("kept")
     )
-    judged = countries.label(records, "iso2", "covering").select("record.*", verdict.alias("verdict"))
+    labelled = countries.label(suspect_sites.flag(records), "covering")
+    judged = labelled.select("record.*", verdict.alias("verdict"))
     path = output_folder(spark, output, "clean-records")
-    return save_with_quarantine(judged, F.col("verdict") == "kept", path).select("occurrence_id", "verdict")
+    saved = save_with_quarantine(judged, F.col("verdict") == "kept", path)
+    return saved.select("occurrence_id", "verdict")
 
 
 @job
 def dataset_suspect_shares(spark: SparkSession, database: str) -> DataFrame:
-    """Rank the datasets by how many of their records sit on country centroids or at institutions."""
-    builders = (centroid_index, institution_index)
-    centroids, institutions = concurrently(spark, *(partial(b, spark, database) for b in builders))
-    records = inputs.records(spark, database, "datasetkey")
+    """Rank the datasets by how many of their records sit on country centroids or at institutions.
+
+    ``suspect_share`` is their share of the located records. Equal counts share a ``rank``.
+    """
     shares = (
-        institutions.flag(centroids.flag(records, "centroid"), "institution")
+        SuspectSites(spark, database)
+        .flag(inputs.records(spark, database, "datasetkey"))
         .groupBy("datasetkey")
         .agg(
             F.count("*").alias("records"),
             F.count_if(usable()).alias("located"),
-            F.expr("count_if(centroid) AS near_centroid"),
-            F.expr("count_if(institution) AS near_institution"),
-            F.expr("count_if(centroid OR institution) AS suspect"),
+            F.count_if("near_centroid").alias("near_centroid"),
+            F.count_if("near_institution").alias("near_institution"),
+            F.expr("count_if(near_centroid OR near_institution) AS suspect"),
         )
         .withColumn("suspect_share", F.try_divide("suspect", "located"))
     )

@@ -7,14 +7,14 @@ from polypin.functions.coordinates import usable
 from polypin.operators.density import density_clusters
 from polypin.operators.geocoding import distinct_points
 from polypin.operators.joins import lookup_join
-from polypin.operators.nearest import nearest_sites
+from polypin.operators.nearest import nearest_distance, nearest_sites
 from polypin.operators.proximity import within_distance
 from polypin.plans import inputs
 from polypin.plans.centroids import centroid_table
 from polypin.plans.layers import SITE_RADIUS_M, institution_sites, site_index
 from polypin.registry import job
 from polypin.sources.tables import read_table
-from polypin.workspace import checkpoint, stage
+from polypin.workspace import checkpoint
 
 SWEEP_RADII_M = (100, 500, 1000, 2000, 5000, 10000)
 
@@ -36,7 +36,7 @@ def occurrences_within_distance(
 def nearest_institutions(spark: SparkSession, database: str, count: int = 3) -> DataFrame:
     """The nearest institutions of every distinct coordinate, however far away."""
     sites = inputs.as_sites(inputs.institutions(spark, database, F.expr("institution_id AS site_id")))
-    nearest = nearest_sites(stage(inputs.points(spark, database)), sites, count)
+    nearest = nearest_sites(inputs.points(spark, database), sites, count)
     return nearest.withColumnRenamed("site_id", "institution_id")
 
 
@@ -111,11 +111,11 @@ def centroid_radius_sweep(spark: SparkSession, database: str) -> DataFrame:
 @job
 def approx_centroid_distance_quantiles(spark: SparkSession, database: str) -> DataFrame:
     """Per stated country, how far its records lie from the nearest of its centroids."""
-    records = inputs.records(spark, database, "occurrence_id", inputs.stated_country().alias("iso2"))
-    centroids = centroid_table(spark, database).selectExpr("iso2", "lat", "lon", "0 AS site_id")
+    records = inputs.records(spark, database, inputs.stated_country().alias("iso2"))
+    centroids = inputs.as_sites(centroid_table(spark, database))
     quantiles = F.percentile_approx("distance_m", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
     return (
-        nearest_sites(records, inputs.as_sites(centroids), 1, within=["iso2"])
+        nearest_distance(records, centroids, within=["iso2"])
         .groupBy("iso2")
         .agg(F.count("*").alias("records"), quantiles.alias("q"))
         .selectExpr("iso2", "records", "q[0] AS p10_m", "q[1] AS p50_m", "q[2] AS p90_m")

@@ -1,5 +1,7 @@
 """Keeping records and stored geocode results up to date without redoing everything."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from polypin.sources.tables import read_table
 from polypin.workspace import output_folder, stage
 
 RECORD_KEY = ["occurrence_id"]
+VERSION_COLUMNS = ("occurrence_id", "lastinterpreted", "update_id", "is_deleted")
 
 # The later change wins, then the later message. The snapshot has no update_id, which sorts first.
 _RECENCY = "struct(lastinterpreted, update_id)"
@@ -32,22 +35,41 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     return first_per_group(messages, RECORD_KEY, [F.desc("lastinterpreted"), F.desc("update_id")])
 
 
-def newer_than(messages: DataFrame, versions: DataFrame) -> DataFrame:
-    """Those of the ``latest_messages`` that beat the known version of their record, if it has one."""
-    known = versions.selectExpr(*RECORD_KEY, f"{_RECENCY} AS _known")
-    compared = messages.join(known, RECORD_KEY, "left")
-    return compared.where(f"_known IS NULL OR {_RECENCY} > _known").select(*messages.columns)
+def newer_than(messages: DataFrame, versions: DataFrame, *carried: str) -> DataFrame:
+    """Those of the ``latest_messages`` that beat the known version of their record, if it has one.
+
+    The columns ``carried`` of the beaten version come along.
+    """
+    known = versions.selectExpr(*RECORD_KEY, *carried, f"{_RECENCY} AS _known")
+    return (
+        messages.join(known, RECORD_KEY, "left")
+        .where(f"_known IS NULL OR {_RECENCY} > _known")
+        .select(*messages.columns, *carried)
+    )
+
 
+class Revision(NamedTuple):
+    """What the change feed does to the records, as rows of ``occurrence_id, lat, lon``."""
 
-def merged_records(spark: SparkSession, database: str) -> DataFrame:
-    """``occurrence_id, lat, lon`` of the records as they are after the whole change feed."""
-    version = ["occurrence_id", "lastinterpreted", "update_id", "is_deleted"]
-    snapshot = inputs.located(as_versions(read_table(spark, database, "occurrences")), *version)
-    latest = measure(latest_messages(inputs.located(read_table(spark, database, "occurrence_updates"), *version)))
-    touched = latest.narrowed(latest.frame.select(*RECORD_KEY)).hinted
-    settled = latest_messages(snapshot.join(touched, RECORD_KEY, "left_semi").union(latest.frame))
-    current = snapshot.join(touched, RECORD_KEY, "left_anti").union(settled.where("NOT is_deleted"))
-    return current.select("occurrence_id", "lat", "lon")
+    untouched: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+
+def feed_revision(spark: SparkSession, database: str) -> Revision:
+    """The records without a message, and the others before and after the whole change feed.
+
+    While the feed's ids can be broadcast, the untouched records are never shuffled.
+    """
+    snapshot = as_versions(read_table(spark, database, "occurrences"))
+    snapshot = inputs.located(snapshot, *VERSION_COLUMNS)
+    feed = inputs.located(read_table(spark, database, "occurrence_updates"), *VERSION_COLUMNS)
+    touched = measure(feed.select(*RECORD_KEY).distinct()).hinted
+    before = snapshot.join(touched, RECORD_KEY, "left_semi")
+    after = latest_messages(before.union(feed)).where("NOT is_deleted")
+    untouched = snapshot.join(touched, RECORD_KEY, "left_anti")
+    place = (*RECORD_KEY, "lat", "lon")
+    return Revision(untouched.select(*place), before.select(*place), after.select(*place))
 
 
 @job
@@ -79,18 +101,27 @@ def refresh_geocode_new_points(
     The first run stores the snapshot's pairs. Only coordinates not seen before are then geocoded.
     Returns all pairs with their ``change``: 'kept', 'added' or 'removed'.
     """
-    stored = DerivedTable(
-        spark, output_folder(spark, output, "geocoded-points"), "lat double, lon double", "area_id bigint"
-    )
-    index, current = concurrently(
-        spark,
-        lambda: PolygonIndex(inputs.protected_layer(spark, database)),
-        lambda: stage(distinct_points(merged_records(spark, database))),
+    path = output_folder(spark, output, "geocoded-points")
+    stored = DerivedTable(spark, path, "lat double, lon double", "area_id bigint")
+
+    def store_snapshot() -> PolygonIndex:
+        areas = PolygonIndex(inputs.protected_layer(spark, database))
+        stored.create(inputs.points(spark, database), areas.pairs)
+        return areas
+
+    def current_points() -> DataFrame:
+        revision = feed_revision(spark, database)
+        return stage(distinct_points(revision.untouched.union(revision.after)))
+
+    areas, current = concurrently(spark, store_snapshot, current_points)
+    changes = stored.refresh(current, areas.pairs)
+    return (
+        stored.read()
+        .join(changes, stored.columns, "left_anti")
+        .withColumn("change", F.lit("kept"))
+        .unionByName(changes)
+        .select("area_id", "lat", "lon", "change")
     )
-    stored.create(inputs.points(spark, database), index.pairs)
-    changes = stored.refresh(current, index.pairs)
-    kept = stored.read().join(changes, stored.columns, "left_anti").withColumn("change", F.lit("kept"))
-    return kept.unionByName(changes).select("area_id", "lat", "lon", "change")
 
 
 def in_force_on(day: str) -> Column:
@@ -143,33 +174,36 @@ def compare_geocode_runs(
 
     Without an ``other`` database, the second is this one after its change feed.
     """
-    cells, second = concurrently(
-        spark,
-        lambda: inputs.grid_index(spark, database, resolution),
-        lambda: inputs.records(spark, other, "occurrence_id") if other else merged_records(spark, database),
-    )
-    first = inputs.records(spark, database, "occurrence_id")
-    moves = (
-        first.join(second.toDF("occurrence_id", "new_lat", "new_lon"), RECORD_KEY, "full")
-        .groupBy("lat", "lon", "new_lat", "new_lon")
-        .count()
-        .selectExpr("*", "NOT (lat <=> new_lat AND lon <=> new_lon) AS moved")
+
+    def revise() -> Revision:
+        if other is None:
+            return feed_revision(spark, database)
+        first = inputs.records(spark, database, *RECORD_KEY)
+        return Revision(first.limit(0), first, inputs.records(spark, other, *RECORD_KEY))
+
+    cells, revision = concurrently(
+        spark, lambda: inputs.grid_index(spark, database, resolution), revise
     )
-    # Most records stay where they are, so only the moved ones are located a second time.
-    moves = cells.label(moves, "cell_id", "before").selectExpr(
-        "count", "moved", "before", "if(moved, new_lat, NULL) AS lat", "new_lon AS lon"
+    before = revision.before.withColumn("is_new", F.lit(False))
+    compared = (
+        cells.pairs(before.union(revision.after.withColumn("is_new", F.lit(True))))
+        .groupBy("cell_id", *RECORD_KEY)
+        .agg(
+            F.expr("any(NOT is_new) AS in_first"),
+            F.expr("any(is_new) AS in_second"),
+            F.expr("min(lat) != max(lat) OR min(lon) != max(lon) AS moved"),
+        )
     )
-    moves = cells.label(moves, "cell_id", "after").withColumn("after", F.expr("if(moved, after, before)"))
-    was, now = "array_contains(before, cell_id)", "array_contains(after, cell_id)"
-    tallies = {
-        "records_before": was,
-        "records_after": now,
-        "entered": f"{now} AND NOT {was}",
-        "departed": f"{was} AND NOT {now}",
-        "moved_within": f"{was} AND {now} AND moved",
-    }
     return (
-        moves.selectExpr("*", "explode(array_union(before, after)) AS cell_id")
+        cells.pairs(revision.untouched)
+        .selectExpr("cell_id", "true AS in_first", "true AS in_second", "false AS moved")
+        .unionByName(compared.drop(*RECORD_KEY))
         .groupBy("cell_id")
-        .agg(*(F.expr(f"sum(if({counted}, count, 0))").alias(name) for name, counted in tallies.items()))
+        .agg(
+            F.expr("count_if(in_first) AS records_before"),
+            F.expr("count_if(in_second) AS records_after"),
+            F.expr("count_if(in_second AND NOT in_first) AS entered"),
+            F.expr("count_if(in_first AND NOT in_second) AS departed"),
+            F.expr("count_if(moved) AS moved_within"),
+        )
     )

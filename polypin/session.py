@@ -10,6 +10,8 @@ JOB_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job compiles more than the 100 classes that Spark keeps, and streams reuse them per batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A megabyte of outlines or distinct points is seconds of work, so share out even that little.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Let Spark drop a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -18,6 +20,9 @@ LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }

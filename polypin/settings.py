@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.polypin.broadcastBytes"
 TASK_ROWS = "spark.polypin.taskRows"
+TABLE_PREFIX = "spark.polypin.table."
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -16,6 +17,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 
+def stored_name(spark: SparkSession, table: str) -> str:
+    """The name that an input table goes by in the database; its own unless another is set."""
+    return spark.conf.get(TABLE_PREFIX + table, table)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from polypin.workspace import save_table
+from polypin.workspace import replacing, save_table
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +23,6 @@ def save_with_quarantine(rows: DataFrame, accepted: Column, path: str) -> DataFr
 def set_aside(rows: DataFrame, path: str, what: str) -> int:
     """Save rows that were left out, replacing an earlier list, and log and return their number."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    replacing(rows.observe(written, F.count("*").alias("rows")), path).parquet(path)
     log.info("Set aside %d %s in %s.", written.get["rows"], what, path)
     return written.get["rows"]

@@ -76,16 +76,15 @@ class KeyedTable:
         self._log.append(version, self._logged(rows, version, deleted=False), "whole")
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Commit new or changed rows, and the keys to delete. A key may be in only one of the two."""
+        """Commit new or changed rows, and the keys to delete. No key may be in both."""
         changes = self._logged(upserts, version, deleted=False)
         if deletes is not None:
             gone = self._logged(deletes.select(*self.keys), version, deleted=True)
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        if len(self._folders(version)[1]) < CHANGES_BEFORE_REWRITE:
-            self._log.append(version, changes, "changes")
-        else:
-            untouched = self.read(before=version).join(changes, self.keys, "left_anti")
-            self.replace(version, untouched.unionByName(upserts.select(*self.columns)))
+        self._log.append(version, changes, "changes")
+        _, pending = self._folders(version + 1)
+        if len(pending) > CHANGES_BEFORE_REWRITE:
+            self.replace(version, self.read(before=version + 1))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those just before a version."""

@@ -1,11 +1,10 @@
 """The input tables of a database, which is a folder of Parquet tables or a catalog database."""
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polypin import workspace
+from polypin import settings
 
 _RECORD = """
     datasetkey string, specieskey bigint, genuskey bigint, basisofrecord string,
@@ -42,7 +41,7 @@ SCHEMAS = {
 }
 
 _SPREAD_BYTES_PER_TASK = 32 * 1024
-_SPREAD_BYTES_PER_CORE = 64 * 1024 * 1024
+_SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
 def read_table(
@@ -53,21 +52,25 @@ def read_table(
     Parquet is read with the declared schema, which saves a pass over the footers, unless
     ``all_columns`` asks for whatever the files hold.
     """
+    stored = settings.stored_name(spark, name)
     if re.fullmatch(r"\w+(\.\w+)?", database) and spark.catalog.databaseExists(database):
-        return spark.table(f"{database}.{name}")
+        return spark.table(f"{database}.{stored}")
     reader = spark.read if all_columns else spark.read.schema(SCHEMAS[name])
-    return reader.parquet(f"{database}/{name}.parquet")
+    return reader.parquet(f"{database}/{stored}.parquet")
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which takes no pass over the data."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Share out a table of a few small files whose rows are costly to process, such as outlines.
+    """Share out a small table whose rows are costly to process, such as outlines.
 
     A larger table is returned as it is, because its scan already keeps all cores busy.
     """
-    spark = table.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
-    if len(files) >= cores:
-        return table
-    size = sum(workspace.file_size(spark, unquote(path)) for path in files)
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
     tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    return table.repartition(tasks) if 1 < tasks and size < cores * _SPREAD_BYTES_PER_CORE else table
+    if tasks <= 1 or size >= cores * _SPREAD_BYTES_PER_CORE:
+        return table
+    return table.repartition(tasks)

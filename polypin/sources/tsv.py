@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from polypin.workspace import replacing
+
 NULL = r"\N"
 ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", '"': r"\""}
 
@@ -39,18 +41,25 @@ def _decode(cell: Column, field: T.StructField) -> Column:
     return text.cast(field.dataType).alias(field.name)
 
 
-def write_tsv(frame: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
+def write_tsv(
+    frame: DataFrame, path: str, folder_by: Sequence[str] = (), verbatim: Sequence[str] = ()
+) -> None:
     """Write the columns of ``frame``, in order, to a folder that replaces an earlier one.
 
-    The columns ``folder_by`` name sub-folders such as ``res=5`` instead of being written.
+    The columns ``folder_by`` name sub-folders such as ``res=5`` instead of being written. The
+    columns ``verbatim`` are long texts that are never null and need no escapes, such as WKT.
     """
-    cells = [_encode(field) for field in frame.schema if field.name not in folder_by]
-    writer = frame.select(F.concat_ws("\t", *cells).alias("value"), *folder_by).write
-    writer.mode("overwrite").options(partitionOverwriteMode="static").partitionBy(*folder_by).text(path)
+    cells = [
+        F.col(field.name) if field.name in verbatim else _encode(field)
+        for field in frame.schema
+        if field.name not in folder_by
+    ]
+    lines = frame.select(F.concat_ws("\t", *cells).alias("value"), *folder_by)
+    replacing(lines, path, folder_by).text(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a folder, naming and typing its columns by position from ``schema``.
+    """Read a folder, naming and typing all its columns by position from ``schema``.
 
     Without a schema the columns are ``_c0``, ``_c1`` and so on, and their types are inferred in an
     extra pass over the files.
@@ -62,9 +71,11 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return _parse_lines(spark.read.text(path), schema.fields)
 
 
-def save_tsv(frame: DataFrame, path: str, folder_by: Sequence[str] = ()) -> DataFrame:
+def save_tsv(
+    frame: DataFrame, path: str, folder_by: Sequence[str] = (), verbatim: Sequence[str] = ()
+) -> DataFrame:
     """Write ``frame`` and return it as read back from the files."""
-    write_tsv(frame, path, folder_by)
+    write_tsv(frame, path, folder_by, verbatim)
     stored = T.StructType([frame.schema[name] for name in folder_by]).add("value", "string")
     lines = frame.sparkSession.read.schema(stored).text(path)
     written = [field for field in frame.schema if field.name not in folder_by]
@@ -72,6 +83,12 @@ def save_tsv(frame: DataFrame, path: str, folder_by: Sequence[str] = ()) -> Data
 
 
 def _parse_lines(lines: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    """The first cell is often a huge polygon, so it is cut out only if it is asked for."""
     folders = [name for name in lines.columns if name != "value"]
-    cells = lines.select(*folders, F.split("value", "\t").alias("cells"))
-    return cells.select(*folders, *(_decode(F.col("cells")[n], field) for n, field in enumerate(fields)))
+    cut = lines.select(
+        *folders,
+        F.substring_index("value", "\t", 1).alias("_first"),
+        F.split(F.substring_index("value", "\t", 1 - len(fields)), "\t").alias("_others"),
+    )
+    cells = [F.col("_first"), *(F.col("_others")[nth] for nth in range(len(fields) - 1))]
+    return cut.select(*folders, *map(_decode, cells, fields))

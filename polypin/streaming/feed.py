@@ -5,10 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polypin import workspace
-from polypin.sources.tables import read_table
+from polypin import settings, workspace
+from polypin.sources.tables import estimated_bytes, read_table
 
 REPLAY_BATCHES = 3
+_REPLAY_FILE_BYTES = 32 * 1024 * 1024
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -20,7 +21,8 @@ def replay(table: DataFrame, arrival: list[str], folder: str, batches: int = REP
     order. Files that are put there later are picked up like any others.
     """
     spark = table.sparkSession
-    files = max(batches, table.rdd.getNumPartitions())
+    most_files = batches * settings.shuffle_partitions(spark)
+    files = min(max(batches, estimated_bytes(table) // _REPLAY_FILE_BYTES), most_files)
     if not workspace.is_finished(spark, folder):
         table.repartitionByRange(files, *arrival).write.mode("overwrite").parquet(folder)
         workspace.mark_finished(spark, folder)
@@ -36,20 +38,21 @@ def update_feed(spark: SparkSession, database: str, folder: str, feed: DataFrame
     return replay(messages, ["published_at", "update_id"], f"{folder}/feed")
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """The stream without repeated deliveries.
+def first_deliveries(messages: DataFrame, *apart: str) -> DataFrame:
+    """The stream with each message once, or once per value of the columns ``apart``.
 
     There is no limit to how late a message or its repeat may come, so there is no watermark and
     the ids stay in the state store. On a long-lived feed, choose the RocksDB state store.
     """
-    return messages.dropDuplicates(["update_id"])
+    return messages.dropDuplicates(["update_id", *apart])
 
 
 def drain(stream: DataFrame, handle: BatchHandler, folder: str) -> None:
     """Pass what has arrived to ``handle(batch, version)``, carrying on where the last run stopped.
 
-    Versions count from 1. After a stop the unfinished batch comes again with the same rows and
-    version, so a handler that commits under that version takes effect exactly once.
+    A batch holds the new rows or, of an aggregation, the groups that changed. Versions count from
+    1. After a stop the unfinished batch comes again with the same rows and version, so a handler
+    that commits under that version takes effect exactly once.
     """
 
     def take(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +60,8 @@ def drain(stream: DataFrame, handle: BatchHandler, folder: str) -> None:
         handle(workspace.checkpoint(batch), batch_id + 1)
 
     query = (
-        stream.writeStream.foreachBatch(take)
+        stream.writeStream.outputMode("update")
+        .foreachBatch(take)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(availableNow=True)
         .start()

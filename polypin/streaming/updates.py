@@ -1,20 +1,28 @@
 """Jobs that follow the change feed of the records.
 
-Each reads ``feed``, a stream with the columns of ``occurrence_updates``, or else replays that table.
-It works through what has arrived and returns its stored result. Run again with the same ``output``,
-it carries on where it stopped. Batch sizes, arrival order and restarts don't change any result.
+Each reads ``feed``, a stream with the columns of ``occurrence_updates``, or else replays that
+table. It works through what has arrived and returns its stored result. Run again with the same
+``output``, it carries on where it stopped. Batch sizes, arrival order and restarts don't change
+any result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
-from polypin.functions.coordinates import plain_zero, usable
+from polypin.functions.coordinates import plain_point, usable
 from polypin.operators.containment import PolygonIndex
+from polypin.operators.labelling import Labeller
 from polypin.operators.sizing import measure
 from polypin.plans import inputs
-from polypin.plans.layers import centroid_index
-from polypin.plans.updates import RECORD_KEY, as_versions, latest_messages, newer_than
+from polypin.plans.layers import centroid_sites, site_index
+from polypin.plans.updates import (
+    RECORD_KEY,
+    VERSION_COLUMNS,
+    as_versions,
+    latest_messages,
+    newer_than,
+)
 from polypin.registry import job
 from polypin.sources.stored import AppendTable, KeyedTable
 from polypin.sources.tables import read_table
@@ -29,16 +37,8 @@ ALERT_LEAST_SHARE = 0.25
 
 
 def _located_messages(feed: DataFrame, *columns: str) -> DataFrame:
-    """Each message that isn't a deletion and has usable coordinates, once."""
-    return first_deliveries(inputs.located(feed.where("NOT is_deleted"), "update_id", *columns).where(usable()))
-
-
-def _added_to(table: KeyedTable, additions: DataFrame, version: int, **combine: str) -> DataFrame:
-    """The rows of ``additions`` combined with what the table held for their keys before ``version``."""
-    additions = measure(additions)
-    both = table.lookup(additions, before=version).unionByName(additions.frame)
-    totals = [F.expr(f"{function}({name}) AS {name}") for name, function in combine.items()]
-    return both.groupBy(*table.keys).agg(*totals)
+    """The deliveries that aren't deletions and have usable coordinates."""
+    return inputs.located(feed.where("NOT is_deleted"), "update_id", *columns).where(usable())
 
 
 @job
@@ -49,12 +49,12 @@ def stream_geocode_updates(
     folder = output_folder(spark, output, "stream-matches")
     schema = "update_id bigint, area_id bigint, occurrence_id bigint, lastinterpreted timestamp"
     matches = AppendTable(spark, f"{folder}/matches", schema)
-    areas, messages = concurrently(
+    areas, deliveries = concurrently(
         spark,
         lambda: PolygonIndex(inputs.protected_layer(spark, database)),
         lambda: update_feed(spark, database, folder, feed),
     )
-    messages = _located_messages(messages, "occurrence_id", "lastinterpreted")
+    messages = first_deliveries(_located_messages(deliveries, "occurrence_id", "lastinterpreted"))
     drain(messages, lambda batch, version: matches.append(version, areas.pairs(batch)), folder)
     return matches.read()
 
@@ -63,27 +63,29 @@ def stream_geocode_updates(
 def stream_new_points(
     spark: SparkSession, database: str, output: str | None = None, feed: DataFrame | None = None
 ) -> DataFrame:
-    """Keep a register of the coordinates that the snapshot lacks, as the work list for geocoding."""
+    """Keep a register of the coordinates that the snapshot lacks, as the work list for geocoding.
+
+    Each has its number of ``messages`` and the time at which it was ``first_published``.
+    """
     folder, point = output_folder(spark, output, "stream-new-points"), ["lat", "lon"]
-    schema = "lat double, lon double, messages bigint, first_published timestamp"
-    register = KeyedTable(spark, f"{folder}/register", schema, point)
     known = KeyedTable(spark, f"{folder}/known", "lat double, lon double", point)
-    _, messages = concurrently(
+    _, deliveries = concurrently(
         spark,
         lambda: known.create(inputs.points(spark, database)),
         lambda: update_feed(spark, database, folder, feed),
     )
+    sightings = (
+        first_deliveries(_located_messages(deliveries, "published_at"))
+        .groupBy(*plain_point())
+        .agg(F.count("*").alias("messages"), F.min("published_at").alias("first_published"))
+    )
+    register = KeyedTable(spark, f"{folder}/register", sightings.schema, point)
 
-    def enter(batch: DataFrame, version: int) -> None:
-        arrived = measure(
-            batch.groupBy(*(plain_zero(name).alias(name) for name in point)).agg(
-                F.count("*").alias("messages"), F.min("published_at").alias("first_published")
-            )
-        )
-        new = arrived.frame.join(known.lookup(arrived), point, "left_anti")
-        register.merge(version, _added_to(register, new, version, messages="sum", first_published="min"))
+    def enter(changed: DataFrame, version: int) -> None:
+        old = known.lookup(measure(changed.select(*point)))
+        register.merge(version, changed.join(old, point, "left_anti"))
 
-    drain(_located_messages(messages, "published_at"), enter, folder)
+    drain(sightings, enter, folder)
     return register.read()
 
 
@@ -97,23 +99,22 @@ def stream_hex_daily_counts(
 ) -> DataFrame:
     """Count arriving records per grid cell and UTC day of change, keeping late arrivals apart."""
     folder = output_folder(spark, output, "stream-daily-counts")
-    schema = "cell_id bigint, day date, on_time bigint, late bigint"
-    counts = KeyedTable(spark, f"{folder}/counts", schema, ["cell_id", "day"])
-    cells, messages = concurrently(
+    cells, deliveries = concurrently(
         spark,
         lambda: inputs.grid_index(spark, database, resolution),
         lambda: update_feed(spark, database, folder, feed),
     )
-    day = "date_from_unix_date(int(floor(unix_seconds(lastinterpreted) / 86400))) AS day"
-    late = f"unix_micros(published_at) - unix_micros(lastinterpreted) > {LATE_AFTER_HOURS * 3_600_000_000}"
-
-    def count(batch: DataFrame, version: int) -> None:
-        arrived = cells.pairs(batch).groupBy("cell_id", F.expr(day)).agg(
-            F.expr(f"count_if(NOT {late}) AS on_time"), F.expr(f"count_if({late}) AS late")
-        )
-        counts.merge(version, _added_to(counts, arrived, version, on_time="sum", late="sum"))
-
-    drain(_located_messages(messages, "lastinterpreted", "published_at"), count, folder)
+    messages = first_deliveries(_located_messages(deliveries, "lastinterpreted", "published_at"))
+    day = F.expr("date_from_unix_date(int(floor(unix_seconds(lastinterpreted) / 86400))) AS day")
+    delay_micros = F.unix_micros("published_at") - F.unix_micros("lastinterpreted")
+    late = delay_micros > LATE_AFTER_HOURS * 3_600_000_000
+    running = (
+        cells.pairs(messages)
+        .groupBy("cell_id", day)
+        .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"))
+    )
+    counts = KeyedTable(spark, f"{folder}/counts", running.schema, ["cell_id", "day"])
+    drain(running, lambda changed, version: counts.merge(version, changed), folder)
     return counts.read()
 
 
@@ -121,47 +122,71 @@ def stream_hex_daily_counts(
 def stream_current_country_counts(
     spark: SparkSession, database: str, output: str | None = None, feed: DataFrame | None = None
 ) -> DataFrame:
-    """Keep each record's countries, and the totals per country, current as records change."""
+    """Keep each record's countries, and the totals per country, current as records change.
+
+    ``net_change`` is a country's number of records minus its number in the snapshot.
+    """
     folder = output_folder(spark, output, "stream-country-counts")
-    version_columns = ["occurrence_id", "lastinterpreted", "update_id", "is_deleted"]
-    countries, messages = concurrently(
-        spark, lambda: inputs.country_index(spark, database), lambda: update_feed(spark, database, folder, feed)
+    census, deliveries = concurrently(
+        spark,
+        lambda: _CountryCensus(spark, database, folder),
+        lambda: update_feed(spark, database, folder, feed),
     )
+    drain(inputs.located(deliveries, *VERSION_COLUMNS), census.apply, folder)
+    return census.totals.read()
 
-    def geocoded(versions: DataFrame) -> DataFrame:
-        present = versions.withColumn("lat", F.expr("if(is_deleted, NULL, lat)"))
-        return countries.label(present, "admin_id", "countries").drop("lat", "lon")
-
-    def tally(versions: DataFrame, occurrences: int, net_change: int) -> DataFrame:
-        figures = ("NULL AS iso3", f"{occurrences}L AS occurrences", f"{net_change}L AS net_change")
-        return versions.selectExpr("explode(countries) AS admin_id", *figures)
-
-    def summed(tallies: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("occurrences", "net_change")]
-        return tallies.groupBy("admin_id", "iso3").agg(*sums).groupBy("admin_id").agg(F.max("iso3").alias("iso3"), *sums)
-
-    snapshot = geocoded(inputs.located(as_versions(read_table(spark, database, "occurrences")), *version_columns))
-    records = KeyedTable(spark, f"{folder}/records", snapshot.schema, RECORD_KEY)
-    records.create(snapshot)
-    listed = read_table(spark, database, "admin_areas").where("admin_level = 'country'")
-    opening = summed(tally(records.read(before=1), 1, 0).union(listed.selectExpr("admin_id", "iso3", "0", "0")))
-    totals = KeyedTable(spark, f"{folder}/totals", opening.schema, ["admin_id"])
-    totals.create(opening)
-
-    def apply(batch: DataFrame, version: int) -> None:
-        latest = measure(latest_messages(batch))
-        known = checkpoint(records.lookup(latest, before=version))
-        winners = checkpoint(geocoded(newer_than(latest.frame, known)))
-        beaten = known.join(winners, RECORD_KEY, "left_semi")
-        moves = tally(winners, 1, 1).union(tally(beaten, -1, -1))
+
+class _CountryCensus:
+    """The stored ``records`` with their countries and the ``totals``, starting from the snapshot.
+
+    There are too many records for a state store to take in at the start, so they are a table.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, folder: str):
+        self._countries = Labeller(inputs.admin_index(spark, database, "country"), "admin_id")
+        snapshot = as_versions(read_table(spark, database, "occurrences"))
+        geocoded = self._geocoded(inputs.located(snapshot, *VERSION_COLUMNS))
+        self.records = KeyedTable(spark, f"{folder}/records", geocoded.schema, RECORD_KEY)
+        self.records.create(geocoded)
+
+        listed = read_table(spark, database, "admin_areas").where("admin_level = 'country'")
+        empty = listed.selectExpr("admin_id", "iso3", "0L AS occurrences", "0L AS net_change")
+        arrivals = self.records.read(before=1).selectExpr("countries", "1 AS step")
+        self.totals = KeyedTable(spark, f"{folder}/totals", empty.schema, ["admin_id"])
+        self.totals.create(self._moved(empty, arrivals).withColumn("net_change", F.lit(0)))
+
+    def apply(self, messages: DataFrame, version: int) -> None:
+        """Store the versions that beat the known ones, and move their records in the totals."""
+        latest = measure(latest_messages(messages))
+        known = self.records.lookup(latest, before=version)
+        known = known.withColumnRenamed("countries", "former")
+        winners = checkpoint(self._geocoded(newer_than(latest.frame, known, "former")))
+        steps = winners.selectExpr("stack(2, countries, 1, former, -1) AS (countries, step)")
+        totals = self._moved(self.totals.read(before=version), steps)
         concurrently(
-            spark,
-            lambda: records.merge(version, winners),
-            lambda: totals.replace(version, summed(totals.read(before=version).union(moves))),
+            messages.sparkSession,
+            lambda: self.records.merge(version, winners),
+            lambda: self.totals.replace(version, totals),
         )
 
-    drain(inputs.located(messages, *version_columns), apply, folder)
-    return totals.read()
+    def _geocoded(self, versions: DataFrame) -> DataFrame:
+        present = versions.withColumn("lat", F.expr("if(is_deleted, NULL, lat)"))
+        return self._countries.label(present, "countries").drop("lat", "lon")
+
+    @staticmethod
+    def _moved(totals: DataFrame, steps: DataFrame) -> DataFrame:
+        """The totals after each row's ``step`` is added to each of its ``countries``."""
+        gains = (
+            steps.selectExpr("explode(countries) AS admin_id", "step")
+            .groupBy("admin_id")
+            .agg(F.sum("step").alias("gain"))
+        )
+        return totals.join(gains, "admin_id", "left").selectExpr(
+            "admin_id",
+            "iso3",
+            "occurrences + coalesce(gain, 0) AS occurrences",
+            "net_change + coalesce(gain, 0) AS net_change",
+        )
 
 
 @job
@@ -170,30 +195,30 @@ def stream_centroid_alerts(
 ) -> DataFrame:
     """Keep a table of the weeks in which a dataset put many of its records on country centroids.
 
-    A week starts at every UTC midnight. An alert is withdrawn when later messages dilute it.
+    A week starts at every UTC midnight. It raises an alert if at least three of its messages, and
+    a quarter of them, are such hits. The alert is withdrawn when later messages dilute it.
     """
     folder, week = output_folder(spark, output, "stream-alerts"), ["datasetkey", "window_start"]
-    schema = "datasetkey string, window_start timestamp, messages bigint, hits bigint"
-    counts, alerts = (KeyedTable(spark, f"{folder}/{name}", schema, week) for name in ("counts", "alerts"))
-    centroids, messages = concurrently(
-        spark, lambda: centroid_index(spark, database), lambda: update_feed(spark, database, folder, feed)
+    buffers, deliveries = concurrently(
+        spark,
+        lambda: site_index(centroid_sites(spark, database)),
+        lambda: update_feed(spark, database, folder, feed),
     )
-    alarming = F.expr(f"hits >= {ALERT_LEAST_HITS} AND hits >= {ALERT_LEAST_SHARE} * messages")
-
-    def review(batch: DataFrame, version: int) -> None:
-        arrived = (
-            centroids.flag(batch, "hit")
-            .groupBy("datasetkey", F.window("lastinterpreted", f"{ALERT_WINDOW_DAYS} days", "1 day"))
-            .agg(F.count("*").alias("messages"), F.count_if("hit").alias("hits"))
-            .selectExpr("datasetkey", "window.start AS window_start", "messages", "hits")
-        )
-        touched = checkpoint(_added_to(counts, arrived, version, messages="sum", hits="sum"))
-        diluted = touched.where(~alarming & (F.col("hits") >= ALERT_LEAST_HITS))
-        concurrently(
-            spark,
-            lambda: counts.merge(version, touched),
-            lambda: alerts.merge(version, touched.where(alarming), deletes=diluted),
-        )
+    located = _located_messages(deliveries, "datasetkey", "lastinterpreted")
+    # A message passes once as itself, and once more as a hit however many buffers cover it.
+    hits = buffers.pairs(located).selectExpr(*located.columns, "true AS is_hit")
+    running = (
+        first_deliveries(located.withColumn("is_hit", F.lit(False)).union(hits), "is_hit")
+        .groupBy("datasetkey", F.window("lastinterpreted", f"{ALERT_WINDOW_DAYS} days", "1 day"))
+        .agg(F.expr("count_if(NOT is_hit) AS messages"), F.count_if("is_hit").alias("hits"))
+        .selectExpr("datasetkey", "window.start AS window_start", "messages", "hits")
+        .where(F.col("hits") >= ALERT_LEAST_HITS)
+    )
+    alerts = KeyedTable(spark, f"{folder}/alerts", running.schema, week)
+    alarming = F.col("hits") >= ALERT_LEAST_SHARE * F.col("messages")
+
+    def review(changed: DataFrame, version: int) -> None:
+        alerts.merge(version, changed.where(alarming), deletes=changed.where(~alarming))
 
-    drain(_located_messages(messages, "datasetkey", "lastinterpreted"), review, folder)
+    drain(running, review, folder)
     return alerts.read()

@@ -1,16 +1,20 @@
 """The shared folder in which jobs keep intermediate tables, so that they outlive any executor."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FINISHED_MARKER = "_FINISHED"
 
+# How the files and sub-folders of a write are named, finished or not.
+_OUTPUT_NAME = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -42,13 +46,28 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def save_table(frame: DataFrame, path: str, folder_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame`` as a Parquet table that replaces an earlier one, and return it as saved.
+def replacing(frame: DataFrame, path: str, folder_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, but refuses any other folder.
 
     Each value of the columns ``folder_by`` gets a sub-folder such as ``res=5``.
     """
-    writer = frame.write.mode("overwrite").options(partitionOverwriteMode="static")
-    writer.partitionBy(*folder_by).parquet(path)
+    if not _holds_only_output(frame.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced.")
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*folder_by)
+
+
+def _holds_only_output(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+        return True
+    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
+    return all(_OUTPUT_NAME.match(name) for name in names)
+
+
+def save_table(frame: DataFrame, path: str, folder_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``frame`` as a Parquet table that replaces an earlier one, and return it as saved."""
+    replacing(frame, path, folder_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

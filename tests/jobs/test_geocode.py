@@ -1,8 +1,6 @@
 import logging
 from collections import Counter
 
-import pytest
-
 from polypin.plans import geocode
 from tests.support import geometry
 from tests.support.compare import assert_columns, assert_result, assert_same, rows, text_lines
@@ -125,30 +123,15 @@ def test_geocode_tsv_round_trip(spark, database, model):
     )
 
 
-def test_all_layers_resume_after_a_failure(spark, database, model, tmp_path, monkeypatch):
-    def fail(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(geocode, "institution_rings", fail)
-        geocode.geocode_all_layers_resumable(spark, database, str(tmp_path))
-    (tmp_path / "institutions/pairs").mkdir(parents=True)
-    (tmp_path / "institutions/pairs/part-half.txt").write_text("POLYGON ((1 1")
-
-    # The finished layer must not be built again.
-    monkeypatch.setattr(geocode, "centroid_rings", fail)
-    layers = {
-        "country_centroids": (model.centroid_buffers, model.centroids_at),
-        "institutions": (model.institution_buffers, model.institutions_at),
-        **{f"hex_res{res}": (model.cells(res), model.cells_at(res)) for res in (5, 6)},
-    }
-    expected = []
-    for name, (polygons, at) in layers.items():
-        matched = [point for point in model.points if at[point]]
-        pairs, records = (sum(len(found[p]) for p in matched) for found in (at, model.records_at))
-        expected.append((name, len(polygons), pairs, len(matched), records))
+def test_each_copy_of_the_county_sample_gives_its_own_rows(spark, database, model):
+    counties = [area for area in model.admin("county").values() if area.admin_name == "Orvessa"]
+    pieces_at = model.covering(
+        ((county.admin_id, piece), [polygon])
+        for county in counties
+        for piece, polygon in enumerate(county.shape, start=1)
+    )
     assert_result(
-        geocode.geocode_all_layers_resumable(spark, database, str(tmp_path)),
-        "layer string, polygons bigint, pair_rows bigint, points bigint, occurrences bigint",
-        expected,
+        geocode.geocode_county_sample(spark, database),
+        "admin_id bigint, piece int, copy_no int, lat double, lon double",
+        [(*key, copy, *p) for p in model.points for key in pieces_at[p] for copy in (1, 2, 3)],
     )
