@@ -1,6 +1,6 @@
 """General helpers for building column expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -11,10 +11,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as a column that later filters read instead of computing it again.
+def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add ``value`` as a column that later filters read instead of computing it again.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which
-    repeats costly parsing. It can't push one below the generator that yields the value.
+    repeats costly work. It can't push one below a generator that passes the value on.
     """
-    return F.explode_outer(F.array(value))
+    computed = frame.select("*", value.alias("_computed"))
+    return computed.selectExpr("* EXCEPT (_computed)", f"explode_outer(array(_computed)) AS {name}")

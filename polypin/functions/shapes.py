@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from polypin.functions.columns import ColumnOrName, as_column
-from polypin.functions.coordinates import plain_zero, representable, usable
+from polypin.functions.coordinates import REPRESENTABLE_BELOW, plain_zero
 from polypin.functions.sphere import great_circle_m
 
 RING_TYPE = "array<struct<x: double, y: double>>"
@@ -99,8 +99,7 @@ def close_rings(shape: ColumnOrName = "shape") -> Column:
 
 def in_range(shape: ColumnOrName = "shape") -> Column:
     """Whether all positions are on the globe."""
-    west, east, south, north = extent(shape)
-    return usable(south, west) & usable(north, east)
+    return F.forall(positions(shape), lambda at: (F.abs(at["x"]) <= 180) & (F.abs(at["y"]) <= 90))
 
 
 def ring_fault(shape: ColumnOrName = "shape") -> Column:
@@ -119,9 +118,11 @@ def readable(shape: ColumnOrName = "shape") -> Column:
 
 def encloses(shape: ColumnOrName = "shape") -> Column:
     """Whether a shape has an inside at all: closed rings with representable positions."""
-    west, east, south, north = extent(shape)
-    closed = ~F.exists(rings(shape), is_open)
-    return closed & representable(south, west) & representable(north, east)
+
+    def representable(at: Column) -> Column:
+        return F.greatest(F.abs(at["x"]), F.abs(at["y"])) < REPRESENTABLE_BELOW
+
+    return ~F.exists(rings(shape), is_open) & F.forall(positions(shape), representable)
 
 
 def _position_text(place: Column) -> Column:

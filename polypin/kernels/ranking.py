@@ -4,7 +4,8 @@ import numpy as np
 
 from polypin.functions.sphere import EARTH_RADIUS_M
 
-_PAIRS_AT_ONCE = 1 << 20
+# Few enough to stay in the processor's cache.
+_PAIRS_AT_ONCE = 1 << 17
 
 
 def _unit_vectors(places: np.ndarray) -> np.ndarray:
@@ -24,10 +25,11 @@ def nearest_in_block(points: np.ndarray, sites: np.ndarray, count: int) -> list[
     Dot products shortlist the sites quickly. They are too blunt to order sites that are almost
     equally far, so the shortlist is generous and the haversine decides.
     """
-    count, site_vectors = min(count, len(sites)), _unit_vectors(sites)
+    count = min(count, len(sites))
+    point_vectors, site_vectors = _unit_vectors(points), _unit_vectors(sites).T.copy()
     step, found = max(1, _PAIRS_AT_ONCE // len(sites)), []
     for start in range(0, len(points), step):
-        closeness = np.einsum("pk,sk->ps", _unit_vectors(points[start : start + step]), site_vectors)
+        closeness = np.einsum("pk,ks->ps", point_vectors[start : start + step], site_vectors)
         threshold = np.partition(closeness, -count, axis=1)[:, [-count]]
         point, site = np.nonzero(closeness >= threshold - 1e-14)
         metres = _great_circle_m(points[start + point], sites[site])

@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polypin.functions.columns import computed_once
-
 _CROSSING_EDGES = """
     if(array_max(ring.x) - array_min(ring.x) <= 180, array(),
        filter(sequence(0, size(ring) - 2), i -> abs(ring[i].x - ring[i + 1].x) > 180))"""
@@ -65,5 +63,5 @@ def cut_at_antimeridian(rings: DataFrame) -> DataFrame:
     doesn't cross. Rings around a pole have no such parts and give no row.
     """
     keys = [name for name in rings.columns if name != "ring"]
-    crossings = rings.select("*", computed_once(F.expr(_CROSSING_EDGES)).alias("_crossings"))
+    crossings = rings.selectExpr("*", f"{_CROSSING_EDGES} AS _crossings")
     return crossings.select(*keys, F.inline(F.expr(_PIECES)))

@@ -3,13 +3,21 @@
 Two edges are compared only if they touch the same tile, and the comparison is generated code.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polypin.functions import shapes
 from polypin.operators import tiles
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.joins import lookup_join
+from polypin.operators.rays import where_covered
+from polypin.operators.sizing import Measured, measure
+
+# Within one layer, a pair of shapes is looked at from the side of the one with the finer tiles.
+_ONE_WAY = "_own_level > _level OR _own < _other"
 
 
 def _turn(edge: str, other: str, end: int) -> str:
@@ -85,19 +93,57 @@ def meeting_pairs(left: PolygonIndex, right: PolygonIndex | None = None) -> Data
     those within the first, each once. Two shapes meet exactly if their outlines do, or if one
     covers the first position of one of the other's rings.
     """
+
+    def meetings(own: PolygonIndex, other: PolygonIndex, wanted: str) -> DataFrame:
+        keys = F.struct(*own.attributes), F.struct(*other.attributes)
+        return _meetings(own, other, keys, wanted, partial(lookup_join, on=["_tile"]))
+
     if right is None:
-        found = _meetings(left, left, "_own_level > _level OR _own < _other").where("_own != _other")
-        return found.selectExpr("least(_own, _other) AS left", "greatest(_own, _other) AS right").distinct()
-    forward, backward = _meetings(left, right, "true"), _meetings(right, left, "_own_level > _level")
-    return forward.union(backward.select("_other", "_own")).toDF("left", "right").distinct()
+        return (
+            meetings(left, left, _ONE_WAY)
+            .where("_own != _other")
+            .selectExpr("least(_own, _other) AS left", "greatest(_own, _other) AS right")
+            .distinct()
+        )
+    backward = meetings(right, left, "_own_level > _level").select("_other", "_own")
+    return meetings(left, right, "true").union(backward).toDF("left", "right").distinct()
+
+
+def meeting_groups(index: PolygonIndex, group: str) -> DataFrame:
+    """Two columns of different values of the attribute ``group`` whose shapes meet.
+
+    A shape looks up which other groups share its tile, and only then their shapes. The shapes of
+    one group are never paired, however many of them lie on top of each other.
+    """
+    present = measure(index.tiles.frame.selectExpr("_tile", f"{group} AS _other").distinct())
+
+    def join_other_groups(probes: DataFrame, lookup: Measured) -> DataFrame:
+        aimed = lookup_join(probes, present, ["_tile"]).where("_own != _other")
+        return lookup_join(aimed, lookup, ["_tile", "_other"])
+
+    keys = F.col(group), F.col(group)
+    return _meetings(index, index, keys, _ONE_WAY, join_other_groups).distinct()
 
 
-def _meetings(own: PolygonIndex, other: PolygonIndex, wanted: str) -> DataFrame:
-    """Pairs in which the ``_other`` shape covers a ring's start or, if coarser, meets an edge."""
-    own_key = F.struct(*own.attributes).alias("_own")
-    other_key = F.struct(*other.attributes).alias("_other")
-    starts = own.layer.select(own_key, F.explode(shapes.rings()).alias("ring"))
-    covered = other.pairs(starts.selectExpr("_own", "ring[0].y AS lat", "ring[0].x AS lon"))
+def _meetings(
+    own: PolygonIndex,
+    other: PolygonIndex,
+    keys: tuple[Column, Column],
+    wanted: str,
+    join_tiles: Callable[[DataFrame, Measured], DataFrame],
+) -> DataFrame:
+    """The ``keys`` of shapes that meet, as ``_own`` and ``_other``, with repeats.
+
+    The other shape covers the start of a ring, or it has tiles no finer, satisfies ``wanted`` and
+    meets an edge.
+    """
+    own_key = keys[0].alias("_own")
+    lookup = other.tiles.frame.withColumn("_other", keys[1])
+    starts = own.layer.select(own_key, F.explode(shapes.rings()).alias("ring")).selectExpr(
+        "_own", "ring[0].y AS lat", "ring[0].x AS lon"
+    )
+    regions = other.tiles.narrowed(lookup.select("_tile", "_other", "_backdrop", "_edges"))
+    covered = where_covered(join_tiles(other.probes(starts), regions))
 
     probes = (
         own.tiles.frame.where("_edges IS NOT NULL")
@@ -106,13 +152,12 @@ def _meetings(own: PolygonIndex, other: PolygonIndex, wanted: str) -> DataFrame:
         .select(tiles.ancestor_key("_coarser"), own_key, "_level", "_edges")
         .toDF("_tile", "_own", "_own_level", "_own_edges")
     )
-    outlines = other.tiles.frame.where("_edges IS NOT NULL")
-    outlines = other.tiles.narrowed(outlines.select("_tile", other_key, "_level", "_edges"))
+    outlines = lookup.where("_edges IS NOT NULL").select("_tile", "_other", "_level", "_edges")
     touching = (
-        lookup_join(probes, outlines, ["_tile"])
+        join_tiles(probes, other.tiles.narrowed(outlines))
         .where(wanted)
         .selectExpr("_own", "_other", "_edges", "explode(_own_edges) AS a")
         .selectExpr("_own", "_other", "a", "explode(_edges) AS b")
         .where(_MEET)
     )
-    return touching.select("_own", "_other").union(covered.select("_own", other_key))
+    return touching.select("_own", "_other").union(covered.select("_own", "_other"))

@@ -6,10 +6,10 @@ number of times. Points are rows with ``lat`` and ``lon``; unusable ones match n
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polypin.functions.coordinates import usable
+from polypin.functions.coordinates import in_window, plain_point, usable
 from polypin.operators import tiles
 from polypin.operators.joins import lookup_join
 from polypin.operators.rays import where_covered
@@ -24,9 +24,15 @@ class TileIndex:
     """Stored ``covering_tiles`` that can be joined to any number of point tables."""
 
     def __init__(self, covering: DataFrame, attributes: list[str]):
-        key = F.expr(tiles.tile_key(*tiles.TILE_COLUMNS))
         self.attributes = attributes
-        self.tiles = measure(covering.withColumn("_tile", key), levels=F.collect_set("_level"))
+        self.tiles = measure(
+            covering.selectExpr("*", f"{tiles.tile_key(*tiles.TILE_COLUMNS)} AS _tile"),
+            levels=F.collect_set("_level"),
+            south=F.expr("min(_row / pow(2, _level))"),
+            north=F.expr("max((_row + 1) / pow(2, _level))"),
+            west=F.expr("min(_col / pow(2, _level))"),
+            east=F.expr("max((_col + 1) / pow(2, _level))"),
+        )
         self.levels = sorted(self.tiles.figures["levels"]) or [0]
 
     def pairs(self, points: DataFrame) -> DataFrame:
@@ -37,9 +43,20 @@ class TileIndex:
         ``points`` may be a stream.
         """
         lookup = self.tiles.narrowed(self.tiles.frame.drop(*tiles.TILE_COLUMNS))
-        probed = lookup_join(self._probes(points.where(usable())), lookup, ["_tile"])
+        probed = lookup_join(self.probes(points), lookup, ["_tile"])
         return where_covered(probed).select(*points.columns, *self.attributes)
 
+    def point_pairs(self, records: DataFrame) -> DataFrame:
+        """The ``pairs`` of the distinct ``lat, lon`` of the records, with -0.0 as 0.0.
+
+        Records far from every shape are dropped before the shuffle that makes them distinct. For
+        a sparse layer, such as buffers around sites, that is nearly all of them.
+        """
+        near = self.probes(records.select("lat", "lon"))
+        if self.tiles.is_small:
+            near = near.join(self.tiles.hinted.select("_tile"), "_tile", "left_semi")
+        return self.pairs(near.select(*plain_point()).distinct())
+
     def dissolved(self) -> "TileIndex":
         """An index without attributes that covers the same points, with few pairs even in a crowd.
 
@@ -51,19 +68,27 @@ class TileIndex:
         exposed = lookup_join(plain, hidden, ["_tile"], "left_anti")
         return TileIndex(inside.frame.unionByName(exposed), attributes=[])
 
-    def _probes(self, points: DataFrame) -> DataFrame:
+    def probes(self, points: DataFrame) -> DataFrame:
         """Each point with the key of every ``_tile`` in which it should be looked up."""
         keys = f"array({', '.join(map(tiles.point_tile_key, self.levels))})"
+        within = points.where(usable() & self._in_extent())
         if self.tiles.is_small:
-            return points.selectExpr("*", f"explode({keys}) AS _tile")
+            return within.selectExpr("*", f"explode_outer({keys}) AS _tile")
         return (
-            points.withColumn("_block", F.expr(tiles.point_tile_key(_BLOCK_LEVEL)))
+            within.withColumn("_block", F.expr(tiles.point_tile_key(_BLOCK_LEVEL)))
             .join(self._levels_by_block.hinted, "_block")
-            .selectExpr("*", f"posexplode({keys}) AS (_nth, _tile)")
+            .selectExpr("*", f"posexplode_outer({keys}) AS (_nth, _tile)")
             .where("getbit(_levels, _nth) = 1")
             .select(*points.columns, "_tile")
         )
 
+    def _in_extent(self) -> Column:
+        """Whether a point is in the box around all tiles, as a filter that reaches the scan."""
+        box = {side: self.tiles.figures[side] for side in ("south", "north", "west", "east")}
+        if not self.tiles.rows:
+            box = dict.fromkeys(box, 0.0)
+        return in_window("lat", "lon", **box)
+
     @cached_property
     def _levels_by_block(self) -> Measured:
         """For each block that holds a tile, one bit for each of ``levels`` that occurs in it."""

@@ -4,24 +4,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polypin.operators.joins import lookup_join
+from polypin.operators.sizing import measure
 from polypin.workspace import checkpoint
 
 # A frequent-items sketch that tracks k items errs by less than 3 / k of all rows.
 _TRACKED_PER_SHARE = 10
 
+# No task merges the sketches of more partitions than this.
+_PARTITIONS_PER_GROUP = 256
+
 
 def frequent_values(frame: DataFrame, one_in: int, name: str) -> DataFrame:
     """The distinct rows that make at least one in ``one_in`` of all rows, counted in ``name``.
 
-    A first pass fills a sketch of bounded size that can't miss such a row. A second pass counts
-    just the sketch's candidates, so the result doesn't depend on the order of the rows.
+    Such a row is that frequent in at least one group of partitions, whose sketch of bounded size
+    can't miss it. A second pass counts just the sketches' candidates, so the result is exact.
     """
     hashed = frame.withColumn("item", F.xxhash64(*frame.columns))
-    sketch = f"approx_top_k(item, {2 * one_in}, {_TRACKED_PER_SHARE * one_in}).item AS items"
-    candidates = hashed.selectExpr(sketch, "count(*) AS total").selectExpr("explode(items) AS item", "total")
-    counted = (
-        lookup_join(hashed, candidates, ["item"])
-        .groupBy(*frame.columns, "total")
+    sketch = F.expr(f"approx_top_k(item, {2 * one_in}, {_TRACKED_PER_SHARE * one_in}).item")
+    groups = measure(
+        hashed.groupBy(F.expr(f"spark_partition_id() DIV {_PARTITIONS_PER_GROUP} AS part")).agg(
+            sketch.alias("items"), F.count("*").alias("size")
+        ),
+        total=F.sum("size"),
+    )
+    candidates = groups.narrowed(groups.frame.selectExpr("explode(items) AS item"))
+    return checkpoint(
+        lookup_join(hashed, candidates, ["item"], "left_semi")
+        .groupBy(*frame.columns)
         .agg(F.count("*").alias(name))
+        .where(F.col(name) * one_in >= (groups.figures["total"] or 0))
     )
-    return checkpoint(counted.where(F.col(name) * one_in >= F.col("total")).drop("total"))

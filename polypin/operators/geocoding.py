@@ -21,15 +21,16 @@ def distinct_points(records: DataFrame) -> DataFrame:
     return records.where(usable()).select(*plain_point()).distinct()
 
 
-def geocode(points: DataFrame, layer: DataFrame, tile_degrees: float | None = None) -> DataFrame:
-    """One row per shape and point that it covers, for any layer; its rows may even repeat.
+def geocode(records: DataFrame, layer: DataFrame, tile_degrees: float | None = None) -> DataFrame:
+    """One row per shape and distinct coordinate that it covers. The layer's rows may even repeat.
 
     The columns are ``polygon_wkt``, the layer's attributes, ``point_wkt``, ``lat`` and ``lon``.
     ``tile_degrees`` is passed on to the ``PolygonIndex``.
     """
     added = {"_polygon": F.monotonically_increasing_id(), "polygon_wkt": shape_wkt()}
     described = measure(layer.where(shapes.encloses()).withColumns(added))
-    pairs = PolygonIndex(described.frame.select("_polygon", "shape"), tile_degrees).pairs(points)
+    index = PolygonIndex(described.frame.select("_polygon", "shape"), tile_degrees)
+    pairs = index.point_pairs(records)
     if not described.is_small:
         pairs = stage(pairs)
     matched = lookup_join(pairs, described.narrowed(described.frame.drop("shape")), ["_polygon"])

@@ -8,7 +8,7 @@ back to the rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polypin.functions.columns import computed_once
+from polypin.functions.columns import with_computed_once
 from polypin.functions.coordinates import usable
 from polypin.operators import rays, tiles
 from polypin.operators.containment import TileIndex
@@ -40,7 +40,7 @@ class Labeller:
         """Add ``name``: the sorted distinct labels of the covering shapes; empty if none covers."""
         if self._by_tile is None:
             labels = (
-                self.index.pairs(rows.select(*_POINT).distinct())
+                self.index.point_pairs(rows)
                 .groupBy(*_POINT)
                 .agg(F.expr(f"sort_array(collect_set({self._attribute})) AS _labels"))
             )
@@ -48,12 +48,10 @@ class Labeller:
             return labelled.select(*rows.columns, F.coalesce("_labels", F.array()).alias(name))
 
         probed, candidates = _with_candidates(rows, self._by_tile, self.index.levels)
-        found = ", ".join(
-            f"coalesce(filter({shapes}, shape -> {rays.covers('shape')}).label, array())"
-            for shapes in candidates
-        )
-        labels = computed_once(F.expr(f"sort_array(array_distinct(concat({found})))"))
-        return probed.select(*rows.columns, labels.alias(name))
+        found = f"concat({', '.join(map(_covering_labels, candidates))}) AS _found"
+        labels = F.expr("if(size(_found) > 1, sort_array(array_distinct(_found)), _found)")
+        labelled = with_computed_once(probed.selectExpr("*", found), name, labels)
+        return labelled.select(*rows.columns, name)
 
 
 class Zone:
@@ -69,14 +67,29 @@ class Zone:
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``name``: whether the row lies in the zone. It is never null."""
         if self._by_tile is None:
-            inside = self.index.pairs(rows.select(*_POINT).distinct()).distinct()
+            inside = self.index.point_pairs(rows).distinct()
             flagged = lookup_join(rows, inside.withColumn(name, F.lit(True)), _POINT, "left")
             return flagged.select(*rows.columns, F.isnotnull(name).alias(name))
 
         probed, candidates = _with_candidates(rows, self._by_tile, self.index.levels)
-        tests = [f"exists({shapes}, shape -> {rays.covers('shape')})" for shapes in candidates]
-        inside = computed_once(F.expr(f"({' OR '.join(tests)}) IS TRUE"))
-        return probed.select(*rows.columns, inside.alias(name))
+        inside = F.expr(" OR ".join(map(_any_covers, candidates)))
+        return with_computed_once(probed, name, inside).select(*rows.columns, name)
+
+
+def _covering_labels(shapes: str) -> str:
+    """SQL for the labels of those of a tile's shapes that cover the row. Most rows need no loop."""
+    return f"""
+        CASE WHEN {shapes} IS NULL THEN array()
+             WHEN size({shapes}) = 1 AND {shapes}[0]._edges IS NULL THEN array({shapes}[0].label)
+             ELSE filter({shapes}, shape -> {rays.covers("shape")}).label END"""
+
+
+def _any_covers(shapes: str) -> str:
+    """SQL for whether one of a tile's shapes covers the row."""
+    return f"""
+        CASE WHEN {shapes} IS NULL THEN false
+             WHEN {shapes}[0]._edges IS NULL THEN true
+             ELSE exists({shapes}, shape -> {rays.covers("shape")}) END"""
 
 
 def _shapes_by_tile(index: TileIndex, shapes: str) -> Measured | None:

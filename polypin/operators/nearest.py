@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from polypin import settings
 from polypin.functions.coordinates import usable
-from polypin.functions.sphere import great_circle_m, unit_vector
+from polypin.functions.sphere import AXES, great_circle_m, unit_vector
 from polypin.kernels.ranking import nearest_in_block
 from polypin.operators import cubes
 from polypin.operators.joins import lookup_join
@@ -27,14 +27,15 @@ from polypin.operators.sizing import measure
 from polypin.workspace import stage
 
 # A cube is settled when ranking it costs no more comparisons than this per point and site.
-COMPARISONS_PER_ROW = 200
+COMPARISONS_PER_ROW = 500
 
 # With no more sites than this to choose from, a point is simply compared with each.
 FEW_SITES = 32
 
 _SITE_COLUMNS = ("site_id", "site_lat", "site_lon")
 _FINEST_DEPTH = 19
-_MANY_SITES = 20_000
+_MANY_SITES = 1_000_000
+_HEATS_PER_LEADER = 8
 _TASK_ROWS_PER_POINT = 20
 
 
@@ -113,26 +114,28 @@ def _settle_cubes(
 ) -> tuple[list[int], DataFrame, DataFrame]:
     """The depths in use, the settled cubes with their number of ``points``, and their sites."""
     cube = [*within, "_cube"]
-    depth, depths, settled, shortlists = 0, [], [], []
+    depth, settled, shortlists = 0, {}, {}
     boxes = points.withColumn("_cube", _cube_at(0)).groupBy(*cube).agg(F.expr("count(*) AS points"))
-    located = sites.withColumn("_site", unit_vector("site_lat", "site_lon"))
-    candidates = measure(located.withColumn("_cube", _cube_at(0)))
+    located = sites.withColumns({"_site": unit_vector("site_lat", "site_lon"), "_cube": _cube_at(0)})
+    # Each site is about to be offered to many cubes, so even a short list needs every core.
+    candidates = measure(located.repartition(settings.shuffle_partitions(sites.sparkSession)))
     while True:
         cheap = f"double(points) * sites <= {COMPARISONS_PER_ROW} * (points + sites)"
         is_settled = "true" if depth == _FINEST_DEPTH else cheap
         site_counts = candidates.frame.groupBy(*cube).agg(F.expr("count(*) AS sites"))
-        sizes = boxes.select(*cube, "points").join(site_counts, cube)
-        sizes = measure(sizes, settled=F.expr(f"count_if({is_settled})"))
+        sizes = measure(
+            boxes.select(*cube, "points").join(site_counts, cube),
+            settled=F.expr(f"count_if({is_settled})"),
+        )
         if sizes.figures["settled"] or not sizes.rows:
-            depths.append(depth)
-            settled.append(sizes.frame.where(is_settled).withColumn("_depth", F.lit(depth)))
-            shortlists.append(candidates.frame.withColumn("_depth", F.lit(depth)))
+            settled[depth], shortlists[depth] = sizes.frame.where(is_settled), candidates.frame
         if sizes.figures["settled"] == sizes.rows:
-            return depths, reduce(DataFrame.unionByName, settled), reduce(DataFrame.unionByName, shortlists)
+            return list(settled), _with_depths(settled), _with_depths(shortlists)
 
         unsettled = sizes.narrowed(sizes.frame.where(f"NOT {is_settled}").select(*cube))
-        points = lookup_join(points.withColumn("_cube", _cube_at(depth)), unsettled, cube, "left_semi")
-        depth = min(depth + (2 if candidates.rows > _MANY_SITES or not depth else 3), _FINEST_DEPTH)
+        points = points.withColumn("_cube", _cube_at(depth))
+        points = lookup_join(points, unsettled, cube, "left_semi")
+        depth = _next_depth(depth, candidates.rows)
         children = measure(
             points.groupBy(*cube, _cube_at(depth).alias("_child")).agg(
                 F.expr("count(*) AS points"), *cubes.bounding_box("_at")
@@ -143,12 +146,33 @@ def _settle_cubes(
         boxes = children.frame.withColumn("_cube", F.col("_child"))
 
 
+def _with_depths(by_depth: dict[int, DataFrame]) -> DataFrame:
+    marked = [frame.withColumn("_depth", F.lit(depth)) for depth, frame in by_depth.items()]
+    return reduce(DataFrame.unionByName, marked)
+
+
+def _next_depth(depth: int, sites: int) -> int:
+    """The next depth offers each site to about 64 cubes, or to 16 if there are many sites."""
+    if depth == 0:
+        return 1
+    return min(depth + (2 if sites > _MANY_SITES else 3), _FINEST_DEPTH)
+
+
 def _strike_off(offered: DataFrame, cube: list[str], count: int) -> DataFrame:
-    """Drop the sites that the ``count`` sites nearest the middle of a box beat throughout it."""
-    closeness = F.expr(cubes.over_axes("(low.{0} + high.{0}) * _site.{0}"))
-    scored = offered.select(*cube, "site_id", "_site", closeness.alias("_closeness"))
-    leaders = first_per_group(scored, cube, [F.desc("_closeness"), "site_id"], count)
-    leaders = leaders.groupBy(*cube).agg(F.collect_list("_site").alias("_leaders"))
+    """Drop the sites that ``count`` leaders, sites near the middle of a box, beat throughout it.
+
+    Any distinct sites may lead. They are picked in heats, which needs no sort of all the sites.
+    """
+    closeness = cubes.over_axes("(low.{0} + high.{0}) * _site.{0}")
+    heat = F.pmod(F.xxhash64(*_SITE_COLUMNS), F.lit(_HEATS_PER_LEADER * count))
+    winner = [F.expr(f"max_by(_site.{axis}, {closeness}) AS {axis}") for axis in AXES]
+    ranked = "sort_array(collect_list(struct(closeness, x, y, z)), false)"
+    leaders = (
+        offered.groupBy(*cube, heat)
+        .agg(F.expr(f"max({closeness}) AS closeness"), *winner)
+        .groupBy(*cube)
+        .agg(F.expr(f"slice({ranked}, 1, {count}) AS _leaders"))
+    )
 
     def beaten_by(nth: int) -> str:
         lead = f"(get(_leaders, {nth}).{{0}} - _site.{{0}})"

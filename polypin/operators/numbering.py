@@ -32,7 +32,8 @@ def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> D
 
 def rank_descending(frame: DataFrame, value: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a larger ``value``, which is never null."""
-    numbered = number_rows(frame, [F.desc(value)], "_place")
+    # The hash lets the rows of a very common value spread over several ranges.
+    numbered = number_rows(frame, [F.desc(value), F.xxhash64(*frame.columns)], "_place")
     ranks = numbered.groupBy(value).agg(F.min("_place").alias(name))
     return lookup_join(numbered, ranks, [value]).select(*frame.columns, name)
 

@@ -7,7 +7,7 @@ count is null where none is needed: the point lies on an edge, or the tile is in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polypin.functions.columns import computed_once
+from polypin.functions.columns import with_computed_once
 
 # Spark interprets a loop over an array but compiles plain expressions, which is about three times
 # faster. With more edges than this written out, the JVM finds the method too long to compile.
@@ -28,23 +28,18 @@ def where_covered(probed: DataFrame) -> DataFrame:
     """The rows that pass the test against their columns ``_backdrop`` and ``_edges``.
 
     Most tiles have few edges, so the first ones are written out and a loop takes any others.
+    Working columns, whose names start with an underscore, are left for the caller to drop.
     """
-    unpacked, terms = [], ["nvl2(_edges, _backdrop, NULL)"]
+    others = f"slice(_edges, {_COMPILED_EDGES + 1}, size(_edges))"
+    unpacked = [f"if(size(_edges) > {_COMPILED_EDGES}, {others}, NULL) AS _others"]
+    terms = ["nvl2(_edges, _backdrop, NULL)"]
     for nth in range(_COMPILED_EDGES):
         for field in _EDGE_FIELDS:
             unpacked.append(f"coalesce(get(_edges, {nth}).{field}, {_NOWHERE}) AS _{nth}_{field}")
         terms.append(_crossings(f"_{nth}_"))
-    others = f"slice(_edges, {_COMPILED_EDGES + 1}, size(_edges))"
-    return (
-        probed.selectExpr("*", *unpacked)
-        .select(
-            *(name for name in probed.columns if name not in ("_backdrop", "_edges")),
-            F.expr(f"if(size(_edges) > {_COMPILED_EDGES}, {others}, NULL) AS _others"),
-            computed_once(F.expr(" + ".join(terms))).alias("_count"),
-        )
-        .where(_is_covered(f"nvl2(_others, {_count_over('_others', '_count')}, _count)"))
-        .drop("_others", "_count")
-    )
+    probed = probed.selectExpr("*", *unpacked)
+    counted = with_computed_once(probed, "_count", F.expr(" + ".join(terms)))
+    return counted.where(_is_covered(f"nvl2(_others, {_count_over('_others', '_count')}, _count)"))
 
 
 def _crossings(prefix: str) -> str:

@@ -21,6 +21,11 @@ def _delivered(spark: SparkSession, database: str) -> DataFrame:
     return read_table(spark, database, "shapefiles")
 
 
+def _delivered_records(spark: SparkSession, database: str) -> DataFrame:
+    deliveries = spread(_delivered(spark, database), shapefiles.BYTES_PER_SMALL_TASK)
+    return shapefiles.ShapefileTable(deliveries).records()
+
+
 @job
 def audit_shapefiles(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
     """Check each delivered shapefile for missing files, a wrong coordinate system, damage and type.
@@ -63,9 +68,9 @@ def read_shapefile_shapes(
 @job
 def read_shapefile_attributes(spark: SparkSession, database: str) -> DataFrame:
     """One row per field of every record of the sound shapefiles, with its name in snake case."""
-    records = shapefiles.ShapefileTable(spread(_delivered(spark, database))).records()
     return (
-        records.where("NOT deleted")
+        _delivered_records(spark, database)
+        .where("NOT deleted")
         .selectExpr("file_stem", "record_no", "posexplode(fields) AS (nth, field)")
         .selectExpr(
             "file_stem",
@@ -142,7 +147,7 @@ def layer_extents(spark: SparkSession, database: str) -> DataFrame:
     storable = inputs.records(spark, database).where(representable())
     points = storable.select(*plain_point()).distinct()
     admin_areas = inputs.admin_layer(spark, database, None, "admin_level")
-    delivered = shapefiles.ShapefileTable(_delivered(spark, database)).records()
+    delivered = _delivered_records(spark, database)
     return (
         boxes("protected_areas", F.lit("all"), inputs.protected_layer(spark, database))
         .union(boxes("admin_areas", F.col("admin_level"), admin_areas))

@@ -36,7 +36,7 @@ def geocode_shapefiles(spark: SparkSession, layer: str, output: str, database: s
     """
     folder = shapefiles.ShapefileFolder(spark, layer)
     records = checkpoint(shapefiles.polygons(folder.records()).select("fields", "shape"))
-    pairs = geocode(inputs.points(spark, database), shapefiles.as_layer(records))
+    pairs = geocode(inputs.records(spark, database), shapefiles.as_layer(records))
     fields = [
         F.col("attributes")[name].alias(f"layer_{name}" if name in pairs.columns else name)
         for name in pairs.schema["attributes"].dataType.names
@@ -49,7 +49,7 @@ def geocode_shapefiles(spark: SparkSession, layer: str, output: str, database: s
 
 def geocode_saved_layer(spark: SparkSession, layer: str, output: str, database: str) -> DataFrame:
     """Like ``geocode_shapefiles``, for a layer that a job has saved as a Parquet table."""
-    return save_result(geocode(inputs.points(spark, database), load_layer(spark, layer)), output)
+    return save_result(geocode(inputs.records(spark, database), load_layer(spark, layer)), output)
 
 
 @job
@@ -124,7 +124,7 @@ def _geocode_and_save(
     tile_degrees: float | None = None,
 ) -> DataFrame:
     spark = layer.sparkSession
-    pairs = geocode(inputs.points(spark, database), layer, tile_degrees)
+    pairs = geocode(inputs.records(spark, database), layer, tile_degrees)
     saved = save_result(pairs, output_folder(spark, output, "geocoded"), folder_by)
     return saved.drop("polygon_wkt", "point_wkt")
 
@@ -182,5 +182,6 @@ def geocode_tsv_round_trip(
     Area names hold tabs, quotes and line breaks, which plain TSV would turn into extra cells.
     """
     index = PolygonIndex(inputs.protected_layer(spark, database, "area_name", "listed_on"))
-    pairs = index.pairs(inputs.points(spark, database)).select(*index.attributes, "lat", "lon")
-    return save_tsv(pairs, output_folder(spark, output, "geocoded"))
+    pairs = index.point_pairs(inputs.records(spark, database))
+    path = output_folder(spark, output, "geocoded")
+    return save_tsv(pairs.select(*index.attributes, "lat", "lon"), path)

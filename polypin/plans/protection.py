@@ -7,12 +7,13 @@ and its results are handed to the listings afterwards, so copies never multiply
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from polypin import settings
 from polypin.functions import shapes
 from polypin.functions.coordinates import usable
+from polypin.operators.complexes import connected_shapes
 from polypin.operators.contacts import meeting_pairs, self_crossing
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.coverage import covered_surface
-from polypin.operators.graph import connected_components
 from polypin.operators.joins import lookup_join
 from polypin.operators.regions import planar_areas, trapezoids
 from polypin.operators.sizing import measure
@@ -61,8 +62,11 @@ def overlapping_area_pairs(spark: SparkSession, database: str) -> DataFrame:
     vertices = outlines.table.select("outline", shapes.vertex_digest().alias("vertices"))
     listings = measure(lookup_join(outlines.listings(), vertices, ["outline"]))
     a, b = (listings.frame.toDF(f"{end}_outline", f"{end}_id", f"{end}_vertices") for end in "ab")
+    # Each copy of an outline pairs with all the others, so the copies are dealt out to all tasks.
+    partners = lookup_join(a, met, ["a_outline"])
+    partners = partners.repartition(settings.shuffle_partitions(spark), "a_id", "b_outline")
     return (
-        lookup_join(lookup_join(a, met, ["a_outline"]), listings.narrowed(b), ["b_outline"])
+        lookup_join(partners, listings.narrowed(b), ["b_outline"])
         .where("a_outline != b_outline OR a_id < b_id")
         .selectExpr(
             "least(a_id, b_id) AS area_a",
@@ -145,7 +149,7 @@ def smallest_covering_area(spark: SparkSession, database: str) -> DataFrame:
         .join(sizes, "outline", "left")
         .withColumn("size", F.expr("greatest(size, 0)"))
     )
-    covered = PolygonIndex(outlines.layer).pairs(inputs.points(spark, database))
+    covered = PolygonIndex(outlines.layer).point_pairs(inputs.records(spark, database))
     return (
         lookup_join(covered, sound, ["outline"])
         .selectExpr("*", f"size <= {AREA_TIE}D * min(size) OVER (PARTITION BY lat, lon) AS ties")
@@ -164,8 +168,7 @@ def protected_area_complexes(
     """
     outlines = Outlines(spark, database)
     index = PolygonIndex(outlines.layer)
-    linked = connected_components(meeting_pairs(index).select("left.outline", "right.outline"))
-    linked = measure(linked.toDF("outline", "complex_id"))
+    linked = measure(connected_shapes(index).toDF("outline", "complex_id"))
 
     def with_complex(rows: DataFrame) -> DataFrame:
         joined = lookup_join(rows, linked, ["outline"], "left")

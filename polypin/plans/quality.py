@@ -71,7 +71,7 @@ def tag_occurrences(
 
 def _areas_per_point(spark: SparkSession, database: str) -> Measured:
     index = PolygonIndex(Outlines(spark, database).table.select("outline", "copies", "shape"))
-    covered = index.pairs(inputs.points(spark, database))
+    covered = index.point_pairs(inputs.records(spark, database))
     return measure(covered.groupBy("lat", "lon").agg(F.sum("copies").alias("areas")))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polypin.functions.columns import computed_once
+from polypin.functions.columns import with_computed_once
 from polypin.functions.coordinates import parse_number
 
 # The schema of a response. The service sends numbers now as numbers and now as text, so each value
@@ -33,7 +33,7 @@ def flatten_features(responses: DataFrame) -> DataFrame:
     features = F.try_variant_get("json", f"$.body.{FEATURES_PATH}", "array<variant>")
     status = "CASE WHEN nth >= 0 THEN 'found' WHEN readable THEN 'empty' ELSE 'unreadable' END"
     return (
-        responses.select("*", computed_once(F.try_parse_json(wrapped)).alias("json"))
+        with_computed_once(responses, "json", F.try_parse_json(wrapped))
         .withColumn("readable", readable)
         .select("*", F.posexplode_outer(F.when(F.col("readable"), features)).alias("nth", "feature"))
         .select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polypin.functions import shapes
-from polypin.functions.columns import computed_once
+from polypin.functions.columns import with_computed_once
 from polypin.functions.wkt import parse_wkt
 from polypin.workspace import save_table
 
@@ -18,7 +18,7 @@ WGS84_SRID = 4326
 
 def parse_outlines(table: DataFrame) -> DataFrame:
     """Add the ``shape`` that the column ``wkt`` spells, or null where it isn't well-formed."""
-    return table.select("*", computed_once(parse_wkt("wkt")).alias("shape"))
+    return with_computed_once(table, "shape", parse_wkt("wkt"))
 
 
 def layer_from_wkt(table: DataFrame) -> DataFrame:

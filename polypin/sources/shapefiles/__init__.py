@@ -1,6 +1,7 @@
 """Shapefiles, read from folders or from a table of file contents, and written to folders."""
 
 from polypin.sources.shapefiles.reader import (
+    BYTES_PER_SMALL_TASK,
     ShapefileFolder,
     ShapefileTable,
     as_layer,
@@ -10,6 +11,7 @@ from polypin.sources.shapefiles.reader import (
 from polypin.sources.shapefiles.writer import unpack_deliveries, write_shapefiles
 
 __all__ = [
+    "BYTES_PER_SMALL_TASK",
     "ShapefileFolder",
     "ShapefileTable",
     "as_layer",

@@ -5,7 +5,8 @@ Both sources offer ``files``, one row per shapefile with ``file_stem``, ``layer`
 ``record_no``, ``deleted``, ``shape`` (null for a null shape) and ``fields``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +21,13 @@ from polypin.operators.sizing import measure
 from polypin.sources.shapefiles.audit import BINARY_PARTS, PARTS, judge
 
 SLICE_BYTES = 16 * 1024 * 1024
+# Less than this is decoded sooner than another Python worker starts.
+BYTES_PER_SMALL_TASK = 512 * 1024
 MOST_FIELDS = 2048
 SOUND = "status = 'sound'"
 
 _LONGEST_PRJ_BYTES = 1024 * 1024
-_BYTES_PER_SMALL_TASK = 256 * 1024
+_RECORDS_PER_BATCH = 1024
 _FIELDS_TYPE = "array<struct<name string, raw_name string, type string, decimals int, value string>>"
 _DECLARED_TYPES = {
     "bigint": "type = 'N' AND decimals = 0",
@@ -73,7 +76,9 @@ class ShapefileFolder:
             for column, name in (("path", "path"), ("length", "size"))
         ]
         stem = F.regexp_replace("path", r"\.[^.]*\z", "").alias("stem")
-        grouped = listing.where(extension.isin(*PARTS)).groupBy(stem).agg(*located)
+        # No file is opened here, so the listing needs far fewer tasks than Spark would give it.
+        parts = listing.coalesce(settings.shuffle_partitions(spark)).where(extension.isin(*PARTS))
+        grouped = parts.groupBy(stem).agg(*located)
         named = grouped.select(
             F.substring_index("stem", "/", -2).alias("file_stem"),
             F.element_at(F.split("stem", "/"), -2).alias("layer"),
@@ -90,7 +95,7 @@ class ShapefileFolder:
 
         size = self._judged.figures["size"] or 0
         partitions = settings.shuffle_partitions(self.files.sparkSession)
-        tasks = max(size // slice_bytes, min(size // _BYTES_PER_SMALL_TASK, partitions), 1)
+        tasks = max(size // slice_bytes, min(size // BYTES_PER_SMALL_TASK, partitions), 1)
         slices = (
             self._judged.frame.where(which)
             .where("records > 0")
@@ -119,32 +124,41 @@ def _with_headers(located: DataFrame) -> DataFrame:
 
 
 def _decode(
-    ranges: DataFrame, sources: list[str], opener: Callable[[dict, Files], ReadRange]
+    ranges: DataFrame, sources: Sequence[str], opener: Callable[[dict, Files], ReadRange]
 ) -> DataFrame:
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, files = pa.string(), Files()
-        field = pa.struct(
-            {"name": text, "raw_name": text, "type": text, "decimals": pa.int32(), "value": text}
-        )
+    """The records from ``first`` up to ``stop`` of each row's shapefile, read ``step`` at a time."""
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        files = Files()
         for row in (row for batch in batches for row in batch.to_pylist()):
             for first in range(row["first"], row["stop"], row["step"]):
                 stop = min(first + row["step"], row["stop"])
-                numbers, deleted, shapes, fields = zip(*read_records(opener(row, files), first, stop))
-                yield pa.record_batch(
-                    {
-                        "file_stem": pa.repeat(row["file_stem"], len(numbers)),
-                        "layer": pa.repeat(row["layer"], len(numbers)),
-                        "record_no": pa.array(numbers, pa.int32()),
-                        "deleted": pa.array(deleted),
-                        "shape": write_shapes(shapes),
-                        "fields": pa.array(fields, pa.list_(field)),
-                    }
-                )
+                for record in read_records(opener(row, files), first, stop):
+                    yield row["file_stem"], row["layer"], *record
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_as_batch, batched(records(batches), _RECORDS_PER_BATCH))
 
     needed = ranges.select("file_stem", "layer", "first", "stop", "step", *sources)
     return needed.mapInArrow(decode, _RECORD_SCHEMA)
 
 
+def _as_batch(records: Sequence[tuple]) -> pa.RecordBatch:
+    stems, layers, numbers, deleted, shapes, fields = zip(*records)
+    text = pa.string()
+    field = {"name": text, "raw_name": text, "type": text, "decimals": pa.int32(), "value": text}
+    return pa.record_batch(
+        {
+            "file_stem": pa.array(stems, text),
+            "layer": pa.array(layers, text),
+            "record_no": pa.array(numbers, pa.int32()),
+            "deleted": pa.array(deleted),
+            "shape": write_shapes(shapes),
+            "fields": pa.array(fields, pa.list_(pa.struct(field))),
+        }
+    )
+
+
 def polygons(records: DataFrame) -> DataFrame:
     """The records that have a shape and aren't flagged as deleted."""
     return records.where("NOT deleted AND shape IS NOT NULL").drop("deleted")

@@ -40,7 +40,6 @@ SCHEMAS = {
     "land_area": "iso2c string, indicator_code string, obs_year int, obs_value double",
 }
 
-_SPREAD_BYTES_PER_TASK = 32 * 1024
 _SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
@@ -64,13 +63,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(table: DataFrame) -> DataFrame:
+def spread(table: DataFrame, bytes_per_task: int = 32 * 1024) -> DataFrame:
     """Share out a small table whose rows are costly to process, such as outlines.
 
     A larger table is returned as it is, because its scan already keeps all cores busy.
     """
     cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
+    tasks = min(cores, size // bytes_per_task)
     if tasks <= 1 or size >= cores * _SPREAD_BYTES_PER_CORE:
         return table
     return table.repartition(tasks)

@@ -10,7 +10,7 @@ from polypin.plans import inputs
 from polypin.registry import job
 from polypin.sources import shapefiles
 from polypin.sources.stored import AppendTable
-from polypin.sources.tables import read_table
+from polypin.sources.tables import read_table, spread
 from polypin.streaming.feed import drain, replay
 from polypin.workspace import checkpoint, output_folder
 
@@ -32,7 +32,7 @@ def stream_shapefile_arrivals(
     standing = inputs.records(spark, database, "occurrence_id")
 
     def geocode_batch(batch: DataFrame, version: int) -> None:
-        arrived = shapefiles.ShapefileTable(batch)
+        arrived = shapefiles.ShapefileTable(spread(batch, shapefiles.BYTES_PER_SMALL_TASK))
         layer = checkpoint(shapefiles.polygons(arrived.records()).select("file_stem", "record_no", "shape"))
         sound = arrived.files.where("status = 'sound'").selectExpr("file_stem", "NULL AS record_no")
         sizes = sound.union(layer.drop("shape")).groupBy("file_stem").agg(F.count("record_no").alias("polygons"))
