@@ -1,4 +1,4 @@
-"""The command line: geocode a folder of shapefiles, run any job by name, or list the jobs."""
+"""The command line: geocode a polygon layer, run any job by name, or list the jobs."""
 
 import argparse
 import inspect
@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from polypin.catalog import JOBS
-from polypin.plans.geocode import geocode_shapefiles
+from polypin.plans.geocode import geocode_saved_layer, geocode_shapefiles
 from polypin.registry import Job
 from polypin.session import local_session, submitted_session
 
 # A job's parameter becomes an option if it is annotated with one of these types.
 _OPTION_PARSERS = {int: int, float: float, str: str, str | None: str}
 
+_GEOCODERS = {"shapefile": geocode_shapefiles, "parquet": geocode_saved_layer}
+
 _DATABASE_HELP = "a catalog database, or a folder of Parquet tables"
 
 
@@ -28,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _geocode(arguments: argparse.Namespace) -> None:
     spark = _session(arguments, "geocode")
-    geocode_shapefiles(spark, arguments.layer, arguments.output, arguments.database)
+    _GEOCODERS[arguments.format](spark, arguments.layer, arguments.output, arguments.database)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -64,10 +66,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    geocode = commands.add_parser("geocode", help="match coordinates to a folder of shapefiles")
-    geocode.add_argument("layer", help="the folder of shapefiles")
+    geocode = commands.add_parser("geocode", help="match coordinates to a polygon layer")
+    geocode.add_argument("layer", help="the folder that holds the layer")
     geocode.add_argument("output", help="the TSV folder to write; an earlier one is replaced")
     geocode.add_argument("database", help=_DATABASE_HELP)
+    geocode.add_argument(
+        "--format", choices=_GEOCODERS, default="shapefile", help="default: %(default)s"
+    )
     geocode.set_defaults(command=_geocode)
 
     run = commands.add_parser("run", help="run a job by name")

@@ -73,6 +73,11 @@ def signed_area(ring: ColumnOrName) -> Column:
     return F.aggregate(ring_edges(ring), F.lit(0.0), add) / 2
 
 
+def oriented_area(shape: ColumnOrName = "shape") -> Column:
+    """The planar area of a shape whose outer rings run anticlockwise and whose holes don't."""
+    return F.aggregate(rings(shape), F.lit(0.0), lambda total, ring: total + signed_area(ring))
+
+
 def perimeter_m(shape: ColumnOrName = "shape") -> Column:
     """The sum of the great-circle distances between consecutive positions of all rings."""
 

@@ -54,7 +54,7 @@ def _ring_body(ring: Column) -> Column:
 
 
 def shape_wkt(shape: ColumnOrName = "shape") -> Column:
-    """A shape as POLYGON, or as MULTIPOLYGON if it has several; every coordinate is kept exactly."""
+    """A shape as POLYGON, or as MULTIPOLYGON if it has several, with exact coordinates."""
     bodies = F.transform(shape, lambda polygon: _bracketed(F.transform(polygon, _ring_body)))
     several = F.size(shape) > 1
     return F.concat(

@@ -35,7 +35,8 @@ class Files:
 
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         parts = _QUALIFIED.fullmatch(path)
-        root = f"{_ARROW_SCHEMES.get(parts['scheme'], parts['scheme'])}://{parts['authority'] or ''}/"
+        scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
+        root = f"{scheme}://{parts['authority'] or ''}/"
         if root not in self._roots:
             self._roots[root] = fs.FileSystem.from_uri(root)
         filesystem, prefix = self._roots[root]

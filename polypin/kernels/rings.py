@@ -18,6 +18,15 @@ def signed_area(ring: np.ndarray) -> float:
     return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
 
 
+def oriented(polygon: list[np.ndarray], *, outer_anticlockwise: bool) -> list[np.ndarray]:
+    """A polygon whose outer ring runs the given way round, and whose holes run the other way."""
+    wanted = [outer_anticlockwise, *[not outer_anticlockwise] * (len(polygon) - 1)]
+    return [
+        ring if (signed_area(ring) > 0) == anticlockwise else ring[::-1]
+        for ring, anticlockwise in zip(polygon, wanted)
+    ]
+
+
 def _sides(point: np.ndarray, tails: np.ndarray, heads: np.ndarray) -> tuple[bool, bool]:
     """Whether the point is on one of the edges, and whether a ray east crosses an odd number."""
     (x1, y1), (x2, y2) = (tails - point).T, (heads - point).T
@@ -77,7 +86,7 @@ def trace_rings(segments: Iterable[Segment]) -> list[np.ndarray]:
 
 
 def _continuations(boundary: list[Segment]) -> dict[Segment, Point]:
-    """Where to go after each step: at a junction, along the other side of the same covered wedge."""
+    """Where to go after each step: at a junction, along the other side of the covered wedge."""
     neighbours = defaultdict(list)
     for one, other in boundary:
         neighbours[one].append(other)

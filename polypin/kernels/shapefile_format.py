@@ -9,7 +9,7 @@ import numpy as np
 
 from polypin.functions.names import snake_case
 from polypin.kernels.arrays import Shape
-from polypin.kernels.rings import group_rings, signed_area
+from polypin.kernels.rings import group_rings, oriented, signed_area
 
 FILE_CODE, VERSION, POLYGON_TYPE = 9994, 1000, 5
 HEADER_BYTES, INDEX_ENTRY_BYTES, DBF_BLOCK_BYTES = 100, 8, 32
@@ -39,7 +39,9 @@ def read_records(
     ``read(extension, offset, length)`` fetches bytes, and only those of these records are fetched.
     A field is its name in snake case, its stored name, type letter and decimals, and its text.
     """
-    index = read("shx", HEADER_BYTES + first * INDEX_ENTRY_BYTES, (stop - first) * INDEX_ENTRY_BYTES)
+    index = read(
+        "shx", HEADER_BYTES + first * INDEX_ENTRY_BYTES, (stop - first) * INDEX_ENTRY_BYTES
+    )
     offsets, lengths = 2 * np.frombuffer(index, ">u4").astype(np.int64).reshape(-1, 2).T
     starts = offsets + INDEX_ENTRY_BYTES
     base = int(starts.min())
@@ -97,9 +99,7 @@ def write_geometry(shapes: Sequence[Shape]) -> tuple[bytes, bytes]:
     records, index, boxes, words = [], [], [], HEADER_BYTES // 2
     for number, shape in enumerate(shapes, start=1):
         rings = [
-            ring[::-1] if (signed_area(ring) > 0) == (nth == 0) else ring
-            for polygon in shape
-            for nth, ring in enumerate(polygon)
+            ring for polygon in shape for ring in oriented(polygon, outer_anticlockwise=False)
         ]
         positions = np.concatenate(rings).astype("<f8")
         boxes.append([*positions.min(axis=0), *positions.max(axis=0)])

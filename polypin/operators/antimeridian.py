@@ -46,7 +46,8 @@ _PIECES = f"""
 
 def assemble_rings(vertices: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One closed ``ring`` per key from rows with ``lon``, ``lat`` and their position ``order``."""
-    ordered = F.expr(f"sort_array(collect_list(struct({order}, struct(lon AS x, lat AS y) AS p))).p")
+    vertex = f"struct({order}, struct(lon AS x, lat AS y) AS position)"
+    ordered = F.expr(f"sort_array(collect_list({vertex})).position")
     closed = "if(ring[0] = ring[size(ring) - 1], ring, concat(ring, slice(ring, 1, 1))) AS ring"
     return vertices.groupBy(*keys).agg(ordered.alias("ring")).selectExpr(*keys, closed)
 

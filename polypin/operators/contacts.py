@@ -29,7 +29,7 @@ def _turn(edge: str, other: str, end: int) -> str:
 
 
 def _sides(edge: str, other: str) -> str:
-    """SQL that is -1 if the ends of ``other`` lie on both sides of ``edge``, 0 if one is in line."""
+    """SQL: -1 if the ends of ``other`` lie on both sides of ``edge``, 0 if one is in line."""
     return f"signum({_turn(edge, other, 1)}) * signum({_turn(edge, other, 2)})"
 
 
@@ -52,7 +52,7 @@ def _own_edge_pairs(layer: DataFrame) -> DataFrame:
 
 
 def self_crossing(layer: DataFrame) -> DataFrame:
-    """The attributes of the shapes in which two edges cross in a point that is an end of neither."""
+    """The attributes of the shapes in which two edges cross at an end of neither."""
     return _own_edge_pairs(layer).where(_CROSS).select(*tiles.attributes_of(layer)).distinct()
 
 

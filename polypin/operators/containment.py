@@ -26,7 +26,7 @@ class TileIndex:
     def __init__(self, covering: DataFrame, attributes: list[str]):
         self.attributes = attributes
         self.tiles = measure(
-            covering.selectExpr("*", f"{tiles.tile_key(*tiles.TILE_COLUMNS)} AS _tile"),
+            covering.withColumn("_tile", F.expr(tiles.tile_key(*tiles.TILE_COLUMNS))),
             levels=F.collect_set("_level"),
             south=F.expr("min(_row / pow(2, _level))"),
             north=F.expr("max((_row + 1) / pow(2, _level))"),

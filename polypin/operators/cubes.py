@@ -28,7 +28,7 @@ def cube_of(vector: str, side: float) -> Column:
 def with_cubes_between(
     frame: DataFrame, lows: Sequence[str], highs: Sequence[str], side: float, name: str
 ) -> DataFrame:
-    """Repeat each row for every cube, keyed as ``name``, that a box given as SQL per axis touches."""
+    """Repeat each row for every cube ``name`` that a box, given as SQL per axis, touches."""
     spread = frame
     for axis, low, high in zip(AXES, lows, highs):
         indexes = f"sequence(floor(({low}) / {side}D), floor(({high}) / {side}D))"

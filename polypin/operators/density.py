@@ -47,13 +47,13 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> Dat
     clusters = measure(_cube_clusters(cores, reach))
 
     others = counted.where(f"count < {min_points}")
-    beside = _near(others.where("count > 1"), cores, reach).selectExpr("lat", "lon", "_other AS cube")
+    beside = _near(others.where("count > 1"), cores, reach).withColumn("cube", F.col("_other"))
     edges = lookup_join(beside, clusters, ["cube"]).groupBy("lat", "lon").agg(F.min("cluster"))
-    labelled_others = others.join(edges.toDF("lat", "lon", "cluster"), ["lat", "lon"], "left")
+    labelled = others.join(edges.toDF("lat", "lon", "cluster"), ["lat", "lon"], "left")
     return (
         lookup_join(cores, clusters, ["cube"])
         .selectExpr("lat", "lon", "'core' AS role", "cluster")
-        .union(labelled_others.selectExpr("lat", "lon", "nvl2(cluster, 'edge', 'noise')", "cluster"))
+        .union(labelled.selectExpr("lat", "lon", "nvl2(cluster, 'edge', 'noise')", "cluster"))
     )
 
 

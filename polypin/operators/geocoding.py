@@ -54,4 +54,4 @@ def recover_records(geocoded: DataFrame, records: DataFrame) -> DataFrame:
         occupied = records.select(*point).distinct()
     unmatched = matches.frame.join(occupied, point, "left_anti")
     joined = lookup_join(records, matches, point).unionByName(unmatched, allowMissingColumns=True)
-    return joined.select(*geocoded.columns, *(name for name in records.columns if name not in point))
+    return joined.select(*geocoded.columns, *records.drop(*point).columns)

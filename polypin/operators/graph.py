@@ -99,7 +99,8 @@ def hops_from(links: DataFrame, seeds: DataFrame) -> DataFrame:
     reached = measure(reached, **totals)
     while True:
         sources = reached.narrowed(reached.frame.withColumnRenamed("node", "source"))
-        known = lookup_join(graph.frame, sources, ["source"], "left").fillna({"hops": -1, "seed": 0})
+        known = lookup_join(graph.frame, sources, ["source"], "left")
+        known = known.fillna({"hops": -1, "seed": 0})
         if blocks > 1:
             known = known.repartitionByRange(blocks, "place", "source", "target")
         else:
@@ -128,4 +129,6 @@ def _hops_within_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     cost[source[known]] = hops[known] * len(seeds) + seed_order
     cost = relax(source, target, cost, step=len(seeds))
     hops, seed_order = np.divmod(cost[cost != UNREACHED], len(seeds))
-    yield pa.record_batch({"node": nodes[cost != UNREACHED], "hops": hops, "seed": seeds[seed_order]})
+    yield pa.record_batch(
+        {"node": nodes[cost != UNREACHED], "hops": hops, "seed": seeds[seed_order]}
+    )

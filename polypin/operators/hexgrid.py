@@ -2,7 +2,8 @@
 
 Resolution r has 10 * 3 ** r + 2 cells. They are laid out on the twenty faces of an icosahedron and
 carried to the sphere by Snyder's equal-area projection (1992). A pentagon has five sixths of a
-hexagon's area.
+hexagon's area. The projection bends some edges slightly, so cells that are drawn through their
+corners alone are off: hexagons by a few percent, pentagons by up to a sixth.
 """
 
 import itertools
@@ -105,7 +106,7 @@ _TURN = """centre.x * (corners[0].y * c.z - corners[0].z * c.y)
 _ANGLE = f"atan2({_TURN}, {over_axes('(corners[0].{0} - centre.{0}) * (c.{0} - centre.{0})')})"
 _VERTEX_LIST = f"""concat(
     array(centre),
-    sort_array(transform(corners, c -> struct(pmod({_ANGLE}, 2 * pi()) AS angle, c AS corner))).corner,
+    sort_array(transform(corners, c -> struct(pmod({_ANGLE}, 2 * pi()) AS angle, c AS at))).at,
     array(corners[0]))"""
 
 

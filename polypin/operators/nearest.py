@@ -116,7 +116,9 @@ def _settle_cubes(
     cube = [*within, "_cube"]
     depth, settled, shortlists = 0, {}, {}
     boxes = points.withColumn("_cube", _cube_at(0)).groupBy(*cube).agg(F.expr("count(*) AS points"))
-    located = sites.withColumns({"_site": unit_vector("site_lat", "site_lon"), "_cube": _cube_at(0)})
+    located = sites.withColumns(
+        {"_site": unit_vector("site_lat", "site_lon"), "_cube": _cube_at(0)}
+    )
     # Each site is about to be offered to many cubes, so even a short list needs every core.
     candidates = measure(located.repartition(settings.shuffle_partitions(sites.sparkSession)))
     while True:

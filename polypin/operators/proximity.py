@@ -59,8 +59,9 @@ def outlines_in_reach(points: DataFrame, layer: DataFrame, block_degrees: float
         .selectExpr("*", f"{blocks(f'least({ends})', f'greatest({ends})')} AS _x")
         .selectExpr(*attributes_of(layer), "x1", "y1", "x2", "y2", block_key)
     )
+    reach_degrees = f"reach_m / {METRES_PER_DEGREE}D"
     probes = (
-        points.selectExpr("*", f"reach_m / {METRES_PER_DEGREE}D AS _dy", "cos(radians(lat)) AS _cos")
+        points.selectExpr("*", f"{reach_degrees} AS _dy", "cos(radians(lat)) AS _cos")
         .selectExpr("*", "least(_dy / _cos, 180) AS _dx")
         .selectExpr("*", "explode(array(lon, lon - 360, lon + 360)) AS _lon")
         .where("abs(_lon) - _dx <= 180 + 1e-9")

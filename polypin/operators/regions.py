@@ -5,6 +5,8 @@ the edges keep their order from west to east, and every second gap between them
 holds however rings are nested or directed, provided that no two edges of a shape cross.
 """
 
+from itertools import product, starmap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ _CORNERS = ("bottom", "top", "west0", "west1", "east0", "east1")
 
 
 def trapezoids(layer: DataFrame) -> DataFrame:
-    """Trapezoids from ``west0`` to ``east0`` at the ``bottom``, ``west1`` to ``east1`` at the ``top``.
+    """The trapezoids that make up each shape.
 
+    One spans ``west0`` to ``east0`` at its ``bottom``, and ``west1`` to ``east1`` at its ``top``.
     Each row of a shape's tiles is cut on its own, so a detailed shape is spread over many tasks.
     """
     keys = attributes_of(layer)
@@ -25,11 +28,7 @@ def trapezoids(layer: DataFrame) -> DataFrame:
     in_order = f"OVER (PARTITION BY {band}, bottom ORDER BY west0 + west1)"
     return (
         edges_by_row(layer)
-        .selectExpr(
-            *keys,
-            *("_row", "x1", "y1", "x2", "y2"),
-            "array(greatest(y1, _floor) + 0D, least(y2, _ceiling) + 0D) AS _span",
-        )
+        .selectExpr("*", "array(greatest(y1, _floor) + 0D, least(y2, _ceiling) + 0D) AS _span")
         .where("_span[0] < _span[1]")
         .groupBy(*keys, "_row")
         .agg(F.expr("collect_list(struct(x1, y1, x2, y2, _span)) AS _edges"))
@@ -114,20 +113,17 @@ def common_areas(left: DataFrame, right: DataFrame, block_degrees: float) -> Dat
         crossing = f"({low} * {low} + {high} * {high}) / abs({low} - {high})"
         return f"if({low} * {high} >= 0, abs({low} + {high}), {crossing}) / 2"
 
-    # Two intervals overlap by half of: the gaps between opposite ends minus those between like ends.
+    # Twice the overlap of two intervals: the gaps between opposite ends minus those of like ends.
     overlap = f"""({mean_gap("east", "west")} + {mean_gap("west", "east")}
         - {mean_gap("east", "east")} - {mean_gap("west", "west")}) / 2"""
+    sides = starmap(side_at, product("ab", ("west", "east"), ("bottom", "top")))
     keys = [name for name in (*left.columns, *right.columns) if name not in _CORNERS]
     return (
         lookup_join(by_block(left, "a"), by_block(right, "b"), ["_y", "_x"])
         .selectExpr("*", "greatest(a.bottom, b.bottom) AS _bottom", "least(a.top, b.top) AS _top")
         .where("_bottom < _top AND a.west < b.east AND b.west < a.east")
         .where(f"_y = floor(_bottom / {height}) AND _x = floor(greatest(a.west, b.west) / {width})")
-        .selectExpr(
-            *keys,
-            "_top - _bottom AS _height",
-            *(side_at(n, s, level) for n in "ab" for s in ("west", "east") for level in _CORNERS[:2]),
-        )
+        .selectExpr(*keys, "_top - _bottom AS _height", *sides)
         .groupBy(*keys)
         .agg(F.expr(f"sum(_height * {overlap}) AS area_deg2"))
     )

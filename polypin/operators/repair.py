@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from polypin.functions.shapes import SHAPE_TYPE
 from polypin.kernels.arrays import Shape, read_shapes, write_shapes
-from polypin.kernels.rings import Segment, group_rings, signed_area, trace_rings
+from polypin.kernels.rings import Segment, group_rings, oriented, signed_area, trace_rings
 from polypin.operators.contacts import edge_cuts
 from polypin.operators.tiles import attributes_of
 
@@ -37,10 +37,7 @@ def untangle(layer: DataFrame) -> DataFrame:
 
 def _redrawn(shape: Shape, cuts: list[list[float]]) -> Shape:
     rings = [ring for ring in trace_rings(_segments(shape, cuts)) if signed_area(ring) != 0]
-    return [
-        [ring if (signed_area(ring) > 0) == (nth == 0) else ring[::-1] for nth, ring in enumerate(p)]
-        for p in group_rings(rings)
-    ]
+    return [oriented(polygon, outer_anticlockwise=True) for polygon in group_rings(rings)]
 
 
 def _segments(shape: Shape, cuts: list[list[float]]) -> Iterator[Segment]:

@@ -1,69 +1,17 @@
-"""Converting shapes from the coordinate system that a .prj text names to WGS84 degrees.
+"""Converting shapes from other coordinate systems to WGS84 degrees.
 
 Positions become rows and are converted by column expressions, so a huge shape is shared by many
 tasks. The formulas are from Snyder, "Map projections: a working manual" (1987), and Karney,
 "Transverse Mercator with an accuracy of a few nanometers" (2011), there to the third order.
+As in both, an ellipsoid has the semi-major axis a, the flattening f and the eccentricity e.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polypin.kernels.geodesic import WGS84_INVERSE_FLATTENING, WGS84_SEMI_MAJOR_M
 from polypin.operators.antimeridian import assemble_rings, cut_at_antimeridian
 
-# The projections understood, with the names that .prj files give them.
-PROJECTION_NAMES = {
-    "equirectangular": "Equirectangular|Equidistant_Cylindrical|Plate_Carree",
-    "web_mercator": "Mercator_Auxiliary_Sphere|Popular_Visualisation_Pseudo_Mercator",
-    "mercator": "Mercator|Mercator_1SP|Mercator_2SP",
-    "transverse_mercator": "Transverse_Mercator|Gauss_Kruger",
-    "conformal_conic": "Lambert_Conformal_Conic(?:_[12]SP)?",
-}
-
-
-def coordinate_system(prj: str = "prj") -> Column:
-    """What a .prj text says, as a struct. Its ``conversion`` tells how well it can be converted.
-
-    That is 'exact'; 'approximate' if the datum is another than WGS84 and the text doesn't relate
-    the two, so that positions may be off by some hundred metres; or 'unsupported'.
-    """
-
-    def number(pattern: str) -> Column:
-        return F.regexp_extract(prj, rf"(?is){pattern}\s*,\s*([^,\]\s]+)", 1).try_cast("double")
-
-    def parameter(names: str, default: Column | float = 0.0) -> Column:
-        return F.coalesce(number(rf'PARAMETER\s*\[\s*"(?:{names})"'), F.lit(default))
-
-    text, named = F.col(prj), r'\s*\[\s*"[^"]*"'
-    projection = F.when(text.rlike(r"(?i)\A\s*GEOGCS"), "none")
-    projection = projection.when(text.rlike("(?i)Pseudo.Mercator"), "web_mercator")
-    for name, spellings in PROJECTION_NAMES.items():
-        projection = projection.when(text.rlike(rf'(?i)PROJECTION\s*\[\s*"(?:{spellings})"'), name)
-    shift = F.regexp_extract(prj, r"(?i)TOWGS84\s*\[([^\]]*)", 1)
-    semi_major, angle, length = number(f"SPHEROID{named}"), number(f"UNIT{named}"), number(f".*UNIT{named}")
-    related = text.rlike(r'(?i)DATUM\s*\[\s*"[^"]*WGS.?(19)?84') | (shift != "")
-    understood = projection.isNotNull() & (semi_major > 0) & (angle > 0) & (length > 0)
-    origin = parameter("latitude_of_origin|latitude_of_center")
-    first_parallel = parameter("standard_parallel_1", F.when(projection == "conformal_conic", origin).otherwise(0.0))
-    values = {
-        "conversion": F.when(understood & related, "exact").when(understood, "approximate").otherwise("unsupported"),
-        "projection": projection,
-        "a": semi_major,
-        "f": F.coalesce(F.try_divide(F.lit(1.0), number(rf"SPHEROID{named}\s*,[^,]*")), F.lit(0.0)),
-        "angle": angle,
-        "length": length,
-        "east0": parameter("false_easting"),
-        "north0": parameter("false_northing"),
-        "scale": parameter("scale_factor", 1.0),
-        "lon0": parameter("central_meridian|longitude_of_center") * angle,
-        "prime_meridian": F.coalesce(number(f"PRIMEM{named}"), F.lit(0.0)),
-        "lat0": origin * angle,
-        "lat1": first_parallel * angle,
-        "lat2": parameter("standard_parallel_2", first_parallel) * angle,
-        "shift": F.when(shift != "", F.split(shift, ",").try_cast("array<double>")),
-    }
-    return F.struct(*(value.alias(name) for name, value in values.items()))
-
 
 def to_wgs84(layer: DataFrame) -> DataFrame:
     """Convert each ``shape`` from the coordinate system in the column ``crs``, which is dropped.
@@ -102,17 +50,27 @@ def _radius(lat: str) -> str:
 
 
 def _isometric(lat: str) -> str:
+    """SQL for the isometric latitude, which is how far north Mercator's projection puts it."""
     return f"(asinh(tan({lat})) - e * atanh(e * sin({lat})))"
 
 
 def _series(coefficients: list[str], term: str) -> str:
+    """SQL for the sum of each coefficient times ``term``, with ``{0}`` as 2, 4, 6 and so on."""
     return " + ".join(f"({c}) * {term.format(2 * k)}" for k, c in enumerate(coefficients, start=1))
 
 
 # Series in the third flattening n, for the first three even multiples of an angle.
 _TO_RECTIFYING = ["-3 * n / 2 + 9 * n * n * n / 16", "15 * n * n / 16", "-35 * n * n * n / 48"]
-_FROM_GRID = ["n / 2 - 2 * n * n / 3 + 37 * n * n * n / 96", "n * n / 48 + n * n * n / 15", "17 * n * n * n / 480"]
-_FROM_CONFORMAL = ["2 * n - 2 * n * n / 3 - 2 * n * n * n", "7 * n * n / 3 - 8 * n * n * n / 5", "56 * n * n * n / 15"]
+_FROM_GRID = [
+    "n / 2 - 2 * n * n / 3 + 37 * n * n * n / 96",
+    "n * n / 48 + n * n * n / 15",
+    "17 * n * n * n / 480",
+]
+_FROM_CONFORMAL = [
+    "2 * n - 2 * n * n / 3 - 2 * n * n * n",
+    "7 * n * n / 3 - 8 * n * n * n / 5",
+    "56 * n * n * n / 15",
+]
 
 
 def _unproject(positions: DataFrame) -> DataFrame:
@@ -120,6 +78,8 @@ def _unproject(positions: DataFrame) -> DataFrame:
     meridian = "scale * a / (1 + n) * (1 + n * n / 4 + pow(n, 4) / 64)"
     two_parallels = f"""try_divide(
         ln({_radius("lat1")} / {_radius("lat2")}), {_isometric("lat2")} - {_isometric("lat1")})"""
+    origin_arc = f"lat0 + {_series(_TO_RECTIFYING, 'sin({0} * lat0)')}"
+    apex = f"try_divide(span, cone) * exp(cone * ({_isometric('lat1')} - {_isometric('lat0')}))"
     conformal = f"""CASE projection
         WHEN 'mercator' THEN atan(sinh(try_divide(north, span)))
         WHEN 'transverse_mercator' THEN asin(sin(xi1) / cosh(eta1))
@@ -149,12 +109,12 @@ def _unproject(positions: DataFrame) -> DataFrame:
             "*",
             f"scale * a * {_radius('lat1')} AS span",
             f"coalesce({two_parallels}, sin(lat1)) AS cone",
-            f"try_divide(north, {meridian}) + lat0 + {_series(_TO_RECTIFYING, 'sin({0} * lat0)')} AS xi",
+            f"try_divide(north, {meridian}) + {origin_arc} AS xi",
             f"try_divide(east, {meridian}) AS eta",
         )
         .selectExpr(
             "*",
-            f"try_divide(span, cone) * exp(cone * ({_isometric('lat1')} - {_isometric('lat0')})) AS apex",
+            f"{apex} AS apex",
             f"xi - ({_series(_FROM_GRID, 'sin({0} * xi) * cosh({0} * eta)')}) AS xi1",
             f"eta - ({_series(_FROM_GRID, 'cos({0} * xi) * sinh({0} * eta)')}) AS eta1",
         )

@@ -46,9 +46,10 @@ def gazetteer_centroids(spark: SparkSession, database: str) -> DataFrame:
 
 def land_areas(statistics: DataFrame) -> DataFrame:
     """``iso2, obs_year, area_km2`` for the years in use, with NaN as null."""
-    wanted = (F.col("indicator_code") == LAND_AREA_INDICATOR) & F.col("obs_year").isin(*LAND_AREA_YEARS)
-    return statistics.where(wanted).selectExpr(
-        "iso2c AS iso2", "obs_year", "nanvl(obs_value, NULL) AS area_km2"
+    return (
+        statistics.where(F.col("indicator_code") == LAND_AREA_INDICATOR)
+        .where(F.col("obs_year").isin(*LAND_AREA_YEARS))
+        .selectExpr("iso2c AS iso2", "obs_year", "nanvl(obs_value, NULL) AS area_km2")
     )
 
 
@@ -61,9 +62,13 @@ def centroid_table(
     published = (
         read_table(spark, database, "countryref")
         .where("place_type = 'country'")
-        .selectExpr("iso2", "iso3", "centroid_lon AS lon", "centroid_lat AS lat", "'countryref' AS source")
+        .selectExpr(
+            "iso2", "iso3", "centroid_lon AS lon", "centroid_lat AS lat", "'countryref' AS source"
+        )
+    )
+    known = read_table(spark, database, "country_list").selectExpr(
+        "iso2", "iso3", "title AS country_name"
     )
-    known = read_table(spark, database, "country_list").selectExpr("iso2", "iso3", "title AS country_name")
     latest_area = (
         land_areas(read_table(spark, database, "land_area"))
         .dropna()
@@ -81,7 +86,7 @@ def centroid_table(
 
 @job
 def flatten_gazetteer_features(spark: SparkSession, database: str) -> DataFrame:
-    """One row per candidate place in the gazetteer's responses; empty and failed ones stay visible."""
+    """One row per candidate place in the gazetteer's responses, or per empty or failed response."""
     return flatten_features(spread(read_table(spark, database, "gazetteer_responses")))
 
 
@@ -106,7 +111,9 @@ def build_gazetteer_centroids(
 
 
 @job
-def build_centroid_table(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
+def build_centroid_table(
+    spark: SparkSession, database: str, output: str | None = None
+) -> DataFrame:
     """Unite the centroids of both sources and add each country's name and land area.
 
     Saves the tables ``gazetteer`` and ``centroids``; the second is built from the first as saved.
@@ -118,7 +125,7 @@ def build_centroid_table(spark: SparkSession, database: str, output: str | None
 
 @job
 def land_area_of_centroid_countries(spark: SparkSession, database: str) -> DataFrame:
-    """The yearly land area of the countries that have a centroid, and whether it is large enough."""
+    """The yearly land area of the countries with a centroid, and whether it is large enough."""
     return (
         land_areas(read_table(spark, database, "land_area"))
         .join(centroid_table(spark, database).select("iso2").distinct(), "iso2", "left_semi")

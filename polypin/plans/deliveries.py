@@ -7,7 +7,7 @@ from polypin.functions import shapes
 from polypin.functions.coordinates import plain_point, representable
 from polypin.functions.wkt import shape_wkt
 from polypin.operators.joins import lookup_join
-from polypin.operators.reprojection import coordinate_system, to_wgs84
+from polypin.operators.reprojection import to_wgs84
 from polypin.plans import inputs
 from polypin.registry import job
 from polypin.sources import shapefiles
@@ -113,8 +113,9 @@ def reproject_shapefile_layer(
     can't be related to WGS84, and else 'exact'.
     """
     folder = output_folder(spark, output, "reprojected")
-    delivered, foreign = shapefiles.ShapefileTable(_delivered(spark, database)), "status = 'wrong_crs'"
-    files = checkpoint(delivered.files.where(foreign).withColumn("crs", coordinate_system()))
+    delivered = shapefiles.ShapefileTable(_delivered(spark, database))
+    foreign, crs = "status = 'wrong_crs'", shapefiles.coordinate_system()
+    files = checkpoint(delivered.files.where(foreign).withColumn("crs", crs))
     hopeless = files.where("crs.conversion = 'unsupported' OR records IS NULL").drop("crs")
     set_aside(hopeless, f"{folder}/unconverted", "shapefiles that can't be converted")
 

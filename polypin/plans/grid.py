@@ -1,4 +1,4 @@
-"""Maps on the worldwide hexagon grid.
+"""Jobs on the worldwide hexagon grid: making it, laying it over countries, mapping sampling effort.
 
 A record counts once in each cell that covers it, so one on an edge counts on both sides.
 """
@@ -7,24 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
-from polypin.functions.coordinates import plain_zero, usable
+from polypin.functions.coordinates import usable
 from polypin.operators import hexgrid
 from polypin.operators.containment import PolygonIndex
-from polypin.operators.graph import connected_components, hops_from
-from polypin.operators.joins import lookup_join
+from polypin.operators.graph import hops_from
 from polypin.operators.numbering import first_per_group
 from polypin.operators.regions import common_areas, planar_areas, trapezoids
 from polypin.operators.sizing import Measured, measure
 from polypin.plans import inputs
-from polypin.plans.layers import centroid_zone, land_cells
 from polypin.registry import job
 from polypin.sources.tables import read_table
-from polypin.workspace import checkpoint, output_folder, save_table, stage
+from polypin.workspace import checkpoint, stage
 
+# Overlaps of at most this many square degrees are slivers and not reported.
 SLIVER_DEG2 = 1e-6
 
-# A sketch has 2 ** 14 registers, for a standard error of 0.8 %.
-SKETCH_BITS = 14
+_PENTAGONS = 12
 
 
 @job
@@ -35,29 +33,37 @@ def construct_hex_grid(spark: SparkSession, database: str, spacing_km: float = 2
     their columns, and has its twelve pentagons in the same places.
     """
     vertices = read_table(spark, database, "hex_vertices")
-    finest = vertices.agg(F.max("res")).first()[0]
+    (finest,) = vertices.agg(F.max("res")).first()
     pentagons = (
         vertices.where(F.col("res") == finest)
         .groupBy("cell_id")
-        .agg(F.expr("count_if(centroid = 0) AS ring_rows"), F.expr("max_by(struct(lat, lon), centroid) AS centre"))
-        .where("ring_rows = 6")
+        .agg(
+            F.expr("count_if(centroid = 0) - 1 AS corners"),
+            F.expr("max_by(struct(lat, lon), centroid) AS centre"),
+        )
+        .where("corners = 5")
         .orderBy("cell_id")
         .select("centre.*")
-        .take(13)
+        .take(_PENTAGONS + 1)
     )
+    if len(pentagons) != _PENTAGONS:
+        pentagons = hexgrid.UPRIGHT_ICOSAHEDRON
     resolution = max(hexgrid.resolution_for(spacing_km), 0 if finest is None else finest + 1)
-    if len(pentagons) != 12:
-        return hexgrid.hex_grid(spark, resolution)
     return hexgrid.hex_grid(spark, resolution, pentagons)
 
 
 @job
 def country_hex_overlap(spark: SparkSession, database: str, resolution: int = 6) -> DataFrame:
-    """How much of each country lies in each cell, to carry figures from one layer to the other."""
+    """How much of each country lies in each cell, to carry figures from one layer to the other.
+
+    The common area is planar, in square degrees, and also given as a share of either shape.
+    """
+    country_layer = inputs.admin_layer(spark, database, "country", "admin_id", "iso3")
+    cell_layer = inputs.grid_layer(spark, database, resolution).drop("res")
     countries, cells = concurrently(
         spark,
-        lambda: checkpoint(trapezoids(inputs.admin_layer(spark, database, "country", "admin_id", "iso3"))),
-        lambda: checkpoint(trapezoids(inputs.grid_layer(spark, database, resolution).drop("res"))),
+        lambda: checkpoint(trapezoids(country_layer)),
+        lambda: checkpoint(trapezoids(cell_layer)),
     )
     return (
         common_areas(countries, cells, block_degrees=2 * hexgrid.cell_spacing_degrees(resolution))
@@ -65,7 +71,10 @@ def country_hex_overlap(spark: SparkSession, database: str, resolution: int = 6)
         .join(planar_areas(cells, "cell_area"), "cell_id")
         .join(planar_areas(countries, "country_area"), ["admin_id", "iso3"])
         .selectExpr(
-            *("admin_id", "cell_id", "iso3", "area_deg2"),
+            "admin_id",
+            "cell_id",
+            "iso3",
+            "area_deg2",
             "area_deg2 / country_area AS country_share",
             "area_deg2 / cell_area AS cell_share",
         )
@@ -74,211 +83,70 @@ def country_hex_overlap(spark: SparkSession, database: str, resolution: int = 6)
 
 @job
 def hex_cell_summary(spark: SparkSession, database: str) -> DataFrame:
-    """Records, coordinates, datasets and dates per cell at every resolution, empty cells included."""
+    """Map sampling effort: records, coordinates, datasets and dates per cell at every resolution.
+
+    Empty cells show zeros.
+    """
     cell = ["res", "cell_id"]
-    tile_degrees = inputs.grid_tile_degrees(spark, database, resolution=5)
-    index = PolygonIndex(inputs.grid_layer(spark, database), tile_degrees)
     visits = (
         inputs.records(spark, database, "datasetkey", "eventdate")
         .where(usable())
         .groupBy("lat", "lon", "datasetkey")
-        .agg(F.count("*").alias("records"), F.min("eventdate").alias("first"), F.max("eventdate").alias("last"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("eventdate").alias("first_date"),
+            F.max("eventdate").alias("last_date"),
+        )
+        # One visit of each coordinate stands for it. A coordinate has at most one per dataset.
+        .selectExpr("*", "row_number() OVER (PARTITION BY lat, lon ORDER BY datasetkey) AS nth")
     )
-    # Each coordinate goes along once more, without a dataset, so that coordinates can be counted.
-    visits = visits.unionByName(inputs.points(spark, database), allowMissingColumns=True)
-    summary = index.pairs(visits).groupBy(*cell).agg(
-        F.sum("records").alias("occurrences"),
-        F.expr("count_if(records IS NULL) AS points"),
-        F.count_distinct("datasetkey").alias("datasets"),
-        F.min("first").alias("first_date"),
-        F.max("last").alias("last_date"),
+    tile_degrees = inputs.grid_tile_degrees(spark, database, resolution=5)
+    summary = (
+        PolygonIndex(inputs.grid_layer(spark, database), tile_degrees)
+        .pairs(visits)
+        .groupBy(*cell)
+        .agg(
+            F.sum("records").alias("occurrences"),
+            F.expr("count_if(nth = 1) AS points"),
+            F.count_distinct("datasetkey").alias("datasets"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
     )
     return inputs.grid_cells(spark, database).select(*cell).join(summary, cell, "left").fillna(0)
 
 
 @job
-def land_grid_richness(spark: SparkSession, database: str, resolution: int = 5) -> DataFrame:
-    """Species and genera per land cell, and how completely the cell is sampled.
-
-    Completeness is Good's coverage: the share of identified records whose species was seen again.
-    """
-    on_land, cells = land_cells(spark, database, resolution)
-    taxa = (
-        cells.pairs(inputs.records(spark, database, "specieskey", "genuskey"))
-        .selectExpr("cell_id", "stack(2, true, specieskey, false, genuskey) AS (is_species, taxon)")
-        .groupBy("cell_id", "is_species", "taxon")
-        .count()
-    )
-    species = "is_species AND taxon IS NOT NULL"
-    richness = taxa.groupBy("cell_id").agg(
-        F.expr("sum(count) FILTER (WHERE is_species) AS occurrences"),
-        F.expr(f"count_if({species}) AS species"),
-        F.expr("count(taxon) FILTER (WHERE NOT is_species) AS genera"),
-        F.expr(f"count_if({species} AND count = 1) AS singletons"),
-        F.expr(f"sum(count) FILTER (WHERE {species}) AS identified"),
-    )
-    filled = on_land.select("cell_id").join(richness, "cell_id", "left").fillna(0)
-    return filled.withColumn("completeness", 1 - F.try_divide("singletons", "identified")).drop("identified")
-
-
-@job
-def top_species_per_cell(
-    spark: SparkSession, database: str, resolution: int = 5, count: int = 5
+def hops_to_sampled_cell(
+    spark: SparkSession, database: str, resolution: int = 6, times_mean: int = 10
 ) -> DataFrame:
-    """The most recorded species of each cell, leaving out records on country centroids."""
-    cells, centroids = concurrently(
-        spark, lambda: inputs.grid_index(spark, database, resolution), lambda: centroid_zone(spark, database)
-    )
-    records = inputs.identified_records(spark, database)
-    trusted = centroids.flag(records, "suspect").where("NOT suspect")
-    counts = checkpoint(cells.pairs(trusted).groupBy("cell_id", "specieskey").agg(F.count("*").alias("records")))
-    return (
-        first_per_group(counts, ["cell_id"], [F.desc("records"), "specieskey"], count, "rank")
-        .join(counts.groupBy("cell_id").agg(F.sum("records").alias("total")), "cell_id")
-        .selectExpr("cell_id", "rank", "specieskey", "records", "records / total AS share")
-    )
-
+    """Map data gaps: how many steps between neighbours each cell lies from a well-sampled one.
 
-def _neighbours(spark: SparkSession, database: str, resolution: int) -> Measured:
-    return measure(hexgrid.neighbours(inputs.grid_cells(spark, database, resolution)))
-
-
-def _sightings(spark: SparkSession, database: str, resolution: int) -> DataFrame:
-    """The ``count`` of records per ``specieskey``, null too, and set of covering ``cells``.
-
-    Keeping the set together lets later sums count a record on a shared edge once.
+    A cell is well sampled if it has at least ``times_mean`` the mean number of records. The
+    smallest such cell at that many steps is the ``nearest_cell_id``.
     """
-    return checkpoint(
-        inputs.grid_labeller(spark, database, resolution)
-        .label(inputs.records(spark, database, "specieskey"), "cells")
-        .where("size(cells) > 0")
-        .groupBy("cells", "specieskey")
-        .count()
-    )
-
-
-@job
-def hex_neighbourhood_richness(
-    spark: SparkSession, database: str, resolution: int = 6
-) -> DataFrame:
-    """A smoothed richness map: the species and records of each cell pooled with its neighbours'."""
-    cells = inputs.grid_cells(spark, database, resolution)
-    sightings, pools = concurrently(
-        spark,
-        lambda: _sightings(spark, database, resolution),
-        lambda: measure(hexgrid.neighbours(cells).union(cells.select("cell_id", "cell_id"))),
-    )
-    present = sightings.selectExpr("explode(cells) AS neighbour", "specieskey").dropna()
-    species = (
-        lookup_join(present, pools, ["neighbour"])
-        .groupBy("cell_id", "specieskey")
-        .agg(F.expr("max(int(neighbour = cell_id)) AS own_species"))
-        .withColumn("pooled_species", F.lit(1))
-    )
-    totals = (
-        sightings.groupBy("cells")
-        .agg(F.sum("count").alias("pooled_occurrences"))
-        .withColumn("neighbour", F.explode("cells"))
-    )
-    occurrences = lookup_join(totals, pools, ["neighbour"]).drop("neighbour").distinct()
-    figures = ("neighbours", "own_species", "pooled_species", "pooled_occurrences")
-    return (
-        pools.frame.selectExpr("cell_id", "int(neighbour != cell_id) AS neighbours")
-        .unionByName(species, allowMissingColumns=True)
-        .unionByName(occurrences, allowMissingColumns=True)
-        .groupBy("cell_id")
-        .agg(*(F.sum(name).alias(name) for name in figures))
-        .fillna(0)
-    )
 
+    def counted_cells() -> Measured:
+        index = inputs.grid_index(spark, database, resolution)
+        counts = index.pairs(inputs.records(spark, database)).groupBy("cell_id").count()
+        rings = inputs.grid_cells(spark, database, resolution)
+        placed = rings.selectExpr("cell_id", "ring[0].y AS place")
+        return measure(placed.join(counts, "cell_id", "left"), total=F.sum("count"))
 
-@job
-def species_range_patches(spark: SparkSession, database: str, resolution: int = 6) -> DataFrame:
-    """Each species' occupied cells as connected patches, to show split ranges and stray records."""
-    sightings, neighbours = concurrently(
-        spark,
-        lambda: _sightings(spark, database, resolution).where("specieskey IS NOT NULL"),
-        lambda: _neighbours(spark, database, resolution),
-    )
-    place = ["specieskey", "cell_id"]
-    # A species has at most one row per cell of the grid. Numbering its cells in one run keeps its
-    # links in one block of the graph, so that most patches are settled in the first pass.
-    occupied = checkpoint(
-        sightings.withColumn("cell_id", F.explode("cells"))
-        .groupBy(*place)
-        .agg(F.expr("collect_list(struct(cells, count)) AS sightings"))
-        .repartition("specieskey")
-        .sortWithinPartitions(*place)
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    nodes = occupied.select(*place, "node")
-    reaching = lookup_join(nodes, neighbours, ["cell_id"]).where("cell_id < neighbour")
-    links = reaching.selectExpr("specieskey", "neighbour AS cell_id", "node AS other").join(nodes, place)
-    patches = (
-        occupied.join(connected_components(links.select("other", "node")), "node", "left")
-        .selectExpr(*place, "coalesce(component, node) AS patch", "inline(sightings)")
-        .groupBy("specieskey", "patch", "cells", "count")
-        .agg(F.min("cell_id").alias("first_cell"), F.collect_list("cell_id").alias("members"))
-        .groupBy("specieskey", "patch")
-        .agg(
-            F.min("first_cell").alias("patch_id"),
-            F.expr("bigint(size(array_distinct(flatten(collect_list(members))))) AS cells"),
-            F.sum("count").alias("records"),
-        )
+    cells, neighbours = concurrently(
+        spark, counted_cells, lambda: inputs.grid_neighbours(spark, database, resolution)
     )
-    by_size = "PARTITION BY specieskey ORDER BY records DESC, patch_id"
-    return patches.drop("patch").selectExpr("*", f"row_number() OVER ({by_size}) = 1 AS is_main")
-
-
-@job
-def hops_to_sampled_cell(
-    spark: SparkSession, database: str, resolution: int = 6, times_mean: int = 10
-) -> DataFrame:
-    """How many cells away each cell lies from one with at least ``times_mean`` the mean count."""
-    index, neighbours = concurrently(
-        spark,
-        lambda: inputs.grid_index(spark, database, resolution),
-        lambda: _neighbours(spark, database, resolution),
-    )
-    counts = index.pairs(inputs.records(spark, database)).groupBy("cell_id").count()
-    cells = inputs.grid_cells(spark, database, resolution).selectExpr("cell_id", "ring[0].y AS place")
-    cells = measure(cells.join(counts, "cell_id", "left"), total=F.sum("count"))
-    enough = F.col("count") * cells.rows >= times_mean * (cells.figures["total"] or 0)
+    well_sampled = F.col("count") * cells.rows >= times_mean * (cells.figures["total"] or 0)
     links = neighbours.frame.join(cells.hinted, "cell_id")
     reached = hops_from(
         links.selectExpr("cell_id AS source", "neighbour AS target", "place"),
-        cells.frame.where(enough).select("cell_id"),
+        cells.frame.where(well_sampled).select("cell_id"),
     )
     return cells.frame.join(reached, F.col("cell_id") == F.col("node"), "left").selectExpr(
         "cell_id", "int(hops) AS hops", "seed AS nearest_cell_id"
     )
 
 
-@job
-def approx_cell_richness(
-    spark: SparkSession, database: str, output: str | None = None, resolution: int = 5
-) -> DataFrame:
-    """Estimate the distinct species and coordinates per cell.
-
-    One HyperLogLog sketch of each is saved per cell and dataset. ``richness_from_sketches`` answers
-    from these, for all datasets as here or for any choice of them.
-    """
-    records = inputs.records(spark, database, "datasetkey", "specieskey")
-    point = F.xxhash64(plain_zero("lat"), plain_zero("lon"))
-    sketches = inputs.grid_index(spark, database, resolution).pairs(records).groupBy("cell_id", "datasetkey").agg(
-        F.count("*").alias("occurrences"),
-        F.hll_sketch_agg("specieskey", SKETCH_BITS).alias("species"),
-        F.hll_sketch_agg(point, SKETCH_BITS).alias("points"),
-    )
-    return richness_from_sketches(save_table(sketches, output_folder(spark, output, "cell-sketches")))
-
-
-def richness_from_sketches(sketches: DataFrame) -> DataFrame:
-    """Combine saved sketches into ``occurrences``, ``species`` and ``points`` per cell."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("species", "points")]
-    return sketches.groupBy("cell_id").agg(F.sum("occurrences").alias("occurrences"), *estimates)
-
-
 @job
 def thin_occurrences_by_cell(
     spark: SparkSession, database: str, resolution: int = 6, count: int = 5, seed: int = 0
@@ -286,11 +154,15 @@ def thin_occurrences_by_cell(
     """Draw at most ``count`` records per species and cell, to even out sampling bias.
 
     Records are drawn by a hash of their id, so all are equally likely and the draw can be repeated.
+    A record on an edge belongs to the cell with the smaller id.
     """
     group = ["specieskey", "cell_id"]
-    records = inputs.identified_records(spark, database, "occurrence_id")
-    labelled = inputs.grid_labeller(spark, database, resolution).label(records, "cells")
-    placed = stage(labelled.selectExpr("specieskey", "get(cells, 0) AS cell_id", "occurrence_id")).dropna()
+    placed = stage(
+        inputs.grid_labeller(spark, database, resolution)
+        .label(inputs.identified_records(spark, database, "occurrence_id"), "cells")
+        .selectExpr("specieskey", "get(cells, 0) AS cell_id", "occurrence_id")
+        .where("cell_id IS NOT NULL")
+    )
     lottery = [F.xxhash64("occurrence_id", F.lit(seed)), "occurrence_id"]
     return (
         first_per_group(placed, group, lottery, count, "draw_no")

@@ -8,8 +8,9 @@ from polypin.functions.names import snake_case
 from polypin.operators.antimeridian import assemble_rings, cut_at_antimeridian, surrounds_pole
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.geocoding import distinct_points
-from polypin.operators.hexgrid import cell_spacing_degrees
+from polypin.operators.hexgrid import cell_spacing_degrees, neighbours
 from polypin.operators.labelling import Labeller
+from polypin.operators.sizing import Measured, measure
 from polypin.sources.layers import layer_from_wkt
 from polypin.sources.tables import estimated_bytes, read_table, spread
 
@@ -19,7 +20,9 @@ _MANY_RECORDS_BYTES = 64 * 1024 * 1024
 
 def located(table: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The given columns of a table with decimal coordinates, and those as ``lat`` and ``lon``."""
-    return table.select(*columns, F.expr("decimallatitude AS lat"), F.expr("decimallongitude AS lon"))
+    return table.select(
+        *columns, F.expr("decimallatitude AS lat"), F.expr("decimallongitude AS lon")
+    )
 
 
 def as_sites(places: DataFrame) -> DataFrame:
@@ -110,6 +113,11 @@ def grid_cells(spark: SparkSession, database: str, *resolutions: int) -> DataFra
     return grid_rings(spark, database, *resolutions).where(~surrounds_pole())
 
 
+def grid_neighbours(spark: SparkSession, database: str, resolution: int) -> Measured:
+    """``cell_id`` and ``neighbour`` for the cells of one resolution that share an edge."""
+    return measure(neighbours(grid_cells(spark, database, resolution)))
+
+
 def grid_layer(spark: SparkSession, database: str, *resolutions: int) -> DataFrame:
     """``res``, ``cell_id`` and ``shape``; a cell cut at the antimeridian has a row per piece."""
     return cut_at_antimeridian(grid_rings(spark, database, *resolutions)).drop("piece")

@@ -39,13 +39,16 @@ def centroid_sites(spark: SparkSession, database: str) -> DataFrame:
 
 def institution_sites(spark: SparkSession, database: str) -> DataFrame:
     """The located institutions: ``institution_id, type, iso3, source, lat, lon``."""
-    columns = ("institution_id", "institution_type AS type", "country AS iso3", "source_name AS source")
+    columns = (
+        "institution_id", "institution_type AS type", "country AS iso3", "source_name AS source"
+    )
     return inputs.institutions(spark, database, *map(F.expr, columns)).where(_can_be_buffered())
 
 
 def centroid_rings(spark: SparkSession, database: str) -> DataFrame:
     """``centroid_sites`` with an ``id`` and the uncut ``ring`` around each."""
-    sites = number_rows(centroid_sites(spark, database), ["iso2", "iso3", "source", "lon", "lat"], "id")
+    order = ["iso2", "iso3", "source", "lon", "lat"]
+    sites = number_rows(centroid_sites(spark, database), order, "id")
     return with_buffer_ring(sites, SITE_RADIUS_M).drop("lat", "lon")
 
 
@@ -125,15 +128,22 @@ def _save_buffers(rings: DataFrame, path: str) -> DataFrame:
 def build_country_centroid_layer(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
-    """Save the layer of 2 km buffers around the centroids of large countries; return its corners."""
-    return _save_buffers(centroid_rings(spark, database), output_folder(spark, output, "centroid-layer"))
+    """Save the layer of 2 km buffers around the centroids of countries of 10,000 km² or more.
+
+    The saved layer is read back and checked. Returns the twenty corners of each buffer.
+    """
+    path = output_folder(spark, output, "centroid-layer")
+    return _save_buffers(centroid_rings(spark, database), path)
 
 
 @job
 def build_institution_layer(
     spark: SparkSession, database: str, output: str | None = None
 ) -> DataFrame:
-    """Save the layer of 2 km buffers around zoos, herbaria and the like; return its corners."""
+    """Save the layer of 2 km buffers around zoos, herbaria and the like.
+
+    The saved layer is read back and checked. Returns the twenty corners of each buffer.
+    """
     path = output_folder(spark, output, "institution-layer")
     return _save_buffers(institution_rings(spark, database), path)
 
@@ -163,10 +173,11 @@ def build_hex_layer(spark: SparkSession, database: str, output: str | None = Non
 def build_land_grid_layer(
     spark: SparkSession, database: str, output: str | None = None, resolution: int = 5
 ) -> DataFrame:
-    """Save the layer of the whole grid cells that touch land, with the countries that each meets."""
+    """Save the layer of the whole grid cells that touch land, with the countries each meets."""
     on_land, cells = land_cells(spark, database, resolution)
-    whole = cells.layer.groupBy("cell_id").agg(F.expr("flatten(sort_array(collect_list(shape))) AS shape"))
-    saved = save_layer(on_land.join(whole, "cell_id"), output_folder(spark, output, "land-grid-layer"))
+    all_pieces = F.expr("flatten(sort_array(collect_list(shape))) AS shape")
+    layer = on_land.join(cells.layer.groupBy("cell_id").agg(all_pieces), "cell_id")
+    saved = save_layer(layer, output_folder(spark, output, "land-grid-layer"))
     return saved.withColumn("wkt", shape_wkt()).drop("shape")
 
 

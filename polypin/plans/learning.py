@@ -64,31 +64,45 @@ def learn_bad_georeferences(
     """
     folder = output_folder(spark, output, "georeference-model")
     records = stage(_warning_patterns(spark, database))
-    counts = records.groupBy("pattern", "split", "label").agg(F.count("*").alias("weight"))
     signs = [f"double(getbit(pattern, {bit})) AS {name}" for bit, name in enumerate(WARNING_SIGNS)]
-    # There are at most 2 ** 15 patterns. In one fixed order they always give the same model.
-    counts = checkpoint(counts.repartition(1).sortWithinPartitions(*counts.columns).selectExpr("*", *signs))
-
-    # Half a record of each label keeps the model defined while curators have labelled nothing.
-    prior = spark.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
-    training = counts.where("split = 'train'").unionByName(prior, allowMissingColumns=True).fillna(0.0)
-    learner = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5)
-    features = VectorAssembler(inputCols=list(WARNING_SIGNS), outputCol="features")
-    Pipeline(stages=[features, learner]).fit(training.coalesce(1)).write().overwrite().save(f"{folder}/model")
+    counts = checkpoint(
+        records.groupBy("pattern", "split", "label")
+        .agg(F.count("*").alias("weight"))
+        # There are at most 2 ** 15 patterns. In one fixed order they always give the same model.
+        .repartition(1)
+        .sortWithinPartitions("pattern", "split", "label")
+        .selectExpr("*", *signs)
+    )
+    _fit(counts.where("split = 'train'")).write().overwrite().save(f"{folder}/model")
 
-    scored = PipelineModel.load(f"{folder}/model").transform(counts)
-    scored = checkpoint(scored.select(*counts.columns[:4], vector_to_array("probability")[1].alias("score")))
+    score = vector_to_array("probability")[1].alias("score")
+    predicted = PipelineModel.load(f"{folder}/model").transform(counts)
+    scored = checkpoint(predicted.select("pattern", "split", "label", "weight", score))
     _report_quality(scored.where("split = 'test'"), f"{folder}/quality")
     scores = scored.select("pattern", "score").distinct()
     return lookup_join(records, scores, ["pattern"]).select("occurrence_id", "split", "score")
 
 
+def _fit(counts: DataFrame) -> PipelineModel:
+    """A model of ``label`` from the warning signs of rows that stand for ``weight`` records."""
+    # Half a record of each label keeps the model defined while curators have labelled nothing.
+    labels = counts.sparkSession.range(2, numPartitions=1)
+    prior = labels.selectExpr("double(id) AS label", "0.5D AS weight")
+    training = counts.unionByName(prior, allowMissingColumns=True).fillna(0.0).coalesce(1)
+    features = VectorAssembler(inputCols=list(WARNING_SIGNS), outputCol="features")
+    learner = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5)
+    return Pipeline(stages=[features, learner]).fit(training)
+
+
 def _report_quality(held_out: DataFrame, path: str) -> None:
+    """Save and log the area under the ROC curve, which is null without held-out records."""
     tested = held_out.agg(F.sum("weight")).first()[0] or 0
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="weight", numBins=0)
-    area = evaluator.evaluate(held_out) if tested else None
-    quality = [F.lit(tested).cast("bigint").alias("records"), F.lit(area).cast("double").alias("roc_area")]
-    save_table(held_out.sparkSession.range(0, 1, numPartitions=1).select(*quality), path)
+    roc = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="weight", numBins=0)
+    area = roc.evaluate(held_out) if tested else None
+    quality = held_out.sparkSession.range(1, numPartitions=1).select(
+        F.lit(tested).cast("bigint").alias("records"), F.lit(area).cast("double").alias("roc_area")
+    )
+    save_table(quality, path)
     log.info("The area under the ROC curve is %s on %d held-out records.", area, tested)
 
 
@@ -101,9 +115,9 @@ def _warning_patterns(spark: SparkSession, database: str) -> DataFrame:
     )
     own = ("occurrence_id", "georeference_ok", "basisofrecord", "coordinateuncertaintyinmeters")
     records = inputs.records(spark, database, *own, inputs.stated_country()).where(usable())
-    records = countries.label(lookup_join(records, surroundings, ["lat", "lon"], "left"), "covering")
+    records = lookup_join(records, surroundings, ["lat", "lon"], "left")
     bits = [f"if({sign}, {1 << bit}, 0)" for bit, sign in enumerate(WARNING_SIGNS.values())]
-    return records.selectExpr(
+    return countries.label(records, "covering").selectExpr(
         "occurrence_id",
         f"""CASE WHEN georeference_ok IS NULL THEN 'unlabelled'
                  WHEN occurrence_id % {TEST_ONE_IN} = 0 THEN 'test' ELSE 'train' END AS split""",
@@ -113,11 +127,13 @@ def _warning_patterns(spark: SparkSession, database: str) -> DataFrame:
 
 
 def _notable_points(spark: SparkSession, database: str) -> Measured:
-    """The coordinates that are ``crowded`` or near a site, with the distance to each kind of site."""
+    """The coordinates that are ``crowded`` or near a site, with the distance to each kind."""
     points = inputs.records(spark, database).where(usable()).groupBy("lat", "lon").count()
     points = measure(points, total=F.sum("count"))
     centroids = read_table(spark, database, "countryref").selectExpr(
-        "if(place_type ILIKE 'country', 'country', 'province') AS kind", "centroid_lat AS lat", "centroid_lon AS lon"
+        "if(place_type ILIKE 'country', 'country', 'province') AS kind",
+        "centroid_lat AS lat",
+        "centroid_lon AS lon",
     )
     sites = centroids.union(inputs.institutions(spark, database, F.lit("institution"))).distinct()
     near = within_distance(points.frame, inputs.as_sites(sites), SITE_RADIUS_M)
@@ -127,7 +143,9 @@ def _notable_points(spark: SparkSession, database: str) -> Measured:
         for kind in ("country", "province", "institution")
     ]
     notable = near.unionByName(points.frame.where(crowded), allowMissingColumns=True)
-    return measure(notable.groupBy("lat", "lon").agg(F.bool_or(crowded).alias("crowded"), *distances))
+    return measure(
+        notable.groupBy("lat", "lon").agg(F.bool_or(crowded).alias("crowded"), *distances)
+    )
 
 
 @job

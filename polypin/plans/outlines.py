@@ -26,7 +26,11 @@ def _text_fault() -> Column:
 def split_multipolygons(spark: SparkSession, database: str) -> DataFrame:
     """The single polygons of the protected areas, each with its area's attributes."""
     return split_polygons(inputs.protected_layer(spark, database, "designation", "iso3")).select(
-        *("area_id", "piece", "pieces", "designation", "iso3"),
+        "area_id",
+        "piece",
+        "pieces",
+        "designation",
+        "iso3",
         (F.size(shapes.rings()) - 1).alias("holes"),
         F.size(shapes.positions()).alias("vertices"),
         *shapes.extent(),
@@ -73,34 +77,42 @@ def repair_polygons(spark: SparkSession, database: str, output: str | None = Non
     flat = mended.where("shape IS NULL").selectExpr("area_id", "'no_area' AS reason")
     lost = parsed.where("reason IS NOT NULL").select("area_id", "reason").union(flat)
     set_aside(lost, f"{folder}/unrepaired", "areas that couldn't be repaired")
-    area = F.aggregate(shapes.rings(), F.lit(0.0), lambda total, ring: total + shapes.signed_area(ring))
     return save_layer(mended.where("shape IS NOT NULL"), f"{folder}/layer").select(
-        "area_id", "rings_closed", area.alias("area_deg2"), shape_wkt().alias("wkt")
+        "area_id",
+        "rings_closed",
+        shapes.oriented_area().alias("area_deg2"),
+        shape_wkt().alias("wkt"),
     )
 
 
 @job
 def measure_polygons(spark: SparkSession, database: str) -> DataFrame:
-    """The surface, perimeter and centroid of all admin areas and of the sound protected areas."""
+    """The surface, perimeter and centroid of all admin areas and of the sound protected areas.
+
+    Surface and perimeter are on the sphere. The centroid is the centre of mass in the plane of
+    longitude and latitude, and null for an outline without area.
+    """
+    key = ["origin", "id"]
     admin = inputs.admin_layer(spark, database, None, "admin_id")
     protected = inputs.protected_layer(spark, database)
-    sound = protected.join(self_crossing(protected), "area_id", "left_anti")
     layer = checkpoint(
         admin.selectExpr("'admin_areas' AS origin", "admin_id AS id", "shape").union(
-            sound.selectExpr("'protected_areas'", "area_id", "shape")
+            protected.selectExpr("'protected_areas' AS origin", "area_id AS id", "shape")
         )
     )
-    perimeters = layer.select("origin", "id", (shapes.perimeter_m() / 1000).alias("perimeter_km"))
-    return perimeters.join(region_measures(layer), ["origin", "id"], "left").selectExpr(
-        "origin", "id", "coalesce(area_km2, 0) AS area_km2", "perimeter_km", "centroid_lon", "centroid_lat"
+    crossing = self_crossing(layer.where("origin = 'protected_areas'"))
+    sound = lookup_join(layer, crossing, key, "left_anti")
+    perimeters = sound.select(*key, (shapes.perimeter_m() / 1000).alias("perimeter_km"))
+    return perimeters.join(region_measures(sound), key, "left").selectExpr(
+        *key, "coalesce(area_km2, 0) AS area_km2", "perimeter_km", "centroid_lon", "centroid_lat"
     )
 
 
 @job
 def simplify_polygons(spark: SparkSession, database: str, tolerance: float = 0.001) -> DataFrame:
     """The protected areas with fewer positions, each dropped one within ``tolerance`` degrees."""
-    layer = inputs.protected_layer(spark, database).withColumn("thinned", simplified("shape", tolerance))
-    return layer.select(
+    layer = inputs.protected_layer(spark, database)
+    return layer.withColumn("thinned", simplified("shape", tolerance)).select(
         "area_id",
         F.size(shapes.rings()).alias("rings"),
         F.size(shapes.positions()).alias("vertices_before"),

@@ -40,8 +40,13 @@ def number_distinct_points(
 
 
 @job
-def validate_coordinates(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
-    """Split the records into those fit for geocoding and a quarantine; count verdicts per dataset."""
+def validate_coordinates(
+    spark: SparkSession, database: str, output: str | None = None
+) -> DataFrame:
+    """Split the records into those fit for geocoding and a quarantine, and report the reasons.
+
+    Returns the ``records`` of each dataset and verdict, and their ``share`` of the dataset.
+    """
     verdict = coordinate_verdict("decimallatitude", "decimallongitude")
     judged = inputs.whole_records(spark, database).withColumn("verdict", verdict)
     path = output_folder(spark, output, "validated-records")
@@ -63,8 +68,12 @@ def occurrences_in_window(
     north: float = 0.0,
 ) -> DataFrame:
     """The records inside a map window, which spans the antimeridian if ``west > east``."""
-    records = inputs.records(spark, database, "occurrence_id", "datasetkey", "specieskey")
-    return records.where(in_window("lat", "lon", west=west, east=east, south=south, north=north))
+    columns = ("occurrence_id", "datasetkey", "specieskey")
+    return (
+        inputs.records(spark, database, *columns)
+        .where(in_window("lat", "lon", west=west, east=east, south=south, north=north))
+        .select(*columns, *plain_point())
+    )
 
 
 @job
@@ -73,7 +82,9 @@ def approx_heavy_points(spark: SparkSession, database: str, one_in: int = 1000)
     located = inputs.records(spark, database).where(usable())
     places = located.select(*plain_point())
     heavy, centroids = concurrently(
-        spark, lambda: frequent_values(places, one_in, "records"), lambda: centroid_zone(spark, database)
+        spark,
+        lambda: frequent_values(places, one_in, "records"),
+        lambda: centroid_zone(spark, database),
     )
     return centroids.flag(heavy, "near_centroid")
 
@@ -82,7 +93,10 @@ def approx_heavy_points(spark: SparkSession, database: str, one_in: int = 1000)
 def point_density_clusters(
     spark: SparkSession, database: str, radius_m: float = 500.0, min_points: int = 5
 ) -> DataFrame:
-    """Dense clusters of distinct coordinates, as candidates for suspect sites that no layer lists."""
+    """Dense clusters of distinct coordinates, as candidates for suspect sites that no layer has.
+
+    Each coordinate gets its ``role`` and, unless it is noise, its cluster's first core point.
+    """
     return density_clusters(inputs.points(spark, database), radius_m, min_points).selectExpr(
         "lat", "lon", "role", "cluster.lat AS cluster_lat", "cluster.lon AS cluster_lon"
     )

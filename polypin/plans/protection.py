@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polypin import settings
+from polypin.concurrency import concurrently
 from polypin.functions import shapes
 from polypin.functions.coordinates import usable
 from polypin.operators.complexes import connected_shapes
@@ -17,6 +18,7 @@ from polypin.operators.coverage import covered_surface
 from polypin.operators.joins import lookup_join
 from polypin.operators.regions import planar_areas, trapezoids
 from polypin.operators.sizing import measure
+from polypin.operators.tallies import sum_tallies
 from polypin.plans import inputs
 from polypin.registry import job
 from polypin.sources.layers import layer_from_wkt
@@ -49,12 +51,16 @@ class Outlines:
     def listings(self, *columns: str) -> DataFrame:
         """Every ``area_id`` with the given columns and its ``outline``, null if unreadable."""
         areas = self._areas.select("area_id", *columns, _text_digest())
-        return lookup_join(areas, self.table.select("digest", "outline"), ["digest"], "left").drop("digest")
+        known = self.table.select("digest", "outline")
+        return lookup_join(areas, known, ["digest"], "left").drop("digest")
 
 
 @job
 def overlapping_area_pairs(spark: SparkSession, database: str) -> DataFrame:
-    """The pairs of areas that overlap or touch, and so would count a record twice."""
+    """The pairs of areas that overlap or touch, and so would count a record twice.
+
+    ``same_vertices`` tells whether both outlines have the same set of positions.
+    """
     outlines = Outlines(spark, database)
     index = PolygonIndex(outlines.layer)
     met = meeting_pairs(index).selectExpr("left.outline AS a_outline", "right.outline AS b_outline")
@@ -97,36 +103,41 @@ def protected_area_counts(spark: SparkSession, database: str) -> DataFrame:
         )
     )
     filled = [f"nvl2(outline, coalesce({name}, 0), NULL) AS {name}" for name in counts.columns[1:]]
-    return lookup_join(outlines.listings(), counts, ["outline"], "left").selectExpr("area_id", *filled)
+    listings = lookup_join(outlines.listings(), counts, ["outline"], "left")
+    return listings.selectExpr("area_id", *filled)
 
 
 @job
 def species_protected_share(spark: SparkSession, database: str) -> DataFrame:
-    """For each species, how many of its dated records lie in an area, and in one in force that day."""
+    """Gap analysis: the share of each species' dated records that were made in a protected area.
+
+    ``inside_ever`` counts those in any area, and ``inside_then`` those in one in force that day.
+    """
     outlines = Outlines(spark, database)
-    turns = _turning_days(outlines.listings("listed_on", "delisted_on").where("outline IS NOT NULL"))
-    records = inputs.records(spark, database, "occurrence_id", "specieskey", "eventdate")
-    records = records.where(usable() & F.isnotnull("specieskey") & F.isnotnull("eventdate"))
+    index, turns = concurrently(
+        spark,
+        lambda: PolygonIndex(outlines.layer),
+        lambda: measure(_turning_days(outlines.listings("listed_on", "delisted_on"))),
+    )
+    records = inputs.identified_records(spark, database, "occurrence_id", "eventdate")
+    records = records.where(usable() & F.isnotnull("eventdate"))
     in_force = "size(filter(coalesce(days, array()), day -> day <= unix_date(eventdate))) % 2"
     inside = (
-        lookup_join(PolygonIndex(outlines.layer).pairs(records), turns, ["outline"], "left")
+        lookup_join(index.pairs(records), turns, ["outline"], "left")
         .groupBy("specieskey", "occurrence_id")
         .agg(F.expr(f"max({in_force}) AS inside_then"))
-        .selectExpr("specieskey", "0 AS records", "1 AS inside_ever", "inside_then")
-    )
-    return (
-        inside.union(records.selectExpr("specieskey", "1", "0", "0"))
-        .groupBy("specieskey")
-        .agg(*(F.sum(name).alias(name) for name in inside.columns[1:]))
-        .selectExpr("*", "inside_then / records AS share_then")
+        .selectExpr("specieskey", "1 AS inside_ever", "inside_then")
     )
+    totals = sum_tallies(["specieskey"], records.selectExpr("specieskey", "1 AS records"), inside)
+    return totals.selectExpr("*", "inside_then / records AS share_then")
 
 
 def _turning_days(listings: DataFrame) -> DataFrame:
     """Per ``outline``, the ``days`` on which it comes into force or ceases to be, in turn."""
     since, until = "coalesce(unix_date(listed_on), -2147483648)", "unix_date(delisted_on)"
     return (
-        listings.where(f"delisted_on IS NULL OR {since} < {until}")
+        listings.where("outline IS NOT NULL")
+        .where(f"delisted_on IS NULL OR {since} < {until}")
         .selectExpr("outline", f"stack(2, {since}, 1, {until}, -1) AS (day, step)")
         .where("day IS NOT NULL")
         .groupBy("outline", "day")
@@ -140,7 +151,10 @@ def _turning_days(listings: DataFrame) -> DataFrame:
 
 @job
 def smallest_covering_area(spark: SparkSession, database: str) -> DataFrame:
-    """For each covered coordinate, the sound area with the least extent; the smaller id wins a tie."""
+    """Resolve overlaps: give each covered coordinate the most specific area that covers it.
+
+    That is the sound area with the least planar extent, and of about equal ones the smallest id.
+    """
     outlines = Outlines(spark, database)
     sizes = planar_areas(trapezoids(outlines.layer), "size")
     sound = (
@@ -149,12 +163,15 @@ def smallest_covering_area(spark: SparkSession, database: str) -> DataFrame:
         .join(sizes, "outline", "left")
         .withColumn("size", F.expr("greatest(size, 0)"))
     )
-    covered = PolygonIndex(outlines.layer).point_pairs(inputs.records(spark, database))
+    index, sized = concurrently(spark, lambda: PolygonIndex(outlines.layer), lambda: measure(sound))
     return (
-        lookup_join(covered, sound, ["outline"])
+        lookup_join(index.point_pairs(inputs.records(spark, database)), sized, ["outline"])
         .selectExpr("*", f"size <= {AREA_TIE}D * min(size) OVER (PARTITION BY lat, lon) AS ties")
         .groupBy("lat", "lon")
-        .agg(F.expr("min(outline) FILTER (WHERE ties) AS area_id"), F.sum("copies").alias("candidates"))
+        .agg(
+            F.expr("min(outline) FILTER (WHERE ties) AS area_id"),
+            F.sum("copies").alias("candidates"),
+        )
     )
 
 

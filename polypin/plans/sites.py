@@ -9,6 +9,7 @@ from polypin.operators.geocoding import distinct_points
 from polypin.operators.joins import lookup_join
 from polypin.operators.nearest import nearest_distance, nearest_sites
 from polypin.operators.proximity import within_distance
+from polypin.operators.tallies import sum_tallies
 from polypin.plans import inputs
 from polypin.plans.centroids import centroid_table
 from polypin.plans.layers import SITE_RADIUS_M, institution_sites, site_index
@@ -34,9 +35,12 @@ def occurrences_within_distance(
 
 @job
 def nearest_institutions(spark: SparkSession, database: str, count: int = 3) -> DataFrame:
-    """The nearest institutions of every distinct coordinate, however far away."""
-    sites = inputs.as_sites(inputs.institutions(spark, database, F.expr("institution_id AS site_id")))
-    nearest = nearest_sites(inputs.points(spark, database), sites, count)
+    """The nearest institutions of every distinct coordinate, however far away.
+
+    They are ranked by great-circle distance, and the smaller id wins a tie.
+    """
+    institutions = inputs.institutions(spark, database, F.expr("institution_id AS site_id"))
+    nearest = nearest_sites(inputs.points(spark, database), inputs.as_sites(institutions), count)
     return nearest.withColumnRenamed("site_id", "institution_id")
 
 
@@ -44,10 +48,13 @@ def nearest_institutions(spark: SparkSession, database: str, count: int = 3) ->
 def institution_clusters(
     spark: SparkSession, database: str, link_m: float = 2 * SITE_RADIUS_M
 ) -> DataFrame:
-    """Group institutions whose surroundings chain together, so that a city counts as one zone."""
+    """Group institutions whose surroundings chain together, so that a city counts as one zone.
+
+    Two are linked if at most ``link_m`` apart. A cluster is named after its smallest id.
+    """
     members = inputs.institutions(spark, database, "institution_id").where(usable())
     places = density_clusters(distinct_points(members), link_m, min_points=1)
-    members = checkpoint(lookup_join(members, places, ["lat", "lon"]).select("institution_id", "cluster"))
+    members = lookup_join(members, places, ["lat", "lon"]).select("institution_id", "cluster")
     clusters = members.groupBy("cluster").agg(
         F.min("institution_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -58,31 +65,36 @@ def institution_clusters(
 def institution_hits_by_type(spark: SparkSession, database: str) -> DataFrame:
     """Which kinds of records pile up at which kinds of institutions.
 
-    Records are counted per coordinate and institutions per place, and the pairs between them are
-    found by multiplying, so a crowded place never lists them.
+    ``matches`` are pairs of a record and a buffer; ``at_address`` are the records with exactly an
+    institution's coordinates. Records are counted per coordinate and institutions per place, and
+    the pairs between them are found by multiplying, so a crowded place never lists them.
     """
-    sites, place, kinds = institution_sites(spark, database), ["site_lat", "site_lon"], ["type", "basisofrecord"]
-    hits = site_index(sites).pairs(inputs.records(spark, database, "basisofrecord"))
-    hits = hits.groupBy(*hits.columns).agg(F.count("*").alias("records"))
+    place, kinds = ["site_lat", "site_lon"], ["type", "basisofrecord"]
+    sites = institution_sites(spark, database)
     housed = inputs.as_sites(sites).groupBy(*place, "type").agg(F.count("*").alias("housed"))
-    hits = checkpoint(lookup_join(hits, housed, place))
+    near = (
+        site_index(sites)
+        .pairs(inputs.records(spark, database, "basisofrecord"))
+        .groupBy("basisofrecord", "lat", "lon", *place)
+        .agg(F.count("*").alias("records"))
+    )
+    hits = checkpoint(lookup_join(near, housed, place))
     per_point = hits.groupBy(*kinds, "lat", "lon").agg(
         F.expr("sum(records * housed) AS matches"),
         F.expr("max(records) AS occurrences"),
         F.expr("max(if(lat = site_lat AND lon = site_lon, records, 0)) AS at_address"),
     )
     per_place = hits.groupBy(*kinds, *place).agg(F.max("housed").alias("institutions"))
-    totals = ("matches", "occurrences", "institutions", "at_address")
-    return (
-        per_point.unionByName(per_place, allowMissingColumns=True)
-        .groupBy(*kinds)
-        .agg(*(F.sum(name).alias(name) for name in totals))
-    )
+    totals = sum_tallies(kinds, per_point.drop("lat", "lon"), per_place.drop(*place))
+    return totals.select(*kinds, "matches", "occurrences", "institutions", "at_address")
 
 
 @job
 def centroid_radius_sweep(spark: SparkSession, database: str) -> DataFrame:
-    """Records, coordinates and datasets near each centroid at several radii, to choose a buffer size."""
+    """Count what lies near country and province centroids at several radii, to choose a buffer.
+
+    Each centroid and radius has its ``occurrences``, distinct ``points`` and ``datasets``.
+    """
     centroid = ["place_type", "site_lon", "site_lat"]
     centroids = (
         read_table(spark, database, "countryref")
@@ -91,26 +103,38 @@ def centroid_radius_sweep(spark: SparkSession, database: str) -> DataFrame:
         .where(usable("site_lat", "site_lon"))
         .distinct()
     )
-    near = within_distance(inputs.records(spark, database, "datasetkey"), centroids, max(SWEEP_RADII_M))
-    near = checkpoint(near.groupBy(*near.columns).count())
+    records = inputs.records(spark, database, "datasetkey")
+    near = checkpoint(
+        within_distance(records, centroids, max(SWEEP_RADII_M))
+        .groupBy(*centroid, "lat", "lon", "distance_m", "datasetkey")
+        .count()
+    )
+
+    def within_each_radius(things: DataFrame, *figures: str) -> DataFrame:
+        return (
+            things.withColumn("radius_m", F.explode(F.lit(list(SWEEP_RADII_M))))
+            .where("distance_m <= radius_m")
+            .selectExpr(*centroid, "radius_m", *figures)
+        )
+
     nearest = F.min("distance_m").alias("distance_m")
-    by_point = near.groupBy(*centroid, "lat", "lon").agg(nearest, F.sum("count").alias("count"))
-    by_dataset = near.groupBy(*centroid, "datasetkey").agg(nearest)
-    return (
-        by_point.selectExpr(*centroid, "distance_m", "count AS occurrences", "1 AS points", "0 AS datasets")
-        .union(by_dataset.selectExpr(*centroid, "distance_m", "0", "0", "1"))
-        .union(centroids.selectExpr(*centroid, "0D", "0", "0", "0"))
-        .withColumn("radius_m", F.explode(F.lit(list(SWEEP_RADII_M))))
-        .where("distance_m <= radius_m")
-        .groupBy(*centroid, "radius_m")
-        .agg(*(F.sum(name).alias(name) for name in ("occurrences", "points", "datasets")))
-        .withColumnsRenamed({"site_lon": "centroid_lon", "site_lat": "centroid_lat"})
+    points = near.groupBy(*centroid, "lat", "lon").agg(nearest, F.sum("count").alias("records"))
+    datasets = near.groupBy(*centroid, "datasetkey").agg(nearest)
+    totals = sum_tallies(
+        [*centroid, "radius_m"],
+        within_each_radius(centroids.withColumn("distance_m", F.lit(0.0))),
+        within_each_radius(points, "records AS occurrences", "1 AS points"),
+        within_each_radius(datasets, "1 AS datasets"),
     )
+    return totals.withColumnsRenamed({"site_lon": "centroid_lon", "site_lat": "centroid_lat"})
 
 
 @job
 def approx_centroid_distance_quantiles(spark: SparkSession, database: str) -> DataFrame:
-    """Per stated country, how far its records lie from the nearest of its centroids."""
+    """Per stated country, how far its records lie from the nearest of its centroids.
+
+    Returns estimates of the 10th, 50th and 90th percentile, in metres.
+    """
     records = inputs.records(spark, database, inputs.stated_country().alias("iso2"))
     centroids = inputs.as_sites(centroid_table(spark, database))
     quantiles = F.percentile_approx("distance_m", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)

@@ -12,6 +12,7 @@ from polypin.concurrency import concurrently
 from polypin.functions import shapes
 from polypin.functions.coordinates import plain_point, usable
 from polypin.operators.geocoding import geocode
+from polypin.operators.tallies import sum_tallies
 from polypin.plans import inputs, layers
 from polypin.registry import job
 from polypin.sources import shapefiles
@@ -81,8 +82,7 @@ def _saved_counts(path: str, points: DataFrame) -> DataFrame:
         .join(points, ["lat", "lon"])
         .selectExpr("pair_rows", "1L AS points", "count AS occurrences")
     )
-    tallies = polygons.unionByName(matched, allowMissingColumns=True)
-    return tallies.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in tallies.columns))
+    return sum_tallies([], polygons, matched)
 
 
 @job

@@ -82,13 +82,23 @@ def merge_occurrence_updates(
     stay as markers, so that an older message that arrives later can't bring them back.
     """
     snapshot = as_versions(inputs.whole_records(spark, database))
-    table = KeyedTable(spark, output_folder(spark, output, "occurrences"), snapshot.schema, RECORD_KEY)
+    path = output_folder(spark, output, "occurrences")
+    table = KeyedTable(spark, path, snapshot.schema, RECORD_KEY)
     feed = read_table(spark, database, "occurrence_updates", all_columns=True)
-    _, latest = concurrently(spark, lambda: table.create(snapshot), lambda: measure(latest_messages(feed)))
+    _, latest = concurrently(
+        spark, lambda: table.create(snapshot), lambda: measure(latest_messages(feed))
+    )
     table.merge(table.next_version(), newer_than(latest.frame, table.lookup(latest)))
-    return table.read().where("NOT is_deleted").select(
-        *("occurrence_id", "datasetkey", "specieskey", "countrycode"),
-        *("decimallatitude", "decimallongitude", "lastinterpreted", "update_id"),
+    current = table.read().where("NOT is_deleted")
+    return current.select(
+        "occurrence_id",
+        "datasetkey",
+        "specieskey",
+        "countrycode",
+        "decimallatitude",
+        "decimallongitude",
+        "lastinterpreted",
+        "update_id",
     )
 
 
@@ -144,25 +154,36 @@ def refresh_geocode_layer_edition(
     The first run stores the old edition's pairs. Only added areas are then geocoded. Returns the
     records whose areas changed, with how many they gained and lost.
     """
-    stored = DerivedTable(
-        spark, output_folder(spark, output, "geocoded-edition"), "area_id bigint", "occurrence_id bigint"
-    )
+    path = output_folder(spark, output, "geocoded-edition")
+    stored = DerivedTable(spark, path, "area_id bigint", "occurrence_id bigint")
     areas = inputs.protected_areas(spark, database)
+    records = inputs.records(spark, database, *RECORD_KEY)
 
     def records_inside(area_ids: DataFrame) -> DataFrame:
         chosen = lookup_join(areas.select("area_id", "wkt"), area_ids, ["area_id"], "left_semi")
-        return PolygonIndex(layer_from_wkt(chosen)).pairs(inputs.records(spark, database, "occurrence_id"))
+        return PolygonIndex(layer_from_wkt(chosen)).pairs(records)
 
     stored.create(areas.where(in_force_on(old_day)).select("area_id"), records_inside)
     changes = stored.refresh(areas.where(in_force_on(new_day)).select("area_id"), records_inside)
     affected = measure(
         changes.groupBy(*RECORD_KEY).agg(
-            F.expr("count_if(change = 'added') AS gained"), F.expr("count_if(change = 'removed') AS lost")
+            F.expr("count_if(change = 'added') AS gained"),
+            F.expr("count_if(change = 'removed') AS lost"),
         )
     )
-    after = stored.read().join(affected.hinted, RECORD_KEY, "left_semi").groupBy(*RECORD_KEY).count()
-    return affected.frame.join(after, RECORD_KEY, "left").fillna(0).selectExpr(
-        *RECORD_KEY, "count - gained + lost AS areas_before", "count AS areas_after", "gained", "lost"
+    after = (
+        stored.read()
+        .join(affected.hinted, RECORD_KEY, "left_semi")
+        .groupBy(*RECORD_KEY)
+        .count()
+    )
+    counted = affected.frame.join(after, RECORD_KEY, "left").fillna(0)
+    return counted.selectExpr(
+        *RECORD_KEY,
+        "count - gained + lost AS areas_before",
+        "count AS areas_after",
+        "gained",
+        "lost",
     )
 
 

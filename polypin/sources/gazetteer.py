@@ -1,20 +1,26 @@
 """Stored JSON responses of a place-name lookup service."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polypin.functions.columns import with_computed_once
 from polypin.functions.coordinates import parse_number
 
-# The schema of a response. The service sends numbers now as numbers and now as text, so each value
-# is read as text, and on its own: one of the wrong type doesn't spoil the rest of the response.
-FEATURES_PATH = "resultSet.features"
-FEATURE_SCHEMA = {
-    "parse_pattern": "$.properties.parsePattern",
-    "radius": "$.properties.uncertaintyRadiusMeters",
-    "lon": "$.geometry.coordinates[0]",
-    "lat": "$.geometry.coordinates[1]",
-}
+# The schema of a response. The service sends numbers now as numbers and now as text, so all are
+# read as text. A value that doesn't fit becomes null without spoiling the rest of the response.
+RESPONSE_SCHEMA = """struct<
+    resultSet: struct<
+        features: array<struct<
+            geometry: struct<coordinates: array<string>>,
+            properties: struct<parsePattern: string, uncertaintyRadiusMeters: string>
+        >>
+    >
+>"""
+
+_STATUS = """
+    CASE WHEN nth IS NOT NULL THEN 'found'
+         WHEN response IS NOT NULL THEN 'empty'
+         ELSE 'unreadable' END"""
 
 
 def flatten_features(responses: DataFrame) -> DataFrame:
@@ -23,26 +29,21 @@ def flatten_features(responses: DataFrame) -> DataFrame:
     Such rows have the ``status`` 'found'. A response without features gives one row with
     ``feature_no`` 0 and the status 'empty', or 'unreadable' if it isn't a JSON object.
     """
-
-    def value(name: str) -> Column:
-        return F.try_variant_get("feature", FEATURE_SCHEMA[name], "string")
-
-    # The JSON parser stops after the first value. Inside a wrapper it must read the body to its end.
+    # The JSON parser stops after the first value. Inside a wrapper it must read the whole body.
     wrapped = F.concat(F.lit('{"body": '), F.col("body"), F.lit(', "complete": true}'))
-    readable = F.col("body").rlike(r"\A\s*\{") & F.try_variant_get("json", "$.complete", "boolean")
-    features = F.try_variant_get("json", f"$.body.{FEATURES_PATH}", "array<variant>")
-    status = "CASE WHEN nth >= 0 THEN 'found' WHEN readable THEN 'empty' ELSE 'unreadable' END"
+    schema = f"struct<body: {RESPONSE_SCHEMA}, complete: boolean>"
+    coordinates = F.col("feature.geometry.coordinates")
     return (
-        with_computed_once(responses, "json", F.try_parse_json(wrapped))
-        .withColumn("readable", readable)
-        .select("*", F.posexplode_outer(F.when(F.col("readable"), features)).alias("nth", "feature"))
+        with_computed_once(responses, "wrapper", F.try_parse_json(wrapped).try_cast(schema))
+        .selectExpr("response_id", "if(wrapper.complete, wrapper.body, NULL) AS response")
+        .selectExpr("*", "posexplode_outer(response.resultSet.features) AS (nth, feature)")
         .select(
             "response_id",
             F.expr("coalesce(nth + 1, 0) AS feature_no"),
-            F.expr(status).alias("status"),
-            value("parse_pattern").alias("parse_pattern"),
-            value("radius").alias("radius"),
-            parse_number(value("lon")).alias("lon"),
-            parse_number(value("lat")).alias("lat"),
+            F.expr(_STATUS).alias("status"),
+            F.col("feature.properties.parsePattern").alias("parse_pattern"),
+            F.col("feature.properties.uncertaintyRadiusMeters").alias("radius"),
+            parse_number(F.get(coordinates, 0)).alias("lon"),
+            parse_number(F.get(coordinates, 1)).alias("lat"),
         )
     )

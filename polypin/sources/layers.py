@@ -51,7 +51,7 @@ def check_layer(layer: DataFrame, name: str) -> None:
 
 
 def split_polygons(layer: DataFrame) -> DataFrame:
-    """One row per polygon of each shape, as ``piece`` (from 1) of ``pieces``; holes stay with it."""
+    """One row per polygon of each shape, with its holes, as ``piece`` (from 1) of ``pieces``."""
     keys = [name for name in layer.columns if name != "shape"]
     split = layer.selectExpr(*keys, "size(shape) AS pieces", "posexplode(shape) AS (nth, polygon)")
     return split.selectExpr(*keys, "nth + 1 AS piece", "pieces", "array(polygon) AS shape")

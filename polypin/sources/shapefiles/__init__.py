@@ -1,5 +1,6 @@
 """Shapefiles, read from folders or from a table of file contents, and written to folders."""
 
+from polypin.sources.shapefiles.prj import coordinate_system
 from polypin.sources.shapefiles.reader import (
     BYTES_PER_SMALL_TASK,
     ShapefileFolder,
@@ -15,6 +16,7 @@ __all__ = [
     "ShapefileFolder",
     "ShapefileTable",
     "as_layer",
+    "coordinate_system",
     "field_value",
     "polygons",
     "unpack_deliveries",

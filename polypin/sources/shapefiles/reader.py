@@ -28,7 +28,9 @@ SOUND = "status = 'sound'"
 
 _LONGEST_PRJ_BYTES = 1024 * 1024
 _RECORDS_PER_BATCH = 1024
-_FIELDS_TYPE = "array<struct<name string, raw_name string, type string, decimals int, value string>>"
+_FIELDS_TYPE = (
+    "array<struct<name string, raw_name string, type string, decimals int, value string>>"
+)
 _DECLARED_TYPES = {
     "bigint": "type = 'N' AND decimals = 0",
     "double": "type IN ('N', 'F')",
@@ -41,7 +43,7 @@ _RECORD_SCHEMA = f"""
 
 
 class ShapefileTable:
-    """Shapefiles held in a table, one per row, in the columns ``shp``, ``shx``, ``dbf`` and ``prj``."""
+    """Shapefiles held in a table, one per row, as ``shp``, ``shx``, ``dbf`` and ``prj``."""
 
     def __init__(self, deliveries: DataFrame):
         heads = [f"substring({part}, 1, {HEADER_BYTES}) AS {part}_head" for part in BINARY_PARTS]
@@ -126,7 +128,7 @@ def _with_headers(located: DataFrame) -> DataFrame:
 def _decode(
     ranges: DataFrame, sources: Sequence[str], opener: Callable[[dict, Files], ReadRange]
 ) -> DataFrame:
-    """The records from ``first`` up to ``stop`` of each row's shapefile, read ``step`` at a time."""
+    """The records from ``first`` up to ``stop`` of each row's file, read ``step`` at a time."""
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         files = Files()

@@ -59,7 +59,8 @@ def write_shapefiles(
     row_bytes = 16 * F.size(shapes.positions()) + LONGEST_TEXT_BYTES
     counts = rows.groupBy("_folder").agg(F.ceil(F.sum(row_bytes) / file_bytes).alias("_files"))
     names = [field.name for field in fields]
-    assigned = lookup_join(rows, counts, ["_folder"]).withColumn("_hash", F.xxhash64(*names, "shape"))
+    hashed = rows.withColumn("_hash", F.xxhash64(*names, "shape"))
+    assigned = lookup_join(hashed, counts, ["_folder"])
 
     def write(key: tuple[pa.Scalar, ...], records: pa.Table) -> pa.Table:
         records = records.sort_by("_hash")

@@ -30,10 +30,16 @@ class AppendTable:
         self.spark, self.path, self.schema = spark, path, _as_schema(schema)
 
     def versions(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each committed version, in ascending order."""
-        names = workspace.finished_children(self.spark, self.path)
-        found = {int(name.split("-")[0]): f"{self.path}/{name}" for name in names}
-        return {version: path for version, path in found.items() if before is None or version < before}
+        """The folder of each committed version, in ascending order.
+
+        A version that was committed in several kinds is given by the last of them in the alphabet.
+        """
+        folders = {}
+        for name in workspace.finished_children(self.spark, self.path):
+            version = int(name.partition("-")[0])
+            if before is None or version < before:
+                folders[version] = f"{self.path}/{name}"
+        return folders
 
     def append(self, version: int, rows: DataFrame, kind: str = "rows") -> None:
         """Commit ``rows`` as that version, in a folder named after it and its ``kind``."""
@@ -113,7 +119,10 @@ class KeyedTable:
         """The last whole version, if there is one, and the changes since."""
         whole, changes = [], []
         for folder in self._log.versions(before).values():
-            whole, changes = ([folder], []) if folder.endswith("-whole") else (whole, [*changes, folder])
+            if folder.endswith("-whole"):
+                whole, changes = [folder], []
+            else:
+                changes.append(folder)
         return whole, changes
 
     def _latest(self, logged: DataFrame) -> DataFrame:
@@ -152,14 +161,20 @@ class DerivedTable:
     def refresh(self, keys: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Follow the distinct ``keys`` as they are now; return the 'added' and 'removed' rows."""
         version = self._done.next_version()
-        votes = keys.selectExpr(*self.keys, "1 AS vote").union(self._done.read().selectExpr(*self.keys, "-1"))
-        changed = measure(votes.groupBy(*self.keys).agg(F.sum("vote").alias("vote")).where("vote != 0"))
-        new, gone = (changed.frame.where(test).drop("vote") for test in ("vote > 0", "vote < 0"))
+        changed = measure(
+            keys.selectExpr(*self.keys, "1 AS balance")
+            .union(self._done.read().selectExpr(*self.keys, "-1 AS balance"))
+            .groupBy(*self.keys)
+            .agg(F.sum("balance").alias("balance"))
+            .where("balance != 0")
+        )
+        new = changed.frame.where("balance > 0").drop("balance")
+        gone = changed.frame.where("balance < 0").drop("balance")
         added = derive(new).selectExpr(*self.columns, "'added' AS change")
-        removed = self._rows.lookup(changed.narrowed(gone), before=version).selectExpr("*", "'removed'")
-        changes = workspace.checkpoint(added.union(removed))
+        removed = self._rows.lookup(changed.narrowed(gone), before=version)
+        changes = workspace.checkpoint(added.union(removed.selectExpr("*", "'removed' AS change")))
         if changed.rows:
-            added, removed = (changes.where(f"change = '{kind}'") for kind in ("added", "removed"))
-            self._rows.merge(version, added, removed)
+            is_added = F.col("change") == "added"
+            self._rows.merge(version, changes.where(is_added), changes.where(~is_added))
             self._done.merge(version, new, gone)
         return changes

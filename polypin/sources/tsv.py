@@ -1,8 +1,8 @@
 r"""Header-less tab-separated text that loses nothing.
 
 Every row is exactly one line, so files can be split anywhere and cut with any tool. Backslashes,
-tabs, line breaks and quotes in text are written as ``\\``, ``\t``, ``\n``, ``\r`` and ``\"``. A null
-is written as ``\N``, which keeps it apart from empty text. Doubles come back to the last bit.
+tabs, line breaks and quotes in text are written as ``\\``, ``\t``, ``\n``, ``\r`` and ``\"``.
+A null is written as ``\N``, which keeps it apart from empty text. Doubles come back exactly.
 """
 
 from collections.abc import Sequence

@@ -14,6 +14,10 @@ from polypin.sources.tables import read_table, spread
 from polypin.streaming.feed import drain, replay
 from polypin.workspace import checkpoint, output_folder
 
+PAIRS_SCHEMA = "file_stem string, record_no int, occurrence_id bigint"
+ACCEPTED_SCHEMA = "file_stem string, polygons bigint"
+QUARANTINE_SCHEMA = "file_stem string, layer string, status string"
+
 
 @job
 def stream_shapefile_arrivals(
@@ -26,30 +30,48 @@ def stream_shapefile_arrivals(
     ``quarantine``. Run again with the same ``output``, the job carries on where it stopped.
     """
     folder = output_folder(spark, output, "stream-shapefiles")
-    pairs = AppendTable(spark, f"{folder}/pairs", "file_stem string, record_no int, occurrence_id bigint")
-    accepted = AppendTable(spark, f"{folder}/accepted", "file_stem string, polygons bigint")
-    quarantine = AppendTable(spark, f"{folder}/quarantine", "file_stem string, layer string, status string")
+    pairs = AppendTable(spark, f"{folder}/pairs", PAIRS_SCHEMA)
+    accepted = AppendTable(spark, f"{folder}/accepted", ACCEPTED_SCHEMA)
+    quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
     standing = inputs.records(spark, database, "occurrence_id")
 
     def geocode_batch(batch: DataFrame, version: int) -> None:
         arrived = shapefiles.ShapefileTable(spread(batch, shapefiles.BYTES_PER_SMALL_TASK))
-        layer = checkpoint(shapefiles.polygons(arrived.records()).select("file_stem", "record_no", "shape"))
-        sound = arrived.files.where("status = 'sound'").selectExpr("file_stem", "NULL AS record_no")
-        sizes = sound.union(layer.drop("shape")).groupBy("file_stem").agg(F.count("record_no").alias("polygons"))
+        polygons = shapefiles.polygons(arrived.records())
+        layer = checkpoint(polygons.select("file_stem", "record_no", "shape"))
+        enclosing = layer.where(shapes.encloses())
         concurrently(
             spark,
-            lambda: pairs.append(version, PolygonIndex(layer.where(shapes.encloses())).pairs(standing)),
-            lambda: accepted.append(version, sizes),
+            lambda: pairs.append(version, PolygonIndex(enclosing).pairs(standing)),
+            lambda: accepted.append(version, _polygon_counts(arrived.files, layer)),
             lambda: quarantine.append(version, arrived.files.where("status != 'sound'")),
         )
 
     if feed is None:
         feed = replay(read_table(spark, database, "shapefiles"), ["file_stem"], f"{folder}/feed")
     drain(feed, geocode_batch, folder)
+    return _summary(pairs.read(), accepted.read(), quarantine.read())
+
+
+def _polygon_counts(files: DataFrame, layer: DataFrame) -> DataFrame:
+    """The number of ``polygons`` of each sound shapefile, even if it has none."""
+    return (
+        files.where("status = 'sound'")
+        .select("file_stem")
+        .unionByName(layer.select("file_stem", "record_no"), allowMissingColumns=True)
+        .groupBy("file_stem")
+        .agg(F.count("record_no").alias("polygons"))
+    )
+
 
-    counts = pairs.read().groupBy("file_stem").agg(
+def _summary(pairs: DataFrame, accepted: DataFrame, quarantine: DataFrame) -> DataFrame:
+    counts = pairs.groupBy("file_stem").agg(
         F.count("*").alias("matches"), F.count_distinct("occurrence_id").alias("occurrences")
     )
-    geocoded = accepted.read().selectExpr("file_stem", "true AS accepted", "polygons")
-    refused = quarantine.read().selectExpr("file_stem", "false AS accepted")
-    return geocoded.join(counts, "file_stem", "left").fillna(0).unionByName(refused, allowMissingColumns=True)
+    refused = quarantine.selectExpr("file_stem", "false AS accepted")
+    return (
+        accepted.selectExpr("file_stem", "true AS accepted", "polygons")
+        .join(counts, "file_stem", "left")
+        .fillna(0)
+        .unionByName(refused, allowMissingColumns=True)
+    )

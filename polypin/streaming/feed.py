@@ -14,7 +14,9 @@ _REPLAY_FILE_BYTES = 32 * 1024 * 1024
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def replay(table: DataFrame, arrival: list[str], folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    table: DataFrame, arrival: list[str], folder: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches.
 
     The table is laid out once in ``folder``, as files that each hold a stretch of the ``arrival``
@@ -26,11 +28,16 @@ def replay(table: DataFrame, arrival: list[str], folder: str, batches: int = REP
     if not workspace.is_finished(spark, folder):
         table.repartitionByRange(files, *arrival).write.mode("overwrite").parquet(folder)
         workspace.mark_finished(spark, folder)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
-    return reader.parquet(folder)
+    return (
+        spark.readStream.schema(table.schema)
+        .option("maxFilesPerTrigger", math.ceil(files / batches))
+        .parquet(folder)
+    )
 
 
-def update_feed(spark: SparkSession, database: str, folder: str, feed: DataFrame | None) -> DataFrame:
+def update_feed(
+    spark: SparkSession, database: str, folder: str, feed: DataFrame | None
+) -> DataFrame:
     """``feed`` if the caller has a stream of messages, else a replay of ``occurrence_updates``."""
     if feed is not None:
         return feed

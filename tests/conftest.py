@@ -7,7 +7,9 @@ import pytest
 
 from polypin import settings
 from polypin.session import local_session
+from polypin.workspace import checkpoint
 from tests.support.model import Model
+from tests.support.sql import assert_agrees_with_sql
 from tests.support.world import write_world
 
 HANDMADE = "handmade"
@@ -50,16 +52,29 @@ def spark(tmp_path_factory, pytestconfig):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes settings of the session for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(params=["small", "huge"])
-def either_size(request, spark):
-    """Runs a test once as it is, and once with every table treated as too large for one machine."""
-    limits = AS_IF_HUGE if request.param == "huge" else {}
-    unset = [name for name in limits if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, limits[name])
-    yield
-    for name in unset:
-        spark.conf.unset(name)
+def either_size(request, configure):
+    """Runs a test as it is, and again with every table treated as too large for one machine."""
+    if request.param == "huge":
+        for name, value in AS_IF_HUGE.items():
+            configure(name, value)
 
 
 @pytest.fixture(scope="session")
@@ -79,4 +94,17 @@ _model_of = functools.cache(Model)
 
 @pytest.fixture
 def model(database):
+    """The database in plain Python, from which tests work out what to expect."""
     return _model_of(database)
+
+
+@pytest.fixture
+def run(spark, database):
+    """Runs a job on the database, and compares its result with its SQL statement if it has one."""
+
+    def run_job(job, *options):
+        result = checkpoint(job(spark, database, *options))
+        assert_agrees_with_sql(result, job, database)
+        return result
+
+    return run_job

@@ -1,49 +1,51 @@
+"""Compiling the centroid table."""
+
 from collections import Counter
 
 from polypin.plans import centroids
 from tests.support.compare import assert_result
 
 
-def test_flatten_gazetteer_features(spark, database, model):
+def test_flatten_gazetteer_features(run, model):
     assert_result(
-        centroids.flatten_gazetteer_features(spark, database),
+        run(centroids.flatten_gazetteer_features),
         """response_id bigint, feature_no int, status string, parse_pattern string, radius string,
            lon double, lat double""",
         model.features,
     )
 
 
-def test_country_name_variants(spark, database, model):
+def test_country_name_variants(run, model):
     asked = Counter(response.asked_name for response in model.table("gazetteer_responses"))
     assert_result(
-        centroids.country_name_variants(spark, database),
+        run(centroids.country_name_variants),
         "iso2c string, iso3c string, variant string, times_asked bigint",
         [(*name, asked[name[2]]) for name in model.name_variants],
     )
 
 
-def test_build_gazetteer_centroids(spark, database, model):
+def test_build_gazetteer_centroids(run, model):
     assert_result(
-        centroids.build_gazetteer_centroids(spark, database),
+        run(centroids.build_gazetteer_centroids),
         "variant string, lon double, lat double, iso2 string, iso3 string, source string",
         model.gazetteer_centroids,
     )
 
 
-def test_build_centroid_table_replaces_the_earlier_one(spark, database, model, tmp_path):
-    centroids.build_centroid_table(spark, database, str(tmp_path))
+def test_build_centroid_table_replaces_the_earlier_one(run, model, tmp_path):
+    run(centroids.build_centroid_table, str(tmp_path))
     assert_result(
-        centroids.build_centroid_table(spark, database, str(tmp_path)),
+        run(centroids.build_centroid_table, str(tmp_path)),
         """iso2 string, iso3 string, lon double, lat double, source string, country_name string,
            area_km2 double""",
         model.centroids,
     )
 
 
-def test_land_area_of_centroid_countries(spark, database, model):
+def test_land_area_of_centroid_countries(run, model):
     with_centroid = {centroid[0] for centroid in model.centroids}
     assert_result(
-        centroids.land_area_of_centroid_countries(spark, database),
+        run(centroids.land_area_of_centroid_countries),
         "iso2 string, obs_year int, area_km2 double, large_enough boolean",
         [
             (iso2, year, area, (area or 0) >= 10000)

@@ -1,3 +1,5 @@
+"""The analyses against borders."""
+
 import math
 from collections import Counter
 from functools import cache
@@ -10,7 +12,9 @@ from tests.support.model import covering
 
 def country_distances(model):
     """A function from a point and a reach to the metres to each country within that reach."""
-    outlines = {k: (geometry.edges(c.shape), geometry.extent(c.shape)) for k, c in model.countries.items()}
+    outlines = {
+        k: (geometry.edges(c.shape), geometry.extent(c.shape)) for k, c in model.countries.items()
+    }
 
     @cache
     def within(point, reach):
@@ -18,17 +22,23 @@ def country_distances(model):
         scale, degrees = math.cos(math.radians(lat)), reach / 111195 + 1e-6
         for key, (edges, (west, east, south, north)) in outlines.items():
             if south - degrees <= lat <= north + degrees:
-                near = [x for x in (lon - 360, lon, lon + 360) if max(west - x, x - east) * scale <= degrees]
+                near = [
+                    x
+                    for x in (lon - 360, lon, lon + 360)
+                    if max(west - x, x - east) * scale <= degrees
+                ]
                 gaps = (geometry.distance_to_edges(edges, x, lat, scale) for x in near)
-                found[key] = 0 if key in model.countries_at[point] else 111195 * min(gaps, default=math.inf)
+                found[key] = (
+                    0 if key in model.countries_at[point] else 111195 * min(gaps, default=math.inf)
+                )
         return {key: metres for key, metres in found.items() if metres <= reach}
 
     return within
 
 
-def test_geocode_admin_areas(spark, database, model):
+def test_geocode_admin_areas(run, model):
     assert_result(
-        countries.geocode_admin_areas(spark, database),
+        run(countries.geocode_admin_areas),
         "lat double, lon double, iso3 string, county_id bigint, countries bigint, counties bigint",
         [
             (
@@ -43,23 +53,32 @@ def test_geocode_admin_areas(spark, database, model):
     )
 
 
-def test_approx_country_lookup_is_even_exact(spark, database, model):
+def test_approx_country_lookup_is_even_exact(run, model):
     assert_result(
-        countries.approx_country_lookup(spark, database),
+        run(countries.approx_country_lookup),
         "occurrence_id bigint, iso3 string",
-        [(r.occurrence_id, min(model.codes_at(r.point, "iso3"), default=None)) for r in model.located],
+        [
+            (r.occurrence_id, min(model.codes_at(r.point, "iso3"), default=None))
+            for r in model.located
+        ],
     )
 
 
-def test_export_occurrences_by_country(spark, database, model, tmp_path):
+def test_export_occurrences_by_country(spark, database, run, model, tmp_path):
     (tmp_path / "folder=GONE").mkdir()
-    filed = [(code, r) for r in model.records for code in model.codes_at(r.point, "iso3") or ["unmatched"]]
+    filed = [
+        (code, r)
+        for r in model.records
+        for code in model.codes_at(r.point, "iso3") or ["unmatched"]
+    ]
     expected = []
     for folder, entries in grouped(filed, lambda entry: entry[0]).items():
         ids = [record.occurrence_id for _, record in entries]
-        expected.append((folder, len(ids), len({r.datasetkey for _, r in entries}), min(ids), max(ids)))
+        expected.append(
+            (folder, len(ids), len({r.datasetkey for _, r in entries}), min(ids), max(ids))
+        )
     assert_result(
-        countries.export_occurrences_by_country(spark, database, str(tmp_path)),
+        run(countries.export_occurrences_by_country, str(tmp_path)),
         "folder string, records bigint, datasets bigint, first_id bigint, last_id bigint",
         expected,
     )
@@ -71,13 +90,13 @@ def test_export_occurrences_by_country(spark, database, model, tmp_path):
     )
 
 
-def test_country_mismatch_counts(spark, database, model):
+def test_country_mismatch_counts(run, model):
     def stated_and_found(record):
         codes = model.codes_at(record.point, "iso2")
         return record.stated, record.stated if record.stated in codes else min(codes, default=None)
 
     assert_result(
-        countries.country_mismatch_counts(spark, database),
+        run(countries.country_mismatch_counts),
         "stated_iso2 string, found_iso2 string, records bigint, datasets bigint",
         [
             (*key, len(records), distinct(records, "datasetkey"))
@@ -86,7 +105,7 @@ def test_country_mismatch_counts(spark, database, model):
     )
 
 
-def test_suggest_coordinate_fixes(spark, database, model):
+def test_suggest_coordinate_fixes(run, model):
     def candidates(record):
         a, b = record.decimallatitude, record.decimallongitude
         if a is None or b is None or record.stated in model.codes_at(record.point, "iso2"):
@@ -99,16 +118,18 @@ def test_suggest_coordinate_fixes(spark, database, model):
     codes_at = covering(layer, [place for r in model.records for _, place in candidates(r)])
     expected = []
     for record in model.records:
-        fitting = [(n, *place) for n, place in candidates(record) if record.stated in codes_at[place]]
+        fitting = [
+            (n, *place) for n, place in candidates(record) if record.stated in codes_at[place]
+        ]
         expected += [(record.occurrence_id, *fix) for fix in fitting[:1]]
     assert_result(
-        countries.suggest_coordinate_fixes(spark, database),
+        run(countries.suggest_coordinate_fixes),
         "occurrence_id bigint, fix string, lat double, lon double",
         expected,
     )
 
 
-def test_nearest_country_offshore(spark, database, model):
+def test_nearest_country_offshore(run, model):
     within, expected = country_distances(model), []
     for point in model.points:
         if not model.countries_at[point] and (near := within(point, 50000)):
@@ -116,14 +137,14 @@ def test_nearest_country_offshore(spark, database, model):
             key = min(key for key, metres in near.items() if metres <= least + 0.001)
             expected.append((*point, key, model.countries[key].iso3, least))
     assert_result(
-        countries.nearest_country_offshore(spark, database),
+        run(countries.nearest_country_offshore),
         "lat double, lon double, admin_id bigint, iso3 string, distance_m double",
         expected,
         tolerance=1e-5,
     )
 
 
-def test_border_ambiguous_occurrences(spark, database, model):
+def test_border_ambiguous_occurrences(run, model):
     within, expected = country_distances(model), []
     for record in model.located:
         reach = record.coordinateuncertaintyinmeters or 0
@@ -132,13 +153,13 @@ def test_border_ambiguous_occurrences(spark, database, model):
             if len(codes) > 1:
                 expected.append((record.occurrence_id, len(codes), ",".join(codes)))
     assert_result(
-        countries.border_ambiguous_occurrences(spark, database),
+        run(countries.border_ambiguous_occurrences),
         "occurrence_id bigint, countries bigint, iso3_list string",
         expected,
     )
 
 
-def test_admin_count_rollup(spark, database, model):
+def test_admin_count_rollup(run, model):
     counties = model.admin("county")
 
     def scopes(keys):
@@ -147,7 +168,7 @@ def test_admin_count_rollup(spark, database, model):
 
     inside = model.records_by({point: scopes(model.counties_at[point]) for point in model.points})
     assert_result(
-        countries.admin_count_rollup(spark, database),
+        run(countries.admin_count_rollup),
         "scope string, iso3 string, admin_id bigint, occurrences bigint, species bigint",
         [
             (*scope, len(inside[scope]), distinct(inside[scope], "specieskey"))
@@ -156,7 +177,7 @@ def test_admin_count_rollup(spark, database, model):
     )
 
 
-def test_country_species_checklist(spark, database, model):
+def test_country_species_checklist(run, model):
     inside = model.records_by({point: model.codes_at(point, "iso3") for point in model.points})
     entries = [
         (iso3, species, len(group), *date_range(group))
@@ -166,24 +187,28 @@ def test_country_species_checklist(spark, database, model):
     ]
     spread = Counter(entry[1] for entry in entries)
     assert_result(
-        countries.country_species_checklist(spark, database),
+        run(countries.country_species_checklist),
         """iso3 string, specieskey bigint, records bigint, first_date date, last_date date,
            only_here boolean""",
         [(*entry, spread[entry[1]] == 1) for entry in entries],
     )
 
 
-def test_check_centroids_against_borders(spark, database, model):
-    centroids = {(c[1], c[4], (c[3], c[2])) for c in model.centroids if geometry.is_usable(c[3], c[2])}
+def test_check_centroids_against_borders(run, model):
+    centroids = {
+        (c[1], c[4], (c[3], c[2])) for c in model.centroids if geometry.is_usable(c[3], c[2])
+    }
     layer = [(country.iso3, country.shape) for country in model.countries.values()]
     codes_at, expected = covering(layer, [centroid[2] for centroid in centroids]), []
     for iso3, source, point in centroids:
         rivals = [place for code, origin, place in centroids if code == iso3 and origin != source]
         inside = iso3 in codes_at[point] if iso3 in dict(layer) else None
         nearest = min(geometry.great_circle(point, rivals).tolist(), default=None)
-        expected.append((iso3, source, *point[::-1], inside, min(codes_at[point], default=None), nearest))
+        expected.append(
+            (iso3, source, *point[::-1], inside, min(codes_at[point], default=None), nearest)
+        )
     assert_result(
-        countries.check_centroids_against_borders(spark, database),
+        run(countries.check_centroids_against_borders),
         """iso3 string, source string, lon double, lat double, inside boolean, found_iso3 string,
            other_source_m double""",
         expected,

@@ -1,3 +1,5 @@
+"""The jobs on shapefiles, against a separate reader of the format."""
+
 import math
 import re
 from collections import Counter
@@ -8,21 +10,26 @@ from tests.support import geometry, shapefile_bytes
 from tests.support.compare import EXTENT, assert_result, assert_same, grouped, rows
 
 
-def test_audit_shapefiles(spark, database, model, tmp_path):
+def test_audit_shapefiles(spark, run, model, tmp_path):
     expected = [
-        (file.file_stem, file.layer, status, (len(file.shx) - 100) // 8 if status == "sound" else None)
+        (
+            file.file_stem,
+            file.layer,
+            status,
+            (len(file.shx) - 100) // 8 if status == "sound" else None,
+        )
         for file in model.table("shapefiles")
         for status in [shapefile_bytes.status(file)]
     ]
-    result = deliveries.audit_shapefiles(spark, database, str(tmp_path))
+    result = run(deliveries.audit_shapefiles, str(tmp_path))
     assert_result(result, "file_stem string, layer string, status string, records bigint", expected)
     quarantine = spark.read.parquet(str(tmp_path)).where("outcome = 'quarantine'").drop("outcome")
     assert_same(rows(quarantine), [row for row in expected if row[2] != "sound"])
 
 
-def test_read_shapefile_shapes(spark, database, model):
+def test_read_shapefile_shapes(run, model):
     assert_result(
-        deliveries.read_shapefile_shapes(spark, database),
+        run(deliveries.read_shapefile_shapes),
         f"""file_stem string, record_no int, layer string, rings int, holes int, vertices int,
             {EXTENT}, wkt string""",
         [
@@ -38,29 +45,31 @@ def test_read_shapefile_shapes(spark, database, model):
     )
 
 
-def test_read_shapefile_attributes(spark, database, model):
+def test_read_shapefile_attributes(run, model):
     expected = []
     for record in model.shapefile_records:
         uses = Counter()
         for number, (raw, kind, value) in enumerate(record.fields, start=1):
-            name = "_".join(re.findall("[a-z0-9]+", re.sub("([a-z])([A-Z])", r"\1 \2", raw).lower()))
+            name = "_".join(
+                re.findall("[a-z0-9]+", re.sub("([a-z])([A-Z])", r"\1 \2", raw).lower())
+            )
             uses[name] += 1
             clean = name if uses[name] == 1 else f"{name}_{uses[name]}"
             expected.append((record.file.file_stem, record.number, number, raw, clean, kind, value))
     assert_result(
-        deliveries.read_shapefile_attributes(spark, database),
+        run(deliveries.read_shapefile_attributes),
         """file_stem string, record_no int, field_no int, raw_name string, clean_name string,
            field_type string, field_value string""",
         expected,
     )
 
 
-def test_export_layer_shapefiles(spark, database, model, tmp_path):
+def test_export_layer_shapefiles(run, model, tmp_path):
     def stored(text):
         return (text or "").encode()[:254].decode(errors="ignore").strip(" ") or None
 
     assert_result(
-        deliveries.export_layer_shapefiles(spark, database, str(tmp_path / "export")),
+        run(deliveries.export_layer_shapefiles, str(tmp_path / "export")),
         f"area_id bigint, iso3 string, area_name string, rings int, vertices int, {EXTENT}",
         [
             (
@@ -83,7 +92,7 @@ def test_export_layer_shapefiles(spark, database, model, tmp_path):
             assert all(geometry.shoelace(r) * s >= -1e-15 for r, s in zip(record.rings, signs))
 
 
-def test_reproject_shapefile_layer(spark, database, model):
+def test_reproject_shapefile_layer(run, model):
     expected = []
     for file in model.table("shapefiles"):
         if shapefile_bytes.status(file) != "wrong_crs" or "Fancy" in file.prj:
@@ -95,21 +104,25 @@ def test_reproject_shapefile_layer(spark, database, model):
             for r in shapefile_bytes.unpack(file)
             if r.rings and not r.deleted
         ]
-    result = deliveries.reproject_shapefile_layer(spark, database)
+    result = run(deliveries.reproject_shapefile_layer)
     actual = rows(result.select("file_stem", "record_no", "conversion", "wkt"))
     assert_same([(*r[:3], *geometry.extent(geometry.parse(r[3]))) for r in actual], expected, 1e-9)
 
 
-def test_layer_extents(spark, database, model):
+def test_layer_extents(run, model):
     pairs = {(record.decimallongitude, record.decimallatitude) for record in model.records}
     items = [
-        *(("occurrences", "points", [[[p]]]) for p in pairs if all(v is not None and abs(v) < 1e4 for v in p)),
+        *(
+            ("occurrences", "points", [[[p]]])
+            for p in pairs
+            if all(v is not None and abs(v) < 1e4 for v in p)
+        ),
         *(("protected_areas", "all", area.shape) for area in model.areas.values()),
         *(("admin_areas", area.admin_level, area.shape) for area in model.table("admin_areas")),
         *(("shapefiles", record.file.layer, record.shape) for record in model.shapefile_shapes),
     ]
     assert_result(
-        deliveries.layer_extents(spark, database),
+        run(deliveries.layer_extents),
         f"origin string, layer string, items bigint, {EXTENT}",
         [
             (*key, len(group), *geometry.extent([polygon for item in group for polygon in item[2]]))

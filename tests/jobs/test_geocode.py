@@ -1,3 +1,5 @@
+"""The geocoding jobs and the files that they save."""
+
 import logging
 from collections import Counter
 
@@ -21,9 +23,9 @@ def recovered_ids(model):
     return [(*pair[1:], r.occurrence_id) for pair in pairs for r in model.records_at[pair[-2:]]]
 
 
-def test_geocode_shapefile_layer(spark, database, model, tmp_path, caplog):
+def test_geocode_shapefile_layer(run, model, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "polypin"):
-        result = geocode.geocode_shapefile_layer(spark, database, str(tmp_path))
+        result = run(geocode.geocode_shapefile_layer, str(tmp_path))
     assert_columns(
         result,
         """polygon_wkt string, id bigint, iso2 string, iso3 string, source string,
@@ -35,7 +37,9 @@ def test_geocode_shapefile_layer(spark, database, model, tmp_path, caplog):
             values = {name: value for name, _, value in plot.fields}
             if plot.file.layer == "survey_plots":
                 texts = [values.get(name) for name in ("iso2", "iso3", "source")]
-                expected.append((plot.shape, values["ID"] and int(values["ID"]), *texts, lon, lat, lat, lon))
+                expected.append(
+                    (plot.shape, values["ID"] and int(values["ID"]), *texts, lon, lat, lat, lon)
+                )
     actual = [
         (geometry.parse(polygon), *fields, *map(float, point[7:-1].split()), lat, lon)
         for polygon, *fields, point, lat, lon in rows(result)
@@ -45,15 +49,15 @@ def test_geocode_shapefile_layer(spark, database, model, tmp_path, caplog):
     assert f"Saved {len(expected)} rows" in caplog.text
 
 
-def test_geocode_country_centroids(spark, database, model):
+def test_geocode_country_centroids(run, model):
     assert_result(
-        geocode.geocode_country_centroids(spark, database),
+        run(geocode.geocode_country_centroids),
         "id bigint, iso2 string, iso3 string, source string, lat double, lon double",
         centroid_pairs(model),
     )
 
 
-def test_geocode_institutions_replaces_the_earlier_output(spark, database, model, tmp_path):
+def test_geocode_institutions_replaces_the_earlier_output(run, model, tmp_path):
     (tmp_path / "part-earlier.txt").write_text("left\tover\n")
     expected = [
         (key, site.institution_type, site.country, site.source_name, *point)
@@ -62,42 +66,47 @@ def test_geocode_institutions_replaces_the_earlier_output(spark, database, model
         for site, _ in [model.institution_buffers[key]]
     ]
     assert_result(
-        geocode.geocode_institutions(spark, database, str(tmp_path)),
+        run(geocode.geocode_institutions, str(tmp_path)),
         "id bigint, type string, iso3 string, source string, lat double, lon double",
         expected,
     )
     assert [len(cells) for cells in text_lines(tmp_path)] == [8] * len(expected)
 
 
-def test_geocode_hex_grid(spark, database, model, tmp_path):
+def test_geocode_hex_grid(run, model, tmp_path):
     expected = [
-        (res, cell, *point) for res in (5, 6) for point in model.points for cell in model.cells_at(res)[point]
+        (res, cell, *point)
+        for res in (5, 6)
+        for point in model.points
+        for cell in model.cells_at(res)[point]
     ]
-    result = geocode.geocode_hex_grid(spark, database, str(tmp_path))
+    result = run(geocode.geocode_hex_grid, str(tmp_path))
     assert_result(result, "res int, cell_id bigint, lat double, lon double", expected)
     written = [(res, *cells) for res in (5, 6) for cells in text_lines(tmp_path / f"res={res}")]
-    assert_same([(res, int(cell), float(y), float(x)) for res, _, cell, _, y, x in written], expected)
+    assert_same(
+        [(res, int(cell), float(y), float(x)) for res, _, cell, _, y, x in written], expected
+    )
 
 
-def test_recover_occurrence_ids(spark, database, model):
+def test_recover_occurrence_ids(run, model):
     assert_result(
-        geocode.recover_occurrence_ids(spark, database),
+        run(geocode.recover_occurrence_ids),
         "iso2 string, iso3 string, source string, lat double, lon double, occurrence_id bigint",
         recovered_ids(model),
     )
 
 
-def test_count_by_centroid_source(spark, database, model):
+def test_count_by_centroid_source(run, model):
     assert_result(
-        geocode.count_by_centroid_source(spark, database),
+        run(geocode.count_by_centroid_source),
         "source string, matches bigint",
         Counter(row[2] for row in recovered_ids(model)).items(),
     )
 
 
-def test_geocode_protected_areas(spark, database, model, tmp_path):
+def test_geocode_protected_areas(spark, run, model, tmp_path):
     assert_result(
-        geocode.geocode_protected_areas(spark, database, str(tmp_path)),
+        run(geocode.geocode_protected_areas, str(tmp_path)),
         "area_id bigint, occurrence_id bigint, designation string, iso3 string",
         [
             (key, record.occurrence_id, model.areas[key].designation, model.areas[key].iso3)
@@ -111,9 +120,9 @@ def test_geocode_protected_areas(spark, database, model, tmp_path):
     )
 
 
-def test_geocode_tsv_round_trip(spark, database, model):
+def test_geocode_tsv_round_trip(run, model):
     assert_result(
-        geocode.geocode_tsv_round_trip(spark, database),
+        run(geocode.geocode_tsv_round_trip),
         "area_id bigint, area_name string, listed_on date, lat double, lon double",
         [
             (key, model.areas[key].area_name, model.areas[key].listed_on, *point)
@@ -123,7 +132,7 @@ def test_geocode_tsv_round_trip(spark, database, model):
     )
 
 
-def test_each_copy_of_the_county_sample_gives_its_own_rows(spark, database, model):
+def test_each_copy_of_the_county_sample_gives_its_own_rows(run, model):
     counties = [area for area in model.admin("county").values() if area.admin_name == "Orvessa"]
     pieces_at = model.covering(
         ((county.admin_id, piece), [polygon])
@@ -131,7 +140,7 @@ def test_each_copy_of_the_county_sample_gives_its_own_rows(spark, database, mode
         for piece, polygon in enumerate(county.shape, start=1)
     )
     assert_result(
-        geocode.geocode_county_sample(spark, database),
+        run(geocode.geocode_county_sample),
         "admin_id bigint, piece int, copy_no int, lat double, lon double",
         [(*key, copy, *p) for p in model.points for key in pieces_at[p] for copy in (1, 2, 3)],
     )

@@ -1,3 +1,5 @@
+"""The jobs on the hexagon grid."""
+
 from collections import Counter
 
 from polypin.plans import grid
@@ -13,18 +15,14 @@ from tests.support.compare import (
 )
 
 
-def species_counts(records):
-    return Counter(record.specieskey for record in records if record.specieskey is not None)
-
-
-def test_construct_hex_grid_continues_the_delivered_ones(spark, database, model):
-    result = grid.construct_hex_grid(spark, database)
+def test_construct_hex_grid_continues_the_delivered_ones(run, model):
+    result = run(grid.construct_hex_grid)
     assert_columns(result, "cell_id bigint, res int, ord int, lon double, lat double, centroid int")
     sizes = result.groupBy("res", "cell_id").count().toDF("res", "cell_id", "rows")
     assert_same(rows(sizes.groupBy("res", "rows").count()), [(7, 7, 12), (7, 8, 10 * 3**7 - 10)])
 
 
-def test_country_hex_overlap(spark, database, model):
+def test_country_hex_overlap(run, model):
     cells, shapes = model.cells(6), {key: country.shape for key, country in model.countries.items()}
     outlines = {key: geometry.edges(shape) for key, shape in shapes.items()}
     sizes = {key: geometry.measure([edges])[0] for key, edges in outlines.items()}
@@ -36,7 +34,7 @@ def test_country_hex_overlap(spark, database, model):
             shares = common / sizes[key], common / geometry.measure(pieces)[0]
             expected.append((key, cell, model.countries[key].iso3, common, *shares))
     assert_result(
-        grid.country_hex_overlap(spark, database),
+        run(grid.country_hex_overlap),
         """admin_id bigint, cell_id bigint, iso3 string, area_deg2 double, country_share double,
            cell_share double""",
         expected,
@@ -44,125 +42,70 @@ def test_country_hex_overlap(spark, database, model):
     )
 
 
-def test_hex_cell_summary(spark, database, model):
+def test_hex_cell_summary(run, model):
     expected = []
     for res in {res for res, _ in model.grid_rings}:
         inside = model.records_by(model.cells_at(res))
         for cell in model.cells(res):
-            counts = len(inside[cell]), distinct(inside[cell], "point"), distinct(inside[cell], "datasetkey")
+            counts = (
+                len(inside[cell]),
+                distinct(inside[cell], "point"),
+                distinct(inside[cell], "datasetkey"),
+            )
             expected.append((res, cell, *counts, *date_range(inside[cell])))
     assert_result(
-        grid.hex_cell_summary(spark, database),
+        run(grid.hex_cell_summary),
         """res int, cell_id bigint, occurrences bigint, points bigint, datasets bigint,
            first_date date, last_date date""",
         expected,
     )
 
 
-def test_land_grid_richness(spark, database, model):
-    inside, expected = model.records_by(model.cells_at(5)), []
-    for cell in model.land_cells:
-        counts = species_counts(inside[cell])
-        singletons = sum(count == 1 for count in counts.values())
-        completeness = 1 - singletons / counts.total() if counts else None
-        taxa = len(counts), distinct(inside[cell], "genuskey")
-        expected.append((cell, len(inside[cell]), *taxa, singletons, completeness))
-    assert_result(
-        grid.land_grid_richness(spark, database),
-        """cell_id bigint, occurrences bigint, species bigint, genera bigint, singletons bigint,
-           completeness double""",
-        expected,
-    )
-
-
-def test_top_species_per_cell(spark, database, model):
-    expected = []
-    for cell, records in model.records_by(model.cells_at(5)).items():
-        counts = species_counts(record for record in records if not model.centroids_at[record.point])
-        for rank, species in enumerate(sorted(counts, key=lambda s: (-counts[s], s))[:5], start=1):
-            expected.append((cell, rank, species, counts[species], counts[species] / counts.total()))
-    assert_result(
-        grid.top_species_per_cell(spark, database),
-        "cell_id bigint, rank int, specieskey bigint, records bigint, share double",
-        expected,
-    )
-
-
-def test_hex_neighbourhood_richness(spark, database, model):
-    inside, expected = model.records_by(model.cells_at(6)), []
-    for cell, around in model.neighbours(6).items():
-        pool = [record for member in (cell, *around) for record in inside[member]]
-        pooled = distinct(pool, "specieskey"), distinct(pool, "occurrence_id")
-        expected.append((cell, len(around), distinct(inside[cell], "specieskey"), *pooled))
-    assert_result(
-        grid.hex_neighbourhood_richness(spark, database),
-        """cell_id bigint, neighbours bigint, own_species bigint, pooled_species bigint,
-           pooled_occurrences bigint""",
-        expected,
-    )
-
-
-def test_species_range_patches(spark, database, model):
-    cells_at, around, expected = model.cells_at(6), model.neighbours(6), []
-    identified = (record for record in model.located if record.specieskey is not None)
-    for species, records in grouped(identified, lambda record: record.specieskey).items():
-        cells = {cell for record in records for cell in cells_at[record.point]}
-        patch_of = geometry.components(cells, ((a, b) for a in cells for b in around[a] & cells))
-        counts = Counter(p for r in records for p in {patch_of[cell] for cell in cells_at[r.point]})
-        main = min(counts, key=lambda patch: (-counts[patch], patch), default=None)
-        expected += [(species, p, n, counts[p], p == main) for p, n in Counter(patch_of.values()).items()]
-    assert_result(
-        grid.species_range_patches(spark, database),
-        "specieskey bigint, patch_id bigint, cells bigint, records bigint, is_main boolean",
-        expected,
-    )
-
-
-def test_hops_to_sampled_cell(spark, database, model):
+def test_hops_to_sampled_cell(run, model):
     around = model.neighbours(6)
     counts = Counter(cell for record in model.located for cell in model.cells_at(6)[record.point])
-    frontier = {cell: (0, cell) for cell, n in counts.items() if n * len(around) >= 10 * counts.total()}
+    frontier = {
+        cell: (0, cell) for cell, n in counts.items() if n * len(around) >= 10 * counts.total()
+    }
     reached = {}
     while frontier:
         reached |= frontier
-        steps = [((hops + 1, seed), to) for at, (hops, seed) in frontier.items() for to in around[at]]
+        steps = [
+            ((hops + 1, seed), to) for at, (hops, seed) in frontier.items() for to in around[at]
+        ]
         frontier = {to: best for best, to in sorted(steps, reverse=True) if to not in reached}
     assert_result(
-        grid.hops_to_sampled_cell(spark, database),
+        run(grid.hops_to_sampled_cell),
         "cell_id bigint, hops int, nearest_cell_id bigint",
         [(cell, *reached.get(cell, (None, None))) for cell in around],
     )
 
 
-def test_approx_cell_richness(spark, database, model, tmp_path):
-    def expected(chosen):
-        inside = {k: list(filter(chosen, rs)) for k, rs in model.records_by(model.cells_at(5)).items()}
-        return [(k, len(rs), distinct(rs, "specieskey"), distinct(rs, "point")) for k, rs in inside.items() if rs]
-
-    def assert_close(result, wanted):
-        assert_columns(result, "cell_id bigint, occurrences bigint, species bigint, points bigint")
-        estimates = [(cell, n, float(species), float(at)) for cell, n, species, at in rows(result)]
-        assert_same(estimates, wanted, relative=0.04)
-
-    assert_close(grid.approx_cell_richness(spark, database, str(tmp_path)), expected(lambda _: True))
-    later = spark.read.parquet(str(tmp_path)).where("datasetkey > 'c'")
-    assert_close(grid.richness_from_sketches(later), expected(lambda record: record.datasetkey > "c"))
-
-
-def test_thin_occurrences_by_cell(spark, database, model):
+def test_thin_occurrences_by_cell(run, model):
     cells_at = model.cells_at(6)
-    used = (record for record in model.located if record.specieskey is not None and cells_at[record.point])
+    used = (
+        record
+        for record in model.located
+        if record.specieskey is not None and cells_at[record.point]
+    )
     groups = grouped(used, lambda record: (record.specieskey, cells_at[record.point][0]))
-    ids = {key: sorted(record.occurrence_id for record in records) for key, records in groups.items()}
+    ids = {
+        key: sorted(record.occurrence_id for record in records) for key, records in groups.items()
+    }
 
-    result = grid.thin_occurrences_by_cell(spark, database)
+    result = run(grid.thin_occurrences_by_cell)
     assert_columns(
-        result, "specieskey bigint, cell_id bigint, draw_no int, available bigint, occurrence_id bigint"
+        result,
+        "specieskey bigint, cell_id bigint, draw_no int, available bigint, occurrence_id bigint",
     )
     actual = rows(result)
     assert_same(
         [row[:4] for row in actual],
-        [(*key, n + 1, len(group)) for key, group in ids.items() for n in range(min(5, len(group)))],
+        [
+            (*key, n + 1, len(group))
+            for key, group in ids.items()
+            for n in range(min(5, len(group)))
+        ],
     )
     assert len({row[4] for row in actual}) == len(actual)
     # Drawn ids lie on average in the middle of their group.

@@ -1,3 +1,5 @@
+"""Building the standard layers."""
+
 from polypin.functions.wkt import shape_wkt
 from polypin.plans import layers
 from polypin.sources.layers import load_layer
@@ -18,9 +20,9 @@ def assert_saved_pieces(spark, path, buffers):
     )
 
 
-def test_build_country_centroid_layer(spark, database, model, tmp_path):
+def test_build_country_centroid_layer(spark, run, model, tmp_path):
     assert_result(
-        layers.build_country_centroid_layer(spark, database, str(tmp_path)),
+        run(layers.build_country_centroid_layer, str(tmp_path)),
         "id bigint, corner int, iso2 string, iso3 string, source string, lon double, lat double",
         [
             (key, corner, *site, *ring[corner])
@@ -32,13 +34,21 @@ def test_build_country_centroid_layer(spark, database, model, tmp_path):
     assert_saved_pieces(spark, tmp_path, model.centroid_buffers)
 
 
-def test_build_institution_layer(spark, database, model, tmp_path):
+def test_build_institution_layer(spark, run, model, tmp_path):
     assert_result(
-        layers.build_institution_layer(spark, database, str(tmp_path)),
+        run(layers.build_institution_layer, str(tmp_path)),
         """id bigint, corner int, institution_id bigint, type string, iso3 string, source string,
            lon double, lat double""",
         [
-            (key, k, site.institution_id, site.institution_type, site.country, site.source_name, *ring[k])
+            (
+                key,
+                k,
+                site.institution_id,
+                site.institution_type,
+                site.country,
+                site.source_name,
+                *ring[k],
+            )
             for key, (site, ring) in model.institution_buffers.items()
             for k in range(20)
         ],
@@ -47,11 +57,12 @@ def test_build_institution_layer(spark, database, model, tmp_path):
     assert_saved_pieces(spark, tmp_path, model.institution_buffers)
 
 
-def test_build_hex_layer(spark, database, model, tmp_path):
-    result = layers.build_hex_layer(spark, database, str(tmp_path))
+def test_build_hex_layer(spark, run, model, tmp_path):
+    result = run(layers.build_hex_layer, str(tmp_path))
     assert_columns(
         result,
-        f"res int, cell_id bigint, piece string, corners int, {EXTENT}, area_deg2 double, wkt string",
+        f"""res int, cell_id bigint, piece string, corners int, {EXTENT}, area_deg2 double,
+            wkt string""",
     )
 
     def figures(ring):
@@ -72,8 +83,8 @@ def test_build_hex_layer(spark, database, model, tmp_path):
     assert load_layer(spark, f"{tmp_path}/layers/res=5").count() == sum(r[0] == 5 for r in actual)
 
 
-def test_build_land_grid_layer(spark, database, model):
-    result = layers.build_land_grid_layer(spark, database)
+def test_build_land_grid_layer(run, model):
+    result = run(layers.build_land_grid_layer)
     assert_columns(result, "cell_id bigint, countries bigint, first_iso3 string, wkt string")
 
     def area(shape):
@@ -81,14 +92,17 @@ def test_build_land_grid_layer(spark, database, model):
 
     assert_same(
         [(*row[:3], area(geometry.parse(row[3]))) for row in rows(result)],
-        [(cell, len(met), min(met), area(model.cells(5)[cell])) for cell, met in model.land_cells.items()],
+        [
+            (cell, len(met), min(met), area(model.cells(5)[cell]))
+            for cell, met in model.land_cells.items()
+        ],
         tolerance=1e-9,
     )
 
 
-def test_build_county_sample_layer(spark, database, model):
+def test_build_county_sample_layer(run, model):
     assert_result(
-        layers.build_county_sample_layer(spark, database),
+        run(layers.build_county_sample_layer),
         f"admin_id bigint, piece int, copy_no int, vertices int, {EXTENT}, wkt string",
         [
             (key, piece, copy, sum(map(len, polygon)), *geometry.extent([polygon]), [polygon])
@@ -100,11 +114,13 @@ def test_build_county_sample_layer(spark, database, model):
     )
 
 
-def test_build_uncertainty_layer(spark, database, model):
-    circles = {(*record.point, record.coordinateuncertaintyinmeters or 0) for record in model.located}
+def test_build_uncertainty_layer(run, model):
+    circles = {
+        (*record.point, record.coordinateuncertaintyinmeters or 0) for record in model.located
+    }
     circles = [circle for circle in circles if abs(circle[0]) <= 85 and 1 <= circle[2] <= 500000]
     assert_result(
-        layers.build_uncertainty_layer(spark, database),
+        run(layers.build_uncertainty_layer),
         f"lat double, lon double, radius_m double, piece string, {EXTENT}",
         [
             (*circle, name, *geometry.extent([[piece]]))

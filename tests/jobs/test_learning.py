@@ -1,3 +1,5 @@
+"""The learned results, by held-out accuracy and against plain k-means."""
+
 import shutil
 
 import numpy as np
@@ -14,8 +16,8 @@ def split(record):
     return "train" if record.occurrence_id % 5 else "test"
 
 
-def test_bad_georeferences_are_found_on_held_out_records(spark, database, model, tmp_path):
-    result = learning.learn_bad_georeferences(spark, database, str(tmp_path))
+def test_bad_georeferences_are_found_on_held_out_records(spark, run, model, tmp_path):
+    result = run(learning.learn_bad_georeferences, str(tmp_path))
     assert_columns(result, "occurrence_id bigint, split string, score double")
     actual = rows(result)
     assert_same([row[:2] for row in actual], [(r.occurrence_id, split(r)) for r in model.located])
@@ -23,7 +25,10 @@ def test_bad_georeferences_are_found_on_held_out_records(spark, database, model,
     assert all(0 <= score <= 1 for score in scores.values())
 
     held_out = [record for record in model.located if split(record) == "test"]
-    bad, good = (np.array([scores[r.occurrence_id] for r in held_out if r.georeference_ok == ok]) for ok in (False, True))
+    bad, good = (
+        np.array([scores[r.occurrence_id] for r in held_out if r.georeference_ok == ok])
+        for ok in (False, True)
+    )
     area = (np.sign(bad[:, None] - good).mean() + 1) / 2
     assert area >= 0.8
     assert_same(rows(spark.read.parquet(f"{tmp_path}/quality")), [(len(held_out), area)], 1e-9)
@@ -37,12 +42,16 @@ def test_held_out_labels_change_no_score(spark, handmade, tmp_path):
         if record["georeference_ok"] is not None and record["occurrence_id"] % 5 == 0:
             record["georeference_ok"] = not record["georeference_ok"]
     pq.write_table(pa.Table.from_pylist(records, table.schema), flipped / "occurrences.parquet")
-    assert_same(*(rows(learning.learn_bad_georeferences(spark, str(f))) for f in (handmade, flipped)))
+    assert_same(
+        *(rows(learning.learn_bad_georeferences(spark, str(f))) for f in (handmade, flipped))
+    )
 
 
 def spread_between(gram, labels):
     """The between-group sum of squares of vectors given by their dot products."""
-    within = sum(gram[np.ix_(labels == k, labels == k)].mean() * (labels == k).sum() for k in set(labels))
+    within = sum(
+        gram[np.ix_(labels == k, labels == k)].mean() * (labels == k).sum() for k in set(labels)
+    )
     return within - gram.mean() * len(gram)
 
 
@@ -56,17 +65,21 @@ def k_means(gram, seed):
     while earlier is None or (labels != earlier).any():
         weights = np.array([(labels == k) / (labels == k).sum() for k in np.unique(labels)])
         closeness = weights @ gram
-        labels, earlier = (2 * closeness - (closeness * weights).sum(axis=1)[:, None]).argmax(axis=0), labels
+        labels, earlier = (
+            (2 * closeness - (closeness * weights).sum(axis=1)[:, None]).argmax(axis=0), labels
+        )
     return labels
 
 
-def test_bioregions_separate_cells_about_as_well_as_k_means(spark, database, model):
+def test_bioregions_separate_cells_about_as_well_as_k_means(run, model):
     inside = model.records_by(model.cells_at(5))
     species = {cell: {r.specieskey for r in records} - {None} for cell, records in inside.items()}
-    result = learning.learn_bioregions(spark, database)
+    result = run(learning.learn_bioregions)
     assert_columns(result, "cell_id bigint, species bigint, region int")
     actual = sorted(rows(result))
-    assert_same([row[:2] for row in actual], [(c, len(s)) for c, s in species.items() if len(s) >= 5])
+    assert_same(
+        [row[:2] for row in actual], [(c, len(s)) for c, s in species.items() if len(s) >= 5]
+    )
 
     in_order = list(dict.fromkeys(row[2] for row in actual))
     assert in_order == list(range(1, len(in_order) + 1)) and len(in_order) <= 10

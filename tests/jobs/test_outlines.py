@@ -1,12 +1,14 @@
+"""Splitting, checking, repairing, measuring and thinning outlines."""
+
 from polypin.plans import outlines
 from tests.support import geometry
 from tests.support.compare import EXTENT, assert_columns, assert_result, assert_same, rows
 from tests.support.outlines import assert_mends, assert_thins, douglas_peucker_count
 
 
-def test_split_multipolygons(spark, database, model):
+def test_split_multipolygons(run, model):
     assert_result(
-        outlines.split_multipolygons(spark, database),
+        run(outlines.split_multipolygons),
         f"""area_id bigint, piece int, pieces int, designation string, iso3 string, holes int,
             vertices int, {EXTENT}, wkt string""",
         [
@@ -20,12 +22,15 @@ def test_split_multipolygons(spark, database, model):
     )
 
 
-def test_validate_polygons(spark, database, model, tmp_path):
+def test_validate_polygons(spark, run, model, tmp_path):
     def status(area):
-        return geometry.status(area.wkt) or ("ok" if area.area_id in model.sound_areas else "self_crossing")
+        return (
+            geometry.status(area.wkt)
+            or ("ok" if area.area_id in model.sound_areas else "self_crossing")
+        )
 
     assert_result(
-        outlines.validate_polygons(spark, database, str(tmp_path)),
+        run(outlines.validate_polygons, str(tmp_path)),
         "area_id bigint, status string",
         [(area.area_id, status(area)) for area in model.table("protected_areas")],
     )
@@ -33,7 +38,7 @@ def test_validate_polygons(spark, database, model, tmp_path):
     assert_same(rows(accepted), [(key, area.wkt) for key, area in model.sound_areas.items()])
 
 
-def test_repair_polygons(spark, database, model, tmp_path):
+def test_repair_polygons(spark, run, model, tmp_path):
     expected, closed = [], {}
     for area in model.table("protected_areas"):
         shape = geometry.parse(area.wkt)
@@ -44,7 +49,7 @@ def test_repair_polygons(spark, database, model, tmp_path):
                 opened = sum(ring[0] != ring[-1] for ring in geometry.rings(shape))
                 expected.append((area.area_id, opened, size))
 
-    result = outlines.repair_polygons(spark, database, str(tmp_path))
+    result = run(outlines.repair_polygons, str(tmp_path))
     assert_columns(result, "area_id bigint, rings_closed int, area_deg2 double, wkt string")
     actual = rows(result)
     assert_same([row[:3] for row in actual], expected, relative=1e-8)
@@ -54,7 +59,7 @@ def test_repair_polygons(spark, database, model, tmp_path):
     assert unrepaired.count() + len(actual) == len(model.table("protected_areas"))
 
 
-def test_measure_polygons(spark, database, model):
+def test_measure_polygons(run, model):
     shapes = [("admin_areas", area.admin_id, area.shape) for area in model.table("admin_areas")]
     shapes += [("protected_areas", key, area.shape) for key, area in model.sound_areas.items()]
     expected = []
@@ -64,7 +69,7 @@ def test_measure_polygons(spark, database, model):
         perimeter = geometry.great_circle(edges[:, 1::-1].T, edges[:, :1:-1]).sum() / 1000
         expected.append((origin, key, surface, perimeter, *centroid))
     assert_result(
-        outlines.measure_polygons(spark, database),
+        run(outlines.measure_polygons),
         """origin string, id bigint, area_km2 double, perimeter_km double, centroid_lon double,
            centroid_lat double""",
         expected,
@@ -73,15 +78,22 @@ def test_measure_polygons(spark, database, model):
     )
 
 
-def test_simplify_polygons(spark, database, model):
-    result = outlines.simplify_polygons(spark, database)
-    assert_columns(result, "area_id bigint, rings int, vertices_before int, vertices_after int, wkt string")
+def test_simplify_polygons(run, model):
+    result = run(outlines.simplify_polygons)
+    assert_columns(
+        result, "area_id bigint, rings int, vertices_before int, vertices_after int, wkt string"
+    )
     actual = rows(result)
     assert sorted(row[0] for row in actual) == sorted(model.areas)
     for key, rings, before, after, text in actual:
         original, thinned = model.areas[key].shape, geometry.parse(text)
         assert rings == len(geometry.rings(original))
-        assert (before, after) == (len(geometry.positions(original)), len(geometry.positions(thinned)))
+        assert (
+            (before, after) == (len(geometry.positions(original)), len(geometry.positions(thinned)))
+        )
         assert_thins(thinned, original, 0.001)
     all_rings = (ring for area in model.areas.values() for ring in geometry.rings(area.shape))
-    assert sum(row[3] for row in actual) <= 1.05 * sum(max(4, douglas_peucker_count(r, 0.001)) for r in all_rings)
+    assert (
+        sum(row[3] for row in actual)
+        <= 1.05 * sum(max(4, douglas_peucker_count(r, 0.001)) for r in all_rings)
+    )

@@ -1,3 +1,5 @@
+"""The jobs on coordinates alone."""
+
 from collections import Counter
 
 from polypin.plans import points
@@ -14,11 +16,11 @@ def verdict(record):
     return "usable" if record.point else "out_of_range"
 
 
-def test_number_distinct_points(spark, database, model):
+def test_number_distinct_points(run, model):
     kept = (record for record in model.records if verdict(record) in ("usable", "out_of_range"))
     at = grouped(kept, lambda record: (record.decimallatitude, record.decimallongitude))
     assert_result(
-        points.number_distinct_points(spark, database),
+        run(points.number_distinct_points),
         "point_id bigint, lat double, lon double, occurrences bigint, first_id bigint",
         [
             (number, *point, len(at[point]), min(record.occurrence_id for record in at[point]))
@@ -27,11 +29,11 @@ def test_number_distinct_points(spark, database, model):
     )
 
 
-def test_validate_coordinates(spark, database, model, tmp_path):
+def test_validate_coordinates(spark, run, model, tmp_path):
     counts = Counter((record.datasetkey, verdict(record)) for record in model.records)
     totals = Counter(record.datasetkey for record in model.records)
     assert_result(
-        points.validate_coordinates(spark, database, str(tmp_path)),
+        run(points.validate_coordinates, str(tmp_path)),
         "datasetkey string, verdict string, records bigint, share double",
         [(*key, count, count / totals[key[0]]) for key, count in counts.items()],
     )
@@ -39,21 +41,21 @@ def test_validate_coordinates(spark, database, model, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == len(model.records)
 
 
-def test_occurrences_in_window(spark, database, model):
+def test_occurrences_in_window(run, model):
     def expected(inside):
         chosen = (r for r in model.located if -30 <= r.point[0] <= 0 and inside(r.point[1]))
         return [(r.occurrence_id, r.datasetkey, r.specieskey, *r.point) for r in chosen]
 
     columns = "occurrence_id bigint, datasetkey string, specieskey bigint, lat double, lon double"
-    spanning = points.occurrences_in_window(spark, database)
+    spanning = run(points.occurrences_in_window)
     assert_result(spanning, columns, expected(lambda lon: abs(lon) >= 170))
-    plain = points.occurrences_in_window(spark, database, west=-5, east=5)
+    plain = run(points.occurrences_in_window, west=-5, east=5)
     assert_result(plain, columns, expected(lambda lon: abs(lon) <= 5))
 
 
-def test_approx_heavy_points(spark, database, model):
+def test_approx_heavy_points(run, model):
     assert_result(
-        points.approx_heavy_points(spark, database),
+        run(points.approx_heavy_points),
         "lat double, lon double, records bigint, near_centroid boolean",
         [
             (*point, len(records), bool(model.centroids_at[point]))
@@ -63,10 +65,10 @@ def test_approx_heavy_points(spark, database, model):
     )
 
 
-def test_point_density_clusters(spark, database, model):
+def test_point_density_clusters(run, model):
     clusters = geometry.dbscan(model.points, 500, 5)
     assert_result(
-        points.point_density_clusters(spark, database),
+        run(points.point_density_clusters),
         "lat double, lon double, role string, cluster_lat double, cluster_lon double",
         [(*point, role, *(label or (None, None))) for point, (role, label) in clusters.items()],
     )

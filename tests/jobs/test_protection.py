@@ -1,3 +1,5 @@
+"""The analyses of protected areas."""
+
 from collections import Counter
 
 from polypin.plans import protection
@@ -6,63 +8,77 @@ from tests.support.compare import assert_result, assert_same, distinct, grouped,
 from tests.support.model import in_force
 
 
-def test_overlapping_area_pairs(spark, database, model):
+def test_overlapping_area_pairs(run, model):
     vertices = {key: set(geometry.positions(area.shape)) for key, area in model.areas.items()}
     assert_result(
-        protection.overlapping_area_pairs(spark, database),
+        run(protection.overlapping_area_pairs),
         "area_a bigint, area_b bigint, same_vertices boolean",
         [(a, b, vertices[a] == vertices[b]) for a, b in model.area_pairs],
     )
 
 
-def test_protected_area_counts(spark, database, model):
+def test_protected_area_counts(run, model):
     inside = model.records_by(model.areas_at)
 
     def counts(area):
         records = inside[area.area_id]
         unshared = sum(len(model.areas_at[record.point]) == 1 for record in records)
-        return (len(records), distinct(records, "specieskey"), unshared) if area.shape else [None] * 3
+        return (
+            (len(records), distinct(records, "specieskey"), unshared) if area.shape else [None] * 3
+        )
 
     assert_result(
-        protection.protected_area_counts(spark, database),
+        run(protection.protected_area_counts),
         "area_id bigint, occurrences bigint, species bigint, unshared bigint",
         [(area.area_id, *counts(area)) for area in model.table("protected_areas")],
     )
 
 
-def test_species_protected_share(spark, database, model):
-    used = (record for record in model.located if record.specieskey is not None and record.eventdate)
+def test_species_protected_share(run, model):
+    used = (
+        record for record in model.located if record.specieskey is not None and record.eventdate
+    )
     expected = []
     for species, records in grouped(used, lambda record: record.specieskey).items():
-        standing = [[in_force(model.areas[key], r.eventdate) for key in model.areas_at[r.point]] for r in records]
+        standing = [
+            [in_force(model.areas[key], r.eventdate) for key in model.areas_at[r.point]]
+            for r in records
+        ]
         ever, then = sum(map(bool, standing)), sum(map(any, standing))
         expected.append((species, len(records), ever, then, then / len(records)))
     assert_result(
-        protection.species_protected_share(spark, database),
-        "specieskey bigint, records bigint, inside_ever bigint, inside_then bigint, share_then double",
+        run(protection.species_protected_share),
+        """specieskey bigint, records bigint, inside_ever bigint, inside_then bigint,
+           share_then double""",
         expected,
     )
 
 
-def test_smallest_covering_area(spark, database, model):
-    sizes = {k: geometry.measure([geometry.edges(a.shape)])[0] for k, a in model.sound_areas.items()}
+def test_smallest_covering_area(run, model):
+    sizes = {
+        k: geometry.measure([geometry.edges(a.shape)])[0] for k, a in model.sound_areas.items()
+    }
     expected = []
     for point in model.points:
         if keys := [key for key in model.areas_at[point] if key in sizes]:
             least = min(sizes[key] for key in keys)
-            expected.append((*point, min(key for key in keys if sizes[key] <= 1.0001 * least), len(keys)))
+            expected.append(
+                (*point, min(key for key in keys if sizes[key] <= 1.0001 * least), len(keys))
+            )
     assert_result(
-        protection.smallest_covering_area(spark, database),
+        run(protection.smallest_covering_area),
         "lat double, lon double, area_id bigint, candidates bigint",
         expected,
     )
 
 
-def test_protected_area_complexes(spark, database, model, tmp_path):
+def test_protected_area_complexes(spark, run, model, tmp_path):
     complex_of = geometry.components(model.areas, model.area_pairs)
-    inside = model.records_by({p: {complex_of[key] for key in model.areas_at[p]} for p in model.points})
+    inside = model.records_by(
+        {p: {complex_of[key] for key in model.areas_at[p]} for p in model.points}
+    )
     assert_result(
-        protection.protected_area_complexes(spark, database, str(tmp_path)),
+        run(protection.protected_area_complexes, str(tmp_path)),
         "complex_id bigint, areas bigint, occurrences bigint, species bigint",
         [
             (key, areas, len(inside[key]), distinct(inside[key], "specieskey"))
@@ -72,10 +88,10 @@ def test_protected_area_complexes(spark, database, model, tmp_path):
     assert_same(rows(spark.read.parquet(str(tmp_path))), complex_of.items())
 
 
-def test_approx_protected_coverage(spark, database, model):
+def test_approx_protected_coverage(run, model):
     current = (area for area in model.areas.values() if area.delisted_on is None)
     assert_result(
-        protection.approx_protected_coverage(spark, database),
+        run(protection.approx_protected_coverage),
         "iso3 string, areas bigint, covered_km2 double",
         [
             (iso3, len(areas), geometry.measure([geometry.edges(area.shape) for area in areas])[1])

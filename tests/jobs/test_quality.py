@@ -1,10 +1,12 @@
+"""Tagging and cleaning records."""
+
 from polypin.plans import quality
 from tests.support.compare import assert_result, assert_same, grouped, rows
 
 
-def test_tag_occurrences(spark, database, model):
+def test_tag_occurrences(run, model):
     assert_result(
-        quality.tag_occurrences(spark, database),
+        run(quality.tag_occurrences),
         """occurrence_id bigint, iso3 string, county_id bigint, cell_id bigint, areas bigint,
            near_centroid boolean, near_institution boolean""",
         [
@@ -22,7 +24,7 @@ def test_tag_occurrences(spark, database, model):
     )
 
 
-def test_clean_occurrences(spark, database, model, tmp_path):
+def test_clean_occurrences(spark, database, run, model, tmp_path):
     def verdict(record):
         codes = model.codes_at(record.point, "iso2")
         tests = {
@@ -35,7 +37,7 @@ def test_clean_occurrences(spark, database, model, tmp_path):
         return next((name for name, applies in tests.items() if applies), "kept")
 
     assert_result(
-        quality.clean_occurrences(spark, database, str(tmp_path)),
+        run(quality.clean_occurrences, str(tmp_path)),
         "occurrence_id bigint, verdict string",
         [(record.occurrence_id, verdict(record)) for record in model.records],
     )
@@ -46,15 +48,17 @@ def test_clean_occurrences(spark, database, model, tmp_path):
     )
 
 
-def test_dataset_suspect_shares(spark, database, model):
+def test_dataset_suspect_shares(run, model):
     datasets = []
     for key, records in grouped(model.records, lambda record: record.datasetkey).items():
         points = [record.point for record in records if record.point]
         flags = [(bool(model.centroids_at[p]), bool(model.institutions_at[p])) for p in points]
         near = sum(flag[0] for flag in flags), sum(flag[1] for flag in flags), sum(map(any, flags))
-        datasets.append((key, len(records), len(points), *near, near[2] / len(points) if points else None))
+        datasets.append(
+            (key, len(records), len(points), *near, near[2] / len(points) if points else None)
+        )
     assert_result(
-        quality.dataset_suspect_shares(spark, database),
+        run(quality.dataset_suspect_shares),
         """datasetkey string, records bigint, located bigint, near_centroid bigint,
            near_institution bigint, suspect bigint, suspect_share double, rank bigint""",
         [(*row, 1 + sum(other[5] > row[5] for other in datasets)) for row in datasets],

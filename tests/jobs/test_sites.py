@@ -1,3 +1,5 @@
+"""The analyses of institutions and centroids."""
+
 import math
 from collections import Counter
 
@@ -5,13 +7,20 @@ import numpy as np
 
 from polypin.plans import sites
 from tests.support import geometry
-from tests.support.compare import assert_columns, assert_result, assert_same, distinct, grouped, rows
+from tests.support.compare import (
+    assert_columns,
+    assert_result,
+    assert_same,
+    distinct,
+    grouped,
+    rows,
+)
 
 
-def test_occurrences_within_distance(spark, database, model):
+def test_occurrences_within_distance(run, model):
     places = np.array([site.point for site in model.institutions])
     assert_result(
-        sites.occurrences_within_distance(spark, database),
+        run(sites.occurrences_within_distance),
         "occurrence_id bigint, institution_id bigint, distance_m double",
         [
             (record.occurrence_id, model.institutions[nth].institution_id, metres[nth])
@@ -24,10 +33,10 @@ def test_occurrences_within_distance(spark, database, model):
     )
 
 
-def test_nearest_institutions(spark, database, model):
+def test_nearest_institutions(run, model):
     places = np.array([site.point for site in model.institutions])
     assert_result(
-        sites.nearest_institutions(spark, database),
+        run(sites.nearest_institutions),
         "lat double, lon double, rank int, institution_id bigint, distance_m double",
         [
             (*point, rank, model.institutions[nth].institution_id, metres[nth])
@@ -39,7 +48,7 @@ def test_nearest_institutions(spark, database, model):
     )
 
 
-def test_institution_clusters(spark, database, model):
+def test_institution_clusters(run, model):
     ids = [site.institution_id for site in model.institutions]
     places = np.array([site.point for site in model.institutions])
     links = [
@@ -50,13 +59,13 @@ def test_institution_clusters(spark, database, model):
     cluster_of = geometry.components(ids, links)
     sizes = Counter(cluster_of.values())
     assert_result(
-        sites.institution_clusters(spark, database),
+        run(sites.institution_clusters),
         "institution_id bigint, cluster_id bigint, cluster_size bigint",
         [(key, cluster, sizes[cluster]) for key, cluster in cluster_of.items()],
     )
 
 
-def test_institution_hits_by_type(spark, database, model):
+def test_institution_hits_by_type(run, model):
     pairs = [
         (model.institution_buffers[key][0], record)
         for record in model.located
@@ -64,7 +73,7 @@ def test_institution_hits_by_type(spark, database, model):
     ]
     kinds = grouped(pairs, lambda pair: (pair[0].institution_type, pair[1].basisofrecord))
     assert_result(
-        sites.institution_hits_by_type(spark, database),
+        run(sites.institution_hits_by_type),
         """type string, basisofrecord string, matches bigint, occurrences bigint,
            institutions bigint, at_address bigint""",
         [
@@ -80,7 +89,7 @@ def test_institution_hits_by_type(spark, database, model):
     )
 
 
-def test_centroid_radius_sweep(spark, database, model):
+def test_centroid_radius_sweep(run, model):
     centroids = {
         (row.place_type, row.centroid_lon, row.centroid_lat)
         for row in model.table("countryref")
@@ -91,26 +100,30 @@ def test_centroid_radius_sweep(spark, database, model):
     for kind, lon, lat in centroids:
         metres = geometry.great_circle((lat, lon), places)
         for radius in (100, 500, 1000, 2000, 5000, 10000):
-            near = [r for nth in np.flatnonzero(metres <= radius) for r in model.records_at[points[nth]]]
+            near = [
+                r for nth in np.flatnonzero(metres <= radius) for r in model.records_at[points[nth]]
+            ]
             counts = len(near), distinct(near, "point"), distinct(near, "datasetkey")
             expected.append((kind, lon, lat, radius, *counts))
     assert_result(
-        sites.centroid_radius_sweep(spark, database),
+        run(sites.centroid_radius_sweep),
         """place_type string, centroid_lon double, centroid_lat double, radius_m int,
            occurrences bigint, points bigint, datasets bigint""",
         expected,
     )
 
 
-def test_approx_centroid_distance_quantiles(spark, database, model):
+def test_approx_centroid_distance_quantiles(run, model):
     usable = (c for c in model.centroids if geometry.is_usable(c[3], c[2]))
-    places = {k: [(c[3], c[2]) for c in group] for k, group in grouped(usable, lambda c: c[0]).items()}
+    places = {
+        k: [(c[3], c[2]) for c in group] for k, group in grouped(usable, lambda c: c[0]).items()
+    }
     distances = {
         iso2: sorted(geometry.great_circle(record.point, places[iso2]).min() for record in records)
         for iso2, records in grouped(model.located, lambda record: record.stated).items()
         if iso2 in places
     }
-    result = sites.approx_centroid_distance_quantiles(spark, database)
+    result = run(sites.approx_centroid_distance_quantiles)
     assert_columns(result, "iso2 string, records bigint, p10_m double, p50_m double, p90_m double")
     actual = rows(result)
     assert_same([row[:2] for row in actual], [(k, len(metres)) for k, metres in distances.items()])

@@ -1,3 +1,5 @@
+"""The runs over all standard layers."""
+
 import pytest
 
 from polypin.plans import standard
@@ -6,13 +8,14 @@ from tests.support.compare import EXTENT, assert_result
 from tests.support.model import cut_shape
 
 
-def test_all_layers_resume_after_a_failure(spark, database, model, tmp_path, monkeypatch):
+def test_all_layers_resume_after_a_failure(run, model, tmp_path, monkeypatch):
     def fail(*_):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setitem(standard.STANDARD_LAYERS, "institutions", fail)
-        standard.geocode_all_layers_resumable(spark, database, str(tmp_path))
+        run(standard.geocode_all_layers_resumable, str(tmp_path))
+    # Made up for the test: what a stopped write leaves behind.
     (tmp_path / "institutions/pairs").mkdir(parents=True)
     (tmp_path / "institutions/pairs/part-half.txt").write_text("POLYGON ((1 1")
 
@@ -29,13 +32,13 @@ def test_all_layers_resume_after_a_failure(spark, database, model, tmp_path, mon
         pairs, records = (sum(len(found[p]) for p in matched) for found in (at, model.records_at))
         expected.append((name, len(polygons), pairs, len(matched), records))
     assert_result(
-        standard.geocode_all_layers_resumable(spark, database, str(tmp_path)),
+        run(standard.geocode_all_layers_resumable, str(tmp_path)),
         "layer string, polygons bigint, pair_rows bigint, points bigint, occurrences bigint",
         expected,
     )
 
 
-def test_published_layers_read_back_whole(spark, database, model):
+def test_published_layers_read_back_whole(run, model):
     layers = {
         "country_centroids": [cut_shape(ring) for _, ring in model.centroid_buffers.values()],
         "institutions": [cut_shape(ring) for _, ring in model.institution_buffers.values()],
@@ -47,7 +50,7 @@ def test_published_layers_read_back_whole(spark, database, model):
             vertices = len(geometry.positions(pieces))
             expected.append((name, len(pieces), vertices, *geometry.extent(pieces)))
     assert_result(
-        standard.publish_standard_layers(spark, database),
+        run(standard.publish_standard_layers),
         f"layer string, shapes bigint, vertices bigint, {EXTENT}",
         expected,
         tolerance=1e-8,

@@ -14,7 +14,7 @@ from tests.support.world import HOT_POINT, START, write_tables
 
 
 @pytest.fixture
-def interrupted(spark, database, tmp_path, monkeypatch):
+def interrupted(run, tmp_path, monkeypatch):
     mark_finished = workspace.mark_finished
 
     def stop_in_second_batch(session, folder):
@@ -22,13 +22,15 @@ def interrupted(spark, database, tmp_path, monkeypatch):
         if "/0000000002-" in folder:
             raise RuntimeError("stopped")
 
-    def run(job):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+    def run_twice(job):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             patch.setattr(workspace, "mark_finished", stop_in_second_batch)
-            job(spark, database, str(tmp_path))
-        return job(spark, database, str(tmp_path))
+            run(job, str(tmp_path))
+        return run(job, str(tmp_path))
 
-    return run
+    return run_twice
 
 
 def test_stream_geocode_updates(interrupted, model):
@@ -90,7 +92,11 @@ def test_stream_centroid_alerts(interrupted, model):
     assert_result(
         interrupted(updates.stream_centroid_alerts),
         "datasetkey string, window_start timestamp, messages bigint, hits bigint",
-        [(*week, messages[week], n) for week, n in hits.items() if n >= 3 and 4 * n >= messages[week]],
+        [
+            (*week, messages[week], n)
+            for week, n in hits.items()
+            if n >= 3 and 4 * n >= messages[week]
+        ],
     )
 
 
@@ -113,9 +119,13 @@ def test_stream_shapefile_arrivals(interrupted, model):
 
 def test_a_live_feed_ignores_repeats_and_withdraws_a_diluted_alert(spark, handmade, tmp_path):
     def deliver(ids, point):
-        message = {"occurrence_id": 1, "is_deleted": False, "datasetkey": "d", "lastinterpreted": START}
+        message = {
+            "occurrence_id": 1, "is_deleted": False, "datasetkey": "d", "lastinterpreted": START
+        }
         place = {"decimallatitude": point[0], "decimallongitude": point[1]}
-        write_tables(tmp_path, occurrence_updates=[{**message, **place, "update_id": n} for n in ids])
+        write_tables(
+            tmp_path, occurrence_updates=[{**message, **place, "update_id": n} for n in ids]
+        )
         delivery = spark.read.parquet(f"{tmp_path}/occurrence_updates.parquet")
         delivery.write.mode("append").parquet(f"{tmp_path}/inbox")
         feed = spark.readStream.schema(delivery.schema).parquet(f"{tmp_path}/inbox")

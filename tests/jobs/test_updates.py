@@ -1,3 +1,5 @@
+"""Merging changes into stored records and results."""
+
 from collections import Counter
 from datetime import date
 
@@ -10,9 +12,10 @@ from tests.support.compare import assert_result, assert_same, rows
 from tests.support.model import in_force
 
 
-def test_merge_survives_a_stop_and_a_repeat(spark, database, model, tmp_path, monkeypatch):
+def test_merge_survives_a_stop_and_a_repeat(spark, run, model, tmp_path, monkeypatch):
     columns = """occurrence_id bigint, datasetkey string, specieskey bigint, countrycode string,
-        decimallatitude double, decimallongitude double, lastinterpreted timestamp, update_id bigint"""
+        decimallatitude double, decimallongitude double, lastinterpreted timestamp,
+        update_id bigint"""
     names = [column.split()[0] for column in columns.split(",")]
     expected = [[getattr(version, name, None) for name in names] for version in model.merged]
     mark_finished = workspace.mark_finished
@@ -24,46 +27,60 @@ def test_merge_survives_a_stop_and_a_repeat(spark, database, model, tmp_path, mo
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(workspace, "mark_finished", stop_before_the_commit)
-        updates.merge_occurrence_updates(spark, database, str(tmp_path))
+        run(updates.merge_occurrence_updates, str(tmp_path))
     assert workspace.finished_children(spark, str(tmp_path)) == ["0000000000-whole"]
     for _ in range(2):
-        assert_result(updates.merge_occurrence_updates(spark, database, str(tmp_path)), columns, expected)
+        assert_result(
+            run(updates.merge_occurrence_updates, str(tmp_path)), columns, expected
+        )
 
 
-def test_refresh_geocode_new_points(spark, database, model, tmp_path):
+def test_refresh_geocode_new_points(run, model, tmp_path):
     old, new = set(model.points), {version.point for version in model.merged}
-    change = {**dict.fromkeys(old, "removed"), **dict.fromkeys(new, "added"), **dict.fromkeys(old & new, "kept")}
+    change = {
+        **dict.fromkeys(old, "removed"),
+        **dict.fromkeys(new, "added"),
+        **dict.fromkeys(old & new, "kept"),
+    }
     columns = "area_id bigint, lat double, lon double, change string"
     assert_result(
-        updates.refresh_geocode_new_points(spark, database, str(tmp_path)),
+        run(updates.refresh_geocode_new_points, str(tmp_path)),
         columns,
         [(key, *point, change[point]) for point in change for key in model.areas_at[point]],
     )
     files = set(tmp_path.rglob("*"))
     assert_result(
-        updates.refresh_geocode_new_points(spark, database, str(tmp_path)),
+        run(updates.refresh_geocode_new_points, str(tmp_path)),
         columns,
         [(key, *point, "kept") for point in new for key in model.areas_at[point]],
     )
     assert set(tmp_path.rglob("*")) == files
 
 
-def test_refresh_geocode_layer_edition(spark, database, model, tmp_path):
+def test_refresh_geocode_layer_edition(spark, run, model, tmp_path):
     def areas(record, year):
-        return {k for k in model.areas_at[record.point] if in_force(model.areas[k], date(year, 1, 1))}
+        return {
+            k for k in model.areas_at[record.point] if in_force(model.areas[k], date(year, 1, 1))
+        }
 
     editions = [(r.occurrence_id, areas(r, 2015), areas(r, 2024)) for r in model.located]
     assert_result(
-        updates.refresh_geocode_layer_edition(spark, database, str(tmp_path)),
+        run(updates.refresh_geocode_layer_edition, str(tmp_path)),
         "occurrence_id bigint, areas_before bigint, areas_after bigint, gained bigint, lost bigint",
-        [(k, len(old), len(new), len(new - old), len(old - new)) for k, old, new in editions if old != new],
+        [
+            (k, len(old), len(new), len(new - old), len(old - new))
+            for k, old, new in editions
+            if old != new
+        ],
     )
     stored = DerivedTable(spark, str(tmp_path), "area_id bigint", "occurrence_id bigint")
     assert_same(rows(stored.read()), [(area, key) for key, _, new in editions for area in new])
 
 
-def test_compare_geocode_runs(spark, database, model):
-    before, after = ({r.occurrence_id: r.point for r in side} for side in (model.records, model.merged))
+def test_compare_geocode_runs(run, model):
+    before, after = (
+        {r.occurrence_id: r.point for r in side} for side in (model.records, model.merged)
+    )
     tallies = Counter()
     for key in before.keys() | after.keys():
         old, new = (set(model.cells_at(5)[side.get(key)]) for side in (before, after))
@@ -71,7 +88,7 @@ def test_compare_geocode_runs(spark, database, model):
         for column, cells in enumerate((old, new, new - old, old - new, moved)):
             tallies.update((cell, column) for cell in cells)
     assert_result(
-        updates.compare_geocode_runs(spark, database),
+        run(updates.compare_geocode_runs),
         """cell_id bigint, records_before bigint, records_after bigint, entered bigint,
            departed bigint, moved_within bigint""",
         [(cell, *(tallies[cell, n] for n in range(5))) for cell in {cell for cell, _ in tallies}],

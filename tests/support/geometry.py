@@ -154,7 +154,9 @@ def measure(edge_lists, combine=ANY):
     low, high = lines[:, ::2].min(axis=1), lines[:, ::2].max(axis=1)
     nodes, weights = np.polynomial.legendre.leggauss(7)
     totals = np.zeros(4)
-    for start, stop in pairwise(np.unique(np.clip([*low, *high, *crossing_xs(lines, lines)], west, east))):
+    for start, stop in pairwise(
+        np.unique(np.clip([*low, *high, *crossing_xs(lines, lines)], west, east))
+    ):
         spanning = np.flatnonzero((low <= start) & (high >= stop))
         x1, y1, x2, y2 = lines[spanning].T[:, :, None]
         xs = (start + stop) / 2 + nodes * (stop - start) / 2
@@ -189,7 +191,9 @@ def great_circle(point, others):
     """Metres from one (lat, lon) to each of several."""
     lat, lon = point
     lats, lons = np.asarray(others, float).reshape(-1, 2).T
-    across = np.cos(np.radians(lat)) * np.cos(np.radians(lats)) * np.sin(np.radians(lons - lon) / 2) ** 2
+    across = (
+        np.cos(np.radians(lat)) * np.cos(np.radians(lats)) * np.sin(np.radians(lons - lon) / 2) ** 2
+    )
     share = np.sin(np.radians(lats - lat) / 2) ** 2 + across
     return 2 * RADIUS_M * np.arcsin(np.sqrt(np.minimum(share, 1)))
 
@@ -204,7 +208,9 @@ def buffer_rings(circles, steps=400):
         phi, _, heading = state
         w2 = 1 - e2 * np.sin(phi) ** 2
         east = np.sin(heading) * np.sqrt(w2) / (6378137 * np.cos(phi))
-        return np.array([np.cos(heading) * w2**1.5 / (6378137 * (1 - e2)), east, east * np.sin(phi)])
+        return np.array(
+            [np.cos(heading) * w2**1.5 / (6378137 * (1 - e2)), east, east * np.sin(phi)]
+        )
 
     state, step = np.radians(np.broadcast_arrays(lat, lon, np.arange(20) * 18.0)), metres / steps
     for _ in range(steps):
@@ -253,7 +259,9 @@ def components(nodes, links):
 def dbscan(points, radius_m, min_points):
     """The role and the cluster label of each of the distinct (lat, lon)."""
     places = np.array(points)
-    near = {p: [points[i] for i in np.flatnonzero(great_circle(p, places) <= radius_m)] for p in points}
+    near = {
+        p: [points[i] for i in np.flatnonzero(great_circle(p, places) <= radius_m)] for p in points
+    }
     cores = {point for point in points if len(near[point]) >= min_points}
     labels = components(cores, ((p, q) for p in cores for q in near[p] if q in cores))
     result = {}

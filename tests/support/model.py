@@ -54,10 +54,15 @@ class Model:
 
     def __init__(self, database):
         self.database = database
-        self.table, self.cells, self.cells_at = map(cache, (self._read, self._cells, self._cells_at))
+        self.table, self.cells, self.cells_at = map(
+            cache, (self._read, self._cells, self._cells_at)
+        )
 
     def _read(self, name):
-        rows = [SimpleNamespace(**row) for row in pq.read_table(f"{self.database}/{name}.parquet").to_pylist()]
+        rows = [
+            SimpleNamespace(**row)
+            for row in pq.read_table(f"{self.database}/{name}.parquet").to_pylist()
+        ]
         for row in rows:
             if hasattr(row, "decimallatitude"):
                 pair = row.decimallatitude, row.decimallongitude
@@ -107,14 +112,18 @@ class Model:
             known = current.get(message.occurrence_id)
             if known is None or message.lastinterpreted >= known.lastinterpreted:
                 current[message.occurrence_id] = message
-        return [version for version in current.values() if not getattr(version, "is_deleted", False)]
+        return [
+            version for version in current.values() if not getattr(version, "is_deleted", False)
+        ]
 
     def covering(self, layer):
         """``covering`` for the coordinates of all records and messages."""
         return covering(layer, self.points + [message.point for message in self.messages])
 
     def admin(self, level):
-        return {area.admin_id: area for area in self.table("admin_areas") if area.admin_level == level}
+        return {
+            area.admin_id: area for area in self.table("admin_areas") if area.admin_level == level
+        }
 
     @cached_property
     def countries(self):
@@ -152,7 +161,9 @@ class Model:
 
     @cached_property
     def grid_rings(self):
-        corners = sorted((v for v in self.table("hex_vertices") if not v.centroid), key=lambda v: v.ord)
+        corners = sorted(
+            (v for v in self.table("hex_vertices") if not v.centroid), key=lambda v: v.ord
+        )
         cells = grouped(corners, lambda vertex: (vertex.res, vertex.cell_id))
         return {key: [(v.lon, v.lat) for v in vertices] for key, vertices in cells.items()}
 
@@ -180,13 +191,15 @@ class Model:
         }
         sharing = grouped(((at, cell) for cell in corners for at in corners[cell]), lambda e: e[0])
         return {
-            cell: {o for at in own for _, o in sharing[at] if o != cell and len(own & corners[o]) > 1}
+            cell: {
+                o for at in own for _, o in sharing[at] if o != cell and len(own & corners[o]) > 1
+            }
             for cell, own in corners.items()
         }
 
     @cached_property
     def features(self):
-        """(response_id, feature_no, status, name, radius, lon, lat) of the gazetteer's responses."""
+        """(response_id, feature_no, status, name, radius, lon, lat) of the responses."""
         found = []
         for response in self.table("gazetteer_responses"):
             try:
@@ -201,18 +214,25 @@ class Model:
             for number, feature in enumerate(features, start=1):
                 radius = _dig(feature, "properties", "uncertaintyRadiusMeters")
                 place = [_number(_dig(feature, "geometry", "coordinates", axis)) for axis in (0, 1)]
-                texts = _dig(feature, "properties", "parsePattern"), None if radius is None else str(radius)
+                texts = (
+                    _dig(feature, "properties", "parsePattern"),
+                    None if radius is None else str(radius),
+                )
                 found.append((response.response_id, number, "found", *texts, *place))
         return found
 
     @cached_property
     def name_variants(self):
-        names = {(c.iso2c, c.iso3c, getattr(c, n)) for c in self.table("codelist") for n in NAME_COLUMNS}
+        names = {
+            (c.iso2c, c.iso3c, getattr(c, n)) for c in self.table("codelist") for n in NAME_COLUMNS
+        }
         return {name for name in names if None not in name and "&" not in name[2]}
 
     @cached_property
     def gazetteer_centroids(self):
-        places = {(name, lon, lat) for *_, name, radius, lon, lat in self.features if radius == "301"}
+        places = {
+            (name, lon, lat) for *_, name, radius, lon, lat in self.features if radius == "301"
+        }
         return [
             (*place, iso2, iso3, "gazetteer")
             for place in places
@@ -231,7 +251,9 @@ class Model:
     @cached_property
     def centroids(self):
         """(iso2, iso3, lon, lat, source, country_name, area_km2)."""
-        candidates = [(iso2, iso3, lon, lat, s) for _, lon, lat, iso2, iso3, s in self.gazetteer_centroids]
+        candidates = [
+            (iso2, iso3, lon, lat, s) for _, lon, lat, iso2, iso3, s in self.gazetteer_centroids
+        ]
         candidates += [
             (row.iso2, row.iso3, row.centroid_lon, row.centroid_lat, "countryref")
             for row in self.table("countryref")
@@ -274,12 +296,16 @@ class Model:
 
     @cached_property
     def institutions_at(self):
-        return self.covering((n, cut_shape(ring)) for n, (_, ring) in self.institution_buffers.items())
+        return self.covering(
+            (n, cut_shape(ring)) for n, (_, ring) in self.institution_buffers.items()
+        )
 
     @cached_property
     def shapefile_records(self):
         """The records of sound shapefiles that aren't flagged as deleted."""
-        sound = (file for file in self.table("shapefiles") if shapefile_bytes.status(file) == "sound")
+        sound = (
+            file for file in self.table("shapefiles") if shapefile_bytes.status(file) == "sound"
+        )
         return [r for file in sound for r in shapefile_bytes.unpack(file) if not r.deleted]
 
     @cached_property

@@ -42,4 +42,7 @@ def douglas_peucker_count(line, tolerance):
     if max(gaps) <= tolerance:
         return 2
     split = gaps.index(max(gaps))
-    return sum(douglas_peucker_count(part, tolerance) for part in (line[: split + 1], line[split:])) - 1
+    return (
+        sum(douglas_peucker_count(part, tolerance) for part in (line[: split + 1], line[split:]))
+        - 1
+    )

@@ -10,7 +10,10 @@ WGS84 = 'GEOGCS["g",DATUM["WGS_1984",SPHEROID["s",6378137,298.257223563]],PRIMEM
 
 
 def pack(fields, records, shape_type=5):
-    """shp, shx and dbf for fields (name, type, width, decimals) and records (rings, values, deleted)."""
+    """The shp, shx and dbf of a shapefile.
+
+    Fields are (name, type, width, decimals) and records (rings, values, deleted).
+    """
     shp, shx, rows = b"", b"", b""
     for number, (rings, values, deleted) in enumerate(records, start=1):
         content = struct.pack("<i", shape_type if rings else 0)
@@ -58,15 +61,22 @@ def unpack(file):
     fields = [struct.unpack_from("<11sc4xB", file.dbf, at) for at in range(32, header - 1, 32)]
     start = 100
     for index in range(count):
-        content = file.shp[start + 8 : start + 8 + 2 * struct.unpack_from(">i", file.shp, start + 4)[0]]
+        content = file.shp[
+            start + 8 : start + 8 + 2 * struct.unpack_from(">i", file.shp, start + 4)[0]
+        ]
         start += 8 + len(content)
         rings = []
         if struct.unpack_from("<i", content)[0]:
             parts, total = struct.unpack_from("<2i", content, 36)
             places = list(struct.iter_unpack("<2d", content[44 + 4 * parts :]))
-            rings = [places[a:b] for a, b in pairwise([*struct.unpack_from(f"<{parts}i", content, 44), total])]
+            rings = [
+                places[a:b]
+                for a, b in pairwise([*struct.unpack_from(f"<{parts}i", content, 44), total])
+            ]
         row, values = file.dbf[header + index * width :], []
         for (name, kind, size), at in zip(fields, accumulate((f[2] for f in fields), initial=1)):
             text = row[at : at + size].decode().strip(" ")
             values.append((name.rstrip(b"\0").decode(), kind.decode(), text or None))
-        yield SimpleNamespace(file=file, number=index + 1, deleted=row[:1] == b"*", rings=rings, fields=values)
+        yield SimpleNamespace(
+            file=file, number=index + 1, deleted=row[:1] == b"*", rings=rings, fields=values
+        )

@@ -14,7 +14,18 @@ from tests.support.shapefile_bytes import WGS84, pack
 
 NAN, INF = math.nan, math.inf
 HOT_POINT = (15.0, 5.0)
-AWKWARD_TEXTS = ["a\tb", "two\nlines", "cr\r\nlf", '"quoted', "back\\slash\\n", "\\N", " pad ", "", None, "Łąka 森"]
+AWKWARD_TEXTS = [
+    "a\tb",
+    "two\nlines",
+    "cr\r\nlf",
+    '"quoted',
+    "back\\slash\\n",
+    "\\N",
+    " pad ",
+    "",
+    None,
+    "Łąka 森",
+]
 PLOT_FIELDS = [("ID", "N", 18, 0), ("iso2", "C", 2, 0), ("iso3", "C", 3, 0), ("source", "C", 20, 0)]
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -33,8 +44,12 @@ _ARROW_TYPES = {
 def write_tables(folder, **tables):
     """Write tuples or dictionaries as the named tables, and all other tables empty."""
     for name, columns in SCHEMAS.items():
-        schema = pa.schema((c, _ARROW_TYPES[kind]) for c, kind in map(str.split, columns.split(",")))
-        rows = [r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in tables.get(name, [])]
+        schema = pa.schema(
+            (c, _ARROW_TYPES[kind]) for c, kind in map(str.split, columns.split(","))
+        )
+        rows = [
+            r if isinstance(r, dict) else dict(zip(schema.names, r)) for r in tables.get(name, [])
+        ]
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -67,11 +82,20 @@ def star(chance, x, y, radius, corners):
     return [*ring, ring[0]]
 
 
+def tangle(chance, corners):
+    """A closed ring through whole-degree positions, which may cross, touch and retrace itself."""
+    ring = [(float(chance.randint(-4, 4)), float(chance.randint(-4, 4))) for _ in range(corners)]
+    return [*ring, ring[0]]
+
+
 def _admin_areas(chance):
     slanted, lake = [(0, 0), (20, 0), (10, 20), (0, 20), (0, 0)], box(2, 2, 8, 8)
     beside = [(20, 0), (10, 20), (30, 20), (30, 0), (20, 0)]
     astride = [box(170, -20, 180, -5)], [box(-180, -20, -172, -10)]
-    south, north = [(0, 0), (20, 0), (15, 10), (0, 10), (0, 0)], [(0, 10), (15, 10), (10, 20), (0, 20), (0, 10)]
+    south, north = (
+        [(0, 0), (20, 0), (15, 10), (0, 10), (0, 0)],
+        [(0, 10), (15, 10), (10, 20), (0, 20), (0, 10)],
+    )
     return [
         (1, "country", "Aland", "AA", "AAA", wkt([slanted, lake], [box(-4, -4, -3, -3)])),
         (2, "country", "Beland", "BB", "BBB", wkt([beside])),
@@ -120,7 +144,10 @@ def _protected_areas(chance):
         "POLYGON EMPTY",
         " ",
         None,
-        *(wkt([star(chance, chance.uniform(-20, 0), chance.uniform(0, 20), 1.5, 9)]) for _ in range(25)),
+        *(
+            wkt([star(chance, chance.uniform(-20, 0), chance.uniform(0, 20), 1.5, 9)])
+            for _ in range(25)
+        ),
     ]
     days = [None, date(2001, 5, 5), date(2015, 1, 1), date(2019, 9, 9), date(2024, 1, 1)]
     return [
@@ -140,26 +167,44 @@ def _protected_areas(chance):
 def _institutions(chance):
     places = [(10.0, 25.0)] * 5 + [(-12.0, 179.995), (-12.0, -179.99), (-7.0, 180.0), (89.5, 10.0)]
     places += [(3.0, 22 + 0.03 * step) for step in range(12)]
-    places += [(round(chance.gauss(12, 0.03), 5), round(chance.gauss(-12, 0.03), 5)) for _ in range(30)]
+    places += [
+        (round(chance.gauss(12, 0.03), 5), round(chance.gauss(-12, 0.03), 5)) for _ in range(30)
+    ]
     places += [(None, 1.0), (1.0, None), (NAN, 1.0), (95.0, 1.0), (1.0, 200.0)]
     chance.shuffle(places)
     kinds, countries = ["Zoo", "Herbarium", None], ["AAA", "BBB", None]
     return [
-        (500 - 3 * n, "Made-up Museum", chance.choice(kinds), chance.choice(countries), AWKWARD_TEXTS[n % 10], lon, lat)
+        (
+            500 - 3 * n,
+            "Made-up Museum",
+            chance.choice(kinds),
+            chance.choice(countries),
+            AWKWARD_TEXTS[n % 10],
+            lon,
+            lat,
+        )
         for n, (lat, lon) in enumerate(places)
     ]
 
 
 def _places(chance, areas, institutions):
     """(lat, lon) on a lattice that hits edges and corners, near sites, and of every dirty kind."""
-    places = [(None, None), (None, 3.0), (NAN, 1.0), (1.0, NAN), (INF, 0.0), (5e5, 4e6), (91.0, 0.0)]
+    places = [
+        (None, None), (None, 3.0), (NAN, 1.0), (1.0, NAN), (INF, 0.0), (5e5, 4e6), (91.0, 0.0)
+    ]
     places += [(0.0, 0.0), (-0.0, 0.0), (0.0, -0.0), (-15.0, 185.0), (1.0, 10000.0), (175.0, -15.0)]
-    places += [(90.0, 0.0), (-90.0, 7.0), (89.99, 170.0), (-11.0, 180.0), (-11.0, -180.0), (-4.0, 179.9)]
+    places += [
+        (90.0, 0.0), (-90.0, 7.0), (89.99, 170.0), (-11.0, 180.0), (-11.0, -180.0), (-4.0, 179.9)
+    ]
     places += [(chance.randint(-10, 44) / 2, chance.randint(-44, 64) / 2) for _ in range(900)]
     places += [(chance.randint(-44, 0) / 2, chance.randint(336, 384) / 2) for _ in range(150)]
     places[-150:] = [(lat, lon - 360 if lon > 180 else lon) for lat, lon in places[-150:]]
-    places += [(-chance.uniform(0, 0.6), chance.choice([20.0, chance.uniform(0, 30)])) for _ in range(30)]
-    places += [(y, x) for area in areas if parse(area[-1]) for x, y in positions(parse(area[-1]))[:3]]
+    places += [
+        (-chance.uniform(0, 0.6), chance.choice([20.0, chance.uniform(0, 30)])) for _ in range(30)
+    ]
+    places += [
+        (y, x) for area in areas if parse(area[-1]) for x, y in positions(parse(area[-1]))[:3]
+    ]
     sites = [HOT_POINT, (-12.0, 179.999), (10.0, 25.0), (12.0, -12.0)]
     for lat, lon in sites * 60:
         lon = round(chance.gauss(lon, 0.012), 5)
@@ -181,9 +226,15 @@ def _record(chance, places, occurrence_id):
         "locality": chance.choice(AWKWARD_TEXTS),
         "decimallatitude": lat,
         "decimallongitude": lon,
-        "coordinateuncertaintyinmeters": chance.choice([None, NAN, INF, 0, -1, 1, 30, 9e3, 6e4, 5e5, 3e7]),
-        "eventdate": chance.choice([None, date(1990, 1, 1), date(2015, 1, 1), date(2020, 6, 1), date(2024, 1, 1)]),
-        "georeference_ok": chance.choice([None, ((lat, lon) != HOT_POINT) == (chance.random() < 0.95)]),
+        "coordinateuncertaintyinmeters": chance.choice(
+            [None, NAN, INF, 0, -1, 1, 30, 9e3, 6e4, 5e5, 3e7]
+        ),
+        "eventdate": chance.choice(
+            [None, date(1990, 1, 1), date(2015, 1, 1), date(2020, 6, 1), date(2024, 1, 1)]
+        ),
+        "georeference_ok": chance.choice(
+            [None, ((lat, lon) != HOT_POINT) == (chance.random() < 0.95)]
+        ),
         "lastinterpreted": START + timedelta(hours=12 * chance.randint(0, 20)),
     }
 
@@ -212,7 +263,10 @@ def _grid(resolution, width, shift):
         for row in range(-int(40 / width), int(40 / width) + 1)
         for column in range(360 // width)
     ]
-    cells = [[(x, y), *((x + dx * width / 4, y + dy * width / 4) for dx, dy in outline)] for x, y in centres]
+    cells = [
+        [(x, y), *((x + dx * width / 4, y + dy * width / 4) for dx, dy in outline)]
+        for x, y in centres
+    ]
     cells.append([(100.5, 60.5), *box(100, 60, 101, 61)])
     cells.append([(0, 90), (10, 80), (130, 80), (250, 80), (10, 80)])
     return [
@@ -234,14 +288,23 @@ def _shapefiles():
         ([], (4, "AA", "AAA", "no shape"), False),
         ([outer(10, 2, 16, 8), box(11, 3, 15, 7)], ("", "BB", "", '"x'), False),
     ]
-    lake_with_island = [box(22, 12, 23, 13), outer(20, 10, 28, 18), box(21, 11, 27, 17), outer(21.5, 11.5, 25, 15)]
-    habitat_fields = [("siteCode", "C", 6, 0), ("AREA KM2", "N", 8, 2), ("area_km2", "N", 4, 0), ("_Mapped-", "D", 8, 0)]
+    lake_with_island = [
+        box(22, 12, 23, 13), outer(20, 10, 28, 18), box(21, 11, 27, 17), outer(21.5, 11.5, 25, 15)
+    ]
+    habitat_fields = [
+        ("siteCode", "C", 6, 0),
+        ("AREA KM2", "N", 8, 2),
+        ("area_km2", "N", 4, 0),
+        ("_Mapped-", "D", 8, 0),
+    ]
     habitats = [(lake_with_island, ("H-1", "12.50", 12, "20240229"), False)]
     good = {**pack(PLOT_FIELDS, plots), "prj": WGS84}
     flat = f'PROJCS["flat",{WGS84},PROJECTION["Equirectangular"],UNIT["metre",1]]'
     files = {
         "survey_plots/good": good,
-        "survey_plots/_odd name: 100%+.v2": {**good, **pack(PLOT_FIELDS[:2], [([outer(178, -12, 180, -10)], (9, "CC"), False)])},
+        "survey_plots/_odd name: 100%+.v2": {
+            **good, **pack(PLOT_FIELDS[:2], [([outer(178, -12, 180, -10)], (9, "CC"), False)])
+        },
         "survey_plots/empty": {**good, **pack(PLOT_FIELDS, [])},
         "survey_plots/no_index": {**good, "shx": None},
         "survey_plots/no_prj": {**good, "prj": None},
@@ -251,12 +314,18 @@ def _shapefiles():
         "survey_plots/short_table": {**good, "dbf": good["dbf"][:-9]},
         "survey_plots/uneven": {**good, "dbf": pack(PLOT_FIELDS, plots[:2])["dbf"]},
         "survey_plots/lines": {**good, **pack(PLOT_FIELDS, plots, shape_type=3)},
-        "survey_plots/projected": {**pack(PLOT_FIELDS, [([outer(0, 0, 2e5, 1e5)], plots[0][1], False)]), "prj": flat},
+        "survey_plots/projected": {
+            **pack(PLOT_FIELDS, [([outer(0, 0, 2e5, 1e5)], plots[0][1], False)]), "prj": flat
+        },
         "survey_plots/old_datum": {**good, "prj": WGS84.replace("WGS_1984", "Old")},
-        "survey_plots/unknown_projection": {**good, "prj": flat.replace("Equirectangular", "Fancy")},
+        "survey_plots/unknown_projection": {
+            **good, "prj": flat.replace("Equirectangular", "Fancy")
+        },
         "habitats/nested": {**good, **pack(habitat_fields, habitats)},
     }
-    return [{"file_stem": stem, "layer": stem.split("/")[0], **parts} for stem, parts in files.items()]
+    return [
+        {"file_stem": stem, "layer": stem.split("/")[0], **parts} for stem, parts in files.items()
+    ]
 
 
 def _responses():
@@ -269,11 +338,19 @@ def _responses():
 
     centre = feature("Aland", [5, 15])
     bodies = [
-        body(centre, centre, feature("Aland", ["5.0", "15.00"], "301"), feature("Åland", [5.0, 15.0])),
+        body(
+            centre, centre, feature("Aland", ["5.0", "15.00"], "301"), feature("Åland", [5.0, 15.0])
+        ),
         body(feature("Aland", [5.004, 15.003]), feature("Aland", [7, 7], 3036)),
-        body(feature("Celand", [179.999, -12]), feature("Shared", [25, 10]), feature("aland", [1, 1])),
+        body(
+            feature("Celand", [179.999, -12]), feature("Shared", [25, 10]), feature("aland", [1, 1])
+        ),
         body(feature("Beland", None), feature("Beland", [22]), feature("Beland", ["n/a", "1e-3"])),
-        body(feature("Beland", ["22,5", "NaN"]), feature(None, [1, 2]), feature("Beland", [3, 4], None)),
+        body(
+            feature("Beland", ["22,5", "NaN"]),
+            feature(None, [1, 2]),
+            feature("Beland", [3, 4], None),
+        ),
         body(feature("Beland", [3, 4], "Unavailable"), feature("Beland", "22 5"), None, 7, {}),
         body(feature("Tiny", [3, 3]), feature("B & B", [24, 4]), feature("Polar", [0, 89.5])),
         body(),
