@@ -5,26 +5,61 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polypin.functions.columns import with_computed_once
 from polypin.functions.shapes import RING_TYPE
 from polypin.kernels.arrays import nest, to_positions
-from polypin.kernels.geodesic import travel
+from polypin.kernels.geodesic import WGS84_INVERSE_FLATTENING, WGS84_SEMI_MAJOR_M, travel
 
 CORNERS = 20
 
+# Up to this radius the closed formula is good to a hundredth of a millimetre.
+SHORT_RADIUS_M = 10_000.0
 
-def with_buffer_ring(
-    sites: DataFrame, radius_m: Column | float, corners: int = CORNERS
-) -> DataFrame:
+_SEMI_MINOR_M = WGS84_SEMI_MAJOR_M * (1 - 1 / WGS84_INVERSE_FLATTENING)
+_SECOND_ECCENTRICITY_SQUARED = (WGS84_SEMI_MAJOR_M / _SEMI_MINOR_M) ** 2 - 1
+
+
+def with_buffer_ring(sites: DataFrame, radius_m: Column | float) -> DataFrame:
     """Add the closed ``ring`` at ``radius_m`` around each row's ``lat`` and ``lon``.
 
-    Corner k lies along the WGS84 geodesic that starts k / corners of a turn clockwise from north.
-    Longitudes are wrapped into +-180, ready for ``cut_at_antimeridian``. The geodesic is found by
-    iteration, which column expressions can't do, so this runs on Arrow batches.
+    Corner k lies along the WGS84 geodesic that starts k twentieths of a turn clockwise from north.
+    Longitudes are wrapped into +-180, ready for ``cut_at_antimeridian``.
+    """
+    if isinstance(radius_m, Column) or radius_m > SHORT_RADIUS_M:
+        return _with_iterated_ring(sites, F.lit(radius_m).cast("double"))
+    return _with_short_ring(sites, radius_m)
+
+
+def _with_short_ring(sites: DataFrame, radius_m: float) -> DataFrame:
+    """Rings as column expressions, in the letters of the formula's source.
+
+    Bowring, "The direct and inverse problems for short geodesic lines on the ellipsoid", 1981.
     """
+    e2 = f"{_SECOND_ECCENTRICITY_SQUARED}D"
+    azimuth = f"radians(corner % {CORNERS} * {360 / CORNERS}D)"
+    w = f"""atan2(_a * tan(_sigma) * sin({azimuth}),
+                  _b * cos(_phi) - tan(_sigma) * sin(_phi) * cos({azimuth})) / 2"""
+    d = f"asin(sin(_sigma) * (cos({azimuth}) - sin(_phi) * sin({azimuth}) * tan(w) / _a)) / 2"
+    half_turns = f"transform(sequence(0, {CORNERS}), corner -> {w})"
+    steps = f"transform({half_turns}, (w, corner) -> struct(lon + degrees(2 * w / _a) x, {d} d))"
+    gain = f"2 * step.d * (_b - 1.5 * {e2} * step.d * sin(2 * _phi + 4 / 3 * _b * step.d))"
+    wrapped = "if(abs(step.x) > 180, step.x - 360 * signum(step.x), step.x)"
+    ring = f"transform({steps}, step -> struct({wrapped} AS x, lat + degrees({gain}) AS y))"
+    terms = sites.selectExpr(
+        "*",
+        "radians(lat) AS _phi",
+        f"sqrt(1 + {e2} * pow(cos(radians(lat)), 4)) AS _a",
+        f"sqrt(1 + {e2} * pow(cos(radians(lat)), 2)) AS _b",
+    ).selectExpr("*", f"{radius_m / _SEMI_MINOR_M}D * _b * _b / (1 + {e2}) AS _sigma")
+    return with_computed_once(terms, "ring", F.expr(ring)).select(*sites.columns, "ring")
+
+
+def _with_iterated_ring(sites: DataFrame, radius_m: Column) -> DataFrame:
+    """Rings of any radius. Long geodesics are found by iteration, so this runs on Arrow batches."""
     # The western half mirrors the eastern one, so only the latter is solved.
-    corner = np.arange(corners + 1)
-    mirror, side = np.minimum(corner, corners - corner), np.where(2 * corner > corners, -1, 1)
-    azimuths = np.arange(corners // 2 + 1) * (360 / corners)
+    corner = np.arange(CORNERS + 1)
+    mirror, side = np.minimum(corner, CORNERS - corner), np.where(2 * corner > CORNERS, -1, 1)
+    azimuths = np.arange(CORNERS // 2 + 1) * (360 / CORNERS)
 
     @F.arrow_udf(RING_TYPE)
     def buffer_ring(lat: pa.Array, lon: pa.Array, radius: pa.Array) -> pa.Array:
@@ -32,10 +67,10 @@ def with_buffer_ring(
         ys, gained = travel(lat, azimuths, radius)
         xs = lon + gained[:, mirror] * side
         xs = np.where(np.abs(xs) > 180, xs - np.copysign(360, xs), xs)
-        offsets = np.arange(len(lat) + 1) * (corners + 1)
+        offsets = np.arange(len(lat) + 1) * (CORNERS + 1)
         return nest(to_positions(xs.ravel(), ys[:, mirror].ravel()), offsets)
 
-    return sites.withColumn("ring", buffer_ring("lat", "lon", F.lit(radius_m).cast("double")))
+    return sites.withColumn("ring", buffer_ring("lat", "lon", radius_m))
 
 
 def ring_corners(rings: DataFrame) -> DataFrame:

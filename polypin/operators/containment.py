@@ -14,6 +14,7 @@ from polypin.operators import tiles
 from polypin.operators.joins import lookup_join
 from polypin.operators.rays import where_covered
 from polypin.operators.sizing import Measured, measure
+from polypin.workspace import stage
 
 # Points bound for a shuffle are first checked against the blocks that hold any tile. Blocks are a
 # quarter of a degree wide, so the globe has about a million of them, whatever the layer's size.
@@ -53,8 +54,9 @@ class TileIndex:
         a sparse layer, such as buffers around sites, that is nearly all of them.
         """
         near = self.probes(records.select("lat", "lon"))
-        if self.tiles.is_small:
-            near = near.join(self.tiles.hinted.select("_tile"), "_tile", "left_semi")
+        if not self.tiles.is_small:
+            return self.pairs(stage(near.select(*plain_point()).distinct()))
+        near = near.join(self.tiles.hinted.select("_tile"), "_tile", "left_semi")
         return self.pairs(near.select(*plain_point()).distinct())
 
     def dissolved(self) -> "TileIndex":

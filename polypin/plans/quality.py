@@ -9,13 +9,13 @@ from polypin.operators.containment import PolygonIndex
 from polypin.operators.joins import lookup_join
 from polypin.operators.labelling import Labeller
 from polypin.operators.numbering import rank_descending
-from polypin.operators.sizing import Measured, measure
+from polypin.operators.sizing import measure
 from polypin.plans import inputs
 from polypin.plans.layers import centroid_zone, institution_zone
 from polypin.plans.protection import Outlines
 from polypin.registry import job
 from polypin.sources.quarantine import save_with_quarantine
-from polypin.workspace import output_folder, save_table
+from polypin.workspace import checkpoint, output_folder, save_table
 
 
 class SuspectSites:
@@ -44,35 +44,40 @@ def tag_occurrences(
     Each record has exactly one row. Where several polygons of a layer cover it, the smallest code
     or id stands for them, except for protected ``areas``, which are counted.
     """
-    countries, counties, cells, suspect_sites, protected = concurrently(
+    records = inputs.records(spark, database, "occurrence_id")
+    tagged = (
+        lookup_join(records, _point_tags(spark, database, resolution), ["lat", "lon"], "left")
+        .fillna({"areas": 0, "near_centroid": False, "near_institution": False})
+        .drop("lat", "lon")
+    )
+    return save_table(tagged, output_folder(spark, output, "tagged-records"))
+
+
+def _point_tags(spark: SparkSession, database: str, resolution: int) -> DataFrame:
+    """The tags of the distinct coordinates. With six layers, looking each up once saves most."""
+    suspect_sites, protected, countries, counties, cells, points = concurrently(
         spark,
+        lambda: SuspectSites(spark, database),
+        lambda: PolygonIndex(Outlines(spark, database).table.select("outline", "copies", "shape")),
         lambda: inputs.country_labeller(spark, database, "iso3"),
         lambda: Labeller(inputs.admin_index(spark, database, "county"), "admin_id"),
         lambda: inputs.grid_labeller(spark, database, resolution),
-        lambda: SuspectSites(spark, database),
-        lambda: _areas_per_point(spark, database),
+        lambda: checkpoint(inputs.points(spark, database)),
     )
-    # The layers that may need a shuffle come first, while the rows are still narrow.
-    records = suspect_sites.flag(inputs.records(spark, database, "occurrence_id"))
-    records = lookup_join(records, protected, ["lat", "lon"], "left")
-    records = countries.label(records, "countries")
-    records = counties.label(records, "counties")
-    tagged = cells.label(records, "cells").selectExpr(
-        "occurrence_id",
+    areas = protected.pairs(points).groupBy("lat", "lon").agg(F.sum("copies").alias("areas"))
+    tagged = suspect_sites.flag(points).join(measure(areas).hinted, ["lat", "lon"], "left")
+    tagged = countries.label(tagged, "countries")
+    tagged = counties.label(tagged, "counties")
+    return cells.label(tagged, "cells").selectExpr(
+        "lat",
+        "lon",
         "get(countries, 0) AS iso3",
         "get(counties, 0) AS county_id",
         "get(cells, 0) AS cell_id",
-        "coalesce(areas, 0) AS areas",
+        "areas",
         "near_centroid",
         "near_institution",
     )
-    return save_table(tagged, output_folder(spark, output, "tagged-records"))
-
-
-def _areas_per_point(spark: SparkSession, database: str) -> Measured:
-    index = PolygonIndex(Outlines(spark, database).table.select("outline", "copies", "shape"))
-    covered = index.point_pairs(inputs.records(spark, database))
-    return measure(covered.groupBy("lat", "lon").agg(F.sum("copies").alias("areas")))
 
 
 @job

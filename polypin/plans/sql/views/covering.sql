@@ -14,6 +14,8 @@ WITH places AS (
         (x2 - x1) * (lat - y1) - (x - x1) * (y2 - y1) AS side
     FROM banded JOIN places ON band = floor(lat)
     WHERE lat BETWEEN y1 AND y2 AND x BETWEEN west AND greatest(x1, x2)
+        -- A ring that only touches the antimeridian has no piece on the other side.
+        AND (NOT wraps OR if(lon < 0, east > 180, west < 180))
 )
 SELECT layer, id, lat, lon
 FROM rays

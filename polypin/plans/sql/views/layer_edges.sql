@@ -22,5 +22,6 @@ SELECT
     layer, id, wraps,
     least(tail, head).x AS x1, least(tail, head).y AS y1,
     greatest(tail, head).x AS x2, greatest(tail, head).y AS y2,
-    min(tail.x) OVER (PARTITION BY layer, id) AS west
+    min(tail.x) OVER (PARTITION BY layer, id) AS west,
+    max(tail.x) OVER (PARTITION BY layer, id) AS east
 FROM paired

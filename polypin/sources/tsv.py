@@ -76,8 +76,7 @@ def save_tsv(
 ) -> DataFrame:
     """Write ``frame`` and return it as read back from the files."""
     write_tsv(frame, path, folder_by, verbatim)
-    stored = T.StructType([frame.schema[name] for name in folder_by]).add("value", "string")
-    lines = frame.sparkSession.read.schema(stored).text(path)
+    lines = frame.sparkSession.read.text(path)
     written = [field for field in frame.schema if field.name not in folder_by]
     return _parse_lines(lines, written).to(frame.schema.toNullable())
 

@@ -161,7 +161,8 @@ class _CountryCensus:
         known = self.records.lookup(latest, before=version)
         known = known.withColumnRenamed("countries", "former")
         winners = checkpoint(self._geocoded(newer_than(latest.frame, known, "former")))
-        steps = winners.selectExpr("stack(2, countries, 1, former, -1) AS (countries, step)")
+        arrivals = winners.selectExpr("countries", "1 AS step")
+        steps = arrivals.union(winners.selectExpr("former AS countries", "-1 AS step"))
         totals = self._moved(self.totals.read(before=version), steps)
         concurrently(
             messages.sparkSession,

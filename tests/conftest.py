@@ -102,8 +102,8 @@ def model(database):
 def run(spark, database):
     """Runs a job on the database, and compares its result with its SQL statement if it has one."""
 
-    def run_job(job, *options):
-        result = checkpoint(job(spark, database, *options))
+    def run_job(job, *options, **named):
+        result = checkpoint(job(spark, database, *options, **named))
         assert_agrees_with_sql(result, job, database)
         return result
 

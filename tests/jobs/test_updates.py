@@ -35,7 +35,7 @@ def test_merge_survives_a_stop_and_a_repeat(spark, run, model, tmp_path, monkeyp
         )
 
 
-def test_refresh_geocode_new_points(run, model, tmp_path):
+def test_refresh_geocode_new_points(spark, database, run, model, tmp_path):
     old, new = set(model.points), {version.point for version in model.merged}
     change = {
         **dict.fromkeys(old, "removed"),
@@ -50,7 +50,7 @@ def test_refresh_geocode_new_points(run, model, tmp_path):
     )
     files = set(tmp_path.rglob("*"))
     assert_result(
-        run(updates.refresh_geocode_new_points, str(tmp_path)),
+        updates.refresh_geocode_new_points(spark, database, str(tmp_path)),
         columns,
         [(key, *point, "kept") for point in new for key in model.areas_at[point]],
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from polypin.functions.shapes import RING_TYPE
 from polypin.operators import complexes
 from polypin.operators.antimeridian import cut_at_antimeridian
-from polypin.operators.buffers import ring_corners, with_buffer_ring
+from polypin.operators.buffers import SHORT_RADIUS_M, ring_corners, with_buffer_ring
 from polypin.operators.contacts import meeting_pairs, self_crossing
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.repair import untangle
@@ -92,3 +92,16 @@ def test_buffer_corners_lie_on_the_geodesics(spark):
         for nth, position in enumerate(ring[:-1])
     ]
     assert_same(rows(corners), expected, tolerance=1e-9)
+
+
+def test_the_closed_formula_holds_up_to_its_largest_radius(spark):
+    places = [(lat, 179.99) for lat in (-88.99, -45.0, 0.0, 20.0, 60.0, 88.99)]
+    sites = frame(spark, "lat double, lon double", places).withColumn("site", F.col("lat"))
+    corners = ring_corners(with_buffer_ring(sites, SHORT_RADIUS_M).select("site", "ring"))
+    rings = geometry.buffer_rings([(*place, SHORT_RADIUS_M) for place in places])
+    expected = [
+        (lat, nth, *position)
+        for (lat, _), ring in zip(places, rings)
+        for nth, position in enumerate(ring[:-1])
+    ]
+    assert_same(rows(corners), expected, tolerance=1e-10)

@@ -33,3 +33,8 @@ def test_without_a_schema_columns_are_numbered_and_their_types_inferred(spark, t
     written = [("a\tb", 1, 0.5), (None, None, -2.0)]
     write_tsv(frame(spark, "name string, id int, lat double", written), str(tmp_path))
     assert_result(read_tsv(spark, str(tmp_path)), "_c0 string, _c1 int, _c2 double", written)
+
+
+def test_a_table_without_rows_keeps_its_folder_columns(spark, tmp_path):
+    columns = "res int, name string"
+    assert_result(save_tsv(frame(spark, columns, []), str(tmp_path), ["res"]), columns, [])
