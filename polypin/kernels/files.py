@@ -23,6 +23,13 @@ class Files:
             available = min(length, file.size() - offset)
             return file.read_at(available, offset) if available > 0 else b""
 
+    def head(self, path: str, length: int) -> bytes | None:
+        """Up to ``length`` bytes from the start of a file, or None if there is no such file."""
+        try:
+            return self.read(path, 0, length)
+        except FileNotFoundError:
+            return None
+
     def write(self, path: str, content: bytes) -> None:
         """Write under a hidden name first, so that a lost task never leaves half a file."""
         filesystem, location = self._locate(path)

@@ -45,12 +45,17 @@ def _with_short_ring(sites: DataFrame, radius_m: float) -> DataFrame:
     gain = f"2 * step.d * (_b - 1.5 * {e2} * step.d * sin(2 * _phi + 4 / 3 * _b * step.d))"
     wrapped = "if(abs(step.x) > 180, step.x - 360 * signum(step.x), step.x)"
     ring = f"transform({steps}, step -> struct({wrapped} AS x, lat + degrees({gain}) AS y))"
-    terms = sites.selectExpr(
-        "*",
-        "radians(lat) AS _phi",
-        f"sqrt(1 + {e2} * pow(cos(radians(lat)), 4)) AS _a",
-        f"sqrt(1 + {e2} * pow(cos(radians(lat)), 2)) AS _b",
-    ).selectExpr("*", f"{radius_m / _SEMI_MINOR_M}D * _b * _b / (1 + {e2}) AS _sigma")
+    terms = (
+        # Spark packs narrow rows into few tasks, not knowing how much work each is about to cause.
+        sites.repartition(sites.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr(
+            "*",
+            "radians(lat) AS _phi",
+            f"sqrt(1 + {e2} * pow(cos(radians(lat)), 4)) AS _a",
+            f"sqrt(1 + {e2} * pow(cos(radians(lat)), 2)) AS _b",
+        )
+        .selectExpr("*", f"{radius_m / _SEMI_MINOR_M}D * _b * _b / (1 + {e2}) AS _sigma")
+    )
     return with_computed_once(terms, "ring", F.expr(ring)).select(*sites.columns, "ring")
 
 

@@ -15,14 +15,18 @@ from polypin.functions.sphere import AXES, chord, unit_vector
 from polypin.operators import cubes
 from polypin.operators.graph import connected_components
 from polypin.operators.joins import lookup_join
-from polypin.operators.sizing import measure
-from polypin.workspace import stage
+from polypin.operators.sizing import Measured, measure
+from polypin.workspace import checkpoint, stage
 
 # Two boxes are compared point by point once one of them holds no more points than this.
 FEW_POINTS = 32
+# Points and cubes meet their neighbours in blocks that are this many times the reach wide.
 _BLOCK_REACHES = 4
 _SPLITS_PER_AXIS = 4
 
+_CUBE_PAIR = ["a_cube", "b_cube"]
+_IN_DOUBT = "NOT (linked OR small)"
+
 
 def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> DataFrame:
     """``role`` and ``cluster`` for distinct usable points with ``lat`` and ``lon``.
@@ -31,32 +35,47 @@ def density_clusters(points: DataFrame, radius_m: float, min_points: int) -> Dat
     it isn't but lies that near a core point; and else 'noise'. ``cluster`` is the smallest
     ``struct<lat, lon>`` among the core points chained to it, and null for noise.
     """
-    reach = chord(radius_m)
-    located = points.select("lat", "lon", unit_vector().alias("at"))
+    reach, point = chord(radius_m), ["lat", "lon"]
+    located = points.select(*point, unit_vector().alias("at"))
     placed = stage(located.withColumn("cube", cubes.cube_of("at", _cube_side(reach))))
     if min_points <= 1:
-        cores = lookup_join(placed, _cube_clusters(placed, reach), ["cube"])
-        return cores.selectExpr("lat", "lon", "'core' AS role", "cluster")
-
-    crowded = measure(placed.groupBy("cube").count().where(f"count >= {min_points}").drop("count"))
-    scattered = lookup_join(placed, crowded, ["cube"], "left_anti")
-    counted = stage(_near(scattered, placed, reach).groupBy(*placed.columns).count())
-    cores = lookup_join(placed, crowded, ["cube"], "left_semi").unionByName(
-        counted.where(f"count >= {min_points}").drop("count")
-    )
+        return _as_cores(placed, measure(_cube_clusters(placed, reach)))
+
+    counted = stage(_with_company(placed, reach, min_points))
+    cores = counted.where(f"company >= {min_points}").drop("company")
+    others = counted.where(f"company < {min_points}")
     clusters = measure(_cube_clusters(cores, reach))
+    beside = _near(others.where("company > 1"), cores, reach).selectExpr(*point, "_other AS cube")
+    edges = (
+        lookup_join(beside, clusters, ["cube"])
+        .groupBy(*point)
+        .agg(F.min("cluster").alias("cluster"))
+    )
+    return (
+        others.join(edges, point, "left")
+        .selectExpr(*point, "nvl2(cluster, 'edge', 'noise') AS role", "cluster")
+        .union(_as_cores(cores, clusters))
+    )
 
-    others = counted.where(f"count < {min_points}")
-    beside = _near(others.where("count > 1"), cores, reach).withColumn("cube", F.col("_other"))
-    edges = lookup_join(beside, clusters, ["cube"]).groupBy("lat", "lon").agg(F.min("cluster"))
-    labelled = others.join(edges.toDF("lat", "lon", "cluster"), ["lat", "lon"], "left")
+
+def _with_company(placed: DataFrame, reach: float, enough: int) -> DataFrame:
+    """Add ``company``: the number of near points, or just ``enough`` if the cube has that many."""
+    full = measure(placed.groupBy("cube").count().where(f"count >= {enough}").drop("count"))
+    crowded = lookup_join(placed, full, ["cube"], "left_semi")
+    scattered = lookup_join(placed, full, ["cube"], "left_anti")
     return (
-        lookup_join(cores, clusters, ["cube"])
-        .selectExpr("lat", "lon", "'core' AS role", "cluster")
-        .union(labelled.selectExpr("lat", "lon", "nvl2(cluster, 'edge', 'noise')", "cluster"))
+        _near(scattered, placed, reach)
+        .groupBy(*placed.columns)
+        .agg(F.count("*").alias("company"))
+        .unionByName(crowded.withColumn("company", F.lit(enough)))
     )
 
 
+def _as_cores(cores: DataFrame, clusters: Measured) -> DataFrame:
+    labelled = lookup_join(cores, clusters, ["cube"])
+    return labelled.selectExpr("lat", "lon", "'core' AS role", "cluster")
+
+
 def _cube_side(reach: float) -> float:
     return (reach - cubes.SLACK) / math.sqrt(3)
 
@@ -95,26 +114,35 @@ def _cube_links(cores: DataFrame, boxes: DataFrame, reach: float) -> DataFrame:
     """The pairs of cubes ``a_cube, b_cube`` that hold two points within reach of each other.
 
     Most pairs are settled by their sample points or by the gap between their boxes. Crowded boxes
-    that stay in doubt are divided until they are settled or small.
+    that stay in doubt are divided into parts until these are settled or small.
     """
-    limit = f"{reach**2}D"
-    samples_near = f"{cubes.squared_gap('a.sample', 'b.sample')} <= {limit}"
-    gap = cubes.over_axes("pow(greatest(a.low.{0} - b.high.{0}, b.low.{0} - a.high.{0}, 0), 2)")
-    is_small = f"least(a.points, b.points) <= {FEW_POINTS}"
-
     side, links = _cube_side(reach), []
     members = cores.selectExpr("cube", "at", "array(cube) AS part")
     pairs = _neighbouring_boxes(boxes, reach)
     while True:
-        in_doubt = F.expr(f"count_if(NOT ({samples_near} OR {is_small}))")
-        close = measure(pairs.where(f"{gap} <= {limit}"), in_doubt=in_doubt)
-        linked = close.frame.where(samples_near).select("a_cube", "b_cube").distinct()
-        unsettled = close.frame.join(linked, ["a_cube", "b_cube"], "left_anti")
-        links += [linked, _compare_points(unsettled.where(is_small), members, limit)]
+        close = measure(_close_boxes(pairs, reach), in_doubt=F.expr(f"count_if({_IN_DOUBT})"))
+        linked = close.frame.where("linked").select(*_CUBE_PAIR)
+        unsettled = close.frame.where("NOT linked")
+        if links:
+            # Once cubes are divided, one linked pair of their parts settles all the others.
+            unsettled = unsettled.join(linked, _CUBE_PAIR, "left_anti")
+        links += [linked, _compare_points(unsettled.where("small"), members, reach)]
         if not close.figures["in_doubt"]:
             return reduce(DataFrame.union, links)
         side /= _SPLITS_PER_AXIS
-        members, pairs = _divide(unsettled.where(f"NOT {is_small}"), members, side)
+        members, pairs = _divide(checkpoint(unsettled.where(_IN_DOUBT)), members, side)
+
+
+def _close_boxes(pairs: DataFrame, reach: float) -> DataFrame:
+    """The pairs of boxes that come within reach, with the one of fewer points as ``a_part``."""
+    gap = cubes.over_axes("pow(greatest(a.low.{0} - b.high.{0}, b.low.{0} - a.high.{0}, 0), 2)")
+    return pairs.where(f"{gap} <= {reach**2}D").selectExpr(
+        *_CUBE_PAIR,
+        "if(a.points <= b.points, a_part, b_part) AS a_part",
+        "if(a.points <= b.points, b_part, a_part) AS b_part",
+        f"{cubes.squared_gap('a.sample', 'b.sample')} <= {reach**2}D AS linked",
+        f"least(a.points, b.points) <= {FEW_POINTS} AS small",
+    )
 
 
 def _neighbouring_boxes(boxes: DataFrame, reach: float) -> DataFrame:
@@ -131,18 +159,16 @@ def _neighbouring_boxes(boxes: DataFrame, reach: float) -> DataFrame:
     )
 
 
-def _compare_points(pairs: DataFrame, members: DataFrame, limit: str) -> DataFrame:
-    """The links among pairs of boxes of which one is small, from the points themselves."""
-    oriented = pairs.selectExpr(
-        "a_cube",
-        "b_cube",
-        "if(a.points <= b.points, a_part, b_part) AS part",
-        "if(a.points <= b.points, b_part, a_part) AS larger",
+def _compare_points(pairs: DataFrame, members: DataFrame, reach: float) -> DataFrame:
+    """The links among pairs of boxes whose ``a_part`` is small, from the points themselves."""
+    few = lookup_join(members, pairs.selectExpr(*_CUBE_PAIR, "a_part AS part", "b_part"), ["part"])
+    few = few.selectExpr(*_CUBE_PAIR, "b_part AS part", "at AS _at")
+    return (
+        lookup_join(members, few, ["part"])
+        .where(f"{cubes.squared_gap('at', '_at')} <= {reach**2}D")
+        .select(*_CUBE_PAIR)
+        .distinct()
     )
-    few = lookup_join(members, oriented, ["part"])
-    few = few.selectExpr("a_cube", "b_cube", "larger AS part", "at AS _at")
-    near = lookup_join(members, few, ["part"]).where(f"{cubes.squared_gap('at', '_at')} <= {limit}")
-    return near.select("a_cube", "b_cube").distinct()
 
 
 def _divide(pairs: DataFrame, members: DataFrame, side: float) -> tuple[DataFrame, DataFrame]:

@@ -26,7 +26,8 @@ from polypin.operators.numbering import first_per_group
 from polypin.operators.sizing import measure
 from polypin.workspace import stage
 
-# A cube is settled when ranking it costs no more comparisons than this per point and site.
+# A cube is settled when ranking it costs no more comparisons than this per point and site, and
+# its sites fit into a task.
 COMPARISONS_PER_ROW = 500
 
 # With no more sites than this to choose from, a point is simply compared with each.
@@ -121,20 +122,21 @@ def _settle_cubes(
     )
     # Each site is about to be offered to many cubes, so even a short list needs every core.
     candidates = measure(located.repartition(settings.shuffle_partitions(sites.sparkSession)))
+    fits = F.col("sites") <= settings.task_rows(sites.sparkSession)
+    cheap = F.expr(f"double(points) * sites <= {COMPARISONS_PER_ROW} * (points + sites)")
     while True:
-        cheap = f"double(points) * sites <= {COMPARISONS_PER_ROW} * (points + sites)"
-        is_settled = "true" if depth == _FINEST_DEPTH else cheap
+        is_settled = F.lit(True) if depth == _FINEST_DEPTH else fits & cheap
         site_counts = candidates.frame.groupBy(*cube).agg(F.expr("count(*) AS sites"))
         sizes = measure(
             boxes.select(*cube, "points").join(site_counts, cube),
-            settled=F.expr(f"count_if({is_settled})"),
+            settled=F.count_if(is_settled),
         )
         if sizes.figures["settled"] or not sizes.rows:
             settled[depth], shortlists[depth] = sizes.frame.where(is_settled), candidates.frame
         if sizes.figures["settled"] == sizes.rows:
             return list(settled), _with_depths(settled), _with_depths(shortlists)
 
-        unsettled = sizes.narrowed(sizes.frame.where(f"NOT {is_settled}").select(*cube))
+        unsettled = sizes.narrowed(sizes.frame.where(~is_settled).select(*cube))
         points = points.withColumn("_cube", _cube_at(depth))
         points = lookup_join(points, unsettled, cube, "left_semi")
         depth = _next_depth(depth, candidates.rows)

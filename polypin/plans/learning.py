@@ -1,6 +1,7 @@
 """Jobs that learn from the records with Spark ML."""
 
 import logging
+import math
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -50,6 +51,7 @@ TEST_ONE_IN = 5
 _SLOTS_PER_SPECIES = 16
 _FEWEST_SLOTS, _MOST_SLOTS = 1 << 14, 1 << 19
 _KMEANS_STARTS = 4
+_KMEANS_TASK_BYTES = 4 * 1024 * 1024
 
 
 @job
@@ -170,14 +172,13 @@ def learn_bioregions(
         .distinct()
         .groupBy("cell_id")
         .agg(F.count("*").alias("species"), F.collect_set(hashed).alias("hashes"))
-        .where(F.col("species") >= fewest_species)
-        .sortWithinPartitions("cell_id"),
+        .where(F.col("species") >= fewest_species),
         richest=F.max("species"),
     )
     if cells.rows < 2:
         return cells.frame.selectExpr("cell_id", "species", "1 AS region")
 
-    vectors = _presence_vectors(cells.frame, cells.figures["richest"])
+    vectors = _presence_vectors(cells)
     runs = [partial(KMeans(k=regions, seed=seed).fit, vectors) for seed in range(_KMEANS_STARTS)]
     best = min(concurrently(spark, *runs), key=lambda model: model.summary.trainingCost)
     assigned = checkpoint(best.transform(vectors).select("cell_id", "species", "prediction"))
@@ -187,9 +188,14 @@ def learn_bioregions(
     return assigned.select("cell_id", "species", region.cast("int").alias("region"))
 
 
-def _presence_vectors(cells: DataFrame, most_species: int) -> DataFrame:
-    """Add ``features``: the sparse unit vector of each cell's species ``hashes``."""
-    slots = min(max(_SLOTS_PER_SPECIES * most_species, _FEWEST_SLOTS), _MOST_SLOTS)
+def _presence_vectors(cells: Measured) -> DataFrame:
+    """The cells with ``features``: the sparse unit vector of their species ``hashes``.
+
+    k-means draws its starts per partition, so the rows are laid out by their content alone.
+    """
+    tasks = math.ceil(cells.size_bytes / _KMEANS_TASK_BYTES)
+    ordered = cells.frame.repartition(tasks, "cell_id").sortWithinPartitions("cell_id")
+    slots = min(max(_SLOTS_PER_SPECIES * cells.figures["richest"], _FEWEST_SLOTS), _MOST_SLOTS)
     presence = HashingTF(numFeatures=slots, binary=True, inputCol="hashes", outputCol="presence")
     unit_length = Normalizer(inputCol="presence", outputCol="features")
-    return unit_length.transform(presence.transform(cells))
+    return checkpoint(unit_length.transform(presence.transform(ordered)).drop("hashes", "presence"))

@@ -53,9 +53,9 @@ def validate_polygons(spark: SparkSession, database: str, output: str | None = N
         "left",
     )
     status = F.coalesce(_text_fault(), shapes.ring_fault(), "status", F.lit("ok"))
-    judged = parse_outlines(areas).withColumn("status", status).drop("shape")
+    assessed = parse_outlines(areas).withColumn("status", status).drop("shape")
     path = output_folder(spark, output, "validated-areas")
-    return save_with_quarantine(judged, F.col("status") == "ok", path).select("area_id", "status")
+    return save_with_quarantine(assessed, F.col("status") == "ok", path).select("area_id", "status")
 
 
 @job

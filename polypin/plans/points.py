@@ -48,10 +48,10 @@ def validate_coordinates(
     Returns the ``records`` of each dataset and verdict, and their ``share`` of the dataset.
     """
     verdict = coordinate_verdict("decimallatitude", "decimallongitude")
-    judged = inputs.whole_records(spark, database).withColumn("verdict", verdict)
+    assessed = inputs.whole_records(spark, database).withColumn("verdict", verdict)
     path = output_folder(spark, output, "validated-records")
     return (
-        save_with_quarantine(judged, F.col("verdict") == "usable", path)
+        save_with_quarantine(assessed, F.col("verdict") == "usable", path)
         .groupBy("datasetkey", "verdict")
         .agg(F.count("*").alias("records"))
         .selectExpr("*", "records / sum(records) OVER (PARTITION BY datasetkey) AS share")

@@ -104,9 +104,9 @@ def clean_occurrences(spark: SparkSession, database: str, output: str | None = N
         .otherwise("kept")
     )
     labelled = countries.label(suspect_sites.flag(records), "covering")
-    judged = labelled.select("record.*", verdict.alias("verdict"))
+    assessed = labelled.select("record.*", verdict.alias("verdict"))
     path = output_folder(spark, output, "clean-records")
-    saved = save_with_quarantine(judged, F.col("verdict") == "kept", path)
+    saved = save_with_quarantine(assessed, F.col("verdict") == "kept", path)
     return saved.select("occurrence_id", "verdict")
 
 

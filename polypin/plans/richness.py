@@ -3,7 +3,7 @@
 A record counts once in each cell that covers it, but only once in a total over several cells.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
@@ -196,8 +196,12 @@ def approx_cell_richness(
 
 def richness_from_sketches(sketches: DataFrame) -> DataFrame:
     """Combine saved sketches into ``occurrences``, ``species`` and ``points`` per cell."""
+
+    def estimate(name: str) -> Column:
+        # Until a full sketch has been merged, its estimate depends on the order of the rows.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
+
     return sketches.groupBy("cell_id").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.hll_sketch_estimate(F.hll_union_agg("species")).alias("species"),
-        F.hll_sketch_estimate(F.hll_union_agg("points")).alias("points"),
+        F.sum("occurrences").alias("occurrences"), estimate("species"), estimate("points")
     )

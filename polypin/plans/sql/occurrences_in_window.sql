@@ -1,2 +1,2 @@
 SELECT occurrence_id, datasetkey, specieskey, lat, lon
-FROM records WHERE lat BETWEEN -30 AND 0 AND abs(lon) BETWEEN 170 AND 180
+FROM records WHERE usable AND lat BETWEEN -30 AND 0 AND abs(lon) BETWEEN 170 AND 180

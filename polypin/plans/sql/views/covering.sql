@@ -3,7 +3,7 @@
 WITH places AS (
     SELECT lat, lon FROM points
     UNION
-    SELECT lat, lon FROM messages WHERE abs(lat) <= 90 AND abs(lon) <= 180
+    SELECT lat, lon FROM messages WHERE isfinite(lat + lon) AND abs(lat) <= 90 AND abs(lon) <= 180
 ), banded AS (
     SELECT *, unnest(generate_series(floor(y1)::BIGINT, floor(y2)::BIGINT)) AS band
     FROM layer_edges

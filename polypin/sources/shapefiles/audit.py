@@ -1,4 +1,4 @@
-"""Judging a shapefile by the headers and lengths of its files, with column expressions alone."""
+"""Checking a shapefile by the headers and lengths of its files, with column expressions alone."""
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +40,7 @@ _STATUS = """
          ELSE coalesce(fault, 'sound') END"""
 
 
-def judge(headers: DataFrame) -> DataFrame:
+def with_status(headers: DataFrame) -> DataFrame:
     """Add ``status`` and ``records`` to rows with ``prj`` and each binary part's head and size.
 
     The status is 'incomplete', 'wrong_crs', 'damaged', 'not_polygons' or 'sound': the first that

@@ -18,7 +18,7 @@ from polypin.kernels.arrays import write_shapes
 from polypin.kernels.files import Files
 from polypin.kernels.shapefile_format import HEADER_BYTES, ReadRange, read_records
 from polypin.operators.sizing import measure
-from polypin.sources.shapefiles.audit import BINARY_PARTS, PARTS, judge
+from polypin.sources.shapefiles.audit import BINARY_PARTS, PARTS, with_status
 
 SLICE_BYTES = 16 * 1024 * 1024
 # Less than this is decoded sooner than another Python worker starts.
@@ -48,8 +48,10 @@ class ShapefileTable:
     def __init__(self, deliveries: DataFrame):
         heads = [f"substring({part}, 1, {HEADER_BYTES}) AS {part}_head" for part in BINARY_PARTS]
         sizes = [f"bigint(length({part})) AS {part}_size" for part in BINARY_PARTS]
-        self._judged = judge(deliveries.selectExpr("file_stem", "layer", *PARTS, *heads, *sizes))
-        self.files = self._judged.select("file_stem", "layer", "prj", "status", "records")
+        self._checked = with_status(
+            deliveries.selectExpr("file_stem", "layer", *PARTS, *heads, *sizes)
+        )
+        self.files = self._checked.select("file_stem", "layer", "prj", "status", "records")
 
     def records(self, which: Column | str = SOUND, slice_bytes: int = SLICE_BYTES) -> DataFrame:
         """The records of the readable ``files`` that meet the condition ``which``."""
@@ -57,7 +59,7 @@ class ShapefileTable:
         def opener(row: dict, _: Files) -> ReadRange:
             return lambda part, offset, length: row[part][offset : offset + length]
 
-        chosen = self._judged.where(which).where("records > 0")
+        chosen = self._checked.where(which).where("records > 0")
         chosen = chosen.selectExpr("*", "0L AS first", "records AS stop", _step(slice_bytes))
         return _decode(chosen, BINARY_PARTS, opener)
 
@@ -65,7 +67,7 @@ class ShapefileTable:
 class ShapefileFolder:
     """The shapefiles in a folder and below it. Each belongs to the layer that its folder names.
 
-    Only headers are read to judge the files. A large shapefile is then read in slices by many
+    Only headers are read to check the files. A large shapefile is then read in slices by many
     tasks, each of which fetches just its own byte ranges.
     """
 
@@ -84,10 +86,12 @@ class ShapefileFolder:
         named = grouped.select(
             F.substring_index("stem", "/", -2).alias("file_stem"),
             F.element_at(F.split("stem", "/"), -2).alias("layer"),
-            *grouped.columns[1:],
+            *grouped.columns,
+        )
+        self._checked = measure(
+            with_status(_with_headers(named)), size=F.expr("sum(shp_size + dbf_size)")
         )
-        self._judged = measure(judge(_with_headers(named)), size=F.expr("sum(shp_size + dbf_size)"))
-        self.files = self._judged.frame.select("file_stem", "layer", "prj", "status", "records")
+        self.files = self._checked.frame.select("file_stem", "layer", "prj", "status", "records")
 
     def records(self, which: Column | str = SOUND, slice_bytes: int = SLICE_BYTES) -> DataFrame:
         """The records of the readable ``files`` that meet the condition ``which``."""
@@ -95,11 +99,11 @@ class ShapefileFolder:
         def opener(row: dict, files: Files) -> ReadRange:
             return lambda part, offset, length: files.read(row[f"{part}_path"], offset, length)
 
-        size = self._judged.figures["size"] or 0
+        size = self._checked.figures["size"] or 0
         partitions = settings.shuffle_partitions(self.files.sparkSession)
         tasks = max(size // slice_bytes, min(size // BYTES_PER_SMALL_TASK, partitions), 1)
         slices = (
-            self._judged.frame.where(which)
+            self._checked.frame.where(which)
             .where("records > 0")
             .selectExpr("*", _step(slice_bytes))
             .selectExpr("*", "explode(sequence(0L, records - 1, step)) AS first")
@@ -115,14 +119,24 @@ def _step(slice_bytes: int) -> str:
 
 
 def _with_headers(located: DataFrame) -> DataFrame:
-    @F.arrow_udf("binary")
-    def head(paths: pa.Array, lengths: pa.Array) -> pa.Array:
-        files, wanted = Files(), zip(paths.to_pylist(), lengths.to_pylist())
-        return pa.array([path and files.read(path, 0, n) for path, n in wanted], pa.binary())
+    """Add the text of the ``prj``, and the head of each binary part."""
 
-    heads = {f"{part}_head": head(f"{part}_path", F.lit(HEADER_BYTES)) for part in BINARY_PARTS}
-    prj = F.make_valid_utf8(head("prj_path", F.lit(_LONGEST_PRJ_BYTES)).cast("string"))
-    return located.withColumns({**heads, "prj": prj})
+    @F.arrow_udf("binary")
+    def read_heads(paths: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array(map(Files().head, paths.to_pylist(), lengths.to_pylist()), pa.binary())
+
+    def head(part: str, length: int) -> Column:
+        # Spark lists no empty files, so a part that seems to be missing is looked for by name.
+        path = F.coalesce(f"{part}_path", F.concat("stem", F.lit(f".{part}")))
+        return read_heads(path, F.lit(length))
+
+    heads = {f"{part}_head": head(part, HEADER_BYTES) for part in BINARY_PARTS}
+    sizes = {
+        f"{part}_size": F.coalesce(f"{part}_size", F.length(f"{part}_head"))
+        for part in BINARY_PARTS
+    }
+    prj = F.make_valid_utf8(head("prj", _LONGEST_PRJ_BYTES).cast("string"))
+    return located.withColumns({**heads, "prj": prj}).withColumns(sizes)
 
 
 def _decode(

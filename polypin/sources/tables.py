@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polypin import settings
+from polypin import settings, workspace
 
 _RECORD = """
     datasetkey string, specieskey bigint, genuskey bigint, basisofrecord string,
@@ -52,10 +52,11 @@ def read_table(
     ``all_columns`` asks for whatever the files hold.
     """
     stored = settings.stored_name(spark, name)
-    if re.fullmatch(r"\w+(\.\w+)?", database) and spark.catalog.databaseExists(database):
+    path = f"{database}/{stored}.parquet"
+    if re.fullmatch(r"\w+(\.\w+)?", database) and not workspace.exists(spark, path):
         return spark.table(f"{database}.{stored}")
     reader = spark.read if all_columns else spark.read.schema(SCHEMAS[name])
-    return reader.parquet(f"{database}/{stored}.parquet")
+    return reader.parquet(path)
 
 
 def estimated_bytes(table: DataFrame) -> int:

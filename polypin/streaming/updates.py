@@ -218,8 +218,8 @@ def stream_centroid_alerts(
     alerts = KeyedTable(spark, f"{folder}/alerts", running.schema, week)
     alarming = F.col("hits") >= ALERT_LEAST_SHARE * F.col("messages")
 
-    def review(changed: DataFrame, version: int) -> None:
+    def revise_alerts(changed: DataFrame, version: int) -> None:
         alerts.merge(version, changed.where(alarming), deletes=changed.where(~alarming))
 
-    drain(running, review, folder)
+    drain(running, revise_alerts, folder)
     return alerts.read()

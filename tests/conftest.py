@@ -38,11 +38,6 @@ def spark(tmp_path_factory, pytestconfig):
     chosen = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # The tests run many short jobs, which the JVM's optimising compiler only slows down.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         **(AS_IF_HUGE if pytestconfig.getoption("as_if_huge") else {}),
@@ -102,8 +97,8 @@ def model(database):
 def run(spark, database):
     """Runs a job on the database, and compares its result with its SQL statement if it has one."""
 
-    def run_job(job, *options, **named):
-        result = checkpoint(job(spark, database, *options, **named))
+    def run_job(job, *output):
+        result = checkpoint(job(spark, database, *output))
         assert_agrees_with_sql(result, job, database)
         return result
 

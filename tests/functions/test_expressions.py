@@ -25,8 +25,8 @@ def test_each_pair_gets_the_first_verdict_that_applies(spark):
         (-90.0, 180.0, "usable"),
         (-0.0, 0.0, "usable"),
     ]
-    judged = points_of(spark, cases).select(coordinate_verdict())
-    assert rows(judged) == [case[2:] for case in cases]
+    verdicts = points_of(spark, cases).select(coordinate_verdict())
+    assert rows(verdicts) == [case[2:] for case in cases]
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 
 from polypin.plans import geocode
-from tests.support import geometry
+from tests.support import geometry, shapefile_bytes
 from tests.support.compare import assert_columns, assert_result, assert_same, rows, text_lines
 
 ALSO_ON = ["sf0.001"]
@@ -23,7 +23,7 @@ def recovered_ids(model):
     return [(*pair[1:], r.occurrence_id) for pair in pairs for r in model.records_at[pair[-2:]]]
 
 
-def test_geocode_shapefile_layer(run, model, tmp_path, caplog):
+def test_geocode_shapefile_layer(spark, run, model, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "polypin"):
         result = run(geocode.geocode_shapefile_layer, str(tmp_path))
     assert_columns(
@@ -47,6 +47,11 @@ def test_geocode_shapefile_layer(run, model, tmp_path, caplog):
     assert_same(actual, expected)
     assert [len(cells) for cells in text_lines(tmp_path)] == [8] * len(expected)
     assert f"Saved {len(expected)} rows" in caplog.text
+    plot_files = (file for file in model.table("shapefiles") if file.layer == "survey_plots")
+    assert_same(
+        rows(spark.read.parquet(f"{tmp_path}/_unsound").select("status")),
+        [(status,) for status in map(shapefile_bytes.status, plot_files) if status != "sound"],
+    )
 
 
 def test_geocode_country_centroids(run, model):

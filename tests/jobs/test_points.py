@@ -41,7 +41,7 @@ def test_validate_coordinates(spark, run, model, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == len(model.records)
 
 
-def test_occurrences_in_window(run, model):
+def test_occurrences_in_window(spark, database, run, model):
     def expected(inside):
         chosen = (r for r in model.located if -30 <= r.point[0] <= 0 and inside(r.point[1]))
         return [(r.occurrence_id, r.datasetkey, r.specieskey, *r.point) for r in chosen]
@@ -49,7 +49,7 @@ def test_occurrences_in_window(run, model):
     columns = "occurrence_id bigint, datasetkey string, specieskey bigint, lat double, lon double"
     spanning = run(points.occurrences_in_window)
     assert_result(spanning, columns, expected(lambda lon: abs(lon) >= 170))
-    plain = run(points.occurrences_in_window, west=-5, east=5)
+    plain = points.occurrences_in_window(spark, database, west=-5, east=5)
     assert_result(plain, columns, expected(lambda lon: abs(lon) <= 5))
 
 

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from polypin.plans import richness
 from tests.support import geometry
 from tests.support.compare import (
@@ -106,3 +108,15 @@ def test_approx_cell_richness(spark, run, model, tmp_path):
     assert_close(
         richness.richness_from_sketches(later), expected(lambda record: record.datasetkey > "c")
     )
+
+
+def test_a_large_estimate_depends_on_neither_order_nor_repeats(spark):
+    def estimates(species, records):
+        sketch = f"hll_sketch_agg({species}, {richness.SKETCH_BITS})"
+        sketches = spark.range(records, numPartitions=1).selectExpr(
+            "1 AS cell_id", "count(*) AS occurrences", f"{sketch} AS species", f"{sketch} AS points"
+        )
+        return rows(richness.richness_from_sketches(sketches).select("species", "points"))[0]
+
+    assert estimates("id", 20_000) == estimates("19999 - id % 20000", 30_000)
+    assert estimates("id", 20_000) == pytest.approx((20_000, 20_000), rel=0.03)
