@@ -47,6 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = _block_roots(last_block).selectExpr("node", "root AS component")
     if not mergers:
         return measure(labels).frame
+    # The labels are handed back down to the nodes that each pass merged away.
     for merger in reversed(mergers):
         labelled = lookup_join(merger, labels.toDF("root", "component"), ["root"], "left")
         labels = labelled.selectExpr("node", "coalesce(component, root) AS component")
@@ -67,6 +68,8 @@ def _merge_within_blocks(links: DataFrame, blocks: int, seed: int) -> DataFrame:
 
 
 def _block_roots(ranked_links: DataFrame) -> DataFrame:
+    """Each ``node`` of a partition with the best-ranked ``root`` that its links there reach."""
+
     def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, a_rank, b_rank = _block_columns(batches, "a", "b", "a_rank", "b_rank")
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
@@ -80,7 +83,8 @@ def _block_roots(ranked_links: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame, merger: Measured) -> DataFrame:
-    for end, other in ("ab", "ba"):
+    """The links that are left when every node is replaced by its root."""
+    for end, other in (("a", "b"), ("b", "a")):
         roots = merger.narrowed(merger.frame.toDF(end, "root"))
         links = lookup_join(links, roots, [end]).selectExpr(f"root AS {end}", other)
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -118,6 +122,7 @@ def hops_from(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _hops_within_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spread the known hops along a block's links. One cost orders by hops and then by seed."""
     source, target, hops, seed = _block_columns(batches, "source", "target", "hops", "seed")
     known = hops >= 0
     if not known.any():

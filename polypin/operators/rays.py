@@ -5,9 +5,6 @@ count is null where none is needed: the point lies on an edge, or the tile is in
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from polypin.functions.columns import with_computed_once
 
 # Spark interprets a loop over an array but compiles plain expressions, which is about three times
 # faster. With more edges than this written out, the JVM finds the method too long to compile.
@@ -37,9 +34,14 @@ def where_covered(probed: DataFrame) -> DataFrame:
         for field in _EDGE_FIELDS:
             unpacked.append(f"coalesce(get(_edges, {nth}).{field}, {_NOWHERE}) AS _{nth}_{field}")
         terms.append(_crossings(f"_{nth}_"))
-    probed = probed.selectExpr("*", *unpacked)
-    counted = with_computed_once(probed, "_count", F.expr(" + ".join(terms)))
-    return counted.where(_is_covered(f"nvl2(_others, {_count_over('_others', '_count')}, _count)"))
+    # Unlike a filter, a generator drops the misses without being merged with the loop after it.
+    still_open = f"if(_others IS NOT NULL OR {_is_covered('_so_far')}, array(_so_far), NULL)"
+    return (
+        probed.selectExpr("*", *unpacked)
+        .selectExpr("*", f"{' + '.join(terms)} AS _so_far")
+        .selectExpr("*", f"explode({still_open}) AS _count")
+        .where(_is_covered(f"nvl2(_others, {_count_over('_others', '_count')}, _count)"))
+    )
 
 
 def _crossings(prefix: str) -> str:

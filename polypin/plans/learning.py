@@ -130,23 +130,35 @@ def _warning_patterns(spark: SparkSession, database: str) -> DataFrame:
 
 def _notable_points(spark: SparkSession, database: str) -> Measured:
     """The coordinates that are ``crowded`` or near a site, with the distance to each kind."""
-    points = inputs.records(spark, database).where(usable()).groupBy("lat", "lon").count()
-    points = measure(points, total=F.sum("count"))
-    centroids = read_table(spark, database, "countryref").selectExpr(
-        "if(place_type ILIKE 'country', 'country', 'province') AS kind",
-        "centroid_lat AS lat",
-        "centroid_lon AS lon",
-    )
-    sites = centroids.union(inputs.institutions(spark, database, F.lit("institution"))).distinct()
-    near = within_distance(points.frame, inputs.as_sites(sites), SITE_RADIUS_M)
+    counted = inputs.records(spark, database).where(usable()).groupBy("lat", "lon").count()
+    points = measure(counted, total=F.sum("count"))
     crowded = F.col("count") * CROWDED_ONE_IN > (points.figures["total"] or 0)
     distances = [
         F.expr(f"min(distance_m) FILTER (WHERE kind = '{kind}') AS {kind}_m")
         for kind in ("country", "province", "institution")
     ]
-    notable = near.unionByName(points.frame.where(crowded), allowMissingColumns=True)
     return measure(
-        notable.groupBy("lat", "lon").agg(F.bool_or(crowded).alias("crowded"), *distances)
+        within_distance(points.frame, _sites(spark, database), SITE_RADIUS_M)
+        .unionByName(points.frame.where(crowded), allowMissingColumns=True)
+        .groupBy("lat", "lon")
+        .agg(F.bool_or(crowded).alias("crowded"), *distances)
+    )
+
+
+def _sites(spark: SparkSession, database: str) -> DataFrame:
+    """The places of centroids and institutions, by ``kind``.
+
+    They are rounded to about 100 m, which bounds how many can be near one coordinate.
+    """
+    centroids = read_table(spark, database, "countryref").selectExpr(
+        "if(place_type ILIKE 'country', 'country', 'province') AS kind",
+        "centroid_lat AS lat",
+        "centroid_lon AS lon",
+    )
+    return (
+        centroids.union(inputs.institutions(spark, database, F.lit("institution")))
+        .selectExpr("kind", "round(lat, 3) AS site_lat", "round(lon, 3) AS site_lon")
+        .distinct()
     )
 
 

@@ -54,6 +54,10 @@ class Outlines:
         known = self.table.select("digest", "outline")
         return lookup_join(areas, known, ["digest"], "left").drop("digest")
 
+    def counting_index(self) -> PolygonIndex:
+        """An index that gives each ``outline`` with its number of ``copies``."""
+        return PolygonIndex(self.table.select("outline", "copies", "shape"))
+
 
 @job
 def overlapping_area_pairs(spark: SparkSession, database: str) -> DataFrame:
@@ -62,9 +66,12 @@ def overlapping_area_pairs(spark: SparkSession, database: str) -> DataFrame:
     ``same_vertices`` tells whether both outlines have the same set of positions.
     """
     outlines = Outlines(spark, database)
-    index = PolygonIndex(outlines.layer)
-    met = meeting_pairs(index).selectExpr("left.outline AS a_outline", "right.outline AS b_outline")
-    met = met.union(outlines.table.where("copies > 1").select("outline", "outline"))
+    met = (
+        meeting_pairs(PolygonIndex(outlines.layer))
+        .selectExpr("left.outline AS a_outline", "right.outline AS b_outline")
+        # An outline that is listed more than once meets itself.
+        .union(outlines.table.where("copies > 1").select("outline", "outline"))
+    )
     vertices = outlines.table.select("outline", shapes.vertex_digest().alias("vertices"))
     listings = measure(lookup_join(outlines.listings(), vertices, ["outline"]))
     a, b = (listings.frame.toDF(f"{end}_outline", f"{end}_id", f"{end}_vertices") for end in "ab")
@@ -89,9 +96,9 @@ def protected_area_counts(spark: SparkSession, database: str) -> DataFrame:
     An area without records shows zeros, and one whose outline can't be read shows nulls.
     """
     outlines = Outlines(spark, database)
-    index = PolygonIndex(outlines.table.select("outline", "copies", "shape"))
     counts = (
-        index.pairs(inputs.records(spark, database, "specieskey"))
+        outlines.counting_index()
+        .pairs(inputs.records(spark, database, "specieskey"))
         .groupBy("lat", "lon", "specieskey", "outline", "copies")
         .count()
         .selectExpr("*", "sum(copies) OVER (PARTITION BY lat, lon, specieskey) AS areas")

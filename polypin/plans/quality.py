@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
 from polypin.functions.coordinates import usable
-from polypin.operators.containment import PolygonIndex
 from polypin.operators.joins import lookup_join
 from polypin.operators.labelling import Labeller
 from polypin.operators.numbering import rank_descending
@@ -58,7 +57,7 @@ def _point_tags(spark: SparkSession, database: str, resolution: int) -> DataFram
     suspect_sites, protected, countries, counties, cells, points = concurrently(
         spark,
         lambda: SuspectSites(spark, database),
-        lambda: PolygonIndex(Outlines(spark, database).table.select("outline", "copies", "shape")),
+        lambda: Outlines(spark, database).counting_index(),
         lambda: inputs.country_labeller(spark, database, "iso3"),
         lambda: Labeller(inputs.admin_index(spark, database, "county"), "admin_id"),
         lambda: inputs.grid_labeller(spark, database, resolution),

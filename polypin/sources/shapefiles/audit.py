@@ -1,7 +1,9 @@
 """Checking a shapefile by the headers and lengths of its files, with column expressions alone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from polypin.functions.columns import with_computed_once
 from polypin.kernels.shapefile_format import (
     DBF_BLOCK_BYTES,
     HEADER_BYTES,
@@ -46,7 +48,7 @@ def with_status(headers: DataFrame) -> DataFrame:
     The status is 'incomplete', 'wrong_crs', 'damaged', 'not_polygons' or 'sound': the first that
     applies. ``records`` is set for every file that can be read, whatever its coordinate system.
     """
-    return headers.selectExpr("*", f"{_FILE_FAULT} AS fault").selectExpr(
+    return with_computed_once(headers, "fault", F.expr(_FILE_FAULT)).selectExpr(
         *(name for name in headers.columns if not name.endswith("_head")),
         f"{_STATUS} AS status",
         f"if(fault IS NULL, {_RECORDS}, NULL) AS records",
