@@ -26,6 +26,7 @@ BYTES_PER_SMALL_TASK = 512 * 1024
 MOST_FIELDS = 2048
 SOUND = "status = 'sound'"
 
+_FILE_COLUMNS = ("file_stem", "layer", "prj", "status", "records")
 _LONGEST_PRJ_BYTES = 1024 * 1024
 _RECORDS_PER_BATCH = 1024
 _FIELDS_TYPE = (
@@ -51,7 +52,7 @@ class ShapefileTable:
         self._checked = with_status(
             deliveries.selectExpr("file_stem", "layer", *PARTS, *heads, *sizes)
         )
-        self.files = self._checked.select("file_stem", "layer", "prj", "status", "records")
+        self.files = self._checked.select(*_FILE_COLUMNS)
 
     def records(self, which: Column | str = SOUND, slice_bytes: int = SLICE_BYTES) -> DataFrame:
         """The records of the readable ``files`` that meet the condition ``which``."""
@@ -72,26 +73,9 @@ class ShapefileFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-        extension = F.lower(F.substring_index("path", ".", -1))
-        located = [
-            F.max(F.when(extension == part, F.col(column))).alias(f"{part}_{name}")
-            for part in PARTS
-            for column, name in (("path", "path"), ("length", "size"))
-        ]
-        stem = F.regexp_replace("path", r"\.[^.]*\z", "").alias("stem")
-        # No file is opened here, so the listing needs far fewer tasks than Spark would give it.
-        parts = listing.coalesce(settings.shuffle_partitions(spark)).where(extension.isin(*PARTS))
-        grouped = parts.groupBy(stem).agg(*located)
-        named = grouped.select(
-            F.substring_index("stem", "/", -2).alias("file_stem"),
-            F.element_at(F.split("stem", "/"), -2).alias("layer"),
-            *grouped.columns,
-        )
-        self._checked = measure(
-            with_status(_with_headers(named)), size=F.expr("sum(shp_size + dbf_size)")
-        )
-        self.files = self._checked.frame.select("file_stem", "layer", "prj", "status", "records")
+        checked = with_status(_with_headers(_list_shapefiles(spark, path)))
+        self._checked = measure(checked, size=F.expr("sum(shp_size + dbf_size)"))
+        self.files = self._checked.frame.select(*_FILE_COLUMNS)
 
     def records(self, which: Column | str = SOUND, slice_bytes: int = SLICE_BYTES) -> DataFrame:
         """The records of the readable ``files`` that meet the condition ``which``."""
@@ -118,6 +102,34 @@ def _step(slice_bytes: int) -> str:
     return f"ceil(records * {slice_bytes} / (shp_size + dbf_size)) AS step"
 
 
+def _list_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per path without extension, its ``stem``, with the path and size of each part."""
+    located = [
+        F.max(F.when(_has_extension(part), F.col(column))).alias(f"{part}_{name}")
+        for part in PARTS
+        for column, name in (("path", "path"), ("length", "size"))
+    ]
+    return (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        # No file is opened here, so the listing needs far fewer tasks than Spark would give it.
+        .coalesce(settings.shuffle_partitions(spark))
+        .where(_has_extension(*PARTS))
+        .groupBy(F.regexp_replace("path", r"\.[^.]*\z", "").alias("stem"))
+        .agg(*located)
+        .selectExpr(
+            "*",
+            "substring_index(stem, '/', -2) AS file_stem",
+            "split_part(stem, '/', -2) AS layer",
+        )
+    )
+
+
+def _has_extension(*extensions: str) -> Column:
+    return F.col("path").rlike(rf"(?i)\.(?:{'|'.join(extensions)})\z")
+
+
 def _with_headers(located: DataFrame) -> DataFrame:
     """Add the text of the ``prj``, and the head of each binary part."""
 

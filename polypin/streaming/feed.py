@@ -26,7 +26,7 @@ def replay(
     most_files = batches * settings.shuffle_partitions(spark)
     files = min(max(batches, estimated_bytes(table) // _REPLAY_FILE_BYTES), most_files)
     if not workspace.is_finished(spark, folder):
-        table.repartitionByRange(files, *arrival).write.mode("overwrite").parquet(folder)
+        workspace.replacing(table.repartitionByRange(files, *arrival), folder).parquet(folder)
         workspace.mark_finished(spark, folder)
     return (
         spark.readStream.schema(table.schema)
