@@ -45,6 +45,7 @@ def _own_edge_pairs(layer: DataFrame) -> DataFrame:
     keys = tiles.attributes_of(layer)
     return (
         tiles.boundary_tiles(layer)
+        .where("size(_edges) > 1")
         .selectExpr(*keys, "_edges", "explode(_edges) AS a")
         .selectExpr(*keys, "a", "explode(_edges) AS b")
         .where("a < b")

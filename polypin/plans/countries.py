@@ -255,6 +255,7 @@ def country_species_checklist(spark: SparkSession, database: str) -> DataFrame:
             F.min("eventdate").alias("first_date"),
             F.max("eventdate").alias("last_date"),
         )
+        # By now even the commonest species has only one row per country.
         .selectExpr("*", "count(*) OVER (PARTITION BY specieskey) = 1 AS only_here")
     )
 

@@ -22,6 +22,7 @@ from polypin.sources.tables import read_table
 from polypin.workspace import checkpoint, output_folder
 
 SITE_RADIUS_M = 2000.0
+LARGEST_SITE_RADIUS_M = 100_000.0
 SAMPLE_COUNTY = "Orvessa"
 SAMPLE_COPIES = 3
 
@@ -45,17 +46,25 @@ def institution_sites(spark: SparkSession, database: str) -> DataFrame:
     return inputs.institutions(spark, database, *map(F.expr, columns)).where(_can_be_buffered())
 
 
-def centroid_rings(spark: SparkSession, database: str) -> DataFrame:
+def centroid_rings(
+    spark: SparkSession, database: str, radius_m: float = SITE_RADIUS_M
+) -> DataFrame:
     """``centroid_sites`` with an ``id`` and the uncut ``ring`` around each."""
     order = ["iso2", "iso3", "source", "lon", "lat"]
-    sites = number_rows(centroid_sites(spark, database), order, "id")
-    return with_buffer_ring(sites, SITE_RADIUS_M).drop("lat", "lon")
+    return _numbered_rings(centroid_sites(spark, database), order, radius_m)
 
 
-def institution_rings(spark: SparkSession, database: str) -> DataFrame:
+def institution_rings(
+    spark: SparkSession, database: str, radius_m: float = SITE_RADIUS_M
+) -> DataFrame:
     """``institution_sites`` with an ``id`` and the uncut ``ring`` around each."""
-    sites = number_rows(institution_sites(spark, database), ["institution_id"], "id")
-    return with_buffer_ring(sites, SITE_RADIUS_M).drop("lat", "lon")
+    return _numbered_rings(institution_sites(spark, database), ["institution_id"], radius_m)
+
+
+def _numbered_rings(sites: DataFrame, order: list[str], radius_m: float) -> DataFrame:
+    if not 0 < radius_m <= LARGEST_SITE_RADIUS_M:
+        raise ValueError(f"The radius must be above 0 and at most {LARGEST_SITE_RADIUS_M} m.")
+    return with_buffer_ring(number_rows(sites, order, "id"), radius_m).drop("lat", "lon")
 
 
 def buffer_layer(rings: DataFrame) -> DataFrame:
@@ -126,26 +135,26 @@ def _save_buffers(rings: DataFrame, path: str) -> DataFrame:
 
 @job
 def build_country_centroid_layer(
-    spark: SparkSession, database: str, output: str | None = None
+    spark: SparkSession, database: str, output: str | None = None, radius_m: float = SITE_RADIUS_M
 ) -> DataFrame:
     """Save the layer of 2 km buffers around the centroids of countries of 10,000 km² or more.
 
     The saved layer is read back and checked. Returns the twenty corners of each buffer.
     """
     path = output_folder(spark, output, "centroid-layer")
-    return _save_buffers(centroid_rings(spark, database), path)
+    return _save_buffers(centroid_rings(spark, database, radius_m), path)
 
 
 @job
 def build_institution_layer(
-    spark: SparkSession, database: str, output: str | None = None
+    spark: SparkSession, database: str, output: str | None = None, radius_m: float = SITE_RADIUS_M
 ) -> DataFrame:
     """Save the layer of 2 km buffers around zoos, herbaria and the like.
 
     The saved layer is read back and checked. Returns the twenty corners of each buffer.
     """
     path = output_folder(spark, output, "institution-layer")
-    return _save_buffers(institution_rings(spark, database), path)
+    return _save_buffers(institution_rings(spark, database, radius_m), path)
 
 
 @job

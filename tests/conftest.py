@@ -36,6 +36,8 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, pytestconfig):
     chosen = {
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[4, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, to show that no result depends on the session's time zone.

@@ -1,5 +1,7 @@
 """Building the standard layers."""
 
+import pytest
+
 from polypin.functions.wkt import shape_wkt
 from polypin.plans import layers
 from polypin.sources.layers import load_layer
@@ -129,3 +131,16 @@ def test_build_uncertainty_layer(run, model):
         ],
         tolerance=2e-9,
     )
+
+
+def test_buffers_take_another_radius_unless_it_could_hold_a_pole(spark, database, model):
+    result = layers.build_institution_layer(spark, database, radius_m=25_000.0)
+    sites = [site for site, _ in model.institution_buffers.values()]
+    rings = geometry.buffer_rings([(*site.point, 25_000) for site in sites], steps=40)
+    assert_same(
+        rows(result.select("id", "corner", "lon", "lat")),
+        [(key, k, *ring[k]) for key, ring in enumerate(rings, start=1) for k in range(20)],
+        tolerance=1e-8,
+    )
+    with pytest.raises(ValueError, match="radius"):
+        layers.build_country_centroid_layer(spark, database, radius_m=200_000.0)
