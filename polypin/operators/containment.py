@@ -16,10 +16,6 @@ from polypin.operators.rays import where_covered
 from polypin.operators.sizing import Measured, measure
 from polypin.workspace import stage
 
-# Points bound for a shuffle are first checked against the blocks that hold any tile. Blocks are a
-# quarter of a degree wide, so the globe has about a million of them, whatever the layer's size.
-_BLOCK_LEVEL = 2
-
 
 class TileIndex:
     """Stored ``covering_tiles`` that can be joined to any number of point tables."""
@@ -71,13 +67,16 @@ class TileIndex:
         return TileIndex(inside.frame.unionByName(exposed), attributes=[])
 
     def probes(self, points: DataFrame) -> DataFrame:
-        """Each point with the key of every ``_tile`` in which it should be looked up."""
+        """Each point with the key of every ``_tile`` in which it should be looked up.
+
+        Points that are bound for a shuffle are first checked against the blocks that hold a tile.
+        """
         keys = f"array({', '.join(map(tiles.point_tile_key, self.levels))})"
         within = points.where(usable() & self._in_extent())
         if self.tiles.is_small:
             return within.selectExpr("*", f"explode_outer({keys}) AS _tile")
         return (
-            within.withColumn("_block", F.expr(tiles.point_tile_key(_BLOCK_LEVEL)))
+            within.withColumn("_block", F.expr(tiles.point_tile_key(tiles.BLOCK_LEVEL)))
             .join(self._levels_by_block.hinted, "_block")
             .selectExpr("*", f"posexplode_outer({keys}) AS (_nth, _tile)")
             .where("getbit(_levels, _nth) = 1")
@@ -96,14 +95,14 @@ class TileIndex:
         """For each block that holds a tile, one bit for each of ``levels`` that occurs in it."""
 
         def blocks(index: str) -> str:
-            ratio = f"pow(2, {_BLOCK_LEVEL} - _level)"
+            ratio = f"pow(2, {tiles.BLOCK_LEVEL} - _level)"
             return f"explode(sequence(floor({index} * {ratio}), ceil(({index} + 1) * {ratio}) - 1))"
 
         nth = f"array_position(array({', '.join(map(str, self.levels))}), _level) - 1"
         return measure(
             self.tiles.frame.selectExpr("_level", "_col", f"{blocks('_row')} AS _y")
             .selectExpr("_level", "_y", f"{blocks('_col')} AS _x")
-            .groupBy(F.expr(tiles.tile_key(str(_BLOCK_LEVEL), "_y", "_x")).alias("_block"))
+            .groupBy(F.expr(tiles.tile_key(str(tiles.BLOCK_LEVEL), "_y", "_x")).alias("_block"))
             .agg(F.expr(f"bit_or(shiftleft(1, int({nth}))) AS _levels"))
         )
 

@@ -10,6 +10,7 @@ from polypin.functions import shapes
 from polypin.functions.coordinates import missing, plain_point, usable
 from polypin.functions.wkt import point_wkt, shape_wkt
 from polypin.operators.containment import PolygonIndex
+from polypin.operators.join_back import near_and_far
 from polypin.operators.joins import lookup_join
 from polypin.operators.sizing import measure
 from polypin.operators.tiles import attributes_of
@@ -47,11 +48,11 @@ def recover_records(geocoded: DataFrame, records: DataFrame) -> DataFrame:
     """
     point, matches = ["lat", "lon"], measure(geocoded)
     records = records.where(~missing("lat") & ~missing("lon"))
-    points = matches.narrowed(matches.frame.select(*point).distinct())
-    if points.is_small:
-        occupied = records.join(points.hinted, point, "left_semi").select(*point).distinct()
+    if matches.is_small:
+        occupied = records.join(matches.hinted.select(*point), point, "left_semi")
     else:
-        occupied = records.select(*point).distinct()
-    unmatched = matches.frame.join(occupied, point, "left_anti")
+        near, _ = near_and_far(records, matches.frame)
+        records = occupied = stage(near)
+    unmatched = matches.frame.join(occupied.select(*point).distinct(), point, "left_anti")
     joined = lookup_join(records, matches, point).unionByName(unmatched, allowMissingColumns=True)
     return joined.select(*geocoded.columns, *records.drop(*point).columns)

@@ -12,14 +12,12 @@ from polypin.functions.columns import with_computed_once
 from polypin.functions.coordinates import usable
 from polypin.operators import rays, tiles
 from polypin.operators.containment import TileIndex
-from polypin.operators.joins import lookup_join
+from polypin.operators.join_back import join_back
 from polypin.operators.sizing import Measured, measure
 
 # A layer is crowded if one of its tiles holds more shapes than this.
 MOST_SHAPES_IN_A_TILE = 64
 
-_POINT = ["lat", "lon"]
-
 # Where one shape of a zone covers a whole tile, the others in that tile don't matter.
 _DECIDING_SHAPES = """
     if(any(_edges IS NULL),
@@ -41,10 +39,10 @@ class Labeller:
         if self._by_tile is None:
             labels = (
                 self.index.point_pairs(rows)
-                .groupBy(*_POINT)
+                .groupBy("lat", "lon")
                 .agg(F.expr(f"sort_array(collect_set({self._attribute})) AS _labels"))
             )
-            labelled = lookup_join(rows, labels, _POINT, "left")
+            labelled = join_back(rows, measure(labels), "left")
             return labelled.select(*rows.columns, F.coalesce("_labels", F.array()).alias(name))
 
         probed, candidates = _with_candidates(rows, self._by_tile, self.index.levels)
@@ -68,7 +66,7 @@ class Zone:
         """Add ``name``: whether the row lies in the zone. It is never null."""
         if self._by_tile is None:
             inside = self.index.point_pairs(rows).distinct()
-            flagged = lookup_join(rows, inside.withColumn(name, F.lit(True)), _POINT, "left")
+            flagged = join_back(rows, measure(inside.withColumn(name, F.lit(True))), "left")
             return flagged.select(*rows.columns, F.isnotnull(name).alias(name))
 
         probed, candidates = _with_candidates(rows, self._by_tile, self.index.levels)

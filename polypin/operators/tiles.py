@@ -25,6 +25,9 @@ from polypin.functions import shapes
 # At level n there are 2 ** n tiles to a degree: from 64 degrees down to about 100 m.
 COARSEST_LEVEL = -6
 FINEST_LEVEL = 10
+# A block is a tile a quarter of a degree wide. The globe has only about a million of them, so a
+# table with a row per block stays small however large the data is.
+BLOCK_LEVEL = 2
 TILE_COLUMNS = ("_level", "_row", "_col")
 
 # An outline should cross about one tile per edge, so that a tile holds few edges, but no more than

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from polypin.concurrency import concurrently
 from polypin.functions.coordinates import usable
 from polypin.operators.containment import PolygonIndex
-from polypin.operators.joins import lookup_join
+from polypin.operators.join_back import join_back
 from polypin.operators.labelling import Labeller
 from polypin.operators.nearest import nearest_distance
 from polypin.operators.proximity import outlines_in_reach
+from polypin.operators.sizing import measure
 from polypin.plans import inputs
 from polypin.plans.centroids import centroid_table
 from polypin.registry import job
@@ -203,7 +204,7 @@ def border_ambiguous_occurrences(spark: SparkSession, database: str) -> DataFram
         lambda: _stored_countries(spark, database),
         lambda: stage(records.select(*circle).distinct()),
     )
-    ambiguous = (
+    ambiguous = measure(
         outlines_in_reach(circles, countries.layer)
         .drop("distance_m")
         .unionByName(countries.pairs(circles))
@@ -211,7 +212,7 @@ def border_ambiguous_occurrences(spark: SparkSession, database: str) -> DataFram
         .agg(F.expr("sort_array(collect_set(iso3)) AS codes"))
         .where("size(codes) > 1")
     )
-    return lookup_join(records, ambiguous, circle).selectExpr(
+    return join_back(records, ambiguous, "inner", on=circle).selectExpr(
         "occurrence_id", "bigint(size(codes)) AS countries", "array_join(codes, ',') AS iso3_list"
     )
 

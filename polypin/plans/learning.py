@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
 from polypin.functions.coordinates import usable
+from polypin.operators.join_back import join_back
 from polypin.operators.joins import lookup_join
 from polypin.operators.proximity import within_distance
 from polypin.operators.sizing import Measured, measure
@@ -117,7 +118,7 @@ def _warning_patterns(spark: SparkSession, database: str) -> DataFrame:
     )
     own = ("occurrence_id", "georeference_ok", "basisofrecord", "coordinateuncertaintyinmeters")
     records = inputs.records(spark, database, *own, inputs.stated_country()).where(usable())
-    records = lookup_join(records, surroundings, ["lat", "lon"], "left")
+    records = join_back(records, surroundings, "left")
     bits = [f"if({sign}, {1 << bit}, 0)" for bit, sign in enumerate(WARNING_SIGNS.values())]
     return countries.label(records, "covering").selectExpr(
         "occurrence_id",

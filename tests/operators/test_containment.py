@@ -8,7 +8,9 @@ import pytest
 from polypin.operators import labelling
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.geocoding import geocode, recover_records
+from polypin.operators.join_back import join_back, near_and_far
 from polypin.operators.labelling import Labeller, Zone
+from polypin.operators.sizing import measure
 from tests.support.compare import assert_same, rows
 from tests.support.frames import frame, layer_of, points_of
 from tests.support.geometry import box
@@ -75,3 +77,18 @@ def test_a_geocoded_row_without_a_record_stays(spark, either_size):
     records = frame(spark, "record int, lat double, lon double", places)
     expected = [(1, 0, 2, 7), (1, 0, 2, 8)] * 2 + [(2, 5, 5, None)]
     assert_same(rows(recover_records(geocoded, records)), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joining_back_equals_a_plain_join(spark, either_size, how):
+    points = points_of(spark, LATTICE * 2 + UNUSABLE)
+    findings = [(-0.0, 0.25, 1), (0.0, 0.25, 2), (1.1, 1.1, 3), (-91.0, 0.0, 4), (None, 1.0, 5)]
+    found = measure(frame(spark, "lat double, lon double, finding int", findings))
+    plain = points.join(found.frame, ["lat", "lon"], how)
+    assert_same(rows(join_back(points, found, how)), rows(plain))
+
+
+def test_only_rows_in_the_block_of_a_place_are_near_it(spark):
+    near, far = near_and_far(points_of(spark, LATTICE + UNUSABLE), points_of(spark, [(1.1, -0.1)]))
+    assert rows(near) == [(1.0, -0.25)]
+    assert far.count() == len(LATTICE + UNUSABLE) - 1
