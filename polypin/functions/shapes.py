@@ -21,11 +21,6 @@ def position(x: Column, y: Column) -> Column:
     return F.struct(x.alias("x"), y.alias("y"))
 
 
-def ring_shape(ring: ColumnOrName) -> Column:
-    """The shape that consists of one ring."""
-    return F.array(F.array(ring))
-
-
 def rings(shape: ColumnOrName = "shape") -> Column:
     """All rings of a shape."""
     return F.flatten(shape)

@@ -31,6 +31,16 @@ UPRIGHT_ICOSAHEDRON = [
     (-90.0, 0.0),
 ]
 
+# The angle around the centre from the first corner to the corner c.
+_TURN = """centre.x * (corners[0].y * c.z - corners[0].z * c.y)
+    + centre.y * (corners[0].z * c.x - corners[0].x * c.z)
+    + centre.z * (corners[0].x * c.y - corners[0].y * c.x)"""
+_ANGLE = f"atan2({_TURN}, {over_axes('(corners[0].{0} - centre.{0}) * (c.{0} - centre.{0})')})"
+_VERTEX_LIST = f"""concat(
+    array(centre),
+    sort_array(transform(corners, c -> struct(pmod({_ANGLE}, 2 * pi()) AS angle, c AS at))).at,
+    array(corners[0]))"""
+
 
 def cell_spacing_km(resolution: int) -> float:
     """The mean distance between the centres of neighbouring hexagons."""
@@ -59,15 +69,47 @@ def hex_grid(
     are whole-number weights of a face's vertices, so neighbours get exactly equal corners.
     """
     steps = 3 ** (resolution // 2 + 1)
+    cells = (
+        _on_sphere(_lattice(spark, resolution, steps, pentagons), steps)
+        .groupBy("cell")
+        .agg(
+            F.expr("min(at) FILTER (WHERE is_centre) AS centre"),
+            F.expr("sort_array(collect_set(at) FILTER (WHERE NOT is_centre)) AS corners"),
+        )
+        .selectExpr("cell", f"{_VERTEX_LIST} AS rows")
+    )
+    return (
+        number_rows(cells, ["cell"], "cell_id")
+        .selectExpr("cell_id", "posexplode(rows) AS (ord, at)")
+        .selectExpr(
+            "cell_id",
+            f"{resolution} AS res",
+            "ord",
+            "rint(degrees(atan2(at.y, at.x)) * 1e9) / 1e9 + 0D AS lon",
+            "rint(degrees(atan2(at.z, hypot(at.x, at.y))) * 1e9) / 1e9 + 0D AS lat",
+            "int(ord = 0) AS centroid",
+        )
+    )
+
+
+def _lattice(
+    spark: SparkSession, resolution: int, steps: int, pentagons: list[tuple[float, float]]
+) -> DataFrame:
+    """The centre and corners of each ``cell``, as the weights ``w`` of a face's three vertices.
+
+    The weights i, j and k add up to ``steps``. A cell is named by the weights of its centre that
+    aren't zero, so the faces that share it agree on its name.
+    """
     directions = [(1, -1, 0)] if resolution % 2 else [(2, -1, -1), (-2, 1, 1)]
     offsets = sorted({p for direction in directions for p in itertools.permutations(direction)})
-    tasks = max(settings.shuffle_partitions(spark), 70 * 3**resolution // settings.task_rows(spark))
+    rows = 7 * 10 * 3**resolution
+    tasks = max(settings.shuffle_partitions(spark), rows // settings.task_rows(spark))
 
     def weighted(i: str, j: str, k: str) -> str:
         each = [f"struct({w} AS weight, face[{n}] AS vertex)" for n, w in enumerate((i, j, k))]
         return f"sort_array(array({', '.join(each)}), false)"
 
-    lattice = (
+    return (
         spark.range(0, 20 * (steps + 1), numPartitions=tasks)
         .selectExpr(f"{_faces_sql(pentagons)}[id % 20] AS face", "id DIV 20 AS i")
         .where(f"i % 3 <= {steps} - i" if resolution % 2 else "i % 3 = 0")
@@ -84,30 +126,6 @@ def hex_grid(
         # A corner beyond the face's edge comes from the neighbouring face, which shares the centre.
         .where("w[2].weight >= 0")
     )
-    cells = _on_sphere(lattice, steps).groupBy("cell").agg(
-        F.expr("min(at) FILTER (WHERE is_centre) AS centre"),
-        F.expr("sort_array(collect_set(at) FILTER (WHERE NOT is_centre)) AS corners"),
-    )
-    numbered = number_rows(cells.selectExpr("cell", f"{_VERTEX_LIST} AS rows"), ["cell"], "cell_id")
-    return numbered.selectExpr("cell_id", "posexplode(rows) AS (ord, at)").selectExpr(
-        "cell_id",
-        f"{resolution} AS res",
-        "ord",
-        "rint(degrees(atan2(at.y, at.x)) * 1e9) / 1e9 + 0D AS lon",
-        "rint(degrees(atan2(at.z, hypot(at.x, at.y))) * 1e9) / 1e9 + 0D AS lat",
-        "int(ord = 0) AS centroid",
-    )
-
-
-# The angle around the centre from the first corner to the corner c.
-_TURN = """centre.x * (corners[0].y * c.z - corners[0].z * c.y)
-    + centre.y * (corners[0].z * c.x - corners[0].x * c.z)
-    + centre.z * (corners[0].x * c.y - corners[0].y * c.x)"""
-_ANGLE = f"atan2({_TURN}, {over_axes('(corners[0].{0} - centre.{0}) * (c.{0} - centre.{0})')})"
-_VERTEX_LIST = f"""concat(
-    array(centre),
-    sort_array(transform(corners, c -> struct(pmod({_ANGLE}, 2 * pi()) AS angle, c AS at))).at,
-    array(corners[0]))"""
 
 
 def _faces_sql(pentagons: list[tuple[float, float]]) -> str:

@@ -34,9 +34,11 @@ COMPARISONS_PER_ROW = 500
 FEW_SITES = 32
 
 _SITE_COLUMNS = ("site_id", "site_lat", "site_lon")
+# At depth n a cube is 2 ** -n Earth radii wide, so the finest are about 12 m.
 _FINEST_DEPTH = 19
 _MANY_SITES = 1_000_000
 _HEATS_PER_LEADER = 8
+# Ranking a point takes about as much of a task as this many narrow rows.
 _TASK_ROWS_PER_POINT = 20
 
 
@@ -68,20 +70,11 @@ def nearest_sites(
         .selectExpr(*cube, *_SITE_COLUMNS, "explode(sequence(0, _shards - 1)) AS _shard")
         .groupBy(*cube, "_shard")
     )
-
-    def rank_block(block: pa.Table, near: pa.Table) -> pa.Table:
-        near = near.sort_by("site_id")
-        point, site, rank, metres = nearest_in_block(
-            np.column_stack([block["lat"], block["lon"]]),
-            np.column_stack([near["site_lat"], near["site_lon"]]),
-            count,
-        )
-        added = [rank.astype(np.int32), near["site_id"].take(site), metres]
-        return pa.table([*block.select(columns).take(point).columns, *added], names=schema.names)
-
     schema = T.StructType([*points.schema]).add("rank", "integer").add(sites.schema["site_id"])
     schema = schema.add("distance_m", "double").toNullable()
-    return point_blocks.cogroup(site_blocks).applyInArrow(rank_block, schema)
+    return point_blocks.cogroup(site_blocks).applyInArrow(
+        lambda block, near: _rank_block(block.select(columns), near, count), schema
+    )
 
 
 def nearest_distance(points: DataFrame, sites: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -105,6 +98,21 @@ def nearest_distance(points: DataFrame, sites: DataFrame, within: Sequence[str])
     return nearest.drop("rank", "site_id")
 
 
+def _rank_block(points: pa.Table, sites: pa.Table, count: int) -> pa.Table:
+    sites = sites.sort_by("site_id")
+    point, site, rank, metres = nearest_in_block(
+        np.column_stack([points["lat"], points["lon"]]),
+        np.column_stack([sites["site_lat"], sites["site_lon"]]),
+        count,
+    )
+    return (
+        points.take(point)
+        .append_column("rank", pa.array(rank, pa.int32()))
+        .append_column("site_id", sites["site_id"].take(site))
+        .append_column("distance_m", pa.array(metres))
+    )
+
+
 def _cube_at(depth: int) -> Column:
     """The key of a point's cube; at depth 0 there is one for all."""
     return cubes.cube_of("_at", 2.0**-depth) if depth else F.lit(0).cast("bigint")

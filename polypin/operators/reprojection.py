@@ -12,6 +12,19 @@ from pyspark.sql import functions as F
 from polypin.kernels.geodesic import WGS84_INVERSE_FLATTENING, WGS84_SEMI_MAJOR_M
 from polypin.operators.antimeridian import assemble_rings, cut_at_antimeridian
 
+# Series in the third flattening n, for the first three even multiples of an angle.
+_TO_RECTIFYING = ["-3 * n / 2 + 9 * n * n * n / 16", "15 * n * n / 16", "-35 * n * n * n / 48"]
+_FROM_GRID = [
+    "n / 2 - 2 * n * n / 3 + 37 * n * n * n / 96",
+    "n * n / 48 + n * n * n / 15",
+    "17 * n * n * n / 480",
+]
+_FROM_CONFORMAL = [
+    "2 * n - 2 * n * n / 3 - 2 * n * n * n",
+    "7 * n * n / 3 - 8 * n * n * n / 5",
+    "56 * n * n * n / 15",
+]
+
 
 def to_wgs84(layer: DataFrame) -> DataFrame:
     """Convert each ``shape`` from the coordinate system in the column ``crs``, which is dropped.
@@ -59,22 +72,12 @@ def _series(coefficients: list[str], term: str) -> str:
     return " + ".join(f"({c}) * {term.format(2 * k)}" for k, c in enumerate(coefficients, start=1))
 
 
-# Series in the third flattening n, for the first three even multiples of an angle.
-_TO_RECTIFYING = ["-3 * n / 2 + 9 * n * n * n / 16", "15 * n * n / 16", "-35 * n * n * n / 48"]
-_FROM_GRID = [
-    "n / 2 - 2 * n * n / 3 + 37 * n * n * n / 96",
-    "n * n / 48 + n * n * n / 15",
-    "17 * n * n * n / 480",
-]
-_FROM_CONFORMAL = [
-    "2 * n - 2 * n * n / 3 - 2 * n * n * n",
-    "7 * n * n / 3 - 8 * n * n * n / 5",
-    "56 * n * n * n / 15",
-]
-
-
 def _unproject(positions: DataFrame) -> DataFrame:
-    """Add ``_lat`` and ``_lon``, in radians on the source's own ellipsoid."""
+    """Add ``_lat`` and ``_lon``, in radians on the source's own ellipsoid.
+
+    ``xi`` and ``eta`` are the transverse Mercator's northing and easting as angles. A conic map has
+    its ``apex`` that far north of the origin, and the share ``cone`` of a full turn around it.
+    """
     meridian = "scale * a / (1 + n) * (1 + n * n / 4 + pow(n, 4) / 64)"
     two_parallels = f"""try_divide(
         ln({_radius("lat1")} / {_radius("lat2")}), {_isometric("lat2")} - {_isometric("lat1")})"""

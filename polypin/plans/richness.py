@@ -12,7 +12,7 @@ from polypin.operators import hexgrid
 from polypin.operators.graph import connected_components
 from polypin.operators.joins import lookup_join
 from polypin.operators.numbering import first_per_group
-from polypin.operators.sizing import measure
+from polypin.operators.sizing import Measured, measure
 from polypin.operators.tallies import sum_tallies
 from polypin.plans import inputs
 from polypin.plans.layers import centroid_zone, land_cells
@@ -129,12 +129,32 @@ def species_range_patches(spark: SparkSession, database: str, resolution: int =
     A patch is named after its smallest cell. The one with the most records ``is_main``. Whatever
     is gathered per species here is bounded by the grid, however many records the species has.
     """
-    place = ["specieskey", "cell_id"]
     sightings, neighbours = concurrently(
         spark,
         lambda: _sightings(spark, database, resolution).where("specieskey IS NOT NULL"),
         lambda: inputs.grid_neighbours(spark, database, resolution),
     )
+    by_size = "PARTITION BY specieskey ORDER BY records DESC, patch_id"
+    return (
+        _in_patches(sightings, neighbours)
+        .repartition("specieskey")
+        # Records on an edge between two cells of one patch count once.
+        .groupBy("specieskey", "patch", "cells", "count")
+        .agg(F.min("cell_id").alias("first_cell"), F.collect_list("cell_id").alias("members"))
+        .groupBy("specieskey", "patch")
+        .agg(
+            F.min("first_cell").alias("patch_id"),
+            F.expr("bigint(size(array_distinct(flatten(collect_list(members))))) AS cells"),
+            F.sum("count").alias("records"),
+        )
+        .drop("patch")
+        .selectExpr("*", f"row_number() OVER ({by_size}) = 1 AS is_main")
+    )
+
+
+def _in_patches(sightings: DataFrame, neighbours: Measured) -> DataFrame:
+    """Each sighting once per ``cell_id``, with a ``patch`` number that connected cells share."""
+    place = ["specieskey", "cell_id"]
     # Numbering a species' cells in one run keeps its links in one block of the graph, so that
     # nearly all patches are settled in the first pass.
     occupied = checkpoint(
@@ -153,21 +173,8 @@ def species_range_patches(spark: SparkSession, database: str, resolution: int =
         .join(nodes, place)
         .select("other", "node")
     )
-    by_size = "PARTITION BY specieskey ORDER BY records DESC, patch_id"
-    return (
-        occupied.join(connected_components(links), "node", "left")
-        .selectExpr(*place, "coalesce(component, node) AS patch", "inline(sightings)")
-        .repartition("specieskey")
-        .groupBy("specieskey", "patch", "cells", "count")
-        .agg(F.min("cell_id").alias("first_cell"), F.collect_list("cell_id").alias("members"))
-        .groupBy("specieskey", "patch")
-        .agg(
-            F.min("first_cell").alias("patch_id"),
-            F.expr("bigint(size(array_distinct(flatten(collect_list(members))))) AS cells"),
-            F.sum("count").alias("records"),
-        )
-        .drop("patch")
-        .selectExpr("*", f"row_number() OVER ({by_size}) = 1 AS is_main")
+    return occupied.join(connected_components(links), "node", "left").selectExpr(
+        *place, "coalesce(component, node) AS patch", "inline(sightings)"
     )
 
 

@@ -99,12 +99,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getFileStatus(location).getLen()
-
-
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` is completely written."""
     filesystem, location = _locate(spark, f"{folder}/{FINISHED_MARKER}")

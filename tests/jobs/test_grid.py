@@ -15,7 +15,7 @@ from tests.support.compare import (
 )
 
 
-def test_construct_hex_grid_continues_the_delivered_ones(run, model):
+def test_construct_hex_grid_continues_the_delivered_ones(run):
     result = run(grid.construct_hex_grid)
     assert_columns(result, "cell_id bigint, res int, ord int, lon double, lat double, centroid int")
     sizes = result.groupBy("res", "cell_id").count().toDF("res", "cell_id", "rows")
