@@ -13,7 +13,7 @@ import numpy as np
 from polypin.llm.kernels.texts import Words
 
 _SLOT_BITS = 20
-_PREFIX_BYTES = (4, 6, 8)
+_PREFIX_BYTES = (4, 5, 6, 8)
 _LARGEST_SCORE = 30.0
 
 _LEARNING_RATE = 1.0

@@ -18,28 +18,25 @@ class Cues:
     """The words and beginnings of words that are far too common in toxic texts to be chance."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        seen, sizes = [], np.zeros(2)
+        forms, labels = [], [toxic[:0]]
         for rows in chunks(texts):
             words = Words.of(texts[rows], ALPHANUMERIC)
-            seen.append([_once_per_text(form, words.rows, toxic[rows]) for form in word_forms(words)])
-            sizes += np.bincount(seen[-1][0][1], minlength=2)
-        share = (sizes[1] + 1) / (sizes.sum() + 2)
-        self._by_form = [_telling(*map(np.concatenate, zip(*parts)), share) for parts in zip(*seen)]
+            own = np.stack(word_forms(words))
+            # A word counts once per text, so a beginning counts once for each word that has it.
+            once = np.unique(combine(own[0], mix(words.rows.view(np.uint64))), return_index=True)[1]
+            forms.append(own[:, once])
+            labels.append(toxic[rows][words.rows[once]])
+        in_toxic = np.concatenate(labels)
+        self._by_form = [_telling(np.concatenate(parts), in_toxic) for parts in zip(*forms)]
 
     def found_in(self, words: Words) -> np.ndarray:
         """Whether each word is a cue, or begins with one."""
         return np.any([np.isin(*pair) for pair in zip(word_forms(words), self._by_form)], axis=0)
 
 
-def _once_per_text(
-    forms: np.ndarray, rows: np.ndarray, toxic: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    first = np.unique(combine(forms, mix(rows.view(np.uint64))), return_index=True)[1]
-    return forms[first], toxic[rows[first]]
-
-
-def _telling(forms: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """The cues among the forms, if ``share`` of any other form's texts would be toxic."""
+def _telling(forms: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The cues among forms that were each seen in a toxic or in a clean text."""
+    share = (toxic.sum() + 1) / (len(toxic) + 2)
     distinct, in_toxic = np.unique(forms[toxic], return_counts=True)
     clean = np.sort(forms[~toxic])
     in_clean = np.searchsorted(clean, distinct, side="right") - np.searchsorted(clean, distinct)
