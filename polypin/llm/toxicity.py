@@ -26,6 +26,9 @@ _ROW_OVERHEAD_BYTES = 64
 _NEWTON_STEPS = 25
 _RIDGE = 0.05
 
+# Lesser marginals don't count, or a text would be toxic just for having many unknown words.
+_FAINT = 0.15
+
 # Added to a text's length, so that a doubtful word doesn't make a very short text dense with abuse.
 _SHORT_TEXT_WORDS = 20
 
@@ -112,7 +115,7 @@ def _in_spans(words: Words, spans: pa.Array) -> np.ndarray:
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    expected, counts = sums(marginals, bounds), np.diff(bounds)
+    expected, counts = sums(marginals * (marginals >= _FAINT), bounds), np.diff(bounds)
     percent = 100 * expected / (counts + _SHORT_TEXT_WORDS)
     return np.column_stack([np.ones(len(counts)), np.log1p(expected), np.log1p(percent)])
 
