@@ -1,7 +1,6 @@
 """The Spark session and the databases that the tests run on."""
 
 import functools
-import os
 
 import pytest
 
@@ -9,6 +8,7 @@ from polypin import settings
 from polypin.session import local_session
 from polypin.workspace import checkpoint
 from tests.support.model import Model
+from tests.support.samples import sample_database
 from tests.support.sql import assert_agrees_with_sql
 from tests.support.world import write_world
 
@@ -80,10 +80,13 @@ def handmade(tmp_path_factory):
 
 
 @pytest.fixture
-def database(database_name, handmade):
-    if database_name == HANDMADE:
-        return handmade
-    return os.path.join(os.environ["TEST_DATA_DIR"], database_name)
+def database(database_name, handmade, configure):
+    """The hand-made tables or a sample database; a name may end in ``-as-if-huge``."""
+    name = database_name.removesuffix("-as-if-huge")
+    if name != database_name:
+        for setting, value in AS_IF_HUGE.items():
+            configure(setting, value)
+    return handmade if name == HANDMADE else sample_database(name)
 
 
 _model_of = functools.cache(Model)

@@ -3,6 +3,8 @@
 from polypin.plans import quality
 from tests.support.compare import assert_result, assert_same, grouped, rows
 
+ALSO_ON = ["handmade-as-if-huge"]
+
 
 def test_tag_occurrences(run, model):
     assert_result(

@@ -11,6 +11,8 @@ from polypin.sources.stored import DerivedTable
 from tests.support.compare import assert_result, assert_same, rows
 from tests.support.model import in_force
 
+ALSO_ON = ["handmade-as-if-huge"]
+
 
 def test_merge_survives_a_stop_and_a_repeat(spark, run, model, tmp_path, monkeypatch):
     columns = """occurrence_id bigint, datasetkey string, specieskey bigint, countrycode string,
