@@ -13,7 +13,12 @@ import numpy as np
 
 from polypin.llm.kernels.ragged import ranges
 
-_LARGEST_LOGIT = 60
+_LARGEST_LOGIT = 72
+_TINY = 1e-37
+_NO_CLASS = np.uint8(255)
+
+# An id that is rarer than one in so many is seen too seldom to learn anything about.
+_RAREST_ONE_IN = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -32,8 +37,8 @@ class ModelShape:
     classes: int = 32
 
     def __post_init__(self):
-        if not 0 <= self.overlap < self.context or not 1 <= self.classes <= 256:
-            raise ValueError("Windows must advance, and there are between 1 and 256 classes.")
+        if not 0 <= self.overlap < self.context or not 1 <= self.classes <= _NO_CLASS:
+            raise ValueError("Windows must advance, and there are between 1 and 255 classes.")
 
 
 @dataclass(frozen=True)
@@ -69,7 +74,8 @@ class LanguageModel:
 
     def __init__(self, counts: np.ndarray, shape: ModelShape):
         self.shape = shape
-        ranked = np.argsort(-counts, kind="stable")[: min(np.count_nonzero(counts), shape.tokens)]
+        frequent = np.count_nonzero(counts * _RAREST_ONE_IN > counts.sum())
+        ranked = np.argsort(-counts, kind="stable")[: min(frequent, shape.tokens)]
         self.token_of = np.full(len(counts), len(ranked), np.int32)
         self.token_of[ranked] = np.arange(len(ranked))
         smoothed = counts + len(ranked) ** 0.5 / len(counts) + 1e-9
@@ -116,7 +122,7 @@ class LanguageModel:
         windows = Windows.over(bounds, self.shape.context, self.shape.overlap)
         for some in windows.batches(batch, np.arange(len(windows.row))):
             step = Pass(self, tokens, some)
-            rows = some.row.take(step.places // self.shape.context)
+            rows = np.repeat(some.row, self.shape.context).take(step.places)
             totals += np.bincount(rows, step.log_probabilities(), len(totals))
         return totals
 
@@ -130,16 +136,15 @@ class Pass:
 
     def __init__(self, model: LanguageModel, tokens: np.ndarray, windows: Windows):
         self._model, self._weights = model, model.parts(model.weights)
-        offsets = np.arange(model.shape.context)
-        at = windows.start[:, None] + offsets
-        predicted = np.flatnonzero(
-            (offsets >= windows.skip[:, None]) & (offsets < windows.stop[:, None])
-        )
-        targets = tokens.take(at.take(predicted))
-        classes = model.class_of.take(targets)
-        order = np.argsort(classes, kind="stable")
-        self.places, self._targets, self._classes = predicted[order], targets[order], classes[order]
-        self._inputs = tokens.take(at - 1, mode="wrap")
+        offsets = np.arange(model.shape.context + 1)
+        covered = tokens.take(windows.start[:, None] + (offsets - 1), mode="wrap")
+        self._inputs, targets = covered[:, :-1].astype(np.intp), covered[:, 1:].ravel()
+        # Places that aren't predicted get a class that is sorted last and then cut off.
+        spans = (offsets[:, None, None] <= offsets[:-1]) & (offsets[:-1] < offsets[:, None])
+        predicted = spans[windows.skip, windows.stop].ravel()
+        classes = np.where(predicted, model.class_of.take(targets), _NO_CLASS)
+        self.places = np.argsort(classes, kind="stable")[: np.count_nonzero(predicted)]
+        self._targets, self._classes = targets.take(self.places), classes.take(self.places)
         self._attend()
 
     def _attend(self) -> None:
@@ -147,72 +152,85 @@ class Pass:
         self._states = weights["embedding"].take(self._inputs, axis=0)
         self._states += weights["position"]
         # By window, feature and place; then by window, attended place and attending place.
-        self._queries = weights["query"] @ _swapped(self._states)
-        self._attention = _exp(self._states @ self._queries)
-        self._attention *= _causal_mask(self._states.shape[1])
-        self._attention *= 1 / _column_sums(self._attention)
+        self._queries = np.asfortranarray(weights["query"]) @ _swapped(self._states)
+        scores = self._states @ self._queries
+        if scores.max() > _LARGEST_LOGIT:
+            scores.clip(max=_LARGEST_LOGIT, out=scores)
+        self._attention = np.exp(scores, out=scores)
+        self._attention *= _causal_mask(scores.shape[1])
+        self._attention *= 1 / (_column_sums(self._attention) + _TINY)
         self._attended = _swapped(self._attention) @ self._states
-        summed = _rows(self._states) @ weights["own"]
-        summed += _rows(self._attended) @ weights["attended"]
-        self._hidden = np.tanh(summed.take(self.places, axis=0))
+        summed = self._states @ weights["own"]
+        summed += self._attended @ weights["attended"]
+        self._hidden = _rows(summed).take(self.places, axis=0)
+        np.tanh(self._hidden, out=self._hidden)
         self._hidden[:, 0] = 1
 
     def _softmaxes(self) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """Each softmax's matrix, its rows there, its places, and their flat index in its logits."""
+        """Each softmax's matrix, its rows there, its places, and their flat index in its odds."""
         count, bounds = len(self.places), self._model.class_bounds
-        yield "classes", slice(None), slice(None), self._classes * np.int64(count) + np.arange(count)
-        edges = np.searchsorted(self._classes, np.arange(len(bounds)))
+        column = np.arange(count)
+        yield "classes", slice(None), slice(None), self._classes * np.int64(count) + column
+        edges = np.searchsorted(self._classes, np.arange(len(bounds), dtype=np.uint8))
         sizes = np.diff(edges)
         shifts = np.repeat(bounds[:-1] * sizes + edges[:-1], sizes)
-        chosen = self._targets * np.repeat(sizes, sizes) + np.arange(count) - shifts
+        chosen = self._targets * np.repeat(sizes, sizes) + column - shifts
         for low, high, start, stop in zip(bounds, bounds[1:], edges.tolist(), edges[1:].tolist()):
-            if start < stop and high - low > 1:
+            if start < stop:
                 yield "members", slice(low, high), slice(start, stop), chosen[start:stop]
 
+    def _odds(self, name: str, rows: slice, places: slice) -> np.ndarray:
+        logits = self._weights[name][rows] @ self._hidden[places].T
+        return np.exp(logits, out=logits)
+
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of the probability of the token at each of ``places``."""
-        chances = np.ones(len(self.places))
+        picked, totals = [], []
         for name, rows, places, chosen in self._softmaxes():
-            odds = _exp(self._weights[name][rows] @ self._hidden[places].T)
-            chances[places] *= odds.take(chosen)
-            chances[places] /= _column_sums(odds)[0]
-        return np.log(np.maximum(chances, np.finfo(float).tiny))
+            odds = self._odds(name, rows, places)
+            picked.append(odds.take(chosen))
+            totals.append(np.add.reduce(odds))
+        chances = np.concatenate(picked) / np.concatenate(totals)
+        of_class, in_class = np.log(chances + _TINY).reshape(2, -1)
+        return of_class + in_class
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed negative log probabilities, laid out like the weights."""
         flat = np.zeros_like(self._model.weights)
-        slopes, hidden_slope = self._model.parts(flat), np.zeros_like(self._hidden)
+        padded = np.zeros((len(self.places) + 1, self._hidden.shape[1]), flat.dtype)
+        slopes, hidden_slope = self._model.parts(flat), padded[:-1]
         for name, rows, places, chosen in self._softmaxes():
-            errors = _exp(self._weights[name][rows] @ self._hidden[places].T)
-            errors *= 1 / _column_sums(errors)
-            errors.ravel()[chosen] -= 1
-            slopes[name][rows] = errors @ self._hidden[places]
+            errors = self._odds(name, rows, places)
+            errors *= np.reciprocal(np.add.reduce(errors))
+            np.subtract.at(errors.ravel(), chosen, flat.dtype.type(1))
+            np.matmul(errors, self._hidden[places], out=slopes[name][rows])
             hidden_slope[places] += errors.T @ self._weights[name][rows]
         hidden_slope *= 1 - np.square(self._hidden)
-        summed_slope = np.zeros((self._inputs.size, self._hidden.shape[1]), flat.dtype)
-        summed_slope[self.places] = hidden_slope
-        self._attention_gradient(summed_slope, slopes)
+        # Places that aren't predicted take their slope from a last row of zeros.
+        sources = np.full(self._inputs.size, len(self.places))
+        sources[self.places] = np.arange(len(self.places))
+        self._attention_gradient(padded.take(sources.reshape(self._inputs.shape), axis=0), slopes)
         return flat
 
     def _attention_gradient(self, summed_slope: np.ndarray, slopes: dict[str, np.ndarray]) -> None:
         weights, states, attention = self._weights, self._states, self._attention
-        slopes["own"][:] = _rows(states).T @ summed_slope
-        slopes["attended"][:] = _rows(self._attended).T @ summed_slope
-        attended_slope = (summed_slope @ weights["attended"].T).reshape(states.shape)
+        slopes["own"][:] = _rows(states).T @ _rows(summed_slope)
+        slopes["attended"][:] = _rows(self._attended).T @ _rows(summed_slope)
+        attended_slope = summed_slope @ weights["attended"].T.copy()
+        state_slope = summed_slope @ weights["own"].T.copy()
+        state_slope += attention @ attended_slope
+
         score_slope = states @ _swapped(attended_slope)
         score_slope -= _column_sums(score_slope * attention)
         score_slope *= attention
-        query_slope = _rows(_swapped(score_slope) @ states)
-        slopes["query"][:] = query_slope.T @ _rows(states)
-
-        state_slope = summed_slope @ weights["own"].T
+        state_slope += score_slope @ _swapped(self._queries)
+        query_slope = _swapped(score_slope) @ states
+        slopes["query"][:] = _rows(query_slope).T @ _rows(states)
         state_slope += query_slope @ weights["query"]
-        state_slope += _rows(attention @ attended_slope)
-        state_slope += _rows(score_slope @ _swapped(self._queries))
-        slopes["position"][:] = state_slope.reshape(states.shape).sum(axis=0)
-        inputs = self._inputs.ravel().astype(np.intp)
-        for column, values in zip(slopes["embedding"].T, state_slope.T):
-            column[:] = np.bincount(inputs, values, len(column))
+
+        slopes["position"][:] = state_slope.sum(axis=0)
+        for column, values in zip(slopes["embedding"].T, _rows(state_slope).T):
+            np.add.at(column, self._inputs.ravel(), values)
 
 
 def _swapped(matrices: np.ndarray) -> np.ndarray:
@@ -223,15 +241,9 @@ def _rows(matrices: np.ndarray) -> np.ndarray:
     return matrices.reshape(-1, matrices.shape[-1])
 
 
-def _column_sums(matrices: np.ndarray) -> np.ndarray:
-    sums = np.ones((1, matrices.shape[-2]), matrices.dtype) @ matrices
-    return sums + np.float32(1e-30)
-
-
-def _exp(logits: np.ndarray) -> np.ndarray:
-    if logits.max() > _LARGEST_LOGIT:
-        logits.clip(max=_LARGEST_LOGIT, out=logits)
-    return np.exp(logits, out=logits)
+def _column_sums(squares: np.ndarray) -> np.ndarray:
+    """Each column's sum in all its places. A product is faster than summing and broadcasting."""
+    return np.ones(squares.shape[1:], squares.dtype) @ squares
 
 
 def _causal_mask(context: int) -> np.ndarray:
@@ -241,11 +253,18 @@ def _causal_mask(context: int) -> np.ndarray:
 
 
 class Trainer:
-    """Improves a model in place with Adam."""
+    """Improves a model in place with Adam.
+
+    The hidden units lie between -1 and 1, so bounded output weights let no softmax overflow.
+    """
 
     def __init__(self, model: LanguageModel, rate: float, batch: int):
         self._model, self._rate, self._batch, self._steps = model, rate, batch, 0
         self._mean, self._square = np.zeros_like(model.weights), np.zeros_like(model.weights)
+        self._highest = np.full_like(model.weights, np.inf)
+        for name in ("classes", "members"):
+            model.parts(self._highest)[name][:] = _LARGEST_LOGIT / model.shape.hidden
+        self._lowest = np.minimum(model.weights, -self._highest)
         self._random = np.random.default_rng(0)
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
@@ -256,9 +275,18 @@ class Trainer:
             self._step(Pass(self._model, tokens, some).gradient())
 
     def _step(self, gradient: np.ndarray) -> None:
+        """The sums decay by 0.9 and 0.99. The gradient's array is reused, to stay in the cache."""
         self._steps += 1
-        # The small term keeps unused weights' moments from decaying into slow subnormal numbers.
+        # The small term keeps the sums of unused weights from decaying into slow subnormal numbers.
         gradient += 1e-12
-        self._mean += max(0.1, 1 / self._steps) * (gradient - self._mean)
-        self._square += max(0.01, 1 / self._steps) * (np.square(gradient) - self._square)
-        self._model.weights -= self._rate * self._mean / (np.sqrt(self._square) + 1e-3)
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
+        step = np.sqrt(self._square, out=gradient)
+        step += 1e-2
+        np.divide(self._mean, step, out=step)
+        step *= self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
+        weights = self._model.weights
+        weights -= step
+        np.maximum(np.minimum(weights, self._highest, out=weights), self._lowest, out=weights)
