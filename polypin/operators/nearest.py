@@ -24,7 +24,7 @@ from polypin.operators import cubes
 from polypin.operators.joins import lookup_join
 from polypin.operators.numbering import first_per_group
 from polypin.operators.sizing import measure
-from polypin.workspace import stage
+from polypin.workspace import checkpoint, stage
 
 # A cube is settled when ranking it costs no more comparisons than this per point and site, and
 # its sites fit into a task.
@@ -49,6 +49,7 @@ def nearest_sites(
 
     Points have ``lat`` and ``lon``, and sites ``site_id``, ``site_lat`` and ``site_lon``. The
     smaller ``site_id`` wins a tie. Only sites equal to the point in the columns ``within`` count.
+    Equal rows go to the same task, so pass distinct points.
     """
     within, columns = list(within), points.columns
     placed = stage(points.where(usable())).withColumn("_at", unit_vector())
@@ -80,22 +81,31 @@ def nearest_sites(
 def nearest_distance(points: DataFrame, sites: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each usable point with the ``distance_m`` to the nearest site that equals it in ``within``.
 
-    Points without such a site give no row. Where every point has few sites to choose from, those
-    are broadcast and the points aren't shuffled.
+    Points without such a site give no row. Those with few sites to choose from are compared with
+    each of them where they lie. For the others, only distinct points are searched for, so that a
+    hot coordinate weighs as much as any.
     """
-    place = ["site_lat", "site_lon"]
-    places = measure(sites.where(usable(*place)).select(*within, *place).distinct())
-    if places.is_small:
-        listed = places.frame.groupBy(*within).agg(F.collect_list(F.struct(*place)).alias("_sites"))
-        choices = measure(listed, long_lists=F.count_if(F.size("_sites") > FEW_SITES))
-        if not choices.figures["long_lists"]:
-            distances = F.transform(
-                "_sites", lambda site: great_circle_m("lat", "lon", site.site_lat, site.site_lon)
-            )
-            joined = lookup_join(points.where(usable()), choices, within)
-            return joined.select(*points.columns, F.array_min(distances).alias("distance_m"))
-    nearest = nearest_sites(points, places.frame.withColumn("site_id", F.lit(0)), 1, within)
-    return nearest.drop("rank", "site_id")
+    within, place = list(within), ["site_lat", "site_lon"]
+    points = points.where(usable())
+    places = checkpoint(sites.where(usable(*place)).select(*within, *place).distinct())
+    few = F.size("_sites") <= FEW_SITES
+    leading = first_per_group(places, within, place, FEW_SITES + 1).groupBy(*within)
+    lists = measure(
+        leading.agg(F.collect_list(F.struct(*place)).alias("_sites")), long=F.count_if(~few)
+    )
+    distances = F.transform(
+        "_sites", lambda site: great_circle_m("lat", "lon", site.site_lat, site.site_lon)
+    )
+    compared = lookup_join(points, lists.narrowed(lists.frame.where(few)), within)
+    compared = compared.select(*points.columns, F.array_min(distances).alias("distance_m"))
+    if not lists.figures["long"]:
+        return compared
+
+    crowded = lists.narrowed(lists.frame.where(~few).select(*within))
+    others, key = lookup_join(points, crowded, within, "left_semi"), [*within, "lat", "lon"]
+    choices = lookup_join(places, crowded, within, "left_semi").withColumn("site_id", F.lit(0))
+    nearest = nearest_sites(others.select(*key).distinct(), choices, 1, within)
+    return compared.unionByName(lookup_join(others, nearest.select(*key, "distance_m"), key))
 
 
 def _rank_block(points: pa.Table, sites: pa.Table, count: int) -> pa.Table:
