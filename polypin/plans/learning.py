@@ -8,15 +8,19 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from polypin.concurrency import concurrently
 from polypin.functions.coordinates import usable
 from polypin.operators.join_back import join_back
 from polypin.operators.joins import lookup_join
+from polypin.operators.nearest import nearest_distance
+from polypin.operators.numbering import number_rows
 from polypin.operators.proximity import within_distance
 from polypin.operators.sizing import Measured, measure
 from polypin.plans import inputs
@@ -48,9 +52,9 @@ WARNING_SIGNS = {
 CROWDED_ONE_IN = 1000
 TEST_ONE_IN = 5
 
-# A cell's vector has this many slots for each species of the richest cell, within these limits.
-_SLOTS_PER_SPECIES = 16
-_FEWEST_SLOTS, _MOST_SLOTS = 1 << 14, 1 << 19
+# Rounding both coordinates to three decimals moves a place by less than this.
+_ROUNDING_M = 80
+
 _KMEANS_STARTS = 4
 _KMEANS_TASK_BYTES = 4 * 1024 * 1024
 
@@ -139,28 +143,34 @@ def _notable_points(spark: SparkSession, database: str) -> Measured:
         for kind in ("country", "province", "institution")
     ]
     return measure(
-        within_distance(points.frame, _sites(spark, database), SITE_RADIUS_M)
+        site_distances(points.frame, _sites(spark, database))
         .unionByName(points.frame.where(crowded), allowMissingColumns=True)
         .groupBy("lat", "lon")
         .agg(F.bool_or(crowded).alias("crowded"), *distances)
     )
 
 
-def _sites(spark: SparkSession, database: str) -> DataFrame:
-    """The places of centroids and institutions, by ``kind``.
+def site_distances(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each distinct point with the ``distance_m`` to the nearest site of each ``kind`` within 2 km.
 
-    They are rounded to about 100 m, which bounds how many can be near one coordinate.
+    Only few rounded places can be near a point however crowded the sites are. Those tell which
+    points to measure for; the distances are to the sites' true places.
     """
+    rounded = sites.withColumns({name: F.round(name, 3) for name in ("site_lat", "site_lon")})
+    near = within_distance(points, rounded.distinct(), SITE_RADIUS_M + _ROUNDING_M)
+    asking = checkpoint(near.select(*points.columns, "kind").distinct())
+    return nearest_distance(asking, sites, ["kind"]).where(F.col("distance_m") <= SITE_RADIUS_M)
+
+
+def _sites(spark: SparkSession, database: str) -> DataFrame:
+    """The places of centroids and institutions, by ``kind``."""
     centroids = read_table(spark, database, "countryref").selectExpr(
         "if(place_type ILIKE 'country', 'country', 'province') AS kind",
         "centroid_lat AS lat",
         "centroid_lon AS lon",
     )
-    return (
-        centroids.union(inputs.institutions(spark, database, F.lit("institution")))
-        .selectExpr("kind", "round(lat, 3) AS site_lat", "round(lon, 3) AS site_lon")
-        .distinct()
-    )
+    institutions = inputs.institutions(spark, database, F.lit("institution"))
+    return inputs.as_sites(centroids.union(institutions))
 
 
 @job
@@ -176,22 +186,13 @@ def learn_bioregions(
     A cell is the unit vector of the species present in it. The best of several k-means runs is
     kept. Cells with fewer than ``fewest_species`` say too little and are left out.
     """
-    # Hashing bounds what is gathered per cell, however many species there are.
-    hashed = F.pmod(F.xxhash64("specieskey"), F.lit(4 * _MOST_SLOTS))
-    cells = measure(
-        inputs.grid_index(spark, database, resolution)
-        .pairs(inputs.identified_records(spark, database))
-        .select("cell_id", "specieskey")
-        .distinct()
-        .groupBy("cell_id")
-        .agg(F.count("*").alias("species"), F.collect_set(hashed).alias("hashes"))
-        .where(F.col("species") >= fewest_species),
-        richest=F.max("species"),
+    pairs = inputs.grid_index(spark, database, resolution).pairs(
+        inputs.identified_records(spark, database)
     )
-    if cells.rows < 2:
-        return cells.frame.selectExpr("cell_id", "species", "1 AS region")
+    vectors = presence_vectors(pairs, fewest_species)
+    if vectors.count() < 2:
+        return vectors.selectExpr("cell_id", "species", "1 AS region")
 
-    vectors = _presence_vectors(cells)
     runs = [partial(KMeans(k=regions, seed=seed).fit, vectors) for seed in range(_KMEANS_STARTS)]
     best = min(concurrently(spark, *runs), key=lambda model: model.summary.trainingCost)
     assigned = checkpoint(best.transform(vectors).select("cell_id", "species", "prediction"))
@@ -201,14 +202,27 @@ def learn_bioregions(
     return assigned.select("cell_id", "species", region.cast("int").alias("region"))
 
 
-def _presence_vectors(cells: Measured) -> DataFrame:
-    """The cells with ``features``: the sparse unit vector of their species ``hashes``.
+def presence_vectors(sightings: DataFrame, fewest_species: int) -> DataFrame:
+    """Each ``cell_id`` with its number of ``species`` and their sparse unit vector, ``features``.
 
-    k-means draws its starts per partition, so the rows are laid out by their content alone.
+    Every ``specieskey`` has a dimension of its own. k-means draws its starts per partition, so the
+    rows are laid out by their content alone.
     """
-    tasks = math.ceil(cells.size_bytes / _KMEANS_TASK_BYTES)
-    ordered = cells.frame.repartition(tasks, "cell_id").sortWithinPartitions("cell_id")
-    slots = min(max(_SLOTS_PER_SPECIES * cells.figures["richest"], _FEWEST_SLOTS), _MOST_SLOTS)
-    presence = HashingTF(numFeatures=slots, binary=True, inputCol="hashes", outputCol="presence")
-    unit_length = Normalizer(inputCol="presence", outputCol="features")
-    return checkpoint(unit_length.transform(presence.transform(ordered)).drop("hashes", "presence"))
+    present = measure(sightings.select("cell_id", "specieskey").distinct())
+    species = present.frame.select("specieskey").distinct()
+    numbered = measure(number_rows(species, ["specieskey"], "number"))
+    tasks = max(math.ceil(present.size_bytes / _KMEANS_TASK_BYTES), 1)
+    cells = (
+        lookup_join(present.frame, numbered, ["specieskey"])
+        .repartition(tasks, "cell_id")
+        .groupBy("cell_id")
+        .agg(F.expr("count(*) AS species"), F.expr("sort_array(collect_list(number - 1)) AS indices"))
+        .where(F.col("species") >= fewest_species)
+        .sortWithinPartitions("cell_id")
+    )
+    # No column function makes a sparse vector, but Spark reads one from JSON in its stored form.
+    stored = f"""to_json(struct(struct(
+        0 AS type, {numbered.rows} AS size, indices,
+        array_repeat(1 / sqrt(species), int(species)) AS values) AS features))"""
+    vector = F.from_json(F.expr(stored), T.StructType().add("features", VectorUDT()))["features"]
+    return checkpoint(cells.select("cell_id", "species", vector.alias("features")))

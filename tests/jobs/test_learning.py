@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from polypin.functions.sphere import EARTH_RADIUS_M
 from polypin.plans import learning
 from tests.support.compare import assert_columns, assert_same, rows
+from tests.support.frames import frame, points_of
 
 
 def split(record):
@@ -87,3 +89,18 @@ def test_bioregions_separate_cells_about_as_well_as_k_means(run, model):
     gram = np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in sets])
     best = max(spread_between(gram, k_means(gram, seed)) for seed in range(10))
     assert spread_between(gram, np.array([row[2] for row in actual])) >= 0.8 * best
+
+
+def test_no_two_of_many_species_share_a_dimension(spark):
+    sightings = spark.range(60_000).selectExpr("id DIV 6 AS cell_id", "xxhash64(id) AS specieskey")
+    vectors = [row.features for row in learning.presence_vectors(sightings, 5).collect()]
+    assert sorted(index for vector in vectors for index in vector.indices) == list(range(60_000))
+    assert np.allclose([vector.norm(2) for vector in vectors], 1)
+
+
+def test_distances_are_to_the_true_place_of_a_site(spark):
+    site = frame(spark, "kind string, site_lat double, site_lon double", [("zoo", 0.0004, 0.0004)])
+    metres = [95, 105, 1990, 2010]
+    points = points_of(spark, [(0.0004 + np.degrees(m / EARTH_RADIUS_M), 0.0004) for m in metres])
+    found = learning.site_distances(points, site).select("distance_m")
+    assert_same(rows(found), [(95.0,), (105.0,), (1990.0,)], tolerance=1e-6)
