@@ -1,16 +1,30 @@
 """Joins by distance: points to sites on the sphere, and points to the outlines of shapes."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polypin.functions.coordinates import usable
 from polypin.functions.sphere import AXES, chord, great_circle_m, unit_vector
 from polypin.operators import cubes
 from polypin.operators.joins import lookup_join
+from polypin.operators.sizing import Measured, measure
 from polypin.operators.tiles import attributes_of, edge_rows, x_at
+from polypin.workspace import checkpoint
 
 METRES_PER_DEGREE = 111_195.0
 
+# Edges are kept by blocks of one degree. A wide circle narrows them down through larger blocks.
+_BLOCK_DEGREES = (64, 8, 1)
+_BLOCK = ["_y", "_x"]
+_EDGE = ("x1", "y1", "x2", "y2")
+_SLACK = 1e-9
+
+# How many degrees a circle reaches north and south, and how many east and west.
+_REACH_Y = f"(reach_m / {METRES_PER_DEGREE}D)"
+_REACH_X = f"least({_REACH_Y} / cos(radians(lat)), 180)"
+
 
 def within_distance(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
     """Every point and site at most ``radius_m`` apart, with all their columns and ``distance_m``.
@@ -39,45 +53,109 @@ def within_distance(points: DataFrame, sites: DataFrame, radius_m: float) -> Dat
     )
 
 
-def outlines_in_reach(points: DataFrame, layer: DataFrame, block_degrees: float = 1.0) -> DataFrame:
+def outlines_in_reach(points: DataFrame, layer: DataFrame) -> DataFrame:
     """Each distinct point with the shapes whose outline comes within the point's own ``reach_m``.
 
     ``distance_m`` is the least distance to the outline in the plane in which a degree of latitude
     is 111,195 m and one of longitude that times the cosine of the point's latitude. It reaches
-    across the antimeridian. Points must be usable.
+    across the antimeridian. Points must be usable. Every edge in reach is measured, so this is for
+    short reaches; ``shapes_in_reach`` takes any.
     """
-    size = f"{block_degrees}D"
+    return (
+        _within_reach(lookup_join(_probes(points, 1), _edges_by_block(layer), _BLOCK))
+        .groupBy(*points.columns, *attributes_of(layer))
+        .agg(F.min("distance_m").alias("distance_m"))
+    )
+
 
-    def blocks(low: str, high: str) -> str:
-        return f"explode(sequence(floor(({low} - 1e-9) / {size}), floor(({high} + 1e-9) / {size})))"
+def shapes_in_reach(points: DataFrame, layer: DataFrame) -> DataFrame:
+    """The pairs of ``outlines_in_reach``, without distances and some repeatedly, for any reach.
 
-    ends = f"{x_at(f'_y * {size}')}, {x_at(f'(_y + 1) * {size}')}"
-    block_key = "shiftleft(_y, 32) + _x AS _block"
-    edges = (
+    A wide circle starts at blocks of about its own size. One edge per shape and block settles the
+    shapes that are well within reach. Only for the others does it go on to the smaller blocks that
+    it touches, and at last to their edges.
+    """
+    pair, edges = [*points.columns, *attributes_of(layer)], _edges_by_block(layer)
+    narrow = F.expr(f"{_REACH_X} <= 2")
+    found = _within_reach(lookup_join(_probes(points.where(narrow), 1), edges, _BLOCK)).select(*pair)
+    wide = measure(points.where(~narrow))
+    if not wide.rows:
+        return found
+
+    coarsest, middle, _ = _BLOCK_DEGREES
+    first_size = F.expr(f"if({_REACH_X} <= {2 * middle}, {middle}, {coarsest})")
+    own_block, in_doubt = [*attributes_of(layer), *_BLOCK], None
+    for larger, size in pairwise((coarsest, *_BLOCK_DEGREES)):
+        samples = measure(_sample_edges(edges.frame, size))
+        met = lookup_join(_probes(wide.frame.where(first_size == size), size), samples, _BLOCK)
+        if in_doubt is not None:
+            parents = {axis: F.floor(F.col(axis) * size / larger) for axis in _BLOCK}
+            by_parent = samples.narrowed(samples.frame.withColumns(parents))
+            met = met.unionByName(lookup_join(in_doubt, by_parent, own_block))
+        judged = checkpoint(_settle_by_samples(met, pair, size))
+        found = found.union(judged.where("_settled").select(*pair).distinct())
+        in_doubt = judged.where("NOT _settled").drop("_settled")
+    return found.union(_within_reach(lookup_join(in_doubt, edges, own_block)).select(*pair))
+
+
+def _blocks(low: str, high: str, size: int) -> str:
+    first, last = f"floor(({low} - {_SLACK}) / {size})", f"floor(({high} + {_SLACK}) / {size})"
+    return f"explode(sequence({first}, {last}))"
+
+
+def _edges_by_block(layer: DataFrame) -> Measured:
+    ends = f"{x_at('_y')}, {x_at('(_y + 1)')}"
+    return measure(
         edge_rows(layer)
-        .selectExpr("*", f"{blocks('y1', 'y2')} AS _y")
-        .selectExpr("*", f"{blocks(f'least({ends})', f'greatest({ends})')} AS _x")
-        .selectExpr(*attributes_of(layer), "x1", "y1", "x2", "y2", block_key)
+        .selectExpr("*", f"{_blocks('y1', 'y2', 1)} AS _y")
+        .selectExpr("*", f"{_blocks(f'least({ends})', f'greatest({ends})', 1)} AS _x")
+        .select(*attributes_of(layer), *_BLOCK, *_EDGE)
     )
-    reach_degrees = f"reach_m / {METRES_PER_DEGREE}D"
-    probes = (
-        points.selectExpr("*", f"{reach_degrees} AS _dy", "cos(radians(lat)) AS _cos")
-        .selectExpr("*", "least(_dy / _cos, 180) AS _dx")
+
+
+def _probes(points: DataFrame, size: int) -> DataFrame:
+    """Each point with the blocks in the box around its circle, on both sides of the antimeridian."""
+    rows = _blocks(f"greatest(lat - {_REACH_Y}, -90)", f"least(lat + {_REACH_Y}, 90)", size)
+    columns = _blocks("greatest(_lon - _dx, -180)", "least(_lon + _dx, 180)", size)
+    return (
+        points.selectExpr("*", "cos(radians(lat)) AS _cos", f"{_REACH_X} AS _dx")
         .selectExpr("*", "explode(array(lon, lon - 360, lon + 360)) AS _lon")
-        .where("abs(_lon) - _dx <= 180 + 1e-9")
-        .selectExpr("*", f"{blocks('greatest(lat - _dy, -90)', 'least(lat + _dy, 90)')} AS _y")
-        .selectExpr("*", f"{blocks('greatest(_lon - _dx, -180)', 'least(_lon + _dx, 180)')} AS _x")
-        .selectExpr(*points.columns, "_cos", "_lon", block_key)
+        .where(f"abs(_lon) - _dx <= 180 + {_SLACK}")
+        .selectExpr("*", f"{rows} AS _y")
+        .selectExpr(*points.columns, "_cos", "_lon", "_y", f"{columns} AS _x")
     )
+
+
+def _sample_edges(edges: DataFrame, size: int) -> DataFrame:
+    """One edge of each shape in each block of that size, which is also given as the struct ``_own``."""
+    blocks = edges.withColumns({axis: F.floor(F.col(axis) / size) for axis in _BLOCK})
+    keys = blocks.drop(*_EDGE).columns
+    sampled = blocks.groupBy(*keys).agg(F.min(F.struct(*_EDGE)).alias("_edge"))
+    return sampled.select(*keys, "_edge.*", F.struct(*_BLOCK).alias("_own"))
+
+
+def _settle_by_samples(met: DataFrame, pair: list[str], size: int) -> DataFrame:
+    """The blocks that each circle touches, and whether any of its shape's samples is in reach."""
+
+    def gap(axis: str, at: str) -> str:
+        return f"greatest(_own.{axis} * {size} - {at}, {at} - (_own.{axis} + 1) * {size}, 0)"
+
+    touched = f"hypot({gap('_x', '_lon')} * _cos, {gap('_y', 'lat')}) <= {_REACH_Y} + {_SLACK}"
+    settled = F.max(F.expr("distance_m <= reach_m")).over(Window.partitionBy(*pair))
+    measured = _with_distance(met.where(touched))
+    return measured.select(*pair, "_cos", "_lon", "_own.*", settled.alias("_settled"))
+
+
+def _with_distance(pairs: DataFrame) -> DataFrame:
     along = "coalesce(try_divide(-(_px * _ex + _py * _ey), _ex * _ex + _ey * _ey), 0)"
     gap = "sqrt(pow(_px + _t * _ex, 2) + pow(_py + _t * _ey, 2))"
     return (
-        lookup_join(probes, edges, ["_block"])
-        .selectExpr("*", "(x1 - _lon) * _cos AS _px", "y1 - lat AS _py")
+        pairs.selectExpr("*", "(x1 - _lon) * _cos AS _px", "y1 - lat AS _py")
         .selectExpr("*", "(x2 - x1) * _cos AS _ex", "y2 - y1 AS _ey")
         .selectExpr("*", f"least(greatest({along}, 0), 1) AS _t")
         .selectExpr("*", f"{gap} * {METRES_PER_DEGREE}D AS distance_m")
-        .where("distance_m <= reach_m")
-        .groupBy(*points.columns, *attributes_of(layer))
-        .agg(F.min("distance_m").alias("distance_m"))
     )
+
+
+def _within_reach(pairs: DataFrame) -> DataFrame:
+    return _with_distance(pairs).where("distance_m <= reach_m")

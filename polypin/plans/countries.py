@@ -13,7 +13,7 @@ from polypin.operators.containment import PolygonIndex
 from polypin.operators.join_back import join_back
 from polypin.operators.labelling import Labeller
 from polypin.operators.nearest import nearest_distance
-from polypin.operators.proximity import outlines_in_reach
+from polypin.operators.proximity import outlines_in_reach, shapes_in_reach
 from polypin.operators.sizing import measure
 from polypin.plans import inputs
 from polypin.plans.centroids import centroid_table
@@ -205,8 +205,7 @@ def border_ambiguous_occurrences(spark: SparkSession, database: str) -> DataFram
         lambda: stage(records.select(*circle).distinct()),
     )
     ambiguous = measure(
-        outlines_in_reach(circles, countries.layer)
-        .drop("distance_m")
+        shapes_in_reach(circles, countries.layer)
         .unionByName(countries.pairs(circles))
         .groupBy(*circle)
         .agg(F.expr("sort_array(collect_set(iso3)) AS codes"))

@@ -1,14 +1,17 @@
 """Searches by distance, in crowds, at the antimeridian and at a pole."""
 
+import math
 import random
 
 import pytest
 
-from polypin.operators import density, nearest
+from polypin.operators import density, nearest, proximity
 from polypin.operators.proximity import within_distance
+from polypin.settings import TASK_ROWS
 from tests.support import geometry
 from tests.support.compare import assert_same, rows
-from tests.support.frames import frame, points_of
+from tests.support.frames import frame, layer_of, points_of
+from tests.support.world import star
 
 SITE_COLUMNS = "site_id bigint, site_lat double, site_lon double"
 
@@ -89,3 +92,43 @@ def test_density_clusters_stay_exact_when_crowded_boxes_are_divided(spark, monke
             for point, (role, label) in geometry.dbscan(points, 400, 5).items()
         ],
     )
+
+
+def test_a_hot_coordinate_fills_no_block_of_the_nearest_search(spark, sites, configure, monkeypatch):
+    rank_block = nearest._rank_block
+
+    def rank_small_block(points, *others):
+        assert len(points) <= 200
+        return rank_block(points, *others)
+
+    configure(TASK_ROWS, 2000)
+    monkeypatch.setattr(nearest, "_rank_block", rank_small_block)
+    points = points_of(spark, POINTS + POINTS[7:8] * 5000).selectExpr("*", "1 AS kind")
+    found = nearest.nearest_distance(points, sites.selectExpr("*", "1 AS kind"), ["kind"])
+    expected = [(*point, 1, by_distance(point)[0][0]) for point in POINTS]
+    assert_same(rows(found), expected + expected[7:8] * 5000, tolerance=1e-6)
+
+
+def test_wide_circles_reach_the_right_shapes_and_meet_few_edges(spark, monkeypatch):
+    chance, met = random.Random(4), []
+    places = [(x, y) for x in range(-170, 171, 34) for y in (-75, -25, 30, 78)]
+    shapes = [[[star(chance, x, y, 9, 500)]] for x, y in places]
+    circles = [(*point, reach) for point in crowds(5, 8, 20) for reach in (1e5, 9e5, 5e6, 2e7)]
+    circles = [circle for circle in circles if geometry.is_usable(*circle[:2])]
+    within_reach = proximity._within_reach
+    monkeypatch.setattr(
+        proximity, "_within_reach", lambda pairs: met.append(pairs.count()) or within_reach(pairs)
+    )
+    found = proximity.shapes_in_reach(
+        frame(spark, "lat double, lon double, reach_m double", circles), layer_of(spark, shapes)
+    )
+
+    def metres(lat, lon, edges):
+        scale = math.cos(math.radians(lat))
+        turns = (geometry.distance_to_edges(edges, lon + by, lat, scale) for by in (0, -360, 360))
+        return min(turns) * proximity.METRES_PER_DEGREE
+
+    outlines = list(enumerate(map(geometry.edges, shapes)))
+    expected = [(*c, n) for c in circles for n, edges in outlines if metres(*c[:2], edges) <= c[2]]
+    assert_same(set(rows(found)), expected)
+    assert sum(met) <= 50 * len(circles)
