@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from polypin.functions import shapes
 from polypin.operators import tiles
 from polypin.operators.containment import PolygonIndex
+from polypin.operators.edge_pairs import own_edge_pairs
 from polypin.operators.joins import lookup_join
 from polypin.operators.rays import where_covered
 from polypin.operators.sizing import Measured, measure
@@ -40,21 +41,9 @@ _MEET = f"{_BOXES_MEET} AND {_sides('a', 'b')} <= 0 AND {_sides('b', 'a')} <= 0"
 _CROSS = f"{_BOXES_MEET} AND {_sides('a', 'b')} < 0 AND {_sides('b', 'a')} < 0"
 
 
-def _own_edge_pairs(layer: DataFrame) -> DataFrame:
-    """The edges ``a < b`` of one shape that share a tile."""
-    keys = tiles.attributes_of(layer)
-    return (
-        tiles.boundary_tiles(layer)
-        .where("size(_edges) > 1")
-        .selectExpr(*keys, "_edges", "explode(_edges) AS a")
-        .selectExpr(*keys, "a", "explode(_edges) AS b")
-        .where("a < b")
-    )
-
-
 def self_crossing(layer: DataFrame) -> DataFrame:
     """The attributes of the shapes in which two edges cross at an end of neither."""
-    return _own_edge_pairs(layer).where(_CROSS).select(*tiles.attributes_of(layer)).distinct()
+    return own_edge_pairs(layer).where(_CROSS).select(*tiles.attributes_of(layer)).distinct()
 
 
 def edge_cuts(layer: DataFrame) -> DataFrame:
@@ -80,7 +69,7 @@ def edge_cuts(layer: DataFrame) -> DataFrame:
     cuts += [end_inside(edge, other, end) for edge, other in ("ab", "ba") for end in (1, 2)]
     keys = tiles.attributes_of(layer)
     return (
-        _own_edge_pairs(layer)
+        own_edge_pairs(layer)
         .where(_MEET)
         .selectExpr("*", f"{_CROSS} AS _cross", crossing("x"), crossing("y"))
         .selectExpr(*keys, f"inline(array_compact(array({', '.join(cuts)})))")

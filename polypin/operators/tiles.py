@@ -93,14 +93,49 @@ def edge_rows(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
 
 def edges_by_row(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
     """``edge_rows`` repeated for each tile ``_row`` that they touch, with the row's heights."""
+    return _by_row(edge_rows(layer, level))
+
+
+def edges_by_tile(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
+    """``edges_by_row`` repeated for each ``_col`` that they touch, from the ``_first`` on."""
+    return _by_column(edges_by_row(layer, level))
+
+
+def subdivided(tiled_edges: DataFrame, halvings: str) -> DataFrame:
+    """Deal ``edges_by_tile`` to the parts of their tiles, which are halved that often (as SQL)."""
+    parents = tiled_edges.withColumnsRenamed({"_row": "_outer_row", "_col": "_outer_col"})
+    finer = parents.withColumn("_level", F.expr(f"_level + {halvings}"))
+
+    def parts(outer: str) -> tuple[str, str]:
+        return f"shiftleft({outer}, {halvings})", f"shiftleft({outer} + 1, {halvings}) - 1"
+
+    return _by_column(_by_row(finer, parts("_outer_row")), parts("_outer_col"))
+
+
+def _each(first: str, last: str, limits: tuple[str, str] | None) -> str:
+    """SQL that generates the numbers from ``first`` to ``last``, both kept within the limits."""
+    if limits:
+        first, last = (f"least(greatest({end}, {limits[0]}), {limits[1]})" for end in (first, last))
+    return f"explode(sequence({first}, {last}))"
+
+
+def _by_row(edges: DataFrame, limits: tuple[str, str] | None = None) -> DataFrame:
     return (
-        edge_rows(layer, level)
-        .selectExpr("*", "pow(2, _level) AS _scale")
-        .selectExpr("*", "explode(sequence(floor(y1 * _scale), floor(y2 * _scale))) AS _row")
+        edges.selectExpr("*", "pow(2, _level) AS _scale")
+        .selectExpr("*", f"{_each('floor(y1 * _scale)', 'floor(y2 * _scale)', limits)} AS _row")
         .selectExpr("*", "_row / _scale AS _floor", "(_row + 1) / _scale AS _ceiling")
     )
 
 
+def _by_column(edges: DataFrame, limits: tuple[str, str] | None = None) -> DataFrame:
+    ends_in_row = f"{x_at('_floor')}, {x_at('_ceiling')}"
+    west = f"greatest(least({ends_in_row}) - {_SLACK}, least(x1, x2))"
+    east = f"least(greatest({ends_in_row}) + {_SLACK}, greatest(x1, x2))"
+    return edges.selectExpr(
+        "*", f"floor({west} * _scale) AS _first", f"floor({east} * _scale) AS _last"
+    ).selectExpr("*", f"{_each('_first', '_last', limits)} AS _col")
+
+
 def boundary_tiles(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
     """One row per shape and tile that its outline touches, with those ``_edges``.
 
@@ -109,13 +144,8 @@ def boundary_tiles(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
     many tasks.
     """
     keys = attributes_of(layer)
-    ends_in_row = f"{x_at('_floor')}, {x_at('_ceiling')}"
-    west = f"greatest(least({ends_in_row}) - {_SLACK}, least(x1, x2))"
-    east = f"least(greatest({ends_in_row}) + {_SLACK}, greatest(x1, x2))"
     return (
-        edges_by_row(layer, level)
-        .selectExpr("*", f"floor({west} * _scale) AS _first", f"floor({east} * _scale) AS _last")
-        .selectExpr("*", "explode(sequence(_first, _last)) AS _col")
+        edges_by_tile(layer, level)
         .selectExpr(
             *keys,
             *TILE_COLUMNS,
