@@ -1,25 +1,24 @@
 """Stored JSON responses of a place-name lookup service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polypin.functions.columns import with_computed_once
 from polypin.functions.coordinates import parse_number
 
-# The schema of a response. The service sends numbers now as numbers and now as text, so all are
-# read as text. A value that doesn't fit becomes null without spoiling the rest of the response.
-RESPONSE_SCHEMA = """struct<
-    resultSet: struct<
-        features: array<struct<
-            geometry: struct<coordinates: array<string>>,
-            properties: struct<parsePattern: string, uncertaintyRadiusMeters: string>
-        >>
-    >
+# The service sends numbers now as numbers and now as text, so all are read as text. Each feature is
+# parsed on its own, so that one that doesn't fit becomes null without spoiling the others.
+RESPONSE_SCHEMA = "struct<resultSet: struct<features: array<string>>>"
+FEATURE_SCHEMA = """struct<
+    geometry: struct<coordinates: array<string>>,
+    properties: struct<parsePattern: string, uncertaintyRadiusMeters: string>
 >"""
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _STATUS = """
     CASE WHEN nth IS NOT NULL THEN 'found'
-         WHEN response IS NOT NULL THEN 'empty'
+         WHEN readable THEN 'empty'
          ELSE 'unreadable' END"""
 
 
@@ -29,21 +28,30 @@ def flatten_features(responses: DataFrame) -> DataFrame:
     Such rows have the ``status`` 'found'. A response without features gives one row with
     ``feature_no`` 0 and the status 'empty', or 'unreadable' if it isn't a JSON object.
     """
-    # The JSON parser stops after the first value. Inside a wrapper it must read the whole body.
-    wrapped = F.concat(F.lit('{"body": '), F.col("body"), F.lit(', "complete": true}'))
-    schema = f"struct<body: {RESPONSE_SCHEMA}, complete: boolean>"
+    features = F.from_json("body", RESPONSE_SCHEMA)["resultSet"]["features"]
+    listed = (
+        with_computed_once(responses, "readable", _is_json_object(F.col("body")))
+        .select("response_id", "readable", F.posexplode_outer(F.when(F.col("readable"), features)))
+        .withColumnRenamed("pos", "nth")
+    )
     coordinates = F.col("feature.geometry.coordinates")
-    return (
-        with_computed_once(responses, "wrapper", F.try_parse_json(wrapped).try_cast(schema))
-        .selectExpr("response_id", "if(wrapper.complete, wrapper.body, NULL) AS response")
-        .selectExpr("*", "posexplode_outer(response.resultSet.features) AS (nth, feature)")
-        .select(
-            "response_id",
-            F.expr("coalesce(nth + 1, 0) AS feature_no"),
-            F.expr(_STATUS).alias("status"),
-            F.col("feature.properties.parsePattern").alias("parse_pattern"),
-            F.col("feature.properties.uncertaintyRadiusMeters").alias("radius"),
-            parse_number(F.get(coordinates, 0)).alias("lon"),
-            parse_number(F.get(coordinates, 1)).alias("lat"),
-        )
+    return with_computed_once(listed, "feature", F.from_json("col", FEATURE_SCHEMA)).select(
+        "response_id",
+        F.expr("coalesce(nth + 1, 0) AS feature_no"),
+        F.expr(_STATUS).alias("status"),
+        F.col("feature.properties.parsePattern").alias("parse_pattern"),
+        F.col("feature.properties.uncertaintyRadiusMeters").alias("radius"),
+        parse_number(F.get(coordinates, 0)).alias("lon"),
+        parse_number(F.get(coordinates, 1)).alias("lat"),
     )
+
+
+def _is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object.
+
+    The parser stops after the first value. So the text is put in a list before its own digest,
+    which it can't contain: the parser finds that in second place only after exactly one value.
+    """
+    digest = F.md5(text)
+    listed = F.concat(F.lit("["), text, F.lit(', "'), digest, F.lit('"]'))
+    return text.rlike(r"\A\s*\{") & (F.get(F.from_json(listed, "array<string>", _STRICT), 1) == digest)
