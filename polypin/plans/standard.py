@@ -91,7 +91,7 @@ def publish_standard_layers(
 ) -> DataFrame:
     """Write the four standard layers as shapefiles, for GIS programs and for later geocode runs.
 
-    Each layer gets a new folder of its name. Returns, as read back from the files, the number of
+    Each layer gets a folder of its name. Returns, as read back from the files, the number of
     ``shapes`` and ``vertices`` and the extent of each layer that has a shape.
     """
     folder = workspace.output_folder(spark, output, "standard-layers")
@@ -101,7 +101,7 @@ def publish_standard_layers(
 
     concurrently(spark, *(partial(publish, name) for name in STANDARD_LAYERS))
     return (
-        shapefiles.polygons(shapefiles.ShapefileFolder(spark, folder).records())
+        shapefiles.polygons(shapefiles.open_folder(spark, folder).records())
         .select("layer", F.size(shapes.positions()).alias("vertices"), *shapes.extent())
         .groupBy("layer")
         .agg(

@@ -7,6 +7,7 @@ from polypin.sources.shapefiles.reader import (
     ShapefileTable,
     as_layer,
     field_value,
+    open_folder,
     polygons,
 )
 from polypin.sources.shapefiles.writer import unpack_deliveries, write_shapefiles
@@ -18,6 +19,7 @@ __all__ = [
     "as_layer",
     "coordinate_system",
     "field_value",
+    "open_folder",
     "polygons",
     "unpack_deliveries",
     "write_shapefiles",

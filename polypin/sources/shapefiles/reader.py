@@ -5,6 +5,7 @@ Both sources offer ``files``, one row per shapefile with ``file_stem``, ``layer`
 ``record_no``, ``deleted``, ``shape`` (null for a null shape) and ``fields``.
 """
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polypin import settings
+from polypin import settings, workspace
 from polypin.functions.shapes import SHAPE_TYPE
 from polypin.kernels.arrays import write_shapes
 from polypin.kernels.files import Files
@@ -27,7 +28,6 @@ MOST_FIELDS = 2048
 SOUND = "status = 'sound'"
 
 _FILE_COLUMNS = ("file_stem", "layer", "prj", "status", "records")
-_LONGEST_PRJ_BYTES = 1024 * 1024
 _RECORDS_PER_BATCH = 1024
 _FIELDS_TYPE = (
     "array<struct<name string, raw_name string, type string, decimals int, value string>>"
@@ -66,7 +66,7 @@ class ShapefileTable:
 
 
 class ShapefileFolder:
-    """The shapefiles in a folder and below it. Each belongs to the layer that its folder names.
+    """The shapefiles in and below a folder that all executors have mounted.
 
     Only headers are read to check the files. A large shapefile is then read in slices by many
     tasks, each of which fetches just its own byte ranges.
@@ -97,26 +97,45 @@ class ShapefileFolder:
         return _decode(slices, [f"{part}_path" for part in BINARY_PARTS], opener)
 
 
+def open_folder(spark: SparkSession, path: str) -> ShapefileFolder | ShapefileTable:
+    """The shapefiles in a folder and below it. Each belongs to the layer that its folder names.
+
+    Unless the folder is mounted, Spark's own reader fetches the files, so that every file system
+    and every credential of the session works. It fetches each file whole, in one task.
+    """
+    if workspace.qualified(spark, path).startswith("file:"):
+        return ShapefileFolder(spark, path)
+    contents = _by_stem(_part_files(spark, path), content="{}")
+    text = F.make_valid_utf8(F.col("prj").cast("string"))
+    return ShapefileTable(workspace.checkpoint(contents.withColumn("prj", text)))
+
+
 def _step(slice_bytes: int) -> str:
     """SQL for the number of records of a shapefile that make one slice."""
     return f"ceil(records * {slice_bytes} / (shp_size + dbf_size)) AS step"
 
 
 def _list_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per path without extension, its ``stem``, with the path and size of each part."""
+    """Each shapefile with the path and size of each part."""
+    # No file is opened here, so the listing needs far fewer tasks than Spark would give it.
+    listed = _part_files(spark, folder).coalesce(settings.shuffle_partitions(spark))
+    return _by_stem(listed, path="{}_path", length="{}_size")
+
+
+def _part_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.where(_has_extension(*PARTS))
+
+
+def _by_stem(files: DataFrame, **names: str) -> DataFrame:
+    """One row per ``stem``, a path without extension, with some columns of each part, renamed."""
     located = [
-        F.max(F.when(_has_extension(part), F.col(column))).alias(f"{part}_{name}")
+        F.max(F.when(_has_extension(part), F.col(column))).alias(name.format(part))
         for part in PARTS
-        for column, name in (("path", "path"), ("length", "size"))
+        for column, name in names.items()
     ]
     return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        # No file is opened here, so the listing needs far fewer tasks than Spark would give it.
-        .coalesce(settings.shuffle_partitions(spark))
-        .where(_has_extension(*PARTS))
-        .groupBy(F.regexp_replace("path", r"\.[^.]*\z", "").alias("stem"))
+        files.groupBy(F.regexp_replace("path", r"\.[^.]*\z", "").alias("stem"))
         .agg(*located)
         .selectExpr(
             "*",
@@ -147,7 +166,7 @@ def _with_headers(located: DataFrame) -> DataFrame:
         f"{part}_size": F.coalesce(f"{part}_size", F.length(f"{part}_head"))
         for part in BINARY_PARTS
     }
-    prj = F.make_valid_utf8(head("prj", _LONGEST_PRJ_BYTES).cast("string"))
+    prj = F.make_valid_utf8(head("prj", sys.maxsize).cast("string"))
     return located.withColumns({**heads, "prj": prj}).withColumns(sizes)
 
 

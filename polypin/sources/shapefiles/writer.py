@@ -1,11 +1,12 @@
 """Writing shapefiles from many tasks at once.
 
 Names and contents depend on the data alone, and files appear whole, so a retried or speculative
-task does no harm. Nothing is ever deleted: the target folder must not exist yet.
+task does no harm, and an export can be run again. Nothing is ever deleted.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,10 +20,12 @@ from polypin.kernels.arrays import read_shapes
 from polypin.kernels.files import Files
 from polypin.kernels.shapefile_format import LONGEST_TEXT_BYTES, Field, write_geometry, write_table
 from polypin.operators.joins import lookup_join
+from polypin.operators.sizing import measure
 from polypin.sources.shapefiles.audit import PARTS
 
 FILE_BYTES = 64 * 1024 * 1024
 LONGEST_FIELD_NAME = 10
+EXPORT_MARKER = "_SHAPEFILES"
 
 # The usual spelling of WGS84 degrees in a .prj file.
 WGS84_PRJ = (
@@ -47,26 +50,30 @@ def write_shapefiles(
     Every column but ``shape`` becomes a field, and text is cut to the format's 254 bytes. A folder
     gets as many shapefiles of about ``file_bytes`` as it needs, so a huge one is written by many
     tasks. Returns the ``file_stem`` and number of ``records`` of each shapefile.
+
+    ``path`` is a new folder, or that of an earlier export, finished or not. Its shapefiles are then
+    replaced. If any of them would be left over and mix with the new ones, nothing is written.
     """
     attributes = [field for field in layer.schema if field.name != "shape"]
     if not attributes:
         raise ValueError("A shapefile needs at least one attribute.")
     fields, texts = zip(*map(_as_field, attributes))
-    root = _new_folder(layer.sparkSession, path)
+    root = _own_folder(layer.sparkSession, path)
 
     folder = F.array(F.col(folder_by).cast("string")) if folder_by else F.array(F.lit(""))
     rows = workspace.stage(layer.select(folder.alias("_folder"), *texts, "shape"))
     row_bytes = 16 * F.size(shapes.positions()) + LONGEST_TEXT_BYTES
-    counts = rows.groupBy("_folder").agg(F.ceil(F.sum(row_bytes) / file_bytes).alias("_files"))
+    file_count = F.ceil(F.sum(row_bytes) / file_bytes).alias("_files")
+    counts = measure(rows.groupBy("_folder").agg(file_count))
+    stem_of = partial(_stem, in_folder=bool(folder_by))
+    _refuse_leftovers(root, counts.frame, stem_of)
     names = [field.name for field in fields]
     hashed = rows.withColumn("_hash", F.xxhash64(*names, "shape"))
     assigned = lookup_join(hashed, counts, ["_folder"])
 
     def write(key: tuple[pa.Scalar, ...], records: pa.Table) -> pa.Table:
         records = records.sort_by("_hash")
-        stem = f"part-{key[1].as_py():05d}"
-        if folder_by:
-            stem = f"{path_segment(key[0].as_py()[0])}/{stem}"
+        stem = stem_of(*(value.as_py() for value in key))
         shp, shx = write_geometry(read_shapes(records["shape"].combine_chunks()))
         dbf = write_table(fields, [records[name].to_pylist() for name in names])
         files = Files()
@@ -83,7 +90,7 @@ def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
 
     Both names are encoded by ``path_segment``; ``url_decode`` gives them back.
     """
-    root = _new_folder(deliveries.sparkSession, path)
+    root = _own_folder(deliveries.sparkSession, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = Files()
@@ -99,11 +106,35 @@ def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     contents.mapInArrow(write, "file_stem string").write.format("noop").mode("append").save()
 
 
-def _new_folder(spark: SparkSession, path: str) -> str:
-    if workspace.exists(spark, path):
-        raise FileExistsError(f"{path} exists already; shapefiles are written to a new folder.")
-    workspace.make_folder(spark, path)
-    return workspace.qualified(spark, path)
+def _stem(folder: list[str | None], number: int, in_folder: bool) -> str:
+    return f"{path_segment(folder[0])}/" * in_folder + f"part-{number:05d}"
+
+
+def _own_folder(spark: SparkSession, path: str) -> str:
+    """Claim a folder for an export, and return the path at which tasks reach it."""
+    marker = f"{path}/{EXPORT_MARKER}"
+    if workspace.exists(spark, path) and not workspace.exists(spark, marker):
+        raise FileExistsError(f"{path} exists already, and no export has written it.")
+    workspace.touch(spark, marker)
+    return workspace.resolved(spark, path)
+
+
+def _refuse_leftovers(root: str, counts: DataFrame, stem_of: Callable[[list, int], str]) -> None:
+    """Fail if ``root`` has a shapefile that isn't among the ``_files`` of some ``_folder``."""
+    spark = counts.sparkSession
+    if workspace.children(spark, root, "*") == [EXPORT_MARKER]:
+        return
+
+    @F.arrow_udf("string")
+    def shp_path(folders: pa.Array, numbers: pa.Array) -> pa.Array:
+        stems = map(stem_of, folders.to_pylist(), numbers.to_pylist())
+        return pa.array([f"{root}/{stem}.shp" for stem in stems])
+
+    each_file = counts.selectExpr("_folder", "explode(sequence(0L, _files - 1)) AS _file")
+    present = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.shp")
+    planned = each_file.select(shp_path("_folder", "_file"))
+    if left := present.select("path").subtract(planned).first():
+        raise FileExistsError(f"{left.path} would be left over; export to a new folder.")
 
 
 def _as_field(column: T.StructField) -> tuple[Field, Column]:

@@ -4,9 +4,10 @@ Each version is a folder that counts only once it is marked as finished. Readers
 see half a change, and a step that is repeated after a stop commits the same version again.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,14 +16,25 @@ from polypin.operators.joins import lookup_join
 from polypin.operators.numbering import first_per_group
 from polypin.operators.sizing import Measured, measure
 
-# After this many versions of changes, a keyed table is written out whole again.
-CHANGES_BEFORE_REWRITE = 32
+# So many versions of changes are folded into one, so many of those into one again, and so on.
+CHANGES_PER_FOLD = 32
+
+_PART = "part"
 
 
 def _as_schema(schema: T.StructType | str) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
+def parts_of(rows: DataFrame, part: Column) -> list[int]:
+    """The distinct values of an expression that has a bounded number of them."""
+    return [value for (value,) in rows.select(part).distinct().collect()]
+
+
 class AppendTable:
     """A table to which each version adds rows."""
 
@@ -36,35 +48,62 @@ class AppendTable:
         """
         folders = {}
         for name in workspace.finished_children(self.spark, self.path):
-            version = int(name.partition("-")[0])
+            version = _version_of(name)
             if before is None or version < before:
                 folders[version] = f"{self.path}/{name}"
         return folders
 
-    def append(self, version: int, rows: DataFrame, kind: str = "rows") -> None:
-        """Commit ``rows`` as that version, in a folder named after it and its ``kind``."""
-        folder = f"{self.path}/{version:010d}-{kind}"
-        rows.to(self.schema).write.mode("overwrite").parquet(folder)
+    def append(
+        self, version: int, rows: DataFrame, kind: str = "rows", part: Column | None = None
+    ) -> None:
+        """Commit ``rows`` as that version, in a folder named after it and its ``kind``.
+
+        Each value of the whole number ``part``, if given, gets a sub-folder.
+        """
+        folder, rows = f"{self.path}/{version:010d}-{kind}", rows.to(self.schema)
+        writer = rows.write
+        if part is not None:
+            writer = rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.mode("overwrite").parquet(folder)
         workspace.mark_finished(self.spark, folder)
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows of all committed versions, or of the given ones."""
+    def read(
+        self, folders: Sequence[str] | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of all committed versions, or of the given ones.
+
+        Of versions that are stored in parts, only the given ``parts`` are opened.
+        """
         folders = list(self.versions().values()) if folders is None else folders
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if parts is not None:
+            folders = [path for folder in folders for path in self._part_folders(folder, parts)]
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _part_folders(self, folder: str, parts: Collection[int]) -> list[str]:
+        stored = workspace.children(self.spark, folder, f"{_PART}=*")
+        wanted = {f"{_PART}={part}" for part in parts}
+        return [f"{folder}/{name}" for name in stored if name in wanted] if stored else [folder]
 
 
 class KeyedTable:
     """A table with one row per key, in which each version inserts, replaces and deletes rows.
 
-    A version stores only the rows that change, so a small change to a huge table writes little.
+    A version stores only the rows that change, so a small change to a huge table writes little, and
+    the bulk of the table is never written again. Given ``part``, an expression of the keys with a
+    bounded number of values, the bulk is stored in parts and a lookup opens only those it needs.
     Keys are never null. Older versions are left in place for whoever still reads them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        keys: Sequence[str],
+        part: Column | None = None,
     ):
         schema = _as_schema(schema)
-        self.columns, self.keys = schema.names, list(keys)
+        self.columns, self.keys, self._part = schema.names, list(keys), part
         logged = T.StructType([*schema]).add("_version", "long").add("_deleted", "boolean")
         self._log = AppendTable(spark, path, logged)
 
@@ -79,7 +118,7 @@ class KeyedTable:
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole content."""
-        self._log.append(version, self._logged(rows, version, deleted=False), "whole")
+        self._log.append(version, self._logged(rows, version, deleted=False), "whole", self._part)
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Commit new or changed rows, and the keys to delete. No key may be in both."""
@@ -88,9 +127,20 @@ class KeyedTable:
             gone = self._logged(deletes.select(*self.keys), version, deleted=True)
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._log.append(version, changes, "changes")
-        _, pending = self._folders(version + 1)
-        if len(pending) > CHANGES_BEFORE_REWRITE:
-            self.replace(version, self.read(before=version + 1))
+        span = 1
+        while (version + 1) % (span * CHANGES_PER_FOLD) == 0:
+            span *= CHANGES_PER_FOLD
+        if span > 1:
+            self._fold(version + 1 - span, version)
+
+    def _fold(self, first: int, last: int) -> None:
+        """Commit the changes of a run of versions again as one, so that there are few to read."""
+        _, changes = self._folders(last + 1)
+        if not changes[-1].endswith("-changes"):
+            return
+        folders = [folder for folder in changes if _version_of(folder) >= first]
+        newest = first_per_group(self._log.read(folders), self.keys, [F.desc("_version")])
+        self._log.append(last, newest, f"since{first}", self._part)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those just before a version."""
@@ -112,7 +162,8 @@ class KeyedTable:
         whole, changes = self._folders(before)
         on = [key for key in self.keys if key in wanted.frame.columns]
         keys = wanted.narrowed(wanted.frame.select(*on))
-        found = self._log.read(whole + changes).join(keys.hinted, on, "left_semi")
+        parts = None if self._part is None else parts_of(wanted.frame, self._part)
+        found = self._log.read(whole + changes, parts).join(keys.hinted, on, "left_semi")
         return self._latest(found) if changes else found.select(*self.columns)
 
     def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
@@ -121,6 +172,8 @@ class KeyedTable:
         for folder in self._log.versions(before).values():
             if folder.endswith("-whole"):
                 whole, changes = [folder], []
+            elif folded := re.search(r"-since(\d+)$", folder):
+                changes = [*(one for one in changes if _version_of(one) < int(folded[1])), folder]
             else:
                 changes.append(folder)
         return whole, changes

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
 from polypin.functions import shapes
+from polypin.functions.coordinates import usable
 from polypin.operators.containment import PolygonIndex
 from polypin.plans import inputs
 from polypin.registry import job
-from polypin.sources import shapefiles
-from polypin.sources.stored import AppendTable
+from polypin.sources import parts, shapefiles
+from polypin.sources.stored import AppendTable, parts_of
 from polypin.sources.tables import read_table, spread
 from polypin.streaming.feed import drain, replay
 from polypin.workspace import checkpoint, output_folder
@@ -28,27 +29,34 @@ def stream_shapefile_arrivals(
     ``feed`` is a stream with the columns of the table ``shapefiles``, which is otherwise replayed.
     Matches are appended to ``pairs``, sound files are listed in ``accepted`` and the others in
     ``quarantine``. Run again with the same ``output``, the job carries on where it stopped.
+
+    The first run stores the occurrences by zone, and a batch reads only the zones of its shapes.
     """
     folder = output_folder(spark, output, "stream-shapefiles")
     pairs = AppendTable(spark, f"{folder}/pairs", PAIRS_SCHEMA)
     accepted = AppendTable(spark, f"{folder}/accepted", ACCEPTED_SCHEMA)
     quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
-    standing = inputs.records(spark, database, "occurrence_id")
+    records = inputs.records(spark, database, "occurrence_id").where(usable())
+    standing = AppendTable(spark, f"{folder}/standing", records.schema)
+    if not standing.versions():
+        standing.append(0, records, part=parts.zone())
 
     def geocode_batch(batch: DataFrame, version: int) -> None:
         arrived = shapefiles.ShapefileTable(spread(batch, shapefiles.BYTES_PER_SMALL_TASK))
         polygons = shapefiles.polygons(arrived.records())
         layer = checkpoint(polygons.select("file_stem", "record_no", "shape"))
         enclosing = layer.where(shapes.encloses())
+        nearby = standing.read(parts=parts_of(enclosing, F.explode(parts.zones_around_shape())))
         concurrently(
             spark,
-            lambda: pairs.append(version, PolygonIndex(enclosing).pairs(standing)),
+            lambda: pairs.append(version, PolygonIndex(enclosing).pairs(nearby)),
             lambda: accepted.append(version, _polygon_counts(arrived.files, layer)),
             lambda: quarantine.append(version, arrived.files.where("status != 'sound'")),
         )
 
     if feed is None:
-        feed = replay(read_table(spark, database, "shapefiles"), ["file_stem"], f"{folder}/feed")
+        deliveries = read_table(spark, database, "shapefiles")
+        feed = replay(deliveries, "file_stem", ["file_stem"], f"{folder}/feed")
     drain(feed, geocode_batch, folder)
     return _summary(pairs.read(), accepted.read(), quarantine.read())
 

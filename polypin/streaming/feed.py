@@ -6,6 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from polypin import settings, workspace
+from polypin.operators.joins import lookup_join
+from polypin.operators.sizing import measure
+from polypin.sources.stored import AppendTable
 from polypin.sources.tables import estimated_bytes, read_table
 
 REPLAY_BATCHES = 3
@@ -15,23 +18,27 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def replay(
-    table: DataFrame, arrival: list[str], folder: str, batches: int = REPLAY_BATCHES
+    table: DataFrame, key: str, arrival: list[str], folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+    """A stored table as a stream of about ``batches`` batches. Rows with equal ``key`` are copies.
 
-    The table is laid out once in ``folder``, as files that each hold a stretch of the ``arrival``
-    order. Files that are put there later are picked up like any others.
+    Each start lays out the rows that ``folder`` lacks as a new instalment there, in files that each
+    hold a stretch of the ``arrival`` order. So it doesn't matter how the table has grown, whether
+    by new files or by being written anew.
     """
     spark = table.sparkSession
     most_files = batches * settings.shuffle_partitions(spark)
     files = min(max(batches, estimated_bytes(table) // _REPLAY_FILE_BYTES), most_files)
-    if not workspace.is_finished(spark, folder):
-        workspace.replacing(table.repartitionByRange(files, *arrival), folder).parquet(folder)
-        workspace.mark_finished(spark, folder)
+    instalments = AppendTable(spark, folder, table.schema)
+    if not (number := len(instalments.versions())):
+        instalments.append(0, table.repartitionByRange(files, *arrival))
+    elif (unseen := measure(table.select(key).subtract(instalments.read().select(key)))).rows:
+        new_rows = lookup_join(table, unseen, [key], "left_semi")
+        instalments.append(number, new_rows.repartitionByRange(*arrival))
     return (
         spark.readStream.schema(table.schema)
         .option("maxFilesPerTrigger", math.ceil(files / batches))
-        .parquet(folder)
+        .parquet(f"{folder}/*")
     )
 
 
@@ -42,7 +49,7 @@ def update_feed(
     if feed is not None:
         return feed
     messages = read_table(spark, database, "occurrence_updates")
-    return replay(messages, ["published_at", "update_id"], f"{folder}/feed")
+    return replay(messages, "update_id", ["published_at", "update_id"], f"{folder}/feed")
 
 
 def first_deliveries(messages: DataFrame, *apart: str) -> DataFrame:

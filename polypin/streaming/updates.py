@@ -2,8 +2,8 @@
 
 Each reads ``feed``, a stream with the columns of ``occurrence_updates``, or else replays that
 table. It works through what has arrived and returns its stored result. Run again with the same
-``output``, it carries on where it stopped. Batch sizes, arrival order and restarts don't change
-any result.
+``output``, it carries on where it stopped, with whatever has arrived since. Batch sizes, arrival
+order and restarts don't change any result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from polypin.plans.updates import (
     newer_than,
 )
 from polypin.registry import job
+from polypin.sources import parts
 from polypin.sources.stored import AppendTable, KeyedTable
 from polypin.sources.tables import read_table
 from polypin.streaming.feed import drain, first_deliveries, update_feed
@@ -68,7 +69,7 @@ def stream_new_points(
     Each has its number of ``messages`` and the time at which it was ``first_published``.
     """
     folder, point = output_folder(spark, output, "stream-new-points"), ["lat", "lon"]
-    known = KeyedTable(spark, f"{folder}/known", "lat double, lon double", point)
+    known = KeyedTable(spark, f"{folder}/known", "lat double, lon double", point, parts.zone())
     _, deliveries = concurrently(
         spark,
         lambda: known.create(inputs.points(spark, database)),
@@ -146,7 +147,8 @@ class _CountryCensus:
         self._countries = Labeller(inputs.admin_index(spark, database, "country"), "admin_id")
         snapshot = as_versions(read_table(spark, database, "occurrences"))
         geocoded = self._geocoded(inputs.located(snapshot, *VERSION_COLUMNS))
-        self.records = KeyedTable(spark, f"{folder}/records", geocoded.schema, RECORD_KEY)
+        by_id = parts.id_range("occurrence_id")
+        self.records = KeyedTable(spark, f"{folder}/records", geocoded.schema, RECORD_KEY, by_id)
         self.records.create(geocoded)
 
         listed = read_table(spark, database, "admin_areas").where("admin_level = 'country'")

@@ -93,16 +93,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create the folder ``path`` and its parents where they are missing."""
+def resolved(spark: SparkSession, path: str) -> str:
+    """The ``qualified`` place of an existing path, behind any links and mount tables."""
     filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
+    return filesystem.resolvePath(location).toString()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file at ``path``, and its folders where they are missing."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, True).close()
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` is completely written."""
-    filesystem, location = _locate(spark, f"{folder}/{FINISHED_MARKER}")
-    filesystem.create(location, True).close()
+    touch(spark, f"{folder}/{FINISHED_MARKER}")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -110,6 +115,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{FINISHED_MARKER}")
 
 
+def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly below ``folder`` that match a glob pattern."""
+    filesystem, location = _locate(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in filesystem.globStatus(location) or []]
+
+
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the finished folders directly below ``folder``, in ascending order."""
     filesystem, pattern = _locate(spark, f"{folder}/*/{FINISHED_MARKER}")

@@ -1,8 +1,10 @@
 """Each stream is stopped after it has written its second batch, and then started again."""
 
+import shutil
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -135,3 +137,24 @@ def test_a_live_feed_ignores_repeats_and_withdraws_a_diluted_alert(spark, handma
     assert_same(deliver([1, 2, 3], HOT_POINT), [(3, 3)] * 7)
     assert_same(deliver([2, 3, 4], HOT_POINT), [(4, 4)] * 7)
     assert deliver(range(5, 18), (1.0, 1.0)) == []
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        updates.stream_geocode_updates,
+        updates.stream_new_points,
+        updates.stream_hex_daily_counts,
+        updates.stream_current_country_counts,
+        updates.stream_centroid_alerts,
+        arrivals.stream_shapefile_arrivals,
+    ],
+)
+def test_a_stream_takes_up_the_rows_that_its_table_has_gained(spark, handmade, tmp_path, job):
+    name = "shapefiles" if job is arrivals.stream_shapefile_arrivals else "occurrence_updates"
+    growing = shutil.copytree(handmade, tmp_path / "growing")
+    whole = pq.read_table(growing / f"{name}.parquet")
+    for table in (whole[len(whole) // 2 :], whole):
+        pq.write_table(table, growing / f"{name}.parquet")
+        resumed = rows(job(spark, str(growing), str(tmp_path / "output")))
+    assert_same(resumed, rows(job(spark, handmade)))

@@ -3,11 +3,12 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from polypin.functions.shapes import SHAPE_TYPE
 from polypin.sources import shapefiles
 from polypin.sources.layers import check_layer, load_layer
+from polypin.sources.shapefiles import writer
 from polypin.sources.shapefiles.writer import path_segment
 from polypin.workspace import checkpoint
 from tests.support.compare import assert_columns, assert_same, rows
@@ -56,3 +57,25 @@ def test_a_layer_in_another_coordinate_system_is_refused(spark, tmp_path):
 def test_the_check_of_a_layer_finds_an_open_ring(spark):
     with pytest.raises(ValueError, match="1 of the 2 shapes"):
         check_layer(layer_of(spark, [SQUARE, [[box(0, 0, 1, 1)[:-1]]]]), "trial")
+
+
+def test_an_export_can_be_run_again_but_leaves_nothing_over(spark, tmp_path, monkeypatch):
+    def export(count):
+        layer = layer_of(spark, [SQUARE] * count).selectExpr("*", "concat('a b', id) AS name")
+        shapefiles.write_shapefiles(layer, f"{tmp_path}/layer", folder_by="name")
+        return shapefiles.open_folder(spark, f"{tmp_path}/layer").records().count()
+
+    with monkeypatch.context() as patch, pytest.raises(PythonException):
+        patch.setattr(writer, "write_table", None)
+        export(2)
+    assert [export(2), export(2), export(3)] == [2, 2, 3]
+    with pytest.raises(FileExistsError, match="left over"):
+        export(2)
+
+
+def test_a_long_prj_is_read_whole(spark, tmp_path):
+    shapefiles.write_shapefiles(layer_of(spark, [SQUARE]), f"{tmp_path}/layer")
+    text = writer.WGS84_PRJ.replace("[", " " * 2_000_000 + "[", 1)
+    (tmp_path / "layer/part-00000.prj").write_text(text)
+    files = shapefiles.open_folder(spark, f"{tmp_path}/layer").files
+    assert rows(files.select("status", "prj")) == [("sound", text)]

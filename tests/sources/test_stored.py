@@ -1,11 +1,13 @@
 """Tables that change in versions."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from polypin.operators.sizing import measure
-from polypin.sources import stored
+from polypin.sources import parts, stored
 from tests.support.compare import assert_same, rows
-from tests.support.frames import frame
+from tests.support.frames import frame, layer_of, points_of
+from tests.support.geometry import box
 
 COLUMNS = "key int, value int"
 
@@ -15,8 +17,8 @@ def table(spark, tmp_path):
     return stored.KeyedTable(spark, str(tmp_path), COLUMNS, ["key"])
 
 
-def test_a_keyed_table_follows_a_dictionary_through_a_rewrite(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "CHANGES_BEFORE_REWRITE", 2)
+def test_a_keyed_table_follows_a_dictionary_through_folds(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "CHANGES_PER_FOLD", 2)
     history = [{}]
     for version in range(4):
         upserts, deleted = dict.fromkeys(range(version + 1, version + 4), version), version
@@ -25,7 +27,7 @@ def test_a_keyed_table_follows_a_dictionary_through_a_rewrite(spark, table, tmp_
         )
         history.append({k: v for k, v in (history[-1] | upserts).items() if k != deleted})
 
-    assert (tmp_path / "0000000002-whole").exists()
+    assert (tmp_path / "0000000003-since0").exists()
     for version, expected in enumerate(history):
         assert_same(rows(table.read(before=version)), expected.items())
     wanted = measure(frame(spark, "key int", [(3,), (4,), (99,)]))
@@ -41,3 +43,31 @@ def test_a_half_written_version_is_unseen_and_then_replaced(spark, table, tmp_pa
 
     table.merge(table.next_version(), frame(spark, COLUMNS, [(1, 2)]))
     assert rows(table.read()) == [(1, 2)]
+
+
+def test_a_merge_that_folds_can_be_repeated(spark, table, monkeypatch):
+    monkeypatch.setattr(stored, "CHANGES_PER_FOLD", 2)
+    table.create(frame(spark, COLUMNS, [(1, 1), (2, 2)]))
+    for _ in range(2):
+        table.merge(1, frame(spark, COLUMNS, [(3, 3)]), frame(spark, "key int", [(1,)]))
+    assert_same(rows(table.read()), [(2, 2), (3, 3)])
+
+
+def test_a_small_lookup_opens_only_its_own_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "IDS_PER_RANGE", 10)
+    table = stored.KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], parts.id_range("key"))
+    table.create(frame(spark, COLUMNS, [(key, 0) for key in range(100)]))
+    table.merge(1, frame(spark, COLUMNS, [(31, 1)]))
+    found = table.lookup(measure(frame(spark, "key int", [(30,), (31,), (500,)])))
+    assert_same(rows(found), [(30, 0), (31, 1)])
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"part=3", "0000000001-changes"}
+
+
+def test_a_shape_opens_only_the_zones_around_it(spark, tmp_path):
+    points = points_of(spark, [(-0.0, 32.0), (5.0, 31.0), (5.0, -1.0), (-60.0, 31.0)])
+    table = stored.AppendTable(spark, str(tmp_path), points.schema)
+    table.append(0, points, part=parts.zone())
+    layer = layer_of(spark, [[[box(30, 0, 32, 6)]]])
+    nearby = table.read(parts=stored.parts_of(layer, F.explode(parts.zones_around_shape())))
+    assert_same(rows(nearby), [(0.0, 32.0), (5.0, 31.0)])
+    assert table.read(parts=[]).isEmpty()
