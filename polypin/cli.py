@@ -11,6 +11,7 @@ from polypin.catalog import JOBS
 from polypin.plans.geocode import geocode_saved_layer, geocode_shapefiles
 from polypin.registry import Job
 from polypin.session import local_session, submitted_session
+from polypin.sources.tsv import DIALECTS
 
 # A job's parameter becomes an option if it is annotated with one of these types.
 _OPTION_PARSERS = {int: int, float: float, str: str, str | None: str}
@@ -30,7 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _geocode(arguments: argparse.Namespace) -> None:
     spark = _session(arguments, "geocode")
-    _GEOCODERS[arguments.format](spark, arguments.layer, arguments.output, arguments.database)
+    paths = arguments.layer, arguments.output, arguments.database
+    _GEOCODERS[arguments.format](spark, *paths, DIALECTS[arguments.dialect])
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -73,6 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     geocode.add_argument(
         "--format", choices=_GEOCODERS, default="shapefile", help="default: %(default)s"
     )
+    geocode.add_argument(
+        "--dialect", choices=DIALECTS, default="escaped", help="of the TSV; default: %(default)s"
+    )
     geocode.set_defaults(command=_geocode)
 
     run = commands.add_parser("run", help="run a job by name")

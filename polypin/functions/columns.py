@@ -11,6 +11,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def typed_or_null(frame: DataFrame, definitions: str) -> list[Column]:
+    """Columns such as ``"id bigint, name string"``; null where they are missing or don't fit."""
+    return [
+        (F.col(name) if name in frame.columns else F.lit(None)).try_cast(kind).alias(name)
+        for name, kind in map(str.split, definitions.split(","))
+    ]
+
+
 def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add ``value`` as a column that later filters read instead of computing it again.
 

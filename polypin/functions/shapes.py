@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from polypin.functions.columns import ColumnOrName, as_column
 from polypin.functions.coordinates import REPRESENTABLE_BELOW, plain_zero
-from polypin.functions.sphere import great_circle_m
+from polypin.functions.sphere import EARTH_RADIUS_KM, great_circle_m
 
 RING_TYPE = "array<struct<x: double, y: double>>"
 SHAPE_TYPE = f"array<array<{RING_TYPE}>>"
@@ -68,6 +68,19 @@ def signed_area(ring: ColumnOrName) -> Column:
     return F.aggregate(ring_edges(ring), F.lit(0.0), add) / 2
 
 
+def surface_km2(ring: ColumnOrName) -> Column:
+    """The surface on the sphere within a closed ring, positive if it runs anticlockwise."""
+    base = F.sin(F.radians(F.get(ring, 0)["y"]))
+
+    def add(total: Column, edge: Column) -> Column:
+        tail, head = edge["tail"], edge["head"]
+        middle, half = F.radians(tail["y"] + head["y"]) / 2, F.radians(head["y"] - tail["y"]) / 2
+        mean_sine = F.sin(middle) * F.coalesce(F.try_divide(F.sin(half), half), F.lit(1.0))
+        return total + F.radians(tail["x"] - head["x"]) * (mean_sine - base)
+
+    return F.aggregate(ring_edges(ring), F.lit(0.0), add) * EARTH_RADIUS_KM**2
+
+
 def oriented_area(shape: ColumnOrName = "shape") -> Column:
     """The planar area of a shape whose outer rings run anticlockwise and whose holes don't."""
     return F.aggregate(rings(shape), F.lit(0.0), lambda total, ring: total + signed_area(ring))

@@ -66,3 +66,22 @@ def cut_at_antimeridian(rings: DataFrame) -> DataFrame:
     keys = [name for name in rings.columns if name != "ring"]
     crossings = rings.selectExpr("*", f"{_CROSSING_EDGES} AS _crossings")
     return crossings.select(*keys, F.inline(F.expr(_PIECES)))
+
+
+def convex_ring_as_shape() -> Column:
+    """The shape of a closed convex ``ring`` whose longitudes may run on from 180 to 360.
+
+    Here an edge may be of any length. What lies beyond the antimeridian is cut off and moved back.
+    """
+    tail, head = "ring[i]", "ring[i + 1]"
+    height = f"{tail}.y + ({head}.y - {tail}.y) * (180 - {tail}.x) / ({head}.x - {tail}.x)"
+
+    def polygon(side: str, shift: int) -> str:
+        corner = f"if({tail}.x {side}= 180, struct({tail}.x - {shift} AS x, {tail}.y AS y), NULL)"
+        cut = f"struct({180 - shift}D AS x, {height} AS y)"
+        step = f"array({corner}, if(({tail}.x - 180) * ({head}.x - 180) < 0, {cut}, NULL))"
+        part = f"array_compact(flatten(transform(sequence(0, size(ring) - 2), i -> {step})))"
+        closed = f"transform(array({part}), part -> concat(part, slice(part, 1, 1)))"
+        return f"if(exists(ring, at -> at.x {side} 180), {closed}, NULL)"
+
+    return F.expr(f"array_compact(array({polygon('<', 0)}, {polygon('>', 360)}))")

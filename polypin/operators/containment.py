@@ -16,6 +16,8 @@ from polypin.operators.rays import where_covered
 from polypin.operators.sizing import Measured, measure
 from polypin.workspace import stage
 
+_GLOBE_DEG2 = 360 * 180
+
 
 class TileIndex:
     """Stored ``covering_tiles`` that can be joined to any number of point tables."""
@@ -29,6 +31,7 @@ class TileIndex:
             north=F.expr("max((_row + 1) / pow(2, _level))"),
             west=F.expr("min(_col / pow(2, _level))"),
             east=F.expr("max((_col + 1) / pow(2, _level))"),
+            area=F.expr("coalesce(sum(pow(4, -_level)), 0)"),
         )
         self.levels = sorted(self.tiles.figures["levels"]) or [0]
 
@@ -47,8 +50,12 @@ class TileIndex:
         """The ``pairs`` of the distinct ``lat, lon`` of the records, with -0.0 as 0.0.
 
         Records far from every shape are dropped before the shuffle that makes them distinct. For
-        a sparse layer, such as buffers around sites, that is nearly all of them.
+        a sparse layer, such as buffers around sites, that is nearly all of them. A layer whose
+        tiles could cover the globe would drop next to none, and saves the extra lookup.
         """
+        if self.tiles.is_small and self.tiles.figures["area"] >= _GLOBE_DEG2:
+            within = records.where(usable() & self._in_extent())
+            return self.pairs(within.select(*plain_point()).distinct())
         near = self.probes(records.select("lat", "lon"))
         if not self.tiles.is_small:
             return self.pairs(stage(near.select(*plain_point()).distinct()))

@@ -12,10 +12,12 @@ from polypin.functions.wkt import point_wkt, shape_wkt
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.join_back import near_and_far
 from polypin.operators.joins import lookup_join
-from polypin.operators.sizing import measure
+from polypin.operators.sizing import Measured, measure
 from polypin.operators.tiles import attributes_of
 from polypin.workspace import stage
 
+_RESULT_COLUMNS = ("polygon_wkt", "point_wkt", "lat", "lon")
+
 
 def distinct_points(records: DataFrame) -> DataFrame:
     """The distinct usable ``lat, lon`` of the records, with -0.0 as 0.0."""
@@ -25,34 +27,64 @@ def distinct_points(records: DataFrame) -> DataFrame:
 def geocode(records: DataFrame, layer: DataFrame, tile_degrees: float | None = None) -> DataFrame:
     """One row per shape and distinct coordinate that it covers. The layer's rows may even repeat.
 
-    The columns are ``polygon_wkt``, the layer's attributes, ``point_wkt``, ``lat`` and ``lon``.
-    ``tile_degrees`` is passed on to the ``PolygonIndex``.
+    The columns are ``polygon_wkt``, the layer's attributes, ``point_wkt``, ``lat`` and ``lon``. An
+    attribute with one of those names gets the prefix ``layer_``. ``tile_degrees`` is passed on to
+    the ``PolygonIndex``.
     """
-    added = {"_polygon": F.monotonically_increasing_id(), "polygon_wkt": shape_wkt()}
-    described = measure(layer.where(shapes.encloses()).withColumns(added))
-    index = PolygonIndex(described.frame.select("_polygon", "shape"), tile_degrees)
+    return match_polygons(records, stored_polygons(layer), tile_degrees)
+
+
+def stored_polygons(layer: DataFrame) -> Measured:
+    """The shapes that enclose anything, numbered, with their WKT and a struct of ``attributes``."""
+    attributes = F.struct(*(f"`{name}`" for name in attributes_of(layer)))
+    return measure(
+        layer.where(shapes.encloses()).select(
+            F.monotonically_increasing_id().alias("_polygon"),
+            shape_wkt().alias("polygon_wkt"),
+            attributes.alias("attributes"),
+            "shape",
+        )
+    )
+
+
+def match_polygons(
+    records: DataFrame, polygons: Measured, tile_degrees: float | None = None
+) -> DataFrame:
+    """``geocode`` against ``stored_polygons``."""
+    index = PolygonIndex(polygons.frame.select("_polygon", "shape"), tile_degrees)
     pairs = index.point_pairs(records)
-    if not described.is_small:
+    if not polygons.is_small:
         pairs = stage(pairs)
-    matched = lookup_join(pairs, described.narrowed(described.frame.drop("shape")), ["_polygon"])
-    return matched.select(
-        "polygon_wkt", *attributes_of(layer), point_wkt().alias("point_wkt"), "lat", "lon"
-    )
+    matched = lookup_join(pairs, polygons.narrowed(polygons.frame.drop("shape")), ["_polygon"])
+    names = matched.schema["attributes"].dataType.names
+    attributes = [F.col("attributes")[name].alias(_unreserved(name, names)) for name in names]
+    return matched.select("polygon_wkt", *attributes, point_wkt().alias("point_wkt"), "lat", "lon")
+
+
+def _unreserved(name: str, names: list[str]) -> str:
+    if name.lower() in _RESULT_COLUMNS:
+        while (name := f"layer_{name}").lower() in map(str.lower, names):
+            pass
+    return name
 
 
 def recover_records(geocoded: DataFrame, records: DataFrame) -> DataFrame:
     """Each geocoded row with every record at exactly its ``lat, lon``, or with nulls if none is.
 
     This left join is taken as an inner join plus the unmatched rows. A plain left join could
-    neither broadcast the small geocoded side nor split the records of a hot coordinate.
+    neither broadcast the small geocoded side nor split the records of a hot coordinate. The records
+    are scanned once, and only within the extent of the geocoded rows.
     """
-    point, matches = ["lat", "lon"], measure(geocoded)
-    records = records.where(~missing("lat") & ~missing("lon"))
+    point = ["lat", "lon"]
+    extent = {f"{end.__name__}_{axis}": end(axis) for end in (F.min, F.max) for axis in point}
+    matches = measure(geocoded, **extent)
+    for axis in point:
+        within = F.col(axis).between(matches.figures[f"min_{axis}"], matches.figures[f"max_{axis}"])
+        records = records.where(within & ~missing(axis))
     if matches.is_small:
-        occupied = records.join(matches.hinted.select(*point), point, "left_semi")
+        records = stage(records.join(matches.hinted.select(*point), point, "left_semi"))
     else:
-        near, _ = near_and_far(records, matches.frame)
-        records = occupied = stage(near)
-    unmatched = matches.frame.join(occupied.select(*point).distinct(), point, "left_anti")
+        records = stage(near_and_far(records, matches.frame)[0])
+    unmatched = matches.frame.join(records.select(*point).distinct(), point, "left_anti")
     joined = lookup_join(records, matches, point).unionByName(unmatched, allowMissingColumns=True)
     return joined.select(*geocoded.columns, *records.drop(*point).columns)

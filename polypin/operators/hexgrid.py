@@ -60,6 +60,11 @@ def resolution_for(spacing_km: float) -> int:
     return next(r for r in itertools.count() if cell_spacing_km(r) <= spacing_km)
 
 
+def resolution_nearest(spacing_km: float) -> int:
+    """The resolution whose spacing differs from ``spacing_km`` by the least factor."""
+    return resolution_for(spacing_km * 3**0.25)
+
+
 def hex_grid(
     spark: SparkSession, resolution: int, pentagons: list[tuple[float, float]] = UPRIGHT_ICOSAHEDRON
 ) -> DataFrame:

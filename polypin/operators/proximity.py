@@ -77,7 +77,8 @@ def shapes_in_reach(points: DataFrame, layer: DataFrame) -> DataFrame:
     """
     pair, edges = [*points.columns, *attributes_of(layer)], _edges_by_block(layer)
     narrow = F.expr(f"{_REACH_X} <= 2")
-    found = _within_reach(lookup_join(_probes(points.where(narrow), 1), edges, _BLOCK)).select(*pair)
+    nearby = lookup_join(_probes(points.where(narrow), 1), edges, _BLOCK)
+    found = _within_reach(nearby).select(*pair)
     wide = measure(points.where(~narrow))
     if not wide.rows:
         return found
@@ -114,7 +115,7 @@ def _edges_by_block(layer: DataFrame) -> Measured:
 
 
 def _probes(points: DataFrame, size: int) -> DataFrame:
-    """Each point with the blocks in the box around its circle, on both sides of the antimeridian."""
+    """Each point with the blocks in the box around its circle, across the antimeridian too."""
     rows = _blocks(f"greatest(lat - {_REACH_Y}, -90)", f"least(lat + {_REACH_Y}, 90)", size)
     columns = _blocks("greatest(_lon - _dx, -180)", "least(_lon + _dx, 180)", size)
     return (
@@ -127,7 +128,7 @@ def _probes(points: DataFrame, size: int) -> DataFrame:
 
 
 def _sample_edges(edges: DataFrame, size: int) -> DataFrame:
-    """One edge of each shape in each block of that size, which is also given as the struct ``_own``."""
+    """One edge of each shape in each block of that size; the struct ``_own`` repeats the block."""
     blocks = edges.withColumns({axis: F.floor(F.col(axis) / size) for axis in _BLOCK})
     keys = blocks.drop(*_EDGE).columns
     sampled = blocks.groupBy(*keys).agg(F.min(F.struct(*_EDGE)).alias("_edge"))

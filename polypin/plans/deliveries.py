@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polypin.functions import shapes
+from polypin.functions.columns import typed_or_null
 from polypin.functions.coordinates import plain_point, representable
 from polypin.functions.wkt import shape_wkt
+from polypin.operators.containment import PolygonIndex
 from polypin.operators.joins import lookup_join
 from polypin.operators.reprojection import to_wgs84
 from polypin.plans import inputs
@@ -14,7 +16,7 @@ from polypin.sources import shapefiles
 from polypin.sources.layers import save_layer
 from polypin.sources.quarantine import save_with_quarantine, set_aside
 from polypin.sources.tables import read_table, spread
-from polypin.workspace import checkpoint, output_folder
+from polypin.workspace import checkpoint, output_folder, save_table
 
 
 def _delivered(spark: SparkSession, database: str) -> DataFrame:
@@ -46,7 +48,7 @@ def read_shapefile_shapes(
     """Unpack the delivered shapefiles into folders, and save their shapes as one polygon table."""
     unpacked = output_folder(spark, None, "shapefiles")
     shapefiles.unpack_deliveries(_delivered(spark, database), unpacked)
-    layer = shapefiles.polygons(shapefiles.ShapefileFolder(spark, unpacked).records()).select(
+    layer = shapefiles.polygons(shapefiles.open_folder(spark, unpacked).records()).select(
         F.url_decode(F.substring_index("file_stem", "/", -1)).alias("file_stem"),
         "record_no",
         F.url_decode("layer").alias("layer"),
@@ -92,7 +94,7 @@ def export_layer_shapefiles(
     path = output_folder(spark, output, "exported-shapefiles")
     layer = inputs.protected_layer(spark, database, "iso3", "area_name")
     shapefiles.write_shapefiles(layer, path, folder_by="iso3")
-    return shapefiles.polygons(shapefiles.ShapefileFolder(spark, path).records()).select(
+    return shapefiles.polygons(shapefiles.open_folder(spark, path).records()).select(
         shapefiles.field_value("area_id").cast("bigint").alias("area_id"),
         shapefiles.field_value("iso3").alias("iso3"),
         shapefiles.field_value("area_name").alias("area_name"),
@@ -102,39 +104,93 @@ def export_layer_shapefiles(
     )
 
 
+def convert_shapefiles(
+    source: shapefiles.ShapefileFolder | shapefiles.ShapefileTable,
+    folder: str,
+    which: str = "true",
+    unrelated_datums: str = "refuse",
+) -> DataFrame:
+    """Save the polygons of the files that meet the condition ``which`` in WGS84, as ``layer``.
+
+    The layer has ``file_stem``, ``record_no``, ``layer``, ``projection``, ``conversion`` and the
+    typed fields; a field with one of those names gets the prefix ``field_``. Files that are damaged
+    or in an unknown system are listed in ``unconverted``, with the ``reason``. So are those on a
+    datum that nothing relates to WGS84, since they may be off by some hundred metres. With
+    ``unrelated_datums`` 'accept' they are taken as they are, with the ``conversion`` 'approximate'.
+    """
+    if unrelated_datums not in ("refuse", "accept"):
+        raise ValueError("Unrelated datums are to 'refuse' or to 'accept'.")
+    reason = f"""CASE WHEN records IS NULL THEN 'unreadable'
+        WHEN crs.conversion = 'unsupported' THEN 'unknown_system'
+        WHEN crs.conversion = 'approximate' AND {unrelated_datums == "refuse"}
+        THEN 'unrelated_datum' END"""
+    files = source.files.where(which).withColumn("crs", shapefiles.coordinate_system())
+    files = checkpoint(files).withColumn("reason", F.expr(reason))
+    refused = files.where("reason IS NOT NULL").drop("crs")
+    set_aside(refused, f"{folder}/unconverted", "shapefiles that can't be converted")
+
+    record, systems = ["file_stem", "record_no"], files.where("reason IS NULL")
+    records = shapefiles.polygons(source.records(which))
+    records = checkpoint(lookup_join(records, systems.select("file_stem", "crs"), ["file_stem"]))
+    typed = shapefiles.as_layer(records)
+    own = [*record, "layer", "projection", "conversion", "shape", "srid"]
+    fields = [
+        F.col("attributes")[name].alias(f"field_{name}" if name in own else name)
+        for name in typed.schema["attributes"].dataType.names
+    ]
+    described = typed.select(*record, "layer", "crs.projection", "crs.conversion", *fields)
+    converted = to_wgs84(records.select(*record, "crs", "shape"))
+    return save_layer(described.join(converted, record), f"{folder}/layer")
+
+
 @job
 def reproject_shapefile_layer(
-    spark: SparkSession, database: str, output: str | None = None
+    spark: SparkSession,
+    database: str,
+    output: str | None = None,
+    table: str = "shapefiles",
+    unrelated_datums: str = "refuse",
 ) -> DataFrame:
     """Convert the shapefiles that came in another coordinate system to WGS84 degrees.
 
-    Saves their records, fields included, as the ``layer``, and lists files that are damaged or in
-    an unknown projection in ``unconverted``. ``conversion`` is 'approximate' where the file's datum
-    can't be related to WGS84, and else 'exact'.
+    Saves their records as the ``layer``, ready for geocoding, and lists the files that can't be
+    converted in ``unconverted``. Those include files on a datum that nothing relates to WGS84,
+    unless ``unrelated_datums`` is 'accept'.
     """
     folder = output_folder(spark, output, "reprojected")
-    delivered = shapefiles.ShapefileTable(_delivered(spark, database))
-    foreign, crs = "status = 'wrong_crs'", shapefiles.coordinate_system()
-    files = checkpoint(delivered.files.where(foreign).withColumn("crs", crs))
-    hopeless = files.where("crs.conversion = 'unsupported' OR records IS NULL").drop("crs")
-    set_aside(hopeless, f"{folder}/unconverted", "shapefiles that can't be converted")
-
-    record = ["file_stem", "record_no"]
-    records = shapefiles.polygons(delivered.records(foreign))
-    records = checkpoint(lookup_join(records, files.select("file_stem", "crs"), ["file_stem"]))
-    described = records.select(*record, "layer", "crs.projection", "crs.conversion", "fields")
-    layer = described.join(to_wgs84(records.select(*record, "crs", "shape")), record)
-    return save_layer(layer, f"{folder}/layer").select(
-        *record,
-        "layer",
-        "projection",
-        "conversion",
+    delivered = shapefiles.ShapefileTable(read_table(spark, database, table))
+    return convert_shapefiles(delivered, folder, "status = 'wrong_crs'", unrelated_datums).select(
+        *("file_stem", "record_no", "layer", "projection", "conversion"),
         F.size(shapes.positions()).alias("vertices"),
         *shapes.extent(),
         shape_wkt().alias("wkt"),
     )
 
 
+@job
+def geocode_regional_deliveries(
+    spark: SparkSession, database: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
+    """Find the records in each polygon of shapefiles that come in any mix of coordinate systems.
+
+    The shapefiles are those in the folder ``source``, on any file system of the session, or else in
+    the table ``regional_shapefiles``. Saves the converted ``layer``, the list of ``unconverted``
+    files and the ``pairs``.
+    """
+    folder = output_folder(spark, output, "regional-records")
+    if source:
+        delivered = shapefiles.open_folder(spark, source)
+    else:
+        table = read_table(spark, database, "regional_shapefiles")
+        delivered = shapefiles.ShapefileTable(spread(table, shapefiles.BYTES_PER_SMALL_TASK))
+    layer = convert_shapefiles(delivered, folder).where(shapes.encloses())
+    fields = typed_or_null(layer, "id bigint, source string")
+    index = PolygonIndex(layer.select("file_stem", "record_no", *fields, "shape"))
+    pairs = index.pairs(inputs.records(spark, database, "occurrence_id"))
+    columns = ("file_stem", "record_no", "occurrence_id", "id", "source")
+    return save_table(pairs.select(*columns), f"{folder}/pairs")
+
+
 @job
 def layer_extents(spark: SparkSession, database: str) -> DataFrame:
     """The size and bounding box of the point set and of each polygon layer.

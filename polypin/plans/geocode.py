@@ -10,46 +10,51 @@ from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
 from polypin.functions import shapes
+from polypin.functions.columns import typed_or_null
 from polypin.operators.containment import PolygonIndex
-from polypin.operators.geocoding import geocode, recover_records
+from polypin.operators.geocoding import geocode, match_polygons, recover_records, stored_polygons
+from polypin.operators.joins import lookup_join
 from polypin.plans import inputs, layers
 from polypin.registry import job
 from polypin.sources import shapefiles
 from polypin.sources.layers import load_layer, parse_outlines
 from polypin.sources.quarantine import set_aside
-from polypin.sources.results import read_result, save_result
+from polypin.sources.results import read_result, result_columns, save_result
 from polypin.sources.tables import read_table
-from polypin.sources.tsv import save_tsv
+from polypin.sources.tsv import ESCAPED, QUOTED, Dialect, parse_lines, save_tsv
 from polypin.workspace import checkpoint, output_folder, save_table
 
 GRID_RESOLUTIONS = (5, 6)
 
 # The attributes of the country centroid layer, which survey plots have too.
 CENTROID_ATTRIBUTES = "id bigint, iso2 string, iso3 string, source string"
+INSTITUTION_ATTRIBUTES = "id bigint, type string, iso3 string, source string"
 
 
-def geocode_shapefiles(spark: SparkSession, layer: str, output: str, database: str) -> DataFrame:
+def geocode_shapefiles(
+    spark: SparkSession, layer: str, output: str, database: str, dialect: Dialect = ESCAPED
+) -> DataFrame:
     """Match a database's distinct coordinates to the polygons of a folder of shapefiles.
 
     The pairs replace the TSV folder ``output``: polygon WKT, whatever fields the layer has, point
     WKT, lat and lon. Unsound shapefiles are left out and listed in ``output/_unsound``.
     """
-    folder = shapefiles.ShapefileFolder(spark, layer)
-    records = checkpoint(shapefiles.polygons(folder.records()).select("fields", "shape"))
-    pairs = geocode(inputs.records(spark, database), shapefiles.as_layer(records))
-    fields = [
-        F.col("attributes")[name].alias(f"layer_{name}" if name in pairs.columns else name)
-        for name in pairs.schema["attributes"].dataType.names
-    ]
-    saved = save_result(pairs.select("polygon_wkt", *fields, "point_wkt", "lat", "lon"), output)
+    folder = shapefiles.open_folder(spark, layer)
+    stored = stored_polygons(shapefiles.polygons(folder.records()).select("fields", "shape"))
+    typed = shapefiles.as_layer(stored.frame.withColumn("fields", F.col("attributes.fields")))
+    pairs = match_polygons(inputs.records(spark, database), stored.narrowed(typed))
+    saved = save_result(pairs, output, dialect=dialect)
     unsound = folder.files.where("status != 'sound'").select("file_stem", "status")
     set_aside(unsound, f"{output}/_unsound", "unsound shapefiles")
     return saved
 
 
-def geocode_saved_layer(spark: SparkSession, layer: str, output: str, database: str) -> DataFrame:
+def geocode_saved_layer(
+    spark: SparkSession, layer: str, output: str, database: str, dialect: Dialect = ESCAPED
+) -> DataFrame:
     """Like ``geocode_shapefiles``, for a layer that a job has saved as a Parquet table."""
-    return save_result(geocode(inputs.records(spark, database), load_layer(spark, layer)), output)
+    pairs = geocode(inputs.records(spark, database), load_layer(spark, layer))
+    return save_result(pairs, output, dialect=dialect)
 
 
 @job
@@ -65,10 +70,7 @@ def geocode_shapefile_layer(
     deliveries = read_table(spark, database, "shapefiles").where(F.col("layer") == layer)
     shapefiles.unpack_deliveries(deliveries, unpacked)
     saved = geocode_shapefiles(spark, unpacked, output_folder(spark, output, "geocoded"), database)
-    fields = [
-        (F.col(name) if name in saved.columns else F.lit(None)).try_cast(kind).alias(name)
-        for name, kind in map(str.split, CENTROID_ATTRIBUTES.split(","))
-    ]
+    fields = typed_or_null(saved, CENTROID_ATTRIBUTES)
     return saved.select("polygon_wkt", *fields, "point_wkt", "lat", "lon")
 
 
@@ -160,9 +162,11 @@ def geocode_protected_areas(
     ``unreadable``.
     """
     folder = output_folder(spark, output, "protected-records")
-    areas = parse_outlines(inputs.protected_areas(spark, database))
-    layer = areas.where(shapes.readable()).select("area_id", "designation", "iso3", "shape")
-    unreadable = areas.where(~shapes.readable()).drop("shape")
+    parsed = parse_outlines(inputs.protected_areas(spark, database))
+    judged = parsed.withColumn("shape", F.when(shapes.readable(), F.col("shape")))
+    areas = checkpoint(judged.withColumn("wkt", F.expr("if(shape IS NULL, wkt, NULL)")))
+    layer = areas.where("shape IS NOT NULL").select("area_id", "designation", "iso3", "shape")
+    unreadable = areas.where("shape IS NULL").drop("shape")
     index, _ = concurrently(
         spark,
         lambda: PolygonIndex(layer),
@@ -185,3 +189,22 @@ def geocode_tsv_round_trip(
     pairs = index.point_pairs(inputs.records(spark, database))
     path = output_folder(spark, output, "geocoded")
     return save_tsv(pairs.select(*index.attributes, "lat", "lon"), path)
+
+
+@job
+def exchange_plain_tsv(spark: SparkSession, database: str, output: str | None = None) -> DataFrame:
+    """Hand over the institution matches as quoted TSV, which Spark's CSV reader takes as it is.
+
+    Returns each ``line`` as it is read back, with its cells and the number of ``occurrences`` at
+    its coordinates.
+    """
+    path = output_folder(spark, output, "geocoded")
+    records = inputs.records(spark, database, "occurrence_id")
+    save_result(geocode(records, layers.institution_layer(spark, database)), path, dialect=QUOTED)
+    lines = spark.read.text(path).withColumn("line", F.col("value"))
+    matches = parse_lines(lines, result_columns(INSTITUTION_ATTRIBUTES), QUOTED)
+    matches = checkpoint(matches.drop("polygon_wkt", "point_wkt"))
+    recovered = recover_records(matches.select("lat", "lon").distinct(), records)
+    counts = recovered.groupBy("lat", "lon").agg(F.count("occurrence_id").alias("occurrences"))
+    counted = lookup_join(matches, counts, ["lat", "lon"])
+    return counted.select("id", "type", "iso3", "source", "lat", "lon", "occurrences", "line")

@@ -3,53 +3,124 @@
 A record counts once in each cell that covers it, so one on an edge counts on both sides.
 """
 
+import logging
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
 from polypin.functions.coordinates import usable
 from polypin.operators import hexgrid
+from polypin.operators.antimeridian import assemble_rings, cut_at_antimeridian
+from polypin.operators.contacts import meeting_pairs
 from polypin.operators.containment import PolygonIndex
+from polypin.operators.geocoding import geocode
 from polypin.operators.graph import hops_from
+from polypin.operators.joins import lookup_join
 from polypin.operators.numbering import first_per_group
 from polypin.operators.regions import common_areas, planar_areas, trapezoids
 from polypin.operators.sizing import Measured, measure
 from polypin.plans import inputs
 from polypin.registry import job
+from polypin.sources.layers import save_layer
+from polypin.sources.results import save_result
 from polypin.sources.tables import read_table
-from polypin.workspace import checkpoint, stage
+from polypin.workspace import checkpoint, output_folder, save_table, stage
+
+log = logging.getLogger(__name__)
 
 # Overlaps of at most this many square degrees are slivers and not reported.
 SLIVER_DEG2 = 1e-6
 
 _PENTAGONS = 12
+_KM_PER_MILE = 1.609344
 
 
 @job
-def construct_hex_grid(spark: SparkSession, database: str, spacing_km: float = 200.0) -> DataFrame:
+def construct_hex_grid(
+    spark: SparkSession, database: str, output: str | None = None, spacing_km: float = 200.0
+) -> DataFrame:
     """Vertex rows of an equal-area hexagon grid whose cells are at most ``spacing_km`` apart.
 
     The grid continues the delivered ones: it is at least one resolution finer than the finest, has
-    their columns, and has its twelve pentagons in the same places.
+    their columns, and has its twelve pentagons in the same places. It is saved as ``vertices`` and
+    as a polygon ``layer``.
     """
-    vertices = read_table(spark, database, "hex_vertices")
-    (finest,) = vertices.agg(F.max("res")).first()
+    folder = output_folder(spark, output, "constructed-grid")
+    delivered = read_table(spark, database, "hex_vertices")
+    (finest,) = delivered.agg(F.max("res")).first()
+    resolution = max(hexgrid.resolution_for(spacing_km), 0 if finest is None else finest + 1)
+    grid = hexgrid.hex_grid(spark, resolution, _orientation(delivered))
+    vertices = save_table(grid, f"{folder}/vertices")
+    save_layer(_cell_polygons(vertices), f"{folder}/layer")
+    return vertices
+
+
+def _orientation(delivered: DataFrame) -> list[tuple[float, float]]:
+    """The centres of the pentagons of the finest delivered grid that has any."""
     pentagons = (
-        vertices.where(F.col("res") == finest)
-        .groupBy("cell_id")
+        delivered.groupBy("res", "cell_id")
         .agg(
             F.expr("count_if(centroid = 0) - 1 AS corners"),
             F.expr("max_by(struct(lat, lon), centroid) AS centre"),
         )
         .where("corners = 5")
-        .orderBy("cell_id")
-        .select("centre.*")
+        .orderBy(F.desc("res"), "cell_id")
         .take(_PENTAGONS + 1)
     )
-    if len(pentagons) != _PENTAGONS:
-        pentagons = hexgrid.UPRIGHT_ICOSAHEDRON
-    resolution = max(hexgrid.resolution_for(spacing_km), 0 if finest is None else finest + 1)
-    return hexgrid.hex_grid(spark, resolution, pentagons)
+    if not pentagons:
+        log.warning("No delivered grid has pentagons to follow, so two are put on the poles.")
+        return hexgrid.UPRIGHT_ICOSAHEDRON
+    centres = [cell.centre for cell in pentagons if cell.res == pentagons[0].res]
+    if len(centres) != _PENTAGONS:
+        raise ValueError(f"The delivered resolution {pentagons[0].res} doesn't have 12 pentagons.")
+    return centres
+
+
+def _cell_polygons(vertices: DataFrame) -> DataFrame:
+    rings = assemble_rings(vertices.where("centroid = 0"), ["res", "cell_id"], "ord")
+    return cut_at_antimeridian(rings).drop("piece")
+
+
+@job
+def geocode_constructed_grid(
+    spark: SparkSession, database: str, output: str | None = None, spacings_miles: str = "300,100"
+) -> DataFrame:
+    """From wanted cell spacings to the records, coordinates and species of each cell on land.
+
+    Each of the comma-separated spacings gets the resolution that comes nearest to it. The whole
+    cells that touch a country are saved as ``layers/res=N``, and their pairs with the distinct
+    coordinates as TSV in ``geocoded/res=N``. Empty cells show zeros.
+    """
+    folder, cell = output_folder(spark, output, "land-grids"), ["res", "cell_id"]
+    spacings_km = [float(miles) * _KM_PER_MILE for miles in spacings_miles.split(",")]
+    resolutions = sorted(set(map(hexgrid.resolution_nearest, spacings_km)))
+    land = save_layer(_land_cells(spark, database, resolutions), f"{folder}/layers", ["res"])
+    pairs = geocode(inputs.records(spark, database), land)
+    saved = save_result(pairs, f"{folder}/geocoded", ["res"]).select(*cell, "lat", "lon")
+
+    sightings = inputs.records(spark, database, "specieskey").where(usable())
+    sightings = stage(sightings.groupBy("lat", "lon", "specieskey").count())
+    recorded = lookup_join(sightings, saved, ["lat", "lon"]).groupBy(*cell)
+    counts = recorded.agg(
+        F.sum("count").alias("occurrences"), F.count_distinct("specieskey").alias("species")
+    ).join(saved.groupBy(*cell).agg(F.count("*").alias("points")), cell)
+    summary = land.select(*cell).distinct().join(counts, cell, "left").fillna(0)
+    return summary.select(*cell, "occurrences", "points", "species")
+
+
+def _land_cells(spark: SparkSession, database: str, resolutions: list[int]) -> DataFrame:
+    """The layer of the cells of newly constructed grids that touch a country."""
+    pentagons = _orientation(read_table(spark, database, "hex_vertices"))
+    countries, *grids = concurrently(
+        spark,
+        lambda: PolygonIndex(inputs.admin_layer(spark, database, "country", "admin_id")),
+        *(partial(hexgrid.hex_grid, spark, resolution, pentagons) for resolution in resolutions),
+    )
+    cells = PolygonIndex(checkpoint(_cell_polygons(reduce(DataFrame.union, grids))))
+    on_land = meeting_pairs(cells, countries).select("left.*").distinct()
+    return lookup_join(cells.layer, on_land, on_land.columns, "left_semi")
 
 
 @job

@@ -216,7 +216,7 @@ def presence_vectors(sightings: DataFrame, fewest_species: int) -> DataFrame:
         lookup_join(present.frame, numbered, ["specieskey"])
         .repartition(tasks, "cell_id")
         .groupBy("cell_id")
-        .agg(F.expr("count(*) AS species"), F.expr("sort_array(collect_list(number - 1)) AS indices"))
+        .agg(F.count("*").alias("species"), F.expr("sort_array(collect_list(number - 1)) indices"))
         .where(F.col("species") >= fewest_species)
         .sortWithinPartitions("cell_id")
     )

@@ -86,6 +86,14 @@ def clean_occurrences(spark: SparkSession, database: str, output: str | None = N
     The verdict is the first of 'unusable', 'zero' (both coordinates), 'centroid', 'institution',
     'wrong_country' (on land, but not in the stated country) and 'kept'.
     """
+    assessed = assessed_records(spark, database)
+    path = output_folder(spark, output, "clean-records")
+    saved = save_with_quarantine(assessed, F.col("verdict") == "kept", path)
+    return saved.select("occurrence_id", "verdict")
+
+
+def assessed_records(spark: SparkSession, database: str) -> DataFrame:
+    """The whole records, each with the ``verdict`` of ``clean_occurrences``."""
     countries, suspect_sites = concurrently(
         spark,
         lambda: inputs.country_labeller(spark, database, "iso2"),
@@ -103,10 +111,7 @@ def clean_occurrences(spark: SparkSession, database: str, output: str | None = N
         .otherwise("kept")
     )
     labelled = countries.label(suspect_sites.flag(records), "covering")
-    assessed = labelled.select("record.*", verdict.alias("verdict"))
-    path = output_folder(spark, output, "clean-records")
-    saved = save_with_quarantine(assessed, F.col("verdict") == "kept", path)
-    return saved.select("occurrence_id", "verdict")
+    return labelled.select("record.*", verdict.alias("verdict"))
 
 
 @job

@@ -54,4 +54,5 @@ def _is_json_object(text: Column) -> Column:
     """
     digest = F.md5(text)
     listed = F.concat(F.lit("["), text, F.lit(', "'), digest, F.lit('"]'))
-    return text.rlike(r"\A\s*\{") & (F.get(F.from_json(listed, "array<string>", _STRICT), 1) == digest)
+    values = F.from_json(listed, "array<string>", _STRICT)
+    return text.rlike(r"\A\s*\{") & (F.get(values, 1) == digest)

@@ -6,24 +6,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from polypin.sources.tsv import read_tsv, save_tsv
+from polypin.sources.tsv import ESCAPED, Dialect, read_tsv, save_tsv
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 
 
-def save_result(result: DataFrame, path: str, folder_by: Sequence[str] = ()) -> DataFrame:
+def save_result(
+    result: DataFrame, path: str, folder_by: Sequence[str] = (), dialect: Dialect = ESCAPED
+) -> DataFrame:
     """Save a result in place of an earlier one, log its size and first rows, and read it back."""
     written = Observation()
     counted = result.observe(written, F.count("*").alias("rows"))
-    saved = save_tsv(counted, path, folder_by, verbatim=["polygon_wkt", "point_wkt"])
+    saved = save_tsv(counted, path, folder_by, ["polygon_wkt", "point_wkt"], dialect)
     preview = ["\t".join(f"{value!r:.40}" for value in row) for row in saved.take(PREVIEW_ROWS)]
     log.info("Saved %d rows in %s:\n%s", written.get["rows"], path, "\n".join(preview))
     return saved
 
 
-def read_result(spark: SparkSession, path: str, attributes: str) -> DataFrame:
-    """Read a saved result whose layer has the given attributes, such as ``"id bigint"``."""
-    columns = f"polygon_wkt string, {attributes}, point_wkt string, lat double, lon double"
-    return read_tsv(spark, path, columns)
+def result_columns(attributes: str) -> str:
+    """The columns of a result whose layer has the given attributes, such as ``"id bigint"``."""
+    return f"polygon_wkt string, {attributes}, point_wkt string, lat double, lon double"
+
+
+def read_result(
+    spark: SparkSession, path: str, attributes: str, dialect: Dialect = ESCAPED
+) -> DataFrame:
+    """Read a saved result whose layer has the given attributes."""
+    return read_tsv(spark, path, result_columns(attributes), dialect)

@@ -27,10 +27,12 @@ def coordinate_system() -> Column:
     inverse_flattening = _number(rf"SPHEROID{_NAMED}\s*,[^,]*")
     # The first unit is that of angles, in radians, and the last that of lengths, in metres.
     angle, length = _number(f"UNIT{_NAMED}"), _number(f".*UNIT{_NAMED}")
+    is_wgs84 = F.col("prj").rlike(r'(?i)DATUM\s*\[\s*"(D_)?WGS.?(19)?84"')
     shift = F.regexp_extract("prj", r"(?i)TOWGS84\s*\[([^\]]*)", 1)
 
-    related = F.col("prj").rlike(r'(?i)DATUM\s*\[\s*"[^"]*WGS.?(19)?84') | (shift != "")
-    understood = projection.isNotNull() & (semi_major > 0) & (angle > 0) & (length > 0)
+    related = is_wgs84 | (shift != "")
+    has_sizes = (semi_major > 0) & (angle > 0) & (length > 0)
+    understood = _is_whole() & projection.isNotNull() & has_sizes
     quality = F.when(related, "exact").otherwise("approximate")
 
     origin = _parameter("latitude_of_origin|latitude_of_center")
@@ -51,16 +53,27 @@ def coordinate_system() -> Column:
         "lat0": origin * angle,
         "lat1": first_parallel * angle,
         "lat2": _parameter("standard_parallel_2", first_parallel) * angle,
-        "shift": F.when(shift != "", F.split(shift, ",").try_cast("array<double>")),
+        "shift": F.when(related & ~is_wgs84, F.split(shift, ",").try_cast("array<double>")),
     }
     return F.struct(*(value.alias(name) for name, value in values.items()))
 
 
+def _is_whole() -> Column:
+    """Whether all brackets close, and a projected system has a unit of length of its own."""
+    bare = F.regexp_replace("prj", '"[^"]*"', "")
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(bare, F.lit(pattern))
+
+    return (count(r"\[") == count(r"\]")) & (count("(?i)UNIT") == count("(?i)(PROJ|GEOG)CS"))
+
+
 def _projection() -> Column:
     """A key of ``PROJECTION_NAMES``, 'none' for plain degrees, or null if it is unknown."""
     text = F.col("prj")
     found = F.when(text.rlike(r"(?i)\A\s*GEOGCS"), "none")
-    found = found.when(text.rlike("(?i)Pseudo.Mercator"), "web_mercator")
+    # Some programs tell Web Mercator from the true one only by the name of the system.
+    found = found.when(text.rlike('(?is)Pseudo.Mercator.*"Mercator_1SP"'), "web_mercator")
     for name, spellings in PROJECTION_NAMES.items():
         found = found.when(text.rlike(rf'(?i)PROJECTION\s*\[\s*"(?:{spellings})"'), name)
     return found

@@ -11,6 +11,7 @@ _RECORD = """
     countrycode string, locality string, decimallatitude double, decimallongitude double,
     coordinateuncertaintyinmeters double, eventdate date, georeference_ok boolean,
     lastinterpreted timestamp"""
+_SHAPEFILE = "file_stem string, layer string, shp binary, shx binary, dbf binary, prj string"
 
 # The columns that the jobs rely on. A table may have more.
 SCHEMAS = {
@@ -24,7 +25,10 @@ SCHEMAS = {
     "admin_areas": """
         admin_id bigint, admin_level string, admin_name string, iso2 string, iso3 string,
         wkt string""",
-    "shapefiles": "file_stem string, layer string, shp binary, shx binary, dbf binary, prj string",
+    "atlas_records": """
+        record_id bigint, datasetkey string, decimallatitude double, decimallongitude double""",
+    "shapefiles": _SHAPEFILE,
+    "regional_shapefiles": _SHAPEFILE,
     "institutions": """
         institution_id bigint, institution_name string, institution_type string, country string,
         source_name string, decimallongitude double, decimallatitude double""",

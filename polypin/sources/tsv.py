@@ -1,11 +1,18 @@
-r"""Header-less tab-separated text that loses nothing.
+r"""Header-less tab-separated text, in two dialects.
 
-Every row is exactly one line, so files can be split anywhere and cut with any tool. Backslashes,
-tabs, line breaks and quotes in text are written as ``\\``, ``\t``, ``\n``, ``\r`` and ``\"``.
-A null is written as ``\N``, which keeps it apart from empty text. Doubles come back exactly.
+In both, every row is exactly one line, so files can be split anywhere. Doubles come back exactly,
+and nested values are written as JSON.
+
+``ESCAPED`` loses nothing and can be cut with any tool. Backslashes, tabs, line breaks and quotes in
+text are written as ``\\``, ``\t``, ``\n``, ``\r`` and ``\"``, and a null as ``\N``.
+
+``QUOTED`` is what Spark's CSV reader and writer use, given only the separator. A null is an empty
+cell. A cell with a tab or a quote stands in quotes, within which quotes and backslashes follow a
+backslash. Text loses its line breaks and outer blanks, and is null if nothing is left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +26,24 @@ ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", '"': r"\""}
 # Stands for an escaped backslash while the other escapes are undone; never occurs in a file.
 _PARKED_BACKSLASH = r"\/"
 
+_QUOTED_OR_PLAIN_CELL = r'(?s)("(?:[^"\\]++|\\.)*+"|[^\t]*+)\t'
+_NESTED = T.ArrayType | T.MapType | T.StructType
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a text becomes a cell and back.
+
+    ``cut`` gives the first of a line's so many cells, and an array of the others. ``csv_options``
+    let Spark's CSV reader infer the types of the cells.
+    """
+
+    to_cell: Callable[[Column], Column]
+    from_cell: Callable[[Column], Column]
+    null: str
+    cut: Callable[[Column, int], tuple[Column, Column]]
+    csv_options: dict[str, str]
+
 
 def _replace_each(text: Column, replacements: list[tuple[str, str]]) -> Column:
     for old, new in replacements:
@@ -26,23 +51,63 @@ def _replace_each(text: Column, replacements: list[tuple[str, str]]) -> Column:
     return text
 
 
-def _encode(field: T.StructField) -> Column:
-    text = F.col(f"`{field.name}`").cast("string")
-    if isinstance(field.dataType, T.StringType):
-        text = _replace_each(text, [("\\", r"\\"), *ESCAPES.items()])
-    return F.coalesce(text, F.lit(NULL))
+def _escape(text: Column) -> Column:
+    return _replace_each(text, [("\\", r"\\"), *ESCAPES.items()])
+
+
+def _unescape(cell: Column) -> Column:
+    undo = [(escape, plain) for plain, escape in ESCAPES.items()]
+    return _replace_each(cell, [(r"\\", _PARKED_BACKSLASH), *undo, (_PARKED_BACKSLASH, "\\")])
+
+
+def _cut_at_tabs(line: Column, cells: int) -> tuple[Column, Column]:
+    return F.substring_index(line, "\t", 1), F.split(F.substring_index(line, "\t", 1 - cells), "\t")
+
+
+def _quote(text: Column) -> Column:
+    tidy = F.btrim(F.translate(text, "\r\n", "  "), F.lit(" \t"))
+    quoted = F.concat(F.lit('"'), F.regexp_replace(tidy, r'["\\]', r"\\$0"), F.lit('"'))
+    return F.when(tidy.rlike(r'["\t]'), quoted).otherwise(tidy)
 
 
-def _decode(cell: Column, field: T.StructField) -> Column:
-    text = F.when(cell != NULL, cell)
-    if isinstance(field.dataType, T.StringType):
-        undo = [(escape, plain) for plain, escape in ESCAPES.items()]
-        text = _replace_each(text, [(r"\\", _PARKED_BACKSLASH), *undo, (_PARKED_BACKSLASH, "\\")])
+def _unquote(cell: Column) -> Column:
+    inner = F.regexp_replace(F.substring(cell, 2, F.length(cell) - 2), r'\\(["\\])', "$1")
+    return F.when(cell.rlike(r'(?s)\A".*"\z'), F.nullif(inner, F.lit(""))).otherwise(cell)
+
+
+def _cut_outside_quotes(line: Column, cells: int) -> tuple[Column, Column]:
+    found = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(_QUOTED_OR_PLAIN_CELL))
+    return found[0], F.slice(found, 2, cells)
+
+
+ESCAPED = Dialect(_escape, _unescape, NULL, _cut_at_tabs, {"quote": "", "nullValue": NULL})
+QUOTED = Dialect(_quote, _unquote, "", _cut_outside_quotes, {})
+DIALECTS = {"escaped": ESCAPED, "quoted": QUOTED}
+
+
+def _encode(field: T.StructField, dialect: Dialect) -> Column:
+    value = F.col(f"`{field.name}`")
+    text = F.to_json(value) if isinstance(field.dataType, _NESTED) else value.cast("string")
+    if isinstance(field.dataType, T.StringType | _NESTED):
+        text = dialect.to_cell(text)
+    return F.coalesce(text, F.lit(dialect.null))
+
+
+def _decode(cell: Column, field: T.StructField, dialect: Dialect) -> Column:
+    text = F.when(cell != dialect.null, cell)
+    if isinstance(field.dataType, T.StringType | _NESTED):
+        text = dialect.from_cell(text)
+    if isinstance(field.dataType, _NESTED):
+        return F.from_json(text, field.dataType).alias(field.name)
     return text.cast(field.dataType).alias(field.name)
 
 
 def write_tsv(
-    frame: DataFrame, path: str, folder_by: Sequence[str] = (), verbatim: Sequence[str] = ()
+    frame: DataFrame,
+    path: str,
+    folder_by: Sequence[str] = (),
+    verbatim: Sequence[str] = (),
+    dialect: Dialect = ESCAPED,
 ) -> None:
     """Write the columns of ``frame``, in order, to a folder that replaces an earlier one.
 
@@ -50,7 +115,7 @@ def write_tsv(
     columns ``verbatim`` are long texts that are never null and need no escapes, such as WKT.
     """
     cells = [
-        F.col(field.name) if field.name in verbatim else _encode(field)
+        F.col(field.name) if field.name in verbatim else _encode(field, dialect)
         for field in frame.schema
         if field.name not in folder_by
     ]
@@ -58,36 +123,43 @@ def write_tsv(
     replacing(lines, path, folder_by).text(path)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+def read_tsv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    dialect: Dialect = ESCAPED,
+) -> DataFrame:
     """Read a folder, naming and typing all its columns by position from ``schema``.
 
     Without a schema the columns are ``_c0``, ``_c1`` and so on, and their types are inferred in an
     extra pass over the files.
     """
     if schema is None:
-        schema = spark.read.csv(path, sep="\t", quote="", nullValue=NULL, inferSchema=True).schema
-    elif isinstance(schema, str):
-        schema = T.StructType.fromDDL(schema)
-    return _parse_lines(spark.read.text(path), schema.fields)
+        schema = spark.read.csv(path, sep="\t", inferSchema=True, **dialect.csv_options).schema
+    return parse_lines(spark.read.text(path), schema, dialect)
 
 
 def save_tsv(
-    frame: DataFrame, path: str, folder_by: Sequence[str] = (), verbatim: Sequence[str] = ()
+    frame: DataFrame,
+    path: str,
+    folder_by: Sequence[str] = (),
+    verbatim: Sequence[str] = (),
+    dialect: Dialect = ESCAPED,
 ) -> DataFrame:
     """Write ``frame`` and return it as read back from the files."""
-    write_tsv(frame, path, folder_by, verbatim)
+    write_tsv(frame, path, folder_by, verbatim, dialect)
     lines = frame.sparkSession.read.text(path)
-    written = [field for field in frame.schema if field.name not in folder_by]
-    return _parse_lines(lines, written).to(frame.schema.toNullable())
-
-
-def _parse_lines(lines: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
-    """The first cell is often a huge polygon, so it is cut out only if it is asked for."""
-    folders = [name for name in lines.columns if name != "value"]
-    cut = lines.select(
-        *folders,
-        F.substring_index("value", "\t", 1).alias("_first"),
-        F.split(F.substring_index("value", "\t", 1 - len(fields)), "\t").alias("_others"),
-    )
-    cells = [F.col("_first"), *(F.col("_others")[nth] for nth in range(len(fields) - 1))]
-    return cut.select(*folders, *map(_decode, cells, fields))
+    return parse_lines(lines, frame.drop(*folder_by).schema, dialect).to(frame.schema.toNullable())
+
+
+def parse_lines(lines: DataFrame, schema: T.StructType | str, dialect: Dialect) -> DataFrame:
+    """Replace the column ``value`` by its cells.
+
+    The first cell is often a huge polygon, so it is cut out only if it is asked for.
+    """
+    fields = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    others = [name for name in lines.columns if name != "value"]
+    first, rest = dialect.cut(F.col("value"), len(fields))
+    cut = lines.select(*others, first.alias("_first"), rest.alias("_rest"))
+    cells = [F.col("_first"), *(F.col("_rest")[nth] for nth in range(len(fields) - 1))]
+    return cut.select(*others, *(_decode(*pair, dialect) for pair in zip(cells, fields)))

@@ -5,9 +5,14 @@ import re
 from collections import Counter
 from types import SimpleNamespace
 
-from polypin.plans import deliveries
+import pytest
+
+from polypin.plans import deliveries, inputs
+from polypin.sources import shapefiles
+from polypin.sources.tables import read_table
 from tests.support import geometry, shapefile_bytes
 from tests.support.compare import EXTENT, assert_result, assert_same, grouped, rows
+from tests.support.world import REGIONAL_BOXES
 
 
 def test_audit_shapefiles(spark, run, model, tmp_path):
@@ -80,7 +85,7 @@ def test_export_layer_shapefiles(run, model, tmp_path):
             for key, area in model.areas.items()
         ],
     )
-    folders = list((tmp_path / "export").iterdir())
+    folders = [path for path in (tmp_path / "export").iterdir() if path.is_dir()]
     assert len(folders) == len({area.iso3 for area in model.areas.values()})
     for path in (path for folder in folders for path in folder.glob("*.shp")):
         parts = {part: path.with_suffix(f".{part}").read_bytes() for part in ("shp", "shx", "dbf")}
@@ -92,19 +97,22 @@ def test_export_layer_shapefiles(run, model, tmp_path):
             assert all(geometry.shoelace(r) * s >= -1e-15 for r, s in zip(record.rings, signs))
 
 
-def test_reproject_shapefile_layer(run, model):
+@pytest.mark.parametrize("unrelated_datums", ["refuse", "accept"])
+def test_reproject_shapefile_layer(run, model, unrelated_datums):
     expected = []
     for file in model.table("shapefiles"):
         if shapefile_bytes.status(file) != "wrong_crs" or "Fancy" in file.prj:
             continue
         flat = "Equirectangular" in file.prj
+        if not flat and unrelated_datums == "refuse":
+            continue
         scale, conversion = (math.degrees(1 / 6378137), "exact") if flat else (1, "approximate")
         expected += [
             (file.file_stem, r.number, conversion, *(v * scale for v in geometry.extent([r.rings])))
             for r in shapefile_bytes.unpack(file)
             if r.rings and not r.deleted
         ]
-    result = run(deliveries.reproject_shapefile_layer)
+    result = run(deliveries.reproject_shapefile_layer, None, "shapefiles", unrelated_datums)
     actual = rows(result.select("file_stem", "record_no", "conversion", "wkt"))
     assert_same([(*r[:3], *geometry.extent(geometry.parse(r[3]))) for r in actual], expected, 1e-9)
 
@@ -129,3 +137,28 @@ def test_layer_extents(run, model):
             for key, group in grouped(items, lambda item: item[:2]).items()
         ],
     )
+
+
+@pytest.mark.parametrize("from_store", [False, True])
+def test_geocode_regional_deliveries(spark, handmade, tmp_path, from_store):
+    source = None
+    if from_store:
+        # Only a reader that is given the session's Hadoop settings can open this file system.
+        mount = "fs.viewfs.mounttable.deliveries.link./in"
+        spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+        source = "viewfs://deliveries/in/shapefiles"
+        shapefiles.unpack_deliveries(read_table(spark, handmade, "regional_shapefiles"), source)
+    result = deliveries.geocode_regional_deliveries(spark, handmade, f"{tmp_path}/output", source)
+    records = rows(inputs.records(spark, handmade, "occurrence_id"))
+    assert_result(
+        result.drop("file_stem"),
+        "record_no int, occurrence_id bigint, id bigint, source string",
+        [
+            (number, record, key, "pad")
+            for number, (key, (west, south, east, north)) in enumerate(REGIONAL_BOXES.items(), 1)
+            for record, lat, lon in records
+            if geometry.is_usable(lat, lon) and south < lat < north and west < lon % 360 < east
+        ],
+    )
+    reasons = Counter(rows(spark.read.parquet(f"{tmp_path}/output/unconverted").select("reason")))
+    assert reasons == {("unreadable",): 2, ("unknown_system",): 2, ("unrelated_datum",): 1}

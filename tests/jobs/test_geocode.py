@@ -1,13 +1,14 @@
 """The geocoding jobs and the files that they save."""
 
 import logging
+import re
 from collections import Counter
 
 from polypin.plans import geocode
 from tests.support import geometry, shapefile_bytes
 from tests.support.compare import assert_columns, assert_result, assert_same, rows, text_lines
 
-ALSO_ON = ["sf0.001"]
+ALSO_ON = ["sf0.001", "handmade-as-if-huge"]
 
 
 def centroid_pairs(model):
@@ -149,3 +150,25 @@ def test_each_copy_of_the_county_sample_gives_its_own_rows(run, model):
         "admin_id bigint, piece int, copy_no int, lat double, lon double",
         [(*key, copy, *p) for p in model.points for key in pieces_at[p] for copy in (1, 2, 3)],
     )
+
+
+def test_exchange_plain_tsv(spark, run, model, tmp_path):
+    def tidy(text):
+        return re.sub("[\r\n]", " ", text or "").strip(" \t") or None
+
+    expected = [
+        (key, *map(tidy, (site.institution_type, site.country, site.source_name)), *point)
+        for point in model.points
+        for key in model.institutions_at[point]
+        for site, _ in [model.institution_buffers[key]]
+    ]
+    result = run(geocode.exchange_plain_tsv, str(tmp_path))
+    assert_result(
+        result.drop("line"),
+        f"{geocode.INSTITUTION_ATTRIBUTES}, lat double, lon double, occurrences bigint",
+        [(*row, len(model.records_at[row[-2:]])) for row in expected],
+    )
+    lines = [("\t".join(cells),) for cells in text_lines(tmp_path)]
+    assert_same(rows(result.select("line")), lines)
+    inferred = spark.read.csv(str(tmp_path), sep="\t", header=False, inferSchema=True)
+    assert_same(rows(inferred.drop("_c0", "_c5")), expected)

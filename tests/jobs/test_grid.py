@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+
+from polypin.operators import hexgrid
 from polypin.plans import grid
 from tests.support import geometry
 from tests.support.compare import (
@@ -12,7 +15,10 @@ from tests.support.compare import (
     distinct,
     grouped,
     rows,
+    text_lines,
 )
+from tests.support.model import Model, cut_shape
+from tests.support.world import write_tables
 
 
 def test_construct_hex_grid_continues_the_delivered_ones(run):
@@ -111,3 +117,33 @@ def test_thin_occurrences_by_cell(run, model):
     # Drawn ids lie on average in the middle of their group.
     places = [(ids[row[:2]].index(row[4]) + 0.5) / row[3] - 0.5 for row in actual]
     assert abs(sum(places)) <= 4 * (sum(row[3] > 5 for row in actual) / 12) ** 0.5 + 1e-6
+
+
+def test_a_grid_with_missing_pentagons_is_not_continued(spark, tmp_path):
+    vertices = rows(hexgrid.hex_grid(spark, 0).where("cell_id > 1"))
+    with pytest.raises(ValueError, match="12 pentagons"):
+        grid.construct_hex_grid(spark, write_tables(tmp_path, hex_vertices=vertices))
+
+
+def test_geocode_constructed_grid(spark, handmade, tmp_path):
+    model, expected = Model(handmade), []
+    countries = {key: country.shape for key, country in model.countries.items()}
+    for res in (3, 5):
+        corners = sorted(rows(hexgrid.hex_grid(spark, res).where("centroid = 0")))
+        rings = grouped(corners, lambda row: row[0]).items()
+        drawn = {cell: cut_shape([vertex[3:5] for vertex in ring]) for cell, ring in rings}
+        cells = {cell: shape for cell, shape in drawn.items() if shape}
+        pairs = geometry.box_pairs(cells, countries)
+        land = {c: cells[c] for c, key in pairs if geometry.meet(cells[c], countries[key])}
+        inside = model.records_by(model.covering(land.items()))
+        expected += [
+            (res, cell, len(own), distinct(own, "point"), distinct(own, "specieskey"))
+            for cell in land
+            for own in [inside[cell]]
+        ]
+    assert_result(
+        grid.geocode_constructed_grid(spark, handmade, str(tmp_path), "900,300"),
+        "res int, cell_id bigint, occurrences bigint, points bigint, species bigint",
+        expected,
+    )
+    assert {len(cells) for cells in text_lines(tmp_path / "geocoded/res=5")} == {5}

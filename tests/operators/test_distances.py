@@ -94,7 +94,7 @@ def test_density_clusters_stay_exact_when_crowded_boxes_are_divided(spark, monke
     )
 
 
-def test_a_hot_coordinate_fills_no_block_of_the_nearest_search(spark, sites, configure, monkeypatch):
+def test_a_hot_coordinate_fills_no_block_of_a_search(spark, sites, configure, monkeypatch):
     rank_block = nearest._rank_block
 
     def rank_small_block(points, *others):

@@ -47,8 +47,10 @@ def test_the_outline_jobs_take_a_hundred_thousand_vertices_in_one_stretch(spark,
 
     statuses = outlines.validate_polygons(spark, database).select("area_id", "status")
     assert_same(rows(statuses), [(0, "ok"), (1, "self_crossing")])
-    measured = outlines.measure_polygons(spark, database).select("id", "centroid_lon", "centroid_lat")
+    centroid = ("centroid_lon", "centroid_lat")
+    measured = outlines.measure_polygons(spark, database).select("id", *centroid)
     assert_same(rows(measured), [(0, 5.0, 5.0)], tolerance=1e-6)
     assert rows(protection.smallest_covering_area(spark, database).select("area_id")) == [(0,)]
-    ((repaired,),) = rows(outlines.repair_polygons(spark, database).where("area_id = 1").select("wkt"))
-    assert sum(map(geometry.shoelace, geometry.rings(geometry.parse(repaired)))) == pytest.approx(100)
+    repaired = outlines.repair_polygons(spark, database).where("area_id = 1").first().wkt
+    rings = geometry.rings(geometry.parse(repaired))
+    assert sum(map(geometry.shoelace, rings)) == pytest.approx(100)

@@ -4,7 +4,7 @@ import math
 from datetime import date
 from itertools import product
 
-from polypin.sources.tsv import read_tsv, save_tsv, write_tsv
+from polypin.sources.tsv import QUOTED, read_tsv, save_tsv, write_tsv
 from tests.support.compare import assert_result, text_lines
 from tests.support.frames import frame
 
@@ -38,3 +38,22 @@ def test_without_a_schema_columns_are_numbered_and_their_types_inferred(spark, t
 def test_a_table_without_rows_keeps_its_folder_columns(spark, tmp_path):
     columns = "res int, name string"
     assert_result(save_tsv(frame(spark, columns, []), str(tmp_path), ["res"]), columns, [])
+
+
+def test_nested_values_come_back(spark, tmp_path):
+    columns = "id int, tags array<struct<name: string>>"
+    written = [(1, [{"name": 'a"\t'}]), (2, None)]
+    assert_result(save_tsv(frame(spark, columns, written), str(tmp_path)), columns, written)
+
+
+def test_the_quoted_dialect_is_that_of_sparks_csv_reader_and_writer(spark, tmp_path):
+    texts = [None, *("".join(text) for n in range(4) for text in product('\\\t"N é', repeat=n))]
+    columns = "first string, id int, last string"
+    table = frame(spark, columns, [(text, n, text) for n, text in enumerate(texts)])
+    tidy = [(text or "").strip(" \t") or None for text in texts]
+    expected = [(text, n, text) for n, text in enumerate(tidy)]
+
+    assert_result(save_tsv(table, f"{tmp_path}/ours", dialect=QUOTED), columns, expected)
+    assert_result(spark.read.csv(f"{tmp_path}/ours", columns, sep="\t"), columns, expected)
+    table.write.csv(f"{tmp_path}/sparks", sep="\t")
+    assert_result(read_tsv(spark, f"{tmp_path}/sparks", columns, QUOTED), columns, expected)

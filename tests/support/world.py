@@ -27,6 +27,7 @@ AWKWARD_TEXTS = [
     "Łąka 森",
 ]
 PLOT_FIELDS = [("ID", "N", 18, 0), ("iso2", "C", 2, 0), ("iso3", "C", 3, 0), ("source", "C", 20, 0)]
+REGIONAL_BOXES = {7: (3.9, 13.9, 6.1, 16.1), 8: (177.2, -15.3, 183.4, -8.1)}
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
 _ARROW_TYPES = {
@@ -68,6 +69,8 @@ def write_world(folder):
         protected_areas=areas,
         admin_areas=_admin_areas(chance),
         shapefiles=_shapefiles(),
+        regional_shapefiles=_regional_shapefiles(),
+        atlas_records=_atlas_records(random.Random(8)),
         institutions=institutions,
         gazetteer_responses=_responses(),
         hex_vertices=[*_grid(4, 40, 0), *_grid(5, 10, 2.5), *_grid(6, 8, 1)],
@@ -328,6 +331,44 @@ def _shapefiles():
     ]
 
 
+def _regional_shapefiles():
+    """``REGIONAL_BOXES`` in Web Mercator feet around 170 degrees east, and useless files."""
+
+    def projected(lon, lat):
+        feet = 6378137 / 0.3048
+        return feet * math.radians(lon - 170), feet * math.asinh(math.tan(math.radians(lat)))
+
+    records = [
+        ([[projected(*at) for at in box(*corners)[::-1]]], (key, "CC", "", " pad "), False)
+        for key, corners in REGIONAL_BOXES.items()
+    ]
+    prj = f"""PROJCS["a [b]", {WGS84}, PROJECTION["Mercator_Auxiliary_Sphere"],
+        PARAMETER["Central_Meridian", 170], UNIT["foot", 0.3048], AXIS["x", EAST]]"""
+    good = {**pack(PLOT_FIELDS, records), "prj": prj}
+    files = {
+        "good": good,
+        "prj_cut_short": {**good, "prj": prj[: prj.rindex("UNIT")]},
+        "local": {**good, "prj": 'LOCAL_CS["site",LOCAL_DATUM["post",0],UNIT["metre",1]]'},
+        "old_datum": {**good, "prj": prj.replace("WGS_1984", "Old")},
+        "no_prj": {**good, "prj": None},
+        "shp_cut_short": {**good, "shp": good["shp"][:-8]},
+    }
+    return [{"file_stem": f"maps/{name}", "layer": "maps", **own} for name, own in files.items()]
+
+
+def _atlas_records(chance):
+    datasets = {
+        "raster": [(chance.randint(0, 9) / 6, 179 + chance.randint(0, 6) / 6) for _ in range(150)],
+        "small": [(40 + row / 2, 60 + column / 2) for row in range(5) for column in range(5)],
+        "free": [(chance.gauss(0, 0.3), chance.gauss(0, 0.3)) for _ in range(300)],
+        "far apart": [(-90.0, -180.0), (90.0, 180.0)],
+        "one station": [(0.0, 0.0), (-0.0, 0.0)],
+        "nowhere": [(None, None), (NAN, 1.0), (95.0, 1.0)],
+    }
+    records = [(name, *place) for name, places in datasets.items() for place in places]
+    return [(record_id, *record) for record_id, record in enumerate(records)]
+
+
 def _responses():
     def feature(name, coordinates, radius=301):
         properties = {"parsePattern": name, "uncertaintyRadiusMeters": radius}
@@ -358,6 +399,11 @@ def _responses():
         " {} ",
         body(feature("Beland", [21, 3]))[:-3],
         body(feature("Beland", [21, 4])) + " trailing",
+        body(feature("Beland", [21, 5])) + ', "y": 1',
+        body(feature("Beland", [21, 6])) + ", {}",
+        body(feature("Beland", [21, 7])) + "]",
+        body(feature("Beland", [21, 8])).replace('"', "'"),
+        body(feature("Beland", [3, 5], 9)).replace('{"', '{"unused": 1, "unused": [2], "'),
         f"[{body(centre)}]",
         "<html>busy</html>",
         "null",

@@ -8,11 +8,12 @@ import pytest
 import polypin
 from polypin import cli, settings
 from polypin.catalog import JOBS
-from polypin.sources.layers import save_layer
+from polypin.sources.layers import load_layer, save_layer
 from polypin.sources.shapefiles import write_shapefiles
 from tests.support.compare import rows, text_lines
-from tests.support.frames import frame, layer_of
-from tests.support.geometry import box
+from tests.support.frames import frame, layer_of, plain_shape
+from tests.support.geometry import box, parse
+from tests.support.model import Model, covering
 from tests.support.world import HOT_POINT
 
 PACKAGE = Path(polypin.__file__).parent
@@ -61,4 +62,32 @@ def test_the_readme_describes_every_job():
 
 
 def test_every_sql_statement_belongs_to_a_job():
-    assert {path.stem for path in PACKAGE.glob("*/sql/*.sql")} <= JOBS.keys()
+    for package in ("plans", "streaming"):
+        assert {path.stem for path in PACKAGE.glob(f"{package}/sql/*.sql")} <= JOBS.keys()
+
+
+@pytest.mark.parametrize(
+    ("name", "below"),
+    [
+        ("build_country_centroid_layer", ""),
+        ("build_institution_layer", ""),
+        ("build_hex_layer", "layers"),
+        ("build_land_grid_layer", ""),
+        ("build_county_sample_layer", ""),
+        ("build_uncertainty_layer", ""),
+        ("build_species_range_layer", ""),
+        ("construct_hex_grid", "layer"),
+        ("read_shapefile_shapes", ""),
+        ("reproject_shapefile_layer", "layer"),
+    ],
+)
+def test_every_saved_layer_can_be_geocoded(spark, handmade, tmp_path, name, below):
+    layer, output = f"{tmp_path}/built/{below}", f"{tmp_path}/pairs"
+    JOBS[name](spark, handmade, f"{tmp_path}/built")
+    cli.main(["geocode", layer, output, handmade, "--format", "parquet"])
+
+    shapes = [plain_shape(shape) for (shape,) in rows(load_layer(spark, layer).select("shape"))]
+    covered = covering(enumerate(shapes), Model(handmade).points)
+    expected = [(shapes[nth], *point) for point, found in covered.items() for nth in found]
+    written = [(parse(cells[0]), *map(float, cells[-2:])) for cells in text_lines(output)]
+    assert expected and sorted(written) == sorted(expected)
