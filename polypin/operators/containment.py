@@ -19,26 +19,35 @@ from polypin.workspace import stage
 _GLOBE_DEG2 = 360 * 180
 
 
+def _stored(covering: DataFrame) -> Measured:
+    return measure(
+        covering.withColumn("_tile", F.expr(tiles.tile_key(*tiles.TILE_COLUMNS))),
+        levels=F.collect_set("_level"),
+        south=F.expr("min(_row / pow(2, _level))"),
+        north=F.expr("max((_row + 1) / pow(2, _level))"),
+        west=F.expr("min(_col / pow(2, _level))"),
+        east=F.expr("max((_col + 1) / pow(2, _level))"),
+        area=F.expr("coalesce(sum(pow(4, -_level)), 0)"),
+        crowded=F.count_if(tiles.is_crowded()),
+    )
+
+
 class TileIndex:
-    """Stored ``covering_tiles`` that can be joined to any number of point tables."""
+    """Stored ``covering_tiles``, the crowded ones divided, for joins to any point tables."""
 
     def __init__(self, covering: DataFrame, attributes: list[str]):
         self.attributes = attributes
-        self.tiles = measure(
-            covering.withColumn("_tile", F.expr(tiles.tile_key(*tiles.TILE_COLUMNS))),
-            levels=F.collect_set("_level"),
-            south=F.expr("min(_row / pow(2, _level))"),
-            north=F.expr("max((_row + 1) / pow(2, _level))"),
-            west=F.expr("min(_col / pow(2, _level))"),
-            east=F.expr("max((_col + 1) / pow(2, _level))"),
-            area=F.expr("coalesce(sum(pow(4, -_level)), 0)"),
-        )
+        self.tiles = _stored(covering)
+        while self.tiles.figures["crowded"]:
+            whole = self.tiles.frame.drop("_tile")
+            parts = tiles.divided(whole.where(tiles.is_crowded()), attributes)
+            self.tiles = _stored(whole.where(~tiles.is_crowded()).unionByName(parts))
         self.levels = sorted(self.tiles.figures["levels"]) or [0]
 
     def pairs(self, points: DataFrame) -> DataFrame:
         """One row per point and shape that covers it, with the columns of both.
 
-        A point lies in one tile per level and a shape has one level, so no pair comes up twice.
+        The tiles of a shape don't overlap, so no pair comes up twice.
         A small index is broadcast. A large one is shuffled with only the points that come near it.
         ``points`` may be a stream.
         """

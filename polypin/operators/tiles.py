@@ -30,6 +30,12 @@ FINEST_LEVEL = 10
 BLOCK_LEVEL = 2
 TILE_COLUMNS = ("_level", "_row", "_col")
 
+# A finely drawn stretch can crowd a tile. With more edges than this it is halved twice each way,
+# again and again down to about half a metre.
+MOST_EDGES = 512
+_HALVINGS = 2
+_FINEST_PART_LEVEL = 18
+
 # An outline should cross about one tile per edge, so that a tile holds few edges, but no more than
 # keeps the tiles inside it, which grow with the square, in proportion to the edges too.
 _TILES_ALONG_OUTLINE = "least(16 + size(_edges), 16 * sqrt(size(_edges)))"
@@ -52,6 +58,8 @@ _EXIT_Y = """
     CASE WHEN y1 >= _floor AND floor(x1 * _scale) > _col THEN y1
          WHEN y2 < _ceiling AND floor(x2 * _scale) > _col THEN y2
          ELSE double('inf') END"""
+_EDGE = f"struct(x1, y1, x2, y2, {_EXIT_Y} AS exit_y)"
+_WIDTH = "pow(2, -_level)"
 
 # Rounding must never keep an edge out of a tile that it touches; one tile too many is harmless.
 _SLACK = 1e-9
@@ -120,20 +128,27 @@ def _each(first: str, last: str, limits: tuple[str, str] | None) -> str:
 
 
 def _by_row(edges: DataFrame, limits: tuple[str, str] | None = None) -> DataFrame:
+    return _in_rows(edges, _each("floor(y1 * _scale)", "floor(y2 * _scale)", limits))
+
+
+def _in_rows(edges: DataFrame, rows: str) -> DataFrame:
     return (
         edges.selectExpr("*", "pow(2, _level) AS _scale")
-        .selectExpr("*", f"{_each('floor(y1 * _scale)', 'floor(y2 * _scale)', limits)} AS _row")
+        .selectExpr("*", f"{rows} AS _row")
         .selectExpr("*", "_row / _scale AS _floor", "(_row + 1) / _scale AS _ceiling")
     )
 
 
 def _by_column(edges: DataFrame, limits: tuple[str, str] | None = None) -> DataFrame:
+    return _in_columns(edges, _each("_first", "_last", limits))
+
+
+def _in_columns(edges: DataFrame, columns: str) -> DataFrame:
     ends_in_row = f"{x_at('_floor')}, {x_at('_ceiling')}"
     west = f"greatest(least({ends_in_row}) - {_SLACK}, least(x1, x2))"
     east = f"least(greatest({ends_in_row}) + {_SLACK}, greatest(x1, x2))"
-    return edges.selectExpr(
-        "*", f"floor({west} * _scale) AS _first", f"floor({east} * _scale) AS _last"
-    ).selectExpr("*", f"{_each('_first', '_last', limits)} AS _col")
+    touched = f"floor({west} * _scale) AS _first", f"floor({east} * _scale) AS _last"
+    return edges.selectExpr("*", *touched).selectExpr("*", f"{columns} AS _col")
 
 
 def boundary_tiles(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
@@ -150,7 +165,7 @@ def boundary_tiles(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
             *keys,
             *TILE_COLUMNS,
             f"xxhash64({', '.join([*keys, '_row'])}) AS _band",
-            f"struct(x1, y1, x2, y2, {_EXIT_Y} AS exit_y) AS _edge",
+            f"{_EDGE} AS _edge",
             "y1 < _floor AND _col = _first AS _riser",
         )
         .repartition("_band")
@@ -180,6 +195,41 @@ def covering_tiles(layer: DataFrame, level: str = OWN_LEVEL) -> DataFrame:
     )
 
 
+def is_crowded() -> Column:
+    """Whether a covering tile has many edges, and such short ones that its parts would have few."""
+    length = "aggregate(_edges, 0D, (sum, e) -> sum + least(hypot(e.x2 - e.x1, e.y2 - e.y1), {0}))"
+    return F.expr(
+        f"""CASE WHEN size(_edges) > {MOST_EDGES} AND _level + {_HALVINGS} <= {_FINEST_PART_LEVEL}
+                 THEN {length.format(_WIDTH)} < size(_edges) * {_WIDTH} / {1 << _HALVINGS}
+                 ELSE false END"""
+    )
+
+
+def divided(covering: DataFrame, keys: list[str]) -> DataFrame:
+    """The covering tiles that the sixteenths of some boundary tiles are.
+
+    A part's backdrop is what the ray from its south-west corner crosses, less the part's own edges.
+    """
+
+    def parts(outer: str) -> str:
+        return _each(f"{outer} << {_HALVINGS}", f"(({outer} + 1) << {_HALVINGS}) - 1", None)
+
+    outer = "_row AS _outer_row", "_col AS _outer_col", "_backdrop", "inline(_edges)"
+    edges = covering.selectExpr(*keys, f"_level + {_HALVINGS} AS _level", *outer)
+    own = "y1 < _ceiling AND y2 >= _floor AND _col BETWEEN _first AND _last"
+    crossed = f"if({own}, {_EXIT_Y} <= _floor, y1 <= _floor AND _floor < y2 AND _first > _col)"
+    return (
+        _in_columns(_in_rows(edges, parts("_outer_row")), parts("_outer_col"))
+        .groupBy(*keys, *TILE_COLUMNS)
+        .agg(
+            F.expr(f"(max(_backdrop) + count_if((exit_y <= _floor) != {crossed})) % 2 _backdrop"),
+            F.expr(f"collect_list(if({own}, {_EDGE}, NULL)) AS _edges"),
+        )
+        .where("size(_edges) > 0 OR _backdrop = 1")
+        .withColumn("_edges", F.expr("if(size(_edges) > 0, _edges, NULL)"))
+    )
+
+
 def tile_key(level: str, row: str, col: str) -> str:
     """SQL that packs a tile's level, row and column into one number to join on."""
     return f"shiftleft(bigint({level}), 56) + shiftleft({row}, 28) + {col}"

@@ -4,12 +4,14 @@ import random
 
 import pytest
 
-from polypin.operators import edge_pairs
+from polypin.operators import edge_pairs, tiles
 from polypin.operators.contacts import self_crossing
+from polypin.operators.containment import PolygonIndex
 from polypin.plans import outlines, protection
 from tests.support import geometry
 from tests.support.compare import assert_same, rows
-from tests.support.frames import layer_of
+from tests.support.frames import layer_of, points_of
+from tests.support.model import covering
 from tests.support.world import star, tangle, write_tables
 
 
@@ -54,3 +56,18 @@ def test_the_outline_jobs_take_a_hundred_thousand_vertices_in_one_stretch(spark,
     repaired = outlines.repair_polygons(spark, database).where("area_id = 1").first().wkt
     rings = geometry.rings(geometry.parse(repaired))
     assert sum(map(geometry.shoelace, rings)) == pytest.approx(100)
+
+
+def test_divided_tiles_cover_the_same_points_with_few_edges_each(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MOST_EDGES", 5)
+    chance = random.Random(2)
+    shapes = [[[tangle(chance, 9)]] for _ in range(20)] + [[[star(chance, 8, 8, 3, 400)]]]
+    shapes = [[[[(x + 8, y + 8) for x, y in shape[0][0]]]] for shape in shapes]
+    shapes.append(finely_drawn(2048))
+    points = [(y / 4, x / 4) for y in range(12, 80, 2) for x in range(12, 80)]
+    points += [(chance.uniform(0, 6e-6), chance.uniform(0, 0.011)) for _ in range(500)]
+    index = PolygonIndex(layer_of(spark, shapes), tile_degrees=16)
+    expected = covering(enumerate(shapes), points)
+    found = index.pairs(points_of(spark, points))
+    assert_same(rows(found), [(*point, key) for point, keys in expected.items() for key in keys])
+    assert index.tiles.frame.where("id = 21 AND size(_edges) > 8").isEmpty()
