@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polypin import settings
+from polypin.llm.kernels.ragged import merge_spans
 from polypin.llm.kernels.texts import chunks
 from polypin.llm.kernels.winnowing import cut_fragments
 from polypin.operators.joins import lookup_join
@@ -83,6 +84,16 @@ def repeated_spans(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     return _repeats(texts, search).groupBy(*_TEXT_KEY).agg(spans)
 
 
+def _chain_neighbours(batches: Batches) -> Batches:
+    """Merge the spans of consecutive rows of a text, which makes one of a whole copied passage."""
+    for batch in batches:
+        doc, version, starts, stops = (column.to_numpy() for column in batch.columns)
+        opens = np.r_[True, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])]
+        texts, starts, stops = merge_spans(np.cumsum(opens) - 1, starts, stops)
+        key = {"doc": doc[opens][texts], "version": version[opens][texts]}
+        yield pa.record_batch(key | {"start": starts, "stop": stops})
+
+
 def _repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     fragments = stage(_fragments(texts, search.symbols.read, search.window, search.anchor))
     shared = fragments.groupBy("anchor").count().where("count > 1").select("anchor")
@@ -97,9 +108,9 @@ def _repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         copies = copies.where("doc > first_doc")
     matches = _match_variants(texts, variants, search).toDF("doc", "digest", "begin", "end")
     partly = lookup_join(candidates, matches, ["doc", "digest"])
-    return partly.selectExpr(*_TEXT_KEY, "start + begin AS start", "start + end AS stop").union(
-        copies.selectExpr(*_TEXT_KEY, "start", "start + length")
-    )
+    spans = partly.selectExpr(*_TEXT_KEY, "start + begin AS start", "start + end AS stop")
+    spans = spans.union(copies.selectExpr(*_TEXT_KEY, "start", "start + length"))
+    return spans.mapInArrow(_chain_neighbours, spans.schema)
 
 
 def _fragments(texts: DataFrame, read: Callable, window: int, anchor: int) -> DataFrame:
