@@ -41,22 +41,26 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["text"], BLOCK_BYTES):
             if held and size + batch[rows].nbytes > BLOCK_BYTES:
-                yield _joined(held)
-                held, size = [], 0
+                yield _drained(held)
+                size = 0
             held.append(batch[rows])
             size += held[-1].nbytes
     if held:
-        yield _joined(held)
+        yield _drained(held)
 
 
-def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+def _drained(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    joined = pa.concat_batches(batches)
+    batches.clear()
+    return joined
 
 
-def _distinct_words(texts: pa.Array) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+def _distinct_words(
+    texts: pa.Array, marks: bytes
+) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
     """The distinct words, and for each chunk of texts its words as indices, with their bounds."""
     split = [
-        unnest(pc.ascii_split_whitespace(_detach_stops(texts[rows]))) for rows in chunks(texts)
+        unnest(pc.ascii_split_whitespace(_detach(texts[rows], marks))) for rows in chunks(texts)
     ]
     encoded = pa.chunked_array([words for words, _ in split]).dictionary_encode()
     indices = np.concatenate([np.empty(0, np.int32), *(part.indices for part in encoded.chunks)])
@@ -65,10 +69,11 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, list[tuple[np.ndarray, n
     return distinct, [(part, bounds) for part, (_, bounds) in zip(parts, split)]
 
 
-def _detach_stops(texts: pa.Array) -> pa.Array:
-    """Make a word of each full stop or comma after a letter, which leaves fewer distinct words."""
+def _detach(texts: pa.Array, marks: bytes) -> pa.Array:
+    """Put a space between a letter and any of the marks, which leaves fewer distinct words."""
     data, bounds = flat_bytes(texts)
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_mark = bytes(byte in marks for byte in range(256))
+    stops = np.flatnonzero(np.frombuffer(data.tobytes().translate(is_mark), bool))
     stops = stops[np.isin(data[stops - 1], _LETTERS)]
     spaced = byte_strings(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))
     return spaced.view(pa.string())
@@ -82,6 +87,8 @@ class SubwordEncoder:
     """
 
     def __init__(self, vocabulary: str):
+        # A task has one core, on which the library's thread pool only costs time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -90,7 +97,10 @@ class SubwordEncoder:
         self._ends_word = np.zeros(self.size, bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[at for token, at in tokens.items() if token.endswith(suffix)]] = True
-        probe = pa.array([_PROBE])
+        # An apostrophe may belong to its word, and other marks to a special token.
+        binding = "'" + "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._marks = "".join(mark for mark in string.punctuation if mark not in binding)
+        probe = pa.array([_PROBE + "ab".join(self._marks)])
         self._wordwise = np.array_equal(self._by_word(probe, 0)[0], self._by_text(probe, 0)[0])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +116,7 @@ class SubwordEncoder:
         return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
     def _by_word(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        distinct, parts = _distinct_words(texts)
+        distinct, parts = _distinct_words(texts, self._marks.encode())
         known, starts, counts = self._encode_distinct(distinct)
         lengths = [sums(counts[words], bounds) for words, bounds in parts]
         edges = bounds_of([(part + 1).sum() for part in lengths])
