@@ -11,10 +11,21 @@ from polypin.operators.joins import lookup_join
 from polypin.sources.tables import read_table, spread
 
 _BYTES_PER_TASK = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Let texts pass to Python 4 MB at a time, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With documents, both sides would hold several copies of 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
 
 
 def corpus_table(spark: SparkSession, database: str, name: str) -> DataFrame:
-    """A table with all its columns."""
+    """A table with all its columns, in a session that is ready for long texts."""
+    bound_arrow_batches(spark)
     return read_table(spark, database, name, all_columns=True)
 
 
