@@ -14,7 +14,7 @@ from polypin.llm.decontamination import find_contamination
 from polypin.llm.packing import pack_documents
 from polypin.llm.simhash import drop_near_duplicates
 from polypin.llm.substring_dedup import remove_repeated_passages
-from polypin.llm.tables import corpus_table, toxicity_examples
+from polypin.llm.tables import bound_arrow_batches, corpus_table, toxicity_examples
 from polypin.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
 from polypin.workspace import stage
 
@@ -35,6 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows a changed text.
     """
+    bound_arrow_batches(spark)
     cleaned = remove_repeated_passages(_boxed(docs)).where("n_removed = 0 OR n_removed < n_words")
     row = F.col("row").withField("text", F.col("kept"))
     if "n_chars" in docs.columns:
@@ -52,6 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, with their ids and their places in sequences of 2,048 ids."""
+    bound_arrow_batches(spark)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_documents(docs).select(
         "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids"
