@@ -11,11 +11,12 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polypin import settings
 from polypin.llm.frames import ascii_lower, document_key, keyed, words_of
 from polypin.operators.graph import connected_components
 from polypin.operators.joins import lookup_join
 from polypin.operators.sizing import measure
-from polypin.workspace import stage
+from polypin.workspace import checkpoint, stage
 
 _BITS = 64
 _LARGEST_DISTANCE = 4
@@ -100,7 +101,10 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32) -
     """
     if not 0 <= max_distance <= _LARGEST_DISTANCE:
         raise ValueError(f"The distance must be between 0 and {_LARGEST_DISTANCE} bits.")
-    signatures = _signatures(measure(fingerprints.distinct()).frame, max_distance)
+    # Spark would pack such narrow rows into few tasks, but each is about to become dozens.
+    tasks = settings.shuffle_partitions(fingerprints.sparkSession)
+    distinct = checkpoint(fingerprints.distinct().repartition(tasks, F.xxhash64("fingerprint")))
+    signatures = _signatures(distinct, max_distance)
     # Fingerprints that agree on a wildcard's bit also meet under the whole segment.
     buckets = signatures.groupBy("signature").agg(
         F.count("*").alias("size"), F.bit_or("sides").alias("sides")
