@@ -20,7 +20,7 @@ _LEAST_GAIN = 2.0
 
 @dataclass
 class Tree:
-    """Node n, from 1, has the children 2n and 2n + 1; values up to its threshold go to the first."""
+    """Node n, from 1, sends values up to its threshold to node 2n, and the others to 2n + 1."""
 
     splits: dict[int, tuple[str, float]] = field(default_factory=dict)
     values: dict[int, float] = field(default_factory=dict)
@@ -81,7 +81,8 @@ def _binned_counts(examples: DataFrame, features: list[str], bins: int) -> DataF
         return F.expr(f"CASE {cases} ELSE double('inf') END AS {name}")
 
     binned = examples.groupBy(*map(upper_edge, features, quantiles))
-    return measure(binned.agg(F.count("*").alias("rows"), F.count_if("label").alias("positives"))).frame
+    counts = F.count("*").alias("rows"), F.count_if("label").alias("positives")
+    return measure(binned.agg(*counts)).frame
 
 
 def _grow(
@@ -123,7 +124,8 @@ def _splits(feature: str, histogram: list[list[float]]):
     """For each threshold: its gain, the feature, itself, and the steps for both sides."""
     edges, slopes, curvatures = zip(*histogram)
     slope, curvature = sum(slopes), sum(curvatures)
-    for edge, low_slope, low_curvature in zip(edges[:-1], accumulate(slopes), accumulate(curvatures)):
+    running = zip(edges[:-1], accumulate(slopes), accumulate(curvatures))
+    for edge, low_slope, low_curvature in running:
         low = low_slope / (low_curvature + _RIDGE)
         high = (slope - low_slope) / (curvature - low_curvature + _RIDGE)
         gain = low * low_slope + high * (slope - low_slope) - slope**2 / (curvature + _RIDGE)

@@ -43,7 +43,7 @@ def fingerprint_texts(
     # Equal terms are neighbours now, so they are counted without an aggregation.
     runs = texts.selectExpr(
         "*",
-        "filter(sequence(0, size(terms)), at -> NOT get(terms, at - 1) <=> get(terms, at)) AS edges",
+        "filter(sequence(0, size(terms)), i -> NOT get(terms, i - 1) <=> get(terms, i)) AS edges",
     )
     terms = runs.selectExpr("*", "explode_outer(sequence(0, size(edges) - 2)) AS run").selectExpr(
         *names,
@@ -135,4 +135,5 @@ def _gamma_quantiles(spark: SparkSession, of_x: str) -> Column:
         tail + sqrt(2 * tail),
         (x, step) -> x - (x - log1p(x) - tail) * (1 + x) / x,
         x -> coalesce({of_x}, 0D))"""
-    return spark.range(1, numPartitions=1).selectExpr(f"transform({tails}, tail -> {solved})").scalar()
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.selectExpr(f"transform({tails}, tail -> {solved})").scalar()

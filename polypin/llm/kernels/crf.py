@@ -28,7 +28,8 @@ _MULTIPLIERS = np.random.default_rng(0).integers(1 << 64, size=8, dtype=np.uint6
 def word_forms(words: Words) -> list[np.ndarray]:
     """Numbers for each word as a whole, and for its beginnings, which its inflections share."""
     beginnings = words.beginnings()
-    return [words.hashes(), *(beginnings & np.uint64((1 << 8 * size) - 1) for size in _PREFIX_BYTES)]
+    prefixes = [beginnings & np.uint64((1 << 8 * size) - 1) for size in _PREFIX_BYTES]
+    return [words.hashes(), *prefixes]
 
 
 def features(words: Words) -> np.ndarray:
@@ -121,7 +122,8 @@ def _gradient(model: ChainModel, batch: TaggedWords) -> tuple[np.ndarray, np.nda
     """The weights that a batch touches, and for each its observed less its expected count."""
     single, double = model.marginals(batch.slots, batch.opens)
     errors = batch.tags - single
-    gradient = np.bincount(batch.slots.ravel(), np.tile(errors, len(batch.slots)), len(model.weights))
+    per_feature = np.tile(errors, len(batch.slots))
+    gradient = np.bincount(batch.slots.ravel(), per_feature, len(model.weights))
     gradient[-2] = errors.sum()
     gradient[-1] = (batch.tags & np.roll(batch.tags, 1) & ~batch.opens).sum() - double.sum()
     touched = np.flatnonzero(gradient != 0)

@@ -30,6 +30,9 @@ _SPACES = re.compile("  +")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# The cells of a table's row, each with its lines.
+_Row = list[tuple[Element, list[str]]]
+
 
 def render(nodes: list[Element | str], visible: bool = True) -> list[str]:
     """The lines of text that the nodes show."""
@@ -39,7 +42,7 @@ def render(nodes: list[Element | str], visible: bool = True) -> list[str]:
 
 
 class _Page:
-    """Finished lines, the line being written, and the margin that lists and quotes put before it."""
+    """Finished lines, the line being written, and the margin that lists and quotes give it."""
 
     def __init__(self):
         self._lines: list[str] = []
@@ -81,7 +84,8 @@ class _Page:
 
         spaced = tag in _SPACED or tag in _LISTS and not any(self._margin)
         self._break(spaced)
-        self._margin.append(_marker(element, numbers) if tag == "li" else _INDENT * (tag in _INDENTED))
+        indent = _INDENT if tag in _INDENTED else ""
+        self._margin.append(_marker(element, numbers) if tag == "li" else indent)
         if tag in _LISTS:
             numbers = [_number(element, "start", 1) - 1] if tag == "ol" else None
         if tag == "table":
@@ -171,7 +175,7 @@ def _marker(item: Element, numbers: list | None) -> str:
     return f"{numbers[0]}. "
 
 
-def _rows(parent: Element, visible: bool, strays: list) -> Iterator[list[tuple[Element, list[str]]]]:
+def _rows(parent: Element, visible: bool, strays: list) -> Iterator[_Row]:
     """The shown cells of each row, with their lines. Whatever is in no cell goes to ``strays``."""
     cells = []
     for child in parent.children:
@@ -186,7 +190,7 @@ def _rows(parent: Element, visible: bool, strays: list) -> Iterator[list[tuple[E
         yield cells
 
 
-def _placed(rows: list[list[tuple[Element, list[str]]]]) -> Iterator[list[tuple[int, int, list]]]:
+def _placed(rows: list[_Row]) -> Iterator[list[tuple[int, int, list]]]:
     """For each cell its first column, the column after it and its lines, given all cells' spans."""
     taken_until: dict[int, int] = {}
     for number, row in enumerate(rows):
@@ -200,7 +204,7 @@ def _placed(rows: list[list[tuple[Element, list[str]]]]) -> Iterator[list[tuple[
         yield cells
 
 
-def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
+def _aligned(rows: list[_Row]) -> list[str]:
     """The lines of a table, with the cells of a column one below the other."""
     placed = [[cell for cell in row if cell[2]] for row in _placed(rows)]
     ending = defaultdict(list)

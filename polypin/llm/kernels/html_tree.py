@@ -83,7 +83,7 @@ def parse(html: str) -> Element:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_NUMBER.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text
 
 
 class _TreeBuilder:

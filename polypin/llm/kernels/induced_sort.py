@@ -89,7 +89,7 @@ class _Text:
         """Cut the alphabet into bands that each fit memory or are a single symbol."""
         size = min(max(len(self.symbols) // _BANDS, _SMALLEST_BAND), self.scratch.block)
         draws = _SAMPLES_PER_BAND * (len(self.symbols) // size)
-        sample = np.sort(self.symbols[np.random.default_rng(0).integers(len(self.coded), size=draws)])
+        sample = np.sort(np.random.default_rng(0).choice(self.symbols, draws))
         seen, counts = np.unique(sample.astype(np.int64), return_counts=True)
         frequent = seen[counts >= _SAMPLES_PER_BAND // 4]
         edges = [[0, self.alphabet], sample[::_SAMPLES_PER_BAND], frequent, frequent + 1]
@@ -202,7 +202,7 @@ class _Scan:
                 self._queue.push(2 * band + kind, tuples[start:stop])
 
     def _next_tuples(self, band: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The next tuples in order, their keys, and the key below which nothing is left to queue."""
+        """The next tuples in order, their keys, and the least key that is still to be queued."""
         low, high = self._edges[band : band + 2].tolist()
         if high - low == 2:
             key = low + self._queue.least() % 2
@@ -272,7 +272,7 @@ class _Scan:
     def _induced_prefixes(
         self, symbols: np.ndarray, inducing: np.ndarray, common: np.ndarray
     ) -> np.ndarray:
-        """Two suffixes queued in turn for a symbol share it, and all that their successors share."""
+        """Two suffixes queued in turn for a symbol share it, and what their successors share."""
         opens = np.flatnonzero(np.diff(symbols, prepend=-1))
         closes = np.r_[opens, len(symbols)][1:] - 1
         starts = np.roll(inducing, 1) + 1

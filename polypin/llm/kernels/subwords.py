@@ -109,7 +109,8 @@ class SubwordEncoder:
         return ids, bounds_of(lengths)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [one.ids for one in encoded]
 
     def _by_text(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         encoded = [np.array([*self._ids([text])[0], end_id], ID_TYPE) for text in as_strings(texts)]
@@ -141,7 +142,7 @@ class SubwordEncoder:
         return np.concatenate(ids), starts, counts
 
     def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words of letters as one text, which is faster, if their ids show where they end."""
+        """Encode words of letters as one text, which is faster, if the ids show where they end."""
         ids = np.array(self._ids([" ".join(words)])[0], ID_TYPE)
         ends = np.flatnonzero(self._ends_word[ids])
         if len(ends) != len(words):

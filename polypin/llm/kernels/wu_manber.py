@@ -31,7 +31,7 @@ class WindowSearch:
             self._patterns.append(_Patterns(hashes, starts, length))
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each word is in an occurrence, and the sorted pairs of a text and an item in it."""
+        """Whether each word is in an occurrence, and the sorted pairs of a text and its items."""
         hit, pairs = np.zeros(len(words), bool), [np.empty((0, 2), np.int64)]
         for patterns in self._patterns:
             for here, there in patterns.candidates(words):
@@ -47,8 +47,8 @@ class WindowSearch:
 class _Patterns:
     """The shift table and the hash buckets of patterns of one length.
 
-    ``_shifts`` tells for a block of words how far the end of a pattern is at least. The patterns are
-    sorted by the hash of their last block, and within such a bucket by that of their first.
+    ``_shifts`` tells for a block of words how far the end of a pattern is at least. The patterns
+    are sorted by the hash of their last block, and within such a bucket by that of their first.
     """
 
     def __init__(self, hashes: np.ndarray, starts: np.ndarray, length: int):
@@ -71,7 +71,8 @@ class _Patterns:
         first = np.searchsorted(self._keys, keys)
         counts = np.searchsorted(self._keys, keys, side="right") - first
         for part in portions(bounds_of(counts), _COMPARED_AT_ONCE):
-            yield np.repeat(starts[part], counts[part]), self._starts[ranges(first[part], counts[part])]
+            bucket = self._starts[ranges(first[part], counts[part])]
+            yield np.repeat(starts[part], counts[part]), bucket
 
     def _possible_ends(self, words: Words) -> np.ndarray:
         """The words at which the shift is 0. Words that are shifted past aren't even hashed."""

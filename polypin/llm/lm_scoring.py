@@ -87,7 +87,7 @@ def train_language_model(
 
 
 def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
-    """For every row: its key, ``doc_id``, ``n_subwords`` and ``score``, the text's log10 probability.
+    """Every row's key, ``doc_id``, ``n_subwords`` and ``score``, the text's log10 probability.
 
     Each subword and the end are scored once, in overlapping windows, so that all but the first few
     of a text have at least the overlap as their context. A null or empty text is just the end.

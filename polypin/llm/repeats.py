@@ -8,7 +8,7 @@ Both kinds of passage deduplication share this routing, and differ in how a task
    Fragments count as equal if their anchors and 64-bit digests are.
 4. Where an anchor has several variants, their content is fetched and dealt to *shards* by anchor.
 5. An anchor with too many variants, such as a licence line among ever different words, would swamp
-   its shard. Its variants go through the same steps again, with each whole window as its own anchor.
+   its shard. Its variants go through the same steps again, with each window as its own anchor.
 """
 
 import math
@@ -137,11 +137,13 @@ def _match_variants(texts: DataFrame, variants: DataFrame, search: RepeatSearch)
 
     def contents(condition: str) -> DataFrame:
         anchors = groups.narrowed(groups.frame.where(condition).select("anchor"))
-        return _fetch(texts, lookup_join(variants, anchors, ["anchor"], "left_semi"), search.symbols)
+        chosen = lookup_join(variants, anchors, ["anchor"], "left_semi")
+        return _fetch(texts, chosen, search.symbols)
 
     needed = math.ceil((groups.figures["symbols"] or 0) / search.shard_symbols)
     shards = max(needed, settings.shuffle_partitions(texts.sparkSession))
-    matches = contents("NOT crowded").repartition(shards, "anchor").mapInArrow(search.match, _MATCHES)
+    sharded = contents("NOT crowded").repartition(shards, "anchor")
+    matches = sharded.mapInArrow(search.match, _MATCHES)
     if not groups.figures["crowded"]:
         return matches
     crowd = stage(contents("crowded").selectExpr("doc", "digest AS version", "text"))

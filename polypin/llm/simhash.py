@@ -32,12 +32,11 @@ def simhash_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFr
     words = keyed(documents, doc_id=F.col("doc_id"), words=words_of(ascii_lower(F.col("text"))))
     places = f"explode(sequence(0, greatest(size(words) - {shingle_words}, 0))) AS at"
     shingle = ", ".join(f"get(words, at + {offset})" for offset in range(shingle_words))
-    hashed = words.selectExpr("*", places).selectExpr(
-        *document_key(), "doc_id", "at", f"if(size(words) = 0, 0L, xxhash64(concat_ws(' ', {shingle}))) AS hash"
-    )
+    bits = f"if(size(words) = 0, 0L, xxhash64(concat_ws(' ', {shingle}))) AS hash"
+    hashed = words.selectExpr("*", places).selectExpr(*document_key(), "doc_id", "at", bits)
     # One sum counts two bits, each in its own half.
     half = _BITS // 2
-    counts = [F.expr(f"sum((hash >> {bit}) & {1 << half | 1}L) AS count{bit}") for bit in range(half)]
+    counts = [F.expr(f"sum((hash >> {n}) & {1 << half | 1}L) AS count{n}") for n in range(half)]
     counted = hashed.groupBy(*document_key(), "doc_id").agg(
         F.count("*").alias("shingles"), F.count_if(F.col("at") == 0).alias("copies"), *counts
     )
@@ -74,8 +73,8 @@ def drop_near_duplicates(
     """
     rank = F.struct(F.col("doc_id").isNull(), *document_key(), "copies")
     groups = _grouped(documents, shingle_words, max_distance, crowd).groupBy("group")
-    survivors = groups.agg(F.min(rank).alias("first")).select("first.doc", "first.version", "first.copies")
-    survivors = measure(survivors, copies=F.max("copies"))
+    firsts = groups.agg(F.min(rank).alias("first")).select("first.*")
+    survivors = measure(firsts.select(*document_key(), "copies"), copies=F.max("copies"))
     rows = keyed(documents, row=F.struct("*"))
     kept = lookup_join(rows, survivors, list(document_key()))
     if (survivors.figures["copies"] or 0) > 1:
@@ -130,11 +129,12 @@ def _signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     count = max_distance // 2 + 1
     variants = [
-        f"struct({_long((1 << high) - (1 << low) - wildcard)} AS mask, {_long(wildcard)} AS wildcard)"
+        f"struct({_long((1 << high) - (1 << low) - wildcard)} mask, {_long(wildcard)} wildcard)"
         for low, high in pairwise(_BITS * part // count for part in range(count + 1))
         for wildcard in (0, *(1 << bit for bit in range(low, high)))
     ]
-    return fingerprints.selectExpr("fingerprint", f"inline(array({', '.join(variants)}))").selectExpr(
+    masked = fingerprints.selectExpr("fingerprint", f"inline(array({', '.join(variants)}))")
+    return masked.selectExpr(
         "fingerprint",
         "xxhash64(mask, fingerprint & mask) AS signature",
         "CASE WHEN wildcard = 0 THEN 3 WHEN fingerprint & wildcard = 0 THEN 1 ELSE 2 END AS sides",

@@ -8,7 +8,8 @@ WITH split AS (
     SELECT list(DISTINCT least(len(words), 13)) AS sizes FROM split WHERE is_item AND len(words) > 0
 ), runs AS (
     SELECT id, is_item, row_id, size, unnest(range(len(words) - size + 1)) AS start,
-        unnest([array_to_string(words[i + 1:i + size], ' ') FOR i IN range(len(words) - size + 1)]) AS run
+        unnest([array_to_string(words[i + 1:i + size], ' ')
+                FOR i IN range(len(words) - size + 1)]) AS run
     FROM (SELECT *, unnest(if(is_item, [least(len(words), 13)], (SELECT sizes FROM sizes))) AS size
           FROM split WHERE len(words) > 0)
 ), hits AS (

@@ -4,12 +4,13 @@ WITH split AS (
     FROM documents
 ), windows AS (
     SELECT *, if(count(*) OVER ahead = 50, md5(string_agg(word, ' ') OVER ahead), NULL) AS run
-    FROM (SELECT doc_id, row_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    FROM (SELECT doc_id, row_id, unnest(words) AS word, unnest(range(len(words))) AS place
+          FROM split)
     WINDOW ahead AS (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (
     SELECT row_id, place, word,
         bool_or(repeats) OVER (PARTITION BY row_id ORDER BY place ROWS 49 PRECEDING) AS removed
-    FROM (SELECT *, coalesce(run IS NOT NULL AND min(doc_id) OVER (PARTITION BY run) < doc_id, false)
+    FROM (SELECT *, (run IS NOT NULL AND min(doc_id) OVER (PARTITION BY run) < doc_id) IS TRUE
               AS repeats FROM windows)
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

@@ -1,7 +1,7 @@
 """The tables of a corpus database.
 
-``documents`` has ``doc_id``, ``text`` and ``n_chars``; ``labels`` has ``doc_id`` and ``toxic`` (0 or
-1); ``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id``, ``url`` and ``html``.
+``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1),
+``benchmark`` has ``item_id`` and ``text``, and ``pages`` has ``page_id``, ``url`` and ``html``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def bound_arrow_batches(spark: SparkSession) -> None:
     """Let texts pass to Python 4 MB at a time, unless the session has a limit of its own.
 
-    Spark's default suits narrow rows. With documents, both sides would hold several copies of 64 MB.
+    Spark's default suits narrow rows. With documents, both sides would hold copies of 64 MB.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, "4m")
@@ -35,7 +35,7 @@ def spread_table(spark: SparkSession, database: str, name: str) -> DataFrame:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of the digits of ``doc_id`` leaves that remainder. A null id never does."""
+    """Whether the CRC-32 of the digits of ``doc_id`` leaves that remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 

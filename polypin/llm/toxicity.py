@@ -65,7 +65,8 @@ def train_toxicity_model(labelled: DataFrame, sample_bytes: int = 8 << 20) -> To
         _evidence(chain.marginals(batch.slots, batch.opens)[0], edges)
         for batch, edges in zip(batches, bounds)
     ]
-    return ToxicityModel(chain, _calibrate(np.vstack([np.empty((0, 3)), *evidence]), toxic, weights))
+    calibration = _calibrate(np.vstack([np.empty((0, 3)), *evidence]), toxic, weights)
+    return ToxicityModel(chain, calibration)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -89,7 +90,8 @@ def _sample(labelled: DataFrame, sample_bytes: int) -> tuple[pa.RecordBatch, np.
         (F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53).alias("draw"),
     )
     size = (F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("size")
-    totals = dict(rows.select("toxic", "draw", size).distinct().groupBy("toxic").sum("size").collect())
+    sizes = rows.select("toxic", "draw", size).distinct()
+    totals = dict(sizes.groupBy("toxic").sum("size").collect())
     shares = np.array([min(sample_bytes / totals.get(label, 1), 1) for label in (False, True)])
     drawn = rows.where(F.col("draw") < F.when(F.col("toxic"), shares[1]).otherwise(shares[0]))
     table = drawn.distinct().toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])

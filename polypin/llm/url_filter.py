@@ -34,7 +34,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, the labelled ``urls`` and ``blocked`` per host ``suffix``, and the blocked share."""
+    """The trees, the labelled ``urls`` and ``blocked`` per host ``suffix``, and the block rate."""
 
     trees: BoostedTrees
     suffixes: DataFrame
@@ -113,7 +113,9 @@ def _suffix(url: Column) -> Column:
     return F.substring_index(F.substring_index(url_host(url), ".", -1), ":", 1)
 
 
-def _with_features(pages: DataFrame, suffixes: DataFrame, block_rate: float, name: str) -> DataFrame:
+def _with_features(
+    pages: DataFrame, suffixes: DataFrame, block_rate: float, name: str
+) -> DataFrame:
     """Add the struct ``name`` of all features."""
 
     def features(seen: Column) -> Column:

@@ -41,12 +41,13 @@ def prose(draw, count, vocabulary=2000):
 
 
 def awkward_corpus(seed=0, count=60, vocabulary=2000):
-    """Copies, edited copies, shared passages, odd texts, repeated rows, and repeated and null ids."""
+    """Copies, edited copies, shared passages, odd texts, repeated rows, repeated and null ids."""
     draw = random.Random(seed)
     texts = [prose(draw, 150, vocabulary)]
     passage = prose(draw, 70, vocabulary)
     for _ in range(count):
-        words = list(draw.choice([draw.choice(texts), prose(draw, draw.randrange(200), vocabulary)]))
+        earlier, fresh = draw.choice(texts), prose(draw, draw.randrange(200), vocabulary)
+        words = list(draw.choice([earlier, fresh]))
         for _ in range(draw.randrange(3)):
             at = draw.randrange(len(words) + 1)
             words[at : at + 1] = draw.choice([passage, passage[5:60], ["é"], [], words[:55]])
@@ -113,7 +114,7 @@ def hamming_groups(fingerprints, distance):
     groups = []
     for value in set(fingerprints):
         near = [g for g in groups if any((value ^ other).bit_count() <= distance for other in g)]
-        groups = [group for group in groups if group not in near] + [frozenset({value}.union(*near))]
+        groups = [g for g in groups if g not in near] + [frozenset({value}.union(*near))]
     return {value: group for group in groups for value in group}
 
 
@@ -127,7 +128,8 @@ def benchmark_hits(text, benchmark, size=13):
     for item_id, item in benchmark:
         if length := min(size, len(split(item))):
             wanted = set(windows(split(item), length))
-            found = covered([at for at, run in enumerate(windows(words, length)) if run in wanted], length)
+            runs = enumerate(windows(words, length))
+            found = covered([at for at, run in runs if run in wanted], length)
             hit |= found
             items |= {str(item_id)} if found and item_id is not None else set()
     return len(words), sorted(hit), sorted(items)

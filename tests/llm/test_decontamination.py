@@ -26,8 +26,10 @@ def test_hits_equal_brute_force(spark, vocabulary, block_bytes):
     expected = []
     for doc, text in documents:
         count, hit, ids = corpus.benchmark_hits(text, items)
-        expected.append((doc, text, count, hit, ids, len(hit), bool(hit) and 20 * len(hit) >= count))
-    corpus.assert_rows(search(spark, documents, items + items[:2], block_bytes=block_bytes), expected)
+        contaminated = bool(hit) and 20 * len(hit) >= count
+        expected.append((doc, text, count, hit, ids, len(hit), contaminated))
+    result = search(spark, documents, items + items[:2], block_bytes=block_bytes)
+    corpus.assert_rows(result, expected)
 
 
 def test_a_twentieth_of_the_words_contaminates_and_windows_stay_in_their_text(spark):

@@ -19,16 +19,18 @@ SAMPLES = 2048
 
 def assert_estimates_jaccard(prints, weights):
     for one, other in combinations(range(len(weights)), 2):
-        similarity = (weights[one] & weights[other]).total() / (weights[one] | weights[other]).total()
+        smaller, larger = weights[one] & weights[other], weights[one] | weights[other]
+        similarity = smaller.total() / larger.total()
         samples = zip(*(re.findall(".{8}", prints[side]) for side in (one, other)))
         spread = math.sqrt(similarity * (1 - similarity) / SAMPLES)
-        assert sum(a == b for a, b in samples) / SAMPLES == pytest.approx(similarity, abs=4 * spread)
+        rate = sum(a == b for a, b in samples) / SAMPLES
+        assert rate == pytest.approx(similarity, abs=4 * spread)
 
 
 def test_texts_collide_at_the_rate_of_their_generalised_jaccard_similarity(spark):
     draw = random.Random(0)
     base = corpus.prose(draw, 300, 60)
-    texts = [base, base * 2, base[:100], base + ["w1"] * 500, sorted(set(base)), ["apart"], base[::-1]]
+    texts = [base, base * 2, base[:100], base + ["w1"] * 500, sorted(set(base)), ["x"], base[::-1]]
     documents = corpus.documents_of(spark, enumerate(map(" ".join, texts)))
     prints = dict(rows(fingerprint_texts(documents, samples=SAMPLES)))
     assert_estimates_jaccard(prints, [Counter(words) for words in texts])
@@ -36,7 +38,7 @@ def test_texts_collide_at_the_rate_of_their_generalised_jaccard_similarity(spark
 
 def test_real_weights_do_too(spark):
     draw = random.Random(1)
-    weights = [Counter({f"t{n}": draw.random() * scale for n in range(30)}) for scale in (0.1, 1, 3)]
+    weights = [Counter({f"t{n}": draw.random() * most for n in range(30)}) for most in (0.1, 1, 3)]
     terms = [(doc, term, weight) for doc, own in enumerate(weights) for term, weight in own.items()]
     absent = [(0, "x", weight) for weight in (0.0, -1.0, None, math.nan, math.inf)]
     table = frame(spark, "doc_id int, term string, weight double", terms + absent)
@@ -49,7 +51,8 @@ def test_every_row_gets_the_fingerprint_of_its_own_text(spark):
     prints = dict(rows(fingerprint_texts(alone)))
     result = fingerprint_texts(corpus.documents_of(spark, documents))
     corpus.assert_rows(result, [(doc, prints[at]) for at, (doc, _) in enumerate(documents)])
-    assert len({prints[at] for at, (_, text) in enumerate(documents) if not corpus.words_in(text)}) == 1
+    wordless = [at for at, (_, text) in enumerate(documents) if not corpus.words_in(text)]
+    assert len({prints[at] for at in wordless}) == 1
     assert all(re.fullmatch("[0-9a-f]{512}", value) for value in prints.values())
 
 

@@ -19,7 +19,7 @@ PAGES = {
     "<div>a</div><div>b<br>c<br><br>d</div>": "a\nb\nc\n\nd",
     "<p><b>a<br><p>b</b>c</p>": "a\n\nbc",
     "<b>a<div>b</b>c</div>d": "a\nbc\nd",
-    "<ul><li>a<li>b<br>c<ol start=9><li>d<li>e</ol><li>f</ul>": "* a\n* b\n  c\n  9. d\n  10. e\n* f",
+    "<ul><li>a<li>b<br>c<ol start=9><li>d<li>e</ol><li>f": "* a\n* b\n  c\n  9. d\n  10. e\n* f",
     "<dl><dt>term<dd>meaning</dl><blockquote>said</blockquote>": "term\n  meaning\n\n  said",
     "<pre>\n a  b\n\n  c</pre>d": " a  b\n\n  c\n\nd",
     "<pre>a\n<b>\nb</b></pre>": "a\n\nb",
@@ -64,7 +64,7 @@ def test_deep_and_long_pages_keep_their_text(piece):
 
 
 def test_odd_rows(spark):
-    pages = [(1, None), (1, ""), (None, "﻿<title> A &amp;\nB</title>\0c"), (2, "d"), (2, "d")]
+    pages = [(1, None), (1, ""), (None, "\ufeff<title> A &amp;\nB</title>\0c"), (2, "d"), (2, "d")]
     result = extract_text(frame(spark, "page_id int, html string", pages)).drop("html")
     expected = [(1, None, ""), (1, None, ""), (None, "A & B", "c"), (2, None, "d"), (2, None, "d")]
     corpus.assert_rows(result, expected)

@@ -87,7 +87,8 @@ def test_a_score_depends_on_the_text_alone(spark):
     alone = corpus.documents_of(spark, enumerate(text for _, text in documents), 1)
     scores = dict(rows(score_corpus(encode_corpus(alone), model).select("doc_id", "score")))
     expected = [(doc, scores[at]) for at, (doc, _) in enumerate(documents)]
-    assert_same(rows(score_corpus(encoded, model).select("doc_id", "score")), expected, relative=1e-5)
+    result = score_corpus(encoded, model).select("doc_id", "score")
+    assert_same(rows(result), expected, relative=1e-5)
     assert all(-math.inf < score < 0 for score in scores.values())
 
 
@@ -95,11 +96,12 @@ def test_the_report_learns_what_holds_for_held_out_documents(spark):
     documents = corpus.table("documents", "doc_id", "text")
     training = [row for row in documents if zlib.crc32(str(row[0]).encode()) % 7 != 2]
     report = jobs.language_model_report(spark, corpus.sample_database()).checkpoint()
-    assert_same(rows(report.drop("held_out", "score", "n_subwords")), baseline(documents, training), 1e-8)
-    assert {doc for (doc,) in rows(report.where("NOT held_out").select("doc_id"))} == dict(training).keys()
+    counted = report.drop("held_out", "score", "n_subwords")
+    assert_same(rows(counted), baseline(documents, training), 1e-8)
+    assert_same(rows(report.where("NOT held_out").select("doc_id")), [row[:1] for row in training])
 
     encoded = encode_corpus(corpus.documents_of(spark, documents))
     untrained = score_corpus(encoded, train_language_model(encoded, phases=0))
     held_out = ~F.col("doc_id").isin(list(dict(training)))
-    after, before = (one.where(held_out).agg(F.sum("score")).first()[0] for one in (report, untrained))
+    after, before = (x.where(held_out).agg(F.sum("score")).first()[0] for x in (report, untrained))
     assert after > 0.85 * before

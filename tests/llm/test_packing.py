@@ -46,7 +46,7 @@ def assert_encodes_like(encoder, tokenizer, texts):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text() | st.text("aZs' .,!1é́Σ\n\x1c\x85"), min_size=1))
+@given(st.lists(st.none() | st.text() | st.text("aZs' .,!1é\u0301Σ\n\x1c\x85"), min_size=1))
 def test_encoding_distinct_words_gives_the_ids_of_whole_texts(encoder, tokenizer, texts):
     assert_encodes_like(encoder, tokenizer, texts)
 

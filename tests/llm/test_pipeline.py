@@ -8,6 +8,8 @@ from polypin.workspace import stage
 from tests.llm import corpus
 from tests.support.compare import rows
 
+CLASHING = ("score", "row", "kept", "contaminated")
+
 
 @pytest.fixture(scope="module")
 def documents(spark):
@@ -20,7 +22,7 @@ def tables(spark, documents):
     odd = corpus.documents_of(spark, corpus.awkward_corpus(count=10))
     odd = odd.withColumn("doc_id", F.col("doc_id") + 1000)
     docs = documents.unionByName(odd, allowMissingColumns=True)
-    results = [docs.withColumns(dict.fromkeys(["score", "row", "kept", "contaminated"], F.lit("own")))]
+    results = [docs.withColumns(dict.fromkeys(CLASHING, F.lit("own")))]
     for _, apply in corpus_pipeline.STAGES:
         results.append(stage(apply(spark, results[-1], corpus.sample_database())))
     return results
@@ -33,7 +35,7 @@ def texts(table):
 def test_all_but_the_last_stage_keep_the_columns(tables):
     for table in tables[:-1]:
         assert table.dtypes == tables[0].dtypes
-        assert rows(table.select("score", "row", "kept", "contaminated").distinct()) == [("own",) * 4]
+        assert rows(table.select(*CLASHING).distinct()) == [("own",) * len(CLASHING)]
 
 
 def test_toxic_documents_go_and_clean_ones_stay(tables):
@@ -70,7 +72,8 @@ def test_contaminated_documents_go(tables):
 
 
 def test_all_that_is_left_is_packed(tables):
-    corpus.assert_rows(tables[5].where("piece = 0").select("doc_id"), rows(tables[4].select("doc_id")))
+    first_pieces = tables[5].where("piece = 0")
+    corpus.assert_rows(first_pieces.select("doc_id"), rows(tables[4].select("doc_id")))
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

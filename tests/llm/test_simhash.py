@@ -40,7 +40,7 @@ def test_links_connect_just_the_close_fingerprints(spark, distance, crowd):
         values.append(draw.choice(values) ^ flips)
     prints = frame(spark, "fingerprint bigint", [(signed(value),) for value in values])
     components = grouped(rows(connected_components(hamming_links(prints, distance, crowd))), min)
-    expected = {group for group in corpus.hamming_groups(values, distance).values() if len(group) > 1}
+    expected = {own for own in corpus.hamming_groups(values, distance).values() if len(own) > 1}
     assert {frozenset(node % 2**64 for node, _ in own) for own in components.values()} == expected
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from polypin.llm import jobs
@@ -39,19 +39,21 @@ def test_the_end_of_a_long_text_counts_and_the_layout_stays(spark):
     words = corpus.prose(random.Random(0), 150_000, 10**6)
     texts = [" ".join(words), f"A  b\n{' '.join(words[-50:])}\nc\td", " ".join(words[:49])]
     result = remove_repeated_passages(corpus.documents_of(spark, enumerate(texts)))
-    corpus.assert_rows(result.select("doc_id", "kept"), enumerate([texts[0], "A  b\nc\td", texts[2]]))
+    expected = enumerate([texts[0], "A  b\nc\td", texts[2]])
+    corpus.assert_rows(result.select("doc_id", "kept"), expected)
 
 
 def test_a_passage_in_every_document_is_not_sent_to_one_shard(spark):
     def refuse_crowds(batches):
         for batch in batches:
-            assert max(pa.compute.value_counts(batch["anchor"]).field("counts").to_pylist()) <= 20
+            assert max(pc.value_counts(batch["anchor"]).field("counts").to_pylist()) <= 20
         yield from ()
 
     draw = random.Random(0)
     passage = draw.randbytes(30).hex()
     texts = [draw.randbytes(30).hex() + passage + draw.randbytes(30).hex() for _ in range(500)]
-    keyed = corpus.documents_of(spark, enumerate(texts)).selectExpr("doc_id doc", "0L version", "text")
+    documents = corpus.documents_of(spark, enumerate(texts))
+    keyed = documents.selectExpr("doc_id AS doc", "0L AS version", "text")
     symbols = Symbols(flat_bytes, lambda text: text, lambda text, at, size: text.substr(at, size))
     search = RepeatSearch(symbols, 40, 10, refuse_crowds, False, shard_symbols=10**6, crowd=20)
     assert repeated_spans(keyed, search).count() == 500
