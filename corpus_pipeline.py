@@ -7,6 +7,8 @@ that they were given, whichever those are. A null text counts as empty, and no s
 a null in any column.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from polypin.llm.simhash import drop_near_duplicates
 from polypin.llm.substring_dedup import remove_repeated_passages
 from polypin.llm.tables import bound_arrow_batches, corpus_table, toxicity_examples
 from polypin.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
-from polypin.workspace import stage
+from polypin.session import submitted_session
+from polypin.workspace import output_folder, save_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group. Repeated rows and texts without words are such."""
+    """Keep one row of each SimHash group, with its smallest id. Texts without words are a group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -69,14 +72,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, each to the stored result of the one before."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and return the packed pieces.
+
+    Each stage's result is saved under its name in ``output``, and read from there by the next.
+    """
+    folder, docs = output_folder(spark, output, "corpus"), corpus_table(spark, sf_dir, "documents")
+    for name, apply in STAGES:
+        docs = save_table(apply(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """Keep each whole row in a struct, where no result column can replace one of its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("database", help="a catalog database, or a folder of Parquet tables")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(submitted_session("corpus pipeline"), arguments.database, arguments.output)
