@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polypin import settings
 from polypin.operators.sizing import Measured, measure
+from polypin.workspace import checkpoint
 
 # Hot keys are found in a sample. It only steers how rows are spread; every row is still joined.
 HOT_KEY_SAMPLE = 0.01
@@ -14,6 +15,9 @@ HOT_KEY_SAMPLE = 0.01
 # Salts land on partitions at random, so a hot key is cut finer than one salt per partition.
 _SALTS_PER_SHARE = 4
 
+# What 64 bits of a sieve take as a broadcast row.
+_BYTES_PER_SIEVE_WORD = 32
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -38,6 +42,33 @@ def lookup_join(
     return _salted_join(rows, lookup.frame, hot, on, how)
 
 
+def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A ``lookup_join`` in which most rows find nothing; ``how`` is 'inner', 'left' or 'left_semi'.
+
+    A lookup that is too large to broadcast may still fit as one hashed bit per key. Rows whose bit
+    isn't set then skip the shuffle.
+    """
+    measured = measure(lookup)
+    words = settings.broadcast_bytes(rows.sparkSession) // _BYTES_PER_SIEVE_WORD
+    if measured.is_small or measured.rows > 64 * words:
+        return lookup_join(rows, measured, on, how)
+
+    def word_and_bit(frame: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*(frame[key].cast(lookup.schema[key].dataType) for key in on))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
+
+    word, bit = word_and_bit(measured.frame)
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    sieve = checkpoint(measured.frame.groupBy(word.alias("word")).agg(mask.alias("mask")))
+    word, bit = word_and_bit(rows)
+    may_match = (word == sieve["word"]) & (F.getbit(sieve["mask"], bit) == 1)
+    joined = lookup_join(rows.join(F.broadcast(sieve), may_match, "left_semi"), measured, on, how)
+    if how != "left":
+        return joined
+    unmatched = rows.join(F.broadcast(sieve), may_match, "left_anti")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
     """The keys that would fill more than half a partition, with the number of salts for each.
 

@@ -5,7 +5,8 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -76,6 +77,17 @@ def stage(frame: DataFrame) -> DataFrame:
     return save_table(frame, output_folder(frame.sparkSession, None, "stage"))
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` a table for the length of a block, and then remove the folder made for it."""
+    path = output_folder(frame.sparkSession, None, "stage")
+    try:
+        yield save_table(frame, path)
+    finally:
+        filesystem, location = _locate(frame.sparkSession, path)
+        filesystem.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

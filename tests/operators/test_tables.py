@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from polypin import settings
 from polypin.operators import frequent
-from polypin.operators.joins import lookup_join
+from polypin.operators.joins import lookup_join, sparse_join
 from polypin.operators.numbering import number_rows, rank_descending
 from polypin.operators.sizing import measure
 from polypin.operators.tallies import sum_tallies
@@ -75,3 +75,13 @@ def test_tallies_keep_null_keys_and_fill_in_zeros(spark):
     seen = frame(spark, "key string, seen int", [("a", 1), ("a", 2), (None, 4)])
     heard = frame(spark, "key string, heard int", [(None, 8), ("b", 16)])
     assert_same(rows(sum_tallies(["key"], seen, heard)), [("a", 3, 0), ("b", 0, 16), (None, 4, 8)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2000])
+def test_a_sparse_join_equals_a_plain_one(skewed, lookup, configure, how, broadcast_bytes):
+    configure(settings.BROADCAST_BYTES, broadcast_bytes)
+    narrow = skewed.withColumn("key", F.col("key").cast("int"))
+    joined = sparse_join(narrow, lookup, ["key"], how)
+    assert ("getbit" in plan_of(joined)) == (broadcast_bytes > 0)
+    assert_same(rows(joined), rows(narrow.join(lookup, "key", how)))

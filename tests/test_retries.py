@@ -1,7 +1,6 @@
 """A task that is lost after doing its work, and run again, changes no result."""
 
 import pytest
-from pyspark import TaskContext
 
 from polypin.operators.numbering import number_rows
 from polypin.operators.sizing import measure
@@ -9,17 +8,7 @@ from polypin.sources import shapefiles
 from polypin.sources.quarantine import set_aside
 from polypin.sources.tables import read_table
 from tests.support.compare import assert_same, rows
-
-
-def failing_once(table):
-    """The same rows, from tasks whose first attempt fails after it has passed them all on."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("lost")
-
-    return table.mapInArrow(pass_on, table.schema)
+from tests.support.frames import failing_once
 
 
 @pytest.fixture

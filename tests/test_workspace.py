@@ -32,3 +32,10 @@ def test_concurrent_steps_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_a_table_that_is_staged_for_a_block_is_gone_after_it(spark):
+    with workspace.staged(spark.range(3)) as table:
+        files = table.inputFiles()
+        assert table.count() == 3
+    assert not any(workspace.exists(spark, path) for path in files)
