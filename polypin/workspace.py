@@ -66,15 +66,21 @@ def _holds_only_output(spark: SparkSession, path: str) -> bool:
     return all(_OUTPUT_NAME.match(name) for name in names)
 
 
-def save_table(frame: DataFrame, path: str, folder_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame`` as a Parquet table that replaces an earlier one, and return it as saved."""
-    replacing(frame, path, folder_by).parquet(path)
+def save_table(
+    frame: DataFrame, path: str, folder_by: Sequence[str] = (), group_bytes: int | None = None
+) -> DataFrame:
+    """Write ``frame`` as a Parquet table that replaces an earlier one, and return it as saved.
+
+    Row groups of ``group_bytes`` let several tasks read what one has written.
+    """
+    options = {"parquet.block.size": group_bytes} if group_bytes else {}
+    replacing(frame, path, folder_by).options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, group_bytes: int | None = None) -> DataFrame:
     """Keep a large intermediate result as Parquet, so later steps read only what they need."""
-    return save_table(frame, output_folder(frame.sparkSession, None, "stage"))
+    return save_table(frame, output_folder(frame.sparkSession, None, "stage"), (), group_bytes)
 
 
 @contextmanager
