@@ -1,236 +1,126 @@
-"""A small causal self-attention language model, with its gradients written out.
+"""The two layers of a small language model, each with its gradient written out.
 
-It has one attention layer and one hidden layer. With a single head, the key and value projections
-fold into the query and hidden weights. The softmax has two levels, a class and then a token in it
-(Goodman, "Classes for fast maximum entropy training", 2001), so a token costs some dozen logits.
+Weights and their slopes are dictionaries of matrices. A ``backward`` adds to the slopes.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 
-from polypin.llm.kernels.ragged import ranges
+Matrices = dict[str, np.ndarray]
 
-_LARGEST_LOGIT = 72
+LARGEST_LOGIT = 72
 _TINY = 1e-37
-_NO_CLASS = np.uint8(255)
+_PLACES_AT_ONCE = 1024
 
-# An id that is rarer than one in so many is seen too seldom to learn anything about.
-_RAREST_ONE_IN = 2_000_000
 
-
-@dataclass(frozen=True)
-class ModelShape:
-    """The sizes of a model.
-
-    A window has ``context`` tokens. In scoring, its first ``overlap`` only serve as context. The
-    ``tokens`` most frequent subwords, in up to ``classes`` classes, have embeddings of their own.
-    """
-
-    width: int = 16
-    hidden: int = 16
-    context: int = 16
-    overlap: int = 4
-    tokens: int = 16384
-    classes: int = 32
-
-    def __post_init__(self):
-        if not 0 <= self.overlap < self.context or not 1 <= self.classes <= _NO_CLASS:
-            raise ValueError("Windows must advance, and there are between 1 and 255 classes.")
+def causal_mask(context: int) -> np.ndarray:
+    """By attended and attending place: 0 for a later place, and else falling with the distance."""
+    distance = np.arange(context) - np.arange(context)[:, None]
+    return ((distance >= 0) / np.maximum(distance, 1) ** 2).astype(np.float32)
 
 
-@dataclass(frozen=True)
-class Windows:
-    """Windows of a flat array of tokens. Each predicts its places from ``skip`` up to ``stop``."""
+class SelfAttention:
+    """From windows of tokens to hidden units, by one head of masked attention.
 
-    row: np.ndarray
-    start: np.ndarray
-    skip: np.ndarray
-    stop: np.ndarray
+    With a single head, the key projection folds into the query's. Hidden unit 0 is always 1, so its
+    weights in the next layer are that layer's biases.
+    """
 
-    @classmethod
-    def over(cls, bounds: np.ndarray, context: int, overlap: int) -> "Windows":
-        """Windows that stay within their texts, and together predict every token once."""
-        stride = context - overlap
-        counts = np.maximum(-((overlap - np.diff(bounds)) // stride), 1)
-        row, number = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
-        start = bounds[row] + number * stride
-        return cls(row, start, overlap * (number > 0), np.minimum(bounds[row + 1] - start, context))
+    def __init__(self, weights: Matrices, mask: np.ndarray, tokens: np.ndarray, out: np.ndarray):
+        self._weights, self._tokens, self._hidden = weights, tokens, out
+        self._states = states = weights["embedding"].take(tokens, axis=0)
+        states += weights["position"]
+        scores = states @ (np.asfortranarray(weights["query"]) @ _swapped(states))
+        if scores.max() > LARGEST_LOGIT:
+            scores.clip(max=LARGEST_LOGIT, out=scores)
+        self._shares = shares = np.exp(scores, out=scores)
+        shares *= mask
+        shares /= _column_sums(shares) + _TINY
+        self._values = _times(states, weights["value"])
+        summed = _swapped(shares) @ self._values
+        summed += _times(states, weights["own"])
+        np.tanh(summed, out=out)
+        out[..., 0] = 1
+
+    def backward(self, hidden_slope: np.ndarray, slopes: Matrices) -> None:
+        """Pass the slope of the hidden units on to the weights."""
+        weights, states, shares = self._weights, self._states, self._shares
+        summed_slope = hidden_slope - hidden_slope * np.square(self._hidden)
+        score_slope = self._values @ _swapped(summed_slope)
+        score_slope *= shares
+        score_slope -= shares * _column_sums(score_slope)
+        query_slope = _swapped(score_slope) @ states
+        slopes["query"] += _rows(query_slope).T @ _rows(states)
 
-    def batches(self, size: int, order: np.ndarray) -> Iterator["Windows"]:
-        """The windows in the given order, in even batches of at most ``size``."""
-        for part in np.array_split(order, math.ceil(len(order) / size)):
-            yield Windows(self.row[part], self.start[part], self.skip[part], self.stop[part])
+        state_slope = _times(query_slope, weights["query"])
+        state_slope += _times(score_slope @ states, weights["query"].T)
+        for name, slope in (("own", summed_slope), ("value", shares @ summed_slope)):
+            slopes[name] += _rows(states).T @ _rows(slope)
+            state_slope += _times(slope, weights[name].T)
+        slopes["position"] += state_slope.sum(axis=0)
+        _add_rows(slopes["embedding"], self._tokens.ravel(), _rows(state_slope))
 
 
-class LanguageModel:
-    """The weights, and the token that stands for each subword id.
+class ClassSoftmax:
+    """From hidden units to the chances of target tokens, which are sorted by their classes.
 
-    Tokens are numbered by falling frequency. The last stands for all rare and unseen ids, which
-    share its probability by their smoothed counts, so the probabilities of all ids sum to 1.
+    It picks a class and then a token in it (Goodman, "Classes for fast maximum entropy training",
+    2001), so a token costs some dozen logits however large the vocabulary is. Class c has the
+    tokens from ``bounds[c]`` up to ``bounds[c + 1]``.
     """
 
-    def __init__(self, counts: np.ndarray, shape: ModelShape):
-        self.shape = shape
-        frequent = np.count_nonzero(counts * _RAREST_ONE_IN > counts.sum())
-        ranked = np.argsort(-counts, kind="stable")[: min(frequent, shape.tokens)]
-        self.token_of = np.full(len(counts), len(ranked), np.int32)
-        self.token_of[ranked] = np.arange(len(ranked))
-        smoothed = counts + len(ranked) ** 0.5 / len(counts) + 1e-9
-        mass = np.bincount(self.token_of, smoothed)
-        self.log_share = np.log(smoothed / mass[self.token_of])
-
-        # Equal sums of root frequencies make the classes of common tokens small.
-        roots = np.sqrt(mass)
-        bins = ((np.cumsum(roots) - roots) / roots.sum() * shape.classes).astype(int)
-        _, firsts, class_of = np.unique(bins, return_index=True, return_inverse=True)
-        self.class_of, self.class_bounds = class_of.astype(np.uint8), [*firsts.tolist(), len(mass)]
-        self._shapes = {
-            "embedding": (len(mass), shape.width),
-            "position": (shape.context, shape.width),
-            "query": (shape.width, shape.width),
-            "own": (shape.width, shape.hidden),
-            "attended": (shape.width, shape.hidden),
-            "classes": (len(firsts), shape.hidden),
-            "members": (len(mass), shape.hidden),
-        }
-        self.weights = np.zeros(sum(map(math.prod, self._shapes.values())), np.float32)
-        self._initialise(mass)
-
-    def _initialise(self, mass: np.ndarray) -> None:
-        """Start as the unigram model. Hidden unit 0 is always 1, so its weights are the biases."""
-        parts, random = self.parts(self.weights), np.random.default_rng(0)
-        spreads = dict.fromkeys(("own", "attended"), self.shape.width**-0.5)
-        for name, spread in (spreads | {"embedding": 0.5, "position": 0.02, "query": 0.02}).items():
-            parts[name][:] = random.normal(0, spread, parts[name].shape)
-        class_mass = np.bincount(self.class_of, mass)
-        parts["classes"][:, 0] = np.log(class_mass / mass.sum())
-        parts["members"][:, 0] = np.log(mass / class_mass[self.class_of])
-
-    def parts(self, flat: np.ndarray) -> dict[str, np.ndarray]:
-        """The matrices in a flat array of weights or gradients, as views."""
-        ends = np.cumsum([math.prod(shape) for shape in self._shapes.values()])
-        pieces = zip(self._shapes.items(), np.split(flat, ends[:-1]))
-        return {name: piece.reshape(shape) for (name, shape), piece in pieces}
-
-    def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray, batch: int) -> np.ndarray:
-        """The natural logarithm of each text's probability. Every text ends in the same id."""
-        tokens = self.token_of.take(ids)
-        totals = np.add.reduceat(self.log_share.take(ids), bounds[:-1])
-        windows = Windows.over(bounds, self.shape.context, self.shape.overlap)
-        for some in windows.batches(batch, np.arange(len(windows.row))):
-            step = Pass(self, tokens, some)
-            rows = np.repeat(some.row, self.shape.context).take(step.places)
-            totals += np.bincount(rows, step.log_probabilities(), len(totals))
-        return totals
-
-
-class Pass:
-    """The activations for a batch of windows.
-
-    The token before a text is the end of another, which serves as the start mark. ``places`` are
-    the predicted places of all windows, sorted by the class of their tokens.
-    """
+    def __init__(
+        self, weights: Matrices, bounds: list[int], classes: np.ndarray, targets: np.ndarray
+    ):
+        self._weights, self._bounds = weights, bounds
+        self._classes, self._targets = classes, targets
 
-    def __init__(self, model: LanguageModel, tokens: np.ndarray, windows: Windows):
-        self._model, self._weights = model, model.parts(model.weights)
-        offsets = np.arange(model.shape.context + 1)
-        covered = tokens.take(windows.start[:, None] + (offsets - 1), mode="wrap")
-        self._inputs, targets = covered[:, :-1].astype(np.intp), covered[:, 1:].ravel()
-        # Places that aren't predicted get a class that is sorted last and then cut off.
-        spans = (offsets[:, None, None] <= offsets[:-1]) & (offsets[:-1] < offsets[:, None])
-        predicted = spans[windows.skip, windows.stop].ravel()
-        classes = np.where(predicted, model.class_of.take(targets), _NO_CLASS)
-        self.places = np.argsort(classes, kind="stable")[: np.count_nonzero(predicted)]
-        self._targets, self._classes = targets.take(self.places), classes.take(self.places)
-        self._attend()
-
-    def _attend(self) -> None:
-        weights = self._weights
-        self._states = weights["embedding"].take(self._inputs, axis=0)
-        self._states += weights["position"]
-        # By window, feature and place; then by window, attended place and attending place.
-        self._queries = np.asfortranarray(weights["query"]) @ _swapped(self._states)
-        scores = self._states @ self._queries
-        if scores.max() > _LARGEST_LOGIT:
-            scores.clip(max=_LARGEST_LOGIT, out=scores)
-        self._attention = np.exp(scores, out=scores)
-        self._attention *= _causal_mask(scores.shape[1])
-        self._attention *= 1 / (_column_sums(self._attention) + _TINY)
-        self._attended = _swapped(self._attention) @ self._states
-        summed = self._states @ weights["own"]
-        summed += self._attended @ weights["attended"]
-        self._hidden = _rows(summed).take(self.places, axis=0)
-        np.tanh(self._hidden, out=self._hidden)
-        self._hidden[:, 0] = 1
-
-    def _softmaxes(self) -> Iterator[tuple[str, slice, slice, np.ndarray]]:
-        """Each softmax's matrix, its rows there, its places, and their flat index in its odds."""
-        count, bounds = len(self.places), self._model.class_bounds
-        column = np.arange(count)
-        yield "classes", slice(None), slice(None), self._classes * np.int64(count) + column
-        edges = np.searchsorted(self._classes, np.arange(len(bounds), dtype=np.uint8))
+    def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each target's probability."""
+        chances = [odds.take(at) / totals for *_, odds, totals, at in self._softmaxes(hidden)]
+        of_class, in_class = np.log(np.concatenate(chances) + _TINY).reshape(2, -1)
+        return of_class + in_class
+
+    def backward(self, hidden: np.ndarray, slopes: Matrices) -> np.ndarray:
+        """The slope of the summed negative log probabilities at ``hidden``, and a row of zeros."""
+        shape = (len(hidden) + 1, hidden.shape[1])
+        hidden_slopes = {name: np.empty(shape, hidden.dtype) for name in ("classes", "members")}
+        for name, rows, places, errors, totals, at in self._softmaxes(hidden):
+            errors /= totals
+            errors.ravel()[at] -= 1
+            slopes[name][rows] += errors.dot(hidden[places])
+            errors.T.dot(self._weights[name][rows], out=hidden_slopes[name][places])
+        total, more = hidden_slopes.values()
+        total[-1] = more[-1] = 0
+        total += more
+        return total
+
+    def _softmaxes(self, hidden: np.ndarray) -> Iterator[tuple]:
+        """Per block of places: the matrix and its rows, the places, their odds by row and place,
+        the odds' totals, and the targets' flat indices in the odds."""
+        for name, blocks in (("classes", self._class_blocks()), ("members", self._member_blocks())):
+            weights = np.asfortranarray(self._weights[name])
+            ones = np.ones(len(weights), weights.dtype)
+            for rows, places, at in blocks:
+                odds = weights[rows] @ hidden[places].T
+                np.exp(odds, out=odds)
+                yield name, rows, places, odds, ones[rows].dot(odds), at
+
+    def _class_blocks(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        for start in range(0, len(self._classes), _PLACES_AT_ONCE):
+            own = self._classes[start : start + _PLACES_AT_ONCE].astype(np.intp)
+            yield slice(None), slice(start, start + len(own)), own * len(own) + np.arange(len(own))
+
+    def _member_blocks(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        bounds = self._bounds
+        edges = np.searchsorted(self._classes, np.arange(len(bounds), dtype=self._classes.dtype))
         sizes = np.diff(edges)
-        shifts = np.repeat(bounds[:-1] * sizes + edges[:-1], sizes)
-        chosen = self._targets * np.repeat(sizes, sizes) + column - shifts
+        at = self._targets * np.repeat(sizes, sizes) + np.arange(len(self._targets))
+        at -= np.repeat(bounds[:-1] * sizes + edges[:-1], sizes)
         for low, high, start, stop in zip(bounds, bounds[1:], edges.tolist(), edges[1:].tolist()):
             if start < stop:
-                yield "members", slice(low, high), slice(start, stop), chosen[start:stop]
-
-    def _odds(self, name: str, rows: slice, places: slice) -> np.ndarray:
-        logits = self._weights[name][rows] @ self._hidden[places].T
-        return np.exp(logits, out=logits)
-
-    def log_probabilities(self) -> np.ndarray:
-        """The natural logarithm of the probability of the token at each of ``places``."""
-        picked, totals = [], []
-        for name, rows, places, chosen in self._softmaxes():
-            odds = self._odds(name, rows, places)
-            picked.append(odds.take(chosen))
-            totals.append(np.add.reduce(odds))
-        chances = np.concatenate(picked) / np.concatenate(totals)
-        of_class, in_class = np.log(chances + _TINY).reshape(2, -1)
-        return of_class + in_class
-
-    def gradient(self) -> np.ndarray:
-        """The gradient of the summed negative log probabilities, laid out like the weights."""
-        flat = np.zeros_like(self._model.weights)
-        padded = np.zeros((len(self.places) + 1, self._hidden.shape[1]), flat.dtype)
-        slopes, hidden_slope = self._model.parts(flat), padded[:-1]
-        for name, rows, places, chosen in self._softmaxes():
-            errors = self._odds(name, rows, places)
-            errors *= np.reciprocal(np.add.reduce(errors))
-            np.subtract.at(errors.ravel(), chosen, flat.dtype.type(1))
-            np.matmul(errors, self._hidden[places], out=slopes[name][rows])
-            hidden_slope[places] += errors.T @ self._weights[name][rows]
-        hidden_slope *= 1 - np.square(self._hidden)
-        # Places that aren't predicted take their slope from a last row of zeros.
-        sources = np.full(self._inputs.size, len(self.places))
-        sources[self.places] = np.arange(len(self.places))
-        self._attention_gradient(padded.take(sources.reshape(self._inputs.shape), axis=0), slopes)
-        return flat
-
-    def _attention_gradient(self, summed_slope: np.ndarray, slopes: dict[str, np.ndarray]) -> None:
-        weights, states, attention = self._weights, self._states, self._attention
-        slopes["own"][:] = _rows(states).T @ _rows(summed_slope)
-        slopes["attended"][:] = _rows(self._attended).T @ _rows(summed_slope)
-        attended_slope = summed_slope @ weights["attended"].T.copy()
-        state_slope = summed_slope @ weights["own"].T.copy()
-        state_slope += attention @ attended_slope
-
-        score_slope = states @ _swapped(attended_slope)
-        score_slope -= _column_sums(score_slope * attention)
-        score_slope *= attention
-        state_slope += score_slope @ _swapped(self._queries)
-        query_slope = _swapped(score_slope) @ states
-        slopes["query"][:] = _rows(query_slope).T @ _rows(states)
-        state_slope += query_slope @ weights["query"]
-
-        slopes["position"][:] = state_slope.sum(axis=0)
-        for column, values in zip(slopes["embedding"].T, _rows(state_slope).T):
-            np.add.at(column, self._inputs.ravel(), values)
+                yield slice(low, high), slice(start, stop), at[start:stop]
 
 
 def _swapped(matrices: np.ndarray) -> np.ndarray:
@@ -241,52 +131,17 @@ def _rows(matrices: np.ndarray) -> np.ndarray:
     return matrices.reshape(-1, matrices.shape[-1])
 
 
+def _times(matrices: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return _rows(matrices).dot(np.ascontiguousarray(weights)).reshape(*matrices.shape[:-1], -1)
+
+
 def _column_sums(squares: np.ndarray) -> np.ndarray:
     """Each column's sum in all its places. A product is faster than summing and broadcasting."""
     return np.ones(squares.shape[1:], squares.dtype) @ squares
 
 
-def _causal_mask(context: int) -> np.ndarray:
-    """0 where a place would attend to a later one, and otherwise falling with their distance."""
-    distance = np.arange(context) - np.arange(context)[:, None]
-    return ((distance >= 0) / np.maximum(distance, 1) ** 2).astype(np.float32)
-
-
-class Trainer:
-    """Improves a model in place with Adam.
-
-    The hidden units lie between -1 and 1, so bounded output weights let no softmax overflow.
-    """
-
-    def __init__(self, model: LanguageModel, rate: float, batch: int):
-        self._model, self._rate, self._batch, self._steps = model, rate, batch, 0
-        self._mean, self._square = np.zeros_like(model.weights), np.zeros_like(model.weights)
-        self._highest = np.full_like(model.weights, np.inf)
-        for name in ("classes", "members"):
-            model.parts(self._highest)[name][:] = _LARGEST_LOGIT / model.shape.hidden
-        self._lowest = np.minimum(model.weights, -self._highest)
-        self._random = np.random.default_rng(0)
-
-    def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
-        """Take steps that cover every token of the texts once, in a mixed order."""
-        tokens = self._model.token_of.take(ids)
-        windows = Windows.over(bounds, self._model.shape.context, overlap=0)
-        for some in windows.batches(self._batch, self._random.permutation(len(windows.row))):
-            self._step(Pass(self._model, tokens, some).gradient())
-
-    def _step(self, gradient: np.ndarray) -> None:
-        """The sums decay by 0.9 and 0.99. The gradient's array is reused, to stay in the cache."""
-        self._steps += 1
-        # The small term keeps the sums of unused weights from decaying into slow subnormal numbers.
-        gradient += 1e-12
-        self._mean *= 0.9
-        self._mean += gradient
-        self._square *= 0.99
-        self._square += np.square(gradient, out=gradient)
-        step = np.sqrt(self._square, out=gradient)
-        step += 1e-2
-        np.divide(self._mean, step, out=step)
-        step *= self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        weights = self._model.weights
-        weights -= step
-        np.maximum(np.minimum(weights, self._highest, out=weights), self._lowest, out=weights)
+def _add_rows(totals: np.ndarray, indices: np.ndarray, rows: np.ndarray) -> None:
+    """numpy scatters fast only one column at a time, so two go as one of complex numbers."""
+    pairs = np.result_type(totals, np.complex64)
+    for column, values in zip(totals.view(pairs).T, rows.view(pairs).T):
+        np.add.at(column, indices, values)

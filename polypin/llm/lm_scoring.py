@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polypin.llm.frames import keyed, text_function, with_fields
-from polypin.llm.kernels.attention import LanguageModel, ModelShape, Trainer
+from polypin.llm.kernels.language_model import LanguageModel, ModelShape, Trainer
 from polypin.llm.kernels.subwords import SubwordEncoder, read_vocabulary, text_blocks
 from polypin.llm.kernels.texts import byte_strings, chunks, flat_bytes
 from polypin.workspace import stage
@@ -139,5 +139,5 @@ def _train_copy(model: LanguageModel, rate: float, batch_windows: int, batches:
 
 def _score(model: LanguageModel, texts: pa.Array) -> dict[str, np.ndarray]:
     ids, bounds = _read_ids(texts, len(model.token_of))
-    scores = model.log_probabilities(ids, bounds, _LARGEST_BATCH) / math.log(10)
+    scores = model.log_probabilities(ids, bounds) / math.log(10)
     return {"n_subwords": np.diff(bounds), "score": scores}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from polypin.llm import jobs
 from polypin.llm.frames import keyed
-from polypin.llm.kernels.attention import LanguageModel, ModelShape, Pass, Windows
+from polypin.llm.kernels.language_model import LanguageModel, ModelShape, Pass, Windows
 from polypin.llm.lm_scoring import encode_corpus, score_corpus, train_language_model
 from polypin.llm.unigrams import unigram_scores
 from tests.llm import corpus
@@ -28,7 +28,7 @@ def network():
 
 
 def test_the_gradient_equals_finite_differences(network):
-    tokens = network.token_of[np.random.default_rng(1).integers(IDS, size=40)]
+    tokens = network.stretches(np.random.default_rng(1).integers(IDS, size=40))
     windows = Windows.over(np.array([0, 15, 40]), SHAPE.context, 0)
     gradient, expected = Pass(network, tokens, windows).gradient(), []
     before = Pass(network, tokens, windows).log_probabilities().sum()
@@ -45,10 +45,10 @@ def test_the_chances_of_all_next_ids_sum_to_one(network):
     window = Windows.over(np.array([1, len(beginning) + 1]), SHAPE.context, SHAPE.overlap)
     totals = []
     for last in range(IDS):
-        step = Pass(network, network.token_of[[*beginning, last]], window)
+        step = Pass(network, network.stretches([*beginning, last]), window)
         totals.append(step.log_probabilities().sum() + network.log_share[last])
     shorter = Windows.over(np.array([1, len(beginning)]), SHAPE.context, SHAPE.overlap)
-    known = Pass(network, network.token_of[beginning], shorter).log_probabilities().sum()
+    known = Pass(network, network.stretches(beginning), shorter).log_probabilities().sum()
     assert np.exp(np.array(totals) - known).sum() == pytest.approx(1)
 
 
