@@ -17,11 +17,12 @@ from polypin.llm.kernels.texts import as_strings, byte_strings, chunks, flat_byt
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# The more text is encoded together, the smaller the share of words that are new.
+# So much text is worked on at once.
 BLOCK_BYTES = 32 << 20
 
 ID_TYPE = np.dtype("<u4")
 
+_REMEMBERED_WORDS = 800_000
 _WORDS_PER_CALL = 256
 _LETTERS = np.frombuffer(string.ascii_letters.encode(), np.uint8)
 
@@ -56,17 +57,17 @@ def _drained(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _distinct_words(
-    texts: pa.Array, marks: bytes
+    texts: pa.Array, marks: bytes, known: pa.Array
 ) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
-    """The distinct words, and for each chunk of texts its words as indices, with their bounds."""
+    """The known and then the new words, and per chunk of texts its words' indices and bounds."""
     split = [
         unnest(pc.ascii_split_whitespace(_detach(texts[rows], marks))) for rows in chunks(texts)
     ]
-    encoded = pa.chunked_array([words for words, _ in split]).dictionary_encode()
-    indices = np.concatenate([np.empty(0, np.int32), *(part.indices for part in encoded.chunks)])
-    parts = np.split(indices, np.cumsum([len(words) for words, _ in split])[:-1])
-    distinct = encoded.chunk(0).dictionary if encoded.num_chunks else pa.array([], pa.string())
-    return distinct, [(part, bounds) for part, (_, bounds) in zip(parts, split)]
+    lists = [known, *(words for words, _ in split)]
+    encoded = pa.chunked_array(lists).dictionary_encode()
+    indices = np.concatenate([part.indices for part in encoded.chunks])
+    _, *parts = np.split(indices, np.cumsum([len(words) for words in lists])[:-1])
+    return encoded.chunk(0).dictionary, [(part, bounds) for part, (_, bounds) in zip(parts, split)]
 
 
 def _detach(texts: pa.Array, marks: bytes) -> pa.Array:
@@ -83,7 +84,7 @@ class SubwordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
     A tokenizer that drops white space and splits off punctuation encodes each word on its own, so
-    it is only asked about the distinct words. Any other gets the whole texts.
+    it is only asked about words that the encoder doesn't remember. Any other gets the whole texts.
     """
 
     def __init__(self, vocabulary: str):
@@ -92,6 +93,10 @@ class SubwordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The tokenizer never sees a word twice, so its own cache would only be filled and missed.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
+        self._forget()
         tokens = self._tokenizer.get_vocab()
         self.size = max(tokens.values()) + 1
         self._ends_word = np.zeros(self.size, bool)
@@ -117,8 +122,11 @@ class SubwordEncoder:
         return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
     def _by_word(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        distinct, parts = _distinct_words(texts, self._marks.encode())
-        known, starts, counts = self._encode_distinct(distinct)
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget()
+        distinct, parts = _distinct_words(texts, self._marks.encode(), self._words)
+        self._remember(distinct)
+        known, starts, counts = self._spellings
         lengths = [sums(counts[words], bounds) for words, bounds in parts]
         edges = bounds_of([(part + 1).sum() for part in lengths])
         ids = np.empty(edges[-1], ID_TYPE)
@@ -127,6 +135,17 @@ class SubwordEncoder:
             ids[start:stop] = np.insert(spelled, np.cumsum(part), end_id)
         return ids, np.concatenate(lengths) + 1
 
+    def _forget(self) -> None:
+        """Know only the empty word, which has no ids."""
+        self._words = pa.array([""])
+        self._spellings = np.empty(0, ID_TYPE), np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def _remember(self, words: pa.Array) -> None:
+        """Learn the words that follow the known ones."""
+        ids, starts, counts = self._encode_distinct(words[len(self._words) :])
+        new = ids, starts + len(self._spellings[0]), counts
+        self._words, self._spellings = words, tuple(map(np.concatenate, zip(self._spellings, new)))
+
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and for each word where its own start among them and how many they are."""
         plain = pc.match_substring_regex(words, r"^\pL+$").to_numpy(zero_copy_only=False)

@@ -41,7 +41,8 @@ def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
 
 def as_strings(texts: pa.Array) -> list[str]:
     """The texts in Python. A null text is empty, and bytes that aren't UTF-8 are replaced."""
-    return [text.decode(errors="replace") for text in as_bytes(texts).to_pylist()]
+    encoded = as_bytes(texts).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in encoded]
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

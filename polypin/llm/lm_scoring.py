@@ -21,12 +21,14 @@ from polypin.llm.frames import keyed, text_function, with_fields
 from polypin.llm.kernels.language_model import LanguageModel, ModelShape, Trainer
 from polypin.llm.kernels.subwords import SubwordEncoder, read_vocabulary, text_blocks
 from polypin.llm.kernels.texts import byte_strings, chunks, flat_bytes
+from polypin.sources.tables import estimated_bytes
 from polypin.workspace import stage
 
 Batches = Iterator[pa.RecordBatch]
 
 _ENCODED = "doc bigint, version bigint, doc_id bigint, ids binary"
 _CHUNK_BYTES = 4 << 20
+_TASK_BYTES = 128 << 20
 
 # Windows per step. A small corpus gets small batches, so that it still gives this many steps.
 _LARGEST_BATCH, _SMALLEST_BATCH = 512, 32
@@ -59,7 +61,11 @@ def encode_corpus(documents: DataFrame, tokenizer_file: str | None = None) -> En
             yield from (block[rows] for rows in chunks(block["ids"], _CHUNK_BYTES))
 
     texts = keyed(documents, doc_id=F.col("doc_id").cast("bigint"), text=F.col("text"))
-    return EncodedCorpus(stage(texts.mapInArrow(encode, _ENCODED)), end_id + 1)
+    # A task tokenizes each of its words once, so small input splits are read together.
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(estimated_bytes(documents) // _TASK_BYTES, cores), np.iinfo(np.int32).max)
+    encoded = texts.coalesce(tasks).mapInArrow(encode, _ENCODED)
+    return EncodedCorpus(stage(encoded, group_bytes=_CHUNK_BYTES), end_id + 1)
 
 
 def train_language_model(

@@ -12,10 +12,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from polypin.llm import jobs
+from polypin.llm.kernels import subwords
 from polypin.llm.kernels.subwords import SubwordEncoder, read_vocabulary
 from polypin.llm.packing import BestFitPacker, assemble_sequences, pack_documents
 from tests.llm.corpus import ODD_TEXTS, awkward_corpus, documents_of, sample_database, table
 from tests.support.compare import assert_same, grouped, rows
+from tests.support.frames import failing_once
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +89,16 @@ def test_the_manifest_wastes_hardly_a_sequence(spark, tokenizer):
     expected = pieces_of(tokenizer, table("documents", "doc_id", "text"), 2048)
     assert_same([row[:5] for row in manifest], [(*one[:4], zlib.crc32(one[4])) for one in expected])
     assert len({row[5] for row in manifest}) <= sum(row[3] for row in manifest) / 2048 + 2
+
+
+def test_a_lost_task_packs_alike_whatever_the_order_of_its_rows(spark):
+    documents = awkward_corpus()
+    again = pack_documents(failing_once(documents_of(spark, documents[::-1], 1)), capacity=64)
+    assert_same(rows(again), rows(pack_documents(documents_of(spark, documents, 1), capacity=64)))
+
+
+def test_an_encoder_that_has_to_forget_words_gives_the_same_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(subwords, "_REMEMBERED_WORDS", 200)
+    encoder = SubwordEncoder(read_vocabulary(None))
+    for _, text in awkward_corpus():
+        assert_encodes_like(encoder, tokenizer, [text])
