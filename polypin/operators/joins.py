@@ -42,19 +42,21 @@ def lookup_join(
     return _salted_join(rows, lookup.frame, hot, on, how)
 
 
-def sparse_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str
+) -> DataFrame:
     """A ``lookup_join`` in which most rows find nothing; ``how`` is 'inner', 'left' or 'left_semi'.
 
     A lookup that is too large to broadcast may still fit as one hashed bit per key. Rows whose bit
     isn't set then skip the shuffle.
     """
-    measured = measure(lookup)
+    measured = measure(lookup) if isinstance(lookup, DataFrame) else lookup
     words = settings.broadcast_bytes(rows.sparkSession) // _BYTES_PER_SIEVE_WORD
     if measured.is_small or measured.rows > 64 * words:
         return lookup_join(rows, measured, on, how)
 
     def word_and_bit(frame: DataFrame) -> tuple[Column, Column]:
-        hashed = F.xxhash64(*(frame[key].cast(lookup.schema[key].dataType) for key in on))
+        hashed = F.xxhash64(*(frame[key].cast(measured.frame.schema[key].dataType) for key in on))
         return F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
 
     word, bit = word_and_bit(measured.frame)
