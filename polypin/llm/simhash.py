@@ -23,7 +23,7 @@ _LARGEST_DISTANCE = 4
 
 
 def simhash_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """One row per distinct id and text: its key, ``doc_id``, ``copies`` and 64-bit ``fingerprint``.
+    """One row per distinct id and text: its key, ``doc_id``, 64-bit ``fingerprint`` and ``copies``.
 
     Words are split at ASCII white space, with A to Z lower-cased. A bit is set if it is in the
     XXH64 of more than half the shingles, repeats included. A text with fewer words than a shingle
@@ -34,10 +34,11 @@ def simhash_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFr
     shingle = ", ".join(f"get(words, at + {offset})" for offset in range(shingle_words))
     bits = f"if(size(words) = 0, 0L, xxhash64(concat_ws(' ', {shingle}))) AS hash"
     hashed = words.selectExpr("*", places).selectExpr(*document_key(), "doc_id", "at", bits)
-    # One sum counts two bits, each in its own half.
+    # One sum counts two bits, each in its own half, which one task's shingles can't overflow.
     half = _BITS // 2
     counts = [F.expr(f"sum((hash >> {n}) & {1 << half | 1}L) AS count{n}") for n in range(half)]
-    counted = hashed.groupBy(*document_key(), "doc_id").agg(
+    by_task = hashed.withColumn("task", F.spark_partition_id())
+    counted = by_task.groupBy(*document_key(), "doc_id", "task").agg(
         F.count("*").alias("shingles"), F.count_if(F.col("at") == 0).alias("copies"), *counts
     )
     majority = " | ".join(
@@ -45,7 +46,8 @@ def simhash_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFr
         f" 1L << {bit}, 0L)"
         for bit in range(_BITS)
     )
-    return counted.selectExpr(*document_key(), "doc_id", "copies", f"{majority} AS fingerprint")
+    prints = counted.selectExpr(*document_key(), "doc_id", f"{majority} AS fingerprint", "copies")
+    return prints.groupBy(prints.columns[:-1]).agg(F.sum("copies").alias("copies"))
 
 
 def near_duplicate_groups(
