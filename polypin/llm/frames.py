@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polypin.llm.kernels.texts import CHUNK_BYTES, chunks
-from polypin.operators.joins import lookup_join
+from polypin.operators.joins import sparse_join
 
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -65,7 +65,7 @@ def with_lookup(
     names = {key: unused_name(frame, key) for key in keys}
     found = unused_name(frame, "found")
     values = F.struct(*(column for column in lookup.columns if column not in keys))
-    joined = lookup_join(
+    joined = sparse_join(
         frame.withColumns({names[key]: column for key, column in keys.items()}),
         lookup.select(*(F.col(key).alias(names[key]) for key in keys), values.alias(found)),
         list(names.values()),

@@ -1,4 +1,4 @@
-"""Bringing all occurrences of a repeated window to one task, without shuffling the corpus.
+"""Bringing all occurrences of a repeated window to one task, by moving little but hashes.
 
 Both kinds of passage deduplication share this routing, and differ in how a task finds the repeats.
 
@@ -24,9 +24,9 @@ from polypin import settings
 from polypin.llm.kernels.ragged import merge_spans
 from polypin.llm.kernels.texts import chunks
 from polypin.llm.kernels.winnowing import cut_fragments
-from polypin.operators.joins import lookup_join
+from polypin.operators.joins import lookup_join, sparse_join
 from polypin.operators.sizing import measure
-from polypin.workspace import stage
+from polypin.workspace import stage, staged
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -95,9 +95,9 @@ def _chain_neighbours(batches: Batches) -> Batches:
 
 
 def _repeats(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    fragments = stage(_fragments(texts, search.symbols.read, search.window, search.anchor))
-    shared = fragments.groupBy("anchor").count().where("count > 1").select("anchor")
-    candidates = stage(lookup_join(fragments, shared, ["anchor"], "left_semi"))
+    with staged(_fragments(texts, search.symbols.read, search.window, search.anchor)) as fragments:
+        shared = fragments.groupBy("anchor").count().where("count > 1").select("anchor")
+        candidates = stage(sparse_join(fragments, shared, ["anchor"], "left_semi"))
     first = F.min(F.struct(*_TEXT_KEY, "start", "length", "seed")).alias("first")
     variants = candidates.groupBy(*_VARIANT_KEY).agg(F.count("*").alias("copies"), first)
     variants = stage(variants.select(*_VARIANT_KEY, "copies", "first.*"))
@@ -154,7 +154,7 @@ def _fetch(texts: DataFrame, variants: DataFrame, symbols: Symbols) -> DataFrame
     """Give each variant its ``text``, cut from the place where it first occurs."""
     place = F.struct("digest", "anchor", "seed", "start", "length")
     wanted = variants.groupBy(*_TEXT_KEY).agg(F.collect_list(place).alias("places"))
-    sources = lookup_join(texts, wanted, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
+    sources = sparse_join(texts, wanted, _TEXT_KEY, "inner").dropDuplicates(_TEXT_KEY)
     split = sources.select("doc", "places", symbols.split(F.col("text")).alias("symbols"))
     excerpt = symbols.excerpt(F.col("symbols"), F.col("start") + 1, F.col("length"))
     places = split.select("doc", "symbols", F.inline("places"))

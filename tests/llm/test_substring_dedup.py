@@ -5,12 +5,14 @@ import random
 import pyarrow.compute as pc
 import pytest
 
+from polypin import settings
 from polypin.llm import jobs
 from polypin.llm.kernels.texts import flat_bytes
 from polypin.llm.repeats import RepeatSearch, Symbols, repeated_spans
 from polypin.llm.substring_dedup import remove_repeated_passages
 from tests.llm import corpus
 from tests.support.compare import rows
+from tests.support.frames import failing_once
 
 
 def assert_equals_brute_force(spark, documents, size, **options):
@@ -61,3 +63,10 @@ def test_a_passage_in_every_document_is_not_sent_to_one_shard(spark):
 
 def test_the_report_agrees_with_its_sql(spark):
     corpus.assert_job_agrees_with_sql(spark, jobs.repeated_passages_report)
+
+
+def test_a_corpus_too_large_for_broadcasts_is_sieved_and_survives_lost_tasks(spark, configure):
+    documents = corpus.documents_of(spark, corpus.awkward_corpus(seed=3))
+    expected = rows(remove_repeated_passages(documents))
+    configure(settings.BROADCAST_BYTES, 1000)
+    corpus.assert_rows(remove_repeated_passages(failing_once(documents)), expected)
