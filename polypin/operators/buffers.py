@@ -9,12 +9,14 @@ from polypin.functions.columns import with_computed_once
 from polypin.functions.shapes import RING_TYPE
 from polypin.kernels.arrays import nest, to_positions
 from polypin.kernels.geodesic import WGS84_INVERSE_FLATTENING, WGS84_SEMI_MAJOR_M, travel
+from polypin.sources.tables import spread
 
 CORNERS = 20
 
 # Up to this radius the closed formula is good to a hundredth of a millimetre.
 SHORT_RADIUS_M = 10_000.0
 
+_SITE_BYTES_PER_TASK = 4096
 _SEMI_MINOR_M = WGS84_SEMI_MAJOR_M * (1 - 1 / WGS84_INVERSE_FLATTENING)
 _SECOND_ECCENTRICITY_SQUARED = (WGS84_SEMI_MAJOR_M / _SEMI_MINOR_M) ** 2 - 1
 
@@ -47,7 +49,7 @@ def _with_short_ring(sites: DataFrame, radius_m: float) -> DataFrame:
     ring = f"transform({steps}, step -> struct({wrapped} AS x, lat + degrees({gain}) AS y))"
     terms = (
         # Spark packs narrow rows into few tasks, not knowing how much work each is about to cause.
-        sites.repartition(sites.sparkSession.sparkContext.defaultParallelism)
+        spread(sites, _SITE_BYTES_PER_TASK)
         .selectExpr(
             "*",
             "radians(lat) AS _phi",
