@@ -17,9 +17,6 @@ from polypin.llm.kernels.texts import as_strings, byte_strings, chunks, flat_byt
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# So much text is worked on at once.
-BLOCK_BYTES = 32 << 20
-
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 800_000
@@ -36,12 +33,14 @@ def read_vocabulary(path: str | None) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``BLOCK_BYTES`` in their column ``text``."""
+def text_blocks(
+    batches: Iterator[pa.RecordBatch], block_bytes: int = 32 << 20
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``block_bytes`` in their column ``text``."""
     held, size = [], 0
     for batch in batches:
-        for rows in chunks(batch["text"], BLOCK_BYTES):
-            if held and size + batch[rows].nbytes > BLOCK_BYTES:
+        for rows in chunks(batch["text"], block_bytes):
+            if held and size + batch[rows].nbytes > block_bytes:
                 yield _drained(held)
                 size = 0
             held.append(batch[rows])

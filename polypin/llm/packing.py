@@ -6,6 +6,7 @@ is better than first", 2001). Every task tokenizes and packs its own rows, so no
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,10 @@ from polypin.llm.kernels.texts import byte_strings
 _PIECES = """
     doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, offset bigint,
     ids binary"""
+
+# Text is tokenized in blocks, and the pieces of several blocks wait for the packer together.
+_BLOCK_BYTES = 8 << 20
+_BLOCKS_AHEAD = 5
 _IDS_PER_BATCH = 1 << 20
 _SEQUENCES_PER_TASK = 1 << 32
 
@@ -83,8 +88,8 @@ def pack_documents(
     ``offset`` (in the sequence, without gaps) and ``ids`` (little-endian unsigned 32-bit numbers).
     Other input columns are left out. Repeated rows and rows with null ids are packed like any.
 
-    A task offers the pieces of each block of text that it tokenizes to its packer longest first,
-    which leaves little room unused. Ties go by id, so a task that is run again packs alike.
+    A task offers the pieces of up to 40 MB of text to its packer longest first, which leaves little
+    room unused. Ties go by id, so a task that is run again packs alike.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("A packer needs at least one open bin with at least one place.")
@@ -92,41 +97,53 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer = SubwordEncoder(vocabulary), BestFitPacker(capacity, open_bins)
-        for block in text_blocks(batches):
-            ids, bounds = encoder.encode(block["text"], end_id)
-            yield from _with_ids(_placed_pieces(block, np.diff(bounds), packer, capacity), ids)
+        pieces = (
+            _cut(block, *encoder.encode(block["text"], end_id), capacity)
+            for block in text_blocks(batches, _BLOCK_BYTES)
+        )
+        while waiting := list(islice(pieces, _BLOCKS_AHEAD)):
+            yield from _placed(pa.Table.from_batches(waiting), packer)
+            waiting.clear()
 
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
     ordered = rows.sortWithinPartitions("doc_id", "text")
     return ordered.withColumn("task", F.spark_partition_id()).mapInArrow(pack, _PIECES)
 
 
-def _placed_pieces(
-    block: pa.RecordBatch, id_counts: np.ndarray, packer: BestFitPacker, capacity: int
-) -> pa.RecordBatch:
-    piece_counts = -(-id_counts // capacity)
+def _cut(block: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, size: int) -> pa.RecordBatch:
+    """The pieces of a block's documents."""
+    id_counts = np.diff(bounds)
+    piece_counts = -(-id_counts // size)
     row, piece = np.repeat(np.arange(len(block)), piece_counts), ranges(0, piece_counts)
-    lengths = np.minimum(id_counts[row] - piece * capacity, capacity)
-    longest_first = np.argsort(-lengths, kind="stable")
-    places = np.empty((len(lengths), 2), np.int64)
-    places[longest_first] = [packer.place(length) for length in lengths[longest_first].tolist()]
+    lengths = np.minimum(id_counts[row] - piece * size, size)
     return pa.record_batch(
         {
             "doc_id": block["doc_id"].take(row),
             "piece": piece.astype(np.int32),
-            "start": piece * capacity,
+            "start": piece * size,
             "length": lengths,
-            "sequence_id": block["task"][0].as_py() * _SEQUENCES_PER_TASK + places[:, 0],
-            "offset": places[:, 1],
+            "task": block["task"].take(row),
+            "ids": byte_strings(ids, bounds_of(lengths) * ids.itemsize),
         }
     )
 
 
-def _with_ids(pieces: pa.RecordBatch, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    bounds = bounds_of(pieces["length"].to_numpy())
-    column = byte_strings(ids, bounds * ids.itemsize)
-    for rows in portions(bounds, _IDS_PER_BATCH):
-        yield pieces[rows].append_column("ids", column[rows])
+def _placed(pieces: pa.Table, packer: BestFitPacker) -> Iterator[pa.RecordBatch]:
+    """The pieces with their sequences and offsets, in batches of bounded size."""
+    lengths = pieces["length"].to_numpy()
+    longest_first = np.argsort(-lengths, kind="stable")
+    places = np.empty((len(lengths), 2), np.int64)
+    places[longest_first] = [packer.place(length) for length in lengths[longest_first].tolist()]
+    placed = pa.table(
+        {
+            **{name: pieces[name] for name in ("doc_id", "piece", "start", "length")},
+            "sequence_id": pieces["task"][0].as_py() * _SEQUENCES_PER_TASK + places[:, 0],
+            "offset": places[:, 1],
+            "ids": pieces["ids"],
+        }
+    )
+    for rows in portions(bounds_of(lengths), _IDS_PER_BATCH):
+        yield from placed[rows].to_batches()
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
