@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from polypin import settings
 from polypin.llm.frames import ascii_lower, document_key, keyed, words_of
 from polypin.operators.graph import connected_components
-from polypin.operators.joins import lookup_join
+from polypin.operators.joins import lookup_join, sparse_join
 from polypin.operators.sizing import measure
 from polypin.workspace import checkpoint, stage
 
@@ -73,15 +73,17 @@ def drop_near_duplicates(
 
     Ties on the id go by a hash of the text. Of rows with equal id and text, any one stays.
     """
-    rank = F.struct(F.col("doc_id").isNull(), *document_key(), "copies")
-    groups = _grouped(documents, shingle_words, max_distance, crowd).groupBy("group")
-    firsts = groups.agg(F.min(rank).alias("first")).select("first.*")
-    survivors = measure(firsts.select(*document_key(), "copies"), copies=F.max("copies"))
-    rows = keyed(documents, row=F.struct("*"))
-    kept = lookup_join(rows, survivors, list(document_key()))
-    if (survivors.figures["copies"] or 0) > 1:
-        repeated = kept.where("copies > 1").dropDuplicates(list(document_key()))
-        kept = kept.where("copies = 1").union(repeated)
+    key, grouped = list(document_key()), _grouped(documents, shingle_words, max_distance, crowd)
+    rank = F.struct(F.col("doc_id").isNull(), *key)
+    groups = grouped.groupBy("group").agg(F.min(rank).alias("first"), F.sum("copies").alias("rows"))
+    judged = lookup_join(grouped, groups.where("rows > 1"), ["group"])
+    verdicts = judged.select(*key, "copies", (rank == F.col("first")).alias("stays"))
+    # Only the rows that can't simply stay are looked up, so most of the corpus is left alone.
+    surplus = measure(verdicts.where("NOT stays OR copies > 1"), repeats=F.count_if("stays"))
+    rows = sparse_join(keyed(documents, row=F.struct("*")), surplus, key, "left")
+    kept = rows.where("stays IS NULL")
+    if surplus.figures["repeats"]:
+        kept = kept.union(rows.where("stays").dropDuplicates(key))
     return kept.select("row.*")
 
 
@@ -111,7 +113,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, crowd: int = 32) -
         F.count("*").alias("size"), F.bit_or("sides").alias("sides")
     )
     useful = buckets.where("size > 1 AND sides = 3").select("signature", "size")
-    members = measure(lookup_join(signatures, useful, ["signature"]), size=F.max("size"))
+    members = measure(sparse_join(signatures, useful, ["signature"], "inner"), size=F.max("size"))
 
     few = members.frame.where(F.col("size") <= crowd)
     one = few.where("sides & 1 > 0").selectExpr("signature", "sides", "fingerprint AS a")
