@@ -36,7 +36,9 @@ class SelfAttention:
             scores.clip(max=LARGEST_LOGIT, out=scores)
         self._shares = shares = np.exp(scores, out=scores)
         shares *= mask
-        shares /= _column_sums(shares) + _TINY
+        totals = _column_sums(shares)
+        totals += _TINY
+        shares /= totals
         self._values = _times(states, weights["value"])
         summed = _swapped(shares) @ self._values
         summed += _times(states, weights["own"])
@@ -46,10 +48,14 @@ class SelfAttention:
     def backward(self, hidden_slope: np.ndarray, slopes: Matrices) -> None:
         """Pass the slope of the hidden units on to the weights."""
         weights, states, shares = self._weights, self._states, self._shares
-        summed_slope = hidden_slope - hidden_slope * np.square(self._hidden)
+        summed_slope = np.square(self._hidden)
+        np.subtract(1, summed_slope, out=summed_slope)
+        summed_slope *= hidden_slope
         score_slope = self._values @ _swapped(summed_slope)
         score_slope *= shares
-        score_slope -= shares * _column_sums(score_slope)
+        mean_slope = _column_sums(score_slope)
+        mean_slope *= shares
+        score_slope -= mean_slope
         query_slope = _swapped(score_slope) @ states
         slopes["query"] += _rows(query_slope).T @ _rows(states)
 
@@ -87,10 +93,10 @@ class ClassSoftmax:
         shape = (len(hidden) + 1, hidden.shape[1])
         hidden_slopes = {name: np.empty(shape, hidden.dtype) for name in ("classes", "members")}
         for name, rows, places, errors, totals, at in self._softmaxes(hidden):
-            errors /= totals
+            errors *= np.reciprocal(totals, out=totals)
             errors.ravel()[at] -= 1
             slopes[name][rows] += errors.dot(hidden[places])
-            errors.T.dot(self._weights[name][rows], out=hidden_slopes[name][places])
+            np.matmul(errors.T, self._weights[name][rows], out=hidden_slopes[name][places])
         total, more = hidden_slopes.values()
         total[-1] = more[-1] = 0
         total += more
@@ -132,7 +138,7 @@ def _rows(matrices: np.ndarray) -> np.ndarray:
 
 
 def _times(matrices: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return _rows(matrices).dot(np.ascontiguousarray(weights)).reshape(*matrices.shape[:-1], -1)
+    return (_rows(matrices) @ np.ascontiguousarray(weights)).reshape(*matrices.shape[:-1], -1)
 
 
 def _column_sums(squares: np.ndarray) -> np.ndarray:
