@@ -3,6 +3,7 @@
 Weights and their slopes are dictionaries of matrices. A ``backward`` adds to the slopes.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,22 @@ _TINY = 1e-37
 _PLACES_AT_ONCE = 1024
 
 
+class Exponential:
+    """``power(x * factor)`` is ``exp(x)``. Powers of two are faster where numpy vectorises them."""
+
+    def __init__(self):
+        targets = np.lib.introspect.opt_func_info("exp2", "float32").get("exp2", {}).values()
+        vectorised = any(not target["current"].startswith("baseline") for target in targets)
+        self.power, self.factor = (np.exp2, 1 / math.log(2)) if vectorised else (np.exp, 1.0)
+
+    def __reduce__(self):
+        """Choose again on the machine that receives it."""
+        return type(self), ()
+
+
+_EXP = Exponential()
+
+
 def causal_mask(context: int) -> np.ndarray:
     """By attended and attending place: 0 for a later place, and else falling with the distance."""
     distance = np.arange(context) - np.arange(context)[:, None]
@@ -31,10 +48,10 @@ class SelfAttention:
         self._weights, self._tokens, self._hidden = weights, tokens, out
         self._states = states = weights["embedding"].take(tokens, axis=0)
         states += weights["position"]
-        scores = states @ (np.asfortranarray(weights["query"]) @ _swapped(states))
-        if scores.max() > LARGEST_LOGIT:
-            scores.clip(max=LARGEST_LOGIT, out=scores)
-        self._shares = shares = np.exp(scores, out=scores)
+        scores = states @ (_for_logits(weights["query"]) @ _swapped(states))
+        if scores.max() > LARGEST_LOGIT * _EXP.factor:
+            scores.clip(max=LARGEST_LOGIT * _EXP.factor, out=scores)
+        self._shares = shares = _EXP.power(scores, out=scores)
         shares *= mask
         totals = _column_sums(shares)
         totals += _TINY
@@ -106,11 +123,11 @@ class ClassSoftmax:
         """Per block of places: the matrix and its rows, the places, their odds by row and place,
         the odds' totals, and the targets' flat indices in the odds."""
         for name, blocks in (("classes", self._class_blocks()), ("members", self._member_blocks())):
-            weights = np.asfortranarray(self._weights[name])
+            weights = _for_logits(self._weights[name])
             ones = np.ones(len(weights), weights.dtype)
             for rows, places, at in blocks:
                 odds = weights[rows] @ hidden[places].T
-                np.exp(odds, out=odds)
+                _EXP.power(odds, out=odds)
                 yield name, rows, places, odds, ones[rows].dot(odds), at
 
     def _class_blocks(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
@@ -129,6 +146,11 @@ class ClassSoftmax:
                 yield slice(low, high), slice(start, stop), at[start:stop]
 
 
+def _for_logits(weights: np.ndarray) -> np.ndarray:
+    """The weights scaled for ``_EXP``, in the order that is multiplied fastest with a transpose."""
+    return np.asfortranarray(weights * _EXP.factor)
+
+
 def _swapped(matrices: np.ndarray) -> np.ndarray:
     return matrices.transpose(0, 2, 1)
 
