@@ -1,7 +1,7 @@
 """Gradient-boosted trees that are fitted by aggregations and applied as one column expression.
 
 Features are binned at their quantiles, and rows with equal bins are counted together. Each level of
-each tree then takes one aggregation, of which only a histogram per node reaches the driver.
+each tree then takes one aggregation, of which only a histogram per node is collected.
 """
 
 import math

@@ -38,6 +38,9 @@ def find_contamination(
     as sorted strings; a null id is not listed) and ``contaminated``: whether there are hits, and
     they are at least one in ``one_in`` words.
 
+    Every row comes back once, repeated ones too, and an empty table stays empty. A null text has no
+    words, and a long one is searched whole. The added columns replace any of their names.
+
     A benchmark of more than ``block_bytes`` is searched in blocks of about that size, with one pass
     over the corpus for each.
     """

@@ -29,7 +29,8 @@ def fingerprint_texts(
 
     The terms of a ``text`` are its lower-cased words, split at ASCII white space, and a term weighs
     as much as it occurs. Texts without words, null too, are like each other and nothing else. Rows
-    with equal or null keys each get their own fingerprint.
+    with equal or null keys each get their own fingerprint, repeated rows too. A long text counts
+    as a whole, other columns are left out, and an empty table stays empty.
 
     Only samples are shuffled, and not even those if the rows are partitioned by one of the keys.
     """

@@ -22,7 +22,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     keeps its spacing.
 
     No HTML is an error: missing tags are implied and stray ones ignored. A null page has an empty
-    text, and a page without a title a null one.
+    text, and a page without a title a null one. A long page is rendered whole. Every row comes back
+    once, an empty table stays empty, and the added columns replace any of their names.
     """
     return with_fields(pages, text_function(_render_pages, "title: string, text: string")("html"))
 

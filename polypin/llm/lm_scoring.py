@@ -48,7 +48,10 @@ class EncodedCorpus:
 
 
 def encode_corpus(documents: DataFrame, tokenizer_file: str | None = None) -> EncodedCorpus:
-    """Tokenize every row's text, with A to Z lower-cased, and close it with an id of its own."""
+    """Tokenize every row's text, with A to Z lower-cased, and close it with an id of its own.
+
+    A long text is kept whole. Columns other than ``doc_id`` and ``text`` are left out.
+    """
     vocabulary = read_vocabulary(tokenizer_file)
     end_id = SubwordEncoder(vocabulary).size
 
@@ -97,6 +100,7 @@ def score_corpus(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
 
     Each subword and the end are scored once, in overlapping windows, so that all but the first few
     of a text have at least the overlap as their context. A null or empty text is just the end.
+    Repeated rows and rows with null ids each come back, and an empty corpus gives no rows.
     """
     score = text_function(partial(_score, model), "n_subwords: bigint, score: double", _CHUNK_BYTES)
     return with_fields(corpus.rows, score("ids")).drop("ids")

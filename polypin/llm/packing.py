@@ -86,7 +86,8 @@ def pack_documents(
     longer one is cut, into pieces of ``capacity`` ids and a rest. The columns are ``doc_id``,
     ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, ``sequence_id``,
     ``offset`` (in the sequence, without gaps) and ``ids`` (little-endian unsigned 32-bit numbers).
-    Other input columns are left out. Repeated rows and rows with null ids are packed like any.
+    Other input columns are left out. Repeated rows and rows with null ids are packed like any, and
+    an empty table gives no pieces.
 
     A task offers the pieces of up to 40 MB of text to its packer longest first, which leaves little
     room unused. Ties go by id, so a task that is run again packs alike.

@@ -58,6 +58,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that links lead to. Texts without words are linked like any.
     Rows with null ids carry links too; a group of only such rows has a null ``component_id``.
+    Repeated rows each come back, a long text counts as a whole, and an empty table stays empty.
     """
     grouped = _grouped(documents, shingle_words, max_distance, crowd)
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -71,7 +72,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``: that with the smallest id, nulls last.
 
-    Ties on the id go by a hash of the text. Of rows with equal id and text, any one stays.
+    Ties on the id go by a hash of the text. Of rows with equal id and text, any one stays. The
+    columns are those of the input.
     """
     key, grouped = list(document_key()), _grouped(documents, shingle_words, max_distance, crowd)
     rank = F.struct(F.col("doc_id").isNull(), *key)

@@ -49,6 +49,8 @@ def remove_repeated_passages(
 
     Added are ``n_words``, ``n_removed``, ``removed`` (the maximal spans, counted in words) and
     ``kept``: the text without those words and the white space after them, null for a null text.
+    They replace any columns of their names. Every row comes back once, a long text is searched
+    whole, and an empty table stays empty.
 
     A task compares about ``shard_words`` words at most, and anchors with more than ``crowd``
     variants are split over tasks. Neither changes the result.

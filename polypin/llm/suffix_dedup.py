@@ -55,6 +55,9 @@ def remove_repeated_bytes(
     ``removed`` (the maximal byte spans) and ``kept``, which is binary, since a cut may split a
     character.
 
+    Every row comes back once, whatever its id, and an empty table stays empty. A null text is
+    empty, and a long one is searched whole. The added columns replace any of their names.
+
     A shard has up to about ``shard_bytes``. Each of a task's arrays and queues holds at most
     ``memory_bytes`` and spills beyond that: to the shared folder, which executors must then have
     mounted, or else to the mounted folder that ``spark.polypin.spillFolder`` names. Anchors with

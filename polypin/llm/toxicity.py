@@ -74,7 +74,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The spans are the runs of words that are more likely tagged than not, from ``start`` up to
     ``stop`` in code points. The score follows from the expected number of tagged words and their
-    share of all words. A text without words scores 0.
+    share of all words.
+
+    A text without words, null too, scores 0, and a long one is tagged whole. Every row comes back
+    once, an empty table stays empty, and the added columns replace any of their names.
     """
     tag = text_function(partial(_tag, model), f"score: double, toxic_spans: {SPANS_TYPE}")
     return with_fields(documents, tag("text"))

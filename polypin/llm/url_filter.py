@@ -78,7 +78,10 @@ def judge_urls(
 
     ``rule`` is the host and path of the longest rule that fits, and null if none does. Of equally
     long rules, the first listed wins. Without a rule, the verdict is 'block' if the model's score
-    is above ``threshold``, else 'allow'. A null URL is judged as an empty one.
+    is above ``threshold``, else 'allow'.
+
+    Every row comes back once, repeated ones too, and an empty table stays empty. A null URL is
+    judged as an empty one, and a long one as a whole. The added columns replace any of their names.
     """
     features = unused_name(pages, "features")
     scored = _with_features(pages, model.suffixes, model.block_rate, features).withColumns(
