@@ -4,7 +4,8 @@ Toxic documents, near duplicates, repeated passages and documents with benchmark
 that order, and the rest is packed. Each stage is a function of ``(spark, docs, sf_dir)``, where
 ``sf_dir`` is the database with ``labels`` and ``benchmark``. All but the last return the columns
 that they were given, whichever those are. A null text counts as empty, and no stage drops a row for
-a null in any column.
+a null in any column. Long texts are judged whole, repeated rows become one among the near
+duplicates, and an empty table stays empty.
 """
 
 import argparse
