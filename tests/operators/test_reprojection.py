@@ -23,6 +23,7 @@ def projected(base, name, **parameters):
 
 CLARKE = geographic("6378206.4,294.9786982")
 CONE = {"standard_parallel_1": 33, "standard_parallel_2": 45, "latitude_of_origin": 23}
+MIRRORED_CONE = {name: -latitude for name, latitude in CONE.items()}
 
 # The .prj text, a position in that system, and its conversion, longitude and latitude.
 EXAMPLES = [
@@ -41,6 +42,11 @@ EXAMPLES = [
         (1_894_410.9, 1_564_649.5),
         ("approximate", -75.0, 35.0),
     ),
+    (
+        projected(CLARKE, "Lambert_Conformal_Conic_2SP", central_meridian=-96, **MIRRORED_CONE),
+        (1_894_410.9, -1_564_649.5),
+        ("approximate", -75.0, -35.0),
+    ),
     (
         projected(WGS84, "Mercator_Auxiliary_Sphere"),
         (-11_169_055.58, 2_800_000.0),
