@@ -72,19 +72,28 @@ def encode_corpus(documents: DataFrame, tokenizer_file: str | None = None) -> En
 
 
 def train_language_model(
-    corpus: EncodedCorpus, shape: ModelShape = ModelShape(), *, phases: int = 4, rate: float = 0.02
+    corpus: EncodedCorpus,
+    shape: ModelShape = ModelShape(),
+    *,
+    phases: int = 4,
+    rate: float = 0.02,
+    task_tokens: int = 64_000_000,
 ) -> LanguageModel:
     """Fit a model in one pass over all of the corpus, with a learning rate that falls by phase.
 
     The counts of all subwords decide the model's tokens and classes, and are where it starts. An
     empty corpus gives every id the same probability.
+
+    A large corpus gets a task for about every ``task_tokens`` tokens, as far as its stored splits
+    allow, so a lost executor costs the same small amount of training at any size.
     """
     texts = corpus.rows.select("ids")
     counts = _summed(texts.mapInArrow(partial(_count_ids, corpus.id_count), "values array<double>"))
     model = LanguageModel(counts if len(counts) else np.zeros(corpus.id_count), shape)
     steps = counts.sum() / shape.context / _WANTED_STEPS
     cores = corpus.rows.sparkSession.sparkContext.defaultParallelism
-    trainers = int(np.clip(steps / _LARGEST_BATCH, 1, cores))
+    needed = math.ceil(counts.sum() / max(phases, 1) / task_tokens)
+    trainers = max(int(np.clip(steps / _LARGEST_BATCH, 1, cores)), needed)
     batch = int(np.clip(steps, _SMALLEST_BATCH, _LARGEST_BATCH))
     for phase in range(phases):
         share = corpus.rows.where(F.pmod(F.xxhash64("doc", "version"), F.lit(phases)) == phase)

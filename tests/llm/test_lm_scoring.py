@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from polypin.llm.frames import keyed
 from polypin.llm.kernels.language_model import LanguageModel, ModelShape, Pass, Windows
 from polypin.llm.lm_scoring import encode_corpus, score_corpus, train_language_model
 from polypin.llm.unigrams import unigram_scores
+from polypin.workspace import stage
 from tests.llm import corpus
 from tests.support.compare import assert_same, rows
 
@@ -92,6 +94,20 @@ def test_a_score_depends_on_the_text_alone(spark):
     assert all(-math.inf < score < 0 for score in scores.values())
 
 
+def test_many_small_training_tasks_still_learn_the_order_of_words(spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    documents = [(doc, "one two three four " * 200) for doc in range(60)]
+    encoded = encode_corpus(corpus.documents_of(spark, documents))
+    encoded = replace(encoded, rows=stage(encoded.rows.repartition(12)))
+    model = train_language_model(encoded, phases=2, task_tokens=3000)
+    assert not np.array_equal(model.weights, train_language_model(encoded, phases=2).weights)
+
+    texts = enumerate(["one two three four " * 20, "four three two one " * 20])
+    scored = score_corpus(encode_corpus(corpus.documents_of(spark, texts)), model)
+    scores = dict(rows(scored.select("doc_id", "score")))
+    assert scores[0] > scores[1] + 10
+
+
 def test_the_report_learns_what_holds_for_held_out_documents(spark):
     documents = corpus.table("documents", "doc_id", "text")
     training = [row for row in documents if zlib.crc32(str(row[0]).encode()) % 7 != 2]
