@@ -3,18 +3,36 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyarrow import fs
 
 _QUALIFIED = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.S)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+
+# By scheme, how the names of the Hadoop settings start that ``Files`` follows.
+SETTING_PREFIXES = {"hdfs": "dfs.", **dict.fromkeys(_S3_SCHEMES, "fs.s3a.")}
+
+# Hadoop's settings for S3, and what Arrow calls them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
 
 class Files:
-    """Access by qualified Hadoop path, keeping one connection per file system."""
+    """Access by qualified Hadoop path, keeping one connection per file system.
 
-    def __init__(self) -> None:
-        self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
+    Connections to HDFS and S3 follow the Hadoop ``settings``. Whatever these leave open, Arrow
+    takes from the environment.
+    """
+
+    def __init__(self, settings: Mapping[str, str] | None = None) -> None:
+        self._settings = dict(settings or {})
+        self._roots: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
 
     def read(self, path: str, offset: int, length: int) -> bytes:
         """Up to ``length`` bytes from ``offset``; fewer if the file ends before."""
@@ -42,9 +60,33 @@ class Files:
 
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         parts = _QUALIFIED.fullmatch(path)
-        scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-        root = f"{scheme}://{parts['authority'] or ''}/"
+        root = parts["scheme"], parts["authority"] or ""
         if root not in self._roots:
-            self._roots[root] = fs.FileSystem.from_uri(root)
+            self._roots[root] = self._connect(*root)
         filesystem, prefix = self._roots[root]
         return filesystem, prefix.rstrip("/") + parts["path"]
+
+    def _connect(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+        """A file system, and what its paths start with."""
+        if scheme in _S3_SCHEMES:
+            return fs.S3FileSystem(**self._s3_options(authority)), authority
+        if scheme == "hdfs":
+            host, _, port = authority.partition(":")
+            return fs.HadoopFileSystem(host, int(port or 0), extra_conf=self._settings), ""
+        return fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+
+    def _s3_options(self, bucket: str) -> dict[str, str | bool]:
+        """As in Hadoop, a bucket's own setting comes before the general one."""
+
+        def setting(name: str) -> str:
+            general = self._settings.get(f"fs.s3a.{name}", "")
+            return self._settings.get(f"fs.s3a.bucket.{bucket}.{name}", general)
+
+        options = {option: setting(name) for name, option in _S3_OPTIONS.items() if setting(name)}
+        if setting("connection.ssl.enabled").lower() == "false":
+            options["scheme"] = "http"
+        if "endpoint_override" in options:
+            options["force_virtual_addressing"] = setting("path.style.access").lower() != "true"
+        elif "region" not in options:
+            options["region"] = fs.resolve_s3_region(bucket)
+        return options

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from polypin import workspace
 from polypin.functions import shapes
 from polypin.kernels.arrays import read_shapes
-from polypin.kernels.files import Files
+from polypin.kernels.files import SETTING_PREFIXES, Files
 from polypin.kernels.shapefile_format import LONGEST_TEXT_BYTES, Field, write_geometry, write_table
 from polypin.operators.joins import lookup_join
 from polypin.operators.sizing import measure
@@ -59,6 +59,7 @@ def write_shapefiles(
         raise ValueError("A shapefile needs at least one attribute.")
     fields, texts = zip(*map(_as_field, attributes))
     root = _own_folder(layer.sparkSession, path)
+    files = files_for(layer.sparkSession, root)
 
     folder = F.array(F.col(folder_by).cast("string")) if folder_by else F.array(F.lit(""))
     rows = workspace.stage(layer.select(folder.alias("_folder"), *texts, "shape"))
@@ -76,7 +77,6 @@ def write_shapefiles(
         stem = stem_of(*(value.as_py() for value in key))
         shp, shx = write_geometry(read_shapes(records["shape"].combine_chunks()))
         dbf = write_table(fields, [records[name].to_pylist() for name in names])
-        files = Files()
         for part, content in zip(PARTS, (shp, shx, dbf, WGS84_PRJ.encode())):
             files.write(f"{root}/{stem}.{part}", content)
         return pa.table({"file_stem": [stem], "records": [len(records)]})
@@ -91,9 +91,9 @@ def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     Both names are encoded by ``path_segment``; ``url_decode`` gives them back.
     """
     root = _own_folder(deliveries.sparkSession, path)
+    files = files_for(deliveries.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = Files()
         for batch in batches:
             for row in batch.to_pylist():
                 stem = f"{root}/{path_segment(row['layer'])}/{path_segment(row['file_stem'])}"
@@ -106,6 +106,12 @@ def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     contents.mapInArrow(write, "file_stem string").write.format("noop").mode("append").save()
 
 
+def files_for(spark: SparkSession, root: str) -> Files:
+    """File access for tasks, with the session's settings for the file system of ``root`` alone."""
+    prefix = SETTING_PREFIXES.get(root.partition(":")[0])
+    return Files(workspace.hadoop_settings(spark, prefix) if prefix else None)
+
+
 def _stem(folder: list[str | None], number: int, in_folder: bool) -> str:
     return f"{path_segment(folder[0])}/" * in_folder + f"part-{number:05d}"
 

@@ -117,6 +117,12 @@ def resolved(spark: SparkSession, path: str) -> str:
     return filesystem.resolvePath(location).toString()
 
 
+def hadoop_settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The Hadoop settings whose names start with ``prefix``, as Spark's own writers get them."""
+    found = spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix(prefix)
+    return {prefix + name: value for name, value in found.items()}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Write an empty file at ``path``, and its folders where they are missing."""
     filesystem, location = _locate(spark, path)
