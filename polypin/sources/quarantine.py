@@ -23,6 +23,7 @@ def save_with_quarantine(rows: DataFrame, accepted: Column, path: str) -> DataFr
 def set_aside(rows: DataFrame, path: str, what: str) -> int:
     """Save rows that were left out, replacing an earlier list, and log and return their number."""
     written = Observation()
-    replacing(rows.observe(written, F.count("*").alias("rows")), path).parquet(path)
+    with replacing(rows.observe(written, F.count("*").alias("rows")), path) as writer:
+        writer.parquet(path)
     log.info("Set aside %d %s in %s.", written.get["rows"], what, path)
     return written.get["rows"]

@@ -120,7 +120,8 @@ def write_tsv(
         if field.name not in folder_by
     ]
     lines = frame.select(F.concat_ws("\t", *cells).alias("value"), *folder_by)
-    replacing(lines, path, folder_by).text(path)
+    with replacing(lines, path, folder_by) as writer:
+        writer.text(path)
 
 
 def read_tsv(

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FINISHED_MARKER = "_FINISHED"
+OUTPUT_MARKER = "_POLYPIN"
 
 # How the files and sub-folders of a write are named, finished or not.
 _OUTPUT_NAME = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
 
+# Where Spark's committers keep the files of a write until it is finished.
+_PENDING_NAMES = ("_temporary", "__magic", ".spark-staging-")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -47,23 +51,32 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def replacing(frame: DataFrame, path: str, folder_by: Sequence[str] = ()) -> DataFrameWriter:
+@contextmanager
+def replacing(
+    frame: DataFrame, path: str, folder_by: Sequence[str] = ()
+) -> Iterator[DataFrameWriter]:
     """A writer that replaces an earlier output at ``path``, but refuses any other folder.
 
-    Each value of the columns ``folder_by`` gets a sub-folder such as ``res=5``.
+    Outputs are marked, so a table that another program wrote, such as an input, is never taken for
+    one. Each value of the columns ``folder_by`` gets a sub-folder such as ``res=5``.
     """
     if not _holds_only_output(frame.sparkSession, path):
         raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced.")
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*folder_by)
+    try:
+        yield writer.partitionBy(*folder_by)
+    finally:
+        touch(frame.sparkSession, f"{path}/{OUTPUT_MARKER}")
 
 
 def _holds_only_output(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is missing, empty, marked, or left by a write that was killed."""
     filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location) or exists(spark, f"{path}/_SUCCESS"):
+    if not filesystem.exists(location) or exists(spark, f"{path}/{OUTPUT_MARKER}"):
         return True
-    names = (entry.getPath().getName() for entry in filesystem.listStatus(location))
-    return all(_OUTPUT_NAME.match(name) for name in names)
+    names = [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+    unfinished = not names or any(name.startswith(_PENDING_NAMES) for name in names)
+    return unfinished and "_SUCCESS" not in names and all(map(_OUTPUT_NAME.match, names))
 
 
 def save_table(
@@ -74,7 +87,8 @@ def save_table(
     Row groups of ``group_bytes`` let several tasks read what one has written.
     """
     options = {"parquet.block.size": group_bytes} if group_bytes else {}
-    replacing(frame, path, folder_by).options(**options).parquet(path)
+    with replacing(frame, path, folder_by) as writer:
+        writer.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

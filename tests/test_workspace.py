@@ -19,6 +19,24 @@ def test_only_an_earlier_output_is_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("marks_success", [True, False])
+def test_another_programs_table_is_not_replaced(spark, tmp_path, marks_success):
+    path, setting = str(tmp_path / "input"), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    spark.range(5).write.option(setting, marks_success).parquet(path)
+    with pytest.raises(FileExistsError, match="not replaced"):
+        workspace.save_table(spark.range(3), path)
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_a_write_can_follow_a_killed_and_a_failed_one(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "part-00000.parquet").touch()
+    with pytest.raises(Exception, match="stopped"):
+        failing = spark.range(3).selectExpr("int(raise_error('stopped')) AS id")
+        workspace.save_table(failing, str(tmp_path))
+    assert workspace.save_table(spark.range(3), str(tmp_path)).count() == 3
+
+
 def test_a_rerun_leaves_no_stale_sub_folder(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for count in (3, 1):
