@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polypin.concurrency import concurrently
-from polypin.functions import shapes
 from polypin.functions.columns import typed_or_null
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.geocoding import geocode, match_polygons, recover_records, stored_polygons
 from polypin.operators.joins import lookup_join
+from polypin.operators.sizing import Measured, measure
 from polypin.plans import inputs, layers
+from polypin.plans.protection import Outlines, per_listing
 from polypin.registry import job
 from polypin.sources import shapefiles
-from polypin.sources.layers import load_layer, parse_outlines
+from polypin.sources.layers import load_layer
 from polypin.sources.quarantine import set_aside
 from polypin.sources.results import read_result, result_columns, save_result
 from polypin.sources.tables import read_table
@@ -158,21 +159,19 @@ def geocode_protected_areas(
 ) -> DataFrame:
     """Save the table ``pairs`` of protected areas and the records inside them.
 
-    The layer may be as large as the records. Areas whose outline can't be read are listed in
-    ``unreadable``.
+    The layer may be as large as the records. An outline is tested once, however many areas have it.
+    Areas whose outline can't be read are listed in ``unreadable``.
     """
     folder = output_folder(spark, output, "protected-records")
-    parsed = parse_outlines(inputs.protected_areas(spark, database))
-    judged = parsed.withColumn("shape", F.when(shapes.readable(), F.col("shape")))
-    areas = checkpoint(judged.withColumn("wkt", F.expr("if(shape IS NULL, wkt, NULL)")))
-    layer = areas.where("shape IS NOT NULL").select("area_id", "designation", "iso3", "shape")
-    unreadable = areas.where("shape IS NULL").drop("shape")
-    index, _ = concurrently(
-        spark,
-        lambda: PolygonIndex(layer),
-        lambda: set_aside(unreadable, f"{folder}/unreadable", "areas with unreadable outlines"),
-    )
-    pairs = index.pairs(inputs.records(spark, database, "occurrence_id"))
+    outlines = Outlines(spark, database)
+
+    def sort_out_listings() -> Measured:
+        set_aside(outlines.unreadable(), f"{folder}/unreadable", "areas with unreadable outlines")
+        return measure(outlines.listings("designation", "iso3").where("outline IS NOT NULL"))
+
+    index, listings = concurrently(spark, lambda: PolygonIndex(outlines.layer), sort_out_listings)
+    covered = index.pairs(inputs.records(spark, database, "occurrence_id"))
+    pairs = per_listing(covered.select("occurrence_id", "outline"), listings)
     columns = ("area_id", "occurrence_id", "designation", "iso3")
     return save_table(pairs.select(*columns), f"{folder}/pairs")
 

@@ -4,6 +4,8 @@ The same outline is often listed under many ids. The spatial work is done once p
 and its results are handed to the listings afterwards, so copies never multiply it.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,13 @@ from polypin.operators.containment import PolygonIndex
 from polypin.operators.coverage import covered_surface
 from polypin.operators.joins import lookup_join
 from polypin.operators.regions import planar_areas, trapezoids
-from polypin.operators.sizing import measure
+from polypin.operators.sizing import Measured, measure
 from polypin.operators.tallies import sum_tallies
 from polypin.plans import inputs
 from polypin.registry import job
 from polypin.sources.layers import layer_from_wkt
 from polypin.sources.tables import read_table
-from polypin.workspace import checkpoint, output_folder, save_table
+from polypin.workspace import checkpoint, output_folder, save_table, stage
 
 # Areas that differ by no more than this factor count as equally specific.
 AREA_TIE = 1.0001
@@ -51,14 +53,40 @@ class Outlines:
     def listings(self, *columns: str) -> DataFrame:
         """Every ``area_id`` with the given columns and its ``outline``, null if unreadable."""
         areas = self._areas.select("area_id", *columns, _text_digest())
-        known = self.table.select("digest", "outline")
-        return lookup_join(areas, known, ["digest"], "left").drop("digest")
+        return lookup_join(areas, self._digests, ["digest"], "left").drop("digest")
+
+    def unreadable(self) -> DataFrame:
+        """The whole rows of the areas that have no readable outline."""
+        areas = self._areas.select("*", _text_digest())
+        return lookup_join(areas, self._digests, ["digest"], "left_anti").drop("digest")
+
+    @cached_property
+    def _digests(self) -> Measured:
+        return measure(self.table.select("digest", "outline"))
 
     def counting_index(self) -> PolygonIndex:
         """An index that gives each ``outline`` with its number of ``copies``."""
         return PolygonIndex(self.table.select("outline", "copies", "shape"))
 
 
+def per_listing(rows: DataFrame, listings: Measured, per_share: int = 1000) -> DataFrame:
+    """Each row once for every listing of its ``outline``, with the columns of both.
+
+    Where that takes a shuffle, the listings of an outline are dealt into shares of about
+    ``per_share``, so that no task repeats a row for all copies of a much listed outline.
+    """
+    if listings.is_small:
+        return lookup_join(rows, listings, ["outline"])
+    count = F.ceil(F.count("*") / per_share).alias("_shares")
+    shares = measure(listings.frame.groupBy("outline").agg(count))
+    dealt = lookup_join(listings.frame, shares, ["outline"])
+    dealt = dealt.withColumn("_share", F.pmod(F.xxhash64("area_id"), "_shares")).drop("_shares")
+    repeated = lookup_join(stage(rows), shares, ["outline"])
+    repeated = repeated.withColumn("_share", F.expr("explode(sequence(0L, _shares - 1))"))
+    joined = lookup_join(repeated, listings.narrowed(dealt), ["outline", "_share"])
+    return joined.drop("_share", "_shares")
+
+
 @job
 def overlapping_area_pairs(spark: SparkSession, database: str) -> DataFrame:
     """The pairs of areas that overlap or touch, and so would count a record twice.

@@ -2,12 +2,25 @@
 
 from collections import Counter
 
+from polypin.operators.sizing import measure
 from polypin.plans import protection
 from tests.support import geometry
 from tests.support.compare import assert_result, assert_same, distinct, grouped, rows
+from tests.support.frames import frame
 from tests.support.model import in_force
 
 
+def test_every_copy_of_a_much_listed_outline_gets_each_row_once(spark, either_size):
+    listed = [(area, max(area, 89)) for area in range(100)]
+    covered = [(record, 85 + record % 10) for record in range(30)]
+    listings = measure(frame(spark, "area_id bigint, outline bigint", listed))
+    result = protection.per_listing(frame(spark, "id int, outline bigint", covered), listings, 7)
+    assert_same(
+        rows(result.select("id", "area_id")),
+        [(record, area) for record, outline in covered for area, own in listed if own == outline],
+    )
+
+
 def test_overlapping_area_pairs(run, model):
     vertices = {key: set(geometry.positions(area.shape)) for key, area in model.areas.items()}
     assert_result(
