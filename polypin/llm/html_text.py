@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from polypin.llm.frames import text_function, with_fields
 from polypin.llm.kernels.html_layout import render
+from polypin.llm.kernels.html_style import apply_style_sheets
 from polypin.llm.kernels.html_tree import Element, parse
 from polypin.llm.kernels.texts import as_strings
 
@@ -16,10 +17,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Add the ``text`` and the ``title`` of each row's ``html``.
 
     All that shows is kept, menus and footers too. Scripts, styles, templates, comments, closed
-    dialogs and details, and whatever ``hidden`` or an inline style hides, are left out; style
-    sheets aren't read. Paragraphs and headings are set off by blank lines, list items get a bullet
-    or a number and an indent, the cells of a table are aligned in columns, and preformatted text
-    keeps its spacing.
+    dialogs and details, and whatever ``hidden``, an inline style or a style sheet in the page
+    surely hides, are left out; linked sheets aren't fetched. Paragraphs and headings are set off by
+    blank lines, list items get a bullet or a number and an indent, the cells of a table are aligned
+    in columns, and preformatted text keeps its spacing.
 
     No HTML is an error: missing tags are implied and stray ones ignored. A null page has an empty
     text, and a page without a title a null one. A long page is rendered whole. Every row comes back
@@ -32,6 +33,7 @@ def _render_pages(pages: pa.Array) -> dict[str, pa.Array]:
     titles, texts = [], []
     for html in as_strings(pages):
         root = parse(html.removeprefix("\ufeff").replace("\0", ""))
+        apply_style_sheets(root)
         titles.append(_title(root))
         texts.append("\n".join(render(root.children)))
     return {"title": pa.array(titles, pa.string()), "text": pa.array(texts, pa.string())}

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count, zip_longest
 
+from polypin.llm.kernels.html_style import style_of
 from polypin.llm.kernels.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element
 
 # How browsers show elements unless a page says otherwise.
@@ -27,7 +28,6 @@ _ALIGNED_WIDTH = 200
 
 _OTHER_SPACE = re.compile(r"[\t\n\r\f]")
 _SPACES = re.compile("  +")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 # The cells of a table's row, each with its lines.
@@ -71,7 +71,7 @@ class _Page:
     def _element(
         self, element: Element, visible: bool, preformatted: bool, numbers: list | None
     ) -> None:
-        tag, style = element.tag, _style(element)
+        tag, style = element.tag, style_of(element)
         if _is_absent(element, style):
             return
         if tag == "br":
@@ -80,7 +80,9 @@ class _Page:
         preformatted |= tag in _PREFORMATTED or style.get("white-space", "").startswith("pre")
         block = style["display"] in _BLOCK_DISPLAYS if "display" in style else tag in _OWN_LINE
         if not block and tag != "table":
-            return self.lay_out(element.children, visible, preformatted, numbers)
+            # Boxes that stand side by side, such as the items of a menu, don't form one word.
+            gap = [" "] if tag in _OWN_LINE else []
+            return self.lay_out(gap + element.children + gap, visible, preformatted, numbers)
 
         spaced = tag in _SPACED or tag in _LISTS and not any(self._margin)
         self._break(spaced)
@@ -138,11 +140,6 @@ class _Page:
         self._line, self._blank_due = [], False
 
 
-def _style(element: Element) -> dict[str, str]:
-    style = element.attributes.get("style")
-    return dict(_DECLARATION.findall(style.lower())) if style else {}
-
-
 def _is_absent(element: Element, style: dict[str, str]) -> bool:
     """Whether nothing in the element shows, whatever its children say."""
     return (
@@ -181,7 +178,7 @@ def _rows(parent: Element, visible: bool, strays: list) -> Iterator[_Row]:
     for child in parent.children:
         if isinstance(child, str) or child.tag not in (*CELLS, *ROW_GROUPS, "tr"):
             strays.append(child)
-        elif not _is_absent(child, style := _style(child)):
+        elif not _is_absent(child, style := style_of(child)):
             if child.tag in CELLS:
                 cells.append((child, render(child.children, _is_visible(style, visible))))
             else:

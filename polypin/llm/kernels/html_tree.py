@@ -63,7 +63,22 @@ class Element:
         self.attributes = {name.lower(): "".join(values) for name, *values in found}
 
 
-def parse(html: str) -> Element:
+class Document(Element):
+    """The root, which stands for both ``html`` and ``body``, and the page's ``style`` elements."""
+
+    __slots__ = ("sheets",)
+
+    def __init__(self):
+        super().__init__("body")
+        self.sheets: list[Element] = []
+
+    def adopt(self, attributes: dict[str, str]) -> None:
+        """Take on the classes of a start tag, and those of its other attributes that are new."""
+        classes = f"{self.attributes.get('class', '')} {attributes.get('class', '')}"
+        self.attributes = attributes | self.attributes | {"class": classes}
+
+
+def parse(html: str) -> Document:
     """The tree of any text. What belongs in the head is in it too, as elements that don't show."""
     builder, at = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, at):
@@ -88,7 +103,7 @@ def _decoded(text: str) -> str:
 
 class _TreeBuilder:
     def __init__(self):
-        self.root = Element("body")
+        self.root = Document()
         self._open, self._tags = [self.root], ["body"]
 
     def is_open(self, tag: str) -> bool:
@@ -98,7 +113,9 @@ class _TreeBuilder:
         self._open[-1].children.append(child)
 
     def start(self, tag: str, attributes: str = "") -> None:
-        if tag in _DOCUMENT or tag in _TABLE_PARTS and not self.is_open("table"):
+        if tag in _DOCUMENT:
+            return self.root.adopt(Element(tag, attributes).attributes)
+        if tag in _TABLE_PARTS and not self.is_open("table"):
             return
         if tag in _IMPLIED_ENDS:
             self._close_outermost(*_IMPLIED_ENDS[tag])
@@ -108,6 +125,8 @@ class _TreeBuilder:
             self._make_place_in_table(tag)
         self._close_from(MAX_DEPTH)
         self.add(element := Element(tag, attributes))
+        if tag == "style" and not self.is_open("template"):
+            self.root.sheets.append(element)
         self_closed = attributes.endswith("/") and not _FOREIGN.isdisjoint([tag, *self._tags])
         if tag not in _VOID and not self_closed:
             self._open.append(element)

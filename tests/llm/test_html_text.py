@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from polypin.llm import jobs
 from polypin.llm.html_text import extract_text
 from polypin.llm.kernels.html_layout import render
+from polypin.llm.kernels.html_style import apply_style_sheets
 from polypin.llm.kernels.html_tree import parse
 from tests.llm import corpus
 from tests.support.compare import rows
@@ -40,7 +41,8 @@ PAGES = {
 
 
 def text_of(html):
-    return "\n".join(render(parse(html).children))
+    apply_style_sheets(document := parse(html))
+    return "\n".join(render(document.children))
 
 
 @pytest.mark.parametrize("html", PAGES)
@@ -48,6 +50,48 @@ def test_layout(html):
     assert text_of(html) == PAGES[html]
 
 
+STYLED = "<body class=js><i id=top class='x y'>a <b class=x>b <u>c</u></b></i> <u class=m:z>d</u>"
+SHEETS = {
+    "U { color: red; DISPLAY: none }": "a b",
+    "#top, .other {display:none}": "d",
+    "b.x{display:none} .y.other{display:none}": "a d",
+    "i u{display:none}": "a b d",
+    "i > u{display:none} html>body>u{display:none}": "a b c",
+    ".js .m\\:z{display:none": "a b c",
+    "#top{display:inline} .x{display:none}": "a d",
+    ".x{display:none} .y{display:inline}": "a d",
+    "i{display:none !important} #top{display:inline}": "d",
+    "i{visibility:hidden} i u{visibility:visible}": "c d",
+    "b{display:block}": "a\nb c\nd",
+    "@import 'a{'; /* u{display:none} */ b{content:'}'; display:none}": "a d",
+    "@media screen{b{display:none}} @media print{u{display:none} b{display:inline}}": "a d",
+    "@media (max-width:9em){b{display:none}} u:last-child, [id], i + u{display:none}": "a b c d",
+    "b{display:none} @media (min-width:9em){b{display:inline}}": "a b c d",
+    "b{display:none} b:not(.y, .z){display:inline}": "a b c d",
+    "b{display:none} i:hover b, b::after{display:block}": "a d",
+    "html, body{display:none}": "a b c d",
+}
+
+
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_style_sheets(sheet):
+    assert text_of(f"<style>{sheet}</style>{STYLED}") == SHEETS[sheet]
+
+
+def test_which_sheets_count():
+    hiding = "b{display:none}</style>"
+    assert text_of(f"<b>a</b><b style='display:inline'>b</b><style>{hiding}") == "b"
+    assert text_of(f"<style media=print>{hiding}<template><style>{hiding}</template><b>a") == "a"
+    assert text_of("<style>li{display:inline}</style><ul><li>a</li><li>b</li></ul>") == "a b"
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=400)
+@given(st.lists(st.sampled_from([*"{}{}()[],;:>+*.#@\\'/ b", "display:block", "@media"])))
+def test_no_sheet_loses_a_word_unless_it_hides(pieces):
+    sheet = "".join(pieces) + "{display:block}"
+    assert text_of(f"<style>{sheet}</style>{STYLED}").split() == [*"abcd"]
+
+
 TAGS = "p div b a li ul ol table tr td th tbody caption h1 h2 pre br dd select option".split()
 
 
