@@ -27,7 +27,7 @@ from polypin.plans import inputs
 from polypin.plans.layers import SITE_RADIUS_M
 from polypin.registry import job
 from polypin.sources.tables import read_table
-from polypin.workspace import checkpoint, output_folder, save_table, stage
+from polypin.workspace import checkpoint, output_folder, own_output, save_table, stage
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,8 @@ def learn_bad_georeferences(
         .sortWithinPartitions("pattern", "split", "label")
         .selectExpr("*", *signs)
     )
-    _fit(counts.where("split = 'train'")).write().overwrite().save(f"{folder}/model")
+    with own_output(spark, f"{folder}/model") as path:
+        _fit(counts.where("split = 'train'")).write().overwrite().save(path)
 
     score = vector_to_array("probability")[1].alias("score")
     predicted = PipelineModel.load(f"{folder}/model").transform(counts)

@@ -51,22 +51,31 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def own_output(spark: SparkSession, path: str) -> Iterator[str]:
+    """Let a block write to ``path`` only if that is new, empty or an earlier output.
+
+    Outputs are marked, so what another program wrote, such as an input, is never taken for one.
+    """
+    if not _holds_only_output(spark, path):
+        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced.")
+    try:
+        yield path
+    finally:
+        touch(spark, f"{path}/{OUTPUT_MARKER}")
+
+
 @contextmanager
 def replacing(
     frame: DataFrame, path: str, folder_by: Sequence[str] = ()
 ) -> Iterator[DataFrameWriter]:
     """A writer that replaces an earlier output at ``path``, but refuses any other folder.
 
-    Outputs are marked, so a table that another program wrote, such as an input, is never taken for
-    one. Each value of the columns ``folder_by`` gets a sub-folder such as ``res=5``.
+    Each value of the columns ``folder_by`` gets a sub-folder such as ``res=5``.
     """
-    if not _holds_only_output(frame.sparkSession, path):
-        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced.")
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    try:
+    with own_output(frame.sparkSession, path):
+        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
         yield writer.partitionBy(*folder_by)
-    finally:
-        touch(frame.sparkSession, f"{path}/{OUTPUT_MARKER}")
 
 
 def _holds_only_output(spark: SparkSession, path: str) -> bool:
