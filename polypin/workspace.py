@@ -79,13 +79,26 @@ def replacing(
 
 
 def _holds_only_output(spark: SparkSession, path: str) -> bool:
-    """Whether a folder is missing, empty, marked, or left by a write that was killed."""
+    """Whether a folder is missing, empty, marked, or left by a write that was stopped.
+
+    Not every program notes its success, so Parquet files with no write pending count as finished.
+    """
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location) or exists(spark, f"{path}/{OUTPUT_MARKER}"):
         return True
     names = [entry.getPath().getName() for entry in filesystem.listStatus(location)]
-    unfinished = not names or any(name.startswith(_PENDING_NAMES) for name in names)
-    return unfinished and "_SUCCESS" not in names and all(map(_OUTPUT_NAME.match, names))
+    if "_SUCCESS" in names or not all(map(_OUTPUT_NAME.match, names)):
+        return False
+    return any(name.startswith(_PENDING_NAMES) for name in names) or not _holds_parquet(spark, path)
+
+
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    files = filesystem.listFiles(location, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
 
 
 def save_table(
