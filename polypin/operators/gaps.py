@@ -1,59 +1,91 @@
 """How far each point of a group is from the group's nearest other point, in the plane.
 
-The search widens in steps. Points that are still searching are at least the last reach apart, so
-only a bounded number of them can be near any one point, and a crowd is never paired.
+Points are shuffled once, into blocks of bounded size that are ordered by group and latitude, and
+are searched within their block. A group that spans several blocks is thereby cut into strips. One
+of its points visits another strip only if that strip's box is nearer than the gap found so far.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from polypin import settings
+from polypin.kernels.gaps import gaps_among, narrowed_gaps
 from polypin.operators.joins import lookup_join
-from polypin.operators.sizing import measure
+from polypin.operators.sizing import Measured, measure
+from polypin.workspace import stage
 
-_WIDENING = 6
-_FARTHEST_DEGREES = math.hypot(360, 180)
-_CELL = ["_row", "_col"]
+# Searching for a point takes about as much of a task as this many narrow rows.
+_TASK_ROWS_PER_POINT = 2
+
+_TO_BOX = "hypot(greatest(_south - lat, lat - _north, 0), greatest(_west - lon, lon - _east, 0))"
 
 
 def nearest_gaps(points: DataFrame, group: str, least: float) -> DataFrame:
     """The ``gap`` in degrees of each distinct ``group, lat, lon`` whose gap is at least ``least``.
 
-    A group's only point has no gap and gives no row.
+    The coordinates must be usable. A group's only point has no gap and gives no row, nor does a
+    point whose group is null.
     """
-    point, reach = [group, "lat", "lon"], least
-    # Two points in one cell of this size are closer than is asked for.
-    alone = (
-        _with_cells(points, least / 1.5)
-        .groupBy(group, *_CELL)
-        .agg(F.count("*").alias("_count"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
+    point, strip = [group, "lat", "lon"], [group, "_block"]
+    searched = stage(_searched_in_blocks(points.select(*point).dropna(), group, least))
+    strips, far_enough = _strips(searched, group), F.col("gap") >= least
+    wanted = far_enough & (F.col("gap") < math.inf)
+    if not strips.rows:
+        return searched.where(wanted).select(*point, "gap")
+
+    placed = lookup_join(searched.where(far_enough), strips, strip, "left")
+    at_border = F.expr("(gap > least(lat - _south, _north - lat)) IS TRUE")
+    unsure = placed.where(at_border).select(*point, "gap", F.col("_block").alias("_home"))
+    visits = lookup_join(unsure, strips, [group]).where(f"_block != _home AND {_TO_BOX} < gap")
+    visitors = visits.select(*point, "gap", "_block").groupBy(*strip)
+    hosts = lookup_join(searched, strips, strip, "left_semi").select(*strip, "lat", "lon")
+    hosts = hosts.toDF("_group", "_host", "_lat", "_lon").groupBy("_group", "_host")
+    visited = visitors.cogroup(hosts).applyInArrow(
+        lambda visiting, hosting: _visit(visiting, hosting, least), unsure.drop("_home").schema
     )
-    searching, found = alone.where("_count = 1").select(*point), None
-    while True:
-        reach *= _WIDENING
-        in_reach = F.col("gap") <= reach
-        nearby = _nearest_around(searching, points, point, reach)
-        nearest = measure(nearby, done=F.count_if(in_reach))
-        settled = nearest.frame.where(in_reach)
-        found = settled if found is None else found.union(settled)
-        if nearest.figures["done"] == nearest.rows or reach >= _FARTHEST_DEGREES:
-            return found.where(F.col("gap") >= least)
-        searching = nearest.frame.where(~in_reach).select(*point)
-
-
-def _with_cells(points: DataFrame, side: float) -> DataFrame:
-    return points.selectExpr("*", f"floor(lat / {side}D) AS _row", f"floor(lon / {side}D) AS _col")
-
-
-def _nearest_around(
-    searching: DataFrame, points: DataFrame, point: list[str], side: float
-) -> DataFrame:
-    """The gap within the nine cells around each searching point; infinite if it is alone there."""
-    around = _with_cells(searching, side)
-    for axis in _CELL:
-        around = around.withColumn(axis, F.expr(f"explode(sequence({axis} - 1, {axis} + 1))"))
-    others = _with_cells(points, side).withColumnsRenamed({"lat": "_lat", "lon": "_lon"})
-    distance = "if(lat = _lat AND lon = _lon, double('inf'), hypot(lat - _lat, lon - _lon))"
-    pairs = lookup_join(others, around, [point[0], *_CELL])
-    return pairs.groupBy(*point).agg(F.expr(f"min({distance}) AS gap"))
+    checked = visited.union(unsure.drop("_home")).groupBy(*point).agg(F.min("gap").alias("gap"))
+    return placed.where(~at_border).select(*point, "gap").union(checked).where(wanted)
+
+
+def _searched_in_blocks(points: DataFrame, group: str, least: float) -> DataFrame:
+    """Each point with its ``_block`` and its ``gap`` among the group's points in that block."""
+    spark = points.sparkSession
+    needed = math.ceil(points.count() * _TASK_ROWS_PER_POINT / settings.task_rows(spark))
+    blocks = max(needed, spark.sparkContext.defaultParallelism)
+    dealt = points.repartitionByRange(blocks, group, "lat", "lon")
+    dealt = dealt.withColumn("_block", F.spark_partition_id())
+    schema = T.StructType([*dealt.schema]).add("gap", "double").toNullable()
+    return dealt.mapInArrow(partial(_search_block, group, least), schema)
+
+
+def _search_block(
+    group: str, least: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if parts := list(batches):
+        block = pa.Table.from_batches(parts)
+        numbers = block[group].combine_chunks().dictionary_encode().indices
+        gaps = gaps_among(np.column_stack([numbers, block["lat"], block["lon"]]), least)
+        yield from block.append_column("gap", pa.array(gaps)).to_batches()
+
+
+def _strips(searched: DataFrame, group: str) -> Measured:
+    """The box around a group's points in each ``_block``, for the groups that are in several."""
+    sides = "min(lat) AS _south", "max(lat) AS _north", "min(lon) AS _west", "max(lon) AS _east"
+    boxes = searched.groupBy(group, "_block").agg(*map(F.expr, sides))
+    counted = boxes.withColumn("_strips", F.count("*").over(Window.partitionBy(group)))
+    return measure(counted.where("_strips > 1").drop("_strips"))
+
+
+def _visit(visitors: pa.Table, hosts: pa.Table, least: float) -> pa.Table:
+    """The visitors of one strip, with their gaps narrowed by its points."""
+    points = np.column_stack([np.zeros(len(visitors)), visitors["lat"], visitors["lon"]])
+    others = np.column_stack([np.zeros(len(hosts)), hosts["_lat"], hosts["_lon"]])
+    gaps = narrowed_gaps(points, visitors["gap"].to_numpy(), others, least)
+    return visitors.drop_columns(["gap", "_block"]).append_column("gap", pa.array(gaps))
