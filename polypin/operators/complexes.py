@@ -24,19 +24,20 @@ def connected_shapes(index: PolygonIndex) -> DataFrame:
     takes one link each. Only shapes of different piles are then compared.
     """
     (key,) = index.attributes
-    crowded = index.tiles.frame.groupBy("_tile").count().where(f"count > {MOST_SHAPES_PAIRED}")
-    if crowded.isEmpty():
+    if index.shared_tiles.figures["most"] <= MOST_SHAPES_PAIRED:
         return connected_components(meeting_pairs(index).select(f"left.{key}", f"right.{key}"))
 
     piles = measure(connected_components(_corner_links(index, key)).toDF(key, "_pile"))
-    piled = lookup_join(index.layer, piles, [key], "left")
-    piled = piled.withColumn("_pile", F.coalesce("_pile", key))
-    return connected_components(meeting_groups(PolygonIndex(piled), "_pile").union(piles.frame))
+    return connected_components(meeting_groups(index.grouped(piles), "_pile").union(piles.frame))
 
 
 def _corner_links(index: PolygonIndex, key: str) -> DataFrame:
-    """Links from each shape that covers a tile's south-west corner to the first that does."""
-    corners = index.tiles.frame.selectExpr(
+    """Links from each shape that covers a tile's south-west corner to the first that does.
+
+    A tile that only one shape has is in no pile, so a large index leaves it out.
+    """
+    shared, _ = index.probed(index.shared_tiles.frame, index.tiles.frame)
+    corners = shared.frame.selectExpr(
         "*", "_row / pow(2, _level) AS lat", "_col / pow(2, _level) AS lon"
     )
     covering = checkpoint(where_covered(corners).select(key, "lat", "lon"))

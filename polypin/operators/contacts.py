@@ -4,7 +4,6 @@ Two edges are compared only if they touch the same tile, and the comparison is g
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,8 @@ from polypin.operators.containment import PolygonIndex
 from polypin.operators.edge_pairs import own_edge_pairs
 from polypin.operators.joins import lookup_join
 from polypin.operators.rays import where_covered
-from polypin.operators.sizing import Measured, measure
+from polypin.operators.sieves import TileSieve
+from polypin.operators.sizing import Measured
 
 # Within one layer, a pair of shapes is looked at from the side of the one with the finer tiles.
 _ONE_WAY = "_own_level > _level OR _own < _other"
@@ -84,9 +84,12 @@ def meeting_pairs(left: PolygonIndex, right: PolygonIndex | None = None) -> Data
     covers the first position of one of the other's rings.
     """
 
+    def join_tiles(probes: DataFrame, lookup: Measured, counts: Measured | None) -> DataFrame:
+        return lookup_join(probes, lookup, ["_tile"], counts=counts)
+
     def meetings(own: PolygonIndex, other: PolygonIndex, wanted: str) -> DataFrame:
         keys = F.struct(*own.attributes), F.struct(*other.attributes)
-        return _meetings(own, other, keys, wanted, partial(lookup_join, on=["_tile"]))
+        return _meetings(own, other, keys, wanted, join_tiles)
 
     if right is None:
         return (
@@ -105,14 +108,14 @@ def meeting_groups(index: PolygonIndex, group: str) -> DataFrame:
     A shape looks up which other groups share its tile, and only then their shapes. The shapes of
     one group are never paired, however many of them lie on top of each other.
     """
-    present = measure(index.tiles.frame.selectExpr("_tile", f"{group} AS _other").distinct())
 
-    def join_other_groups(probes: DataFrame, lookup: Measured) -> DataFrame:
-        aimed = lookup_join(probes, present, ["_tile"]).where("_own != _other")
+    def join_others(probes: DataFrame, lookup: Measured, counts: Measured | None) -> DataFrame:
+        present = lookup.frame.select("_tile", "_other").distinct()
+        aimed = lookup_join(probes, present, ["_tile"], counts=counts).where("_own != _other")
         return lookup_join(aimed, lookup, ["_tile", "_other"])
 
     keys = F.col(group), F.col(group)
-    return _meetings(index, index, keys, _ONE_WAY, join_other_groups).distinct()
+    return _meetings(index, index, keys, _ONE_WAY, join_others).distinct()
 
 
 def _meetings(
@@ -120,7 +123,7 @@ def _meetings(
     other: PolygonIndex,
     keys: tuple[Column, Column],
     wanted: str,
-    join_tiles: Callable[[DataFrame, Measured], DataFrame],
+    join_tiles: Callable[[DataFrame, Measured, Measured | None], DataFrame],
 ) -> DataFrame:
     """The ``keys`` of shapes that meet, as ``_own`` and ``_other``, with repeats.
 
@@ -132,22 +135,35 @@ def _meetings(
     starts = own.layer.select(own_key, F.explode(shapes.rings()).alias("ring")).selectExpr(
         "_own", "ring[0].y AS lat", "ring[0].x AS lon"
     )
-    regions = other.tiles.narrowed(lookup.select("_tile", "_other", "_backdrop", "_edges"))
-    covered = where_covered(join_tiles(other.probes(starts), regions))
-
-    probes = (
-        own.tiles.frame.where("_edges IS NOT NULL")
-        .withColumn("_coarser", F.explode(F.lit(other.levels)))
-        .where("_coarser <= _level")
-        .select(tiles.ancestor_key("_coarser"), own_key, "_level", "_edges")
-        .toDF("_tile", "_own", "_own_level", "_own_edges")
-    )
+    starts, regions = other.probes(starts), lookup.select("_tile", "_other", "_backdrop", "_edges")
+    covered = where_covered(join_tiles(starts, *other.probed(starts, regions)))
+
+    probes = _edge_probes(own, other, own_key)
     outlines = lookup.where("_edges IS NOT NULL").select("_tile", "_other", "_level", "_edges")
     touching = (
-        join_tiles(probes, other.tiles.narrowed(outlines))
+        join_tiles(probes, *other.probed(probes, outlines))
         .where(wanted)
         .selectExpr("_own", "_other", "_edges", "explode(_own_edges) AS a")
         .selectExpr("_own", "_other", "a", "explode(_edges) AS b")
         .where(_MEET)
     )
     return touching.select("_own", "_other").union(covered.select("_own", "_other"))
+
+
+def _edge_probes(own: PolygonIndex, other: PolygonIndex, own_key: Column) -> DataFrame:
+    """The edges in each tile, for every ``_tile`` around it in which they may meet other edges."""
+
+    def at_levels(condition: str) -> DataFrame:
+        return (
+            own.tiles.frame.where("_edges IS NOT NULL")
+            .withColumn("_coarser", F.explode(F.lit(other.levels)))
+            .where(condition)
+            .select(tiles.ancestor_key("_coarser"), own_key, "_level", "_edges")
+            .toDF("_tile", "_own", "_own_level", "_own_edges")
+        )
+
+    if own is not other or not other.is_sifted:
+        return other.held(at_levels("_coarser <= _level"))
+    # Within one layer every tile finds itself, so at its own level it takes a second shape.
+    beside = TileSieve(other.shared_tiles.frame).sift(at_levels("_coarser = _level"))
+    return other.held(at_levels("_coarser < _level")).union(beside)

@@ -4,6 +4,7 @@ A shape covers a point that lies on one of its rings, or from which a ray crosse
 number of times. Points are rows with ``lat`` and ``lon``; unusable ones match nothing.
 """
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from polypin.functions.coordinates import in_window, plain_point, usable
 from polypin.operators import tiles
-from polypin.operators.joins import lookup_join
+from polypin.operators.joins import key_counts, lookup_join
 from polypin.operators.rays import where_covered
+from polypin.operators.sieves import TileSieve, most_masks
 from polypin.operators.sizing import Measured, measure
-from polypin.workspace import stage
+from polypin.workspace import checkpoint, stage
 
 _GLOBE_DEG2 = 360 * 180
 
@@ -48,11 +50,12 @@ class TileIndex:
         """One row per point and shape that covers it, with the columns of both.
 
         The tiles of a shape don't overlap, so no pair comes up twice.
-        A small index is broadcast. A large one is shuffled with only the points that come near it.
-        ``points`` may be a stream.
+        A small index is broadcast. Of a large one, only the tiles that hold a point are shuffled,
+        with those points; finding them reads ``points`` twice. ``points`` may be a stream.
         """
-        lookup = self.tiles.narrowed(self.tiles.frame.drop(*tiles.TILE_COLUMNS))
-        probed = lookup_join(self.probes(points), lookup, ["_tile"])
+        probes = self.probes(points)
+        lookup, counts = self.probed(probes, self.tiles.frame.drop(*tiles.TILE_COLUMNS))
+        probed = lookup_join(probes, lookup, ["_tile"], counts=counts)
         return where_covered(probed).select(*points.columns, *self.attributes)
 
     def point_pairs(self, records: DataFrame) -> DataFrame:
@@ -85,13 +88,14 @@ class TileIndex:
     def probes(self, points: DataFrame) -> DataFrame:
         """Each point with the key of every ``_tile`` in which it should be looked up.
 
-        Points that are bound for a shuffle are first checked against the blocks that hold a tile.
+        Points that are bound for a shuffle are first checked against the blocks that hold a tile,
+        and then against the tiles themselves.
         """
         keys = f"array({', '.join(map(tiles.point_tile_key, self.levels))})"
         within = points.where(usable() & self._in_extent())
         if self.tiles.is_small:
             return within.selectExpr("*", f"explode_outer({keys}) AS _tile")
-        return (
+        return self.held(
             within.withColumn("_block", F.expr(tiles.point_tile_key(tiles.BLOCK_LEVEL)))
             .join(self._levels_by_block.hinted, "_block")
             .selectExpr("*", f"posexplode_outer({keys}) AS (_nth, _tile)")
@@ -99,6 +103,35 @@ class TileIndex:
             .select(*points.columns, "_tile")
         )
 
+    @property
+    def is_sifted(self) -> bool:
+        """Whether joins with the index take a shuffle, which sieves keep small."""
+        return not self.tiles.is_small and most_masks(self.tiles.frame.sparkSession) > 0
+
+    def held(self, probes: DataFrame) -> DataFrame:
+        """The probes, less those that would be shuffled for a ``_tile`` that the index lacks."""
+        return self._sieve.sift(probes) if self.is_sifted else probes
+
+    def probed(self, probes: DataFrame, lookup: DataFrame) -> tuple[Measured, Measured | None]:
+        """``lookup``, a selection of the tiles, less those that would be shuffled for no probe.
+
+        The probes' ``key_counts`` come with it if they were taken.
+        """
+        if not self.is_sifted or probes.isStreaming:
+            return self.tiles.narrowed(lookup), None
+        counts = key_counts(probes, ["_tile"])
+        return self.tiles.narrowed(TileSieve(counts.frame).sift(lookup)), counts
+
+    @cached_property
+    def shared_tiles(self) -> Measured:
+        """Each ``_tile`` that several shapes have, with the figure of the ``most`` in one."""
+        shared = self.tiles.frame.groupBy("_tile").count().where("count > 1")
+        return measure(shared, most=F.expr("coalesce(max(count), 1)"))
+
+    @cached_property
+    def _sieve(self) -> TileSieve:
+        return TileSieve(self.tiles.frame)
+
     def _in_extent(self) -> Column:
         """Whether a point is in the box around all tiles, as a filter that reaches the scan."""
         box = {side: self.tiles.figures[side] for side in ("south", "north", "west", "east")}
@@ -139,3 +172,20 @@ class PolygonIndex(TileIndex):
         covering = tiles.covering_tiles(layer, f"{level} + {finer}")
         super().__init__(covering, tiles.attributes_of(layer))
         self.layer = layer
+
+    def grouped(self, groups: Measured) -> "PolygonIndex":
+        """The same tiles with each shape's group as a further attribute.
+
+        ``groups`` has an id of the shapes and a group. An id that isn't in it is its own group.
+        """
+        key, group = groups.frame.columns
+
+        def with_group(rows: DataFrame) -> DataFrame:
+            joined = lookup_join(rows, groups, [key], "left")
+            joined = joined.withColumn(group, F.coalesce(group, key))
+            return joined if groups.is_small else checkpoint(joined)
+
+        index = copy.copy(self)
+        index.attributes, index.layer = [*self.attributes, group], with_group(self.layer)
+        index.tiles = self.tiles.narrowed(with_group(self.tiles.frame))
+        return index

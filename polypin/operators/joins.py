@@ -22,21 +22,25 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    counts: Measured | None = None,
 ) -> DataFrame:
     """Join a large, possibly skewed table to a lookup table of any size.
 
     A lookup that measures small is broadcast, and ``rows`` is not shuffled at all. A larger one is
     joined by shuffle, with each hot key of ``rows`` spread over several tasks; finding those keys
-    takes one more pass over ``rows``, which a stream doesn't allow. ``how`` is 'inner', 'left',
-    'left_semi' or 'left_anti'.
+    takes one more pass over ``rows``, which a stream doesn't allow and their ``key_counts``, given
+    as ``counts``, save. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"A lookup join can't be a {how!r} join.")
     on = list(on)
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
-    hot = None if lookup.is_small or rows.isStreaming else _hot_keys(rows, on)
+    hot = None if lookup.is_small or rows.isStreaming else _hot_keys(rows, on, counts)
     if hot is None:
         return rows.join(lookup.hinted, on, how)
     return _salted_join(rows, lookup.frame, hot, on, how)
@@ -71,13 +75,17 @@ def sparse_join(
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
+def key_counts(rows: DataFrame, on: Sequence[str]) -> Measured:
+    """The ``count`` of rows for each key, with the figures ``total`` and ``largest``."""
+    return measure(rows.groupBy(*on).count(), total=F.sum("count"), largest=F.max("count"))
+
+
+def _hot_keys(rows: DataFrame, on: list[str], counts: Measured | None) -> DataFrame | None:
     """The keys that would fill more than half a partition, with the number of salts for each.
 
     There are fewer than twice as many of them as partitions, so they are safe to broadcast.
     """
-    counts = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=1).groupBy(*on).count()
-    sample = measure(counts, total=F.sum("count"), largest=F.max("count"))
+    sample = counts or key_counts(rows.select(*on).sample(HOT_KEY_SAMPLE, seed=1), on)
     if sample.rows == 0:
         return None
     partitions = settings.shuffle_partitions(rows.sparkSession)

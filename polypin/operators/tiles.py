@@ -29,6 +29,8 @@ FINEST_LEVEL = 10
 # table with a row per block stays small however large the data is.
 BLOCK_LEVEL = 2
 TILE_COLUMNS = ("_level", "_row", "_col")
+# The column takes this many of the lowest bits of a tile's key.
+COLUMN_BITS = 28
 
 # A finely drawn stretch can crowd a tile. With more edges than this it is halved twice each way,
 # again and again down to about half a metre.
@@ -232,7 +234,7 @@ def divided(covering: DataFrame, keys: list[str]) -> DataFrame:
 
 def tile_key(level: str, row: str, col: str) -> str:
     """SQL that packs a tile's level, row and column into one number to join on."""
-    return f"shiftleft(bigint({level}), 56) + shiftleft({row}, 28) + {col}"
+    return f"shiftleft(bigint({level}), 56) + shiftleft({row}, {COLUMN_BITS}) + {col}"
 
 
 def point_tile_key(level: int) -> str:
