@@ -15,7 +15,13 @@ from polypin.llm.packing import pack_documents
 from polypin.llm.simhash import near_duplicate_groups
 from polypin.llm.substring_dedup import remove_repeated_passages
 from polypin.llm.suffix_dedup import remove_repeated_bytes
-from polypin.llm.tables import corpus_table, in_fold, spread_table, toxicity_examples
+from polypin.llm.tables import (
+    corpus_table,
+    in_fold,
+    rereadable_table,
+    spread_table,
+    toxicity_examples,
+)
 from polypin.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
 from polypin.llm.unigrams import unigram_scores
 
@@ -84,7 +90,7 @@ def language_model_report(spark: SparkSession, database: str) -> DataFrame:
 
     Both learn from all documents but a held-out seventh.
     """
-    documents, held_out = spread_table(spark, database, "documents"), in_fold(2, 7)
+    documents, held_out = rereadable_table(spark, database, "documents"), in_fold(2, 7)
     baseline = unigram_scores(documents, documents.where(~held_out))
     corpus = encode_corpus(documents)
     scored = score_corpus(corpus, train_language_model(corpus.where(~held_out)))

@@ -34,6 +34,17 @@ def spread_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spread(corpus_table(spark, database, name), _BYTES_PER_TASK)
 
 
+def rereadable_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A table for a job with several passes, each of which would repeat a shuffle of its rows.
+
+    It is shared out only if it has too few files to give each core one.
+    """
+    table = corpus_table(spark, database, name)
+    if len(table.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return table
+    return spread(table, _BYTES_PER_TASK)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the digits of ``doc_id`` leaves that remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -17,6 +17,7 @@ from polypin.llm.unigrams import unigram_scores
 from polypin.workspace import stage
 from tests.llm import corpus
 from tests.support.compare import assert_same, rows
+from tests.support.frames import plan_of
 
 SHAPE = ModelShape(width=4, hidden=5, context=6, overlap=2, tokens=9, classes=3)
 IDS = 12
@@ -121,3 +122,14 @@ def test_the_report_learns_what_holds_for_held_out_documents(spark):
     held_out = ~F.col("doc_id").isin(list(dict(training)))
     after, before = (x.where(held_out).agg(F.sum("score")).first()[0] for x in (report, untrained))
     assert after > 0.85 * before
+
+
+def test_the_report_shuffles_no_texts_that_come_in_enough_files(spark, tmp_path):
+    # The texts are made up for the test: hashes, which keep the files at a few megabytes.
+    words = "transform(sequence(1, 200), nth -> md5(concat(id, ' ', nth)))"
+    documents = spark.range(400, numPartitions=2 * spark.sparkContext.defaultParallelism)
+    documents = documents.selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    report = jobs.language_model_report(spark, str(tmp_path))
+    assert "RoundRobinPartitioning" not in plan_of(report)
+    assert_same(rows(report.select("doc_id", "n_tokens")), [(doc, 201) for doc in range(400)])
