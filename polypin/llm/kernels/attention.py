@@ -4,15 +4,20 @@ Weights and their slopes are dictionaries of matrices. A ``backward`` adds to th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 
 Matrices = dict[str, np.ndarray]
 
 LARGEST_LOGIT = 72
+
+# The attention over so many windows stays in a core's cache.
+ATTENDED_WINDOWS = 128
+
 _TINY = 1e-37
 _PLACES_AT_ONCE = 1024
+_CACHE_LINE = 64
 
 
 class Exponential:
@@ -31,6 +36,31 @@ class Exponential:
 _EXP = Exponential()
 
 
+class Buffers:
+    """Working arrays that serve one batch after another, so that they stay in a core's cache.
+
+    Each starts on a cache line. numpy's own need not, and then every wide vector straddles two.
+    """
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype, self._memory, self._constants = dtype, {}, {}
+
+    def __call__(self, name: Hashable, *shape: int) -> np.ndarray:
+        """An array to fill, in the memory of the last one by this name."""
+        size, memory = math.prod(shape), self._memory.get(name)
+        if memory is None or len(memory) < size:
+            raw = np.empty(size * self._dtype.itemsize + _CACHE_LINE, np.uint8)
+            start = -raw.ctypes.data % _CACHE_LINE
+            memory = self._memory[name] = np.ndarray(size, self._dtype, raw, start)
+        return memory[:size].reshape(shape)
+
+    def constant(self, make: Callable[..., np.ndarray], *arguments: Hashable) -> np.ndarray:
+        """``make(*arguments)``, which is worked out once."""
+        if (make, arguments) not in self._constants:
+            self._constants[make, arguments] = make(*arguments)
+        return self._constants[make, arguments]
+
+
 def causal_mask(context: int) -> np.ndarray:
     """By attended and attending place: 0 for a later place, and else falling with the distance."""
     distance = np.arange(context) - np.arange(context)[:, None]
@@ -38,51 +68,75 @@ def causal_mask(context: int) -> np.ndarray:
 
 
 class SelfAttention:
-    """From windows of tokens to hidden units, by one head of masked attention.
+    """From up to ``ATTENDED_WINDOWS`` windows to hidden units, by one head of masked attention.
 
-    With a single head, the key projection folds into the query's. Hidden unit 0 is always 1, so its
-    weights in the next layer are that layer's biases.
+    Only the last places of each window attend, as many as ``out`` has. With a single head, the key
+    projection folds into the query's. Hidden unit 0 is always 1, so its weights in the next layer
+    are that layer's biases. ``backward`` works until another layer takes the same ``slot``.
     """
 
-    def __init__(self, weights: Matrices, mask: np.ndarray, tokens: np.ndarray, out: np.ndarray):
-        self._weights, self._tokens, self._hidden = weights, tokens, out
-        self._states = states = weights["embedding"].take(tokens, axis=0)
+    def __init__(
+        self, weights: Matrices, tokens: np.ndarray, out: np.ndarray, buffers: Buffers, slot: int
+    ):
+        self._weights, self._tokens, self._hidden, self._buffers = weights, tokens, out, buffers
+        (count, attending, hidden), (context, width) = out.shape, weights["position"].shape
+        self._states = states = own = buffers(("states", slot), count, context, width)
+        weights["embedding"].take(tokens, 0, states, "clip")
         states += weights["position"]
-        scores = states @ (_for_logits(weights["query"]) @ _swapped(states))
-        if scores.max() > LARGEST_LOGIT * _EXP.factor:
-            scores.clip(max=LARGEST_LOGIT * _EXP.factor, out=scores)
-        self._shares = shares = _EXP.power(scores, out=scores)
-        shares *= mask
+        if attending < context:
+            own = buffers("third", count, attending, width)
+            own[:] = states[:, -attending:]
+
+        # A row per attended place and a column per attending one let the softmax run on long rows.
+        self._shares = shares = buffers(("shares", slot), context, count * attending)
+        by_window, queries = _by_window(shares, count), buffers("first", width, count * attending)
+        np.matmul(np.multiply(weights["query"], _EXP.factor, order="F"), _rows(own).T, queries)
+        np.matmul(states, _by_window(queries, count), by_window)
+        if shares.max() > LARGEST_LOGIT * _EXP.factor:
+            shares.clip(max=LARGEST_LOGIT * _EXP.factor, out=shares)
+        _EXP.power(shares, shares)
+        shares *= buffers.constant(_masks, context, attending)[:, : shares.shape[1]]
         totals = _column_sums(shares)
         totals += _TINY
         shares /= totals
-        self._values = _times(states, weights["value"])
-        summed = _swapped(shares) @ self._values
-        summed += _times(states, weights["own"])
-        np.tanh(summed, out=out)
+
+        self._values = values = buffers(("values", slot), count, context, hidden)
+        _times(states, weights["value"], values)
+        summed = np.matmul(by_window.mT, values, buffers("first", *out.shape))
+        summed += _times(own, weights["own"], buffers("second", *out.shape))
+        np.tanh(summed, out)
         out[..., 0] = 1
 
     def backward(self, hidden_slope: np.ndarray, slopes: Matrices) -> None:
-        """Pass the slope of the hidden units on to the weights."""
-        weights, states, shares = self._weights, self._states, self._shares
-        summed_slope = np.square(self._hidden)
-        np.subtract(1, summed_slope, out=summed_slope)
-        summed_slope *= hidden_slope
-        score_slope = self._values @ _swapped(summed_slope)
+        """Pass the slope of the hidden units on to the weights. It and the units are used up."""
+        weights, states, shares, buffers = self._weights, self._states, self._shares, self._buffers
+        count, attending, _ = self._hidden.shape
+        own, summed_slope = states[:, -attending:], hidden_slope.reshape(self._hidden.shape)
+        summed_slope *= np.subtract(1, np.square(self._hidden, self._hidden), self._hidden)
+        swapped = self._hidden.reshape(summed_slope.mT.shape)
+        swapped[:] = summed_slope.mT
+        score_slope = buffers("first", *shares.shape)
+        by_window = _by_window(score_slope, count)
+        np.matmul(self._values, swapped, by_window)
+        value_slope = np.matmul(_by_window(shares, count), summed_slope, self._values)
         score_slope *= shares
-        mean_slope = _column_sums(score_slope)
-        mean_slope *= shares
-        score_slope -= mean_slope
-        query_slope = _swapped(score_slope) @ states
-        slopes["query"] += _rows(query_slope).T @ _rows(states)
-
-        state_slope = _times(query_slope, weights["query"])
-        state_slope += _times(score_slope @ states, weights["query"].T)
-        for name, slope in (("own", summed_slope), ("value", shares @ summed_slope)):
-            slopes[name] += _rows(states).T @ _rows(slope)
-            state_slope += _times(slope, weights[name].T)
+        shares *= _column_sums(score_slope)
+        score_slope -= shares
+
+        key_slope = np.matmul(by_window, own, buffers("second", *states.shape))
+        state_slope = _times(key_slope, weights["query"].T, buffers("third", *states.shape))
+        query_slope = np.matmul(by_window.mT, states, buffers("second", *own.shape))
+        slopes["query"] += _rows(query_slope).T @ _rows(own)
+        own_slope = state_slope[:, -attending:]
+        own_slope += _times(query_slope, weights["query"], buffers("first", *own.shape))
+        for name, inputs, total, slope in (
+            ("own", own, own_slope, summed_slope),
+            ("value", states, state_slope, value_slope),
+        ):
+            slopes[name] += _rows(inputs).T @ _rows(slope)
+            total += _times(slope, weights[name].T, buffers("first", *inputs.shape))
         slopes["position"] += state_slope.sum(axis=0)
-        _add_rows(slopes["embedding"], self._tokens.ravel(), _rows(state_slope))
+        _add_rows(slopes["embedding"], self._tokens.ravel(), _rows(state_slope), buffers)
 
 
 class ClassSoftmax:
@@ -94,46 +148,62 @@ class ClassSoftmax:
     """
 
     def __init__(
-        self, weights: Matrices, bounds: list[int], classes: np.ndarray, targets: np.ndarray
+        self,
+        weights: Matrices,
+        bounds: list[int],
+        classes: np.ndarray,
+        targets: np.ndarray,
+        buffers: Buffers,
     ):
-        self._weights, self._bounds = weights, bounds
+        self._weights, self._bounds, self._buffers = weights, bounds, buffers
         self._classes, self._targets = classes, targets
 
     def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability."""
-        chances = [odds.take(at) / totals for *_, odds, totals, at in self._softmaxes(hidden)]
-        of_class, in_class = np.log(np.concatenate(chances) + _TINY).reshape(2, -1)
-        return of_class + in_class
+        chances = self._buffers("chances", 2, len(hidden))
+        for own, name in zip(chances, ("classes", "members")):
+            for _, places, odds, totals, at in self._softmaxes(name, hidden):
+                np.divide(odds.take(at, mode="clip"), totals, own[places])
+        chances += _TINY
+        return np.add(*np.log(chances, chances))
 
     def backward(self, hidden: np.ndarray, slopes: Matrices) -> np.ndarray:
-        """The slope of the summed negative log probabilities at ``hidden``, and a row of zeros."""
-        shape = (len(hidden) + 1, hidden.shape[1])
-        hidden_slopes = {name: np.empty(shape, hidden.dtype) for name in ("classes", "members")}
-        for name, rows, places, errors, totals, at in self._softmaxes(hidden):
-            errors *= np.reciprocal(totals, out=totals)
-            errors.ravel()[at] -= 1
-            slopes[name][rows] += errors.dot(hidden[places])
-            np.matmul(errors.T, self._weights[name][rows], out=hidden_slopes[name][places])
-        total, more = hidden_slopes.values()
-        total[-1] = more[-1] = 0
-        total += more
+        """The slope of the summed negative log probabilities at ``hidden``, and a row of zeros.
+
+        The hidden units are used up.
+        """
+        total, one = self._buffers("total", len(hidden) + 1, hidden.shape[1]), hidden.dtype.type(1)
+        for name, hidden_slope in (("classes", total), ("members", hidden)):
+            weights, weight_slope = self._weights[name], slopes[name]
+            for rows, places, errors, totals, at in self._softmaxes(name, hidden):
+                errors *= np.reciprocal(totals, totals)
+                np.subtract.at(errors.ravel(), at, one)
+                slope = weight_slope[rows]
+                slope += errors.dot(hidden[places])
+                np.matmul(errors.T, weights[rows], hidden_slope[places])
+        total[:-1] += hidden
+        total[-1] = 0
         return total
 
-    def _softmaxes(self, hidden: np.ndarray) -> Iterator[tuple]:
-        """Per block of places: the matrix and its rows, the places, their odds by row and place,
-        the odds' totals, and the targets' flat indices in the odds."""
-        for name, blocks in (("classes", self._class_blocks()), ("members", self._member_blocks())):
-            weights = _for_logits(self._weights[name])
-            ones = np.ones(len(weights), weights.dtype)
-            for rows, places, at in blocks:
-                odds = weights[rows] @ hidden[places].T
-                _EXP.power(odds, out=odds)
-                yield name, rows, places, odds, ones[rows].dot(odds), at
+    def _softmaxes(self, name: str, hidden: np.ndarray) -> Iterator[tuple]:
+        """Per block of places: the rows of the named matrix, the places, their odds by row and
+        place, the odds' totals, and the targets' flat indices in the odds."""
+        weights = _for_logits(self._weights[name])
+        ones = np.ones(len(weights), weights.dtype)
+        blocks = self._class_blocks() if name == "classes" else self._member_blocks()
+        for rows, places, at in blocks:
+            some = weights[rows]
+            odds = np.matmul(some, hidden[places].T, self._buffers("first", len(some), len(at)))
+            _EXP.power(odds, odds)
+            yield rows, places, odds, ones[rows].dot(odds), at
 
     def _class_blocks(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        for start in range(0, len(self._classes), _PLACES_AT_ONCE):
-            own = self._classes[start : start + _PLACES_AT_ONCE].astype(np.intp)
-            yield slice(None), slice(start, start + len(own)), own * len(own) + np.arange(len(own))
+        columns, classes = np.arange(_PLACES_AT_ONCE), self._classes.astype(np.intp)
+        for start in range(0, len(classes), _PLACES_AT_ONCE):
+            at = classes[start : start + _PLACES_AT_ONCE]
+            at *= len(at)
+            at += columns[: len(at)]
+            yield slice(None), slice(start, start + len(at)), at
 
     def _member_blocks(self) -> Iterator[tuple[slice, slice, np.ndarray]]:
         bounds = self._bounds
@@ -148,28 +218,40 @@ class ClassSoftmax:
 
 def _for_logits(weights: np.ndarray) -> np.ndarray:
     """The weights scaled for ``_EXP``, in the order that is multiplied fastest with a transpose."""
-    return np.asfortranarray(weights * _EXP.factor)
+    # A product scales and reorders them faster than a copy does.
+    scaling = np.eye(weights.shape[1], dtype=weights.dtype) * _EXP.factor
+    return (scaling.T @ weights.T).T
 
 
-def _swapped(matrices: np.ndarray) -> np.ndarray:
-    return matrices.transpose(0, 2, 1)
+def _masks(context: int, attending: int) -> np.ndarray:
+    """The causal masks of the attending places of many windows, side by side."""
+    return np.tile(causal_mask(context)[:, -attending:], ATTENDED_WINDOWS)
+
+
+def _by_window(side_by_side: np.ndarray, count: int) -> np.ndarray:
+    return side_by_side.reshape(len(side_by_side), count, -1).swapaxes(0, 1)
 
 
 def _rows(matrices: np.ndarray) -> np.ndarray:
     return matrices.reshape(-1, matrices.shape[-1])
 
 
-def _times(matrices: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return (_rows(matrices) @ np.ascontiguousarray(weights)).reshape(*matrices.shape[:-1], -1)
+def _times(matrices: np.ndarray, weights: np.ndarray, out: np.ndarray) -> np.ndarray:
+    np.matmul(_rows(matrices), np.ascontiguousarray(weights), _rows(out))
+    return out
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    """A product is faster than summing."""
+    return np.ones(len(matrix), matrix.dtype).dot(matrix)
 
 
-def _column_sums(squares: np.ndarray) -> np.ndarray:
-    """Each column's sum in all its places. A product is faster than summing and broadcasting."""
-    return np.ones(squares.shape[1:], squares.dtype) @ squares
+def _cells(rows: int, columns: int) -> np.ndarray:
+    return np.arange(rows * columns).reshape(rows, columns)
 
 
-def _add_rows(totals: np.ndarray, indices: np.ndarray, rows: np.ndarray) -> None:
-    """numpy scatters fast only one column at a time, so two go as one of complex numbers."""
-    pairs = np.result_type(totals, np.complex64)
-    for column, values in zip(totals.view(pairs).T, rows.view(pairs).T):
-        np.add.at(column, indices, values)
+def _add_rows(totals: np.ndarray, indices: np.ndarray, rows: np.ndarray, buffers: Buffers) -> None:
+    """numpy scatters fast only one number at a time, so two go as one complex number."""
+    pairs = totals.view(np.promote_types(totals.dtype, np.complex64))
+    cells = buffers.constant(_cells, *pairs.shape).take(indices, 0, mode="clip")
+    np.add.at(pairs.ravel(), cells.ravel(), rows.view(pairs.dtype).ravel())

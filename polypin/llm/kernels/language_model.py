@@ -3,17 +3,18 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from polypin.llm.kernels.attention import (
+    ATTENDED_WINDOWS,
     LARGEST_LOGIT,
+    Buffers,
     ClassSoftmax,
     Matrices,
     SelfAttention,
-    causal_mask,
 )
 from polypin.llm.kernels.ragged import ranges
 
@@ -22,8 +23,7 @@ _NO_CLASS = np.uint8(255)
 # An id that is rarer than one in so many is seen too seldom to learn anything about.
 _RAREST_ONE_IN = 2_000_000
 
-# The attention over so many windows stays in a core's cache. The softmax needs more at once.
-_ATTENDED_WINDOWS = 128
+# The softmax works class by class, so it needs more windows at once than the attention.
 _SCORED_WINDOWS = 2048
 
 
@@ -69,8 +69,19 @@ class Windows:
 
     def batches(self, size: int, order: np.ndarray) -> Iterator["Windows"]:
         """The windows in the given order, in even batches of at most ``size``."""
-        for part in np.array_split(order, math.ceil(len(order) / size)):
-            yield Windows(self.row[part], self.start[part], self.skip[part], self.stop[part])
+        ordered, count = self.take(order), math.ceil(len(order) / size)
+        each, more = divmod(len(order), count)
+        for first, last in pairwise(nth * each + min(nth, more) for nth in range(count + 1)):
+            yield ordered.take(slice(first, last))
+
+    def by_skip(self) -> list[tuple[int, "Windows"]]:
+        """Each number of skipped places, with the windows that have it."""
+        skips = np.bincount(self.skip).nonzero()[0].tolist()
+        return [(skip, self.take(self.skip == skip) if len(skips) > 1 else self) for skip in skips]
+
+    def take(self, chosen: np.ndarray | slice) -> "Windows":
+        """Some of the windows."""
+        return Windows(self.row[chosen], self.start[chosen], self.skip[chosen], self.stop[chosen])
 
 
 class LanguageModel:
@@ -81,7 +92,7 @@ class LanguageModel:
     """
 
     def __init__(self, counts: np.ndarray, shape: ModelShape):
-        self.shape, self.mask = shape, causal_mask(shape.context)
+        self.shape = shape
         frequent = np.count_nonzero(counts * _RAREST_ONE_IN > counts.sum())
         ranked = np.argsort(-counts, kind="stable")[: min(frequent, shape.tokens)]
         self.token_of = np.full(len(counts), len(ranked), np.min_scalar_type(len(ranked)))
@@ -130,60 +141,88 @@ class LanguageModel:
 
         The token before a text is the end of another, which serves as the start mark.
         """
-        tokens = np.pad(self.token_of[ids], (1, self.shape.context), mode="wrap")
+        tokens = np.pad(self.token_of.take(ids), (1, self.shape.context), mode="wrap")
         return sliding_window_view(tokens, self.shape.context + 1)
 
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability. Every text ends in the same id."""
-        stretches, totals = self.stretches(ids), np.add.reduceat(self.log_share[ids], bounds[:-1])
+        stretches, buffers = self.stretches(ids), Buffers(self.weights.dtype)
+        totals = np.add.reduceat(self.log_share[ids], bounds[:-1])
         windows = Windows.over(bounds, self.shape.context, self.shape.overlap)
         for some in windows.batches(_SCORED_WINDOWS, np.arange(len(windows.row))):
-            step = Pass(self, stretches, some)
-            rows = np.repeat(some.row, self.shape.context).take(step.places)
-            totals += np.bincount(rows, step.log_probabilities(), len(totals))
+            step = Pass(self, stretches, some, buffers)
+            totals += np.bincount(step.rows(), step.log_probabilities(), len(totals))
         return totals
 
 
 class Pass:
-    """A batch of windows. ``places`` are their predicted places, sorted by the tokens' classes."""
+    """A batch of windows. ``places`` are their predicted places, sorted by the tokens' classes.
+
+    The skipped places of a window are only attended to: they have no number and no hidden units.
+    """
 
-    def __init__(self, model: LanguageModel, stretches: np.ndarray, windows: Windows):
+    def __init__(
+        self,
+        model: LanguageModel,
+        stretches: np.ndarray,
+        windows: Windows,
+        buffers: Buffers | None = None,
+    ):
         self._model, self._weights = model, model.parts(model.weights)
-        covered = stretches[windows.start]
-        self._inputs, targets = covered[:, :-1], covered[:, 1:].ravel()
-        # Places that aren't predicted get a class that is sorted last and then cut off.
-        before = np.tri(model.shape.context + 1, model.shape.context, -1, bool)
-        left_out = (before.take(windows.skip, 0) | ~before.take(windows.stop, 0)).ravel()
-        classes = model.class_of.take(targets) | left_out * _NO_CLASS
-        self.places = np.argsort(classes, kind="stable")[: np.count_nonzero(~left_out)]
-        in_order = classes.take(self.places), targets.take(self.places)
-        self._output = ClassSoftmax(self._weights, model.class_bounds, *in_order)
+        self._buffers = buffers or Buffers(model.weights.dtype)
+        self._alike, targets, classes, context = [], [], [], model.shape.context
+        for skip, some in windows.by_skip():
+            covered = stretches[some.start]
+            self._alike.append((some.row, covered[:, :-1].astype(np.intp), context - skip))
+            targets.append(covered[:, skip + 1 :].astype(np.intp))
+            classes.append(model.class_of.take(targets[-1], mode="clip"))
+            # Places after a text's end get a class that is sorted last and then cut off.
+            short = (some.stop < context).nonzero()[0]
+            classes[-1][short] |= (np.arange(skip, context) >= some.stop[short, None]) * _NO_CLASS
+        classes, targets = (np.concatenate(parts, axis=None) for parts in (classes, targets))
+        self._size = len(targets)
+        self.places = classes.argsort(kind="stable")[: (windows.stop - windows.skip).sum()]
+        in_order = (column.take(self.places, mode="clip") for column in (classes, targets))
+        self._output = ClassSoftmax(self._weights, model.class_bounds, *in_order, self._buffers)
+
+    def rows(self) -> np.ndarray:
+        """The text of each of ``places``."""
+        rows = [np.repeat(row, attending) for row, _, attending in self._alike]
+        return np.concatenate(rows).take(self.places, mode="clip")
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of the probability of the token at each of ``places``."""
         return self._output.log_probabilities(self._hidden(keep=None))
 
     def gradient(self) -> np.ndarray:
-        """The gradient of the summed negative log probabilities, laid out like the weights."""
-        flat, layers = np.zeros_like(self._model.weights), []
+        """The gradient of the summed negative log probabilities, laid out like the weights.
+
+        It lasts until the next gradient that is worked out in the same buffers.
+        """
+        flat, layers = self._buffers("gradient", len(self._model.weights)), []
+        flat.fill(0)
         slopes = self._model.parts(flat)
         hidden_slope = self._output.backward(self._hidden(keep=layers), slopes)
-        sources = np.full(self._inputs.shape, len(self.places))
-        sources.ravel()[self.places] = np.arange(len(self.places))
+        sources = np.full(self._size, len(self.places))
+        sources[self.places] = np.arange(len(self.places))
         for group, layer in layers:
-            layer.backward(hidden_slope.take(sources[group], axis=0), slopes)
+            slope = self._buffers("slope", group.stop - group.start, hidden_slope.shape[1])
+            layer.backward(hidden_slope.take(sources[group], 0, slope, "clip"), slopes)
         return flat
 
     def _hidden(self, keep: list[tuple[slice, SelfAttention]] | None) -> np.ndarray:
         """The hidden units at ``places``. The layer of each group of windows goes to ``keep``."""
-        units = np.empty((*self._inputs.shape, self._model.shape.hidden), self._model.weights.dtype)
-        for first in range(0, len(units), _ATTENDED_WINDOWS):
-            group = slice(first, first + _ATTENDED_WINDOWS)
-            tokens = self._inputs[group].astype(np.intp)
-            layer = SelfAttention(self._weights, self._model.mask, tokens, units[group])
-            if keep is not None:
-                keep.append((group, layer))
-        return units.reshape(self._inputs.size, -1).take(self.places, axis=0)
+        hidden, group = self._model.shape.hidden, slice(0)
+        units = self._buffers("units", self._size, hidden)
+        for _, inputs, attending in self._alike:
+            for first in range(0, len(inputs), ATTENDED_WINDOWS):
+                tokens = inputs[first : first + ATTENDED_WINDOWS]
+                group = slice(group.stop, group.stop + len(tokens) * attending)
+                out = units[group].reshape(len(tokens), attending, hidden)
+                layer = SelfAttention(self._weights, tokens, out, self._buffers, len(keep or ()))
+                if keep is not None:
+                    keep.append((group, layer))
+        return units.take(self.places, 0, self._buffers("sorted", len(self.places), hidden), "clip")
 
 
 class Trainer:
@@ -194,19 +233,23 @@ class Trainer:
 
     def __init__(self, model: LanguageModel, rate: float, batch: int):
         self._model, self._rate, self._batch, self._steps = model, rate, batch, 0
-        self._mean, self._square = np.zeros_like(model.weights), np.zeros_like(model.weights)
-        self._highest = np.full_like(model.weights, np.inf)
-        for name in ("classes", "members"):
-            model.parts(self._highest)[name][:] = LARGEST_LOGIT / model.shape.hidden
-        self._lowest = np.minimum(model.weights, -self._highest)
-        self._random = np.random.default_rng(0)
+        self._random, self._buffers = np.random.default_rng(0), Buffers(model.weights.dtype)
+        weights, self._mean, self._square = (
+            self._buffers(name, len(model.weights)) for name in ("weights", "mean", "square")
+        )
+        weights[:], self._mean[:], self._square[:] = model.weights, 0, 0
+        model.weights, parts = weights, model.parts(weights)
+        # The two matrices of the softmax come last.
+        self._output = weights[-parts["classes"].size - parts["members"].size :]
+        self._highest = np.full_like(self._output, LARGEST_LOGIT / model.shape.hidden)
+        self._lowest = np.minimum(self._output, -self._highest)
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Take steps that cover every token of the texts once, in a mixed order."""
         stretches = self._model.stretches(ids)
         windows = Windows.over(bounds, self._model.shape.context, overlap=0)
         for some in windows.batches(self._batch, self._random.permutation(len(windows.row))):
-            self._step(Pass(self._model, stretches, some).gradient())
+            self._step(Pass(self._model, stretches, some, self._buffers).gradient())
 
     def _step(self, gradient: np.ndarray) -> None:
         """The sums decay by 0.9 and 0.99. The gradient's array is reused, to stay in the cache."""
@@ -221,6 +264,6 @@ class Trainer:
         step += 1e-2
         np.divide(self._mean, step, out=step)
         step *= self._rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        weights = self._model.weights
-        weights -= step
-        np.maximum(np.minimum(weights, self._highest, out=weights), self._lowest, out=weights)
+        self._model.weights -= step
+        output = self._output
+        np.maximum(np.minimum(output, self._highest, out=output), self._lowest, out=output)

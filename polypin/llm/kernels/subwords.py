@@ -11,9 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from polypin.kernels.arrays import unnest
-from polypin.llm.kernels.ragged import bounds_of, ranges, sums
-from polypin.llm.kernels.texts import as_strings, byte_strings, chunks, flat_bytes
+from polypin.kernels.arrays import nest, unnest
+from polypin.llm.kernels.ragged import bounds_of, sums
+from polypin.llm.kernels.texts import as_bytes, as_strings, byte_strings, chunks, flat_bytes
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -95,7 +95,8 @@ class SubwordEncoder:
         # The tokenizer never sees a word twice, so its own cache would only be filled and missed.
         if hasattr(self._tokenizer.model, "_resize_cache"):
             self._tokenizer.model._resize_cache(0)
-        self._forget()
+        # The words it remembers, and the bytes of each one's ids. The empty word has none.
+        self._words, self._spellings = pa.array([""]), pa.array([b""], pa.large_binary())
         tokens = self._tokenizer.get_vocab()
         self.size = max(tokens.values()) + 1
         self._ends_word = np.zeros(self.size, bool)
@@ -125,47 +126,49 @@ class SubwordEncoder:
             self._forget()
         distinct, parts = _distinct_words(texts, self._marks.encode(), self._words)
         self._remember(distinct)
-        known, starts, counts = self._spellings
-        lengths = [sums(counts[words], bounds) for words, bounds in parts]
+        counts = np.diff(flat_bytes(self._spellings)[1]) // ID_TYPE.itemsize
+        lengths = [sums(counts.take(words), bounds) for words, bounds in parts]
         edges = bounds_of([(part + 1).sum() for part in lengths])
         ids = np.empty(edges[-1], ID_TYPE)
         for (words, _), part, (start, stop) in zip(parts, lengths, pairwise(edges)):
-            spelled = known.take(ranges(starts[words], counts[words]))
+            spelled = flat_bytes(self._spellings.take(words))[0].view(ID_TYPE)
             ids[start:stop] = np.insert(spelled, np.cumsum(part), end_id)
         return ids, np.concatenate(lengths) + 1
 
     def _forget(self) -> None:
-        """Know only the empty word, which has no ids."""
-        self._words = pa.array([""])
-        self._spellings = np.empty(0, ID_TYPE), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        """Keep the words that came first, as the frequent ones are among them."""
+        kept = _REMEMBERED_WORDS * 3 // 4
+        self._words, self._spellings = self._words[:kept], self._spellings[:kept]
 
     def _remember(self, words: pa.Array) -> None:
         """Learn the words that follow the known ones."""
-        ids, starts, counts = self._encode_distinct(words[len(self._words) :])
-        new = ids, starts + len(self._spellings[0]), counts
-        self._words, self._spellings = words, tuple(map(np.concatenate, zip(self._spellings, new)))
+        if len(new := words[len(self._words) :]):
+            self._words = words
+            self._spellings = pa.concat_arrays([self._spellings, self._encode_distinct(new)])
 
-    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, and for each word where its own start among them and how many they are."""
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        """The bytes of each word's ids."""
         plain = pc.match_substring_regex(words, r"^\pL+$").to_numpy(zero_copy_only=False)
-        ids, counts = [np.empty(0, ID_TYPE)], np.empty(len(words), np.int64)
         order = np.argsort(~plain, kind="stable")
-        for first in range(0, len(order), _WORDS_PER_CALL):
-            chosen = order[first : first + _WORDS_PER_CALL]
-            encode = self._encode_joined if plain[chosen].all() else self._encode_apart
-            more, counts[chosen] = encode(as_strings(words.take(chosen)))
-            ids.append(more)
-        starts = np.empty_like(counts)
-        starts[order] = bounds_of(counts[order])[:-1]
-        return np.concatenate(ids), starts, counts
-
-    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        bounds = np.r_[0 : len(words) : _WORDS_PER_CALL, len(words)]
+        calls, all_plain = nest(words.take(order), bounds), plain[order[bounds[1:] - 1]]
+        encoded = [
+            self._encode_joined(text, count) if joined else self._encode_apart(text.split(" "))
+            for text, count, joined in zip(
+                as_strings(pc.binary_join(calls, " ")), np.diff(bounds), all_plain
+            )
+        ]
+        ids, counts = map(np.concatenate, zip(*encoded))
+        spellings = byte_strings(ids, bounds_of(counts) * ID_TYPE.itemsize)
+        return as_bytes(spellings.take(np.argsort(order, kind="stable")))
+
+    def _encode_joined(self, text: str, words: int) -> tuple[np.ndarray, np.ndarray]:
         """Encode words of letters as one text, which is faster, if the ids show where they end."""
-        ids = np.array(self._ids([" ".join(words)])[0], ID_TYPE)
-        ends = np.flatnonzero(self._ends_word[ids])
-        if len(ends) != len(words):
-            return self._encode_apart(words)
-        return ids, np.diff(ends, prepend=-1)
+        ids = np.array(self._ids([text])[0], ID_TYPE)
+        ends = self._ends_word.take(ids).nonzero()[0]
+        if len(ends) != words:
+            return self._encode_apart(text.split(" "))
+        return ids, ends - np.concatenate([[-1], ends[:-1]])
 
     def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = self._ids(words)

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polypin import settings
+from polypin.kernels.arrays import nest
 from polypin.llm.frames import document_key, keyed
 from polypin.llm.kernels.ragged import owners, sums
 from polypin.llm.kernels.subwords import text_blocks
@@ -17,6 +19,10 @@ from polypin.llm.kernels.texts import LOWER_CASED, Words, chunks
 from polypin.workspace import stage
 
 _PARTS = "doc bigint, version bigint, word bigint, words int, known int, logs double"
+_COUNTED = "bucket bigint, word array<bigint>, count array<bigint>"
+
+# Enough for hashing to deal them evenly.
+_BUCKETS_PER_PARTITION = 32
 
 
 def unigram_scores(
@@ -32,8 +38,7 @@ def unigram_scores(
     The counts of at most ``frequent_words`` words go to every task. Only the other, rare words are
     joined by a shuffle, which therefore has no hot key.
     """
-    counted = training.select("text").mapInArrow(_count_words, "word bigint, count bigint")
-    counts = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    counts = stage(_word_counts(training))
     ends = training.count()
     kinds, total, least = _census(counts, frequent_words)
     frequent = counts.where(F.col("count") >= least).toArrow()
@@ -58,11 +63,28 @@ def unigram_scores(
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(documents: DataFrame) -> DataFrame:
+    """Each ``word``, as its hash, and its ``count`` in all texts.
+
+    A block's counts are shuffled as a few lists, which costs far less than a row for each word.
+    """
+    partitions = settings.shuffle_partitions(documents.sparkSession)
+    count = partial(_count_words, _BUCKETS_PER_PARTITION * partitions)
+    lists = documents.select("text").mapInArrow(count, _COUNTED).repartition("bucket")
+    counted = lists.select("bucket", F.inline(F.arrays_zip("word", "count")))
+    return counted.groupBy("bucket", "word").agg(F.sum("count").alias("count")).drop("bucket")
+
+
+def _count_words(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per block of texts and per bucket, which is a range of hashes: its words and their counts."""
+    lowest = np.arange(buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)
     for texts in (block["text"] for block in text_blocks(batches)):
         hashes = [Words.of(texts[rows], LOWER_CASED).hashes() for rows in chunks(texts)]
-        words, counts = np.unique(np.concatenate(hashes).view(np.int64), return_counts=True)
-        yield pa.record_batch({"word": words, "count": counts})
+        words, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        bounds = np.append(np.searchsorted(words, lowest), len(words))
+        filled, bounds = np.flatnonzero(np.diff(bounds)), np.unique(bounds)
+        lists = {"word": nest(words.view(np.int64), bounds), "count": nest(counts, bounds)}
+        yield pa.record_batch({"bucket": filled, **lists})
 
 
 def _census(counts: DataFrame, frequent_words: int) -> tuple[int, int, int]:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from polypin.llm import jobs
+from polypin.llm import jobs, unigrams
 from polypin.llm.frames import keyed
 from polypin.llm.kernels.language_model import LanguageModel, ModelShape, Pass, Windows
 from polypin.llm.lm_scoring import encode_corpus, score_corpus, train_language_model
@@ -133,3 +133,69 @@ def test_the_report_shuffles_no_texts_that_come_in_enough_files(spark, tmp_path)
     report = jobs.language_model_report(spark, str(tmp_path))
     assert "RoundRobinPartitioning" not in plan_of(report)
     assert_same(rows(report.select("doc_id", "n_tokens")), [(doc, 201) for doc in range(400)])
+
+
+def test_scoring_works_out_no_hidden_units_for_the_overlap(network, monkeypatch):
+    tanh, sizes = np.tanh, []
+
+    def counting_tanh(values, out):
+        sizes.append(values.size)
+        return tanh(values, out)
+
+    monkeypatch.setattr(np, "tanh", counting_tanh)
+    network.log_probabilities(np.arange(3000) % IDS, np.array([0, 3000]))
+    assert 3000 <= sum(sizes) / SHAPE.hidden < 3000 + SHAPE.context
+
+
+def log_probability_of(model, before, target):
+    """The model's formula for one id after the ids of its window."""
+    weights, token = model.parts(model.weights), model.token_of[target]
+    states = weights["embedding"][model.token_of[before]] + weights["position"][: len(before)]
+    distances = np.maximum(np.arange(len(before))[::-1], 1)
+    shares = np.exp(states @ weights["query"] @ states[-1]) / distances**2
+    mixed = shares @ states / shares.sum()
+    hidden = np.r_[1, np.tanh(mixed @ weights["value"] + states[-1] @ weights["own"])[1:]]
+    classes, members = (np.exp(weights[name] @ hidden) for name in ("classes", "members"))
+    own = model.class_of[token]
+    chance = classes[own] / classes.sum() * members[token] / members[model.class_of == own].sum()
+    return math.log(chance) + model.log_share[target]
+
+
+def test_scores_of_many_windows_equal_the_formula_id_by_id(network):
+    random, stride = np.random.default_rng(2), SHAPE.context - SHAPE.overlap
+    texts = [np.r_[0, random.integers(1, IDS, size), 0] for size in (*range(12), 9000, 3)]
+    expected = [0.0] * len(texts)
+    for row, text in enumerate(texts):
+        for at in range(1, len(text)):
+            start = max(at - 1 - SHAPE.overlap, 0) // stride * stride
+            expected[row] += log_probability_of(network, text[start:at], text[at])
+    ids = np.concatenate([text[1:] for text in texts])
+    bounds = np.cumsum([0, *(len(text) - 1 for text in texts)])
+    assert network.log_probabilities(ids, bounds) == pytest.approx(expected, rel=1e-7)
+
+
+def test_the_gradient_of_overlapping_windows_equals_finite_differences(network):
+    tokens = network.stretches(np.random.default_rng(1).integers(IDS, size=700))
+    windows = Windows.over(np.array([0, 15, 700]), SHAPE.context, SHAPE.overlap)
+    step, expected = Pass(network, tokens, windows), []
+    before = step.log_probabilities().sum()
+    for at in range(len(network.weights)):
+        network.weights[at] += 1e-7
+        expected.append((before - step.log_probabilities().sum()) / 1e-7)
+        network.weights[at] -= 1e-7
+    for _ in range(2):
+        assert step.gradient() == pytest.approx(expected, abs=1e-3)
+
+
+def test_word_counts_are_shuffled_once_and_not_word_by_word(spark, monkeypatch):
+    plans = []
+
+    def watched_stage(frame):
+        plans.append(plan_of(frame))
+        return stage(frame)
+
+    monkeypatch.setattr(unigrams, "stage", watched_stage)
+    table = corpus.documents_of(spark, corpus.awkward_corpus()).checkpoint()
+    unigram_scores(table, table)
+    assert plans[0].count("hashpartitioning(") == 1
+    assert "hashpartitioning(word" not in plans[0]

@@ -102,3 +102,19 @@ def test_an_encoder_that_has_to_forget_words_gives_the_same_ids(tokenizer, monke
     encoder = SubwordEncoder(read_vocabulary(None))
     for _, text in awkward_corpus():
         assert_encodes_like(encoder, tokenizer, [text])
+
+
+def test_an_encoder_that_has_to_forget_words_keeps_the_first_ones(tokenizer, monkeypatch):
+    monkeypatch.setattr(subwords, "_REMEMBERED_WORDS", 200)
+    encoder, asked = SubwordEncoder(read_vocabulary(None)), []
+    ids_of = encoder._ids
+
+    def watched_ids(texts):
+        asked.extend(" ".join(texts).split())
+        return ids_of(texts)
+
+    monkeypatch.setattr(encoder, "_ids", watched_ids)
+    for block in range(4):
+        rare = " ".join(f"w{block}x{nth}" for nth in range(300))
+        assert_encodes_like(encoder, tokenizer, [f"frequent {rare} frequent"])
+    assert asked.count("frequent") == 1
