@@ -58,16 +58,17 @@ class TileIndex:
         probed = lookup_join(probes, lookup, ["_tile"], counts=counts)
         return where_covered(probed).select(*points.columns, *self.attributes)
 
-    def point_pairs(self, records: DataFrame) -> DataFrame:
+    def point_pairs(self, records: DataFrame, *, already_distinct: bool = False) -> DataFrame:
         """The ``pairs`` of the distinct ``lat, lon`` of the records, with -0.0 as 0.0.
 
         Records far from every shape are dropped before the shuffle that makes them distinct. For
         a sparse layer, such as buffers around sites, that is nearly all of them. A layer whose
         tiles could cover the globe would drop next to none, and saves the extra lookup.
+        Coordinates that are ``already_distinct`` meet a small index without any shuffle.
         """
-        if self.tiles.is_small and self.tiles.figures["area"] >= _GLOBE_DEG2:
-            within = records.where(usable() & self._in_extent())
-            return self.pairs(within.select(*plain_point()).distinct())
+        if self.tiles.is_small and (already_distinct or self.tiles.figures["area"] >= _GLOBE_DEG2):
+            within = records.where(usable() & self._in_extent()).select(*plain_point())
+            return self.pairs(within if already_distinct else within.distinct())
         near = self.probes(records.select("lat", "lon"))
         if not self.tiles.is_small:
             return self.pairs(stage(near.select(*plain_point()).distinct()))

@@ -24,14 +24,21 @@ def distinct_points(records: DataFrame) -> DataFrame:
     return records.where(usable()).select(*plain_point()).distinct()
 
 
-def geocode(records: DataFrame, layer: DataFrame, tile_degrees: float | None = None) -> DataFrame:
+def geocode(
+    records: DataFrame,
+    layer: DataFrame,
+    tile_degrees: float | None = None,
+    *,
+    already_distinct: bool = False,
+) -> DataFrame:
     """One row per shape and distinct coordinate that it covers. The layer's rows may even repeat.
 
     The columns are ``polygon_wkt``, the layer's attributes, ``point_wkt``, ``lat`` and ``lon``. An
     attribute with one of those names gets the prefix ``layer_``. ``tile_degrees`` is passed on to
-    the ``PolygonIndex``.
+    the ``PolygonIndex``. Set ``already_distinct`` only if no two records share a coordinate.
     """
-    return match_polygons(records, stored_polygons(layer), tile_degrees)
+    polygons = stored_polygons(layer)
+    return match_polygons(records, polygons, tile_degrees, already_distinct=already_distinct)
 
 
 def stored_polygons(layer: DataFrame) -> Measured:
@@ -48,11 +55,15 @@ def stored_polygons(layer: DataFrame) -> Measured:
 
 
 def match_polygons(
-    records: DataFrame, polygons: Measured, tile_degrees: float | None = None
+    records: DataFrame,
+    polygons: Measured,
+    tile_degrees: float | None = None,
+    *,
+    already_distinct: bool = False,
 ) -> DataFrame:
     """``geocode`` against ``stored_polygons``."""
     index = PolygonIndex(polygons.frame.select("_polygon", "shape"), tile_degrees)
-    pairs = index.point_pairs(records)
+    pairs = index.point_pairs(records, already_distinct=already_distinct)
     if not polygons.is_small:
         pairs = stage(pairs)
     matched = lookup_join(pairs, polygons.narrowed(polygons.frame.drop("shape")), ["_polygon"])

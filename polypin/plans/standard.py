@@ -1,6 +1,7 @@
 """Runs over all four standard layers: centroid buffers, institution buffers and two grids."""
 
 import logging
+import threading
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -47,19 +48,22 @@ def geocode_all_layers_resumable(
     """
     folder = workspace.output_folder(spark, output, "all-layers")
     points = _counted_points(spark, database, f"{folder}/points")
+    # The layers take turns with the points, so that only one index is being broadcast at a time.
+    one_pass = threading.Lock()
 
-    def finish(name: str) -> DataFrame:
+    def finish(name: str) -> None:
         path = f"{folder}/{name}"
         if workspace.is_finished(spark, path):
             log.info("Skipping the finished layer %s.", name)
         else:
             layer = save_layer(STANDARD_LAYERS[name](spark, database), f"{path}/layer")
-            save_result(geocode(points.drop("count"), layer), f"{path}/pairs")
+            with one_pass:
+                pairs = geocode(points.drop("count"), layer, already_distinct=True)
+                save_result(pairs, f"{path}/pairs")
             workspace.mark_finished(spark, path)
-        return _saved_counts(path, points).select(F.lit(name).alias("layer"), "*")
 
-    steps = [partial(finish, name) for name in STANDARD_LAYERS]
-    return reduce(DataFrame.union, concurrently(spark, *steps))
+    concurrently(spark, *(partial(finish, name) for name in STANDARD_LAYERS))
+    return _saved_counts(folder, points)
 
 
 def _counted_points(spark: SparkSession, database: str, path: str) -> DataFrame:
@@ -71,18 +75,28 @@ def _counted_points(spark: SparkSession, database: str, path: str) -> DataFrame:
     return spark.read.schema(counted.schema).parquet(path)
 
 
-def _saved_counts(path: str, points: DataFrame) -> DataFrame:
-    """One row of ``polygons``, ``pair_rows``, ``points`` and ``occurrences`` for a saved layer."""
-    attributes = load_layer(points.sparkSession, f"{path}/layer").drop("shape")
-    polygons = attributes.select(attributes.columns[0]).distinct().selectExpr("1L AS polygons")
+def _saved_counts(folder: str, points: DataFrame) -> DataFrame:
+    """The ``polygons``, ``pair_rows``, ``points`` and ``occurrences`` of each saved ``layer``.
+
+    The pairs of all layers meet the points in one shuffle, which gives a column per layer.
+    """
+    spark, names = points.sparkSession, list(STANDARD_LAYERS)
+    ids, pairs = [], []
+    for name in names:
+        attributes = load_layer(spark, f"{folder}/{name}/layer").drop("shape")
+        ids.append(attributes.select(F.lit(name).alias("layer"), attributes.columns[0]))
+        saved = read_result(spark, f"{folder}/{name}/pairs", attributes.schema.toDDL())
+        pairs.append(saved.select("lat", "lon", F.lit(1).alias(name)))
+    polygons = reduce(DataFrame.union, ids).distinct().selectExpr("layer", "1L AS polygons")
     matched = (
-        read_result(points.sparkSession, f"{path}/pairs", attributes.schema.toDDL())
-        .groupBy("lat", "lon")
-        .agg(F.count("*").alias("pair_rows"))
-        .join(points, ["lat", "lon"])
-        .selectExpr("pair_rows", "1L AS points", "count AS occurrences")
+        sum_tallies(["lat", "lon"], points, *pairs)
+        .unpivot("count", names, "layer", "pair_rows")
+        .where("pair_rows > 0 AND count > 0")
+        .selectExpr("layer", "pair_rows", "1L AS points", "count AS occurrences")
     )
-    return sum_tallies([], polygons, matched)
+    # A layer without a single polygon still gets its row of zeros.
+    every_layer = spark.tvf.explode(F.lit(names)).toDF("layer")
+    return sum_tallies(["layer"], every_layer, polygons, matched)
 
 
 @job

@@ -1,11 +1,18 @@
 """The runs over all standard layers."""
 
+import math
+import re
+
 import pytest
 
 from polypin.plans import standard
+from polypin.settings import BROADCAST_BYTES
+from polypin.sources.results import save_result
 from tests.support import geometry
-from tests.support.compare import EXTENT, assert_result
+from tests.support.compare import EXTENT, assert_result, assert_same, rows, text_lines
+from tests.support.frames import plan_of
 from tests.support.model import cut_shape
+from tests.support.world import write_tables
 
 
 def test_all_layers_resume_after_a_failure(run, model, tmp_path, monkeypatch):
@@ -38,6 +45,45 @@ def test_all_layers_resume_after_a_failure(run, model, tmp_path, monkeypatch):
     )
 
 
+def test_the_shared_points_are_shuffled_once_for_all_layers(
+    spark, handmade, configure, monkeypatch
+):
+    matching = []
+
+    def keep_and_save(pairs, path):
+        matching.append(pairs)
+        return save_result(pairs, path)
+
+    configure(BROADCAST_BYTES, 128 * 1024 * 1024)
+    monkeypatch.setattr(standard, "save_result", keep_and_save)
+    counting = plan_of(standard.geocode_all_layers_resumable(spark, handmade))
+
+    assert len(matching) == len(standard.STANDARD_LAYERS)
+    assert not any("hashpartitioning" in plan_of(pairs) for pairs in matching)
+    assert counting.count("ReadSchema: struct<lat:double,lon:double,count:bigint>") == 1
+    assert len(re.findall(r"hashpartitioning\(.*lat#", counting)) == 1
+
+
+def test_all_layers_count_odd_records_and_empty_layers(spark, tmp_path, either_size):
+    def at(lat, lon, **columns):
+        return {"decimallatitude": lat, "decimallongitude": lon, **columns}
+
+    near = [(0.0, 0.0), (0.0, 0.0), (-0.0, 0.0), (0.001, -0.0)]
+    elsewhere = [(40.0, 40.0), (None, 0.0), (None, None), (math.nan, 0.0), (91.0, 0.0)]
+    (tmp_path / "tables").mkdir()
+    database = write_tables(
+        tmp_path / "tables",
+        occurrences=[at(*point, occurrence_id=1) for point in near + elsewhere],
+        institutions=[at(0.0, 0.0, institution_id=1)] * 2 + [at(None, None, institution_id=2)],
+    )
+    result = standard.geocode_all_layers_resumable(spark, database, str(tmp_path / "out"))
+
+    empty = [(name, 0, 0, 0, 0) for name in ("country_centroids", "hex_res5", "hex_res6")]
+    assert_same(rows(result), [("institutions", 2, 4, 2, 4), *empty])
+    saved = [cells[-2:] for cells in text_lines(tmp_path / "out/institutions/pairs")]
+    assert_same(saved, [("0.0", "0.0"), ("0.001", "0.0")] * 2)
+
+
 def test_published_layers_read_back_whole(run, model):
     layers = {
         "country_centroids": [cut_shape(ring) for _, ring in model.centroid_buffers.values()],
