hex_cell_summary: shuffle numbers instead of dataset keys

Symptom: The summary shuffled 328 MB for 0.08 GB of input.
Evidence: On 2.2 million records, three shuffles of 94, 60 and 159 MB each carried the 36-character dataset key in every row, although datasets are only counted.
Fix: A pass over the key column finds a 32-bit or 64-bit hash that no two keys share, and that number is shuffled; if there is none the keys stay, so counts are exact. Nothing new is broadcast. The lookup stage keeps the session's partition count, because merging its narrower partitions raised task memory to 136 MB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 434 -> 459 s, shuffle 3.32 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 652 -> 168 MB; at 6 GB of input CPU 1823 -> 1197 s, shuffle 21.31 -> 12.15 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.46 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 820 -> 300 MB; with hot keys, at 1 GB of input CPU 525 -> 354 s, shuffle 3.33 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 652 -> 168 MB.

@@ -6,9 +6,10 @@ A record counts once in each cell that covers it, so one on an edge counts on bo
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from polypin import settings
 from polypin.concurrency import concurrently
 from polypin.functions.coordinates import usable
 from polypin.operators import hexgrid
@@ -18,6 +19,7 @@ from polypin.operators.containment import PolygonIndex
 from polypin.operators.geocoding import geocode
 from polypin.operators.graph import hops_from
 from polypin.operators.joins import lookup_join
+from polypin.operators.keys import with_short_key
 from polypin.operators.numbering import first_per_group
 from polypin.operators.regions import common_areas, planar_areas, trapezoids
 from polypin.operators.sizing import Measured, measure
@@ -159,8 +161,13 @@ def hex_cell_summary(spark: SparkSession, database: str) -> DataFrame:
     Empty cells show zeros.
     """
     cell = ["res", "cell_id"]
+    # A window can't reuse a partitioning by doubles, but it can one by their hash.
+    place = F.xxhash64("lat", "lon")
+    by_place = Window.partitionBy("lat", "lon", place).orderBy("datasetkey")
     visits = (
         inputs.records(spark, database, "datasetkey", "eventdate")
+        # Datasets are only counted, and their keys would be most of the bytes in every shuffle.
+        .transform(with_short_key, "datasetkey")
         .where(usable())
         .groupBy("lat", "lon", "datasetkey")
         .agg(
@@ -168,8 +175,10 @@ def hex_cell_summary(spark: SparkSession, database: str) -> DataFrame:
             F.min("eventdate").alias("first_date"),
             F.max("eventdate").alias("last_date"),
         )
+        # A visit becomes a row per resolution, so partitions that look small mustn't be merged.
+        .repartition(settings.shuffle_partitions(spark), place)
         # One visit of each coordinate stands for it. A coordinate has at most one per dataset.
-        .selectExpr("*", "row_number() OVER (PARTITION BY lat, lon ORDER BY datasetkey) AS nth")
+        .withColumn("nth", F.row_number().over(by_place))
     )
     tile_degrees = inputs.grid_tile_degrees(spark, database, resolution=5)
     summary = (

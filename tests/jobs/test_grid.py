@@ -1,6 +1,8 @@
 """The jobs on the hexagon grid."""
 
+import math
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -17,8 +19,9 @@ from tests.support.compare import (
     rows,
     text_lines,
 )
+from tests.support.frames import shuffled_columns
 from tests.support.model import Model, cut_shape
-from tests.support.world import write_tables
+from tests.support.world import CLASHING_KEYS, write_tables
 
 
 def test_construct_hex_grid_continues_the_delivered_ones(run):
@@ -67,6 +70,39 @@ def test_hex_cell_summary(run, model):
     )
 
 
+def test_the_cell_summary_shuffles_numbers_for_dataset_keys(spark, handmade):
+    shuffles = shuffled_columns(grid.hex_cell_summary(spark, handmade))
+    kinds = [columns["datasetkey"] for columns in shuffles if "datasetkey" in columns]
+    assert kinds == ["integer"] * 3
+
+
+@pytest.mark.parametrize("one, other", [("a", ""), CLASHING_KEYS])
+def test_the_cell_summary_of_odd_records(spark, tmp_path, either_size, one, other):
+    early, late = date(1990, 1, 1), date(2020, 1, 1)
+    records = [
+        (0.0, 0.5, one, late),
+        (0.0, 0.5, one, late),
+        (-0.0, 0.5, other, None),
+        (0.5, 1.0, None, early),
+        (None, 0.5, "unlocated", date(1900, 1, 1)),
+        (math.nan, 0.5, "unlocated", None),
+    ]
+    names = ("decimallatitude", "decimallongitude", "datasetkey", "eventdate")
+    database = write_tables(
+        tmp_path,
+        occurrences=[dict(zip(names, record), occurrence_id=1) for record in records],
+        hex_vertices=[
+            (west, 5, order, x, y, 0)
+            for west in range(3)
+            for order, (x, y) in enumerate(geometry.box(west, -1, west + 1, 1))
+        ],
+    )
+    assert_same(
+        rows(grid.hex_cell_summary(spark, database)),
+        [(5, 0, 4, 2, 2, early, late), (5, 1, 1, 1, 0, early, early), (5, 2, 0, 0, 0, None, None)],
+    )
+
+
 def test_hops_to_sampled_cell(run, model):
     around = model.neighbours(6)
     counts = Counter(cell for record in model.located for cell in model.cells_at(6)[record.point])

@@ -40,6 +40,18 @@ def plan_of(result):
     return printed.getvalue()
 
 
+def shuffled_columns(result):
+    """For each shuffle in the physical plan, the types of its columns by name."""
+
+    def shuffles(node):
+        if node.nodeName() == "Exchange":
+            yield {field.name(): field.dataType().typeName() for field in node.schema().fields()}
+        for nth in range(node.children().size()):
+            yield from shuffles(node.children().apply(nth))
+
+    return list(shuffles(result._jdf.queryExecution().executedPlan().initialPlan()))
+
+
 def failing_once(table):
     """The same rows, from tasks whose first attempt fails after it has passed them all on."""
 

@@ -30,6 +30,9 @@ PLOT_FIELDS = [("ID", "N", 18, 0), ("iso2", "C", 2, 0), ("iso3", "C", 3, 0), ("s
 REGIONAL_BOXES = {7: (3.9, 13.9, 6.1, 16.1), 8: (177.2, -15.3, 183.4, -8.1)}
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
+# Made up for the tests: two dataset keys with the same 32-bit hash.
+CLASHING_KEYS = ("dataset-84957296", "dataset-04417675")
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
