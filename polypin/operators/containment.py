smallest_covering_area: shuffle whole outlines instead of their edges

Symptom: The job shuffled 114 MB for 0.08 GB of input, and broadcast a 168 MB index that grows with the areas.
Evidence: On 20,000 areas, the test for self-crossing shuffled 42 MB and the area measurement 29 MB, only to regroup edges that came from the same outline. The points took 7 MB.
Fix: Outlines are partitioned by id, over a number of tasks that grows with their positions, and their edges are grouped in place. Very detailed outlines and crowded tiles are still spread over many tasks. The index is joined through its tile bitmaps at every size, which costs 13 MB of shuffle; broadcasting it went over the Spark driver's 1500 MB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 580 -> 625 s, shuffle 1.42 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 235 -> 109 MB; at 6 GB of input CPU 1991 -> 1865 s, shuffle 10.22 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 445 -> 363 MB; with hot keys, at 1 GB of input CPU 613 -> 575 s, shuffle 1.42 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -5,6 +5,8 @@ number of times. Points are rows with ``lat`` and ``lon``; unusable ones match n
 """
 
 import copy
+import sys
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -174,6 +176,12 @@ class PolygonIndex(TileIndex):
         super().__init__(covering, tiles.attributes_of(layer))
         self.layer = layer
 
+    def without_broadcast(self) -> "PolygonIndex":
+        """The same tiles, joined as a large index is, for a layer that grows with the data."""
+        index = copy.copy(self)
+        index.tiles = replace(self.tiles, size_bytes=sys.maxsize)
+        return index
+
     def grouped(self, groups: Measured) -> "PolygonIndex":
         """The same tiles with each shape's group as a further attribute.
 

@@ -3,12 +3,16 @@
 A shape's tiles suit its average edge, so a finely drawn stretch can crowd one of them. Such a tile
 is divided until its parts are about as wide as their edges are long. Only a bundle of long edges
 side by side stays crowded, and its pairs are then shared among many tasks.
+
+Only the edges of crowded tiles and of very detailed shapes are shuffled. All others are gathered
+by the task that has their shape.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polypin.operators import tiles
+from polypin.operators.dealing import whole_and_detailed
 from polypin.operators.joins import lookup_join
 from polypin.operators.sizing import Measured, measure
 from polypin.workspace import checkpoint
@@ -27,16 +31,22 @@ def own_edge_pairs(layer: DataFrame) -> DataFrame:
     """Each shape's attributes with its edges ``a < b`` that share a tile, once for each tile."""
     keys = tiles.attributes_of(layer)
     tile = [*keys, *tiles.TILE_COLUMNS]
-    edges = tiles.edges_by_tile(layer).where("x1 != x2 OR y1 != y2")
-    pairs = None
+    whole, detailed = (
+        tiles.edges_by_tile(part).where("x1 != x2 OR y1 != y2").select(*tile, *_EDGE)
+        for part in whole_and_detailed(layer)
+    )
+    gathered = checkpoint(_gathered(whole, tile))
+    is_crowded = F.size("_edges") > MOST_EDGES
+    pairs = _pairs_in_one_row(gathered.where(~is_crowded), keys)
+    edges = detailed.union(gathered.where(is_crowded).select(*tile, F.inline("_edges")))
     while True:
         edges = checkpoint(edges.select(*tile, *_EDGE))
         crowded = _crowded_tiles(edges, tile)
         edges = lookup_join(edges, crowded, tile, "left")
-        found = _pairs_in_one_row(edges.where("_count IS NULL"), keys, tile)
+        found = _pairs_in_one_row(_gathered(edges.where("_count IS NULL"), tile), keys)
         if crowded.figures["divisible"] < crowded.rows:
             found = found.union(_pairs_by_lots(edges.where("_halvings = 0"), keys, tile))
-        pairs = found if pairs is None else pairs.union(found)
+        pairs = pairs.union(found)
         if not crowded.figures["divisible"]:
             return pairs.where("a < b")
         edges = tiles.subdivided(edges.where("_halvings > 0"), "_halvings")
@@ -51,16 +61,20 @@ def _crowded_tiles(edges: DataFrame, tile: list[str]) -> Measured:
     return measure(crowded, divisible=F.expr("count_if(_halvings > 0)"))
 
 
-def _pairs_in_one_row(edges: DataFrame, keys: list[str], tile: list[str]) -> DataFrame:
+def _gathered(edges: DataFrame, tile: list[str]) -> DataFrame:
+    """The tiles with several edges, and those as ``_edges``."""
     return (
         edges.groupBy(*tile)
         .agg(F.collect_list(F.struct(*_EDGE)).alias("_edges"))
         .where("size(_edges) > 1")
-        .selectExpr(*keys, "_edges", "explode(_edges) AS a")
-        .selectExpr(*keys, "a", "explode(_edges) AS b")
     )
 
 
+def _pairs_in_one_row(gathered: DataFrame, keys: list[str]) -> DataFrame:
+    firsts = gathered.selectExpr(*keys, "_edges", "explode(_edges) AS a")
+    return firsts.selectExpr(*keys, "a", "explode(_edges) AS b")
+
+
 def _pairs_by_lots(edges: DataFrame, keys: list[str], tile: list[str]) -> DataFrame:
     """Deal a tile's edges into lots, and pair each two lots under a key of their own."""
     lots = edges.select(*tile, F.struct(*_EDGE).alias("_edge"), "_count").distinct()

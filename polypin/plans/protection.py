@@ -17,6 +17,7 @@ from polypin.operators.complexes import connected_shapes
 from polypin.operators.contacts import meeting_pairs, self_crossing
 from polypin.operators.containment import PolygonIndex
 from polypin.operators.coverage import covered_surface
+from polypin.operators.dealing import whole_and_detailed
 from polypin.operators.joins import lookup_join
 from polypin.operators.regions import planar_areas, trapezoids
 from polypin.operators.sizing import Measured, measure
@@ -191,7 +192,8 @@ def smallest_covering_area(spark: SparkSession, database: str) -> DataFrame:
     That is the sound area with the least planar extent, and of about equal ones the smallest id.
     """
     outlines = Outlines(spark, database)
-    sizes = planar_areas(trapezoids(outlines.layer), "size")
+    whole, detailed = whole_and_detailed(outlines.layer)
+    sizes = planar_areas(trapezoids(whole).union(trapezoids(detailed)), "size")
     sound = (
         outlines.table.select("outline", "copies")
         .join(self_crossing(outlines.layer), "outline", "left_anti")
@@ -199,8 +201,9 @@ def smallest_covering_area(spark: SparkSession, database: str) -> DataFrame:
         .withColumn("size", F.expr("greatest(size, 0)"))
     )
     index, sized = concurrently(spark, lambda: PolygonIndex(outlines.layer), lambda: measure(sound))
+    pairs = index.without_broadcast().point_pairs(inputs.records(spark, database))
     return (
-        lookup_join(index.point_pairs(inputs.records(spark, database)), sized, ["outline"])
+        lookup_join(pairs, sized, ["outline"])
         .selectExpr("*", f"size <= {AREA_TIE}D * min(size) OVER (PARTITION BY lat, lon) AS ties")
         .groupBy("lat", "lon")
         .agg(

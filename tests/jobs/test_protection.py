@@ -1,13 +1,19 @@
 """The analyses of protected areas."""
 
+import random
+import re
 from collections import Counter
 
+import pytest
+
 from polypin.operators.sizing import measure
 from polypin.plans import protection
+from polypin.settings import TASK_ROWS
 from tests.support import geometry
 from tests.support.compare import assert_result, assert_same, distinct, grouped, rows
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of, shuffled_rows
 from tests.support.model import in_force
+from tests.support.world import star, write_tables
 
 
 def test_every_copy_of_a_much_listed_outline_gets_each_row_once(spark, either_size):
@@ -85,6 +91,70 @@ def test_smallest_covering_area(run, model):
     )
 
 
+def test_areas_are_checked_and_measured_without_shuffling_their_edges(
+    spark, tmp_path, configure, monkeypatch
+):
+    chance, corners = random.Random(1), 200
+    areas = [
+        {"area_id": n, "wkt": geometry.wkt([star(chance, 3 * n, 0, 1, corners)])} for n in range(20)
+    ]
+    record = {"occurrence_id": 1, "decimallatitude": 0.0, "decimallongitude": 3.0}
+    database = write_tables(tmp_path, protected_areas=areas, occurrences=[record])
+    table_type = type(spark.range(0))
+    steps, store = [], table_type.checkpoint
+
+    def keep_and_store(table):
+        steps.append(table)
+        return store(table)
+
+    configure(TASK_ROWS, 1_000_000)
+    monkeypatch.setattr(table_type, "checkpoint", keep_and_store)
+    assert rows(protection.smallest_covering_area(spark, database)) == [(0.0, 3.0, 1, 1)]
+    of_outlines = [step for step in steps if "outline" in step.columns]
+    beside_the_index = [step for step in of_outlines if "_tile" not in step.columns]
+    assert 0 < sum(map(shuffled_rows, beside_the_index)) < corners * len(areas) / 10
+
+
+def test_the_smallest_area_is_found_without_broadcasting_the_tiles(spark, handmade):
+    plan = plan_of(protection.smallest_covering_area(spark, handmade))
+    assert re.search(r"SortMergeJoin\s+Left keys \[\d\]: \[_tile#", plan)
+    assert not re.search(r"BroadcastExchange\s+Input .*_edges#", plan)
+
+
+@pytest.mark.parametrize("task_rows", [500, 1000, 1_000_000], ids=["none", "some", "all"])
+def test_the_smallest_of_odd_areas_whichever_are_kept_whole(spark, tmp_path, configure, task_rows):
+    configure(TASK_ROWS, task_rows)
+    square = geometry.wkt([geometry.box(0, 0, 4, 4)])
+    listings = [
+        (1, square),
+        (1, square),
+        (2, square),
+        (3, geometry.wkt([geometry.box(0, 0, 4, 4), geometry.box(1, 1, 3, 3)])),
+        (4, "POLYGON ((0 0, 1 1, 1 0, 0 1, 0 0))"),
+        (5, "POLYGON ((0 4, 2 4, 4 4, 0 4))"),
+        (6, None),
+        (7, "POLYGON EMPTY"),
+        (None, geometry.wkt([geometry.box(0, 0, 2, 2)])),
+        # Two outlines under one id count as one shape, which crosses itself.
+        (8, geometry.wkt([geometry.box(10, 10, 12, 12)])),
+        (8, "POLYGON ((11 11, 12.5 11, 13 11, 13 13, 11 13, 11 11))"),
+    ]
+    points = [(0.0, 0.0), (-0.0, 0.0), (2.0, 2.0), (4.0, 1.0), (10.5, 10.5), (None, 1.0)]
+    database = write_tables(
+        tmp_path,
+        protected_areas=[{"area_id": area, "wkt": wkt} for area, wkt in listings],
+        occurrences=[{"decimallatitude": lat, "decimallongitude": lon} for lat, lon in points],
+    )
+    assert_same(
+        rows(protection.smallest_covering_area(spark, database)),
+        [(0.0, 0.0, 3, 4), (2.0, 2.0, 1, 3), (4.0, 1.0, 5, 5)],
+    )
+
+
+def test_no_areas_give_no_smallest_one(spark, tmp_path):
+    assert rows(protection.smallest_covering_area(spark, write_tables(tmp_path))) == []
+
+
 def test_protected_area_complexes(spark, run, model, tmp_path):
     complex_of = geometry.components(model.areas, model.area_pairs)
     inside = model.records_by(

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -52,6 +53,12 @@ def shuffled_columns(result):
     return list(shuffles(result._jdf.queryExecution().executedPlan().initialPlan()))
 
 
+def shuffled_rows(result):
+    """The number of rows that a table's shuffles moved when it was computed."""
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(result))
+    return sum(map(float, counts))
+
+
 def failing_once(table):
     """The same rows, from tasks whose first attempt fails after it has passed them all on."""
 
