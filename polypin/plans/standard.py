@@ -78,7 +78,7 @@ def _counted_points(spark: SparkSession, database: str, path: str) -> DataFrame:
 def _saved_counts(folder: str, points: DataFrame) -> DataFrame:
     """The ``polygons``, ``pair_rows``, ``points`` and ``occurrences`` of each saved ``layer``.
 
-    The pairs of all layers meet the points in one shuffle, which gives a column per layer.
+    The pairs are counted into a column per layer, so that one join with the points serves all.
     """
     spark, names = points.sparkSession, list(STANDARD_LAYERS)
     ids, pairs = [], []
@@ -89,9 +89,10 @@ def _saved_counts(folder: str, points: DataFrame) -> DataFrame:
         pairs.append(saved.select("lat", "lon", F.lit(1).alias(name)))
     polygons = reduce(DataFrame.union, ids).distinct().selectExpr("layer", "1L AS polygons")
     matched = (
-        sum_tallies(["lat", "lon"], points, *pairs)
+        sum_tallies(["lat", "lon"], *pairs)
+        .join(points, ["lat", "lon"])
         .unpivot("count", names, "layer", "pair_rows")
-        .where("pair_rows > 0 AND count > 0")
+        .where("pair_rows > 0")
         .selectExpr("layer", "pair_rows", "1L AS points", "count AS occurrences")
     )
     # A layer without a single polygon still gets its row of zeros.
